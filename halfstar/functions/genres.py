@@ -25,3 +25,8 @@ def genre_keys(genres: Column | str) -> Column:
 def genre_of_key(key: Column | str) -> Column:
     """The genre that a key stands for."""
     return F.nullif(key, F.lit(NO_GENRE))
+
+
+def for_genre(values: Column | str, key: Column) -> Column:
+    """A user's entry for one genre in an array parallel to their ``rated_genres``; null if they lack it."""
+    return F.get(values, F.array_position("rated_genres", key).cast("int") - 1)

@@ -69,7 +69,7 @@ def best_first(score: Column | str) -> Column:
     return F.round(score, RANKING_DECIMALS).desc()
 
 
-def at_lowest(value: Column, score: Column, tie_break: Column) -> Column:
-    """Aggregate: ``value`` where the score is lowest, then the tie-break. Null scores are skipped."""
-    order = F.struct(F.round(score, RMSE_DECIMALS), tie_break)
+def at_lowest(value: Column, score: Column) -> Column:
+    """Aggregate: the ``value`` with the lowest score, the smaller one winning ties. Null scores are skipped."""
+    order = F.struct(F.round(score, RMSE_DECIMALS), value)
     return F.min_by(value, F.when(score.isNotNull(), order))

@@ -12,7 +12,7 @@ from halfstar.runtime import concurrently
 from halfstar.sources import files
 from halfstar.sources.batches import AppendTable, UpsertTable
 from halfstar.sources.scratch import store
-from halfstar.sources.tables import FEED, MOVIE_UPDATES, RATINGS, small_table
+from halfstar.sources.tables import FEED, MOVIE_UPDATES, MOVIES, RATINGS, small_table
 
 _MOVIE_TOTALS = "movie_id bigint, movie_n bigint, movie_total double"
 
@@ -131,3 +131,27 @@ class StoredMovieEffects:
             (F.col("rating") - or_zero("replaced")).alias("movie_total"),
         )
         concurrently(self.spark, lambda: self.ratings.upsert(batch, changes), lambda: self.totals.upsert(batch, difference))
+
+
+def merge_ratings(spark: SparkSession, history: str, events: str, folder: str, batch: int) -> DataFrame:
+    """Merge a batch of feed events, numbered from 1, into a stored table that starts as the clean ``history``."""
+    stored = StoredRatings(spark, folder)
+    stored.begin_with(spark.read.schema(RATINGS).parquet(history))
+    stored.merge(batch, spark.read.schema(FEED).parquet(events))
+    return stored.table.read()
+
+
+def merge_movies(spark: SparkSession, movies: str, updates: str, folder: str, batch: int) -> DataFrame:
+    """Apply a batch of updates, numbered from 1, to a stored catalogue that starts as ``movies``."""
+    stored = StoredCatalogue(spark, folder)
+    stored.begin_with(spark.read.schema(MOVIES).parquet(movies))
+    stored.merge(batch, spark.read.schema(MOVIE_UPDATES).parquet(updates))
+    return stored.current()
+
+
+def refresh_movie_biases(spark: SparkSession, history: str, feed: str, folder: str) -> DataFrame:
+    """Bring the stored movie biases, first fitted on ``history``, up to date with new ratings."""
+    stored = StoredMovieEffects(spark, folder)
+    stored.begin_with(spark.read.schema(RATINGS).parquet(history))
+    stored.refresh(spark.read.schema(RATINGS).parquet(feed))
+    return stored.before_and_after()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.cleaning import current_ratings, invalid_ratings, latest_catalogue
+from halfstar.operators.cleaning import invalid_ratings, latest_catalogue, store_current_ratings
 from halfstar.operators.features import with_titles
 from halfstar.operators.splits import HOLDOUT_SEED, split_holdout
 from halfstar.sources import files
@@ -57,7 +57,7 @@ def prepare_snapshot(
         movies = output.table(
             "movies.parquet", lambda: latest_catalogue(parse_movie_lines(read(spark, movie_files)), ["line_id"])
         )
-        sides = split_holdout(store(current_ratings(log)), seed)
+        sides = split_holdout(store_current_ratings(log), seed)
 
         def side(name: str) -> DataFrame:
             return with_titles(sides.where(F.col("side") == name).drop("side", "returned"), movies)

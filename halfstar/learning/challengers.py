@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
-from halfstar.functions.genres import genre_keys
+from halfstar.functions.genres import for_genre, genre_keys
 from halfstar.functions.numbers import array_sum, double, or_zero
 from halfstar.model.biases import TERMS, BiasModel, attach_biases
 from halfstar.model.training import residual
@@ -40,9 +40,9 @@ def leave_one_out_terms(model: BiasModel, ratings: DataFrame) -> DataFrame:
     rows = rows.withColumn("rest_user", or_zero(_without(user_bias, F.col("user_n"), penalties.user, F.col("own"))))
 
     def rest_of_genre(genre: Column) -> Column:
-        n = F.try_element_at("genre_counts", genre)
+        n = for_genre("genre_counts", genre)
         own = F.col("own") - user_bias + (n - 1) * (F.col("rest_user") - user_bias)
-        return _without(F.try_element_at("genre_biases", genre), n, penalties.genre, own)
+        return _without(for_genre("genre_biases", genre), n, penalties.genre, own)
 
     rows = rows.withColumn("rest_genres", F.array_compact(F.transform(genre_keys("genres"), rest_of_genre)))
     own_for_age = F.col("own") - user_bias - model.mode.training_term()

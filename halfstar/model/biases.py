@@ -2,7 +2,7 @@
 
     pred = mu + movie_bias + user_bias + user_genre_bias + recency_bias
 
-A user's genre biases travel as one map in the user's row. Scoring is thus one join by movie and
+A user's genre biases travel as an array in the user's row. Scoring is thus one join by movie and
 one by user, and no rating is ever split up by genre and put together again.
 """
 
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
-from halfstar.functions.genres import genre_keys, genre_of_key
+from halfstar.functions.genres import for_genre, genre_keys, genre_of_key
 from halfstar.functions.numbers import array_sum, double, or_zero
 from halfstar.operators.features import age_when_rated
-from halfstar.operators.joins import Lookup, join_matching_nulls, lookup, stack
+from halfstar.operators.joins import join_matching_nulls, lookup_movie_and_user, stack
 from halfstar.sources.tables import small_table
 
 EFFECTS = ("movie", "user", "genre", "recency")
@@ -73,10 +73,10 @@ def attach_biases(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataF
     Where the tables know genres, this also adds the row's age, and the sum ``genre_sum`` and
     number ``genre_k`` of the user's known biases among the movie's genres.
     """
-    joined = Lookup.choose(rows, users, "user_id").join(lookup(rows, movies, "movie_id"), users)
+    joined = lookup_movie_and_user(rows, movies, users)
     if "genre_biases" not in users.columns:
         return joined
-    biases = F.transform(genre_keys("genres"), lambda genre: F.try_element_at("genre_biases", genre))
+    biases = F.transform(genre_keys("genres"), lambda genre: for_genre("genre_biases", genre))
     return (
         joined.withColumn("_known", F.array_compact(biases))
         .withColumns({"genre_sum": array_sum("_known"), "genre_k": F.size("_known"), AGE: age_when_rated()})
@@ -87,9 +87,7 @@ def attach_biases(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataF
 def genre_bias_rows(users: DataFrame) -> DataFrame:
     """A user table in long form: one row per user and ``genre``, with ``n`` and ``genre_bias``."""
     entries = F.arrays_zip(
-        F.map_keys("genre_biases").alias("genre"),
-        F.map_values("genre_counts").alias("n"),
-        F.map_values("genre_biases").alias("genre_bias"),
+        F.col("rated_genres").alias("genre"), F.col("genre_counts").alias("n"), F.col("genre_biases").alias("genre_bias")
     )
     return users.select("user_id", "user_bias", F.inline(entries)).withColumn("genre", genre_of_key("genre"))
 
@@ -100,7 +98,8 @@ class BiasModel:
 
     - ``movies``: movie_id, movie_n, movie_bias, genres, release_year. A listed movie that nobody
       rated is there too, with a null count and bias.
-    - ``users``: user_id, user_n, user_bias, and the maps genre_counts and genre_biases.
+    - ``users``: user_id, user_n, user_bias, and the parallel arrays rated_genres, genre_counts and
+      genre_biases.
     - ``ages``: years_since_release, age_n, recency_bias.
     """
 

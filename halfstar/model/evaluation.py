@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
 from halfstar.functions.draws import poisson_count, uniform
-from halfstar.functions.numbers import best_first, double, half_stars, or_zero, rmse, rmse_of_sums, shrink
+from halfstar.functions.numbers import best_first, double, half_stars, or_zero, rmse, rmse_of_sums
 from halfstar.model.biases import EFFECTS, TERMS, GenreMode, Penalties
 from halfstar.model.training import TrainingSet, residual
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import join_matching_nulls, stack
 from halfstar.operators.ranks import top_per_group
 from halfstar.operators.sampling import SAMPLE_SEED, sample_pairs
 from halfstar.sources.scratch import store
@@ -73,11 +72,10 @@ def error_by_genre_mode(training: TrainingSet, holdout: DataFrame, penalties: Pe
 
     The modes differ only in the last two terms, so one fit and one pass serve all three.
     """
-    ages = F.broadcast(store(training.age_totals(penalties)))
-    rows = join_matching_nulls(training.with_biases(holdout, penalties), ages, [AGE], "left")
+    rows = training.with_every_recency(holdout, penalties)
 
     def miss(mode: GenreMode) -> Column:
-        recency_bias = shrink(F.col(mode.value), F.col("age_n"), penalties.recency)
+        recency_bias = F.col(mode.value)
         return residual(training.mu, "movie_bias", "user_bias", mode.scoring_term(recency_bias), recency_bias)
 
     modes = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
-from halfstar.functions.genres import genre_keys, genre_of_key
+from halfstar.functions.genres import for_genre, genre_keys, genre_of_key
 from halfstar.functions.numbers import double, row_mean, shrink, shrunk_mean
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.training import TrainingSet
@@ -46,22 +46,39 @@ def recency_by_movie(training: TrainingSet, penalties: Penalties = Penalties())
     return groups.agg(F.count("*").alias("n"), shrunk_mean(training.unexplained(), penalties.recency).alias("age_bias"))
 
 
-def sampled_genre_biases(
-    training: TrainingSet, movies: DataFrame, n: int = 5, seed: int = SAMPLE_SEED, penalties: Penalties = Penalties()
-) -> DataFrame:
-    """Sampled training ratings, one row per genre, with the user's bias for it and the mean over all of them."""
-    sample = lookup(store(sample_pairs(training.ratings, n, seed)), movies.select("movie_id", "title"), "movie_id")
-    rows = training.with_biases(sample, penalties).withColumn("key", F.explode(genre_keys("genres")))
-    return rows.select(
-        *PAIR,
+def scoring_genre_terms(training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
+    """Per new row: the genre term that it is scored with in each mode."""
+    terms = [mode.scoring_term(F.col(mode.value)).alias(mode.value) for mode in GenreMode]
+    return training.with_every_recency(rows, penalties).select(*PAIR, *terms)
+
+
+def by_genre_with_bias(training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
+    """Each row once per ``genre``, with the user's ``genre_bias`` and the mean ``user_genre_bias`` over all of them."""
+    exploded = training.with_biases(rows, penalties).withColumn("key", F.explode(genre_keys("genres")))
+    return exploded.select(
+        *rows.columns,
         genre_of_key("key").alias("genre"),
-        "title",
-        "rating",
-        F.try_element_at("genre_biases", "key").alias("genre_bias"),
+        for_genre("genre_biases", F.col("key")).alias("genre_bias"),
         GenreMode.DOCUMENTED.training_term().alias("user_genre_bias"),
     )
 
 
+def sampled_genre_biases(
+    training: TrainingSet, movies: DataFrame, n: int = 5, seed: int = SAMPLE_SEED, penalties: Penalties = Penalties()
+) -> DataFrame:
+    """``by_genre_with_bias`` for a few sampled training ratings, with their titles."""
+    sample = store(lookup(sample_pairs(training.ratings, n, seed), movies.select("movie_id", "title"), "movie_id"))
+    rows = by_genre_with_bias(training, sample, penalties)
+    return rows.select(*PAIR, "genre", "title", "rating", "genre_bias", "user_genre_bias")
+
+
+def genre_columns(training: TrainingSet, genres: Sequence[str], penalties: Penalties = Penalties()) -> DataFrame:
+    """Per training rating, the user's bias in a column for each of the genres; null where the movie lacks it."""
+    cells = genre_cells(genres, taken=PAIR).items()
+    own = [F.when(F.array_contains("genres", genre), cell).alias(name) for genre, (name, cell) in zip(genres, cells)]
+    return training.with_biases(training.ratings, penalties).select(*PAIR, *own)
+
+
 def genre_matrix(users: DataFrame, genres: Sequence[str]) -> DataFrame:
     """One row per user with a column for each of the genres, null where unrated, and their ``mean_bias``."""
     cells = genre_cells(genres, taken=["user_id", "mean_bias"])

@@ -16,7 +16,7 @@ _SETTINGS_FILE = "model.json"
 _TABLES = {
     "movies": "movie_id bigint, movie_n bigint, genres array<string>, release_year int, movie_bias double",
     "users": "user_id bigint, user_n bigint, user_bias double, "
-    "genre_counts map<string, bigint>, genre_biases map<string, double>",
+    "rated_genres array<string>, genre_counts array<bigint>, genre_biases array<double>",
     "ages": "years_since_release int, age_n bigint, recency_bias double",
 }
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
-from halfstar.functions.genres import NO_GENRE, genre_keys
+from halfstar.functions.genres import NO_GENRE, for_genre, genre_keys
 from halfstar.functions.numbers import double, or_zero
 from halfstar.model.biases import EFFECTS, Penalties
 from halfstar.model.training import TrainingSet, movie_excess, residual
@@ -46,7 +46,7 @@ class PenaltySearch:
                 F.coalesce("movie_n", F.lit(1)).alias("movie_n"),
             )
         )
-        self._links = store(self._link(training.user_biases().select("user_id", "genre_counts")))
+        self._links = store(self._link(training.user_biases().select("user_id", "rated_genres", "genre_counts")))
         self._by_user = Lookup("user_id", pieces=hot_keys(self._links, "user_id"))
 
     def improve(self, penalties: Penalties) -> Penalties | None:
@@ -62,13 +62,12 @@ class PenaltySearch:
 
     def _link(self, users: DataFrame) -> DataFrame:
         """Which of its user's sums each row draws on. Each known genre brings its own and the overall one."""
-        known = F.filter("genres", lambda genre: F.try_element_at("genre_counts", genre).isNotNull())
         return (
             lookup(self._rows, users, "user_id", "inner")
-            .withColumn("known", known)
+            .withColumn("known", F.array_intersect("genres", "rated_genres"))
             .withColumn("weight", 1 / F.greatest(F.size("known"), F.lit(1)))
             .withColumn("genre", F.explode_outer("known"))
-            .withColumn("genre_n", F.coalesce(F.try_element_at("genre_counts", "genre"), F.lit(0)))
+            .withColumn("genre_n", F.coalesce(for_genre("genre_counts", F.col("genre")), F.lit(0)))
             .withColumn("label", F.explode(F.array("genre", F.lit(_ALL_GENRES))))
             .where(F.isnotnull("label"))
             .groupBy("user_id", "label", "genre_n", AGE, "test_movie")

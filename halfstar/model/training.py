@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
-from halfstar.functions.genres import genre_keys
+from halfstar.functions.genres import for_genre, genre_keys
 from halfstar.functions.numbers import double, or_zero, shrink
 from halfstar.model.biases import BiasModel, GenreMode, Penalties, attach_biases
-from halfstar.operators.cleaning import current_ratings
-from halfstar.operators.features import movie_features
-from halfstar.operators.joins import lookup
+from halfstar.operators.cleaning import store_current_ratings
+from halfstar.operators.features import age_when_rated, movie_features
+from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user
 from halfstar.sources.scratch import store
 
 
@@ -37,7 +37,7 @@ def movie_excess(mu: Column) -> Column:
     return F.col("movie_n") * (F.col("movie_total") / F.col("movie_n") - mu)
 
 
-def movie_effect(mu: Column, penalty: float) -> Column:
+def movie_effect(mu: Column, penalty: Column | float) -> Column:
     """A movie's bias, from its row of ``sum_by_movie``."""
     return shrink(movie_excess(mu), F.col("movie_n"), penalty)
 
@@ -50,8 +50,8 @@ def mean_rating(movie_totals: DataFrame) -> Column:
 def sum_by_user(rows: DataFrame, unexplained: Column) -> DataFrame:
     """Per user, the count ``user_n`` and sum ``user_total`` of what is unexplained.
 
-    If the rows have ``genres``, ``genre_totals`` lists the same for each genre the user has rated.
-    That list is built from sums, so it grows with the number of genres and not with the ratings.
+    If the rows have ``genres``, then ``genre_counts`` and ``genre_totals`` give the same for each of the
+    user's ``rated_genres``. These arrays are built from sums, so they grow with the genres, not the ratings.
     """
     if "genres" not in rows.columns:
         return rows.groupBy("user_id").agg(F.count("*").alias("user_n"), F.sum(unexplained).alias("user_total"))
@@ -64,33 +64,23 @@ def sum_by_user(rows: DataFrame, unexplained: Column) -> DataFrame:
         F.count_if(is_first).alias("first_n"),
         F.sum(F.when(is_first, F.col("left"))).alias("first_total"),
     )
-    return by_genre.groupBy("user_id").agg(
+    users = by_genre.repartition("user_id").groupBy("user_id")
+    return users.agg(
         F.sum("first_n").alias("user_n"),
         F.sum("first_total").alias("user_total"),
-        F.collect_list(F.struct("genre", "n", "total")).alias("genre_totals"),
-    )
-
-
-def genre_excess(totals: Column, user_bias: Column) -> Column:
-    """What an entry of ``genre_totals`` leaves unexplained once the user's own bias is taken off."""
-    return totals["total"] - totals["n"] * user_bias
+        F.collect_list(F.struct("genre", "n", "total")).alias("sums"),
+    ).selectExpr("* EXCEPT (sums)", "sums.genre AS rated_genres", "sums.n AS genre_counts", "sums.total AS genre_totals")
 
 
 def user_effects(user_totals: DataFrame, penalties: Penalties) -> DataFrame:
     """The model's user table, from the rows of ``sum_by_user``."""
     users = user_totals.withColumn("user_bias", shrink(F.col("user_total"), F.col("user_n"), penalties.user))
-    if "genre_totals" not in user_totals.columns:
-        return users.drop("user_total")
-    biases = F.transform(
-        "genre_totals", lambda totals: shrink(genre_excess(totals, F.col("user_bias")), totals["n"], penalties.genre)
-    )
-    return users.select(
-        "user_id",
-        "user_n",
-        "user_bias",
-        F.map_from_arrays("genre_totals.genre", "genre_totals.n").alias("genre_counts"),
-        F.map_from_arrays("genre_totals.genre", biases).alias("genre_biases"),
-    )
+    if "genre_totals" in user_totals.columns:
+        biases = F.zip_with(
+            "genre_counts", "genre_totals", lambda n, total: shrink(total - n * F.col("user_bias"), n, penalties.genre)
+        )
+        users = users.withColumn("genre_biases", biases)
+    return users.drop("user_total", "genre_totals")
 
 
 class TrainingSet:
@@ -115,7 +105,7 @@ class TrainingSet:
     @classmethod
     def from_log(cls, log: DataFrame, movies: DataFrame | None = None) -> "TrainingSet":
         """Clean a raw rating log and train on what remains."""
-        return cls(store(current_ratings(log)), movies)
+        return cls(store_current_ratings(log), movies)
 
     def movie_biases(self, penalties: Penalties = Penalties()) -> DataFrame:
         """The model's movie table."""
@@ -144,9 +134,31 @@ class TrainingSet:
         return residual(self.mu, "movie_bias", "user_bias", mode.training_term())
 
     def age_totals(self, penalties: Penalties = Penalties()) -> DataFrame:
-        """Per age: ``age_n``, and the sum left unexplained in one column for each genre mode."""
-        totals = [F.sum(self.unexplained(mode)).alias(mode.value) for mode in GenreMode]
-        return self.with_biases(self.ratings, penalties).groupBy(AGE).agg(F.count("*").alias("age_n"), *totals)
+        """Per age: ``age_n``, and the sum left unexplained in one column for each genre mode.
+
+        Among ratings with the same number of genres, every mode's term is linear in the biases.
+        So the ratings are averaged first, which keeps the pass over them in generated code.
+        """
+        genres, k = genre_keys("genres"), F.col("genre_k")
+        means = (
+            lookup_movie_and_user(self.ratings, self.movie_biases(penalties), self.user_biases(penalties).drop("genre_counts"))
+            .withColumns({AGE: age_when_rated(), "genre_k": F.size(genres)})
+            .withColumn("genre", F.explode(genres))
+            .groupBy(AGE, "genre_k")
+            .agg(
+                (F.count("*") / k).cast("long").alias("n"),
+                (F.avg(for_genre("genre_biases", F.col("genre"))) * k).alias("genre_sum"),
+                *(F.avg(name).alias(name) for name in ("rating", "movie_bias", "user_bias")),
+            )
+        )
+        totals = [F.sum(F.col("n") * self.unexplained(mode)).alias(mode.value) for mode in GenreMode]
+        return means.groupBy(AGE).agg(F.sum("n").alias("age_n"), *totals)
+
+    def with_every_recency(self, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
+        """Like ``with_biases``, adding the recency bias under each genre mode in a column named after the mode."""
+        biases = [shrink(F.col(mode.value), F.col("age_n"), penalties.recency).alias(mode.value) for mode in GenreMode]
+        ages = store(self.age_totals(penalties)).select(AGE, *biases)
+        return join_matching_nulls(self.with_biases(rows, penalties), F.broadcast(ages), [AGE], "left")
 
     def fit(
         self,

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
 from halfstar.functions.draws import pair_fold
-from halfstar.functions.genres import genre_keys
+from halfstar.functions.genres import for_genre, genre_keys
 from halfstar.functions.numbers import RMSE_DECIMALS, double, or_zero, rmse_of_sums, shrink
 from halfstar.model.biases import EFFECTS, BiasModel, GenreMode, Penalties
-from halfstar.model.training import TrainingSet, genre_excess, movie_effect, movie_excess, residual
-from halfstar.operators.joins import Lookup, join_matching_nulls, lookup
+from halfstar.model.training import TrainingSet, movie_effect, movie_excess, residual
+from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user
 from halfstar.operators.splits import HOLDOUT_SEED, with_seen_flag
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
@@ -131,14 +131,14 @@ class Tuner:
 
         These cases are not the test rows themselves, so the curve is not comparable with the others.
         """
-        shared = F.filter("genre_totals", lambda totals: F.array_contains(genre_keys("genres"), totals["genre"]))
         cases = (
             self._with_user_totals(penalties)
             .withColumn("user_bias", shrink(F.col("user_total"), F.col("user_n"), penalties.user))
-            .withColumn("totals", F.explode(shared))
+            .withColumn("genre", F.explode(genre_keys("genres")))
+            .where(F.array_contains("rated_genres", F.col("genre")))
         )
-        error = residual(self.training.mu, "movie_bias", "user_bias")
-        case = _as_case(error, F.col("totals.n"), genre_excess(F.col("totals"), F.col("user_bias")))
+        n, total = (for_genre(sums, F.col("genre")) for sums in ("genre_counts", "genre_totals"))
+        case = _as_case(residual(self.training.mu, "movie_bias", "user_bias"), n, total - n * F.col("user_bias"))
         return sweep(cases.select(case), self.grid)
 
     def recency_curve(
@@ -210,9 +210,7 @@ class Tuner:
         return sweep(cases, self.grid, curves).select("movie_penalty", F.col("penalty").alias("user_penalty"), "rmse")
 
     def _with_user_totals(self, penalties: Penalties) -> DataFrame:
-        users = self.training.user_totals(penalties)
-        rows = lookup(self.test, self.training.movie_biases(penalties), "movie_id")
-        return Lookup.choose(self.test, users, "user_id").join(rows, users)
+        return lookup_movie_and_user(self.test, self.training.movie_biases(penalties), self.training.user_totals(penalties))
 
 
 def cross_validate_movie_effect(

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import hot_keys
+from halfstar.sources.scratch import store
+
 PAIR = ("user_id", "movie_id")
 RATING_COLUMNS = (*PAIR, "rating", "ts")
 
@@ -51,6 +54,18 @@ def current_ratings(log: DataFrame) -> DataFrame:
     return latest_per_pair(valid_ratings(log))
 
 
+def store_current_ratings(log: DataFrame) -> DataFrame:
+    """The rows of ``current_ratings`` as a stored table in which each user's ratings lie together.
+
+    Cleaning needs a shuffle anyway. Making it one by user lets every later sum per user be all but
+    finished before its own shuffle. Users too busy for one task are cleaned pair by pair instead.
+    """
+    valid = valid_ratings(log)
+    is_busy = F.col("user_id").isin(list(hot_keys(valid, "user_id")))
+    together = latest_per_pair(valid.where(~is_busy).repartition("user_id"))
+    return store(together.unionByName(latest_per_pair(valid.where(is_busy))))
+
+
 def require_clean(ratings: DataFrame) -> None:
     """Raise unless every row is valid and no user rates a movie twice."""
     valid = F.isnotnull("user_id") & F.isnotnull("movie_id") & on_scale()

@@ -100,6 +100,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", also_
     return Lookup.choose(rows, table, key).join(rows, table, how, also_on)
 
 
+def lookup_movie_and_user(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Left-join a movie table and a user table, in the order that keeps shuffled rows narrowest."""
+    by_movie, by_user = Lookup.choose(rows, movies, "movie_id"), Lookup.choose(rows, users, "user_id")
+    if by_movie.broadcast:
+        return by_movie.join(by_user.join(rows, users), movies)
+    return by_user.join(by_movie.join(rows, movies), users)
+
+
 def lookup_by_values(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Like ``lookup``, for a key of several columns of any type, in which null equals null."""
     keyed_rows, keyed_table = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, table))

@@ -26,7 +26,8 @@ def _count_and_mean(offset: float = 0.0) -> list[Column]:
     return [F.sum("n").alias("n"), (F.sum("total") / F.sum("n") + offset).alias("avg_rating")]
 
 
-def _overall_mean(ratings: DataFrame) -> Column:
+def overall_mean(ratings: DataFrame) -> Column:
+    """The mean of all the ratings, as a subquery that any row can use."""
     return ratings.agg(F.avg("rating")).scalar()
 
 
@@ -75,13 +76,13 @@ def title_averages(ratings: DataFrame, chosen: DataFrame) -> DataFrame:
 def age_profile(ratings: DataFrame, movies: DataFrame, offset: float = AGE_CHART_OFFSET) -> DataFrame:
     """Per age bucket: ``n``, the mean rating plus ``offset``, and the overall mean ``mu``."""
     by_age = totals_by_movie_and_year(ratings, movies).groupBy(AGE).agg(*_count_and_mean(offset))
-    return by_age.withColumn("mu", _overall_mean(ratings))
+    return by_age.withColumn("mu", overall_mean(ratings))
 
 
 def title_age_profile(ratings: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per chosen title and age bucket: ``n``, the mean rating, and the mean ``mu`` of all ratings."""
     totals = totals_by_movie_and_year(ratings, chosen).where("listed")
-    return totals.groupBy("title", AGE).agg(*_count_and_mean()).withColumn("mu", _overall_mean(ratings))
+    return totals.groupBy("title", AGE).agg(*_count_and_mean()).withColumn("mu", overall_mean(ratings))
 
 
 def trend_lines(overall: DataFrame, by_title: DataFrame) -> DataFrame:
@@ -123,5 +124,5 @@ def screen_effects(
     values = [F.col(key).cast("string").alias(key) for key in keys]
     long = totals_by_movie_and_year(ratings, movies).unpivot(["n", "total"], values, "key_name", "key_value")
     groups = long.groupBy("key_name", "key_value").agg(*_count_and_mean())
-    bias = shrink(F.col("n") * (F.col("avg_rating") - _overall_mean(ratings)), F.col("n"), penalty)
+    bias = shrink(F.col("n") * (F.col("avg_rating") - overall_mean(ratings)), F.col("n"), penalty)
     return groups.select("key_name", "key_value", "n", bias.alias("bias"))

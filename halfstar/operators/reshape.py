@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.genres import NO_GENRE
+from halfstar.functions.genres import NO_GENRE, for_genre
 
 # Wide tables and dense vectors have a cell for every genre, which is only sensible for so many.
 MOST_GENRES = 4096
@@ -15,7 +15,7 @@ MOST_GENRES = 4096
 
 def genre_vocabulary(users: DataFrame) -> list[str]:
     """The sorted keys of all genres for which some user has a bias."""
-    keys = users.select(F.explode(F.map_keys("genre_counts"))).distinct().limit(MOST_GENRES + 1).collect()
+    keys = users.select(F.explode("rated_genres")).distinct().limit(MOST_GENRES + 1).collect()
     if len(keys) > MOST_GENRES:
         raise ValueError(f"more than {MOST_GENRES} different genres: is the genre column free text?")
     return sorted(key for (key,) in keys)
@@ -37,9 +37,9 @@ def column_names(genres: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
 
 
 def genre_cells(genres: Sequence[str], taken: Iterable[str] = ()) -> dict[str, Column]:
-    """By column name, each genre's value in the ``genre_biases`` map; null where it has none."""
+    """By column name, each genre's bias in a row of the model's user table; null if it is unrated."""
     names = column_names(genres, taken)
-    return {names[genre]: F.try_element_at("genre_biases", F.lit(genre)) for genre in genres}
+    return {names[genre]: for_genre("genre_biases", F.lit(genre)) for genre in genres}
 
 
 def pivot_by_genre(rows: DataFrame, genres: Sequence[str], value: str) -> DataFrame:

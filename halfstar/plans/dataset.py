@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.model.biases import BiasModel
 from halfstar.model.registry import ModelRegistry
 from halfstar.model.training import TrainingSet
-from halfstar.operators.cleaning import current_ratings, on_scale
+from halfstar.operators.cleaning import current_ratings, on_scale, store_current_ratings
 from halfstar.operators.profiles import chosen_movies
 from halfstar.sources import files
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.scratch import new_folder, store
+from halfstar.sources.scratch import new_folder
 from halfstar.sources.tables import read_table, table_path
 
 
@@ -55,7 +55,7 @@ class Dataset:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean training ratings, stored."""
-        return store(current_ratings(self.log))
+        return store_current_ratings(self.log)
 
     @cached_property
     def holdout(self) -> DataFrame:

@@ -8,7 +8,7 @@ from halfstar.operators.joins import stack
 from halfstar.sources.delimited import read_numbered_lines
 from halfstar.sources.replay import as_text_files, as_zip_files, in_batches
 from halfstar.sources.scratch import new_folder
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, table_path
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,5 @@ def merge_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_movie_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored movie biases up to date with the feed, and show them before and after."""
-    stored = merges.StoredMovieEffects(spark, new_folder(spark))
-    stored.begin_with(read_table(spark, data_dir, "ratings"))
-    stored.refresh(read_table(spark, data_dir, "rating_feed"))
-    return stored.before_and_after()
+    history, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
+    return merges.refresh_movie_biases(spark, history, feed, new_folder(spark))

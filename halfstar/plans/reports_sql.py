@@ -110,13 +110,13 @@ FROM {by_genre(f"(FROM fit_rows ORDER BY {draw(3)} LIMIT 5)")} AS r
 JOIN fit_genres AS g ON r.user_id = g.user_id AND r.genre IS NOT DISTINCT FROM g.genre
 """
 
-_GENRE_CELLS = ", ".join(
+GENRE_CELLS = ", ".join(
     f"max(genre_bias) FILTER (genre = '{genre}') AS {column_names(USUAL_GENRES)[genre]}" for genre in USUAL_GENRES
 )
 
 USER_GENRE_MATRIX = f"""
 WITH {MODEL}
-SELECT user_id, {_GENRE_CELLS}, avg(genre_bias) FILTER (genre IN {USUAL_GENRES}) AS mean_bias FROM fit_genres GROUP BY user_id
+SELECT user_id, {GENRE_CELLS}, avg(genre_bias) FILTER (genre IN {USUAL_GENRES}) AS mean_bias FROM fit_genres GROUP BY user_id
 """
 
 RATING_GRAPH_COMPONENTS = f"""

@@ -97,10 +97,10 @@ def _genre_terms(users: pa.RecordBatch, movie_genres: pa.ListArray) -> np.ndarra
     genres = names.dictionary_encode()
     member = np.zeros((len(genres.dictionary) + 1, len(movie_genres)))
     member[genres.indices.to_numpy(), movie] = 1
-    user, rated = _entries(users["genres"])
+    user, rated = _entries(users["rated_genres"])
     genre = pc.index_in(rated, genres.dictionary).fill_null(len(genres.dictionary)).to_numpy()
     bias, known = np.zeros((2, len(users), len(member)))
-    bias[user, genre], known[user, genre] = pc.list_flatten(users["biases"]), 1
+    bias[user, genre], known[user, genre] = pc.list_flatten(users["genre_biases"]), 1
     return (bias @ member) / np.maximum(known @ member, 1)
 
 
@@ -155,14 +155,8 @@ def best_unseen(
     ``year`` is when the movies would be watched. The genre term is the documented plain mean.
     """
     unread = store(_catalogue_by_appeal(model, movies, year))
-    biases = F.map_values("genre_biases")
-    users = model.users.select(
-        "user_id",
-        "user_bias",
-        F.map_keys("genre_biases").alias("genres"),
-        biases.alias("biases"),
-        (F.col("user_bias") + F.greatest(F.array_max(biases), F.lit(0.0))).alias("ceiling"),
-    )
+    ceiling = F.col("user_bias") + F.greatest(F.array_max("genre_biases"), F.lit(0.0))
+    users = model.users.select("user_id", "user_bias", "rated_genres", "genre_biases", ceiling.alias("ceiling"))
     reading = users.withColumns({"movie_ids": F.array().cast("array<bigint>"), "preds": F.array().cast("array<double>")})
     finished, page_size = [], first_page
     while len(page := unread.orderBy(F.desc("appeal"), "movie_id").limit(page_size).toArrow()):

@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 _BLOCK_BYTES = 256 * 1024
 _BLOCKS_PER_BATCH = 128
@@ -58,7 +58,7 @@ def _archive_id(path: Column) -> Column:
     return F.coalesce(number, F.xxhash64(F.substring_index(path, "/", -1)))
 
 
-def as_archives(zip_files: DataFrame) -> DataFrame:
+def _as_archives(zip_files: DataFrame) -> DataFrame:
     """``archive_id``, ``file_name`` and ``content`` from a batch or stream of binary files."""
     file_name = F.substring_index("path", "/", -1)
     return zip_files.select(_archive_id(F.col("path")).alias("archive_id"), file_name.alias("file_name"), "content")
@@ -69,14 +69,19 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A scan skips files of no bytes, so those are added from the listing to be reported as unreadable.
     """
-    scanned = spark.read.format("binaryFile").schema(BINARY_FILES).load(folder)
+    scanned = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
     listed = small_table(spark, [(uri,) for uri in scanned.inputFiles()], "uri string")
     listed_names = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    blanks = as_archives(listed.select(listed_names.alias("path"), F.lit(b"").alias("content")))
-    archives = as_archives(scanned)
+    blanks = _as_archives(listed.select(listed_names.alias("path"), F.lit(b"").alias("content")))
+    archives = _as_archives(scanned)
     return archives.unionByName(blanks.join(archives.select("file_name"), "file_name", "left_anti"))
 
 
+def stream_zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that land in a folder, as a stream of archives. Spark's file source skips those of no bytes."""
+    return _as_archives(spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(folder))
+
+
 def _open_checked(content: bytes) -> zipfile.ZipFile:
     archive = zipfile.ZipFile(io.BytesIO(content))
     for entry in archive.infolist():
