@@ -17,6 +17,11 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def doubles(values: Sequence[float]) -> Column:
+    """A literal array of finite doubles, built in one call to the JVM."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is unknown."""
     return F.coalesce(value, F.lit(0.0))

@@ -1,126 +1,169 @@
 """Coordinate descent on the four penalties against the complete model's hold-out RMSE.
 
-Refitting for each candidate would take hundreds of fits. But a row's user and genre terms are a
-weighted sum of a few of its user's residual sums: the sum over all of the user's ratings, and the
-sum for each genre of the row. Which sums a row draws on never changes, so those links are stored
-once, and one pass then carries all the candidates for a penalty side by side as columns.
+Refitting for each candidate would take hundreds of fits, each with its shuffles. But once a rating
+carries its movie's sums, the user and genre effects depend on that user's ratings alone. So the
+ratings are gathered by user once, and one scan then refits all candidates for a penalty, sending
+on only sums per age. From those, ``sweep`` gets the RMSE with the recency effect.
+
+A user with many ratings is cut into pieces. Spark adds up such a user's sums beforehand, and hands
+them to each piece.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import AGE
-from halfstar.functions.genres import NO_GENRE, for_genre, genre_keys
+from halfstar.functions.genres import NO_GENRE, genre_keys
 from halfstar.functions.numbers import double, or_zero
 from halfstar.model.biases import EFFECTS, Penalties
 from halfstar.model.training import TrainingSet, movie_excess, residual
 from halfstar.model.tuning import GRID, best_penalty, sweep
 from halfstar.operators.features import age_when_rated
-from halfstar.operators.joins import Lookup, hot_keys, lookup, stack
+from halfstar.operators.joins import lookup, lookup_movie_and_user, stack
+from halfstar.runtime import ship_with_tasks
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
 
+ship_with_tasks(__name__)
+
+RATINGS_PER_PIECE = 4096
+
 # Labels the sum over all of a user's ratings. Like the null genre's key, it can be no genre.
 _ALL_GENRES = NO_GENRE * 2
+_USER_SUMS = "array<struct<label: string, sums: array<double>>>"
+_AGE_SUMS = ("n", "total", "cases", "error", "squares")
+
+
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+
+
+def _refit(pieces: pa.RecordBatch, fits: Sequence[tuple[float, ...]]) -> Iterator[pa.RecordBatch]:
+    """For each fit, what the movie, user and genre effects leave in these pieces, summed per age."""
+    piece, ratings = _entries(pieces["ratings"])
+    trains, excess, of_movie, movie_n = (
+        ratings.field(name).to_numpy(zero_copy_only=False) for name in ("trains", "excess", "movie_excess", "movie_n")
+    )
+    ages = ratings.field("age").dictionary_encode(null_encoding="encode")
+    age_and_side = 2 * ages.indices.to_numpy() + trains
+
+    # A cell is a piece's sum under one label. The overall label comes first, so its code is 0.
+    rating, labels = _entries(ratings.field("labels"))
+    given_piece, given = _entries(pieces["user_sums"])
+    code = pa.concat_arrays([labels, given.field("label")]).dictionary_encode().indices.to_numpy()
+    cells, cell = np.unique(np.concatenate([piece[rating], given_piece]) * (code.max() + 1) + code, return_inverse=True)
+    cell_piece, cell_code = np.divmod(cells, code.max() + 1)
+    own_cell, given_cell = np.split(cell, [len(rating)])
+    given_sums = pc.list_flatten(given.field("sums")).to_numpy().reshape(len(given), len(fits) + 1)
+    counts_here = trains & ~np.isin(piece, given_piece)
+
+    def per_cell(values: np.ndarray, given_column: int) -> np.ndarray:
+        sums = np.bincount(own_cell, (values * counts_here)[rating], len(cells))
+        sums[given_cell] = given_sums[:, given_column]
+        return sums
+
+    def per_age(values: np.ndarray) -> np.ndarray:
+        return np.bincount(age_and_side, values, 2 * len(ages.dictionary)).reshape(-1, 2).T
+
+    n, overall = per_cell(np.ones(len(piece)), -1), cell_code == 0
+    known = ((n > 0) & ~overall)[own_cell]
+    weight = known / np.maximum(np.bincount(rating, known), 1)[rating]
+    cases, age_n = per_age(np.ones(len(piece)))
+    for fit, (movie_penalty, user_penalty, genre_penalty, _) in enumerate(fits):
+        left = excess - of_movie / (movie_n + movie_penalty)
+        total = per_cell(left, fit)
+        user_bias = total[overall] / np.maximum(n[overall] + user_penalty, 1)
+        genre_bias = (total - n * user_bias[cell_piece]) / np.maximum(n + genre_penalty, 1)
+        left -= user_bias[piece] + np.bincount(rating, weight * genre_bias[own_cell])
+        (error, age_total), (squares, _) = per_age(left), per_age(left * left)
+        sums = dict(zip(_AGE_SUMS, (age_n, age_total, cases, error, squares)))
+        yield pa.RecordBatch.from_pydict({"fit": np.full(len(cases), fit), "age": ages.dictionary, **sums})
+
+
+def _gather_by_user(training: TrainingSet, holdout: DataFrame, ratings_per_piece: int) -> DataFrame:
+    """One row per user, or per piece of a ``busy`` user, with an array of training and hold-out ratings."""
+    sides = stack(training.ratings.withColumn("trains", F.lit(True)), store(holdout).withColumn("trains", F.lit(False)))
+    piece_counts = sides.groupBy("user_id").agg(F.ceil(F.count("*") / ratings_per_piece).alias("pieces"))
+    rows = lookup_movie_and_user(sides, training.movie_totals, store(piece_counts.where(F.col("pieces") > 1)))
+    rating = F.struct(
+        "trains",
+        age_when_rated().alias("age"),
+        F.array_prepend(genre_keys("genres"), _ALL_GENRES).alias("labels"),
+        residual(training.mu).alias("excess"),
+        or_zero(movie_excess(double(training.mu))).alias("movie_excess"),
+        F.coalesce("movie_n", F.lit(1)).alias("movie_n"),
+    )
+    return (
+        rows.select("user_id", F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece"), rating.alias("rating"))
+        .where(F.isnotnull("rating.excess"))
+        .repartition("user_id", "piece")
+        .groupBy("user_id", "piece")
+        .agg(F.collect_list("rating").alias("ratings"))
+        .select("user_id", "piece", F.isnotnull("piece").alias("busy"), "ratings")
+    )
+
+
+def _user_sums(pieces: DataFrame, fits: Sequence[Penalties]) -> DataFrame:
+    """Per user and label: what each fit's movie effect leaves in training and, last, the count."""
+    left = [f"sum(excess - movie_excess / (movie_n + {fit.movie}D))" for fit in fits]
+    return (
+        pieces.select("user_id", F.inline("ratings"))
+        .where("trains")
+        .withColumn("label", F.explode("labels"))
+        .groupBy("user_id", "label")
+        .agg(F.expr(f"array({', '.join(left)}, count(*))").alias("sums"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("label", "sums")).alias("user_sums"))
+    )
 
 
 class PenaltySearch:
     """Scores sets of penalties on clean hold-out rows, as if the model were fitted anew for each."""
 
-    def __init__(self, training: TrainingSet, holdout: DataFrame, grid: Sequence[float] = GRID):
+    def __init__(
+        self,
+        training: TrainingSet,
+        holdout: DataFrame,
+        grid: Sequence[float] = GRID,
+        ratings_per_piece: int = RATINGS_PER_PIECE,
+    ):
         self.grid = sorted(set(grid))
         self.scores: dict[Penalties, float | None] = {}
-        # Hold-out rows keep their identity. Training rows matter only as sums per age.
-        sides = stack(training.ratings, holdout.withColumn("test_movie", F.col("movie_id")))
-        self._rows = store(
-            lookup(sides, training.movie_totals, "movie_id").select(
-                "user_id",
-                "test_movie",
-                age_when_rated().alias(AGE),
-                genre_keys("genres").alias("genres"),
-                residual(training.mu).alias("excess"),
-                or_zero(movie_excess(double(training.mu))).alias("movie_excess"),
-                F.coalesce("movie_n", F.lit(1)).alias("movie_n"),
-            )
-        )
-        self._links = store(self._link(training.user_biases().select("user_id", "rated_genres", "genre_counts")))
-        self._by_user = Lookup("user_id", pieces=hot_keys(self._links, "user_id"))
+        self._pieces = store(_gather_by_user(training, holdout, ratings_per_piece))
+        self._has_busy_users = not self._pieces.where("busy").isEmpty()
 
     def improve(self, penalties: Penalties) -> Penalties | None:
         """Set each penalty in turn to its best value on the grid; none if there is nothing to score."""
         for effect in EFFECTS:
             candidates = {value: replace(penalties, **{effect: value}) for value in self.grid}
-            self._score([candidate for candidate in candidates.values() if candidate not in self.scores])
+            if unscored := [candidate for candidate in candidates.values() if candidate not in self.scores]:
+                self._score(unscored)
             best = best_penalty({value: self.scores[candidate] for value, candidate in candidates.items()})
             if best is None:
                 return None
             penalties = candidates[best]
         return penalties
 
-    def _link(self, users: DataFrame) -> DataFrame:
-        """Which of its user's sums each row draws on. Each known genre brings its own and the overall one."""
-        return (
-            lookup(self._rows, users, "user_id", "inner")
-            .withColumn("known", F.array_intersect("genres", "rated_genres"))
-            .withColumn("weight", 1 / F.greatest(F.size("known"), F.lit(1)))
-            .withColumn("genre", F.explode_outer("known"))
-            .withColumn("genre_n", F.coalesce(for_genre("genre_counts", F.col("genre")), F.lit(0)))
-            .withColumn("label", F.explode(F.array("genre", F.lit(_ALL_GENRES))))
-            .where(F.isnotnull("label"))
-            .groupBy("user_id", "label", "genre_n", AGE, "test_movie")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
     def _score(self, candidates: Sequence[Penalties]) -> None:
-        """Score the candidates in one pass, and with them every recency penalty, which costs nothing more."""
-        if not candidates:
-            return
+        """Score the candidates in one scan, and with them every recency penalty, which costs nothing more."""
         fits = list(dict.fromkeys(replace(candidate, recency=0.0) for candidate in candidates))
-        left, held_out = F.col("left"), F.isnotnull("test_movie")
-        per_age = (
-            self._unexplained(fits)
-            .select(AGE, "test_movie", "rows", F.posexplode("by_fit").alias("fit", "left"))
-            .groupBy("fit", AGE)
-            .agg(
-                F.sum(F.when(~held_out, F.col("rows"))).alias("n"),
-                or_zero(F.sum(F.when(~held_out, left))).alias("total"),
-                F.count_if(held_out).alias("cases"),
-                or_zero(F.sum(F.when(held_out, left))).alias("error"),
-                or_zero(F.sum(F.when(held_out, left * left))).alias("squares"),
-            )
-        )
-        curves = small_table(self._rows.sparkSession, [(i,) for i in range(len(fits))], "fit int")
+        values = [astuple(fit) for fit in fits]
+
+        def refit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.concat_batches(list(_refit(batch, values))) for batch in batches)
+
+        pieces = self._pieces.where(~F.col("busy")).withColumn("user_sums", F.lit(None).cast(_USER_SUMS))
+        if self._has_busy_users:
+            busy = self._pieces.where("busy")
+            pieces = pieces.unionByName(lookup(busy, store(_user_sums(busy, fits)), "user_id"))
+        schema = ", ".join(["fit bigint", "age int", *(f"{name} double" for name in _AGE_SUMS)])
+        per_age = pieces.mapInArrow(refit, schema).groupBy("fit", "age").sum(*_AGE_SUMS).toDF("fit", "age", *_AGE_SUMS)
+        curves = small_table(pieces.sparkSession, [(i,) for i in range(len(fits))], "fit bigint")
         recency_penalties = sorted({*self.grid, *(candidate.recency for candidate in candidates)})
         for fit, recency, _, rmse in sweep(per_age, recency_penalties, curves).collect():
             self.scores[replace(fits[fit], recency=recency)] = rmse
-
-    def _unexplained(self, fits: Sequence[Penalties]) -> DataFrame:
-        """What the first three effects leave under each fit: per hold-out row, and per age of training."""
-        column_of = {penalty: f"after_{i}" for i, penalty in enumerate(dict.fromkeys(fit.movie for fit in fits))}
-        rows = self._rows.selectExpr(
-            "*", *(f"excess - movie_excess / (movie_n + {penalty}D) AS {name}" for penalty, name in column_of.items())
-        )
-        sums = (
-            rows.where(F.isnull("test_movie"))
-            .withColumn("label", F.explode(F.array_append("genres", _ALL_GENRES)))
-            .groupBy("user_id", "label")
-            .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in column_of.values()))
-        )
-        linked = self._by_user.join(self._links, sums, "inner", ["label"])
-
-        # A genre's bias is fitted after the user's, so it takes back part of the overall sum.
-        def share(fit: Penalties) -> str:
-            kept = f"1 - genre_n / greatest(genre_n + {fit.genre}D, 1)"
-            return f"IF(overall, ({kept}) / (n + {fit.user}D), 1 / (n + {fit.genre}D))"
-
-        row_key = [AGE, "test_movie", "nvl2(test_movie, user_id, NULL) AS test_user"]
-        explained = linked.withColumn("overall", F.col("label") == _ALL_GENRES).selectExpr(
-            *row_key, *(f"-weight * {share(fit)} * {column_of[fit.movie]} AS fit_{i}" for i, fit in enumerate(fits))
-        )
-        own = rows.selectExpr(*row_key, "1 AS rows", *(f"{column_of[fit.movie]} AS fit_{i}" for i, fit in enumerate(fits)))
-        by_fit = F.array(*(F.sum(f"fit_{i}") for i in range(len(fits))))
-        groups = stack(own, explained).groupBy(AGE, "test_user", "test_movie")
-        return groups.agg(F.sum("rows").alias("rows"), by_fit.alias("by_fit"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import AGE
 from halfstar.functions.draws import pair_fold
 from halfstar.functions.genres import for_genre, genre_keys
-from halfstar.functions.numbers import RMSE_DECIMALS, double, or_zero, rmse_of_sums, shrink
+from halfstar.functions.numbers import RMSE_DECIMALS, double, doubles, or_zero, rmse_of_sums, shrink
 from halfstar.model.biases import EFFECTS, BiasModel, GenreMode, Penalties
-from halfstar.model.training import TrainingSet, movie_effect, movie_excess, residual
+from halfstar.model.training import TrainingSet, movie_excess, residual
 from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user
 from halfstar.operators.splits import HOLDOUT_SEED, with_seen_flag
 from halfstar.sources.scratch import store
@@ -41,7 +41,7 @@ GRID = penalty_grid()
 
 def each_penalty(grid: Sequence[float]) -> Column:
     """Generator: one row per penalty of the grid."""
-    return F.explode(F.lit([float(penalty) for penalty in grid]))
+    return F.explode(doubles(grid))
 
 
 def best_penalty(curve: dict[float, float | None]) -> float | None:
@@ -191,20 +191,20 @@ class Tuner:
         Each movie penalty is a column rather than a copy of the ratings, so both sides are scanned once.
         """
         mu, places = self.training.mu, range(len(self.grid))
-        movies = self.training.movie_totals.select("movie_id", "movie_n", "movie_total")
-        left = [residual(mu, movie_effect(double(mu), penalty)).alias(f"left_{i}") for i, penalty in enumerate(self.grid)]
+        movies = self.training.movie_totals.select("movie_id", "movie_n", movie_excess(double(mu)).alias("of_movie"))
+        left = [f"excess - of_movie / (movie_n + {penalty}D) AS left_{i}" for i, penalty in enumerate(self.grid)]
 
         def by_user(ratings: DataFrame, count: str, **sums: str) -> DataFrame:
             arrays = [
                 F.expr(f"array({', '.join(term.format(f'left_{i}') for i in places)})").alias(name)
                 for name, term in sums.items()
             ]
-            rows = lookup(ratings.select("user_id", "movie_id", "rating"), movies, "movie_id").select("user_id", *left)
-            return rows.groupBy("user_id").agg(F.count("*").alias(count), *arrays)
+            rows = lookup(ratings.select("user_id", "movie_id", residual(mu).alias("excess")), movies, "movie_id")
+            return rows.selectExpr("user_id", *left).groupBy("user_id").agg(F.count("*").alias(count), *arrays)
 
         trained = by_user(self.training.ratings, "n", total="sum({0})")
         tested = by_user(self.test, "cases", error="sum({0})", squares="sum({0} * {0})")
-        per_penalty = F.arrays_zip(F.lit(list(map(float, self.grid))).alias("movie_penalty"), "total", "error", "squares")
+        per_penalty = F.arrays_zip(doubles(self.grid).alias("movie_penalty"), "total", "error", "squares")
         cases = trained.join(tested, "user_id").select("n", "cases", F.inline(per_penalty))
         curves = small_table(self.test.sparkSession, [(penalty,) for penalty in self.grid], "movie_penalty double")
         return sweep(cases, self.grid, curves).select("movie_penalty", F.col("penalty").alias("user_penalty"), "rmse")

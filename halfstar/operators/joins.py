@@ -110,8 +110,9 @@ def lookup_movie_and_user(rows: DataFrame, movies: DataFrame, users: DataFrame)
 
 def lookup_by_values(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Like ``lookup``, for a key of several columns of any type, in which null equals null."""
-    keyed_rows, keyed_table = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, table))
-    return lookup(keyed_rows, keyed_table, "_key", how, on).drop("_key")
+    common_types = rows.select(*on).union(table.select(*on)).schema
+    key = F.xxhash64(*(F.col(column.name).cast(column.dataType) for column in common_types))
+    return lookup(rows.withColumn("_key", key), table.withColumn("_key", key), "_key", how, on).drop("_key")
 
 
 def natural_join(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,6 +11,9 @@ from halfstar.sources.scratch import store
 _RATING_CELL = 2**-10
 _AGE_CELL = 1000
 
+# Means of equal ratings can differ by this much without being different.
+_ROUNDING_NOISE = 1e-12
+
 
 def _with_mean_rank(counts: DataFrame, value: str, cell_width: float, name: str) -> DataFrame:
     """Add the rank that rows with this ``value`` share, where each row of ``counts`` stands for ``n`` rows."""
@@ -30,7 +33,7 @@ def _pearson(points: DataFrame, x: str, y: str, weight: Column, name: str) -> Da
         return F.col(column) - points.agg(F.sum(weight * F.col(column)) / F.sum(weight)).scalar()
 
     w, dx, dy = F.col("w"), F.col("dx"), F.col("dy")
-    varies = (F.min(dx) < F.max(dx)) & (F.min(dy) < F.max(dy))
+    varies = F.least(F.max(dx) - F.min(dx), F.max(dy) - F.min(dy)) > _ROUNDING_NOISE
     correlation = F.try_divide(F.sum(w * dx * dy), F.sqrt(F.sum(w * dx * dx) * F.sum(w * dy * dy)))
     deviations = points.select(weight.alias("w"), centred(x).alias("dx"), centred(y).alias("dy"))
     return deviations.agg(F.when(varies, correlation).alias(name))

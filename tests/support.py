@@ -1,13 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
+import zipfile
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +30,28 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def zipped(members: Iterable[tuple[str, str | bytes]], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A zip file with the given (name, content) members."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
+        for name, content in members:
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The formatted plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(table: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(table.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the data folder's tables."""
     connection = duckdb.connect()
@@ -41,7 +69,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     exact = {name: table[name] for name in table.column_names if not pa.types.is_floating(table[name].type)}
     rounded = {name: table[name].to_numpy().round(7) for name in table.column_names if name not in exact}
     keys = pa.table(exact | rounded)
-    return table.take(pa.compute.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
