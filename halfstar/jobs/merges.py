@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import or_zero
 from halfstar.model.biases import Penalties
 from halfstar.model.training import mean_rating, movie_effect, sum_by_movie
-from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, current_ratings, invalid_ratings, latest_per_pair, valid_ratings
-from halfstar.operators.joins import stack
+from halfstar.operators.cleaning import (
+    PAIR,
+    RATING_COLUMNS,
+    current_ratings,
+    invalid_ratings,
+    latest_per_pair,
+    valid_ratings,
+)
 from halfstar.runtime import concurrently
 from halfstar.sources import files
 from halfstar.sources.batches import AppendTable, UpsertTable
 from halfstar.sources.scratch import store
-from halfstar.sources.tables import FEED, MOVIE_UPDATES, MOVIES, RATINGS, small_table
+from halfstar.sources.tables import FEED, MOVIE_UPDATES, MOVIES, RATINGS
 
 _MOVIE_TOTALS = "movie_id bigint, movie_n bigint, movie_total double"
 
@@ -57,12 +63,12 @@ class StoredCatalogue:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.table = UpsertTable(spark, files.join(folder, "movies"), MOVIE_UPDATES, _deciding_updates)
 
     def begin_with(self, movies: DataFrame) -> None:
         """Write the starting catalogue, unless there is one. Having no time, its rows lose to any update."""
-        self.table.upsert(0, stack(small_table(self.spark, [], MOVIE_UPDATES), movies.withColumn("withdrawn", F.lit(False))))
+        never = F.lit(None).cast("long")
+        self.table.upsert(0, movies.withColumns({"update_id": never, "changed_ts": never, "withdrawn": F.lit(False)}))
 
     def merge(self, batch: int, updates: DataFrame) -> None:
         """Apply a batch of updates, numbered from 1. A batch that is already in is skipped."""
@@ -130,7 +136,11 @@ class StoredMovieEffects:
             F.isnull("replaced").cast("int").alias("movie_n"),
             (F.col("rating") - or_zero("replaced")).alias("movie_total"),
         )
-        concurrently(self.spark, lambda: self.ratings.upsert(batch, changes), lambda: self.totals.upsert(batch, difference))
+        concurrently(
+            self.spark,
+            lambda: self.ratings.upsert(batch, changes),
+            lambda: self.totals.upsert(batch, difference),
+        )
 
 
 def merge_ratings(spark: SparkSession, history: str, events: str, folder: str, batch: int) -> DataFrame:

@@ -54,6 +54,7 @@ def publish_report(spark: SparkSession, snapshot: str, output: str, titles: str
 
     of_ratings, of_model = concurrently(spark, describe_ratings, describe_model)
     counts = [
-        table.agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows")) for name, table in (of_ratings | of_model).items()
+        table.agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
+        for name, table in (of_ratings | of_model).items()
     ]
     return stack(*counts)

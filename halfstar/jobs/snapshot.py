@@ -9,7 +9,13 @@ from halfstar.operators.cleaning import invalid_ratings, latest_catalogue, store
 from halfstar.operators.features import with_titles
 from halfstar.operators.splits import HOLDOUT_SEED, split_holdout
 from halfstar.sources import files
-from halfstar.sources.delimited import LineReader, malformed_rating_lines, parse_movie_lines, parse_rating_lines, read_lines
+from halfstar.sources.delimited import (
+    LineReader,
+    malformed_rating_lines,
+    parse_movie_lines,
+    parse_rating_lines,
+    read_lines,
+)
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import MOVIES, RATINGS, table_path
@@ -53,7 +59,10 @@ def prepare_snapshot(
     if _missing_tables(spark, folder):
         lines = read(spark, rating_files)
         log = store(parse_rating_lines(lines))
-        output.tables(malformed_lines=lambda: malformed_rating_lines(lines), invalid_ratings=lambda: invalid_ratings(log))
+        output.tables(
+            malformed_lines=lambda: malformed_rating_lines(lines),
+            invalid_ratings=lambda: invalid_ratings(log),
+        )
         movies = output.table(
             "movies.parquet", lambda: latest_catalogue(parse_movie_lines(read(spark, movie_files)), ["line_id"])
         )

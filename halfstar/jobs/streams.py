@@ -46,12 +46,16 @@ def track_trending_movies(spark: SparkSession, feed: str, output: str, once: boo
     return _run(TrendingMovies(spark, output), Inbox(spark, feed, FEED).stream(), once=once)
 
 
-def track_sessions(spark: SparkSession, feed: str, output: str, gap: int = SESSION_GAP, once: bool = False) -> DataFrame:
+def track_sessions(
+    spark: SparkSession, feed: str, output: str, gap: int = SESSION_GAP, once: bool = False
+) -> DataFrame:
     """Group each user's ratings into sittings."""
     return _run(RatingSessions(spark, output, gap), Inbox(spark, feed, FEED).stream(), once=once)
 
 
-def answer_requests(spark: SparkSession, model_folder: str, requests: str, output: str, once: bool = False) -> DataFrame:
+def answer_requests(
+    spark: SparkSession, model_folder: str, requests: str, output: str, once: bool = False
+) -> DataFrame:
     """Answer prediction requests with the newest stored model."""
     return _run(RequestScoring(spark, output, model_folder), Inbox(spark, requests, REQUESTS).stream(), once=once)
 

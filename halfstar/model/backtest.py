@@ -52,7 +52,8 @@ def backtest_by_year(ratings: DataFrame, penalties: Penalties = Penalties()) ->
     movie_years = store(dated.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
     pasts = store(_pasts(movie_years))
     movie_biases = store(_movie_biases(movie_years, pasts, penalties.movie))
-    user_years = dated.select("user_id", "year").distinct().groupBy("user_id").agg(F.collect_list("year").alias("years"))
+    active_years = dated.select("user_id", "year").distinct()
+    user_years = active_years.groupBy("user_id").agg(F.collect_list("year").alias("years"))
 
     uses = (
         lookup(dated, user_years, "user_id")
@@ -74,7 +75,8 @@ def backtest_by_year(ratings: DataFrame, penalties: Penalties = Penalties()) ->
     )
     user_squares = F.col("movie_squares") - F.col("bias") * (2 * F.col("error") - F.col("cases") * F.col("bias"))
     errors = [
-        rmse_of_sums(F.sum(f"{stage}_squares"), F.sum("cases")).alias(f"{stage}_rmse") for stage in ("mu", "movie", "user")
+        rmse_of_sums(F.sum(f"{stage}_squares"), F.sum("cases")).alias(f"{stage}_rmse")
+        for stage in ("mu", "movie", "user")
     ]
     years = by_user.withColumn("user_squares", user_squares).groupBy("test_year", "train_rows")
     return years.agg(F.sum("cases").alias("test_rows"), *errors)

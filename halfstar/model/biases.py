@@ -87,7 +87,9 @@ def attach_biases(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataF
 def genre_bias_rows(users: DataFrame) -> DataFrame:
     """A user table in long form: one row per user and ``genre``, with ``n`` and ``genre_bias``."""
     entries = F.arrays_zip(
-        F.col("rated_genres").alias("genre"), F.col("genre_counts").alias("n"), F.col("genre_biases").alias("genre_bias")
+        F.col("rated_genres").alias("genre"),
+        F.col("genre_counts").alias("n"),
+        F.col("genre_biases").alias("genre_bias"),
     )
     return users.select("user_id", "user_bias", F.inline(entries)).withColumn("genre", genre_of_key("genre"))
 

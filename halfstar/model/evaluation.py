@@ -94,7 +94,8 @@ def half_star_confusion(scored: DataFrame) -> DataFrame:
     """Per true rating and predicted half star: the rows, and their ``share`` of that prediction's rows."""
     cells = store(scored.groupBy("rating", half_stars(F.col("pred")).alias("prediction")).agg(F.count("*").alias("n")))
     totals = cells.groupBy("prediction").agg(F.sum("n").alias("total"))
-    return cells.join(totals, "prediction").select("rating", "prediction", "n", (F.col("n") / F.col("total")).alias("share"))
+    share = (F.col("n") / F.col("total")).alias("share")
+    return cells.join(totals, "prediction").select("rating", "prediction", "n", share)
 
 
 def _errors_by_genre(scored: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ def bootstrap_rmse(scored: DataFrame, resamples: int = 200, seed: int = SAMPLE_S
         .withColumn("weight", F.when(is_exact, 1).otherwise(poisson_count(F.col("draw"))))
     )
     errors = weighted.groupBy("resample").agg(
-        F.sum("weight").alias("n"), rmse_of_sums(F.sum(F.col("weight") * F.col("square")), F.sum("weight")).alias("rmse")
+        F.sum("weight").alias("n"),
+        rmse_of_sums(F.sum(F.col("weight") * F.col("square")), F.sum("weight")).alias("rmse"),
     )
     resampled = F.when(~is_exact, F.col("rmse"))
     return errors.agg(

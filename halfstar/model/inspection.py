@@ -35,7 +35,8 @@ def genre_terms(training: TrainingSet, penalties: Penalties = Penalties()) -> Da
 
 def recency_by_genre_mode(training: TrainingSet, penalties: Penalties = Penalties()) -> DataFrame:
     """The recency bias of every age under each genre mode."""
-    long = training.age_totals(penalties).unpivot([AGE, "age_n"], [mode.value for mode in GenreMode], "genre_mode", "total")
+    modes = [mode.value for mode in GenreMode]
+    long = training.age_totals(penalties).unpivot([AGE, "age_n"], modes, "genre_mode", "total")
     bias = shrink(F.col("total"), F.col("age_n"), penalties.recency)
     return long.select("genre_mode", AGE, F.col("age_n").alias("n"), bias.alias("recency_bias"))
 

@@ -12,13 +12,12 @@ from halfstar.sources.outputs import NumberedFolders, publishing
 
 _SETTINGS_FILE = "model.json"
 
-# The user and user-genre biases share a table because scoring always needs both.
-_TABLES = {
-    "movies": "movie_id bigint, movie_n bigint, genres array<string>, release_year int, movie_bias double",
-    "users": "user_id bigint, user_n bigint, user_bias double, "
-    "rated_genres array<string>, genre_counts array<bigint>, genre_biases array<double>",
-    "ages": "years_since_release int, age_n bigint, recency_bias double",
-}
+_MOVIES = "movie_id bigint, movie_n bigint, genres array<string>, release_year int, movie_bias double"
+_USERS = "user_id bigint, user_n bigint, user_bias double"
+_AGES = "years_since_release int, age_n bigint, recency_bias double"
+
+# The genre table repeats the user table's columns, so that scoring needs just one join by user.
+_USER_GENRES = f"{_USERS}, rated_genres array<string>, genre_counts array<bigint>, genre_biases array<double>"
 
 
 class ModelRegistry:
@@ -36,13 +35,19 @@ class ModelRegistry:
         return latest
 
     def save(self, model: BiasModel, version: int | None = None) -> int:
-        """Store the mean, the penalties and the bias tables, by default as the next version."""
+        """Store the mean, the penalties and the four bias tables, by default as the next version."""
         if version is None:
             version = self.versions.next_number()
         settings = {"mu": model.mu, "n": model.n, "penalties": asdict(model.penalties), "mode": model.mode}
+        tables = {
+            "movies": model.movies,
+            "users": model.users.select("user_id", "user_n", "user_bias"),
+            "user_genres": model.users,
+            "ages": model.ages,
+        }
         with publishing(self.spark, self.versions.folder(version)) as draft:
             files.write_json(self.spark, files.join(draft, _SETTINGS_FILE), settings)
-            writes = (partial(getattr(model, name).write.parquet, files.join(draft, name)) for name in _TABLES)
+            writes = (partial(table.write.parquet, files.join(draft, name)) for name, table in tables.items())
             concurrently(self.spark, *writes)
         return version
 
@@ -50,8 +55,9 @@ class ModelRegistry:
         """Open a version, by default the newest. Nothing is fitted."""
         folder = self.versions.folder(self.latest_version() if version is None else version)
         settings = files.read_json(self.spark, files.join(folder, _SETTINGS_FILE))
-        tables = {
-            name: self.spark.read.schema(schema).parquet(files.join(folder, name)) for name, schema in _TABLES.items()
-        }
+        movies, users, ages = (
+            self.spark.read.schema(schema).parquet(files.join(folder, name))
+            for name, schema in (("movies", _MOVIES), ("user_genres", _USER_GENRES), ("ages", _AGES))
+        )
         penalties, mode = Penalties(**settings["penalties"]), GenreMode(settings["mode"])
-        return BiasModel(settings["mu"], settings["n"], penalties, mode, **tables)
+        return BiasModel(settings["mu"], settings["n"], penalties, mode, movies, users, ages)

@@ -27,7 +27,6 @@ from halfstar.operators.features import age_when_rated
 from halfstar.operators.joins import lookup, lookup_movie_and_user, stack
 from halfstar.runtime import ship_with_tasks
 from halfstar.sources.scratch import store
-from halfstar.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -100,7 +99,6 @@ def _gather_by_user(training: TrainingSet, holdout: DataFrame, ratings_per_piece
     )
     return (
         rows.select("user_id", F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece"), rating.alias("rating"))
-        .where(F.isnotnull("rating.excess"))
         .repartition("user_id", "piece")
         .groupBy("user_id", "piece")
         .agg(F.collect_list("rating").alias("ratings"))
@@ -163,7 +161,7 @@ class PenaltySearch:
             pieces = pieces.unionByName(lookup(busy, store(_user_sums(busy, fits)), "user_id"))
         schema = ", ".join(["fit bigint", "age int", *(f"{name} double" for name in _AGE_SUMS)])
         per_age = pieces.mapInArrow(refit, schema).groupBy("fit", "age").sum(*_AGE_SUMS).toDF("fit", "age", *_AGE_SUMS)
-        curves = small_table(pieces.sparkSession, [(i,) for i in range(len(fits))], "fit bigint")
         recency_penalties = sorted({*self.grid, *(candidate.recency for candidate in candidates)})
-        for fit, recency, _, rmse in sweep(per_age, recency_penalties, curves).collect():
+        self.scores |= dict.fromkeys(candidates)
+        for fit, recency, _, rmse in sweep(per_age, recency_penalties, by=["fit"]).collect():
             self.scores[replace(fits[fit], recency=recency)] = rmse

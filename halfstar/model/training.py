@@ -55,7 +55,8 @@ def sum_by_user(rows: DataFrame, unexplained: Column) -> DataFrame:
     """
     if "genres" not in rows.columns:
         return rows.groupBy("user_id").agg(F.count("*").alias("user_n"), F.sum(unexplained).alias("user_total"))
-    exploded = rows.select("user_id", unexplained.alias("left"), F.posexplode(genre_keys("genres")).alias("at", "genre"))
+    each_genre = F.posexplode(genre_keys("genres")).alias("at", "genre")
+    exploded = rows.select("user_id", unexplained.alias("left"), each_genre)
     # A rating counts in full toward each of its genres, and through its first one toward the user.
     is_first = F.col("at") == 0
     by_genre = exploded.groupBy("user_id", "genre").agg(
@@ -69,7 +70,14 @@ def sum_by_user(rows: DataFrame, unexplained: Column) -> DataFrame:
         F.sum("first_n").alias("user_n"),
         F.sum("first_total").alias("user_total"),
         F.collect_list(F.struct("genre", "n", "total")).alias("sums"),
-    ).selectExpr("* EXCEPT (sums)", "sums.genre AS rated_genres", "sums.n AS genre_counts", "sums.total AS genre_totals")
+    ).select(
+        "user_id",
+        "user_n",
+        "user_total",
+        F.col("sums.genre").alias("rated_genres"),
+        F.col("sums.n").alias("genre_counts"),
+        F.col("sums.total").alias("genre_totals"),
+    )
 
 
 def user_effects(user_totals: DataFrame, penalties: Penalties) -> DataFrame:
@@ -141,7 +149,7 @@ class TrainingSet:
         """
         genres, k = genre_keys("genres"), F.col("genre_k")
         means = (
-            lookup_movie_and_user(self.ratings, self.movie_biases(penalties), self.user_biases(penalties).drop("genre_counts"))
+            lookup_movie_and_user(self.ratings, self.movie_biases(penalties), self.user_biases(penalties))
             .withColumns({AGE: age_when_rated(), "genre_k": F.size(genres)})
             .withColumn("genre", F.explode(genres))
             .groupBy(AGE, "genre_k")

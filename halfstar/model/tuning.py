@@ -21,7 +21,7 @@ from halfstar.functions.genres import for_genre, genre_keys
 from halfstar.functions.numbers import RMSE_DECIMALS, double, doubles, or_zero, rmse_of_sums, shrink
 from halfstar.model.biases import EFFECTS, BiasModel, GenreMode, Penalties
 from halfstar.model.training import TrainingSet, movie_excess, residual
-from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user
+from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user, stack
 from halfstar.operators.splits import HOLDOUT_SEED, with_seen_flag
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
@@ -61,16 +61,14 @@ def _as_case(error: Column, n: Column, total: Column) -> list[Column]:
     ]
 
 
-def sweep(cases: DataFrame, grid: Sequence[float], curves: DataFrame | None = None) -> DataFrame:
+def sweep(cases: DataFrame, grid: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """``penalty``, ``n_test`` and ``rmse`` for every penalty of the grid.
 
     A row of ``cases`` holds a group's training sums (``n``, ``total``) and the sums over some of its
-    test rows (``cases``, ``error``, ``squares``). ``curves`` lists the keys of separate curves, if
-    there are several. A curve without cases still gets its rows, with a null RMSE.
+    test rows (``cases``, ``error``, ``squares``). Any of these may be null and then adds
+    nothing. ``by`` names the keys of separate curves. The RMSE of a curve without test rows is null.
     """
-    curves = cases.sparkSession.range(1, numPartitions=1).select() if curves is None else curves
-    keys = curves.columns
-    by_count = cases.groupBy(*keys, "n").agg(
+    by_count = cases.groupBy(*by, "n").agg(
         F.sum("cases").alias("cases"),
         F.sum("squares").alias("squares"),
         F.sum(F.col("total") * F.col("error")).alias("cross"),
@@ -78,10 +76,11 @@ def sweep(cases: DataFrame, grid: Sequence[float], curves: DataFrame | None = No
     )
     scale = or_zero(F.try_divide(F.lit(1.0), F.col("n") + F.col("penalty")))
     squares = F.col("squares") - 2 * scale * F.col("cross") + scale * scale * F.col("spread")
+    if not by:
+        by_count = stack(by_count, small_table(cases.sparkSession, [(0,)], "cases bigint"))
     return (
-        by_count.unionByName(curves, allowMissingColumns=True)
-        .withColumn("penalty", each_penalty(grid))
-        .groupBy(*keys, "penalty")
+        by_count.withColumn("penalty", each_penalty(grid))
+        .groupBy(*by, "penalty")
         .agg(
             F.coalesce(F.sum("cases"), F.lit(0)).alias("n_test"),
             rmse_of_sums(F.sum(squares), F.sum("cases")).alias("rmse"),
@@ -190,27 +189,28 @@ class Tuner:
 
         Each movie penalty is a column rather than a copy of the ratings, so both sides are scanned once.
         """
-        mu, places = self.training.mu, range(len(self.grid))
+        mu = self.training.mu
         movies = self.training.movie_totals.select("movie_id", "movie_n", movie_excess(double(mu)).alias("of_movie"))
-        left = [f"excess - of_movie / (movie_n + {penalty}D) AS left_{i}" for i, penalty in enumerate(self.grid)]
+        sums = ", ".join(f"sum(excess - of_movie / (movie_n + {penalty}D))" for penalty in self.grid)
 
-        def by_user(ratings: DataFrame, count: str, **sums: str) -> DataFrame:
-            arrays = [
-                F.expr(f"array({', '.join(term.format(f'left_{i}') for i in places)})").alias(name)
-                for name, term in sums.items()
-            ]
+        def by_user(ratings: DataFrame, count: str, left: str) -> DataFrame:
             rows = lookup(ratings.select("user_id", "movie_id", residual(mu).alias("excess")), movies, "movie_id")
-            return rows.selectExpr("user_id", *left).groupBy("user_id").agg(F.count("*").alias(count), *arrays)
+            return rows.groupBy("user_id").agg(F.count("*").alias(count), F.expr(f"array({sums})").alias(left))
 
-        trained = by_user(self.training.ratings, "n", total="sum({0})")
-        tested = by_user(self.test, "cases", error="sum({0})", squares="sum({0} * {0})")
-        per_penalty = F.arrays_zip(doubles(self.grid).alias("movie_penalty"), "total", "error", "squares")
-        cases = trained.join(tested, "user_id").select("n", "cases", F.inline(per_penalty))
-        curves = small_table(self.test.sparkSession, [(penalty,) for penalty in self.grid], "movie_penalty double")
-        return sweep(cases, self.grid, curves).select("movie_penalty", F.col("penalty").alias("user_penalty"), "rmse")
+        cases = (
+            by_user(self.training.ratings, "n", "total")
+            .join(by_user(self.test, "cases", "error"), "user_id")
+            .select("*", F.posexplode(doubles(self.grid)).alias("at", "movie_penalty"))
+            .selectExpr("movie_penalty", "n", "cases", "total[at] AS total", "error[at] AS error")
+        )
+        # The squared errors before the user effect need no grouping: the movie curve has their sum.
+        squares = self.movie_curve().selectExpr("penalty AS movie_penalty", "n_test * rmse * rmse AS squares")
+        surface = sweep(stack(cases, squares), self.grid, by=["movie_penalty"])
+        return surface.select("movie_penalty", F.col("penalty").alias("user_penalty"), "rmse")
 
     def _with_user_totals(self, penalties: Penalties) -> DataFrame:
-        return lookup_movie_and_user(self.test, self.training.movie_biases(penalties), self.training.user_totals(penalties))
+        movies, users = self.training.movie_biases(penalties), self.training.user_totals(penalties)
+        return lookup_movie_and_user(self.test, movies, users)
 
 
 def cross_validate_movie_effect(
@@ -245,4 +245,4 @@ def cross_validate_movie_effect(
         (F.col("cases") * mean_error).alias("error"),
         (F.col("cases") * (F.col("variance") + mean_error * mean_error)).alias("squares"),
     )
-    return sweep(cases.where(F.col("n") > 0), grid, means.select("fold"))
+    return sweep(stack(cases.where(F.col("n") > 0), means.select("fold")), grid, by=["fold"])

@@ -48,7 +48,8 @@ def rating_components(links: DataFrame) -> DataFrame:
     Each user is first folded into their smallest movie, so the steps run on a graph of movies only.
     """
     users = store(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    folded = store(lookup(links.select("user_id", "movie_id"), users, "user_id").select("movie_id", "anchor").distinct())
+    anchored = lookup(links.select("user_id", "movie_id"), users, "user_id")
+    folded = store(anchored.select("movie_id", "anchor").distinct())
     edges = _edges(folded, "movie_id", "anchor")
     while True:
         edges = store(_large_star(edges))
@@ -57,10 +58,11 @@ def rating_components(links: DataFrame) -> DataFrame:
         edges = store(_small_star(edges))
 
     nodes = stack(
-        users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("anchor").alias("node")),
-        folded.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id")).distinct().withColumn("node", F.col("id")),
+        users.selectExpr("'user' AS kind", "user_id AS id", "anchor AS node"),
+        folded.select("movie_id").distinct().selectExpr("'movie' AS kind", "movie_id AS id", "movie_id AS node"),
     )
-    labelled = store(lookup(nodes, edges, "node").select("kind", "id", F.coalesce("neighbour", "node").alias("component")))
+    component = F.coalesce("neighbour", "node").alias("component")
+    labelled = store(lookup(nodes, edges, "node").select("kind", "id", component))
     sizes = labelled.groupBy("component").agg(
         F.count_if(F.col("kind") == "user").alias("n_users"), F.count_if(F.col("kind") == "movie").alias("n_movies")
     )

@@ -21,22 +21,22 @@ _HOT_KEYS_PER_TASK = 4
 _PIECES_PER_TASK = 8
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The ids that would overload a task, each with the number of pieces to cut it into."""
+def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
+    """The ids, null included, that would overload a task, each with the number of pieces to cut it into."""
     tasks = shuffle_partitions(rows.sparkSession)
     counts = (
         rows.select(key)
         .sample(_CENSUS_FRACTION, seed=0)
         .rollup(key)
-        .count()
-        .orderBy(F.desc("count"))
+        .agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("n"))
         .limit(_HOT_KEYS_PER_TASK * tasks + 1)
         .collect()
     )
     pieces = {}
-    for value, count in counts:
-        tasks_filled = count / counts[0]["count"] * tasks
-        if value is not None and count >= _LEAST_SAMPLED_ROWS and tasks_filled * _HOT_KEYS_PER_TASK > 1:
+    for value, count, _ in counts[1:]:
+        tasks_filled = count / counts[0]["n"] * tasks
+        if count >= _LEAST_SAMPLED_ROWS and tasks_filled * _HOT_KEYS_PER_TASK > 1:
             pieces[value] = 2 ** math.ceil(math.log2(tasks_filled * _PIECES_PER_TASK))
     return pieces
 
@@ -62,7 +62,7 @@ class Lookup:
 
     key: str
     broadcast: bool = False
-    pieces: Mapping[int, int] = field(default_factory=dict)
+    pieces: Mapping[int | None, int] = field(default_factory=dict)
 
     @classmethod
     def choose(cls, rows: DataFrame, table: DataFrame, key: str) -> "Lookup":
@@ -74,7 +74,9 @@ class Lookup:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
         """Join on the key, and null-safely on ``also_on``. Right and full joins are not possible."""
         if self.broadcast:
-            return join_matching_nulls(rows, F.broadcast(table), also_on, how, plain=[self.key])
+            table = F.broadcast(table)
+        if not self.pieces:
+            return join_matching_nulls(rows, table, also_on, how, plain=[self.key])
         salted = rows.withColumn("_salt", self._salt(rows))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
         return join_matching_nulls(salted, copies, also_on, how, plain=[self.key, "_salt"]).drop("_salt")
@@ -84,15 +86,13 @@ class Lookup:
         for value, count in self.pieces.items():
             ids_by_count[count].append(value)
         cases = [F.when(F.col(self.key).isin(ids), count) for count, ids in ids_by_count.items()]
-        return F.coalesce(*cases, F.lit(1))
+        return F.coalesce(F.when(F.isnull(self.key), self.pieces.get(None, 1)), *cases, F.lit(1))
 
     def _salt(self, rows: DataFrame) -> Column:
         # Values spread different rows and the partition spreads copies. Unlike a random number,
-        # both are the same when a lost task is run again. Null ids match nothing and go anywhere.
+        # both are the same when a lost task is run again.
         values = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
-        anywhere = F.when(F.isnull(self.key), _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
-        spread = F.coalesce(anywhere, self._piece_count())
-        return F.pmod(F.xxhash64(F.spark_partition_id(), *values), spread).cast("int")
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._piece_count()).cast("int")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:

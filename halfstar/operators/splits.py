@@ -39,7 +39,8 @@ def rating_quartiles(ratings: DataFrame) -> list[float]:
     ranks = [nearest(place) for place in places for nearest in (math.floor, math.ceil)]
     found = values_at_ranks(ratings, F.col("rating") * _STEPS_PER_STAR, lambda _: ranks, value_bits=_STEP_BITS)
     values = [bracket.low / _STEPS_PER_STAR for bracket in found[0]]
-    return [below + float(place % 1) * (above - below) for place, below, above in zip(places, values[::2], values[1::2])]
+    neighbours = zip(places, values[::2], values[1::2])
+    return [below + float(place % 1) * (above - below) for place, below, above in neighbours]
 
 
 def rating_stratum(quartiles: Sequence[float]) -> Column:

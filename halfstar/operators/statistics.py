@@ -15,15 +15,13 @@ _AGE_CELL = 1000
 _ROUNDING_NOISE = 1e-12
 
 
-def _with_mean_rank(counts: DataFrame, value: str, cell_width: float, name: str) -> DataFrame:
-    """Add the rank that rows with this ``value`` share, where each row of ``counts`` stands for ``n`` rows."""
-    in_cells = counts.withColumn("cell", F.floor(F.col(value) / cell_width))
-    sizes = in_cells.groupBy("cell").agg(F.sum("n").alias("n"))
+def _mean_ranks(counts: DataFrame, value: str, cell_width: float, name: str) -> DataFrame:
+    """Each distinct ``value`` with the rank that its rows share. A row of ``counts`` stands for ``n`` rows."""
+    values = counts.groupBy(value).agg(F.sum("n").alias("n")).withColumn("cell", F.floor(F.col(value) / cell_width))
+    sizes = values.groupBy("cell").agg(F.sum("n").alias("n"))
     starts = sizes.select("cell", (F.sum("n").over(Window.orderBy("cell")) - F.col("n")).alias("start"))
-    ordered = Window.partitionBy("cell").orderBy(value)
-    tied = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    rank = F.col("start") + F.sum("n").over(ordered) - (tied - 1) / 2
-    return in_cells.join(F.broadcast(starts), "cell").select(*counts.columns, rank.alias(name))
+    rank = F.col("start") + F.sum("n").over(Window.partitionBy("cell").orderBy(value)) - (F.col("n") - 1) / 2
+    return values.join(F.broadcast(starts), "cell").select(value, rank.alias(name))
 
 
 def _pearson(points: DataFrame, x: str, y: str, weight: Column, name: str) -> DataFrame:
@@ -45,8 +43,9 @@ def correlate_age_and_rating(aged: DataFrame) -> DataFrame:
     Ranks come from counts per age and rating, so the ratings themselves are never sorted.
     """
     counts = store(aged.where(F.isnotnull(AGE)).groupBy(AGE, "rating").agg(F.count("*").alias("n")))
-    ranks = _with_mean_rank(counts, AGE, _AGE_CELL, "age_rank")
-    ranks = store(_with_mean_rank(ranks, "rating", _RATING_CELL, "rating_rank"))
+    age_ranks = F.broadcast(_mean_ranks(counts, AGE, _AGE_CELL, "age_rank"))
+    rating_ranks = _mean_ranks(counts, "rating", _RATING_CELL, "rating_rank")
+    ranks = store(counts.join(age_ranks, AGE).join(rating_ranks, "rating"))
     rows = F.col("n").cast("double")
     buckets = counts.groupBy(AGE).agg((F.sum(rows * F.col("rating")) / F.sum(rows)).alias("mean"))
     figures = stack(

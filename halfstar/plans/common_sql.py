@@ -41,11 +41,13 @@ def described(rows: str, movies: str = "movies") -> str:
 def stratified(name: str, rows: str, seed: int) -> str:
     """``name``: the rows with their ``stratum`` and whether they are ``selected``."""
     return f"""
-    {name}_cuts AS MATERIALIZED (SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cut FROM {rows}),
+    {name}_cuts AS MATERIALIZED (
+        SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cut FROM {rows}),
     {name} AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {draw(seed)}, user_id, movie_id)
                   <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS selected
-        FROM (SELECT *, greatest(1, (SELECT count(*) FROM {name}_cuts WHERE cut < rating))::INT AS stratum FROM {rows}))"""
+        FROM (SELECT *, greatest(1, (SELECT count(*) FROM {name}_cuts WHERE cut < rating))::INT AS stratum
+              FROM {rows}))"""
 
 
 def repaired(name: str, rows: str) -> str:
@@ -67,12 +69,17 @@ def seen(test: str, train: str) -> str:
 
 def covered(test: str, train: str) -> str:
     """Like ``seen``, for described rows whose age must occur in training too."""
-    return f"(FROM {seen(test, train)} AS t SEMI JOIN (SELECT DISTINCT age FROM {train}) AS a ON t.age IS NOT DISTINCT FROM a.age)"
+    return f"""(
+        FROM {seen(test, train)} AS t
+        SEMI JOIN (SELECT DISTINCT age FROM {train}) AS a ON t.age IS NOT DISTINCT FROM a.age)"""
 
 
 def tuning_split(rows: str, movies: str = "movies") -> str:
     """``inner_train`` and ``inner_test``: the described sides of the split for tuning."""
-    sides = {side: described(f"(SELECT user_id, movie_id, rating, ts FROM inner_split WHERE {side})", movies) for side in ("selected", "NOT selected")}
+    sides = {
+        side: described(f"(SELECT user_id, movie_id, rating, ts FROM inner_split WHERE {side})", movies)
+        for side in ("selected", "NOT selected")
+    }
     return f"""{stratified("inner_split", rows, 2)},
     inner_train AS MATERIALIZED {sides["NOT selected"]},
     inner_test AS MATERIALIZED {covered(sides["selected"], "inner_train")}"""
@@ -101,7 +108,8 @@ def with_biases(fit: str, rows: str) -> str:
     return f"""(
         SELECT r.*, mu, movie_n, user_n, coalesce(m.movie_bias, 0) AS movie_bias, coalesce(u.user_bias, 0) AS user_bias,
                rating - mu - coalesce(m.movie_bias, 0) - coalesce(u.user_bias, 0) AS residual
-        FROM {rows} AS r LEFT JOIN {fit}_movies AS m USING (movie_id) LEFT JOIN {fit}_users AS u USING (user_id), {fit}_mean)"""
+        FROM {rows} AS r
+        LEFT JOIN {fit}_movies AS m USING (movie_id) LEFT JOIN {fit}_users AS u USING (user_id), {fit}_mean)"""
 
 
 def by_genre(rows: str) -> str:
@@ -131,7 +139,9 @@ def genre_stage(fit: str, train: str, penalty: str) -> str:
 
 def recency(fit: str, mode: str, penalty: str = "20") -> str:
     """A subquery with the recency bias of every age."""
-    return f"(SELECT age, count(*) AS n, sum(residual - {mode}) / (count(*) + {penalty}) AS bias FROM {fit}_rows GROUP BY age)"
+    return f"""(
+        SELECT age, count(*) AS n, sum(residual - {mode}) / (count(*) + {penalty}) AS bias
+        FROM {fit}_rows GROUP BY age)"""
 
 
 def fitted(fit: str, train: str, movie: str = "2.5", user: str = "4.5", genre: str = "15") -> str:

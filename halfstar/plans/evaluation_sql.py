@@ -34,7 +34,8 @@ WITH {SCORED} SELECT {PREDICTION_COLUMNS} FROM scored WHERE abs(rating - pred) >
 """
 
 HALF_STAR_PREDICTIONS = f"""
-WITH {SCORED} SELECT user_id, movie_id, title, rating, {HALF_STARS} AS prediction FROM scored ORDER BY {draw(3)} LIMIT 20
+WITH {SCORED}
+SELECT user_id, movie_id, title, rating, {HALF_STARS} AS prediction FROM scored ORDER BY {draw(3)} LIMIT 20
 """
 
 HALF_STAR_CONFUSION = f"""
@@ -50,7 +51,8 @@ SELECT genre, age AS years_since_release, count(*) AS n, avg(rating - pred) AS m
 FROM {by_genre("scored")} GROUP BY genre, age
 """
 
-_BAND = "CASE WHEN {0} >= 1000 THEN 1000 WHEN {0} >= 100 THEN 100 WHEN {0} >= 10 THEN 10 WHEN {0} >= 1 THEN 1 ELSE 0 END"
+_BAND = """CASE WHEN {0} >= 1000 THEN 1000 WHEN {0} >= 100 THEN 100
+                WHEN {0} >= 10 THEN 10 WHEN {0} >= 1 THEN 1 ELSE 0 END"""
 
 ERROR_BY_SUPPORT = f"""
 WITH {SCORED}

@@ -61,7 +61,7 @@ def movie_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those fields named and typed, beside the file that each line came from."""
+    """Each catalogue line as named and typed columns, beside the file that it came from."""
     return parse_movie_lines(read_table(spark, data_dir, "movie_lines"))
 
 
@@ -108,7 +108,7 @@ def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That table stored and read back."""
+    """The log with titles and genres, stored as a table and read back."""
     return publish(titled_ratings(spark, data_dir), new_folder(spark))
 
 
@@ -142,7 +142,7 @@ def example_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those examples with one row per entry of their genre list."""
+    """The report's five example ratings, with one row per entry of their genre list."""
     movies = read_table(spark, data_dir, "movies")
     titled = features.with_titles(store(example_ratings(spark, data_dir)), movies)
     return features.by_genre_token(titled, movies).select(*PAIR, "rating", "title", "genre")
@@ -163,7 +163,7 @@ def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The absolute and squared error of predicting each of those ratings by the mean."""
+    """The absolute and squared error of predicting each rating on the scale by the mean."""
     errors = [F.abs("residual").alias("absolute_error"), F.pow("residual", 2).alias("squared_error")]
     return baseline_residuals(spark, data_dir).select(*PAIR, *errors)
 
@@ -180,7 +180,7 @@ def movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_worst_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those statistics in ascending order of mean rating."""
+    """Each movie's count, sum and mean of ratings, in ascending order of the mean."""
     return movie_statistics(spark, data_dir).orderBy(F.asc_nulls_last("avg_rating"), "movie_id")
 
 
@@ -227,7 +227,8 @@ def pairs_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out rows that the log has too, with how often it has them."""
     data = Dataset(spark, data_dir)
-    return natural_join(data.table("holdout_ratings"), data.log.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies")))
+    copies = data.log.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
+    return natural_join(data.table("holdout_ratings"), copies)
 
 
 def holdout_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +249,8 @@ def holdout_of_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_movie_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean hold-out ratings whose movie has a bias, with that bias."""
     data = Dataset(spark, data_dir)
-    return lookup(data.holdout, data.plain_training.movie_biases(), "movie_id", "inner").select(*PAIR, "rating", "movie_bias")
+    known = lookup(data.holdout, data.plain_training.movie_biases(), "movie_id", "inner")
+    return known.select(*PAIR, "rating", "movie_bias")
 
 
 def holdout_biases_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,12 +272,12 @@ def training_genre_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_genre_biases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with one row per rating and one column per usual genre, null where the movie lacks it."""
+    """Per training rating, the user's bias in one column per usual genre; null where the movie lacks it."""
     return inspection.genre_columns(Dataset(spark, data_dir).training, USUAL_GENRES)
 
 
 def usual_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean across those columns: the genre term as it would be without misspelt genres."""
+    """Per training rating, the mean across the usual genres' columns: its genre term without misspelt genres."""
     wide = wide_genre_biases(spark, data_dir)
     return wide.select(*PAIR, row_mean(wide.drop(*PAIR).columns).alias("mean_bias"))
 

@@ -37,7 +37,9 @@ SELECT line_id, file_name, movie_id, title, genres FROM movie_lines JOIN {parsed
 
 TITLE_SUFFIXES = "SELECT movie_id, right(title, 6) AS suffix FROM movies"
 
-RELEASE_YEARS = "SELECT movie_id, nullif(regexp_extract(right(title, 6), '[0-9]+'), '')::INT AS release_year FROM movies"
+RELEASE_YEARS = """
+SELECT movie_id, nullif(regexp_extract(right(title, 6), '[0-9]+'), '')::INT AS release_year FROM movies
+"""
 
 TITLE_LABELS = "SELECT movie_id, left(title, 25) AS label FROM movies"
 
@@ -99,7 +101,8 @@ SELECT user_id, genre, avg(rating) AS avg_rating FROM {by_genre(described("ratin
 """
 
 USER_EFFECT_ALONE = f"""
-SELECT user_id, sum(residual) / (count(*) + 4.5) AS bias FROM ({BASELINE_RESIDUALS}) WHERE user_id IS NOT NULL GROUP BY user_id
+SELECT user_id, sum(residual) / (count(*) + 4.5) AS bias
+FROM ({BASELINE_RESIDUALS}) WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 PAIRS_HELD_OUT = """
@@ -110,16 +113,23 @@ FROM ratings AS r
 _SAME_ROW = " AND ".join(f"h.{name} IS NOT DISTINCT FROM r.{name}" for name in ("user_id", "movie_id", "rating", "ts"))
 
 HOLDOUT_COPIES = f"""
-SELECT h.*, copies FROM holdout_ratings AS h JOIN (SELECT *, count(*) AS copies FROM ratings GROUP BY ALL) AS r ON {_SAME_ROW}
+SELECT h.*, copies
+FROM holdout_ratings AS h JOIN (SELECT *, count(*) AS copies FROM ratings GROUP BY ALL) AS r ON {_SAME_ROW}
 """
 
-HOLDOUT_WITHOUT_COPIES = f"SELECT * FROM holdout_ratings AS h ANTI JOIN (SELECT DISTINCT * FROM ratings) AS r ON {_SAME_ROW}"
+HOLDOUT_WITHOUT_COPIES = f"""
+SELECT * FROM holdout_ratings AS h ANTI JOIN (SELECT DISTINCT * FROM ratings) AS r ON {_SAME_ROW}
+"""
 
 HOLDOUT_OF_KNOWN_IDS = f"WITH {SIDES} SELECT user_id, movie_id, rating, ts FROM {seen('holdout', 'train')}"
 
-HOLDOUT_MOVIE_BIASES = f"WITH {MODEL} SELECT user_id, movie_id, rating, movie_bias FROM holdout JOIN fit_movies USING (movie_id)"
+HOLDOUT_MOVIE_BIASES = f"""
+WITH {MODEL} SELECT user_id, movie_id, rating, movie_bias FROM holdout JOIN fit_movies USING (movie_id)
+"""
 
-HOLDOUT_BIASES_OR_ZERO = f"WITH {MODEL} SELECT user_id, movie_id, rating, movie_bias, user_bias FROM {with_biases('fit', 'holdout')}"
+HOLDOUT_BIASES_OR_ZERO = f"""
+WITH {MODEL} SELECT user_id, movie_id, rating, movie_bias, user_bias FROM {with_biases("fit", "holdout")}
+"""
 
 _WITH_GENRE_BIASES = f"""
 SELECT r.user_id, movie_id, r.genre, genre_bias FROM {by_genre("{}")} AS r
@@ -145,7 +155,8 @@ HOLDOUT_GENRE_TERMS = f"WITH {MODEL} SELECT * FROM " + " NATURAL JOIN ".join(
 SHRINKAGE_BY_PENALTY = f"""
 WITH {MODEL}
 SELECT penalty, avg(size) AS mean_size, max(size) AS max_size
-FROM (SELECT penalty, abs(sum(rating - mu)) / (count(*) + penalty) AS size FROM train, fit_mean, {GRID} GROUP BY movie_id, penalty)
+FROM (SELECT penalty, abs(sum(rating - mu)) / (count(*) + penalty) AS size
+      FROM train, fit_mean, {GRID} GROUP BY movie_id, penalty)
 GROUP BY penalty
 """
 

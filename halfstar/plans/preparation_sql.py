@@ -25,7 +25,8 @@ FROM (SELECT *, movie_id IN (SELECT movie_id FROM movies) AS listed FROM {descri
 
 HOLDOUT_OVERLAP = """
 SELECT *, CASE WHEN EXISTS (FROM ratings AS r
-                            WHERE r.user_id IS NOT DISTINCT FROM h.user_id AND r.movie_id IS NOT DISTINCT FROM h.movie_id
+                            WHERE r.user_id IS NOT DISTINCT FROM h.user_id
+                              AND r.movie_id IS NOT DISTINCT FROM h.movie_id
                               AND r.rating IS NOT DISTINCT FROM h.rating AND r.ts IS NOT DISTINCT FROM h.ts) THEN 'copy'
                WHEN EXISTS (FROM ratings AS r WHERE r.user_id = h.user_id AND r.movie_id = h.movie_id) THEN 'same_pair'
                ELSE 'new' END AS overlap

@@ -5,7 +5,8 @@ from halfstar.plans.common_sql import MODEL, by_genre, described, recency, with_
 TOP_MOVIES_PER_GENRE = f"""
 WITH {MODEL},
 listed AS (
-    SELECT movie_id, title, movie_n AS n, mu + movie_bias AS score, unnest(list_distinct(string_split(genres, '|'))) AS genre
+    SELECT movie_id, title, movie_n AS n, mu + movie_bias AS score,
+           unnest(list_distinct(string_split(genres, '|'))) AS genre
     FROM fit_movies JOIN movies USING (movie_id), fit_mean)
 SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, movie_id))::INT AS place,
        movie_id, title, n, score
@@ -26,7 +27,8 @@ candidates AS (
     SELECT user_id, movie_id, mu + appeal + user_bias + coalesce(taste, 0) AS pred
     FROM fit_users CROSS JOIN offers CROSS JOIN fit_mean
     LEFT JOIN tastes USING (user_id, movie_id) ANTI JOIN train USING (user_id, movie_id))
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9) DESC, movie_id))::INT AS place, movie_id, pred
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9) DESC, movie_id))::INT AS place,
+       movie_id, pred
 FROM candidates QUALIFY place <= 10
 """
 

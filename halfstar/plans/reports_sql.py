@@ -13,11 +13,13 @@ _MU = "(SELECT avg(rating) FROM counted)"
 def _trend(points: str, series: str, x: str) -> str:
     """The local quadratic at every point, as the weighted mean of the parabolas through all triples of points."""
     return f"""
-    WITH points AS MATERIALIZED (SELECT {series} AS series, {x} AS x, avg_rating AS y FROM ({points}) WHERE {x} IS NOT NULL),
+    WITH points AS MATERIALIZED (
+        SELECT {series} AS series, {x} AS x, avg_rating AS y FROM ({points}) WHERE {x} IS NOT NULL),
     pairs AS (
         SELECT p.series, p.x, (q.x - p.x)::DOUBLE AS d, q.y
         FROM points AS p JOIN points AS q ON p.series IS NOT DISTINCT FROM q.series),
-    reach AS (SELECT series, x, list_sort(list(abs(d)))[floor(0.75 * count(*))::INT] AS h FROM pairs GROUP BY series, x),
+    reach AS (
+        SELECT series, x, list_sort(list(abs(d)))[floor(0.75 * count(*))::INT] AS h FROM pairs GROUP BY series, x),
     near AS MATERIALIZED (
         SELECT dense_rank() OVER (ORDER BY p.series, p.x) AS point, p.*, (1 - (abs(d) / h) ** 3) ** 3 AS w
         FROM pairs AS p JOIN reach AS r ON p.series IS NOT DISTINCT FROM r.series AND p.x = r.x WHERE abs(d) < h),
@@ -25,7 +27,9 @@ def _trend(points: str, series: str, x: str) -> str:
         SELECT a.series, a.x, a.w * b.w * c.w * ((b.d - a.d) * (c.d - a.d) * (c.d - b.d)) ** 2 AS weight,
                a.y * b.d * c.d / ((a.d - b.d) * (a.d - c.d)) + b.y * a.d * c.d / ((b.d - a.d) * (b.d - c.d))
                + c.y * a.d * b.d / ((c.d - a.d) * (c.d - b.d)) AS height
-        FROM near AS a JOIN near AS b ON a.point = b.point AND a.d < b.d JOIN near AS c ON b.point = c.point AND b.d < c.d),
+        FROM near AS a
+        JOIN near AS b ON a.point = b.point AND a.d < b.d
+        JOIN near AS c ON b.point = c.point AND b.d < c.d),
     trends AS (SELECT series, x, sum(weight * height) / sum(weight) AS trend FROM parabolas GROUP BY ALL)
     SELECT p.series AS {series}, p.x AS {x}, y AS avg_rating, trend
     FROM points AS p LEFT JOIN trends AS t ON p.series IS NOT DISTINCT FROM t.series AND p.x = t.x
@@ -42,7 +46,8 @@ FROM counted
 
 TITLE_AVERAGES = f"""
 WITH {COUNTED}
-SELECT title, left(title, 25) AS label, avg(rating) AS avg_rating, (row_number() OVER (ORDER BY avg(rating), title))::INT AS place
+SELECT title, left(title, 25) AS label, avg(rating) AS avg_rating,
+       (row_number() OVER (ORDER BY avg(rating), title))::INT AS place
 FROM counted WHERE {_CHOSEN.format("averages")} GROUP BY title
 """
 
@@ -74,7 +79,8 @@ FROM counted WHERE {_CHOSEN.format("ageing")} GROUP BY title, age
 SMOOTHED_TREND = _trend(f"({TITLE_AGE_PROFILE}) UNION ALL BY NAME ({AGE_PROFILE})", "title", "years_since_release")
 
 MOVIE_AGEING_CURVES = _trend(
-    f"WITH {COUNTED} SELECT movie_id, rating_year - release_year AS age, avg(rating) AS avg_rating FROM counted GROUP BY 1, 2",
+    f"""WITH {COUNTED}
+    SELECT movie_id, rating_year - release_year AS age, avg(rating) AS avg_rating FROM counted GROUP BY 1, 2""",
     "movie_id",
     "age",
 )
@@ -94,7 +100,8 @@ SELECT count(*) AS n, {_CORRELATION.format("age", "rating")} AS row_pearson,
 FROM ranked
 """
 
-_MOMENTS = "(SELECT movie_id, count(*) AS n, avg(rating) AS mean, var_samp(rating) AS variance FROM {} GROUP BY movie_id)"
+_MOMENTS = """(
+    SELECT movie_id, count(*) AS n, avg(rating) AS mean, var_samp(rating) AS variance FROM {} GROUP BY movie_id)"""
 
 MOVIE_RATING_DRIFT = f"""
 SELECT movie_id, old.n AS old_n, new.n AS new_n, old.mean AS old_avg, new.mean AS new_avg,
@@ -116,7 +123,8 @@ GENRE_CELLS = ", ".join(
 
 USER_GENRE_MATRIX = f"""
 WITH {MODEL}
-SELECT user_id, {GENRE_CELLS}, avg(genre_bias) FILTER (genre IN {USUAL_GENRES}) AS mean_bias FROM fit_genres GROUP BY user_id
+SELECT user_id, {GENRE_CELLS}, avg(genre_bias) FILTER (genre IN {USUAL_GENRES}) AS mean_bias
+FROM fit_genres GROUP BY user_id
 """
 
 RATING_GRAPH_COMPONENTS = f"""

@@ -37,7 +37,8 @@ FROM numbered GROUP BY user_id, session
 
 STREAM_SCORE_REQUESTS = f"""
 WITH {MODEL}
-SELECT request_id, pred, {HALF_STARS} AS prediction, user_n IS NOT NULL AS known_user, movie_n IS NOT NULL AS known_movie
+SELECT request_id, pred, {HALF_STARS} AS prediction,
+       user_n IS NOT NULL AS known_user, movie_n IS NOT NULL AS known_movie
 FROM {ANSWERS}
 """
 

@@ -102,7 +102,8 @@ FROM {GRID} AS m(movie_penalty) CROSS JOIN {GRID} LEFT JOIN surface USING (movie
 """
 
 CROSS_VALIDATE_MOVIE_PENALTY = f"""
-WITH folded AS MATERIALIZED (SELECT *, (('0x' || left({draw(1)}, 8))::BIGINT % 10)::INT AS fold FROM {clean("ratings")}),
+WITH folded AS MATERIALIZED (
+    SELECT *, (('0x' || left({draw(1)}, 8))::BIGINT % 10)::INT AS fold FROM {clean("ratings")}),
 folds AS (SELECT DISTINCT fold FROM folded),
 others AS (
     SELECT f.fold, movie_id, rating, avg(rating) OVER (PARTITION BY f.fold) AS mu

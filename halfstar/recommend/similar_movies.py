@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +69,11 @@ def _multiply(tile: pa.Table, least_common: int) -> Iterator[_Overlaps]:
     therefore start no pairs and are only added to the pairs of others, which keeps an account that
     rates everything from making the work quadratic.
     """
-    movie_ids, movie = np.unique(tile["movie_id"].to_numpy(), return_inverse=True)
-    _, user, load = np.unique(tile["user_id"].to_numpy(), return_inverse=True, return_counts=True)
-    value, in_high = tile["value"].to_numpy(), tile["block"].to_numpy() == tile["high"].to_numpy()
+    segment, ratings = pc.list_parent_indices(tile["ratings"]).to_numpy(), pc.list_flatten(tile["ratings"])
+    movie_ids, movie = np.unique(pc.struct_field(ratings, "movie_id").to_numpy(), return_inverse=True)
+    user = np.unique(tile["user_id"].to_numpy(), return_inverse=True)[1][segment]
+    value, load = pc.struct_field(ratings, "value").to_numpy(), np.bincount(user)
+    in_high = (tile["block"].to_numpy() == tile["high"].to_numpy())[segment]
 
     busiest = np.argsort(-load)[: least_common - 1]
     busy_value, busy_rated = np.zeros((len(busiest), len(movie_ids))), np.zeros((len(busiest), len(movie_ids)), bool)
@@ -112,10 +115,8 @@ class _Tiling(NamedTuple):
 
     @classmethod
     def of(cls, movies: DataFrame) -> "_Tiling":
-        ratings, popular_ratings, popular_movies = (
-            count or 0
-            for count in movies.agg(F.sum("n"), F.sum(F.when(F.col("popular"), F.col("n"))), F.count_if("popular")).first()
-        )
+        totals = movies.agg(F.sum("n"), F.sum(F.when(F.col("popular"), F.col("n"))), F.count_if("popular"))
+        ratings, popular_ratings, popular_movies = (total or 0 for total in totals.first())
         enough_for_all_tasks = math.isqrt(4 * shuffle_partitions(movies.sparkSession))
         block_size = min(_RATINGS_PER_BLOCK, ratings // enough_for_all_tasks + 1)
         popular_blocks = math.ceil(math.sqrt(popular_movies) / 2)
@@ -129,12 +130,14 @@ class _Tiling(NamedTuple):
 
 
 def _tiles(entries: DataFrame) -> DataFrame:
-    """Each rating once for every block that its user has rated in, under the tile's ``low`` and ``high`` block."""
-    blocks = entries.select("user_id", "block").distinct().groupBy("user_id").agg(F.collect_list("block").alias("blocks"))
+    """A user's ratings in one block, once for every block they have rated in, under the tile's two blocks."""
+    ratings = F.collect_list(F.struct("movie_id", "value")).alias("ratings")
+    segments = store(entries.groupBy("user_id", "block").agg(ratings))
+    blocks = segments.groupBy("user_id").agg(F.collect_list("block").alias("blocks"))
     return (
-        lookup(entries, blocks, "user_id")
+        segments.join(blocks, "user_id")
         .withColumn("other", F.explode("blocks"))
-        .select(*entries.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select(*segments.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
 
@@ -159,7 +162,7 @@ def most_similar(
     entries = lookup(residuals, movies, "movie_id", "inner").select(
         *PAIR, (F.col("residual") / F.col("length")).alias("value"), tiling.block().alias("block")
     )
-    tiles = _tiles(store(entries))
+    tiles = _tiles(entries)
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         found, backlog = [], 0
@@ -176,7 +179,8 @@ def most_similar(
         return pa.table(_Overlaps.joined([sums, sums.mirrored()])._asdict())
 
     both_popular = F.col("low") >= tiling.blocks
-    overlaps = tiles.where(~both_popular).groupBy("low", "high").applyInArrow(best_in_tile, _OVERLAPS)
+    ordinary = tiles.where(~both_popular).repartition(4 * shuffle_partitions(tiles.sparkSession), "low", "high")
+    overlaps = ordinary.groupBy("low", "high").applyInArrow(best_in_tile, _OVERLAPS)
     if tiling.popular_blocks:
         among_popular = (
             tiles.where(both_popular)
@@ -211,4 +215,5 @@ def predict_with_neighbours(
     )
     pred = double(training.mu) + or_zero("movie_bias") + or_zero("user_bias") + or_zero("correction")
     corrected = training.with_biases(rows, penalties).join(corrections, list(PAIR), "left")
-    return corrected.select(*rows.columns, F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"), pred.alias("pred"))
+    n_neighbours = F.coalesce("n_neighbours", F.lit(0))
+    return corrected.select(*rows.columns, n_neighbours.alias("n_neighbours"), pred.alias("pred"))

@@ -71,7 +71,8 @@ class _Shortlists:
     def carried_by(cls, users: pa.RecordBatch, k: int) -> "_Shortlists":
         lists = cls(np.zeros((len(users), k), np.int64), np.full((len(users), k), -np.inf))
         taken = np.arange(k) < pc.list_value_length(users["preds"]).to_numpy()[:, None]
-        lists.movie_ids[taken], lists.preds[taken] = pc.list_flatten(users["movie_ids"]), pc.list_flatten(users["preds"])
+        lists.movie_ids[taken] = pc.list_flatten(users["movie_ids"])
+        lists.preds[taken] = pc.list_flatten(users["preds"])
         return lists
 
     def offer(self, users: np.ndarray, movie_ids: np.ndarray, preds: np.ndarray) -> None:
@@ -128,7 +129,8 @@ def _with_page_read(users: DataFrame, ratings: DataFrame, page: pa.Table, k: int
     spark = users.sparkSession
     positions = spark.createDataFrame(pa.table({"movie_id": page["movie_id"], "position": np.arange(len(page))}))
     # Only movies of this page are gathered, so no user's list is longer than a page.
-    seen = ratings.join(F.broadcast(positions), "movie_id").groupBy("user_id").agg(F.collect_list("position").alias("seen"))
+    on_page = ratings.join(F.broadcast(positions), "movie_id")
+    seen = on_page.groupBy("user_id").agg(F.collect_list("position").alias("seen"))
     shared_page = spark.sparkContext.broadcast(page.combine_chunks().to_batches()[0])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,8 @@ def best_unseen(
     unread = store(_catalogue_by_appeal(model, movies, year))
     ceiling = F.col("user_bias") + F.greatest(F.array_max("genre_biases"), F.lit(0.0))
     users = model.users.select("user_id", "user_bias", "rated_genres", "genre_biases", ceiling.alias("ceiling"))
-    reading = users.withColumns({"movie_ids": F.array().cast("array<bigint>"), "preds": F.array().cast("array<double>")})
+    no_picks = {"movie_ids": F.array().cast("array<bigint>"), "preds": F.array().cast("array<double>")}
+    reading = users.withColumns(no_picks)
     finished, page_size = [], first_page
     while len(page := unread.orderBy(F.desc("appeal"), "movie_id").limit(page_size).toArrow()):
         picks = store(_with_page_read(reading, ratings.select(*PAIR), page, k))
@@ -168,7 +171,8 @@ def best_unseen(
             break
         reading = users.join(unfinished, "user_id")
         appeal, movie_id = page["appeal"][-1].as_py(), page["movie_id"][-1].as_py()
-        unread = unread.where((F.col("appeal") < appeal) | ((F.col("appeal") == appeal) & (F.col("movie_id") > movie_id)))
+        tied_but_later = (F.col("appeal") == appeal) & (F.col("movie_id") > movie_id)
+        unread = unread.where((F.col("appeal") < appeal) | tied_but_later)
         page_size = min(page_size * 8, _LARGEST_PAGE)
 
     places = stack(*finished, reading).select("user_id", F.posexplode(F.arrays_zip("movie_ids", "preds")))

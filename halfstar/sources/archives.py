@@ -44,7 +44,16 @@ _BLOCKS = pa.schema(
 )
 
 # What zipfile and its codecs raise for cut-off, corrupt, encrypted or unsupported content.
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+_ZIP_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def archive_file_name(archive_id: int) -> str:
@@ -126,8 +135,9 @@ class UnpackedArchives:
     """What a set of archives holds. They are unzipped once, when this object is made."""
 
     def __init__(self, archives: DataFrame):
-        blocks = archives.select("archive_id", "content").mapInArrow(_unzip, from_arrow_schema(_BLOCKS))
-        self._blocks = store(blocks.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "first_line"))
+        tasks = shuffle_partitions(archives.sparkSession)
+        blocks = archives.select("archive_id", "content").coalesce(tasks).mapInArrow(_unzip, from_arrow_schema(_BLOCKS))
+        self._blocks = store(blocks.repartition(tasks, "archive_id", "first_line"))
 
     def lines(self, member: str) -> DataFrame:
         """``archive_id``, ``line_no`` from 1, and ``line`` for every line of one member."""
@@ -159,7 +169,10 @@ class UnpackedArchives:
             self._blocks.where(F.isnotnull("status")).groupBy("archive_id").agg(F.max("status").alias("status")),
             self.lines(RATINGS_MEMBER)
             .groupBy("archive_id")
-            .agg(F.count_if(is_rating_line()).alias("accepted_lines"), F.count_if(~is_rating_line()).alias("rejected_lines")),
+            .agg(
+                F.count_if(is_rating_line()).alias("accepted_lines"),
+                F.count_if(~is_rating_line()).alias("rejected_lines"),
+            ),
             self.lines(MOVIES_MEMBER).groupBy("archive_id").agg(F.count("*").alias("catalogue_lines")),
         )
         counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in entries.columns if name.endswith("_lines")]

@@ -33,7 +33,8 @@ class LiveMovieBiases(StreamJob):
     def __init__(self, spark: SparkSession, output: str, penalty: float = Penalties().movie):
         super().__init__(spark, output)
         self.penalty = penalty
-        self.biases = ReplacedTable(spark, self.path("biases"), "movie_id bigint, n bigint, mu double, movie_bias double")
+        schema = "movie_id bigint, n bigint, mu double, movie_bias double"
+        self.biases = ReplacedTable(spark, self.path("biases"), schema)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return sum_by_movie(once_per_event(valid_ratings(feed, ["movie_id"]).select("event_id", "movie_id", "rating")))

@@ -88,7 +88,8 @@ class DailyErrors(StreamJob):
 def _settle_outcomes(outcomes: DataFrame) -> DataFrame:
     """Keep a request's row without an event only for as long as no event matches it."""
     matched = outcomes.where(F.isnotnull("event_id"))
-    waiting = outcomes.where(F.isnull("event_id")).join(matched.select("request_id").distinct(), "request_id", "left_anti")
+    answered = matched.select("request_id").distinct()
+    waiting = outcomes.where(F.isnull("event_id")).join(answered, "request_id", "left_anti")
     return matched.unionByName(waiting)
 
 

@@ -25,7 +25,8 @@ def _ratings(rng: random.Random, movie_ids: list[int], n: int, first_ts: int, la
 
     def row(user_id: int | None, movie_id: int | None) -> tuple:
         stars = rng.choice([None, float("nan"), -1.0, 5.5, 3.3]) if rng.random() < 0.05 else rng.randint(1, 10) / 2
-        ts = rng.choice([None, 0, -DAY - 1, LARGEST, SMALLEST]) if rng.random() < 0.05 else rng.randint(first_ts, last_ts)
+        odd_times = [None, 0, -DAY - 1, LARGEST, SMALLEST]
+        ts = rng.choice(odd_times) if rng.random() < 0.05 else rng.randint(first_ts, last_ts)
         return user_id, movie_id, stars, ts
 
     rows = [row(rng.choice([None, *users[:60]]), rng.choice([None, 404, *movie_ids[:40]])) for _ in range(n // 3)]
@@ -53,8 +54,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for request_id, (user_id, movie_id, _, ts) in enumerate(rng.sample(live, 150))
     ]
     updates = [
-        (update_id, rng.choice([None, 404, *ids[:12]]), f"Cut {update_id} (2001)", None, rng.random() < 0.3, rng.randint(0, 4))
-        for update_id in range(60)
+        (i, rng.choice([None, 404, *ids[:12]]), f"Cut {i} (2001)", None, rng.random() < 0.3, rng.randint(0, 4))
+        for i in range(60)
     ]
     return {
         "movies": movies,
@@ -64,6 +65,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "score_requests": requests,
         "movie_updates": updates + updates[::7],
         "report_titles": [
-            (title, chart) for title in ("Twin (1999)", "Twin (1999)", "No Year", "Absent") for chart in ("averages", "ageing")
+            (title, chart)
+            for title in ("Twin (1999)", "Twin (1999)", "No Year", "Absent")
+            for chart in ("averages", "ageing")
         ],
     }

@@ -75,12 +75,13 @@ def _in_order(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         if pa.types.is_floating(actual[name].type):
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, err_msg=name)
+            got, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+            np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"values differ in {name}"

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.functions.genres import NO_GENRE
 from halfstar.operators.components import rating_components
@@ -60,9 +59,11 @@ def test_a_constant_side_has_no_correlation(spark):
 
 
 def test_genres_that_differ_only_by_case_get_separate_columns(spark):
-    rows = small_table(spark, [(1, "small", 1.0), (1, "SMALL", 2.0), (1, None, 3.0)], "id int, genre string, bias double")
+    biases = [(1, "small", 1.0), (1, "SMALL", 2.0), (1, None, 3.0)]
+    rows = small_table(spark, biases, "id int, genre string, bias double")
     wide = pivot_by_genre(rows, ["small", "SMALL", "Id", "", NO_GENRE], "bias")
-    assert wide.first().asDict() == {"id": 1, "small": 2.0, "small_2": 1.0, "id_2": None, "unnamed": None, "no_genre": 3.0}
+    expected = {"id": 1, "small": 2.0, "small_2": 1.0, "id_2": None, "unnamed": None, "no_genre": 3.0}
+    assert wide.first().asDict() == expected
     assert column_names(["Féerie", "Song & Dance"]) == {"Féerie": "feerie", "Song & Dance": "song_dance"}
 
 
@@ -78,14 +79,17 @@ def test_the_wide_genre_profile_has_a_column_for_every_genre_in_training(spark,
 def test_audience_estimates_are_within_five_percent(spark, medium_data):
     query = f"""WITH {sql.COUNTED} SELECT genre, rating_year, count(*), count(DISTINCT user_id)
         FROM {sql.by_genre("counted")} WHERE user_id IS NOT NULL GROUP BY ALL"""
-    truth = {row[:2]: (row[2], pytest.approx(row[3], rel=0.05, abs=2)) for row in connect(medium_data).sql(query).fetchall()}
+    truth = {
+        (genre, year): (n_ratings, pytest.approx(raters, rel=0.05, abs=2))
+        for genre, year, n_ratings, raters in connect(medium_data).sql(query).fetchall()
+    }
     assert {row[:2]: row[2:] for row in rows_of(reports.approx_distinct_raters(spark, medium_data))} == truth
 
 
 def test_error_quantiles_lie_at_their_ranks(spark, small_data, scored):
     by_genre = scored.explode("genre_list").fillna({"genre_list": NO_GENRE})
     errors = {genre: np.sort(rows.error.abs()) for genre, rows in by_genre.groupby("genre_list")}
-    quantiles = evaluation.approx_error_quantiles(spark, small_data).withColumn("genre", F.coalesce("genre", F.lit(NO_GENRE)))
+    quantiles = evaluation.approx_error_quantiles(spark, small_data).fillna(NO_GENRE, ["genre"])
     for genre, n, *estimates in quantiles.collect():
         ordered = errors.pop(genre)
         assert n == len(ordered)

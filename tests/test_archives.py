@@ -14,7 +14,9 @@ from halfstar.sources.replay import as_zip_files
 from halfstar.sources.tables import ARCHIVES, read_table, small_table
 from tests.support import assert_same_rows, connect, largest_task_share, rows_of, write_data_folder, zipped
 
-WHOLE = zipped([("x/ratings.dat", "1::2::3::4\r\n\r\nbad\r\n5::6::4.5::7"), ("x/movies.dat", "2::Old::A\n2::Older::A\n")])
+WHOLE = zipped(
+    [("x/ratings.dat", "1::2::3::4\r\n\r\nbad\r\n5::6::4.5::7"), ("x/movies.dat", "2::Old::A\n2::Older::A\n")]
+)
 STORED = zipped([("ratings.dat", "1::2::3::4\n"), ("about.txt", "intact")], zipfile.ZIP_STORED)
 DELIVERIES = {
     1: WHOLE,
@@ -43,7 +45,8 @@ def unzipped(small_data, tmp_path_factory):
         for member, found in lines.items():
             for path in [path for path in archive.namelist() if path.split("/")[-1] == member][:1]:
                 texts = re.split("\r?\n", archive.read(path).decode())
-                numbered = enumerate(texts[:-1] if texts[-1] == "" else texts, row["archive_id"] * LINES_PER_ARCHIVE + 1)
+                first_id = row["archive_id"] * LINES_PER_ARCHIVE + 1
+                numbered = enumerate(texts[:-1] if texts[-1] == "" else texts, first_id)
                 found += [(line_id, member, text) for line_id, text in numbered]
     folder = tmp_path_factory.mktemp("unzipped")
     return connect(write_data_folder(folder, rating_lines=lines["ratings.dat"], movie_lines=lines["movies.dat"]))
@@ -86,7 +89,8 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark):
 def test_ingestion_equals_parsing_the_unzipped_lines(spark, small_data, unzipped):
     origin = f"line_id // {LINES_PER_ARCHIVE} AS archive_id, line_id % {LINES_PER_ARCHIVE} AS line_no"
     ratings = f"""WITH {ingestion_sql.LINES_SPLIT} SELECT {origin}, user_id, movie_id, rating, ts, title, genres
-        FROM ({ingestion_sql.INGEST_RATING_LINES}) LEFT JOIN (SELECT * EXCLUDE (line_id) FROM catalogue) USING (movie_id)"""
+        FROM ({ingestion_sql.INGEST_RATING_LINES})
+        LEFT JOIN (SELECT * EXCLUDE (line_id) FROM catalogue) USING (movie_id)"""
     assert_same_rows(ingestion.ingest_archives(spark, small_data), unzipped.sql(ratings).to_arrow_table())
     lines = unzipped.sql(f"SELECT {origin}, line FROM rating_lines").to_arrow_table()
     assert_same_rows(exploration.archived_rating_lines(spark, small_data), lines)

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, largest_task_share, physical_plan, r
 def skewed(spark):
     """A third of the rows are copies of one row, and another third have a null key."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 5000)
-    return spark.range(90_000, numPartitions=32).select(key.alias("key"), F.when(key.isNull(), F.col("id")).alias("value"))
+    value = F.when(key.isNull(), F.col("id"))
+    return spark.range(90_000, numPartitions=32).select(key.alias("key"), value.alias("value"))
 
 
 @pytest.fixture
@@ -21,8 +22,9 @@ def table(spark):
     return spark.range(4000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
 
 
-def test_only_the_hot_key_is_found(skewed):
-    assert list(hot_keys(skewed, "key")) == [7]
+def test_only_the_hot_key_and_null_are_found(skewed, table):
+    assert set(hot_keys(skewed, "key")) == {7, None}
+    assert not hot_keys(table, "key")
 
 
 def test_a_table_of_checked_size_is_broadcast(skewed, table):
@@ -43,7 +45,8 @@ def test_a_salted_join_spreads_copies_and_nulls(skewed, table, fixed_tasks):
 
 def test_cleaning_spreads_a_user_who_holds_a_third_of_the_log(spark, fixed_tasks):
     user = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 9000)
-    log = spark.range(60_000).select(user.alias("user_id"), (F.col("id") % 50_000).alias("movie_id"), F.lit(3.0).alias("rating"), F.col("id").alias("ts"))
+    rows = spark.range(60_000).withColumn("user_id", user)
+    log = rows.selectExpr("user_id", "id % 50000 AS movie_id", "3D AS rating", "id AS ts")
     stored = store_current_ratings(log)
     assert_same_rows(stored, current_ratings(log))
     assert stored.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < 0.2 * stored.count()

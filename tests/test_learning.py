@@ -8,6 +8,7 @@ from halfstar import Penalties, TrainingSet
 from halfstar.learning.challengers import leave_one_out_terms
 from halfstar.learning.cold_start import prior_movie_biases
 from halfstar.learning.factors import learn_factors
+from halfstar.operators.cleaning import PAIR
 from halfstar.plans import common_sql as sql
 from halfstar.plans import recommendations
 from halfstar.plans.dataset import Dataset
@@ -64,15 +65,17 @@ def test_like_probabilities_are_calibrated_and_informative(spark, medium_data):
 def test_a_ratings_own_value_is_left_out_of_its_terms(spark):
     ratings = small_table(spark, [(1, 1, 5.0, 0), (2, 1, 3.0, 0), (1, 2, 1.0, 0), (3, 2, 3.0, 0)], RATINGS)
     model = TrainingSet(ratings, small_table(spark, [], MOVIES)).fit(Penalties(0, 1, 1, 1))
-    terms = leave_one_out_terms(model, ratings).select("user_id", "movie_id", "movie_bias", "user_bias", "user_genre_bias")
+    terms = leave_one_out_terms(model, ratings).select(*PAIR, "movie_bias", "user_bias", "user_genre_bias")
     assert rows_of(terms) == [(1, 1, 0, -0.5, -0.25), (1, 2, 0, 0.5, 0.25), (2, 1, 2, 0, 0), (3, 2, -2, 0, 0)]
 
 
 @pytest.mark.parametrize("ratings", [[], [(1, 1, 5.0, 0)]], ids=["no rating", "one rating"])
 def test_learners_answer_even_with_next_to_no_training(spark, tmp_path, ratings):
     data_dir = write_data_folder(tmp_path, ratings=ratings, holdout_ratings=[(1, 1, 3.0, None), (2, 2, 4.0, 0)])
-    assert [0.5 <= row.pred <= 5 for row in recommendations.nonlinear_rating_model(spark, data_dir).collect()] == [True] * 2
-    assert [0 < row.probability < 1 for row in recommendations.like_probability(spark, data_dir).collect()] == [True] * 2
+    predicted = recommendations.nonlinear_rating_model(spark, data_dir).collect()
+    assert [0.5 <= row.pred <= 5 for row in predicted] == [True, True]
+    classified = recommendations.like_probability(spark, data_dir).collect()
+    assert [0 < row.probability < 1 for row in classified] == [True, True]
     assert recommendations.latent_factor_predictions(spark, data_dir).count() == 2
 
 
@@ -95,7 +98,12 @@ def test_cold_start_priors_equal_a_direct_ridge_solution(spark, request, data):
 
 @pytest.mark.parametrize(
     ("biases", "priors"),
-    [([], [None] * 3), ([(1, 0.5)], [0.5] * 3), ([(1, 0.5), (2, 1.5)], [1] * 3), ([(1, 0.0), (3, 1.0)], [0.25, 0.25, 0.75])],
+    [
+        ([], [None] * 3),
+        ([(1, 0.5)], [0.5] * 3),
+        ([(1, 0.5), (2, 1.5)], [1] * 3),
+        ([(1, 0.0), (3, 1.0)], [0.25, 0.25, 0.75]),
+    ],
     ids=["none rated", "one rated", "same traits", "shared decade"],
 )
 def test_cold_start_with_few_rated_movies(spark, biases, priors):

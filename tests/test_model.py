@@ -76,7 +76,8 @@ def test_the_first_three_effects(model):
     assert last_column(model.users, "user_id", "user_bias") == six_places([0.532660, -0.180264, 0.099471, -0.513598])
     genres = {(row.user_id, row.genre): row.genre_bias for row in genre_bias_rows(model.users).collect()}
     assert len(genres) == 13
-    assert [genres[1, "Action"], genres[2, "Action"], genres[3, "Comedy"]] == six_places([0.093900, 0.028312, -0.002745])
+    some = [genres[1, "Action"], genres[2, "Action"], genres[3, "Comedy"]]
+    assert some == six_places([0.093900, 0.028312, -0.002745])
 
 
 @pytest.mark.parametrize(

@@ -26,7 +26,8 @@ def test_cleaning_filters_in_the_scan_and_reduces_before_its_one_shuffle(data):
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, small_data):
-    assert "ReadSchema: struct<movie_id:bigint,rating:double>" in physical_plan(reports.title_averages(spark, small_data))
+    plan = physical_plan(reports.title_averages(spark, small_data))
+    assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
 
 
 def test_adding_a_small_catalogue_shuffles_nothing(spark, small_data):
@@ -40,4 +41,4 @@ def test_scoring_with_large_tables_is_two_joins_and_never_splits_a_row(data, no_
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_data):
-    assert re.search(r"row_number\(\), 10, Partial", physical_plan(recommendations.top_movies_per_genre(spark, small_data)))
+    assert "row_number(), 10, Partial" in physical_plan(recommendations.top_movies_per_genre(spark, small_data))

@@ -23,7 +23,8 @@ def unit_tastes(data_dir):
 
 def users_with(spark, tastes):
     rows = [(user_id, 20, ["a", "b"], list(taste)) for user_id, taste in enumerate(tastes)]
-    return small_table(spark, rows, "user_id bigint, user_n bigint, rated_genres array<string>, genre_biases array<double>")
+    schema = "user_id bigint, user_n bigint, rated_genres array<string>, genre_biases array<double>"
+    return small_table(spark, rows, schema)
 
 
 def test_recommendations_are_the_same_over_many_pages(spark, awkward_data):
@@ -37,7 +38,8 @@ def test_tied_movies_come_by_id_and_a_user_may_have_few_left(spark, tmp_path):
     seen = {1: range(1, 201), 2: range(1, 199), 3: [2]}
     ratings = [(user_id, movie_id, 3.0, 0) for user_id, movie_ids in seen.items() for movie_id in movie_ids]
     picks = recommendations.recommend_unseen_movies(spark, write_data_folder(tmp_path, movies=movies, ratings=ratings))
-    assert [row[::2] for row in rows_of(picks)] == [(2, 199), (2, 200), *((3, movie_id) for movie_id in (1, *range(3, 12)))]
+    expected = [(2, 199), (2, 200), *((3, movie_id) for movie_id in (1, *range(3, 12)))]
+    assert [(user_id, movie_id) for user_id, _, movie_id, _ in rows_of(picks)] == expected
 
 
 @pytest.mark.parametrize("popular_raters", [0, 40], ids=["all popular", "some popular"])
@@ -49,8 +51,9 @@ def test_similar_movies_are_the_same_when_tiles_are_cut_by_user(spark, small_dat
 def test_two_users_who_rate_everything_do_not_make_the_work_quadratic(spark):
     movie = F.col("id")
     raters = F.array(F.lit(-1), F.lit(-2), F.floor(movie / 2))
-    residuals = spark.range(100_000).select(F.explode(raters).alias("user_id"), movie.alias("movie_id"), F.lit(1.0).alias("residual"))
-    twins = spark.range(100_000).selectExpr("id AS movie_id", "1 AS place", "id ^ 1 AS other_movie_id", "3L AS n_common", "1D AS similarity")
+    movies = spark.range(100_000)
+    residuals = movies.withColumn("rater", F.explode(raters)).selectExpr("rater user_id", "id movie_id", "1D residual")
+    twins = movies.selectExpr("id movie_id", "1 place", "id ^ 1 other_movie_id", "3L n_common", "1D similarity")
     assert_same_rows(most_similar(store(residuals)), twins)
 
 
@@ -94,7 +97,8 @@ def test_segments_are_tight_and_their_profiles_are_written(spark, medium_data, t
     assert (members.distance**2).sum() <= 0.7 * ((tastes - tastes.mean()) ** 2).to_numpy().sum()
 
     profiles = spark.read.parquet(str(tmp_path / "segments")).toPandas().fillna({"genre": "|"})
-    np.testing.assert_allclose(profiles.pivot(index="segment", columns="genre", values="mean_taste"), centres, atol=1e-9)
+    written = profiles.pivot(index="segment", columns="genre", values="mean_taste")
+    np.testing.assert_allclose(written, centres, atol=1e-9)
     assert profiles.groupby("segment").n_users.first().to_dict() == members.segment.value_counts().to_dict()
 
 

@@ -53,7 +53,8 @@ def test_every_score_equals_a_refit(spark, awkward_data, ratings_per_piece):
     search = PenaltySearch(data.training, data.holdout, GRID, ratings_per_piece)
     search.improve(Penalties())
     assert len(search.scores) > 3 * len(GRID)
-    assert search.scores == pytest.approx({tried: refitted_rmse(connection, tried) for tried in search.scores}, abs=1e-12)
+    refitted = {tried: refitted_rmse(connection, tried) for tried in search.scores}
+    assert search.scores == pytest.approx(refitted, abs=1e-12)
 
 
 def test_a_stopped_descent_goes_on_after_its_last_pass(spark, small_data, tmp_path, monkeypatch):

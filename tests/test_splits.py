@@ -29,10 +29,12 @@ def selected_by_sorting(rows, seed):
 
 def test_values_at_ranks_cover_all_64_bits(spark):
     rng = random.Random(1)
-    values = sorted([SMALLEST, LARGEST, *[5] * 300, *(2**62 + rng.randrange(99) for _ in range(300)), *range(-200, 200)])
+    crowded = [2**62 + rng.randrange(99) for _ in range(300)]
+    values = sorted([SMALLEST, LARGEST, *[5] * 300, *crowded, *range(-200, 200)])
     ranks = [1, 2, 250, 400, 800, len(values)]
     rows = small_table(spark, [(value,) for value in values], "x bigint")
-    assert [found.low for found in values_at_ranks(rows, F.col("x"), lambda _: ranks)[0]] == [values[r - 1] for r in ranks]
+    found = values_at_ranks(rows, F.col("x"), lambda _: ranks)[0]
+    assert [bracket.low for bracket in found] == [values[rank - 1] for rank in ranks]
 
 
 @pytest.mark.parametrize("n", [0, 150, 5000])
@@ -71,14 +73,16 @@ def test_selection_shuffles_no_rating(spark):
 
 def test_a_users_only_rating_is_returned_by_the_repair_and_discarded_for_tuning(spark):
     ratings = small_table(spark, [(user_id, 1, 3.0, 0) for user_id in range(20)], RATINGS)
-    assert Counter(rows_of(splits.split_holdout(ratings).select("side", "returned"))) == {("train", False): 18, ("train", True): 2}
+    sides = Counter(rows_of(splits.split_holdout(ratings).select("side", "returned")))
+    assert sides == {("train", False): 18, ("train", True): 2}
     train, test = splits.split_for_tuning(ratings, small_table(spark, [], MOVIES))
     assert (train.count(), test.count()) == (18, 0)
 
 
 def test_a_subset_is_split_by_its_own_quartiles(spark):
-    rows = [(user_id, movie_id, 0.5 + (user_id + movie_id) // 5 / 2, 0) for user_id in range(30) for movie_id in range(15)]
-    train, test = splits.split_for_tuning(small_table(spark, rows, RATINGS), small_table(spark, [], MOVIES), subset_rows=200)
+    rows = [(user, movie, 0.5 + (user + movie) // 5 / 2, 0) for user in range(30) for movie in range(15)]
+    ratings, movies = small_table(spark, rows, RATINGS), small_table(spark, [], MOVIES)
+    train, test = splits.split_for_tuning(ratings, movies, subset_rows=200)
     assert rows_of(train.unionByName(test)) == rows[:200]
     assert rows_of(test.select("user_id", "movie_id")) == selected_by_sorting(rows[:200], splits.TUNING_SEED)
 

@@ -21,6 +21,10 @@ def stop(*_):
     raise InterruptedError
 
 
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def test_a_failed_write_leaves_nothing_and_a_finished_one_is_not_overwritten(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(PySparkException):
@@ -64,7 +68,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_batches_count_once_before_and_after_a_new_base(spark, tmp_path):
     schema = "key bigint, n bigint"
-    sums = UpsertTable(spark, str(tmp_path / "sums"), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    sums = UpsertTable(spark, str(tmp_path / "sums"), schema, add_up)
     log = AppendTable(spark, str(tmp_path / "log"), schema)
     assert sums.read().isEmpty() and log.read().isEmpty()
     for batch, keys in [(0, 20_000), (1, 2), (1, 2), (2, 20_000), (3, 1), (2, 20_000)]:

@@ -79,7 +79,9 @@ def test_a_new_mean_moves_the_bias_of_a_movie_without_new_events(spark, feed, ou
 
 def test_the_watermark_drops_no_timely_event_and_late_ones_go_aside(spark, feed, output):
     now, job = FEED_START, activity.TrendingMovies(spark, output)
-    early, just_in_time, late = (1, 1, 1, 4.0, now + DAY, now), (3, 1, 1, 2.0, now - DAY, now), (4, 1, 1, 1.0, now - DAY - 1, now)
+    early = (1, 1, 1, 4.0, now + DAY, now)
+    just_in_time = (3, 1, 1, 2.0, now - DAY, now)
+    late = (4, 1, 1, 1.0, now - DAY - 1, now)
     for events in ([early], [(2, 1, None, 4.0, now, now)], [just_in_time, late, early]):
         send(feed, *events)
         weeks = run(job, feed)
@@ -95,7 +97,8 @@ def test_either_side_of_an_outcome_may_come_late(spark, requests, feed, output):
     assert run(serving.RequestOutcomes(spark, output), requests, feed) == unmatched
     send(requests, (3, 2, 2, 500))
     send(feed, (11, 1, 1, 2.0, 1000 + DAY, 9 * DAY), (12, 1, 1, 2.0, 1001 + DAY, 9 * DAY), (10, 2, 2, 4.0, 500, 500))
-    assert run(serving.RequestOutcomes(spark, output), requests, feed) == [(1, 11, 2.0, DAY), unmatched[1], (3, 10, 4.0, 0)]
+    outcomes = run(serving.RequestOutcomes(spark, output), requests, feed)
+    assert outcomes == [(1, 11, 2.0, DAY), unmatched[1], (3, 10, 4.0, 0)]
 
 
 def test_zip_files_are_ingested_once_as_they_land(spark, tmp_path, output):
@@ -137,7 +140,8 @@ def test_each_request_is_answered_by_the_model_of_its_time_even_after_a_crash(sp
 
 def test_a_replay_with_retraining_answers_every_request_without_knowing_the_future(spark, small_data):
     asked = read_table(spark, small_data, "score_requests")
-    answers = rows_of(stream_retrain_and_serve(spark, small_data).dropna().join(asked, "request_id").select("ts", "model_version"))
+    answered = stream_retrain_and_serve(spark, small_data).dropna().join(asked, "request_id")
+    answers = rows_of(answered.select("ts", "model_version"))
     versions = [version for _, version in answers]
     assert len(answers) == asked.count()
     assert versions == sorted(versions) and set(versions) == {0, 1, 2}

@@ -28,9 +28,10 @@ def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, tmp_
 
 
 def test_numbered_files_give_back_exactly_the_same_lines(spark):
-    texts = ["", " ", "a\tb", "a\nb", "a\r", "100%0A%25", "﻿é🎬"]
+    texts = ["", " ", "a\tb", "a\nb", "a\r", "100%0A%25", "\ufeffé🎬"]
     lines = small_table(spark, [(7 * i - 9, "f", text) for i, text in enumerate(texts)], LINES)
-    assert rows_of(read_numbered_lines(spark, as_text_files(lines)).drop("file_name")) == rows_of(lines.drop("file_name"))
+    read_back = read_numbered_lines(spark, as_text_files(lines))
+    assert rows_of(read_back.drop("file_name")) == rows_of(lines.drop("file_name"))
 
 
 def test_every_rating_line_is_loaded_or_quarantined(spark, tmp_path):
