@@ -48,7 +48,7 @@ def publish_report(spark: SparkSession, snapshot: str, output: str, titles: str
         builders = {
             "tune_all": lambda: Tuner.on_seen_rows(training(), holdout).tune().picks,
             "genre_profile": lambda: sampled_genre_biases(training(), data.movies),
-            "half_star_predictions": lambda: showcase(training().fit().predict(holdout), data.movies),
+            "half_star_predictions": lambda: showcase(training().fit(), holdout, data.movies),
         }
         return {name: folder.table(name, build) for name, build in builders.items()}
 

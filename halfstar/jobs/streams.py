@@ -43,7 +43,7 @@ def keep_movie_biases_current(spark: SparkSession, feed: str, output: str, once:
 
 def track_trending_movies(spark: SparkSession, feed: str, output: str, once: bool = False) -> DataFrame:
     """Track the ten most rated movies of each sliding week."""
-    return _run(TrendingMovies(spark, output), Inbox(spark, feed, FEED).stream(), once=once)
+    return _run(TrendingMovies(spark, output), Inbox(spark, feed, FEED).stream(paced=False), once=once)
 
 
 def track_sessions(

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import AGE
 from halfstar.functions.draws import poisson_count, uniform
 from halfstar.functions.numbers import best_first, double, half_stars, or_zero, rmse, rmse_of_sums
-from halfstar.model.biases import EFFECTS, TERMS, GenreMode, Penalties
+from halfstar.model.biases import EFFECTS, TERMS, BiasModel, GenreMode, Penalties
 from halfstar.model.training import TrainingSet, residual
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.ranks import top_per_group
-from halfstar.operators.sampling import SAMPLE_SEED, sample_pairs
+from halfstar.operators.sampling import SAMPLE_SEED, titled_sample
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
 
@@ -45,11 +45,12 @@ def first_large_errors(scored: DataFrame, n: int = 10) -> DataFrame:
     return scored.where(F.abs(error()) > LARGE_ERROR).orderBy(*PAIR).limit(n).select(*PREDICTION_COLUMNS)
 
 
-def showcase(scored: DataFrame, movies: DataFrame, n: int = 20, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Sampled rows with their title, true rating and ``prediction`` in half stars."""
-    sample = sample_pairs(scored.select(*PAIR, "rating", half_stars(F.col("pred")).alias("prediction")), n, seed)
-    titles = movies.join(F.broadcast(sample), "movie_id", "left_semi")
-    return sample.join(titles, "movie_id", "left").select(*PAIR, "title", "rating", "prediction")
+def showcase(
+    model: BiasModel, holdout: DataFrame, movies: DataFrame, n: int = 20, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Sampled hold-out rows with their title, true rating and ``prediction`` in half stars."""
+    scored = model.predict(titled_sample(holdout, movies, n, seed))
+    return scored.select(*PAIR, "title", "rating", half_stars(F.col("pred")).alias("prediction"))
 
 
 def error_by_stage(scored: DataFrame, mu: float | None) -> DataFrame:

@@ -11,10 +11,8 @@ from halfstar.functions.numbers import double, row_mean, shrink, shrunk_mean
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import lookup
 from halfstar.operators.reshape import genre_cells
-from halfstar.operators.sampling import SAMPLE_SEED, sample_pairs
-from halfstar.sources.scratch import store
+from halfstar.operators.sampling import SAMPLE_SEED, titled_sample
 
 
 def staged_predictions(training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
@@ -68,8 +66,7 @@ def sampled_genre_biases(
     training: TrainingSet, movies: DataFrame, n: int = 5, seed: int = SAMPLE_SEED, penalties: Penalties = Penalties()
 ) -> DataFrame:
     """``by_genre_with_bias`` for a few sampled training ratings, with their titles."""
-    sample = store(lookup(sample_pairs(training.ratings, n, seed), movies.select("movie_id", "title"), "movie_id"))
-    rows = by_genre_with_bias(training, sample, penalties)
+    rows = by_genre_with_bias(training, titled_sample(training.ratings, movies, n, seed), penalties)
     return rows.select(*PAIR, "genre", "title", "rating", "genre_bias", "user_genre_bias")
 
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.arrow import list_entries
 from halfstar.functions.genres import NO_GENRE, genre_keys
 from halfstar.functions.numbers import double, or_zero
 from halfstar.model.biases import EFFECTS, Penalties
@@ -38,13 +39,9 @@ _USER_SUMS = "array<struct<label: string, sums: array<double>>>"
 _AGE_SUMS = ("n", "total", "cases", "error", "squares")
 
 
-def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
-
-
 def _refit(pieces: pa.RecordBatch, fits: Sequence[tuple[float, ...]]) -> Iterator[pa.RecordBatch]:
     """For each fit, what the movie, user and genre effects leave in these pieces, summed per age."""
-    piece, ratings = _entries(pieces["ratings"])
+    piece, ratings = list_entries(pieces["ratings"])
     trains, excess, of_movie, movie_n = (
         ratings.field(name).to_numpy(zero_copy_only=False) for name in ("trains", "excess", "movie_excess", "movie_n")
     )
@@ -52,8 +49,8 @@ def _refit(pieces: pa.RecordBatch, fits: Sequence[tuple[float, ...]]) -> Iterato
     age_and_side = 2 * ages.indices.to_numpy() + trains
 
     # A cell is a piece's sum under one label. The overall label comes first, so its code is 0.
-    rating, labels = _entries(ratings.field("labels"))
-    given_piece, given = _entries(pieces["user_sums"])
+    rating, labels = list_entries(ratings.field("labels"))
+    given_piece, given = list_entries(pieces["user_sums"])
     code = pa.concat_arrays([labels, given.field("label")]).dictionary_encode().indices.to_numpy()
     cells, cell = np.unique(np.concatenate([piece[rating], given_piece]) * (code.max() + 1) + code, return_inverse=True)
     cell_piece, cell_code = np.divmod(cells, code.max() + 1)

@@ -75,7 +75,7 @@ def sweep(cases: DataFrame, grid: Sequence[float], by: Sequence[str] = ()) -> Da
         F.sum(F.col("cases") * F.col("total") * F.col("total")).alias("spread"),
     )
     scale = or_zero(F.try_divide(F.lit(1.0), F.col("n") + F.col("penalty")))
-    squares = F.col("squares") - 2 * scale * F.col("cross") + scale * scale * F.col("spread")
+    squares = or_zero("squares") - 2 * scale * or_zero("cross") + scale * scale * or_zero("spread")
     if not by:
         by_count = stack(by_count, small_table(cases.sparkSession, [(0,)], "cases bigint"))
     return (

@@ -95,13 +95,22 @@ class Lookup:
         return F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._piece_count()).cast("int")
 
 
+def _asked_for(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """For few rows, such as a micro-batch, a large table is filtered in its scan instead of being shuffled."""
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
     """Join rows to a table keyed by an id, whatever the table's size and the rows' skew."""
+    table = _asked_for(table, rows, key)
     return Lookup.choose(rows, table, key).join(rows, table, how, also_on)
 
 
 def lookup_movie_and_user(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Left-join a movie table and a user table, in the order that keeps shuffled rows narrowest."""
+    movies, users = _asked_for(movies, rows, "movie_id"), _asked_for(users, rows, "user_id")
     by_movie, by_user = Lookup.choose(rows, movies, "movie_id"), Lookup.choose(rows, users, "user_id")
     if by_movie.broadcast:
         return by_movie.join(by_user.join(rows, users), movies)

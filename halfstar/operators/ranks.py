@@ -30,7 +30,7 @@ def _histograms(rows: DataFrame) -> dict[int, list[tuple[int, int, int]]]:
     """Per search, the (least value, greatest value, rows) of each cell, in ascending order."""
     cells = rows.groupBy("search", "cell").agg(F.min("value"), F.max("value"), F.count("*")).drop("cell")
     histograms = defaultdict(list)
-    for search, low, high, count in sorted(cells.collect()):
+    for search, low, high, count in sorted(zip(*cells.toArrow().to_pydict().values())):
         histograms[search].append((low, high, count))
     return histograms
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.draws import pair_draw, uniform
 from halfstar.operators.cleaning import PAIR
+from halfstar.operators.joins import lookup
+from halfstar.sources.scratch import store
 
 SAMPLE_SEED = 3
 
@@ -14,6 +16,11 @@ def sample_pairs(ratings: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFra
     return ratings.withColumn("_draw", pair_draw(seed)).orderBy("_draw", *PAIR).limit(n).drop("_draw")
 
 
+def titled_sample(ratings: DataFrame, movies: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:
+    """The rows of ``sample_pairs`` with their ``title``, stored so that Spark knows how few they are."""
+    return store(lookup(store(sample_pairs(ratings, n, seed)), movies.select("movie_id", "title"), "movie_id"))
+
+
 def sample_stored_rows(scan: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly ``n`` rows of a Parquet scan, or all if there are fewer, without replacement.
 

@@ -10,7 +10,6 @@ from halfstar.model.registry import ModelRegistry
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import current_ratings, on_scale, store_current_ratings
 from halfstar.operators.profiles import chosen_movies
-from halfstar.sources import files
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import new_folder
 from halfstar.sources.tables import read_table, table_path
@@ -27,11 +26,10 @@ class Dataset:
         """One of the folder's tables, as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
-    def output_folder(self, path: str | None, **settings: Any) -> OutputFolder:
-        """A folder for tables made from the ratings and the catalogue; without a path, a scratch folder."""
-        inputs = [table_path(self.data_dir, name) for name in ("ratings", "movies")]
-        present = [source for source in inputs if files.exists(self.spark, source)]
-        return OutputFolder(self.spark, path or new_folder(self.spark), present, **settings)
+    def output_folder(self, path: str | None, *tables: str, **settings: Any) -> OutputFolder:
+        """A folder for results made from the named tables; without a path, a scratch folder."""
+        inputs = [table_path(self.data_dir, name) for name in tables]
+        return OutputFolder(self.spark, path or new_folder(self.spark), inputs, **settings)
 
     def charted(self, chart: str) -> DataFrame:
         """The movies whose titles were chosen for one of the report's charts."""

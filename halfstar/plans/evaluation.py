@@ -37,7 +37,7 @@ def large_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def half_star_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty sampled hold-out predictions in half stars, beside the true ratings."""
     data = Dataset(spark, data_dir)
-    return evaluation.showcase(data.scored, data.movies)
+    return evaluation.showcase(data.model, data.holdout, data.movies)
 
 
 def half_star_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, current_ratings, v
 from halfstar.operators.joins import lookup, lookup_by_values, natural_join, stack
 from halfstar.operators.profiles import chart_label, overall_mean
 from halfstar.operators.ranks import first_rows
-from halfstar.operators.sampling import sample_pairs
+from halfstar.operators.sampling import sample_pairs, titled_sample
 from halfstar.operators.splits import TUNING_ROWS, with_seen_flag
 from halfstar.plans.dataset import Dataset
 from halfstar.plans.reports import USUAL_GENRES
@@ -143,9 +143,9 @@ def example_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's five example ratings, with one row per entry of their genre list."""
-    movies = read_table(spark, data_dir, "movies")
-    titled = features.with_titles(store(example_ratings(spark, data_dir)), movies)
-    return features.by_genre_token(titled, movies).select(*PAIR, "rating", "title", "genre")
+    data = Dataset(spark, data_dir)
+    examples = titled_sample(current_ratings(data.log), data.movies, 5)
+    return features.by_genre_token(examples, data.movies).select(*PAIR, "rating", "title", "genre")
 
 
 # Averages

@@ -100,7 +100,7 @@ def movie_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five sampled ratings with their user's bias for each genre. A wide copy is written beside them."""
     data = Dataset(spark, data_dir)
-    folder = data.output_folder(output)
+    folder = data.output_folder(output, "ratings", "movies")
     profile = folder.table("genre_profile", lambda: inspection.sampled_genre_biases(data.training, data.movies))
     genres = genre_vocabulary(data.training.user_biases())
     folder.table("genre_profile_wide", lambda: pivot_by_genre(profile, genres, "genre_bias"))

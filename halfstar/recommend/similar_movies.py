@@ -19,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.arrow import list_entries
 from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_zero
 from halfstar.model.biases import Penalties
 from halfstar.model.training import TrainingSet, residual
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranks import top_per_group
-from halfstar.runtime import ship_with_tasks, shuffle_partitions
+from halfstar.runtime import ship_with_tasks, tasks_for
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -33,6 +34,8 @@ ship_with_tasks(__name__)
 LEAST_COMMON_RATERS = 3
 POPULAR_RATERS = 4096
 
+# Tiles differ in cost, so they are dealt out over more tasks than their size calls for.
+_TASKS_PER_SLOT = 4
 _RATINGS_PER_BLOCK = 1_000_000
 _PRODUCTS_PER_STEP = 250_000
 _OVERLAPS = "movie_id bigint, other_movie_id bigint, n_common bigint, similarity double"
@@ -69,7 +72,7 @@ def _multiply(tile: pa.Table, least_common: int) -> Iterator[_Overlaps]:
     therefore start no pairs and are only added to the pairs of others, which keeps an account that
     rates everything from making the work quadratic.
     """
-    segment, ratings = pc.list_parent_indices(tile["ratings"]).to_numpy(), pc.list_flatten(tile["ratings"])
+    segment, ratings = list_entries(tile["ratings"])
     movie_ids, movie = np.unique(pc.struct_field(ratings, "movie_id").to_numpy(), return_inverse=True)
     user = np.unique(tile["user_id"].to_numpy(), return_inverse=True)[1][segment]
     value, load = pc.struct_field(ratings, "value").to_numpy(), np.bincount(user)
@@ -114,10 +117,10 @@ class _Tiling(NamedTuple):
     pieces: int
 
     @classmethod
-    def of(cls, movies: DataFrame) -> "_Tiling":
+    def of(cls, movies: DataFrame, tasks: int) -> "_Tiling":
         totals = movies.agg(F.sum("n"), F.sum(F.when(F.col("popular"), F.col("n"))), F.count_if("popular"))
         ratings, popular_ratings, popular_movies = (total or 0 for total in totals.first())
-        enough_for_all_tasks = math.isqrt(4 * shuffle_partitions(movies.sparkSession))
+        enough_for_all_tasks = math.isqrt(tasks)
         block_size = min(_RATINGS_PER_BLOCK, ratings // enough_for_all_tasks + 1)
         popular_blocks = math.ceil(math.sqrt(popular_movies) / 2)
         pieces = math.ceil(popular_ratings / max(popular_blocks, 1) / block_size)
@@ -158,7 +161,8 @@ def most_similar(
         .where((F.col("n") >= least_common) & (F.col("length") > 0))
         .withColumn("popular", F.col("n") > popular_raters)
     )
-    tiling = _Tiling.of(movies)
+    tasks = _TASKS_PER_SLOT * tasks_for(residuals)
+    tiling = _Tiling.of(movies, tasks)
     entries = lookup(residuals, movies, "movie_id", "inner").select(
         *PAIR, (F.col("residual") / F.col("length")).alias("value"), tiling.block().alias("block")
     )
@@ -179,7 +183,7 @@ def most_similar(
         return pa.table(_Overlaps.joined([sums, sums.mirrored()])._asdict())
 
     both_popular = F.col("low") >= tiling.blocks
-    ordinary = tiles.where(~both_popular).repartition(4 * shuffle_partitions(tiles.sparkSession), "low", "high")
+    ordinary = tiles.where(~both_popular).repartition(tasks, "low", "high")
     overlaps = ordinary.groupBy("low", "high").applyInArrow(best_in_tile, _OVERLAPS)
     if tiling.popular_blocks:
         among_popular = (

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.arrow import list_entries
 from halfstar.functions.dates import AGE, age_bucket
 from halfstar.functions.genres import distinct_genres, genre_keys
 from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_zero
@@ -23,14 +24,14 @@ from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import join_matching_nulls, stack
 from halfstar.operators.ranks import top_per_group
-from halfstar.runtime import ship_with_tasks, shuffle_partitions
+from halfstar.runtime import ship_with_tasks, tasks_for
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
 
 # Movies are sent to the executors a page at a time. Pages grow, but never beyond the last size.
 FIRST_PAGE = 4096
-_LARGEST_PAGE = 262_144
+_LARGEST_PAGE = 65_536
 
 _FIRST_STEP = 64
 _CELLS_PER_STEP = 1_000_000
@@ -50,11 +51,6 @@ def best_of_each_genre(
     return ranked.select("genre", "place", "movie_id", "title", "n", "score")
 
 
-def _entries(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    """All values of a column of lists, after the row that each belongs to."""
-    return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
-
-
 def _grades(preds: np.ndarray) -> np.ndarray:
     """Predictions as the whole numbers by which they are compared; a missing one comes last."""
     return np.rint(np.maximum(preds * 10**RANKING_DECIMALS, _NO_PICK)).astype(np.int64)
@@ -94,11 +90,11 @@ class _Shortlists:
 
 def _genre_terms(users: pa.RecordBatch, movie_genres: pa.ListArray) -> np.ndarray:
     """Users by movies: the mean of the user's known biases among the movie's genres, or 0."""
-    movie, names = _entries(movie_genres)
+    movie, names = list_entries(movie_genres)
     genres = names.dictionary_encode()
     member = np.zeros((len(genres.dictionary) + 1, len(movie_genres)))
     member[genres.indices.to_numpy(), movie] = 1
-    user, rated = _entries(users["rated_genres"])
+    user, rated = list_entries(users["rated_genres"])
     genre = pc.index_in(rated, genres.dictionary).fill_null(len(genres.dictionary)).to_numpy()
     bias, known = np.zeros((2, len(users), len(member)))
     bias[user, genre], known[user, genre] = pc.list_flatten(users["genre_biases"]), 1
@@ -114,7 +110,7 @@ def _read_page(users: pa.RecordBatch, page: pa.RecordBatch, k: int) -> pa.Record
         step = page.slice(start, max(_FIRST_STEP, min(start, _CELLS_PER_STEP // len(reading), FIRST_PAGE)))
         readers, appeal = users.take(reading), step["appeal"].to_numpy()
         preds = appeal + user_bias[reading, None] + _genre_terms(readers, step["genres"])
-        reader, position = map(np.asarray, _entries(readers["seen"]))
+        reader, position = map(np.asarray, list_entries(readers["seen"]))
         here = (start <= position) & (position < start + len(step))
         preds[reader[here], position[here] - start] = -np.inf
         lists.offer(reading, step["movie_id"].to_numpy(), preds)
@@ -136,7 +132,7 @@ def _with_page_read(users: DataFrame, ratings: DataFrame, page: pa.Table, k: int
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_read_page(batch, shared_page.value, k) for batch in batches)
 
-    spread = users.repartition(shuffle_partitions(spark), "user_id")
+    spread = users.repartition(tasks_for(ratings), "user_id")
     return spread.join(seen, "user_id", "left").mapInArrow(read, _PICKS)
 
 

@@ -9,6 +9,9 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTES_PER_COSTLY_TASK = 4 * 2**20
+_BYTES_PER_STREAM_TASK = 64 * 2**20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is set to spread a shuffle over."""
@@ -20,6 +23,18 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(table: DataFrame) -> int:
+    """Tasks for costly work on a table: one per core or per few megabytes, up to the session's number."""
+    spark = table.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_COSTLY_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream should take at a time."""
+    return _BYTES_PER_STREAM_TASK * shuffle_partitions(spark)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.cleaning import latest_catalogue
 from halfstar.operators.joins import stack
-from halfstar.runtime import ship_with_tasks, shuffle_partitions
+from halfstar.runtime import micro_batch_bytes, ship_with_tasks, tasks_for
 from halfstar.sources.delimited import is_rating_line, malformed_rating_lines, parse_movie_lines, parse_rating_lines
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
@@ -88,7 +88,8 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that land in a folder, as a stream of archives. Spark's file source skips those of no bytes."""
-    return _as_archives(spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(folder))
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    return _as_archives(reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).load(folder))
 
 
 def _open_checked(content: bytes) -> zipfile.ZipFile:
@@ -135,7 +136,7 @@ class UnpackedArchives:
     """What a set of archives holds. They are unzipped once, when this object is made."""
 
     def __init__(self, archives: DataFrame):
-        tasks = shuffle_partitions(archives.sparkSession)
+        tasks = tasks_for(archives)
         blocks = archives.select("archive_id", "content").coalesce(tasks).mapInArrow(_unzip, from_arrow_schema(_BLOCKS))
         self._blocks = store(blocks.repartition(tasks, "archive_id", "first_line"))
 

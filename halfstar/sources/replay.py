@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.runtime import ship_with_tasks, shuffle_partitions
+from halfstar.runtime import ship_with_tasks, tasks_for
 from halfstar.sources import files, scratch
 from halfstar.sources.archives import archive_file_name
 from halfstar.sources.delimited import write_numbered_lines
@@ -37,7 +37,7 @@ def as_zip_files(archives: DataFrame) -> str:
                     file.write(content.as_buffer())
             yield batch.select(["archive_id"])
 
-    spread = archives.select("archive_id", "content").repartition(shuffle_partitions(spark), "archive_id")
+    spread = archives.select("archive_id", "content").repartition(tasks_for(archives), "archive_id")
     spread.mapInArrow(write, "archive_id bigint").count()
     return folder
 

@@ -10,7 +10,7 @@ from halfstar.model.training import mean_rating, movie_effect, sum_by_movie
 from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.ranks import top_per_group
 from halfstar.sources.batches import ReplacedTable, UpsertTable
-from halfstar.streaming.job import StreamJob, once_per_event
+from halfstar.streaming.job import StreamJob, once_per_event, thin_out_copies
 
 SESSION_GAP = 1800
 
@@ -73,8 +73,7 @@ class TrendingMovies(StreamJob):
         timely = F.try_subtract("received_ts", "ts").between(-DAY, DAY) & in_calendar(F.col("ts"))
         first_day = (F.unix_seconds("window.start") + _CLOCK_START) / DAY
         return (
-            valid_ratings(feed, ["movie_id", "ts"])
-            .where(timely)
+            thin_out_copies(valid_ratings(feed, ["movie_id", "ts"]).where(timely))
             .select("event_id", "movie_id", "rating", F.timestamp_seconds(F.col("ts") - _CLOCK_START).alias("clock"))
             .withWatermark("clock", f"{2 * DAY + 1} seconds")
             .dropDuplicates(["event_id", "clock"])

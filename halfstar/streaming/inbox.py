@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from halfstar.runtime import micro_batch_bytes, tasks_for
 from halfstar.sources import files, scratch
 from halfstar.sources.outputs import NumberedFolders, publishing
-from halfstar.streaming.job import StreamJob
+from halfstar.streaming.job import StreamJob, starting_with
 
 
 class Inbox:
@@ -27,11 +28,15 @@ class Inbox:
         """A new, empty inbox in the shared folder for rows like those of ``table``."""
         return cls(table.sparkSession, scratch.new_folder(table.sparkSession), table.schema)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The rows that are there and those that arrive, oldest file first."""
+    def stream(self, paced: bool = True) -> DataFrame:
+        """The rows that are there and those that arrive, oldest file first.
+
+        A ``paced`` stream works off a backlog in micro-batches that suit the session's number of
+        tasks. Otherwise each takes all that has arrived, and so never cuts a delivery in two.
+        """
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if paced:
+            reader = reader.option("maxBytesPerTrigger", micro_batch_bytes(self.spark))
         return reader.parquet(self.folder)
 
     def next_delivery(self) -> str:
@@ -66,7 +71,11 @@ def catch_up(queries: Sequence[StreamingQuery]) -> None:
 def replay(job: StreamJob, *inputs: Sequence[DataFrame]) -> DataFrame:
     """Run a job on kept input, given as a list of batches for each of its streams, and return its result."""
     inboxes = [Inbox.like(batches[0]) for batches in inputs]
-    with running(job.start(*(inbox.stream() for inbox in inboxes))) as queries:
+    # The whole input is known, so the job need not keep more state stores than that calls for.
+    state_stores = max(tasks_for(batches[0]) for batches in inputs)
+    with starting_with(job.spark, {"spark.sql.shuffle.partitions": str(state_stores)}):
+        queries = job.start(*(inbox.stream(paced=False) for inbox in inboxes))
+    with running(queries):
         for batches in zip_longest(*inputs):
             deliver(*((inbox, rows) for inbox, rows in zip(inboxes, batches) if rows is not None))
             catch_up(queries)

@@ -5,9 +5,12 @@ takes a number only once. Together that means no row is lost or repeated.
 """
 
 import contextlib
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,24 +25,39 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_settings_lock = threading.RLock()
 
 
 @contextlib.contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold that long."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to the queries started in the block. They copy them, so the session gets its own back."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def thin_out_copies(feed: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, so that a flood of one event is not all shuffled to one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return feed.mapInArrow(first_of_each, feed.schema)
 
 
 def once_per_event(feed: DataFrame) -> DataFrame:
     """Drop events that were delivered before, however long ago."""
-    return feed.dropDuplicates(["event_id"])
+    return thin_out_copies(feed).dropDuplicates(["event_id"])
 
 
 class StreamJob(ABC):
@@ -78,7 +96,8 @@ class StreamJob(ABC):
         """Start one query with its checkpoint in the job's folder."""
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
-        with _stream_defaults(self.spark):
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
+        with starting_with(self.spark, settings):
             return writer.option("checkpointLocation", self.path(checkpoint)).start()
 
     def path(self, name: str) -> str:

@@ -38,6 +38,13 @@ def test_a_salted_join_equals_a_plain_one(skewed, table, no_broadcast, how):
     assert_same_rows(joined, skewed.join(table, "key", how))
 
 
+def test_for_a_few_rows_a_large_table_is_filtered_before_its_shuffle(spark):
+    large = spark.range(3_000_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    joined = lookup(small_table(spark, [(5,), (5,), (-1,), (None,)], "key bigint"), large, "key")
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(joined)
+    assert rows_of(joined) == [(None, None), (-1, None), (5, 10), (5, 10)]
+
+
 def test_a_salted_join_spreads_copies_and_nulls(skewed, table, fixed_tasks):
     assert largest_task_share(skewed.join(table, "key", "left")) > 0.33
     assert largest_task_share(lookup(skewed, table, "key")) < 0.25

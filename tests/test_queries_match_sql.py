@@ -1,6 +1,7 @@
 """Every ready-made query that has SQL returns what that SQL returns."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -28,27 +29,42 @@ DEMANDING = """
 # These take a decision or compute a figure outside Spark, which must cope with having no rows.
 DECIDING = """
     audit_ratings stratified_split train_and_save_model rmse_by_stage tune_all tune_refit_validate
-    cross_validate_movie_penalty yearly_backtest rating_summary age_rating_correlation genre_profile
-    rating_graph_components recommend_unseen_movies similar_movies prepare_snapshot stream_movie_bias
+    tune_movie_user_jointly cross_validate_movie_penalty yearly_backtest rating_summary age_rating_correlation
+    genre_profile rating_graph_components recommend_unseen_movies similar_movies prepare_snapshot stream_movie_bias
 """.split()
 
-connection = cache(connect)
+CASES = [
+    *(("small_data", name) for name in SQL),
+    *(("awkward_data", name) for name in DEMANDING),
+    *(("empty_data", name) for name in DECIDING),
+]
 
+connection = cache(connect)
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir), connection(data_dir).sql(SQL[name]).to_arrow_table())
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results. Small queries mostly wait, so they are computed side by side.
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_ordinary_tables(spark, small_data, name):
-    check(spark, name, small_data)
+    On the awkward tables nothing counts as small enough to broadcast, as on a cluster.
+    """
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
+    def compute(name, session, data_dir):
+        return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", DEMANDING)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_data, no_broadcast, name):
-    check(spark, name, awkward_data)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, futures = ThreadPoolExecutor(6), {}
+    for case in selected:
+        data, name = case["data"], case["name"]
+        session = without_broadcasts if data == "awkward_data" else spark
+        futures[data, name] = pool.submit(compute, name, session, request.getfixturevalue(data))
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DECIDING)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_query_matches_sql(request, results, data, name):
+    expected = connection(request.getfixturevalue(data)).sql(SQL[name]).to_arrow_table()
+    assert_same_rows(results[data, name].result(), expected)
