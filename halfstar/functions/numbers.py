@@ -54,7 +54,7 @@ def rmse(error: Column) -> Column:
 
 def rmse_of_sums(squares: Column, n: Column) -> Column:
     """The root mean square given a sum of squares, which rounding may have left just below zero."""
-    return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), n))
+    return F.sqrt(F.try_divide(F.when(squares < 0, 0.0).otherwise(squares), n))
 
 
 def array_sum(values: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Loading deliveries into typed tables. Whatever is set aside is stored with the reason."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.cleaning import current_ratings, invalid_ratings
@@ -38,11 +40,9 @@ def load_movie_files(spark: SparkSession, source: str, output: str, read: LineRe
 def load_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write ``ratings``, with titles and genres, and ``rejects`` from a folder of zip files; return the ratings."""
     folder = OutputFolder(spark, output, [source])
-    unpacked = UnpackedArchives(read_zip_files(spark, source))
-    return folder.tables(
-        ratings=lambda: with_titles(unpacked.ratings(), store(unpacked.catalogue())),
-        rejects=unpacked.rejects,
-    )["ratings"]
+    unpacked = cache(lambda: UnpackedArchives(read_zip_files(spark, source)))
+    folder.table("rejects", lambda: unpacked().rejects())
+    return folder.table("ratings", lambda: with_titles(unpacked().ratings(), store(unpacked().catalogue())))
 
 
 def clean_rating_log(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -1 +1 @@
-"""The additive bias model: fitting, storing, tuning and judging it."""
+"""The additive bias model: fitting, storing, tuning and evaluating it."""

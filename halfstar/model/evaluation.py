@@ -1,4 +1,4 @@
-"""Judging predictions. ``scored`` always means rows of ``BiasModel.predict`` that have a true rating."""
+"""Measuring predictions. ``scored`` always means rows of ``BiasModel.predict`` that have a true rating."""
 
 import math
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from halfstar.functions.numbers import best_first, double, half_stars, or_zero,
 from halfstar.model.biases import EFFECTS, TERMS, BiasModel, GenreMode, Penalties
 from halfstar.model.training import TrainingSet, residual
 from halfstar.operators.cleaning import PAIR
+from halfstar.operators.joins import join_matching_nulls
 from halfstar.operators.ranks import top_per_group
 from halfstar.operators.sampling import SAMPLE_SEED, titled_sample
 from halfstar.sources.scratch import store
@@ -96,7 +97,7 @@ def half_star_confusion(scored: DataFrame) -> DataFrame:
     cells = store(scored.groupBy("rating", half_stars(F.col("pred")).alias("prediction")).agg(F.count("*").alias("n")))
     totals = cells.groupBy("prediction").agg(F.sum("n").alias("total"))
     share = (F.col("n") / F.col("total")).alias("share")
-    return cells.join(totals, "prediction").select("rating", "prediction", "n", share)
+    return join_matching_nulls(cells, totals, ["prediction"]).select("rating", "prediction", "n", share)
 
 
 def _errors_by_genre(scored: DataFrame) -> DataFrame:
@@ -192,7 +193,7 @@ def effect_weights(scored: DataFrame) -> DataFrame:
         F.array(*(or_zero(F.covar_pop(*sorted((a, b)))) for a in names for b in names)),
     ).first()
     figures = [None] * (len(TERMS) + 3)
-    if n:
+    if before is not None:
         covariance = np.reshape(covariances, (len(names), len(names)))
         weights = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-13)[0]
         after = math.sqrt(max(covariance[-1, -1] - weights @ covariance[:-1, -1], 0.0))

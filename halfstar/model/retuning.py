@@ -82,7 +82,10 @@ def _refit(pieces: pa.RecordBatch, fits: Sequence[tuple[float, ...]]) -> Iterato
 
 
 def _gather_by_user(training: TrainingSet, holdout: DataFrame, ratings_per_piece: int) -> DataFrame:
-    """One row per user, or per piece of a ``busy`` user, with an array of training and hold-out ratings."""
+    """One row per user, or per piece of a ``busy`` user, with an array of training and hold-out ratings.
+
+    Without training ratings there is no mean to measure from, and so no row.
+    """
     sides = stack(training.ratings.withColumn("trains", F.lit(True)), store(holdout).withColumn("trains", F.lit(False)))
     piece_counts = sides.groupBy("user_id").agg(F.ceil(F.count("*") / ratings_per_piece).alias("pieces"))
     rows = lookup_movie_and_user(sides, training.movie_totals, store(piece_counts.where(F.col("pieces") > 1)))
@@ -96,6 +99,7 @@ def _gather_by_user(training: TrainingSet, holdout: DataFrame, ratings_per_piece
     )
     return (
         rows.select("user_id", F.pmod(F.xxhash64("movie_id"), "pieces").alias("piece"), rating.alias("rating"))
+        .where(F.isnotnull("rating.excess"))
         .repartition("user_id", "piece")
         .groupBy("user_id", "piece")
         .agg(F.collect_list("rating").alias("ratings"))

@@ -4,7 +4,7 @@ Only counts and sums are stored. A penalty is applied on top of them, so trying
 not touch the ratings again unless it changes what a later effect has to explain.
 """
 
-import threading
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +108,7 @@ class TrainingSet:
         self.n: int = n or 0
         self.mu: float | None = total / n if n else None
         self._user_totals: dict[float, DataFrame] = {}
-        self._user_totals_lock = threading.Lock()
+        self._age_totals: dict[Penalties, DataFrame] = {}
 
     @classmethod
     def from_log(cls, log: DataFrame, movies: DataFrame | None = None) -> "TrainingSet":
@@ -122,12 +122,11 @@ class TrainingSet:
 
     def user_totals(self, penalties: Penalties = Penalties()) -> DataFrame:
         """What the movie effect leaves unexplained, summed per user. Stored once per movie penalty."""
-        with self._user_totals_lock:
-            if penalties.movie not in self._user_totals:
-                movies = self.movie_biases(penalties).drop("movie_n", "release_year")
-                rows = lookup(self.ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
-                self._user_totals[penalties.movie] = store(sum_by_user(rows, residual(self.mu, "movie_bias")))
-            return self._user_totals[penalties.movie]
+        if penalties.movie not in self._user_totals:
+            movies = self.movie_biases(penalties).drop("movie_n", "release_year")
+            rows = lookup(self.ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
+            self._user_totals[penalties.movie] = store(sum_by_user(rows, residual(self.mu, "movie_bias")))
+        return self._user_totals[penalties.movie]
 
     def user_biases(self, penalties: Penalties = Penalties()) -> DataFrame:
         """The model's user table."""
@@ -142,11 +141,30 @@ class TrainingSet:
         return residual(self.mu, "movie_bias", "user_bias", mode.training_term())
 
     def age_totals(self, penalties: Penalties = Penalties()) -> DataFrame:
-        """Per age: ``age_n``, and the sum left unexplained in one column for each genre mode.
+        """Per age: ``age_n``, and the sum left unexplained in one column for each genre mode. Stored once."""
+        earlier = replace(penalties, recency=0.0)
+        if earlier not in self._age_totals:
+            self._age_totals[earlier] = store(self._sum_by_age(earlier))
+        return self._age_totals[earlier]
 
-        Among ratings with the same number of genres, every mode's term is linear in the biases.
-        So the ratings are averaged first, which keeps the pass over them in generated code.
-        """
+    def with_every_recency(self, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
+        """Like ``with_biases``, adding the recency bias under each genre mode in a column named after the mode."""
+        biases = [shrink(F.col(mode.value), F.col("age_n"), penalties.recency).alias(mode.value) for mode in GenreMode]
+        ages = self.age_totals(penalties).select(AGE, *biases)
+        return join_matching_nulls(self.with_biases(rows, penalties), F.broadcast(ages), [AGE], "left")
+
+    def fit(self, penalties: Penalties = Penalties(), mode: GenreMode = GenreMode.DOCUMENTED) -> BiasModel:
+        """Fit all four effects."""
+        bias = shrink(F.col(mode.value), F.col("age_n"), penalties.recency)
+        ages = self.age_totals(penalties).select(AGE, "age_n", bias.alias("recency_bias"))
+        movies, users = self.movie_biases(penalties), self.user_biases(penalties)
+        return BiasModel(self.mu, self.n, penalties, mode, movies, users, ages)
+
+    def _sum_by_age(self, penalties: Penalties) -> DataFrame:
+        if "genres" not in self.movie_totals.columns:
+            raise ValueError("the genre and recency effects need a movie catalogue")
+        # Among ratings with the same number of genres, every mode's term is linear in the biases.
+        # So the ratings are averaged first, which keeps the pass over them in generated code.
         genres, k = genre_keys("genres"), F.col("genre_k")
         means = (
             lookup_movie_and_user(self.ratings, self.movie_biases(penalties), self.user_biases(penalties))
@@ -162,28 +180,6 @@ class TrainingSet:
         totals = [F.sum(F.col("n") * self.unexplained(mode)).alias(mode.value) for mode in GenreMode]
         return means.groupBy(AGE).agg(F.sum("n").alias("age_n"), *totals)
 
-    def with_every_recency(self, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
-        """Like ``with_biases``, adding the recency bias under each genre mode in a column named after the mode."""
-        biases = [shrink(F.col(mode.value), F.col("age_n"), penalties.recency).alias(mode.value) for mode in GenreMode]
-        ages = store(self.age_totals(penalties)).select(AGE, *biases)
-        return join_matching_nulls(self.with_biases(rows, penalties), F.broadcast(ages), [AGE], "left")
-
-    def fit(
-        self,
-        penalties: Penalties = Penalties(),
-        mode: GenreMode = GenreMode.DOCUMENTED,
-        age_totals: DataFrame | None = None,
-    ) -> BiasModel:
-        """Fit all four effects. Pass ``age_totals`` if they are already stored for these penalties."""
-        if "genres" not in self.movie_totals.columns:
-            raise ValueError("the genre and recency effects need a movie catalogue")
-        if age_totals is None:
-            age_totals = store(self.age_totals(penalties))
-        bias = shrink(F.col(mode.value), F.col("age_n"), penalties.recency)
-        ages = age_totals.select(AGE, "age_n", bias.alias("recency_bias"))
-        movies, users = self.movie_biases(penalties), self.user_biases(penalties)
-        return BiasModel(self.mu, self.n, penalties, mode, movies, users, ages)
-
 
 def fold_in_users(training: TrainingSet, ratings: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
     """A user table for the users of clean ``ratings`` who are new, leaving the mean and movie effects as they are."""

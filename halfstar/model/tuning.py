@@ -11,6 +11,7 @@ meets a table with one row per distinct count: fewer than sqrt(2N) rows for N ra
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,32 +142,27 @@ class Tuner:
         return sweep(cases.select(case), self.grid)
 
     def recency_curve(
-        self,
-        penalties: Penalties = Penalties(),
-        mode: GenreMode = GenreMode.AS_CODED_TUNING,
-        age_totals: DataFrame | None = None,
+        self, penalties: Penalties = Penalties(), mode: GenreMode = GenreMode.AS_CODED_TUNING
     ) -> DataFrame:
         """The error of the full model. ``mode`` applies to training; test rows use the plain genre mean."""
-        ages = self.training.age_totals(penalties) if age_totals is None else age_totals
+        ages = self.training.age_totals(penalties)
         rows = join_matching_nulls(self.training.with_biases(self.test, penalties), F.broadcast(ages), [AGE], "left")
         case = _as_case(self.training.unexplained(), F.col("age_n"), or_zero(mode.value))
         return sweep(rows.select(case), self.grid)
 
     def tune(self, mode: GenreMode = GenreMode.AS_CODED_TUNING) -> Tuned:
         """Pick each penalty at the lowest point of its curve, one effect after the other."""
-        penalties, age_totals = Penalties(), None
-        curves: dict[str, dict[float, float | None]] = {}
-        picked: dict[str, float | None] = dict.fromkeys(EFFECTS)
         tracers = {
-            "movie": self.movie_curve,
-            "user": lambda: self.user_curve(penalties),
-            "genre": lambda: self.genre_curve(penalties),
-            "recency": lambda: self.recency_curve(penalties, mode, age_totals),
+            "movie": lambda _: self.movie_curve(),
+            "user": self.user_curve,
+            "genre": self.genre_curve,
+            "recency": partial(self.recency_curve, mode=mode),
         }
+        curves: dict[str, dict[float, float | None]] = {}
+        picked: dict[str, float | None] = dict.fromkeys(EFFECTS)
+        penalties = Penalties()
         for effect, trace in tracers.items():
-            if effect == "recency":
-                age_totals = store(self.training.age_totals(penalties))
-            curves[effect] = dict(trace().select("penalty", "rmse").collect())
+            curves[effect] = dict(trace(penalties).select("penalty", "rmse").collect())
             picked[effect] = best_penalty(curves[effect])
             if picked[effect] is None:
                 break
@@ -181,7 +177,7 @@ class Tuner:
             curves=small_table(spark, [point(effect, penalty) for effect in EFFECTS for penalty in self.grid], schema),
             picks=small_table(spark, [point(*pick) for pick in picked.items()], schema),
             penalties=picked,
-            model=None if picked["recency"] is None else self.training.fit(penalties, mode, age_totals),
+            model=None if picked["recency"] is None else self.training.fit(penalties, mode),
         )
 
     def joint_surface(self) -> DataFrame:
@@ -233,6 +229,7 @@ def cross_validate_movie_effect(
         "fold int, mu double",
     )
 
+    # A movie has one cell per fold at most, and ``means`` one row per fold.
     def elsewhere(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("movie_id")) - F.col(name)
 

@@ -22,23 +22,15 @@ _PIECES_PER_TASK = 8
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
-    """The ids, null included, that would overload a task, each with the number of pieces to cut it into."""
+    """The ids, null included, that would overload a task, each with the number of pieces to cut it into.
+
+    By their definition there are at most four such ids per task.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
-    counts = (
-        rows.select(key)
-        .sample(_CENSUS_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("n"), F.grouping(key).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("n"))
-        .limit(_HOT_KEYS_PER_TASK * tasks + 1)
-        .collect()
-    )
-    pieces = {}
-    for value, count, _ in counts[1:]:
-        tasks_filled = count / counts[0]["n"] * tasks
-        if count >= _LEAST_SAMPLED_ROWS and tasks_filled * _HOT_KEYS_PER_TASK > 1:
-            pieces[value] = 2 ** math.ceil(math.log2(tasks_filled * _PIECES_PER_TASK))
-    return pieces
+    counts = rows.select(key).sample(_CENSUS_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("n"))
+    loads = counts.withColumn("tasks_filled", F.col("n") * tasks / counts.agg(F.sum("n")).scalar())
+    hot = loads.where((F.col("n") >= _LEAST_SAMPLED_ROWS) & (F.col("tasks_filled") > 1 / _HOT_KEYS_PER_TASK))
+    return {value: 2 ** math.ceil(math.log2(filled * _PIECES_PER_TASK)) for value, _, filled in hot.collect()}
 
 
 def join_matching_nulls(

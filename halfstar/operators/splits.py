@@ -85,12 +85,12 @@ def split_holdout(ratings: DataFrame, seed: int = HOLDOUT_SEED, share: float = H
     ``returned``. Only the selected rows are joined.
     """
     kept, selected = _stored_sides(ratings, seed, share)
-    judged = with_seen_flag(selected, kept).select(
+    repaired = with_seen_flag(selected, kept).select(
         *ratings.columns,
         F.when(F.col("seen"), "holdout").otherwise("train").alias("side"),
         (~F.col("seen")).alias("returned"),
     )
-    return kept.withColumns({"side": F.lit("train"), "returned": F.lit(False)}).unionByName(judged)
+    return kept.withColumns({"side": F.lit("train"), "returned": F.lit(False)}).unionByName(repaired)
 
 
 def covered_by(test: DataFrame, train: DataFrame, movies: DataFrame) -> DataFrame:

@@ -133,7 +133,10 @@ class _Tiling(NamedTuple):
 
 
 def _tiles(entries: DataFrame) -> DataFrame:
-    """A user's ratings in one block, once for every block they have rated in, under the tile's two blocks."""
+    """A user's ratings in one block, once for every block they have rated in, under the tile's two blocks.
+
+    However much a user has rated, a row holds no more than a block, and they have one row per block.
+    """
     ratings = F.collect_list(F.struct("movie_id", "value")).alias("ratings")
     segments = store(entries.groupBy("user_id", "block").agg(ratings))
     blocks = segments.groupBy("user_id").agg(F.collect_list("block").alias("blocks"))

@@ -70,22 +70,16 @@ class UpsertTable:
         self.bases = NumberedFolders(spark, path, "base")
         self.batches = NumberedFolders(spark, path, "batch")
 
-    def last_batch(self) -> int | None:
-        """The number of the last batch that was applied."""
-        return max(self.bases.numbers() + self.batches.numbers(), default=None)
-
-    def has_applied(self, batch: int) -> bool:
-        """Whether the table already includes that batch."""
-        last = self.last_batch()
-        return last is not None and batch <= last
-
     def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Merge a batch in. Batch numbers must rise; one that was applied before is skipped."""
-        if self.has_applied(batch):
-            return
-        if self.bases.latest() is None:
+        """Merge the next batch in. One that was applied before is skipped, and a gap in the numbers is an error."""
+        last = max(self.bases.numbers() + self.batches.numbers(), default=None)
+        if last is None:
             self.bases.write(batch, self.merge(rows))
             return
+        if batch <= last:
+            return
+        if batch > last + 1:
+            raise ValueError(f"batch {batch} cannot be applied before batch {last + 1}")
         self.batches.write(batch, self.merge(rows))
         base, *pending = (files.extent(self.spark, folder)["bytes"] for folder in self._live_folders())
         if sum(pending) >= _REBASE_SHARE * base or len(pending) >= _REBASE_BATCHES:

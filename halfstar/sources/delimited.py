@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.functions.parsing import split_fields, typed_field
+from halfstar.sources.scratch import store
 from halfstar.sources.tables import MOVIES, RATINGS
 
 LineReader = Callable[[SparkSession, str], DataFrame]
@@ -24,8 +25,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are still read in parallel: lines are counted per file split, and only that list of
     splits, which Spark holds anyway to plan the scan, is summed up in one place and broadcast.
+    The lines are stored first, because a second scan might split the files differently.
     """
-    lines = (
+    lines = store(
         spark.read.schema("line string")
         .text(path)
         .select(

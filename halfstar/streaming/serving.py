@@ -130,7 +130,8 @@ class Retraining(StreamJob):
     """Merges the feed into the training ratings and stores a refitted model after each micro-batch.
 
     Version 0 is fitted on the history alone, and version ``n`` includes the first ``n`` micro-batches.
-    A ``RequestScoring`` job on the same model folder picks each one up without a restart.
+    Nothing else may save to the model folder. A ``RequestScoring`` job that reads it picks each
+    version up without a restart.
     """
 
     def __init__(

@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 
 from halfstar.functions.genres import NO_GENRE
+from halfstar.model.evaluation import bootstrap_rmse, effect_weights, half_star_confusion
 from halfstar.operators.components import rating_components
 from halfstar.operators.reshape import column_names, pivot_by_genre
 from halfstar.operators.smoothing import with_trend
 from halfstar.operators.statistics import correlate_age_and_rating
 from halfstar.plans import common_sql as sql
 from halfstar.plans import evaluation, reports
+from halfstar.plans.dataset import Dataset
 from halfstar.sources.tables import small_table
-from tests.support import connect, rows_of
+from tests.support import connect, rows_of, write_data_folder
 
 
 def local_quadratic(x, y, at):
@@ -119,3 +121,10 @@ def test_effect_weights_equal_least_squares_on_the_rows(spark, small_data, score
 def test_without_rows_there_are_no_weights_and_no_interval(spark, empty_data):
     assert rows_of(evaluation.learn_effect_weights(spark, empty_data)) == [(0, *[None] * 7)]
     assert rows_of(evaluation.bootstrap_rmse_interval(spark, empty_data)) == [(0, *[None] * 4)]
+
+
+def test_without_training_errors_are_unknown_rather_than_zero(spark, tmp_path):
+    unscored = Dataset(spark, write_data_folder(tmp_path, holdout_ratings=[(1, 1, 3.0, 0)])).scored
+    assert rows_of(bootstrap_rmse(unscored)) == [(1, *[None] * 4)]
+    assert rows_of(effect_weights(unscored)) == [(1, *[None] * 7)]
+    assert rows_of(half_star_confusion(unscored)) == [(3.0, None, 1, 1.0)]

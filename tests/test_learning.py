@@ -1,4 +1,4 @@
-"""Learnt models, judged on held-out ratings or against a direct solution."""
+"""Learnt models, measured on held-out ratings or against a direct solution."""
 
 import numpy as np
 import pandas as pd

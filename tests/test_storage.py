@@ -78,6 +78,8 @@ def test_batches_count_once_before_and_after_a_new_base(spark, tmp_path):
     assert sums.bases.numbers() == [0, 2]
     assert rows_of(sums.read().where("key < 3")) == [(0, 4), (1, 3), (2, 2)]
     assert log.read().count() == 40_003
+    with pytest.raises(ValueError, match="before batch 4"):
+        sums.upsert(5, rows)
 
 
 def test_merging_ratings_twice_changes_nothing_and_invalid_events_are_kept_aside(spark, tmp_path):
