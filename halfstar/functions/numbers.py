@@ -64,9 +64,8 @@ def array_sum(values: Column | str) -> Column:
 
 def row_mean(columns: Sequence[Column | str]) -> Column:
     """The mean across columns, skipping nulls; null if all of them are null."""
-    total = sum((or_zero(column) for column in columns), F.lit(0.0))
-    present = sum((F.isnotnull(column).cast("int") for column in columns), F.lit(0))
-    return F.try_divide(total, present)
+    present = F.array_compact(F.array(*columns))
+    return F.try_divide(array_sum(present), F.size(present))
 
 
 def best_first(score: Column | str) -> Column:

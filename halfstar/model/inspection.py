@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
@@ -11,7 +11,7 @@ from halfstar.functions.numbers import double, row_mean, shrink, shrunk_mean
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.reshape import genre_cells
+from halfstar.operators.reshape import spread_by_genre
 from halfstar.operators.sampling import SAMPLE_SEED, titled_sample
 
 
@@ -72,13 +72,14 @@ def sampled_genre_biases(
 
 def genre_columns(training: TrainingSet, genres: Sequence[str], penalties: Penalties = Penalties()) -> DataFrame:
     """Per training rating, the user's bias in a column for each of the genres; null where the movie lacks it."""
-    cells = genre_cells(genres, taken=PAIR).items()
-    own = [F.when(F.array_contains("genres", genre), cell).alias(name) for genre, (name, cell) in zip(genres, cells)]
-    return training.with_biases(training.ratings, penalties).select(*PAIR, *own)
+
+    def own_bias(genre: Column) -> Column:
+        return F.when(F.array_contains("genres", genre), for_genre("genre_biases", genre))
+
+    return spread_by_genre(training.with_biases(training.ratings, penalties), PAIR, genres, own_bias)
 
 
 def genre_matrix(users: DataFrame, genres: Sequence[str]) -> DataFrame:
     """One row per user with a column for each of the genres, null where unrated, and their ``mean_bias``."""
-    cells = genre_cells(genres, taken=["user_id", "mean_bias"])
-    wide = users.select("user_id", *(cell.alias(name) for name, cell in cells.items()))
-    return wide.withColumn("mean_bias", row_mean(list(cells)))
+    wide = spread_by_genre(users, ["user_id"], genres, lambda genre: for_genre("genre_biases", genre))
+    return wide.select("*", row_mean(wide.columns[1:]).alias("mean_bias"))

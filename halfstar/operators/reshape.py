@@ -2,12 +2,12 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.genres import NO_GENRE, for_genre
+from halfstar.functions.genres import NO_GENRE
 
 # Wide tables and dense vectors have a cell for every genre, which is only sensible for so many.
 MOST_GENRES = 4096
@@ -36,10 +36,18 @@ def column_names(genres: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
     return names
 
 
-def genre_cells(genres: Sequence[str], taken: Iterable[str] = ()) -> dict[str, Column]:
-    """By column name, each genre's bias in a row of the model's user table; null if it is unrated."""
-    names = column_names(genres, taken)
-    return {names[genre]: for_genre("genre_biases", F.lit(genre)) for genre in genres}
+def per_genre(genres: Sequence[str], value: Callable[[Column], Column]) -> Column:
+    """An array with the ``value`` of each genre. An expression per genre would be too long for the JVM to compile."""
+    return F.transform(F.lit(list(genres)).cast("array<string>"), value)
+
+
+def spread_by_genre(
+    rows: DataFrame, keys: Sequence[str], genres: Sequence[str], value: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``keys`` of each row, followed by a column per genre with its ``value``."""
+    names = column_names(genres, keys)
+    cells = rows.select(*keys, per_genre(genres, value).alias("_cells"))
+    return cells.select(*keys, *(F.get("_cells", i).alias(names[genre]) for i, genre in enumerate(genres)))
 
 
 def pivot_by_genre(rows: DataFrame, genres: Sequence[str], value: str) -> DataFrame:

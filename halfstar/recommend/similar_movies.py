@@ -65,48 +65,65 @@ class _Overlaps(NamedTuple):
         return ranked.rows(np.arange(len(ranked.movie_id)) - np.searchsorted(ranked.movie_id, ranked.movie_id) < k)
 
 
-def _multiply(tile: pa.Table, least_common: int) -> Iterator[_Overlaps]:
-    """A tile's pairs with at least ``least_common`` raters in common, each once, a few movies at a time.
+def _sum_products(
+    user: np.ndarray, movie: np.ndarray, value: np.ndarray, in_high: np.ndarray | None
+) -> Iterator[_Overlaps]:
+    """The overlaps of a tile's ratings, each pair once and complete, for a few movies at a time.
 
-    Such a pair has a common rater besides the ``least_common - 1`` busiest users. Those users
-    therefore start no pairs and are only added to the pairs of others, which keeps an account that
-    rates everything from making the work quadratic.
+    Users and movies are numbered from 0. ``in_high`` says which of the tile's two blocks a rating
+    is in, and is missing for the tile of a block with itself.
     """
-    segment, ratings = list_entries(tile["ratings"])
-    movie_ids, movie = np.unique(pc.struct_field(ratings, "movie_id").to_numpy(), return_inverse=True)
-    user = np.unique(tile["user_id"].to_numpy(), return_inverse=True)[1][segment]
-    value, load = pc.struct_field(ratings, "value").to_numpy(), np.bincount(user)
-    in_high = (tile["block"].to_numpy() == tile["high"].to_numpy())[segment]
+    bits = int(movie.max(initial=0)).bit_length()
+    order = np.argsort((user * 2 + (0 if in_high is None else in_high)) << bits | movie)
+    user, movie, value = user[order], movie[order], value[order]
 
-    busiest = np.argsort(-load)[: least_common - 1]
-    busy_value, busy_rated = np.zeros((len(busiest), len(movie_ids))), np.zeros((len(busiest), len(movie_ids)), bool)
-    for row, busy in enumerate(busiest):
-        busy_value[row, movie[user == busy]], busy_rated[row, movie[user == busy]] = value[user == busy], True
-
-    # In order of user, a rating's partners are a run: the user's later ratings in the higher block.
-    others = np.flatnonzero(~np.isin(user, busiest))
-    others = others[np.argsort((user[others] * 2 + in_high[others]) * len(movie_ids) + movie[others])]
-    user, movie, value, in_high = user[others], movie[others], value[others], in_high[others]
+    # In this order a rating's partners are the last ratings of its user: all later ones, or the higher block.
     run_end = np.cumsum(np.bincount(user))[user]
-    if tile["low"][0] == tile["high"][0]:
+    if in_high is None:
         partners = run_end - np.arange(len(user)) - 1
     else:
-        partners = np.where(in_high, 0, np.bincount(user[in_high], minlength=len(load))[user])
+        partners = np.where(in_high[order], 0, np.bincount(user, in_high[order]).astype(int)[user])
 
     starters = np.flatnonzero(partners)
     starters = starters[np.argsort(movie[starters])]
-    step_of_movie = np.cumsum(np.bincount(movie, partners, len(movie_ids))) // _PRODUCTS_PER_STEP
+    step_of_movie = np.cumsum(np.bincount(movie, partners)) // _PRODUCTS_PER_STEP
     for step in np.split(starters, np.flatnonzero(np.diff(step_of_movie[movie[starters]])) + 1):
         count = partners[step]
         partner = np.arange(count.sum()) + np.repeat(run_end[step] - np.cumsum(count), count)
-        cells = np.repeat(movie[step] * len(movie_ids), count) + movie[partner]
-        cells, cell, n_common = np.unique(cells, return_inverse=True, return_counts=True)
-        total = np.bincount(cell, np.repeat(value[step], count) * value[partner])
-        one, other = np.divmod(cells, len(movie_ids))
-        for rated, values in zip(busy_rated, busy_value):
-            n_common, total = n_common + (rated[one] & rated[other]), total + values[one] * values[other]
-        enough = n_common >= least_common
-        yield _Overlaps(movie_ids[one[enough]], movie_ids[other[enough]], n_common[enough], total[enough])
+        cells = np.repeat(movie[step] << bits, count) | movie[partner]
+        by_cell = np.argsort(cells)
+        cells, products = cells[by_cell], (np.repeat(value[step], count) * value[partner])[by_cell]
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        pairs, n_common = cells[firsts], np.diff(firsts, append=len(cells))
+        yield _Overlaps(pairs >> bits, pairs & (2**bits - 1), n_common, np.add.reduceat(products, firsts))
+
+
+def _multiply(tile: pa.Table, least_common: int) -> Iterator[_Overlaps]:
+    """A tile's pairs with at least ``least_common`` raters in common.
+
+    Such a pair has a common rater besides the ``least_common - 1`` busiest users. Those users
+    therefore start no pairs and are only added to the pairs of others, which keeps an account that
+    rates everything from making the work quadratic.
+    """
+    segment, rated = list_entries(tile["movie_id"])
+    movie_ids, movie = np.unique(rated.to_numpy(), return_inverse=True)
+    user = np.unique(tile["user_id"].to_numpy(), return_inverse=True)[1][segment]
+    value = pc.list_flatten(tile["value"]).to_numpy()
+    in_high = (tile["block"].to_numpy() == tile["high"].to_numpy())[segment]
+
+    busiest = np.argsort(-np.bincount(user))[: least_common - 1]
+    busy_value = np.zeros((len(busiest), len(movie_ids)))
+    busy_rated = np.zeros_like(busy_value, bool)
+    for row, busy in enumerate(busiest):
+        own = user == busy
+        busy_value[row, movie[own]], busy_rated[row, movie[own]] = value[own], True
+
+    rest, two_blocks = ~np.isin(user, busiest), tile["low"][0] != tile["high"][0]
+    for found in _sum_products(user[rest], movie[rest], value[rest], in_high[rest] if two_blocks else None):
+        n_common = found.n_common + sum(both[found.movie_id] & both[found.other_movie_id] for both in busy_rated)
+        one, other, n_common, total = found._replace(n_common=n_common).rows(np.flatnonzero(n_common >= least_common))
+        total = total + sum(values[one] * values[other] for values in busy_value)
+        yield _Overlaps(movie_ids[one], movie_ids[other], n_common, total)
 
 
 class _Tiling(NamedTuple):
@@ -138,7 +155,8 @@ def _tiles(entries: DataFrame) -> DataFrame:
     However much a user has rated, a row holds no more than a block, and they have one row per block.
     """
     ratings = F.collect_list(F.struct("movie_id", "value")).alias("ratings")
-    segments = store(entries.groupBy("user_id", "block").agg(ratings))
+    by_block = entries.repartition("user_id", "block").groupBy("user_id", "block").agg(ratings)
+    segments = store(by_block.select("user_id", "block", "ratings.movie_id", "ratings.value"))
     blocks = segments.groupBy("user_id").agg(F.collect_list("block").alias("blocks"))
     return (
         segments.join(blocks, "user_id")
@@ -192,6 +210,7 @@ def most_similar(
         among_popular = (
             tiles.where(both_popular)
             .withColumn("piece", F.pmod(F.xxhash64("user_id"), F.lit(tiling.pieces)))
+            .repartition(tasks, "low", "high", "piece")
             .groupBy("low", "high", "piece")
             .applyInArrow(sums_in_piece, _OVERLAPS)
             .groupBy("movie_id", "other_movie_id")
