@@ -10,7 +10,7 @@ from halfstar.jobs import ingest, merges, modelling, report, snapshot, streams
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.tuning import penalty_grid
 from halfstar.plans import recommendations, reports
-from halfstar.plans.catalog import all_queries
+from halfstar.plans.catalog import all_queries, describe_queries
 from halfstar.session import get_session
 from halfstar.sources import scratch
 from halfstar.sources.outputs import publish
@@ -75,7 +75,7 @@ _SPECIAL_ARGUMENTS = {
     "grid": {"type": _grid, "metavar": "HIGHEST,STEP"},
     "mode": {"type": GenreMode, "choices": list(GenreMode)},
     "once": {"action": "store_true", "help": "stop when all input that has arrived is processed"},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries below"},
 }
 _NOT_ARGUMENTS = ("spark", "read")
 
@@ -97,7 +97,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=describe_queries() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_arguments(command, job)
     return parser

@@ -23,32 +23,39 @@ from halfstar.sources.tables import FEED, MOVIE_UPDATES, MOVIES, RATINGS
 _MOVIE_TOTALS = "movie_id bigint, movie_n bigint, movie_total double"
 
 
+def _latest_with_outcome(rows: DataFrame) -> DataFrame:
+    """Like ``latest_per_pair``. A row is 'kept' for as long as its starting version wins or ties."""
+    latest = F.max(F.struct("ts", "rating", (F.col("outcome") == "kept").alias("kept"))).alias("latest")
+    was_there = F.bool_or(F.col("outcome") != "inserted").alias("was_there")
+    outcome = F.when(F.col("latest.kept"), "kept").when(F.col("was_there"), "updated").otherwise("inserted")
+    pairs = rows.groupBy(*PAIR).agg(latest, was_there)
+    return pairs.select(*PAIR, "latest.rating", "latest.ts", outcome.alias("outcome"))
+
+
 class StoredRatings:
     """The training table: one current rating per user and movie. Batch 0 is the starting table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = UpsertTable(spark, files.join(folder, "ratings"), RATINGS, latest_per_pair)
+        schema = f"{RATINGS}, outcome string"
+        self.table = UpsertTable(spark, files.join(folder, "ratings"), schema, PAIR, _latest_with_outcome)
         self.quarantine = AppendTable(spark, files.join(folder, "quarantine"), f"{FEED}, reason string")
 
     def begin_with(self, history: DataFrame) -> None:
         """Write the clean rows of a rating log as the starting table, unless there is one."""
-        self.table.upsert(0, valid_ratings(history))
+        self.table.upsert(0, valid_ratings(history).withColumn("outcome", F.lit("kept")))
 
     def merge(self, batch: int, events: DataFrame) -> None:
         """Merge a batch of feed events, numbered from 1. A batch that is already in is skipped."""
         concurrently(
             self.spark,
-            lambda: self.table.upsert(batch, valid_ratings(events)),
+            lambda: self.table.upsert(batch, valid_ratings(events).withColumn("outcome", F.lit("inserted"))),
             lambda: self.quarantine.append(batch, invalid_ratings(events)),
         )
 
-    def with_outcomes(self) -> DataFrame:
-        """The current rows, each 'inserted', 'updated' or 'kept' since the starting table."""
-        version = F.struct("rating", "ts")
-        first = self.table.read_first().select(*PAIR, version.alias("first"))
-        outcome = F.when(F.isnull("first"), "inserted").when(F.col("first") == version, "kept").otherwise("updated")
-        return self.table.read().join(first, list(PAIR), "left").select(*RATING_COLUMNS, outcome.alias("outcome"))
+    def current(self) -> DataFrame:
+        """The current rows, each with its ``outcome`` since the start: 'inserted', 'updated' or 'kept'."""
+        return self.table.read()
 
 
 def _deciding_updates(updates: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ class StoredCatalogue:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, files.join(folder, "movies"), MOVIE_UPDATES, _deciding_updates)
+        self.table = UpsertTable(spark, files.join(folder, "movies"), MOVIE_UPDATES, ["movie_id"], _deciding_updates)
 
     def begin_with(self, movies: DataFrame) -> None:
         """Write the starting catalogue, unless there is one. Having no time, its rows lose to any update."""
@@ -93,8 +100,8 @@ class StoredMovieEffects:
     def __init__(self, spark: SparkSession, folder: str, penalty: float = Penalties().movie):
         self.spark = spark
         self.penalty = penalty
-        self.ratings = UpsertTable(spark, files.join(folder, "ratings"), RATINGS, latest_per_pair)
-        self.totals = UpsertTable(spark, files.join(folder, "totals"), _MOVIE_TOTALS, _add_totals)
+        self.ratings = UpsertTable(spark, files.join(folder, "ratings"), RATINGS, PAIR, latest_per_pair)
+        self.totals = UpsertTable(spark, files.join(folder, "totals"), _MOVIE_TOTALS, ["movie_id"], _add_totals)
         self.changes = AppendTable(spark, files.join(folder, "changes"), f"{RATINGS}, replaced double")
 
     def begin_with(self, history: DataFrame) -> None:
@@ -108,7 +115,7 @@ class StoredMovieEffects:
         if logged is not None:
             self._apply_changes(logged)
         incoming = store(current_ratings(feed))
-        stored = self.ratings.read(keep_keys=lambda rows: rows.join(incoming, list(PAIR), "left_semi"))
+        stored = self.ratings.read_keys(incoming)
         version = F.struct("ts", "rating")
         changes = (
             incoming.join(stored.select(*PAIR, version.alias("stored")), list(PAIR), "left")
@@ -148,7 +155,7 @@ def merge_ratings(spark: SparkSession, history: str, events: str, folder: str, b
     stored = StoredRatings(spark, folder)
     stored.begin_with(spark.read.schema(RATINGS).parquet(history))
     stored.merge(batch, spark.read.schema(FEED).parquet(events))
-    return stored.table.read()
+    return stored.current()
 
 
 def merge_movies(spark: SparkSession, movies: str, updates: str, folder: str, batch: int) -> DataFrame:

@@ -16,12 +16,12 @@ from halfstar.operators.sampling import SAMPLE_SEED, titled_sample
 
 
 def staged_predictions(training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
-    """``movie_pred`` and ``user_pred`` for the rows whose movie and user both have a bias."""
+    """The rows whose movie and user both have a bias, with ``movie_pred`` and ``user_pred`` added."""
     movie_pred = double(training.mu) + F.col("movie_bias")
     return (
         training.with_biases(rows, penalties)
         .where(F.isnotnull("movie_n") & F.isnotnull("user_n"))
-        .select(*PAIR, "rating", movie_pred.alias("movie_pred"), (movie_pred + F.col("user_bias")).alias("user_pred"))
+        .select(*rows.columns, movie_pred.alias("movie_pred"), (movie_pred + F.col("user_bias")).alias("user_pred"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.draws import pair_draw, uniform
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import lookup
+from halfstar.operators.features import with_titles
 from halfstar.sources.scratch import store
 
 SAMPLE_SEED = 3
@@ -18,7 +18,7 @@ def sample_pairs(ratings: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFra
 
 def titled_sample(ratings: DataFrame, movies: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """The rows of ``sample_pairs`` with their ``title``, stored so that Spark knows how few they are."""
-    return store(lookup(store(sample_pairs(ratings, n, seed)), movies.select("movie_id", "title"), "movie_id"))
+    return store(with_titles(store(sample_pairs(ratings, n, seed)), movies).drop("genres"))
 
 
 def sample_stored_rows(scan: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,11 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """What each query is for, topic by topic."""
+    lines = []
+    for topic, queries in groupby(all_queries().values(), inspect.getmodule):
+        lines += [topic.__doc__, *(f"  {query.__name__}: {query.__doc__}" for query in queries), ""]
+    return "\n".join(lines)

@@ -246,6 +246,12 @@ def holdout_of_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # The effects, rating by rating
 
 
+def example_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's five example ratings as predicted by the movie effect, and with the user effect added."""
+    data = Dataset(spark, data_dir)
+    return inspection.staged_predictions(data.plain_training, titled_sample(data.clean.drop("ts"), data.movies, 5))
+
+
 def holdout_movie_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean hold-out ratings whose movie has a bias, with that bias."""
     data = Dataset(spark, data_dir)
@@ -310,3 +316,9 @@ def tuning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     picks = Tuner.on_seen_rows(data.training, data.holdout).tune().picks
     return picks.select("effect", "penalty", F.bround("rmse", 6).alias("rmse"))
+
+
+def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tuning charts: each effect's RMSE curve under the penalties picked before it."""
+    data = Dataset(spark, data_dir)
+    return Tuner.on_seen_rows(data.training, data.holdout).tune().curves

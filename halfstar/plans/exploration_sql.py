@@ -18,7 +18,7 @@ from halfstar.plans.ingestion_sql import parsed_movies, parsed_ratings
 from halfstar.plans.preparation_sql import FIRST_MILLION
 from halfstar.plans.reports import USUAL_GENRES
 from halfstar.plans.reports_sql import GENRE_CELLS
-from halfstar.plans.tuning_sql import CROSS_VALIDATE_MOVIE_PENALTY, TUNE_ALL
+from halfstar.plans.tuning_sql import CROSS_VALIDATE_MOVIE_PENALTY, GREEDY_CURVES, TUNE_ALL
 
 RATINGS_IN_FILES = f"SELECT user_id, movie_id, rating, ts FROM {parsed_ratings('rating_lines')}"
 
@@ -123,6 +123,12 @@ SELECT * FROM holdout_ratings AS h ANTI JOIN (SELECT DISTINCT * FROM ratings) AS
 
 HOLDOUT_OF_KNOWN_IDS = f"WITH {SIDES} SELECT user_id, movie_id, rating, ts FROM {seen('holdout', 'train')}"
 
+EXAMPLE_PREDICTIONS = f"""
+WITH {MODEL}
+SELECT user_id, movie_id, rating, title, mu + movie_bias AS movie_pred, mu + movie_bias + user_bias AS user_pred
+FROM {with_biases("fit", "train")} ORDER BY {draw(3)} LIMIT 5
+"""
+
 HOLDOUT_MOVIE_BIASES = f"""
 WITH {MODEL} SELECT user_id, movie_id, rating, movie_bias FROM holdout JOIN fit_movies USING (movie_id)
 """
@@ -166,3 +172,5 @@ FROM ({CROSS_VALIDATE_MOVIE_PENALTY}) GROUP BY fold
 """
 
 TUNING_SUMMARY = f"SELECT effect, penalty, round(rmse, 6) AS rmse FROM ({TUNE_ALL})"
+
+TUNING_CURVES = GREEDY_CURVES

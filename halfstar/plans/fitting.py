@@ -74,7 +74,7 @@ def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the hold-out with the movie effect alone, and with the user effect added."""
     data = Dataset(spark, data_dir)
-    return inspection.staged_predictions(data.plain_training, data.holdout)
+    return inspection.staged_predictions(data.plain_training, data.holdout.drop("ts"))
 
 
 def predict_training(spark: SparkSession, data_dir: str) -> DataFrame:

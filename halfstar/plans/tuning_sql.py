@@ -85,6 +85,11 @@ TUNE_ALL = f"WITH {SIDES}, {_TEST}, {_greedy('train', 'test')} " + " UNION ALL "
     for stage, effect in enumerate(_EFFECTS, start=1)
 )
 
+GREEDY_CURVES = f"WITH {SIDES}, {_TEST}, {_greedy('train', 'test')} " + " UNION ALL ".join(
+    f"SELECT {stage} AS stage, '{effect}' AS effect, penalty, rmse FROM {curve}"
+    for stage, (effect, curve) in enumerate(_curves("train", "test").items(), start=1)
+)
+
 TUNE_MOVIE_USER_JOINTLY = f"""
 WITH {MODEL}, {_TEST},
 movie_biases AS MATERIALIZED (

@@ -1,13 +1,16 @@
 """Parquet tables that change batch by batch. A batch number is applied at most once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.runtime import fits_broadcast
 from halfstar.sources import files
 from halfstar.sources.outputs import NumberedFolders
 from halfstar.sources.tables import small_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Batches are folded into the base once they reach this share of its size, or this number.
 _REBASE_SHARE = 0.5
 _REBASE_BATCHES = 200
@@ -58,14 +61,15 @@ class ReplacedTable:
 class UpsertTable:
     """A table whose rows are replaced or added up by later batches.
 
-    ``merge`` reduces rows to one per key and must not care how they were batched. A batch costs
-    only its own size: it is stored beside the base and merged when the table is read. A new base
-    is written once the batches have grown large next to the old one.
+    ``merge`` combines the rows that share the non-null ``keys``, and must not care how they were
+    batched. A batch costs only its own size: it is stored beside the base and merged when the table
+    is read. A new base is written once the batches have grown large next to the old one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge: Transform):
         self.spark = spark
         self.schema = schema
+        self.keys = list(keys)
         self.merge = merge
         self.bases = NumberedFolders(spark, path, "base")
         self.batches = NumberedFolders(spark, path, "batch")
@@ -85,11 +89,22 @@ class UpsertTable:
         if sum(pending) >= _REBASE_SHARE * base or len(pending) >= _REBASE_BATCHES:
             self.bases.write(batch, self.read())
 
-    def read(self, keep_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``keep_keys`` may filter them by key before the cost of merging."""
+    def read(self) -> DataFrame:
+        """The current rows. While the batches are small, only the rows that they touch are shuffled."""
         folders = self._live_folders()
-        rows = keep_keys(_scan(self.spark, folders, self.schema))
-        return self.merge(rows) if len(folders) > 1 else rows
+        base = _scan(self.spark, folders[:1], self.schema)
+        if len(folders) <= 1:
+            return base
+        pending = _scan(self.spark, folders[1:], self.schema)
+        touched = pending.select(self.keys)
+        if fits_broadcast(base) or not fits_broadcast(touched):
+            return self.merge(base.unionByName(pending)).select(base.columns)
+        return base.join(touched, self.keys, "left_anti").unionByName(self.read_keys(touched)).select(base.columns)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``."""
+        rows = _scan(self.spark, self._live_folders(), self.schema)
+        return self.merge(rows.join(wanted, self.keys, "left_semi"))
 
     def read_first(self) -> DataFrame:
         """The rows that the table started with."""

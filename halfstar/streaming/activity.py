@@ -1,5 +1,7 @@
 """What the live feed says about movies and users: current effects, trends and sittings."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ SESSION_GAP = 1800
 
 # Spark treats any event time up to 1970 as late, so windows run on a clock that starts before year 1.
 _CLOCK_START = FIRST_SECOND - DAY
+_WINDOW_KEYS = ("window_start", "movie_id")
 
 
 def _mean_rating(n: str) -> Column:
@@ -50,7 +53,7 @@ class LiveMovieBiases(StreamJob):
 
 def _latest_window_sums(sums: DataFrame) -> DataFrame:
     """A window's count and total only ever grow, so the latest are the greatest."""
-    return sums.groupBy("window_start", "movie_id").agg(F.max("n").alias("n"), F.max("total").alias("total"))
+    return sums.groupBy(*_WINDOW_KEYS).agg(F.max("n").alias("n"), F.max("total").alias("total"))
 
 
 class TrendingMovies(StreamJob):
@@ -67,7 +70,7 @@ class TrendingMovies(StreamJob):
         super().__init__(spark, output)
         self.k = k
         schema = "window_start date, movie_id bigint, n bigint, total double"
-        self.windows = UpsertTable(spark, self.path("windows"), schema, _latest_window_sums)
+        self.windows = UpsertTable(spark, self.path("windows"), schema, _WINDOW_KEYS, _latest_window_sums)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         timely = F.try_subtract("received_ts", "ts").between(-DAY, DAY) & in_calendar(F.col("ts"))
@@ -132,7 +135,7 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, gap: int = SESSION_GAP):
         super().__init__(spark, output)
         schema = "user_id bigint, start_ts bigint, end_ts bigint, n_events bigint, total double"
-        self.sessions = UpsertTable(spark, self.path("sessions"), schema, lambda rows: unite_sessions(rows, gap))
+        self.sessions = UpsertTable(spark, self.path("sessions"), schema, ["user_id"], partial(unite_sessions, gap=gap))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return once_per_event(valid_ratings(feed, ["user_id", "ts"]).select("event_id", "user_id", "rating", "ts"))

@@ -55,7 +55,7 @@ class CurrentRatings(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{RATINGS}, event_id bigint, n_events bigint"
-        self.ratings = UpsertTable(spark, self.path("ratings"), schema, _latest_event_per_pair)
+        self.ratings = UpsertTable(spark, self.path("ratings"), schema, PAIR, _latest_event_per_pair)
         self.quarantine = AppendTable(spark, self.path("quarantine"), f"{FEED}, reason string")
 
     def transform(self, feed: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class DailyErrors(StreamJob):
         self.target = target
         self.models = ModelRegistry(spark, model_folder)
         schema = "rating_day date, n bigint, n_late bigint, squares double"
-        self.days = UpsertTable(spark, self.path("days"), schema, _sum_by_day)
+        self.days = UpsertTable(spark, self.path("days"), schema, ["rating_day"], _sum_by_day)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return once_per_event(valid_ratings(feed).where(in_calendar(F.col("ts"))))
@@ -103,7 +103,7 @@ class RequestOutcomes(StreamJob):
     def __init__(self, spark: SparkSession, output: str, wait: int = DAY):
         super().__init__(spark, output)
         self.wait = wait
-        self.outcomes = UpsertTable(spark, self.path("outcomes"), _OUTCOMES, _settle_outcomes)
+        self.outcomes = UpsertTable(spark, self.path("outcomes"), _OUTCOMES, ["request_id"], _settle_outcomes)
 
     def transform(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
         # Joining on a period longer than the wait spreads a busy pair's state over many keys.
@@ -141,7 +141,7 @@ class Retraining(StreamJob):
         self.movies = movies
         self.penalties = penalties
         self.models = ModelRegistry(spark, model_folder)
-        self.ratings = UpsertTable(spark, self.path("ratings"), RATINGS, latest_per_pair)
+        self.ratings = UpsertTable(spark, self.path("ratings"), RATINGS, PAIR, latest_per_pair)
 
     def begin_with(self, history: DataFrame) -> None:
         """Store the rating history and the first model, unless an earlier run has."""

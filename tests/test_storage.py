@@ -14,7 +14,7 @@ from halfstar.sources import scratch
 from halfstar.sources.batches import AppendTable, UpsertTable
 from halfstar.sources.outputs import OutputFolder, publish
 from halfstar.sources.tables import FEED, MOVIE_UPDATES, MOVIES, RATINGS, small_table
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def stop(*_):
@@ -68,7 +68,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_batches_count_once_before_and_after_a_new_base(spark, tmp_path):
     schema = "key bigint, n bigint"
-    sums = UpsertTable(spark, str(tmp_path / "sums"), schema, add_up)
+    sums = UpsertTable(spark, str(tmp_path / "sums"), schema, ["key"], add_up)
     log = AppendTable(spark, str(tmp_path / "log"), schema)
     assert sums.read().isEmpty() and log.read().isEmpty()
     for batch, keys in [(0, 20_000), (1, 2), (1, 2), (2, 20_000), (3, 1), (2, 20_000)]:
@@ -82,14 +82,25 @@ def test_batches_count_once_before_and_after_a_new_base(spark, tmp_path):
         sums.upsert(5, rows)
 
 
+def test_reading_after_a_small_batch_does_not_shuffle_a_large_base(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    sums = UpsertTable(session, str(tmp_path), "key bigint, n bigint", ["key"], add_up)
+    sums.upsert(0, session.range(20_000).selectExpr("id AS key", "1L AS n"))
+    sums.upsert(1, small_table(session, [(-1, 5), (1, 5)], sums.schema))
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(sums.read())
+    assert rows_of(sums.read()) == [(-1, 5), (0, 1), (1, 6), *((key, 1) for key in range(2, 20_000))]
+
+
 def test_merging_ratings_twice_changes_nothing_and_invalid_events_are_kept_aside(spark, tmp_path):
     history = small_table(spark, [(1, 1, 3.0, 10), (1, 2, 3.0, None), (1, 3, 3.0, 10)], RATINGS)
     events = [(1, 1, 1, 5.0, 9, 50), (2, 1, 2, 1.0, -5, 50), (3, 1, 3, 99.0, 20, 50), (4, 2, 1, 2.0, None, 50)]
+    events.append((5, 1, 3, 3.0, 10, 50))
     for _ in range(2):
         stored = merges.StoredRatings(spark, str(tmp_path))
         stored.begin_with(history)
         stored.merge(1, small_table(spark, events, FEED))
-    assert rows_of(stored.with_outcomes()) == [
+    assert rows_of(stored.current()) == [
         (1, 1, 3.0, 10, "kept"),
         (1, 2, 1.0, -5, "updated"),
         (1, 3, 3.0, 10, "kept"),
