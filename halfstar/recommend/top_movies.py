@@ -4,10 +4,12 @@ Recommending never scores every movie for every user. A prediction is a part tha
 everyone (the movie's ``appeal``), plus the user's bias, plus a genre term that cannot exceed the
 user's greatest genre bias. So the catalogue is read in order of appeal, and a user is done once
 nothing further down could still enter their list (Fagin's threshold algorithm). The result is exact.
+
+One broadcast page of the most appealing movies settles nearly everyone. Each remaining user is then
+joined with just those bands of appeal that could still matter to them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,22 @@ from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_
 from halfstar.model.biases import BiasModel, Penalties
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import join_matching_nulls, stack
+from halfstar.operators.joins import join_matching_nulls, lookup, stack
 from halfstar.operators.ranks import top_per_group
+from halfstar.operators.tiles import TILE, in_tiles
 from halfstar.runtime import ship_with_tasks, tasks_for
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
 
-# Movies are sent to the executors a page at a time. Pages grow, but never beyond the last size.
-FIRST_PAGE = 4096
-_LARGEST_PAGE = 65_536
+PAGE_SIZE = 4096
+
+# Appeal is a sum of three bounded terms, so there are fewer than a few thousand bands.
+_BANDS_PER_STAR = 16
 
 _FIRST_STEP = 64
 _CELLS_PER_STEP = 1_000_000
+_BY_APPEAL = [("appeal", "descending")]
 _NO_PICK = -(2**40)
 _PICKS = "user_id bigint, movie_ids array<bigint>, preds array<double>, done boolean"
 
@@ -56,20 +61,12 @@ def _grades(preds: np.ndarray) -> np.ndarray:
     return np.rint(np.maximum(preds * 10**RANKING_DECIMALS, _NO_PICK)).astype(np.int64)
 
 
-@dataclass
 class _Shortlists:
-    """The best movies so far for a batch of users, best first. Free places predict minus infinity."""
+    """The best ``k`` movies so far for a batch of users, best first. Free places predict minus infinity."""
 
-    movie_ids: np.ndarray
-    preds: np.ndarray
-
-    @classmethod
-    def carried_by(cls, users: pa.RecordBatch, k: int) -> "_Shortlists":
-        lists = cls(np.zeros((len(users), k), np.int64), np.full((len(users), k), -np.inf))
-        taken = np.arange(k) < pc.list_value_length(users["preds"]).to_numpy()[:, None]
-        lists.movie_ids[taken] = pc.list_flatten(users["movie_ids"])
-        lists.preds[taken] = pc.list_flatten(users["preds"])
-        return lists
+    def __init__(self, users: int, k: int):
+        self.movie_ids = np.zeros((users, k), np.int64)
+        self.preds = np.full((users, k), -np.inf)
 
     def offer(self, users: np.ndarray, movie_ids: np.ndarray, preds: np.ndarray) -> None:
         """Keep the best of what these users have and of a users-by-movies matrix of predictions."""
@@ -103,16 +100,16 @@ def _genre_terms(users: pa.RecordBatch, movie_genres: pa.ListArray) -> np.ndarra
 
 def _read_page(users: pa.RecordBatch, page: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """Go down a page in growing steps, dropping each user as soon as their list is final."""
-    lists = _Shortlists.carried_by(users, k)
+    lists = _Shortlists(len(users), k)
     user_bias, ceiling = users["user_bias"].to_numpy(), users["ceiling"].to_numpy()
     reading, start = np.arange(len(users)), 0
     while len(reading) and start < len(page):
-        step = page.slice(start, max(_FIRST_STEP, min(start, _CELLS_PER_STEP // len(reading), FIRST_PAGE)))
+        step = page.slice(start, max(_FIRST_STEP, min(start, _CELLS_PER_STEP // len(reading))))
         readers, appeal = users.take(reading), step["appeal"].to_numpy()
         preds = appeal + user_bias[reading, None] + _genre_terms(readers, step["genres"])
-        reader, position = map(np.asarray, list_entries(readers["seen"]))
-        here = (start <= position) & (position < start + len(step))
-        preds[reader[here], position[here] - start] = -np.inf
+        reader, seen = list_entries(readers["seen"])
+        position = pc.index_in(seen, step["movie_id"]).fill_null(-1).to_numpy()
+        preds[reader[position >= 0], position[position >= 0]] = -np.inf
         lists.offer(reading, step["movie_id"].to_numpy(), preds)
         reading = reading[_grades(lists.preds[reading, -1]) <= _grades(appeal[-1] + ceiling[reading]) + 1]
         start += len(step)
@@ -120,14 +117,16 @@ def _read_page(users: pa.RecordBatch, page: pa.RecordBatch, k: int) -> pa.Record
     return pa.RecordBatch.from_pydict({"user_id": users["user_id"], **lists.as_lists(), "done": done})
 
 
-def _with_page_read(users: DataFrame, ratings: DataFrame, page: pa.Table, k: int) -> DataFrame:
-    """Each user's picks after one more page, and whether they are ``done``."""
-    spark = users.sparkSession
-    positions = spark.createDataFrame(pa.table({"movie_id": page["movie_id"], "position": np.arange(len(page))}))
-    # Only movies of this page are gathered, so no user's list is longer than a page.
-    on_page = ratings.join(F.broadcast(positions), "movie_id")
-    seen = on_page.groupBy("user_id").agg(F.collect_list("position").alias("seen"))
-    shared_page = spark.sparkContext.broadcast(page.combine_chunks().to_batches()[0])
+def _one_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
+
+
+def _picks_from_first_page(users: DataFrame, ratings: DataFrame, page: DataFrame, k: int) -> DataFrame:
+    """Every user's picks among the movies of one page, and whether they are ``done``."""
+    # Only movies of the page are gathered, so no user's list is longer than a page.
+    on_page = ratings.join(F.broadcast(page), "movie_id", "left_semi")
+    seen = on_page.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+    shared_page = users.sparkSession.sparkContext.broadcast(_one_batch(page.toArrow().sort_by(_BY_APPEAL)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_read_page(batch, shared_page.value, k) for batch in batches)
@@ -136,6 +135,31 @@ def _with_page_read(users: DataFrame, ratings: DataFrame, page: pa.Table, k: int
     return spread.join(seen, "user_id", "left").mapInArrow(read, _PICKS)
 
 
+def _picks_from_bands(users: DataFrame, ratings: DataFrame, movies: DataFrame, k: int, page_size: int) -> DataFrame:
+    """The users' picks from every page of the bands at or above their ``least_appeal``."""
+    bands = movies.withColumn("cell", F.floor(F.col("appeal") * _BANDS_PER_STAR))
+    lowest, highest = bands.agg(F.min("cell"), F.max("cell")).first()
+    first_band = F.greatest(F.floor(F.col("least_appeal") * _BANDS_PER_STAR), F.lit(lowest))
+    readers = users.where(first_band <= highest).withColumn("cell", F.explode(F.sequence(first_band, F.lit(highest))))
+    readers, pages = in_tiles(readers, bands, PAIR, page_size)
+
+    page_of_movie = store(pages.where(F.col("row") == 0).select("movie_id", "cell", "column"))
+    own_ratings = store(lookup(ratings, users.select("user_id"), "user_id", "left_semi"))
+    on_pages = lookup(own_ratings, page_of_movie, "movie_id", "inner")
+    seen = on_pages.groupBy("user_id", "cell", "column").agg(F.collect_list("movie_id").alias("seen"))
+
+    def read(page_readers: pa.Table, page: pa.Table) -> pa.Table:
+        return pa.table(_read_page(_one_batch(page_readers), _one_batch(page.sort_by(_BY_APPEAL)), k))
+
+    readers = readers.join(seen, ["user_id", "cell", "column"], "left")
+    return readers.groupBy(*TILE).cogroup(pages.groupBy(*TILE)).applyInArrow(read, _PICKS)
+
+
+def _as_rows(picks: DataFrame) -> DataFrame:
+    places = picks.select("user_id", F.posexplode(F.arrays_zip("movie_ids", "preds")))
+    return places.select("user_id", F.col("pos") + 1, "col.*").toDF("user_id", "place", "movie_id", "pred")
+
+
 def _catalogue_by_appeal(model: BiasModel, movies: DataFrame, year: int) -> DataFrame:
     listed = model.movies.join(movies.select("movie_id"), "movie_id", "left_semi")
     aged = listed.withColumn(AGE, age_bucket(F.lit(year), F.col("release_year")))
@@ -146,30 +170,27 @@ def _catalogue_by_appeal(model: BiasModel, movies: DataFrame, year: int) -> Data
 
 
 def best_unseen(
-    model: BiasModel, ratings: DataFrame, movies: DataFrame, year: int, k: int = 10, first_page: int = FIRST_PAGE
+    model: BiasModel, ratings: DataFrame, movies: DataFrame, year: int, k: int = 10, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """For each user of the model, the ``k`` listed movies with the highest ``pred`` that they have not rated.
 
     ``year`` is when the movies would be watched. The genre term is the documented plain mean.
     """
-    unread = store(_catalogue_by_appeal(model, movies, year))
+    catalogue = store(_catalogue_by_appeal(model, movies, year))
+    page = store(catalogue.orderBy(F.desc("appeal"), "movie_id").limit(page_size))
     ceiling = F.col("user_bias") + F.greatest(F.array_max("genre_biases"), F.lit(0.0))
     users = model.users.select("user_id", "user_bias", "rated_genres", "genre_biases", ceiling.alias("ceiling"))
-    no_picks = {"movie_ids": F.array().cast("array<bigint>"), "preds": F.array().cast("array<double>")}
-    reading = users.withColumns(no_picks)
-    finished, page_size = [], first_page
-    while len(page := unread.orderBy(F.desc("appeal"), "movie_id").limit(page_size).toArrow()):
-        picks = store(_with_page_read(reading, ratings.select(*PAIR), page, k))
-        finished.append(picks.where("done"))
-        unfinished = picks.where(~F.col("done")).drop("done")
-        if len(page) < page_size or unfinished.isEmpty():
-            reading = unfinished
-            break
-        reading = users.join(unfinished, "user_id")
-        appeal, movie_id = page["appeal"][-1].as_py(), page["movie_id"][-1].as_py()
-        tied_but_later = (F.col("appeal") == appeal) & (F.col("movie_id") > movie_id)
-        unread = unread.where((F.col("appeal") < appeal) | tied_but_later)
-        page_size = min(page_size * 8, _LARGEST_PAGE)
-
-    places = stack(*finished, reading).select("user_id", F.posexplode(F.arrays_zip("movie_ids", "preds")))
-    return places.select("user_id", F.col("pos") + 1, "col.*").toDF("user_id", "place", "movie_id", "pred")
+    ratings = ratings.select(*PAIR)
+
+    picks = store(_picks_from_first_page(users, ratings, page, k))
+    unfinished = picks.where(~F.col("done"))
+    if unfinished.isEmpty() or catalogue.count() <= page_size:
+        return _as_rows(picks)
+
+    # Null for a user whose list is not full yet, who therefore reads every band.
+    least_appeal = F.get("preds", k - 1) - F.col("ceiling") - 2 * 10.0**-RANKING_DECIMALS
+    remaining = store(users.join(unfinished, "user_id").select(*users.columns, least_appeal.alias("least_appeal")))
+    unread = catalogue.join(F.broadcast(page), "movie_id", "left_anti")
+    candidates = _as_rows(stack(unfinished, _picks_from_bands(remaining, ratings, unread, k, page_size)))
+    settled_later = top_per_group(candidates, ["user_id"], [best_first("pred"), "movie_id"], k)
+    return stack(_as_rows(picks.where("done")), settled_later)

@@ -27,10 +27,11 @@ def users_with(spark, tastes):
     return small_table(spark, rows, schema)
 
 
-def test_recommendations_are_the_same_over_many_pages(spark, awkward_data):
+@pytest.mark.parametrize("page_size", [3, 15], ids=["no list full", "most lists full"])
+def test_recommendations_are_the_same_over_many_pages(spark, awkward_data, page_size):
     data = Dataset(spark, awkward_data)
     expected = connect(awkward_data).sql(recommendations_sql.RECOMMEND_UNSEEN_MOVIES).to_arrow_table()
-    assert_same_rows(best_unseen(data.model, data.clean, data.movies, 2021, first_page=3), expected)
+    assert_same_rows(best_unseen(data.model, data.clean, data.movies, 2021, page_size=page_size), expected)
 
 
 def test_tied_movies_come_by_id_and_a_user_may_have_few_left(spark, tmp_path):
