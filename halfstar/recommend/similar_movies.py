@@ -126,28 +126,29 @@ def _multiply(tile: pa.Table, least_common: int) -> Iterator[_Overlaps]:
         yield _Overlaps(movie_ids[one], movie_ids[other], n_common, total)
 
 
-class _Tiling(NamedTuple):
-    """How many blocks the ordinary and the popular movies get, and how many pieces a popular tile."""
+class _Tiling:
+    """Which block each movie is in, and into how many pieces a tile of two popular blocks is cut."""
 
-    blocks: int
-    popular_blocks: int
-    pieces: int
-
-    @classmethod
-    def of(cls, movies: DataFrame, tasks: int) -> "_Tiling":
+    def __init__(self, movies: DataFrame, tasks: int):
         totals = movies.agg(F.sum("n"), F.sum(F.when(F.col("popular"), F.col("n"))), F.count_if("popular"))
         ratings, popular_ratings, popular_movies = (total or 0 for total in totals.first())
-        enough_for_all_tasks = math.isqrt(tasks)
-        block_size = min(_RATINGS_PER_BLOCK, ratings // enough_for_all_tasks + 1)
-        popular_blocks = math.ceil(math.sqrt(popular_movies) / 2)
-        pieces = math.ceil(popular_ratings / max(popular_blocks, 1) / block_size)
-        return cls((ratings - popular_ratings) // block_size + 1, popular_blocks, pieces)
+        self.movies = movies
+        self.block_size = min(_RATINGS_PER_BLOCK, ratings // math.isqrt(tasks) + 1)
+        self.blocks = (ratings - popular_ratings) // self.block_size + 1
+        self.popular_blocks = math.ceil(math.sqrt(popular_movies) / 2)
 
     def block(self) -> Column:
+        """The block of a row's movie. The popular blocks are numbered after the ordinary ones."""
         spread = F.xxhash64("movie_id")
         popular_block = self.blocks + F.pmod(spread, F.lit(max(self.popular_blocks, 1)))
         return F.when(F.col("popular"), popular_block).otherwise(F.pmod(spread, F.lit(self.blocks))).cast("int")
 
+    def piece(self) -> Column:
+        """The piece of a row's user. A tile has no more users than the smaller of its blocks has ratings."""
+        sizes = dict(self.movies.where("popular").groupBy(self.block() - self.blocks).agg(F.sum("n")).collect())
+        pieces = F.lit([sizes.get(block, 0) // self.block_size + 1 for block in range(self.popular_blocks)])
+        return F.pmod(F.xxhash64("user_id"), F.least(*(pieces[F.col(end) - self.blocks] for end in ("low", "high"))))
+
 
 def _tiles(entries: DataFrame) -> DataFrame:
     """A user's ratings in one block, once for every block they have rated in, under the tile's two blocks.
@@ -183,7 +184,7 @@ def most_similar(
         .withColumn("popular", F.col("n") > popular_raters)
     )
     tasks = _TASKS_PER_SLOT * tasks_for(residuals)
-    tiling = _Tiling.of(movies, tasks)
+    tiling = _Tiling(movies, tasks)
     entries = lookup(residuals, movies, "movie_id", "inner").select(
         *PAIR, (F.col("residual") / F.col("length")).alias("value"), tiling.block().alias("block")
     )
@@ -209,7 +210,7 @@ def most_similar(
     if tiling.popular_blocks:
         among_popular = (
             tiles.where(both_popular)
-            .withColumn("piece", F.pmod(F.xxhash64("user_id"), F.lit(tiling.pieces)))
+            .withColumn("piece", tiling.piece())
             .repartition(tasks, "low", "high", "piece")
             .groupBy("low", "high", "piece")
             .applyInArrow(sums_in_piece, _OVERLAPS)
