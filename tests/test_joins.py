@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import current_ratings, store_current_ratings
 from halfstar.operators.joins import hot_keys, lookup, natural_join
+from halfstar.operators.tiles import TILE, in_tiles
 from halfstar.sources.tables import small_table
 from tests.support import assert_same_rows, largest_task_share, physical_plan, rows_of
 
@@ -74,3 +75,12 @@ def test_a_natural_join_matches_numbers_of_different_widths(spark):
 def test_a_natural_join_needs_a_shared_column(spark):
     with pytest.raises(ValueError, match="share no column"):
         natural_join(spark.range(1), spark.range(1).toDF("other"))
+
+
+def test_in_a_crowded_cell_everyone_meets_once_and_no_tile_is_large(spark):
+    left = spark.range(60).selectExpr("id AS a", "IF(id < 50, 0, id) AS cell")
+    right = spark.range(56).selectExpr("id AS b", "IF(id < 40, 0, id) AS cell")
+    tiled_left, tiled_right = in_tiles(left, right, ("a", "b"), side=10)
+    met = tiled_left.join(tiled_right, list(TILE))
+    assert_same_rows(met.select("a", "b"), left.join(right, "cell").select("a", "b"))
+    assert met.groupBy(*TILE).count().agg(F.max("count")).first()[0] < 300

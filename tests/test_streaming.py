@@ -9,6 +9,7 @@ from halfstar.plans.streams import stream_retrain_and_serve
 from halfstar.sources.tables import FEED, MOVIES, RATINGS, REQUESTS, read_table, small_table
 from halfstar.streaming import activity, ingest, serving
 from halfstar.streaming.inbox import Inbox, deliver, running
+from halfstar.streaming.job import thin_out_copies
 from tests.awkward import DAY, FEED_START
 from tests.support import rows_of, zipped
 
@@ -52,6 +53,13 @@ def crash_after_writing(job, *inboxes):
         run(job, *inboxes)
 
 
+def test_a_flood_of_one_event_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, -1, id) AS event_id")
+    thinned = thin_out_copies(flood)
+    assert thinned.where("event_id >= 0").count() == 20_000
+    assert 1 <= thinned.where("event_id = -1").count() <= 3
+
+
 def test_current_ratings_survive_a_crash_and_count_each_event_once(spark, feed, output):
     first, invalid = (5, 1, 1, 3.0, 100, 100), (6, None, 1, 3.0, 100, 100)
     send(feed, first, invalid)
