@@ -1,4 +1,4 @@
-"""Groups of users and movies that no rating connects to the rest.
+"""Connected components, such as the groups of users and movies that no rating connects to the rest.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), whose number grows with the logarithm of the longest path.
@@ -42,6 +42,19 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """For two columns of linked ids: each ``node`` with its ``component``, the smallest id that it can reach.
+
+    That smallest id has no row of its own.
+    """
+    edges = _edges(links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low"), "high", "low")
+    while True:
+        edges = store(_large_star(edges))
+        if _only_stars(edges):
+            return edges.toDF("node", "component")
+        edges = store(_small_star(edges))
+
+
 def rating_components(links: DataFrame) -> DataFrame:
     """Per user and per movie: its ``component``, named by its smallest movie, and that component's size.
 
@@ -50,19 +63,14 @@ def rating_components(links: DataFrame) -> DataFrame:
     users = store(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
     anchored = lookup(links.select("user_id", "movie_id"), users, "user_id")
     folded = store(anchored.select("movie_id", "anchor").distinct())
-    edges = _edges(folded, "movie_id", "anchor")
-    while True:
-        edges = store(_large_star(edges))
-        if _only_stars(edges):
-            break
-        edges = store(_small_star(edges))
+    components = connected_components(folded)
 
     nodes = stack(
         users.selectExpr("'user' AS kind", "user_id AS id", "anchor AS node"),
         folded.select("movie_id").distinct().selectExpr("'movie' AS kind", "movie_id AS id", "movie_id AS node"),
     )
-    component = F.coalesce("neighbour", "node").alias("component")
-    labelled = store(lookup(nodes, edges, "node").select("kind", "id", component))
+    component = F.coalesce("component", "node").alias("component")
+    labelled = store(lookup(nodes, components, "node").select("kind", "id", component))
     sizes = labelled.groupBy("component").agg(
         F.count_if(F.col("kind") == "user").alias("n_users"), F.count_if(F.col("kind") == "movie").alias("n_movies")
     )

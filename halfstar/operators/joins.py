@@ -27,10 +27,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     By their definition there are at most four such ids per task.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key).sample(_CENSUS_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("n"))
-    loads = counts.withColumn("tasks_filled", F.col("n") * tasks / counts.agg(F.sum("n")).scalar())
-    hot = loads.where((F.col("n") >= _LEAST_SAMPLED_ROWS) & (F.col("tasks_filled") > 1 / _HOT_KEYS_PER_TASK))
-    return {value: 2 ** math.ceil(math.log2(filled * _PIECES_PER_TASK)) for value, _, filled in hot.collect()}
+    counts = rows.select(key).sample(_CENSUS_FRACTION, seed=0).rollup(key).agg(
+        F.grouping(key).alias("is_total"), F.count("*").alias("n")
+    )
+    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(1 + _HOT_KEYS_PER_TASK * tasks).collect()
+    loads = {value: n * tasks / largest[0].n for value, _, n in largest[1:] if n >= _LEAST_SAMPLED_ROWS}
+    return {
+        value: 2 ** math.ceil(math.log2(filled * _PIECES_PER_TASK))
+        for value, filled in loads.items()
+        if filled > 1 / _HOT_KEYS_PER_TASK
+    }
 
 
 def join_matching_nulls(

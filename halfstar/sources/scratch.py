@@ -10,7 +10,7 @@ import contextvars
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -57,15 +57,23 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def store(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the table once and return a scan of the written rows, by default in the same session.
+def _written(spark: SparkSession, table: DataFrame, folder: str) -> DataFrame:
+    # Dictionary encoding is off because the size of the files decides what may be broadcast.
+    table.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
 
-    Dictionary encoding is off because the size of the files decides what may be broadcast.
-    """
+
+def store(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the table once and return a scan of the written rows, by default in the same session."""
     spark = spark or table.sparkSession
+    return _written(spark, table, new_folder(spark))
+
+
+def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
     folder = new_folder(spark)
-    table.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    with scope(spark):
+        return _written(spark, build(), folder)
 
 
 @contextlib.contextmanager
