@@ -8,7 +8,7 @@ library. Nothing is shuffled, and only the model is broadcast.
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from halfstar.llm.buffers import as_binary, as_lists, as_structs, byte_view, cuts, list_view, run_sums, text_cuts
+from halfstar.llm.buffers import (
+    as_binary,
+    as_lists,
+    as_structs,
+    byte_view,
+    cuts,
+    list_view,
+    release_memory,
+    run_sums,
+    text_cuts,
+)
 from halfstar.llm.documents import valid_text
 from halfstar.llm.piece_model import (
     BPE,
@@ -38,8 +48,9 @@ from halfstar.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_CHUNK_BYTES = 12 * 2**20
-_CHUNK_IDS = 4 * 2**20
+# Work arrays take some thirty times a chunk's size. Larger chunks would repeat fewer words.
+_CHUNK_BYTES = 2 * 2**20
+_CHUNK_IDS = 2**20
 
 
 def _normaliser(model: PieceModel) -> normalizers.Normalizer:
@@ -146,9 +157,16 @@ class BatchCodec:
         texts = pa.array(self._tokenizer.decode_batch(distinct, skip_special_tokens=False), pa.string())
         return pc.binary_join(as_lists(texts.take(words.indices), np.searchsorted(starts, bounds)), " ")
 
+    def encode_and_check(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``token_ids``, ``parity`` and ``round_trip``."""
+        ids, parity = self.encode(texts, verify=True).flatten()
+        return as_structs(token_ids=ids, parity=parity, round_trip=pc.equal(self.decode(ids), texts))
+
 
-def _codec(model_fields: dict, definition: str, threads: int) -> BatchCodec:
-    return BatchCodec(PieceModel(**model_fields), definition, threads)
+def _chunks(column: pa.Array) -> Iterator[slice]:
+    if pa.types.is_list(column.type):
+        return cuts(pc.list_value_length(column).fill_null(0).to_numpy(), _CHUNK_IDS)
+    return text_cuts(column, _CHUNK_BYTES)
 
 
 class PieceCodec:
@@ -167,42 +185,30 @@ class PieceCodec:
         No begin or end token is added, and their strings inside a text are ordinary text. Null and
         empty texts have no ids. Without ``verify``, parity is null.
         """
-        settings = self._settings
-
-        @F.arrow_udf("token_ids array<int>, parity boolean")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(*settings.value)
-            for texts in batches:
-                yield from (codec.encode(texts[rows], verify) for rows in text_cuts(texts, _CHUNK_BYTES))
-
-        return encode_pieces(valid_text(column))
+        encode = self._udf(lambda codec, texts: codec.encode(texts, verify), "token_ids array<int>, parity boolean")
+        return encode(valid_text(column))
 
     def decode(self, token_ids: Column) -> Column:
         """The text of a list of ids. Control, null and unassigned ids stand for nothing, and null is empty."""
-        settings = self._settings
-
-        @F.arrow_udf("string")
-        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(*settings.value)
-            for lists in batches:
-                sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-                yield from (codec.decode(lists[rows]) for rows in cuts(sizes, _CHUNK_IDS))
-
-        return decode_pieces(token_ids.cast("array<int>"))
+        return self._udf(BatchCodec.decode, "string")(token_ids.cast("array<int>"))
 
     def encode_and_check(self, column: str = "text") -> Column:
         """Like ``encode``, with ``round_trip`` as well: whether decoding gives the text back.
 
         It does not if the model normalises the text, or if the text holds the space marker itself.
         """
+        schema = "token_ids array<int>, parity boolean, round_trip boolean"
+        return self._udf(BatchCodec.encode_and_check, schema)(valid_text(column))
+
+    def _udf(self, convert: Callable[[BatchCodec, pa.Array], pa.Array], schema: str) -> Callable[[Column], Column]:
         settings = self._settings
 
-        @F.arrow_udf("token_ids array<int>, parity boolean, round_trip boolean")
-        def check_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(*settings.value)
-            for texts in batches:
-                for rows in text_cuts(texts, _CHUNK_BYTES):
-                    ids, parity = codec.encode(texts[rows], verify=True).flatten()
-                    yield as_structs(token_ids=ids, parity=parity, round_trip=pc.equal(codec.decode(ids), texts[rows]))
+        @F.arrow_udf(schema)
+        def piece_codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model_fields, definition, threads = settings.value
+            codec = BatchCodec(PieceModel(**model_fields), definition, threads)
+            for batch in batches:
+                yield from (convert(codec, batch[rows]) for rows in _chunks(batch))
+                release_memory()
 
-        return check_pieces(valid_text(column))
+        return piece_codec

@@ -25,7 +25,7 @@ ID_LISTS = pa.list_(pa.int32())
 Encoder = Callable[[list[str]], list[list[int]]]
 
 # A call into a tokenizer costs about as much as a word does, so words are handed over in lines.
-_WORDS_PER_LINE = 32
+_WORDS_PER_LINE = 64
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.buffers import run_sums, text_cuts
+from halfstar.llm.buffers import release_memory, run_sums, text_cuts
 from halfstar.llm.documents import text_bytes, valid_text
 from halfstar.llm.piece_model import MARKER, NORMAL, USER_DEFINED, PieceModel, encode_pre_tokens, pre_tokens
 from halfstar.runtime import ship_with_tasks
@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 
 CONTEXT_TOKENS = 4096
 
-_CHUNK_BYTES = 12 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 
 
 def whole_tokens(model: PieceModel) -> list[str]:
@@ -70,6 +70,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = CONTEXT_TOKENS)
         counter = TokenCounter(PieceModel(**model_fields), proven)
         for texts in batches:
             yield from (counter.count(texts[rows]) for rows in text_cuts(texts, _CHUNK_BYTES))
+            release_memory()
 
     sized = docs.select("doc_id", F.length(text_bytes()).cast("long").alias("n_bytes"), valid_text().alias("text"))
     counted = sized.select("doc_id", "n_bytes", token_count("text").alias("n_tokens"))
