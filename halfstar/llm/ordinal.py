@@ -80,12 +80,14 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 def fit_ordinal(features: SparseRows, grades: np.ndarray, n_grades: int, penalty: float) -> OrdinalModel:
     """The most likely model under a ridge ``penalty``. Grades run from 0 to ``n_grades - 1``.
 
-    Every grade is credited with a tenth of a row without features, so thresholds stay finite and in
-    order even for grades that do not occur.
+    Rows without features are pooled into one per grade. Each pool is credited with a tenth of a row
+    more, so thresholds stay finite and in order even for grades that do not occur.
     """
-    n_rows, n_features = features.shape
-    grades = np.append(grades, np.arange(n_grades))
-    credit = np.append(np.ones(n_rows), np.full(n_grades, 0.1))
+    filled, rows = np.unique(features.rows, return_inverse=True)
+    n_rows, n_features = len(filled), features.shape[1]
+    features = SparseRows(rows, features.columns, features.values, (n_rows, n_features))
+    credit = np.append(np.ones(n_rows), np.bincount(np.delete(grades, filled), minlength=n_grades) + 0.1)
+    grades = np.append(grades[filled], np.arange(n_grades))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bounds = point[:n_features], np.concatenate([[-np.inf], point[n_features:], [np.inf]])
