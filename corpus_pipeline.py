@@ -15,7 +15,7 @@ from halfstar.llm.documents import unused_name
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.piece_codec import PieceCodec
 from halfstar.llm.repeats import remove_repeats
-from halfstar.llm.tables import read_corpus_table, tokenizer_file
+from halfstar.llm.tables import prefer_small_batches, read_corpus_table, tokenizer_file
 from halfstar.llm.toxicity import ToxicityTrainer
 from halfstar.sources.scratch import store_result
 
@@ -25,27 +25,32 @@ PASSAGE_BYTES = 240
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the folder's labelled documents calls toxic. Null and empty texts stay."""
+    prefer_small_batches(spark)
     labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return ToxicityTrainer().fit_flags(*labelled).remove(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at a similarity of 0.8. Texts without words all stay."""
+    prefer_small_batches(spark)
     return NearDuplicates().remove(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, and drop the documents that had nothing else."""
+    prefer_small_batches(spark)
     return remove_repeats(docs, PASSAGE_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Texts without words stay."""
+    prefer_small_batches(spark)
     return Benchmark(read_corpus_table(spark, sf_dir, "benchmark")).remove(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``parity``, replacing any columns so named. A null text has no tokens."""
+    prefer_small_batches(spark)
     name = unused_name(docs, "encoded")
     encoded = docs.withColumn(name, PieceCodec(spark, tokenizer_file()).encode())
     ids, parity = F.col(name)["token_ids"], F.col(name)["parity"]

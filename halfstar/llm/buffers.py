@@ -98,7 +98,9 @@ def text_cuts(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes of ``text``, which bounds a task's work arrays."""
-    return (batch[rows] for batch in batches for rows in text_cuts(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_cuts(batch["text"], limit))
+    release_memory()
 
 
 def release_memory() -> None:

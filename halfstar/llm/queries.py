@@ -10,7 +10,7 @@ from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.neighbours import PermutationIndex
 from halfstar.llm.piece_codec import PieceCodec
 from halfstar.llm.repeats import find_repeats
-from halfstar.llm.tables import read_corpus_table, tokenizer_file
+from halfstar.llm.tables import prefer_small_batches, read_corpus_table, tokenizer_file
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.toxicity import ToxicityTrainer
 from halfstar.llm.warc import read_records, write_archives
@@ -18,9 +18,14 @@ from halfstar.llm.warc_members import normalise_archives
 from halfstar.sources.scratch import new_folder, scope
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_corpus_table(spark, data_dir, "documents")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, whether sentencepiece agrees, and whether they decode to the text."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     encoded = docs.select("doc_id", PieceCodec(spark, tokenizer_file()).encode_and_check().alias("encoded"))
     return encoded.select("doc_id", F.size("encoded.token_ids").cast("long").alias("n_tokens"), "encoded.*")
 
@@ -37,7 +42,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
-    return NearDuplicates(percent=85).groups(read_corpus_table(spark, data_dir, "documents"))
+    return NearDuplicates(percent=85).groups(_documents(spark, data_dir))
 
 
 def _listed(values: Column) -> Column:
@@ -48,7 +53,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence labels and best match score, and where the base phrases stand in it."""
     index = LicenseIndex()
     base_numbers = [index.templates.index(phrase) for phrase in BASE_PHRASES]
-    scanned = index.scan(read_corpus_table(spark, data_dir, "documents"))
+    scanned = index.scan(_documents(spark, data_dir))
     return scanned.withColumn("base", F.filter("matches", lambda match: match["template"].isin(base_numbers))).select(
         "doc_id",
         "n_words",
@@ -63,13 +68,13 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected severity, from 0 to 3, under a model fitted on the labelled ones."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     return ToxicityTrainer().fit_flags(docs, read_corpus_table(spark, data_dir, "labels")).score(docs)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeats of 400 bytes or more, and a digest of what is left."""
-    return find_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    return find_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -80,7 +85,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and whether it overflows a context of 4,096."""
-    return count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file())
+    return count_tokens(_documents(spark, data_dir), tokenizer_file())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +97,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat benchmark items, which items, and whether it is contaminated."""
     benchmark = Benchmark(read_corpus_table(spark, data_dir, "benchmark"))
-    return benchmark.overlaps(read_corpus_table(spark, data_dir, "documents")).select(
+    return benchmark.overlaps(_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "n_hit",

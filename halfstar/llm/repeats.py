@@ -31,7 +31,7 @@ BATCHES = 3
 # Matches are compared in groups of a task's fair share, within these bounds. Seeds with more are split.
 GROUP_MATCHES = (256, 16_384)
 
-_CONTEXT_BYTES = 2 * 2**20
+_CONTEXT_BYTES = 2**19
 _PLACES = f"places array<struct<doc: {ROW_KEY_TYPE}, start: int>>"
 _CONTEXTS = f"seed bigint, pieces bigint, before int, context binary, {_PLACES}"
 _FINDINGS = f"{_PLACES}, low int, high int, witnesses array<struct<skip: int, digest: binary>>"

@@ -44,7 +44,7 @@ _MATCHES = f"seed bigint, {_PLACE}"
 
 _PREFIX_BYTES = 48
 _SAMPLED_BYTES = 2**18
-_SORTED_SUFFIXES = 2**18
+_SORTED_SUFFIXES = 2**17
 
 
 def _sample(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder, and where tokenizer files are found."""
+"""The corpus tables of a data folder, how they are handed to Python, and where tokenizer files are found."""
 
 import os
 
@@ -8,12 +8,23 @@ from halfstar.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python about 4 MB at a time from now on, unless the session has its own setting.
+
+    The JVM and the worker each hold a batch several times over outside the heap, and with long
+    texts Spark's default of 64 MiB is reached.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "4000k"))
+
+
 def tokenizer_file(name: str = PIECE_MODEL, folder: str | None = None) -> str:
     """The path of a tokenizer file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -26,7 +26,7 @@ from halfstar.sources.scratch import scope, store
 ship_with_tasks(__name__)
 
 _CHUNK_BYTES = 2**20
-_COUNTED_BYTES = 8 * 2**20
+_COUNTED_BYTES = 4 * 2**20
 
 # Chance gives a word a G statistic above this about once in a million times.
 _LEAST_EVIDENCE = 24.0
