@@ -4,13 +4,13 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from halfstar.runtime import fits_broadcast, shuffle_partitions
+from halfstar.runtime import fits_broadcast, plan_hash, shuffle_partitions
 
 # The sample only decides how a join is laid out, never what it returns.
 _CENSUS_FRACTION = 0.01
@@ -21,15 +21,26 @@ _HOT_KEYS_PER_TASK = 4
 _PIECES_PER_TASK = 8
 
 
+@lru_cache(maxsize=256)
+def _censuses(plan: int) -> dict[int, dict[int | None, int]]:
+    """The hot keys found so far for a plan, by number of tasks. A stale entry can only unbalance a join."""
+    return {}
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     """The ids, null included, that would overload a task, each with the number of pieces to cut it into.
 
-    By their definition there are at most four such ids per task.
+    By their definition there are at most four such ids per task. Asking again about the same rows costs no scan.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key).sample(_CENSUS_FRACTION, seed=0).rollup(key).agg(
-        F.grouping(key).alias("is_total"), F.count("*").alias("n")
-    )
+    tasks, known = shuffle_partitions(rows.sparkSession), _censuses(plan_hash(rows.select(key)))
+    if tasks not in known:
+        known[tasks] = _take_census(rows, key, tasks)
+    return known[tasks]
+
+
+def _take_census(rows: DataFrame, key: str, tasks: int) -> dict[int | None, int]:
+    sample = rows.select(key).sample(_CENSUS_FRACTION, seed=0)
+    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(1 + _HOT_KEYS_PER_TASK * tasks).collect()
     loads = {value: n * tasks / largest[0].n for value, _, n in largest[1:] if n >= _LEAST_SAMPLED_ROWS}
     return {

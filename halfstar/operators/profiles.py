@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import AGE
 from halfstar.functions.numbers import shrink
 from halfstar.operators.features import totals_by_movie_and_year
-from halfstar.operators.joins import stack
+from halfstar.operators.joins import lookup, stack
 from halfstar.operators.smoothing import with_trend
+from halfstar.sources.scratch import store
 
 # The report's conventions: how long an axis label may be, and how far the age chart is lifted.
 LABEL_LENGTH = 25
@@ -57,12 +58,16 @@ def summarise(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _of_movies(ratings: DataFrame, chosen: DataFrame) -> DataFrame:
+    return lookup(ratings, store(chosen.select("movie_id")), "movie_id", "left_semi")
+
+
 def ranked_titles(ratings: DataFrame, chosen: DataFrame, by: str) -> DataFrame:
     """Per chosen title: ``n``, ``avg_rating``, and its ``place`` in ascending order of one of the two.
 
     Movies that share a title are pooled. Only the bars of one chart are numbered in a single task.
     """
-    totals = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    totals = _of_movies(ratings, chosen).groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     means = totals.join(chosen, "movie_id").groupBy("title").agg(*_count_and_mean())
     return means.withColumn("place", F.row_number().over(Window.orderBy(by, "title")))
 
@@ -81,7 +86,7 @@ def age_profile(ratings: DataFrame, movies: DataFrame, offset: float = AGE_CHART
 
 def title_age_profile(ratings: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per chosen title and age bucket: ``n``, the mean rating, and the mean ``mu`` of all ratings."""
-    totals = totals_by_movie_and_year(ratings, chosen).where("listed")
+    totals = totals_by_movie_and_year(_of_movies(ratings, chosen), chosen)
     return totals.groupBy("title", AGE).agg(*_count_and_mean()).withColumn("mu", overall_mean(ratings))
 
 

@@ -23,6 +23,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def plan_hash(table: DataFrame) -> int:
+    """A number that tables computed in the same way have in common."""
+    return table._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def tasks_for(table: DataFrame) -> int:
     """Tasks for costly work on a table: one per core or per few megabytes, up to the session's number."""
     spark = table.sparkSession
