@@ -39,11 +39,11 @@ def test_factors_beat_the_biases_and_leave_strangers_alone(spark, medium_data, t
     assert np.isfinite(rows.pred).all() and rmse_ratio(rows) <= 0.98
 
 
-def test_factors_still_beat_the_biases_when_hot_movies_are_learnt_in_pieces(spark, medium_data):
-    data = Dataset(spark, medium_data)
-    model = learn_factors(data.plain_training, ratings_per_piece=500)
-    assert model.movies.count() == data.plain_training.movie_totals.count()
-    assert rmse_ratio(model.predict(data.holdout).toPandas()) <= 0.98
+def test_factors_do_not_depend_on_the_size_of_the_pieces(spark, small_data):
+    data = Dataset(spark, small_data)
+    whole, pieces = (learn_factors(data.plain_training, iterations=2, ratings_per_piece=size) for size in (10**9, 7))
+    assert pieces.movies.count() == data.plain_training.movie_totals.count()
+    assert_same_rows(pieces.predict(data.holdout), whole.predict(data.holdout))
 
 
 def test_interactions_do_no_worse_than_adding_up(spark, medium_data):
