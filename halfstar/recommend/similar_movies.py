@@ -2,8 +2,9 @@
 
 The cosines are the sparse product of the user-by-movie matrix with itself, taken tile by tile.
 Movies are hashed into blocks, and a rating goes to the tile of two blocks only if its user has
-rated in both. A task multiplies its tile in bounded steps and hands on just each movie's best few,
-so the pairs of a user's movies are never written out as rows.
+rated in both. A task multiplies its tile in bounded steps and hands on just each movie's best few.
+A user's ratings are shuffled once per block that they have rated in. That saves most for heavy
+users; for one whose ratings all lie in different blocks, it comes to a row per ordered pair.
 
 Much rated movies have blocks of their own. Tiles between two such blocks are cut further by user,
 and Spark adds up their partial sums, so no task has to hold all raters of a movie.
@@ -150,18 +151,22 @@ class _Tiling:
         return F.pmod(F.xxhash64("user_id"), F.least(*(pieces[F.col(end) - self.blocks] for end in ("low", "high"))))
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
+def _tiles(entries: DataFrame, tasks: int) -> DataFrame:
     """A user's ratings in one block, once for every block they have rated in, under the tile's two blocks.
 
     However much a user has rated, a row holds no more than a block, and they have one row per block.
+    Those rows are spread over the tasks before they are copied. A lone rating has no pair in its own block.
     """
     ratings = F.collect_list(F.struct("movie_id", "value")).alias("ratings")
     by_block = entries.repartition("user_id", "block").groupBy("user_id", "block").agg(ratings)
     segments = store(by_block.select("user_id", "block", "ratings.movie_id", "ratings.value"))
-    blocks = segments.groupBy("user_id").agg(F.collect_list("block").alias("blocks"))
+    blocks = store(segments.groupBy("user_id").agg(F.collect_list("block").alias("blocks")))
+    places = blocks.withColumn("block", F.explode("blocks"))
     return (
-        segments.join(blocks, "user_id")
+        segments.repartition(tasks, "user_id", "block")
+        .join(places, ["user_id", "block"])
         .withColumn("other", F.explode("blocks"))
+        .where((F.col("other") != F.col("block")) | (F.size("movie_id") > 1))
         .select(*segments.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
@@ -188,7 +193,7 @@ def most_similar(
     entries = lookup(residuals, movies, "movie_id", "inner").select(
         *PAIR, (F.col("residual") / F.col("length")).alias("value"), tiling.block().alias("block")
     )
-    tiles = _tiles(entries)
+    tiles = _tiles(entries, tasks)
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         found, backlog = [], 0
@@ -201,8 +206,7 @@ def most_similar(
         return pa.table(_Overlaps.joined(found).best(k)._asdict())
 
     def sums_in_piece(piece: pa.Table) -> pa.Table:
-        sums = _Overlaps.joined(list(_multiply(piece, 1)))
-        return pa.table(_Overlaps.joined([sums, sums.mirrored()])._asdict())
+        return pa.table(_Overlaps.joined(list(_multiply(piece, 1)))._asdict())
 
     both_popular = F.col("low") >= tiling.blocks
     ordinary = tiles.where(~both_popular).repartition(tasks, "low", "high")
@@ -217,7 +221,8 @@ def most_similar(
             .groupBy("movie_id", "other_movie_id")
             .agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity"))
         )
-        overlaps = stack(overlaps, among_popular)
+        both_ways = "stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, other_movie_id)"
+        overlaps = stack(overlaps, among_popular.selectExpr(both_ways, "n_common", "similarity"))
 
     candidates = overlaps.where((F.col("n_common") >= least_common) & (F.round("similarity", RANKING_DECIMALS) > 0))
     ranked = top_per_group(candidates, ["movie_id"], [best_first("similarity"), "other_movie_id"], k)

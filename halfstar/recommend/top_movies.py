@@ -6,7 +6,9 @@ user's greatest genre bias. So the catalogue is read in order of appeal, and a u
 nothing further down could still enter their list (Fagin's threshold algorithm). The result is exact.
 
 One broadcast page of the most appealing movies settles nearly everyone. Each remaining user is then
-joined with just those bands of appeal that could still matter to them.
+joined with just those bands of appeal that could still matter to them. Movies with the same genres
+rank alike for everyone, so a user also skips those that have more such movies ahead of them than
+the user has rated. That keeps a user's share of the work from growing with the catalogue.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.arrow import list_entries
@@ -24,7 +26,7 @@ from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_
 from halfstar.model.biases import BiasModel, Penalties
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import join_matching_nulls, lookup, stack
+from halfstar.operators.joins import join_matching_nulls, lookup, lookup_by_values, stack
 from halfstar.operators.ranks import top_per_group
 from halfstar.operators.tiles import TILE, in_tiles
 from halfstar.runtime import ship_with_tasks, tasks_for
@@ -37,6 +39,11 @@ PAGE_SIZE = 4096
 # Appeal is a sum of three bounded terms, so there are fewer than a few thousand bands.
 _BANDS_PER_STAR = 16
 
+# Tier t holds the movies that can only enter the list of a user with at least 8 ** (t - 1) ratings.
+_TIER_BITS = 3
+_TIERS = 32
+_LEVELS_PER_STAR = 4096
+
 _FIRST_STEP = 64
 _CELLS_PER_STEP = 1_000_000
 _BY_APPEAL = [("appeal", "descending")]
@@ -135,16 +142,34 @@ def _picks_from_first_page(users: DataFrame, ratings: DataFrame, page: DataFrame
     return spread.join(seen, "user_id", "left").mapInArrow(read, _PICKS)
 
 
+def _tier(ratings: Column) -> Column:
+    return F.when(ratings > 0, F.ceil(F.length(F.bin(ratings)) / _TIER_BITS)).otherwise(0)
+
+
+def _with_tiers(catalogue: DataFrame, k: int) -> DataFrame:
+    """Add each movie's ``tier``, from how many movies of the same genres have a clearly greater appeal."""
+    levelled = catalogue.withColumns({"kind": F.sort_array("genres"), "level": F.floor(F.col("appeal") * _LEVELS_PER_STAR)})
+    clearly_above = Window.partitionBy("kind").orderBy(F.desc("level")).rangeBetween(Window.unboundedPreceding, -2)
+    tier = _tier(F.sum("count").over(clearly_above) - k + 1)
+    tiers = levelled.groupBy("kind", "level").count().select("kind", "level", tier.alias("tier"))
+    return store(lookup_by_values(levelled, store(tiers), ["kind", "level"]).drop("kind", "level"))
+
+
 def _picks_from_bands(users: DataFrame, ratings: DataFrame, movies: DataFrame, k: int, page_size: int) -> DataFrame:
     """The users' picks from every page of the bands at or above their ``least_appeal``."""
-    bands = movies.withColumn("cell", F.floor(F.col("appeal") * _BANDS_PER_STAR))
-    lowest, highest = bands.agg(F.min("cell"), F.max("cell")).first()
+    band = F.floor(F.col("appeal") * _BANDS_PER_STAR)
+    lowest, highest = movies.agg(F.min(band), F.max(band)).first()
     first_band = F.greatest(F.floor(F.col("least_appeal") * _BANDS_PER_STAR), F.lit(lowest))
-    readers = users.where(first_band <= highest).withColumn("cell", F.explode(F.sequence(first_band, F.lit(highest))))
-    readers, pages = in_tiles(readers, bands, PAIR, page_size)
+    own_ratings = store(lookup(ratings, users.select("user_id"), "user_id", "left_semi"))
+    readers = (
+        store(users.where(first_band <= highest).join(own_ratings.groupBy("user_id").count(), "user_id", "left"))
+        .withColumn("band", F.explode(F.sequence(first_band, F.lit(highest))))
+        .withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("count")))))
+        .withColumn("cell", F.col("band") * _TIERS + F.col("tier"))
+    )
+    readers, pages = in_tiles(readers, movies.withColumn("cell", band * _TIERS + F.col("tier")), PAIR, page_size)
 
     page_of_movie = store(pages.where(F.col("row") == 0).select("movie_id", "cell", "column"))
-    own_ratings = store(lookup(ratings, users.select("user_id"), "user_id", "left_semi"))
     on_pages = lookup(own_ratings, page_of_movie, "movie_id", "inner")
     seen = on_pages.groupBy("user_id", "cell", "column").agg(F.collect_list("movie_id").alias("seen"))
 
@@ -190,7 +215,7 @@ def best_unseen(
     # Null for a user whose list is not full yet, who therefore reads every band.
     least_appeal = F.get("preds", k - 1) - F.col("ceiling") - 2 * 10.0**-RANKING_DECIMALS
     remaining = store(users.join(unfinished, "user_id").select(*users.columns, least_appeal.alias("least_appeal")))
-    unread = catalogue.join(F.broadcast(page), "movie_id", "left_anti")
+    unread = _with_tiers(catalogue, k).join(F.broadcast(page), "movie_id", "left_anti")
     candidates = _as_rows(stack(unfinished, _picks_from_bands(remaining, ratings, unread, k, page_size)))
     settled_later = top_per_group(candidates, ["user_id"], [best_first("pred"), "movie_id"], k)
     return stack(_as_rows(picks.where("done")), settled_later)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import fitting_sql, recommendations, recommendations_sql
 from halfstar.plans.dataset import Dataset
+from halfstar.recommend import similar_users
 from halfstar.recommend.similar_movies import most_similar, residual_ratings
 from halfstar.recommend.similar_users import taste_neighbours
 from halfstar.recommend.tastes import segment_users
@@ -34,6 +35,15 @@ def test_recommendations_are_the_same_over_many_pages(spark, awkward_data, page_
     assert_same_rows(best_unseen(data.model, data.clean, data.movies, 2021, page_size=page_size), expected)
 
 
+def test_users_who_have_seen_the_best_of_a_genre_are_served_from_further_down(spark, tmp_path):
+    movies = [(movie_id, None, "Spy" if movie_id % 4 else "Farce") for movie_id in range(150)]
+    seen = {user_id: range(150 - user_id**2, 150) for user_id in range(1, 13)}
+    ratings = [(user_id, n, 0.5 + n / 34, 0) for user_id, movie_ids in seen.items() for n in movie_ids]
+    data = Dataset(spark, write_data_folder(tmp_path, movies=movies, ratings=ratings))
+    expected = connect(data.data_dir).sql(recommendations_sql.RECOMMEND_UNSEEN_MOVIES).to_arrow_table()
+    assert_same_rows(best_unseen(data.model, data.clean, data.movies, 2021, page_size=5), expected)
+
+
 def test_tied_movies_come_by_id_and_a_user_may_have_few_left(spark, tmp_path):
     movies = [(movie_id, None, "Spy") for movie_id in range(200, 0, -1)]
     seen = {1: range(1, 201), 2: range(1, 199), 3: [2]}
@@ -58,8 +68,9 @@ def test_two_users_who_rate_everything_do_not_make_the_work_quadratic(spark):
     assert_same_rows(most_similar(store(residuals)), twins)
 
 
-@pytest.mark.parametrize("users_per_cell", [None, 4], ids=["default", "many cells"])
-def test_taste_neighbours_have_true_cosines_and_are_mostly_the_best(spark, medium_data, users_per_cell):
+@pytest.mark.parametrize("users_per_cell", [None, 4], ids=["default", "two levels"])
+def test_taste_neighbours_have_true_cosines_and_are_mostly_the_best(spark, medium_data, monkeypatch, users_per_cell):
+    monkeypatch.setattr(similar_users, "BROADCAST_PIVOTS", 50)
     if users_per_cell is None:
         found = recommendations.approx_taste_neighbours(spark, medium_data)
     else:
