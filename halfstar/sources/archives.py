@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.cleaning import latest_catalogue
-from halfstar.operators.joins import stack
+from halfstar.operators.joins import lookup, stack
 from halfstar.runtime import micro_batch_bytes, ship_with_tasks, tasks_for
+from halfstar.sources import files
 from halfstar.sources.delimited import is_rating_line, malformed_rating_lines, parse_movie_lines, parse_rating_lines
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
@@ -32,6 +33,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 _BLOCK_BYTES = 256 * 1024
 _BLOCKS_PER_BATCH = 128
+_LONGEST_LINE = 256 * 2**20
 _BLOCKS = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -62,8 +64,9 @@ def archive_file_name(archive_id: int) -> str:
 
 
 def _archive_id(path: Column) -> Column:
-    """The number that ends a file's name, as in 'delivery-000703.zip'; failing that, a hash of the name."""
-    number = F.regexp_extract(path, r"(?i)((?<==)-[0-9]+|[0-9]+)\.zip\z", 1).try_cast("long")
+    """The number or date that ends a file's name, as in 'delivery-000703.zip'; failing that, a hash of the name."""
+    undashed = F.regexp_replace(path, r"(?i)([0-9]{4})-([0-9]{2})-([0-9]{2}\.zip)\z", "$1$2$3")
+    number = F.regexp_extract(undashed, r"(?i)((?<==)-[0-9]+|[0-9]+)\.zip\z", 1).try_cast("long")
     return F.coalesce(number, F.xxhash64(F.substring_index(path, "/", -1)))
 
 
@@ -73,17 +76,30 @@ def _as_archives(zip_files: DataFrame) -> DataFrame:
     return zip_files.select(_archive_id(F.col("path")).alias("archive_id"), file_name.alias("file_name"), "content")
 
 
-def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder as an archive. Spark reads binary files of up to 2 GiB.
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
+
+
+def _skipped_by(scanned: DataFrame) -> DataFrame:
+    """A scan skips files of no bytes. These are they, from its listing, so that they can be reported as unreadable."""
+    names = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    listed = _as_archives(files.listing(scanned).select(names.alias("path"), F.lit(b"").alias("content")))
+    return listed.join(_as_archives(scanned).select("file_name"), "file_name", "left_anti")
+
 
-    A scan skips files of no bytes, so those are added from the listing to be reported as unreadable.
-    """
-    scanned = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
-    listed = small_table(spark, [(uri,) for uri in scanned.inputFiles()], "uri string")
-    listed_names = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    blanks = _as_archives(listed.select(listed_names.alias("path"), F.lit(b"").alias("content")))
-    archives = _as_archives(scanned)
-    return archives.unionByName(blanks.join(archives.select("file_name"), "file_name", "left_anti"))
+def empty_zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files of no bytes as archives."""
+    return _skipped_by(_scan(spark, folder))
+
+
+def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a folder as an archive, of up to 2 GiB. Files whose names give the same id are refused."""
+    scanned = _scan(spark, folder)
+    archives = _as_archives(scanned).unionByName(_skipped_by(scanned))
+    names = archives.groupBy("archive_id").agg(F.count("*").alias("n"), F.min("file_name"), F.max("file_name"))
+    if clash := names.where(F.col("n") > 1).drop("n").first():
+        raise ValueError("archive {} would be both {} and {}; give each file a number of its own".format(*clash))
+    return archives
 
 
 def stream_zip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,32 +108,34 @@ def stream_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_archives(reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).load(folder))
 
 
-def _open_checked(content: bytes) -> zipfile.ZipFile:
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in archive.infolist():
-        with archive.open(entry) as member:
-            while member.read(_BLOCK_BYTES):
-                pass
-    return archive
+def _line_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
+    first_line = 1
+    with archive.open(entry) as member:
+        while block := member.read(_BLOCK_BYTES) + member.readline(_LONGEST_LINE):
+            if len(block) == _BLOCK_BYTES + _LONGEST_LINE:
+                raise ValueError(f"{entry.filename} has a line of more than {_LONGEST_LINE} bytes")
+            text = block.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
+            yield {"first_line": first_line, "text": text}
+            first_line += text.count("\n") + 1
 
 
 def _blocks_of(archive_id: int, content: bytes) -> Iterator[dict]:
-    """One row with the archive's status, then one per block of lines. A damaged archive gives no line."""
+    """One row per block of lines, then one with the archive's status. Every member is inflated and checked once."""
     try:
-        archive = _open_checked(content)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        missing = {RATINGS_MEMBER, MOVIES_MEMBER}
+        for entry in archive.infolist():
+            if (name := entry.filename.rpartition("/")[2]) in missing:
+                missing.remove(name)
+                yield from ({"archive_id": archive_id, "member": name, **block} for block in _line_blocks(archive, entry))
+            else:
+                with archive.open(entry) as member:
+                    while member.read(_BLOCK_BYTES):
+                        pass
     except _ZIP_ERRORS as error:
         yield {"archive_id": archive_id, "status": "unreadable", "reason": str(error) or type(error).__name__}
-        return
-    first_named = {entry.filename.rpartition("/")[2]: entry for entry in reversed(archive.infolist())}
-    present = [name for name in (RATINGS_MEMBER, MOVIES_MEMBER) if name in first_named]
-    yield {"archive_id": archive_id, "status": "ok" if len(present) == 2 else "incomplete"}
-    for name in present:
-        first_line = 1
-        with archive.open(first_named[name]) as member:
-            while block := member.read(_BLOCK_BYTES) + member.readline():
-                text = block.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
-                yield {"archive_id": archive_id, "member": name, "first_line": first_line, "text": text}
-                first_line += text.count("\n") + 1
+    else:
+        yield {"archive_id": archive_id, "status": "incomplete" if missing else "ok"}
 
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +157,13 @@ class UnpackedArchives:
         tasks = tasks_for(archives)
         blocks = archives.select("archive_id", "content").coalesce(tasks).mapInArrow(_unzip, from_arrow_schema(_BLOCKS))
         self._blocks = store(blocks.repartition(tasks, "archive_id", "first_line"))
+        # Damage may show only after some lines have been handed on.
+        self._unreadable = store(self._blocks.where(F.col("status") == "unreadable").select("archive_id", "reason"))
 
     def lines(self, member: str) -> DataFrame:
         """``archive_id``, ``line_no`` from 1, and ``line`` for every line of one member."""
-        lines = self._blocks.where(F.col("member") == member).select(
+        blocks = self._blocks.where(F.col("member") == member)
+        lines = lookup(blocks, self._unreadable.select("archive_id"), "archive_id", "left_anti").select(
             "archive_id", "first_line", F.posexplode(F.split("text", "\n")).alias("offset", "line")
         )
         return lines.select("archive_id", (F.col("first_line") + F.col("offset")).alias("line_no"), "line")
@@ -161,8 +182,7 @@ class UnpackedArchives:
 
     def rejects(self) -> DataFrame:
         """The malformed rating lines and, without a line, the unreadable archives, with the ``reason``."""
-        unreadable = self._blocks.where(F.col("status") == "unreadable").select("archive_id", "reason")
-        return stack(malformed_rating_lines(self.lines(RATINGS_MEMBER)), unreadable)
+        return stack(malformed_rating_lines(self.lines(RATINGS_MEMBER)), self._unreadable)
 
     def ledger(self) -> DataFrame:
         """Per archive: its ``status`` and how many lines were accepted, rejected and in its catalogue."""

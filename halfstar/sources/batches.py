@@ -1,5 +1,6 @@
 """Parquet tables that change batch by batch. A batch number is applied at most once."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,9 @@ class AppendTable:
         """Add the rows of a batch, unless that batch is already there."""
         self.batches.write(batch, rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return _scan(self.spark, [self.batches.folder(n) for n in self.batches.numbers()], self.schema)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of all finished batches, or of those before a given one."""
+        return _scan(self.spark, [self.batches.folder(n) for n in self.batches.numbers() if n < before], self.schema)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one finished batch."""
@@ -42,7 +43,7 @@ class AppendTable:
 
 
 class ReplacedTable:
-    """A table that every batch writes anew. Readers see the last finished version."""
+    """A table that every batch writes anew. Readers see the last version; the one before is kept for slow ones."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -52,6 +53,7 @@ class ReplacedTable:
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the table's content, unless that batch has been written before."""
         self.versions.write(batch, rows)
+        self.versions.expire(self.versions.numbers()[:-2])
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -64,6 +66,7 @@ class UpsertTable:
     ``merge`` combines the rows that share the non-null ``keys``, and must not care how they were
     batched. A batch costs only its own size: it is stored beside the base and merged when the table
     is read. A new base is written once the batches have grown large next to the old one.
+    What the previous base replaced then expires, apart from the first base.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge: Transform):
@@ -88,6 +91,9 @@ class UpsertTable:
         base, *pending = (files.extent(self.spark, folder)["bytes"] for folder in self._live_folders())
         if sum(pending) >= _REBASE_SHARE * base or len(pending) >= _REBASE_BATCHES:
             self.bases.write(batch, self.read())
+            *old_bases, previous, _ = self.bases.numbers()
+            self.bases.expire(old_bases[1:])
+            self.batches.expire(number for number in self.batches.numbers() if number <= previous)
 
     def read(self) -> DataFrame:
         """The current rows. While the batches are small, only the rows that they touch are shuffled."""

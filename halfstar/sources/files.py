@@ -3,7 +3,8 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -50,6 +51,20 @@ def extent(spark: SparkSession, path: str) -> dict[str, int]:
     return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
+def fingerprint(spark: SparkSession, path: str) -> dict[str, int | None]:
+    """The ``extent``, with a digest of the files' names, sizes and modification times. No file is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    digest = listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return extent(spark, path) | {"digest": digest}
+
+
+def listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a scan, empty ones too. The list stays in the JVM, which holds it anyway."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING()).toDF(), spark).toDF("uri")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` a name that is not taken yet."""
     system, location = locate(spark, target)

@@ -8,7 +8,7 @@ system on which renaming is atomic.
 import contextlib
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import Any
 
@@ -53,11 +53,11 @@ class OutputFolder:
         record = files.join(path, "_job.json")
         earlier = files.read_json(spark, record) if files.exists(spark, record) else None
 
-        def extent(source: str) -> dict[str, int] | None:
+        def fingerprint(source: str) -> dict[str, int | None] | None:
             cleared_away = earlier is not None and not files.exists(spark, source)
-            return earlier["inputs"].get(source) if cleared_away else files.extent(spark, source)
+            return earlier["inputs"].get(source) if cleared_away else files.fingerprint(spark, source)
 
-        job = {"inputs": {source: extent(source) for source in map(str, inputs)}, "settings": settings}
+        job = {"inputs": {source: fingerprint(source) for source in map(str, inputs)}, "settings": settings}
         if earlier is None:
             with publishing(spark, record) as draft:
                 files.write_json(spark, draft, job)
@@ -84,6 +84,7 @@ class NumberedFolders:
         self.spark = spark
         self.path = path
         self.prefix = f"{prefix}-"
+        self._written: set[int] = set()
 
     def numbers(self) -> list[int]:
         """The numbers of the finished subfolders, in ascending order."""
@@ -110,3 +111,11 @@ class NumberedFolders:
         """Publish a table under a number. Writing the same number again changes nothing."""
         if not self.has(number):
             publish(table, self.folder(number))
+            self._written.add(number)
+
+    def expire(self, numbers: Iterable[int]) -> None:
+        """Remove those of these subfolders that this object wrote. What an earlier run left is never touched."""
+        for number in self._written.intersection(numbers):
+            system, location = files.locate(self.spark, self.folder(number))
+            system.delete(location, True)
+            self._written.remove(number)

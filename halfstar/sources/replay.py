@@ -50,6 +50,13 @@ def as_text_files(lines: DataFrame) -> str:
     return folder
 
 
+def as_plain_files(lines: DataFrame) -> str:
+    """Write nothing but the lines, to text files whose names keep their order, and return the new shared folder."""
+    folder = scratch.new_folder(lines.sparkSession)
+    lines.orderBy("line_id").select("line").write.text(folder)
+    return folder
+
+
 def batch_ends(table: DataFrame, by: str, batches: int = BATCHES) -> list[int]:
     """Values of ``by`` that cut the table into batches of about equal size."""
     shares = [i / batches for i in range(1, batches)]

@@ -77,6 +77,17 @@ def test_any_id_survives_the_way_through_a_folder(spark):
     assert {row.archive_id: bytes(row.content) for row in archives.collect()} == contents
 
 
+def test_date_named_files_come_in_order_and_clashing_names_are_refused(spark, tmp_path):
+    (source := tmp_path / "in").mkdir()
+    for day in ("2021-01-05", "2021-02-05"):
+        (source / f"{day}.zip").write_bytes(zipped([("ratings.dat", "1::2::3::4"), ("movies.dat", f"2::{day}::A")]))
+    ratings = ingest.load_archives(spark, str(source), str(tmp_path / "out"))
+    assert rows_of(ratings.select("archive_id", "title")) == [(20210105, "2021-02-05"), (20210205, "2021-02-05")]
+    (source / "resent-20210105.zip").write_bytes(b"")
+    with pytest.raises(ValueError, match="both 2021-01-05.zip and resent-20210105.zip"):
+        read_zip_files(spark, str(source))
+
+
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
     texts = [f"{i}::é{i}::4::{i}" for i in range(300_000)]
     lines = UnpackedArchives(as_table(spark, {1: zipped([("ratings.dat", "\r\n".join(texts))])})).lines(RATINGS_MEMBER)
