@@ -6,10 +6,11 @@ Started again on the same output folder, it goes on where it was.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.dates import DAY
 from halfstar.model.biases import Penalties
 from halfstar.sources.archives import stream_zip_files
 from halfstar.sources.tables import FEED, REQUESTS, read_table
-from halfstar.streaming.activity import SESSION_GAP, LiveMovieBiases, RatingSessions, TrendingMovies
+from halfstar.streaming.activity import PUBLISH_SECONDS, SESSION_GAP, LiveMovieBiases, RatingSessions, TrendingMovies
 from halfstar.streaming.inbox import Inbox, running
 from halfstar.streaming.ingest import ArchiveIngestion, CurrentRatings
 from halfstar.streaming.job import StreamJob
@@ -28,7 +29,7 @@ def _run(job: StreamJob, *streams: DataFrame, once: bool) -> DataFrame:
 
 def ingest_archives(spark: SparkSession, source: str, output: str, once: bool = False) -> DataFrame:
     """Ingest zip files as they land, keeping a ledger of what each one held."""
-    return _run(ArchiveIngestion(spark, output), stream_zip_files(spark, source), once=once)
+    return _run(ArchiveIngestion(spark, output, source), stream_zip_files(spark, source), once=once)
 
 
 def keep_ratings_current(spark: SparkSession, feed: str, output: str, once: bool = False) -> DataFrame:
@@ -36,14 +37,18 @@ def keep_ratings_current(spark: SparkSession, feed: str, output: str, once: bool
     return _run(CurrentRatings(spark, output), Inbox(spark, feed, FEED).stream(), once=once)
 
 
-def keep_movie_biases_current(spark: SparkSession, feed: str, output: str, once: bool = False) -> DataFrame:
+def keep_movie_biases_current(
+    spark: SparkSession, feed: str, output: str, publish_seconds: int = PUBLISH_SECONDS, once: bool = False
+) -> DataFrame:
     """Keep the feed's mean rating and movie effects up to date."""
-    return _run(LiveMovieBiases(spark, output), Inbox(spark, feed, FEED).stream(), once=once)
+    job = LiveMovieBiases(spark, output, publish_seconds=publish_seconds)
+    _run(job, Inbox(spark, feed, FEED).stream(), once=once)
+    return job.publish()
 
 
 def track_trending_movies(spark: SparkSession, feed: str, output: str, once: bool = False) -> DataFrame:
     """Track the ten most rated movies of each sliding week."""
-    return _run(TrendingMovies(spark, output), Inbox(spark, feed, FEED).stream(paced=False), once=once)
+    return _run(TrendingMovies(spark, output), Inbox(spark, feed, FEED).stream(), once=once)
 
 
 def track_sessions(
@@ -78,9 +83,10 @@ def retrain(
     model_folder: str,
     output: str,
     penalties: Penalties = Penalties(),
+    refit_seconds: int = DAY,
     once: bool = False,
 ) -> DataFrame:
-    """Store a new version of the model whenever the feed has grown, starting from a data folder's ratings."""
-    job = Retraining(spark, output, model_folder, read_table(spark, data_dir, "movies"), penalties)
+    """Store a new version of the model once per period of the feed, starting from a data folder's ratings."""
+    job = Retraining(spark, output, model_folder, read_table(spark, data_dir, "movies"), penalties, refit_seconds)
     job.begin_with(read_table(spark, data_dir, "ratings"))
     return _run(job, Inbox(spark, feed, FEED).stream(), once=once)

@@ -31,7 +31,9 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mean rating and the movie effects current as ratings arrive."""
-    return replay(activity.LiveMovieBiases(spark, new_folder(spark)), _feed(spark, data_dir))
+    job = activity.LiveMovieBiases(spark, new_folder(spark))
+    replay(job, _feed(spark, data_dir))
+    return job.publish()
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """What the live feed says about movies and users: current effects, trends and sittings."""
 
+import math
+import time
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.dates import DAY, FIRST_SECOND, in_calendar
+from halfstar.functions.dates import DAY, in_calendar, utc_day
 from halfstar.model.biases import Penalties
 from halfstar.model.training import mean_rating, movie_effect, sum_by_movie
 from halfstar.operators.cleaning import valid_ratings
@@ -15,9 +17,9 @@ from halfstar.sources.batches import ReplacedTable, UpsertTable
 from halfstar.streaming.job import StreamJob, once_per_event, thin_out_copies
 
 SESSION_GAP = 1800
+PUBLISH_SECONDS = 300
+WEEK_DAYS = 7
 
-# Spark treats any event time up to 1970 as late, so windows run on a clock that starts before year 1.
-_CLOCK_START = FIRST_SECOND - DAY
 _WINDOW_KEYS = ("window_start", "movie_id")
 
 
@@ -25,65 +27,69 @@ def _mean_rating(n: str) -> Column:
     return (F.col("total") / F.col(n)).alias("avg_rating")
 
 
+def _add_movie_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in ("movie_n", "movie_total")))
+
+
 class LiveMovieBiases(StreamJob):
     """Keeps the mean rating and the movie effects current. Every event counts, re-ratings too.
 
-    A new mean changes every movie's bias, so each micro-batch replaces the whole table of movies.
+    A micro-batch only adds to the sums of its own movies, from which ``result`` is always current.
+    A new mean changes every bias, so the plain table ``biases`` is rewritten once per ``publish_seconds``.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, output: str, penalty: float = Penalties().movie):
+    def __init__(
+        self, spark: SparkSession, output: str, penalty: float = Penalties().movie, publish_seconds: int = PUBLISH_SECONDS
+    ):
         super().__init__(spark, output)
         self.penalty = penalty
-        schema = "movie_id bigint, n bigint, mu double, movie_bias double"
-        self.biases = ReplacedTable(spark, self.path("biases"), schema)
+        self.publish_seconds = publish_seconds
+        sums = "movie_id bigint, movie_n bigint, movie_total double"
+        self.sums = UpsertTable(spark, self.path("sums"), sums, ["movie_id"], _add_movie_sums)
+        self.biases = ReplacedTable(spark, self.path("biases"), "movie_id bigint, n bigint, mu double, movie_bias double")
+        self._published_at = -math.inf
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return sum_by_movie(once_per_event(valid_ratings(feed, ["movie_id"]).select("event_id", "movie_id", "rating")))
+        return once_per_event(valid_ratings(feed, ["movie_id"]).select("event_id", "movie_id", "rating"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        bias = movie_effect(F.col("mu"), self.penalty).alias("movie_bias")
-        movies = rows.withColumn("mu", mean_rating(rows))
-        self.biases.replace(batch, movies.select("movie_id", F.col("movie_n").alias("n"), "mu", bias))
+        self.sums.upsert(batch, sum_by_movie(rows))
+        if time.monotonic() - self._published_at >= self.publish_seconds:
+            self.publish()
+
+    def publish(self) -> DataFrame:
+        """Write the current biases as the next version of their table, and return it."""
+        self.biases.replace(self.biases.versions.next_number(), self.result())
+        self._published_at = time.monotonic()
+        return self.biases.read()
 
     def result(self) -> DataFrame:
-        return self.biases.read()
+        sums, bias = self.sums.read(), movie_effect(F.col("mu"), self.penalty).alias("movie_bias")
+        return sums.withColumn("mu", mean_rating(sums)).select("movie_id", F.col("movie_n").alias("n"), "mu", bias)
 
 
-def _latest_window_sums(sums: DataFrame) -> DataFrame:
-    """A window's count and total only ever grow, so the latest are the greatest."""
-    return sums.groupBy(*_WINDOW_KEYS).agg(F.max("n").alias("n"), F.max("total").alias("total"))
+def _add_window_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*_WINDOW_KEYS).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 class TrendingMovies(StreamJob):
     """The most rated movies of each week, for weeks that start at every UTC midnight.
 
     Only events received within a day of their own time count; later ones go to ``late_events``.
-    If the feed arrives in order of receipt, no counted event is more than two days behind another,
-    so the watermark can drop old state without dropping an event.
+    The sums are kept in a stored table and not behind a watermark, so a timely event counts however
+    late its file lands.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str, k: int = 10):
         super().__init__(spark, output)
         self.k = k
         schema = "window_start date, movie_id bigint, n bigint, total double"
-        self.windows = UpsertTable(spark, self.path("windows"), schema, _WINDOW_KEYS, _latest_window_sums)
+        self.windows = UpsertTable(spark, self.path("windows"), schema, _WINDOW_KEYS, _add_window_sums)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         timely = F.try_subtract("received_ts", "ts").between(-DAY, DAY) & in_calendar(F.col("ts"))
-        first_day = (F.unix_seconds("window.start") + _CLOCK_START) / DAY
-        return (
-            thin_out_copies(valid_ratings(feed, ["movie_id", "ts"]).where(timely))
-            .select("event_id", "movie_id", "rating", F.timestamp_seconds(F.col("ts") - _CLOCK_START).alias("clock"))
-            .withWatermark("clock", f"{2 * DAY + 1} seconds")
-            .dropDuplicates(["event_id", "clock"])
-            .groupBy(F.window("clock", "7 days", "1 day"), "movie_id")
-            .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-            .select(F.date_from_unix_date(first_day.cast("int")).alias("window_start"), "movie_id", "n", "total")
-        )
+        counted = valid_ratings(feed, ["movie_id", "ts"]).where(timely)
+        return once_per_event(counted.select("event_id", "movie_id", "rating", "ts"))
 
     def start(self, feed: DataFrame, until_caught_up: bool = False) -> list[StreamingQuery]:
         late = feed.where(F.col("received_ts") > F.try_add("ts", F.lit(DAY)))
@@ -92,7 +98,10 @@ class TrendingMovies(StreamJob):
         return [*main, self.launch(side_table, "_late_checkpoint", until_caught_up)]
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.windows.upsert(batch, rows)
+        days = rows.groupBy(utc_day(F.col("ts")).alias("day"), "movie_id")
+        sums = days.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(WEEK_DAYS))))
+        self.windows.upsert(batch, sums.select(starts.alias("window_start"), "movie_id", "n", "total"))
 
     def result(self) -> DataFrame:
         ranked = top_per_group(self.windows.read(), ["window_start"], [F.desc("n"), "movie_id"], self.k)

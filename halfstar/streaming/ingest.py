@@ -1,12 +1,14 @@
 """Keeping stored tables current from arriving archives and live ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, invalid_ratings, valid_ratings
+from halfstar.operators.joins import lookup, stack
 from halfstar.runtime import concurrently
-from halfstar.sources.archives import UnpackedArchives
+from halfstar.sources.archives import UnpackedArchives, empty_zip_files
 from halfstar.sources.batches import AppendTable, UpsertTable
+from halfstar.sources.scratch import store
 from halfstar.sources.tables import FEED, MOVIES, RATINGS
 from halfstar.streaming.job import StreamJob, once_per_event
 
@@ -14,26 +16,46 @@ _ORIGIN = "archive_id bigint, line_no bigint"
 _LEDGER = "archive_id bigint, status string, accepted_lines bigint, rejected_lines bigint, catalogue_lines bigint"
 
 
+def _latecomers(archives: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The files whose id an earlier batch has, or a file of this batch whose name sorts first."""
+    names = archives.select("archive_id", "file_name")
+    taken = lookup(earlier, names.select("archive_id"), "archive_id", "left_semi").withColumn("taken", F.lit(True))
+    first = F.min("file_name").over(Window.partitionBy("archive_id"))
+    judged = names.join(taken, "archive_id", "left").withColumn("late", F.col("taken") | (F.col("file_name") > first))
+    return judged.where("late").select(names.columns)
+
+
 class ArchiveIngestion(StreamJob):
-    """Unpacks archives as they land. The result is a ledger of what each one held."""
+    """Unpacks archives as they land. The result is a ledger of what each one held.
 
-    def __init__(self, spark: SparkSession, output: str):
+    A file whose id is taken is quarantined whole. Spark's file source skips files of no bytes, so
+    these are looked for in the ``landing`` folder, if one is named.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, landing: str | None = None):
         super().__init__(spark, output)
+        self.landing = landing
         self.ratings = AppendTable(spark, self.path("ratings"), f"{_ORIGIN}, {RATINGS}")
         self.movies = AppendTable(spark, self.path("movies"), f"{_ORIGIN}, {MOVIES}")
         self.quarantine = AppendTable(spark, self.path("quarantine"), f"{_ORIGIN}, line string, reason string")
         self.ledger = AppendTable(spark, self.path("ledger"), _LEDGER)
 
     def transform(self, archives: DataFrame) -> DataFrame:
-        return archives.select("archive_id", "content")
+        return archives.select("archive_id", "file_name", "content")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        unpacked = UnpackedArchives(rows)
+        earlier = self.ledger.read(before=batch).select("archive_id")
+        if self.landing:
+            blanks = empty_zip_files(self.spark, self.landing).join(earlier, "archive_id", "left_anti")
+            rows = rows.unionByName(store(blanks))
+        refused = store(_latecomers(rows, earlier))
+        unpacked = UnpackedArchives(rows.join(refused, ["archive_id", "file_name"], "left_anti"))
+        clashes = refused.select("archive_id", F.concat(F.lit("id already taken: "), "file_name").alias("reason"))
         concurrently(
             self.spark,
             lambda: self.ratings.append(batch, unpacked.ratings()),
             lambda: self.movies.append(batch, unpacked.movie_entries()),
-            lambda: self.quarantine.append(batch, unpacked.rejects()),
+            lambda: self.quarantine.append(batch, stack(unpacked.rejects(), clashes)),
         )
         # The ledger comes last, so that it lists no archive whose rows are still missing.
         self.ledger.append(batch, unpacked.ledger())

@@ -63,8 +63,6 @@ def once_per_event(feed: DataFrame) -> DataFrame:
 class StreamJob(ABC):
     """A streaming transformation, what is done with each of its micro-batches, and the result so far."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -89,7 +87,7 @@ class StreamJob(ABC):
             with scratch.scope(self.spark):
                 self.apply(scratch.store(rows, self.spark), batch)
 
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply)
+        writer = self.transform(*streams).writeStream.foreachBatch(apply)
         return [self.launch(writer, "_checkpoint", until_caught_up)]
 
     def launch(self, writer: DataStreamWriter, checkpoint: str, until_caught_up: bool) -> StreamingQuery:

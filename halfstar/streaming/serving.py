@@ -12,10 +12,10 @@ from halfstar.model.evaluation import TARGET_RMSE, error
 from halfstar.model.registry import ModelRegistry
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, latest_per_pair, valid_ratings
-from halfstar.operators.joins import stack
-from halfstar.sources.batches import AppendTable, UpsertTable
+from halfstar.operators.joins import lookup_by_values, stack
+from halfstar.sources.batches import AppendTable, ReplacedTable, UpsertTable
 from halfstar.sources.scratch import store
-from halfstar.sources.tables import RATINGS
+from halfstar.sources.tables import RATINGS, REQUESTS, small_table
 from halfstar.streaming.inbox import Inbox, catch_up, deliver, running
 from halfstar.streaming.job import StreamJob, once_per_event
 
@@ -98,66 +98,101 @@ class RequestOutcomes(StreamJob):
 
     Either side may come any time later, so there is no moment at which an outer join could declare
     a request unmatched. Every request is stored as unmatched at once, and a match replaces that row.
+    Both sides are kept as tables. A micro-batch is looked up in the stretch of time that it can match,
+    which Parquet's statistics let the scan skip to, and a busy pair is salted like any hot key.
     """
 
     def __init__(self, spark: SparkSession, output: str, wait: int = DAY):
         super().__init__(spark, output)
         self.wait = wait
         self.outcomes = UpsertTable(spark, self.path("outcomes"), _OUTCOMES, ["request_id"], _settle_outcomes)
+        self.requests = AppendTable(spark, self.path("requests"), REQUESTS)
+        self.events = AppendTable(spark, self.path("events"), f"event_id bigint, {RATINGS}")
 
     def transform(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
-        # Joining on a period longer than the wait spreads a busy pair's state over many keys.
-        period = F.shiftright("ts", self.wait.bit_length())
-        asked = requests.select(
-            "request_id", *PAIR, F.col("ts").alias("asked_ts"), F.explode(F.array(period, period + 1)).alias("period")
-        )
-        rated = once_per_event(valid_ratings(feed, [*PAIR, "ts"]).drop("received_ts")).withColumn("period", period)
-        matches = (
-            asked.join(rated, [*PAIR, "period"])
-            .select("request_id", "event_id", "rating", F.try_subtract("ts", "asked_ts").alias("wait_seconds"))
-            .where(F.col("wait_seconds").between(0, self.wait))
-        )
-        return stack(matches, requests.select("request_id"))
+        return stack(requests, once_per_event(valid_ratings(feed, [*PAIR, "ts"]).drop("received_ts")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.outcomes.upsert(batch, rows)
+        asked = rows.where(F.isnull("event_id")).select("request_id", *PAIR, "ts")
+        rated = rows.where(F.isnotnull("event_id")).select("event_id", *RATING_COLUMNS)
+        self.requests.append(batch, asked.dropna())
+        self.events.append(batch, rated)
+
+        first, last = (time or 0 for time in rows.agg(F.min("ts"), F.max("ts")).first())
+        in_reach = F.col("ts").between(max(first - self.wait, -(2**63)), min(last + self.wait, 2**63 - 1))
+        on = [*PAIR, "period"]
+        pairs = stack(
+            lookup_by_values(self._rated(self.events.read().where(in_reach)), self._asked(asked), on, "inner"),
+            lookup_by_values(self._asked(self.requests.read(batch).where(in_reach)), self._rated(rated), on, "inner"),
+        )
+        waits = pairs.select("request_id", "event_id", "rating", F.try_subtract("ts", "asked_ts").alias("wait_seconds"))
+        matches = waits.where(F.col("wait_seconds").between(0, self.wait))
+        self.outcomes.upsert(batch, store(stack(matches, asked.select("request_id"))))
+
+    def _rated(self, events: DataFrame) -> DataFrame:
+        """With a ``period`` longer than the wait, so that a busy pair's rows meet only those near in time."""
+        return events.withColumn("period", F.shiftright("ts", self.wait.bit_length()))
+
+    def _asked(self, requests: DataFrame) -> DataFrame:
+        periods = F.explode(F.array("period", F.try_add("period", F.lit(1)))).alias("period")
+        return self._rated(requests).select("request_id", *PAIR, F.col("ts").alias("asked_ts"), periods)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
 
 class Retraining(StreamJob):
-    """Merges the feed into the training ratings and stores a refitted model after each micro-batch.
+    """Merges every micro-batch into the training ratings, and stores a refitted model once per period.
 
+    A refit is due when the feed's ``received_ts`` has moved on by ``refit_seconds`` since the last one.
     Version 0 is fitted on the history alone, and version ``n`` includes the first ``n`` micro-batches.
     Nothing else may save to the model folder. A ``RequestScoring`` job that reads it picks each
     version up without a restart.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, model_folder: str, movies: DataFrame, penalties: Penalties = Penalties()
+        self,
+        spark: SparkSession,
+        output: str,
+        model_folder: str,
+        movies: DataFrame,
+        penalties: Penalties = Penalties(),
+        refit_seconds: int = DAY,
     ):
         super().__init__(spark, output)
         self.movies = movies
         self.penalties = penalties
+        self.refit_seconds = refit_seconds
         self.models = ModelRegistry(spark, model_folder)
         self.ratings = UpsertTable(spark, self.path("ratings"), RATINGS, PAIR, latest_per_pair)
+        self.period_start = ReplacedTable(spark, self.path("period_start"), "received_ts bigint")
 
     def begin_with(self, history: DataFrame) -> None:
         """Store the rating history and the first model, unless an earlier run has."""
-        self._advance(valid_ratings(history), version=0)
+        self.ratings.upsert(0, valid_ratings(history))
+        self._refit(version=0)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return valid_ratings(feed).select(*RATING_COLUMNS)
+        return valid_ratings(feed).select(*RATING_COLUMNS, "received_ts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._advance(rows, version=batch + 1)
+        self.ratings.upsert(batch + 1, rows.drop("received_ts"))
+        first, last = rows.agg(F.min("received_ts"), F.max("received_ts")).first()
+        if first is None:
+            return
+        if self.period_start.versions.latest() is None:
+            self._start_period(0, first)
+        if last - self.period_start.read().first().received_ts >= self.refit_seconds:
+            self._refit(batch + 1)
+            self._start_period(batch + 1, last)
 
     def result(self) -> DataFrame:
         return self.models.load().estimates()
 
-    def _advance(self, ratings: DataFrame, version: int) -> None:
-        self.ratings.upsert(version, ratings)
+    def _start_period(self, version: int, received_ts: int) -> None:
+        self.period_start.replace(version, small_table(self.spark, [(received_ts,)], self.period_start.schema))
+
+    def _refit(self, version: int) -> None:
         if not self.models.versions.has(version):
             self.models.save(TrainingSet(store(self.ratings.read()), self.movies).fit(self.penalties), version)
 

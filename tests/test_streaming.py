@@ -1,11 +1,14 @@
 """Streaming jobs across stops, late events and repeats."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar import TrainingSet
 from halfstar.jobs import streams
 from halfstar.plans.streams import stream_retrain_and_serve
+from halfstar.sources.archives import stream_zip_files
 from halfstar.sources.tables import FEED, MOVIES, RATINGS, REQUESTS, read_table, small_table
 from halfstar.streaming import activity, ingest, serving
 from halfstar.streaming.inbox import Inbox, deliver, running
@@ -75,6 +78,7 @@ def test_a_late_event_unites_two_sessions_across_a_restart(spark, feed, output):
     send(feed, (1, 1, 1, 1.0, 0, 0), (2, 1, 2, 2.0, 3600, 3600), (3, 1, 3, 5.0, 5401, 5401))
     assert len(run(activity.RatingSessions(spark, output), feed)) == 3
     send(feed, (4, 1, None, 3.0, 1800, 99 * DAY))
+    crash_after_writing(activity.RatingSessions(spark, output), feed)
     assert run(activity.RatingSessions(spark, output), feed) == [(1, 0, 3600, 3, 2.0), (1, 5401, 5401, 1, 5.0)]
 
 
@@ -82,10 +86,11 @@ def test_a_new_mean_moves_the_bias_of_a_movie_without_new_events(spark, feed, ou
     send(feed, (1, 1, 1, 5.0, 0, 0))
     assert run(activity.LiveMovieBiases(spark, output, penalty=1), feed) == [(1, 1, 5.0, 0.0)]
     send(feed, (1, 1, 1, 5.0, 0, 0), (2, None, 2, 1.0, None, 0))
+    crash_after_writing(activity.LiveMovieBiases(spark, output, penalty=1), feed)
     assert run(activity.LiveMovieBiases(spark, output, penalty=1), feed) == [(1, 1, 3.0, 1.0), (2, 1, 3.0, -1.0)]
 
 
-def test_the_watermark_drops_no_timely_event_and_late_ones_go_aside(spark, feed, output):
+def test_timely_events_count_even_if_their_file_is_late_and_late_ones_go_aside(spark, feed, output):
     now, job = FEED_START, activity.TrendingMovies(spark, output)
     early = (1, 1, 1, 4.0, now + DAY, now)
     just_in_time = (3, 1, 1, 2.0, now - DAY, now)
@@ -96,6 +101,9 @@ def test_the_watermark_drops_no_timely_event_and_late_ones_go_aside(spark, feed,
     assert [week[3:] for week in weeks] == [(1, 2.0)] * 2 + [(2, 3.0)] * 5 + [(1, 4.0)] * 2
     assert str(weeks[-1][0]) == "2021-01-02"
     assert rows_of(spark.read.parquet(job.path("late_events"))) == [late]
+    send(feed, (5, 1, 1, 5.0, now - 10 * DAY, now - 10 * DAY))
+    crash_after_writing(activity.TrendingMovies(spark, output), feed)
+    assert [week[3:] for week in run(job, feed)] == [(1, 5.0)] * 7 + [week[3:] for week in weeks]
 
 
 def test_either_side_of_an_outcome_may_come_late(spark, requests, feed, output):
@@ -105,6 +113,7 @@ def test_either_side_of_an_outcome_may_come_late(spark, requests, feed, output):
     assert run(serving.RequestOutcomes(spark, output), requests, feed) == unmatched
     send(requests, (3, 2, 2, 500))
     send(feed, (11, 1, 1, 2.0, 1000 + DAY, 9 * DAY), (12, 1, 1, 2.0, 1001 + DAY, 9 * DAY), (10, 2, 2, 4.0, 500, 500))
+    crash_after_writing(serving.RequestOutcomes(spark, output), requests, feed)
     outcomes = run(serving.RequestOutcomes(spark, output), requests, feed)
     assert outcomes == [(1, 11, 2.0, DAY), unmatched[1], (3, 10, 4.0, 0)]
 
@@ -119,6 +128,29 @@ def test_zip_files_are_ingested_once_as_they_land(spark, tmp_path, output):
     assert rows_of(tables.ratings.read().select("user_id")) == [(1,), (2,)]
     assert tables.quarantine.read().count() == 2
 
+    (tmp_path / "landing/delivery-3.zip").write_bytes(b"")
+    (tmp_path / "landing/other-1.zip").write_bytes(zipped([("ratings.dat", "9::1::4::0")]))
+    landing = SimpleNamespace(stream=lambda: stream_zip_files(spark, str(tmp_path / "landing")))
+    crash_after_writing(ingest.ArchiveIngestion(spark, output, str(tmp_path / "landing")), landing)
+    ledger = streams.ingest_archives(spark, str(tmp_path / "landing"), output, once=True)
+    assert rows_of(ledger)[2:] == [(3, "unreadable", 0, 0, 0)] and tables.ratings.read().count() == 2
+    assert (1, None, None, "id already taken: other-1.zip") in rows_of(tables.quarantine.read())
+
+
+def test_daily_errors_survive_a_crash_and_a_single_event_causes_no_refit(spark, feed, tmp_path, output):
+    models = str(tmp_path / "models")
+    retraining = serving.Retraining(spark, str(tmp_path / "retraining"), models, small_table(spark, [], MOVIES))
+    retraining.begin_with(small_table(spark, [(1, 1, 3.0, 0)], RATINGS))
+    send(feed, (1, 2, 2, 5.0, 0, 0))
+    crash_after_writing(serving.DailyErrors(spark, output, models), feed)
+    assert [day[1:] for day in run(serving.DailyErrors(spark, output, models), feed)] == [(1, 0, 2.0, False)]
+
+    run(retraining, feed)
+    assert retraining.models.versions.numbers() == [0]
+    send(feed, (2, 3, 3, 1.0, DAY, DAY))
+    run(retraining, feed)
+    assert retraining.models.versions.numbers() == [0, 2] and retraining.models.load().n == 3
+
 
 def test_each_request_is_answered_by_the_model_of_its_time_even_after_a_crash(spark, requests, feed, tmp_path):
     movies = small_table(spark, [(1, "One (1999)", "Spy")], MOVIES)
@@ -127,7 +159,7 @@ def test_each_request_is_answered_by_the_model_of_its_time_even_after_a_crash(sp
     scoring = serving.RequestScoring(spark, str(tmp_path / "scoring"), models)
 
     def retraining():
-        job = serving.Retraining(spark, str(tmp_path / "retraining"), models, movies)
+        job = serving.Retraining(spark, str(tmp_path / "retraining"), models, movies, refit_seconds=0)
         job.begin_with(small_table(spark, history, RATINGS))
         return job
 
