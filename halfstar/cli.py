@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import ingest, merges, modelling, report, snapshot, streams
+from halfstar.jobs import ingest, merges, modelling, promotion, report, snapshot, streams
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.tuning import penalty_grid
 from halfstar.plans import recommendations, reports
@@ -26,6 +26,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 COMMANDS: dict[str, Callable] = {
     "ingest-ratings": ingest.load_rating_files,
     "ingest-movies": ingest.load_movie_files,
+    "ingest-files": ingest.load_plain_files,
     "ingest-archives": ingest.load_archives,
     "clean": ingest.clean_rating_log,
     "snapshot": snapshot.prepare_snapshot,
@@ -36,9 +37,11 @@ COMMANDS: dict[str, Callable] = {
     "retune": modelling.retune_penalties,
     "train": modelling.train_model,
     "train-tuned": modelling.train_tuned_model,
+    "promote": promotion.retrain_and_promote,
     "score": modelling.score_requests,
     "report": report.publish_report,
     "genre-profile": reports.genre_profile,
+    "genre-matrix": reports.holdout_genre_matrix,
     "recommend": recommendations.recommend_unseen_movies,
     "segment": recommendations.cluster_users_by_taste,
     "factorise": recommendations.latent_factor_predictions,

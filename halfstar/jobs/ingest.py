@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.cleaning import current_ratings, invalid_ratings
+from halfstar.operators.cleaning import current_ratings, invalid_ratings, latest_catalogue
 from halfstar.operators.features import with_titles
 from halfstar.sources.archives import UnpackedArchives, read_zip_files
 from halfstar.sources.delimited import (
@@ -37,6 +37,22 @@ def load_movie_files(spark: SparkSession, source: str, output: str, read: LineRe
     return movies
 
 
+def load_plain_files(spark: SparkSession, rating_source: str, movie_source: str, output: str) -> DataFrame:
+    """Write ``ratings``, with titles and genres, and ``malformed_lines`` from '::' text files; return the ratings.
+
+    Files are read in order of their names, and a movie's last catalogue line wins.
+    """
+    folder = OutputFolder(spark, output, [rating_source, movie_source])
+    lines = cache(lambda: read_lines(spark, rating_source))
+
+    def titled_ratings() -> DataFrame:
+        catalogue = latest_catalogue(parse_movie_lines(read_lines(spark, movie_source)), ["line_id"])
+        return with_titles(parse_rating_lines(lines().select("line")), store(catalogue))
+
+    folder.table("malformed_lines", lambda: malformed_rating_lines(lines()))
+    return folder.table("ratings", titled_ratings)
+
+
 def load_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write ``ratings``, with titles and genres, and ``rejects`` from a folder of zip files; return the ratings."""
     folder = OutputFolder(spark, output, [source])

@@ -11,8 +11,11 @@ from halfstar.functions.numbers import double, row_mean, shrink, shrunk_mean
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.reshape import spread_by_genre
+from halfstar.operators.reshape import column_names, genre_vocabulary, spread_by_genre, unpivot_by_genre
 from halfstar.operators.sampling import SAMPLE_SEED, titled_sample
+from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.scratch import store
+from halfstar.sources.tables import small_table
 
 
 def staged_predictions(training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
@@ -70,13 +73,30 @@ def sampled_genre_biases(
     return rows.select(*PAIR, "genre", "title", "rating", "genre_bias", "user_genre_bias")
 
 
-def genre_columns(training: TrainingSet, genres: Sequence[str], penalties: Penalties = Penalties()) -> DataFrame:
-    """Per training rating, the user's bias in a column for each of the genres; null where the movie lacks it."""
+def genre_columns(rows: DataFrame, keys: Sequence[str] = PAIR) -> tuple[DataFrame, list[str]]:
+    """Rows of ``TrainingSet.with_biases`` with a column for every genre among them, and those genres.
 
-    def own_bias(genre: Column) -> Column:
-        return F.when(F.array_contains("genres", genre), for_genre("genre_biases", genre))
+    A cell holds the user's bias for the genre, and is null if they have none or the movie lacks the genre.
+    """
+    genres = genre_keys("genres")
+    biases = F.transform(genres, lambda genre: for_genre("genre_biases", genre))
+    narrow = store(rows.select(*keys, genres, biases).toDF(*keys, "rated_genres", "genre_biases"))
+    found = genre_vocabulary(narrow)
+    return spread_by_genre(narrow, keys, found, lambda genre: for_genre("genre_biases", genre)), found
 
-    return spread_by_genre(training.with_biases(training.ratings, penalties), PAIR, genres, own_bias)
+
+def write_genre_columns(training: TrainingSet, rows: DataFrame, folder: OutputFolder) -> DataFrame:
+    """Write ratings as the table ``wide`` with the mean of their cells, and which genre its ``columns`` stand for.
+
+    Returns the filled cells as read back.
+    """
+    keys = [*PAIR, "rating", "user_genre_bias"]
+    averaged = training.with_biases(rows).withColumn("user_genre_bias", GenreMode.DOCUMENTED.training_term())
+    wide, genres = genre_columns(averaged, keys)
+    legend = small_table(rows.sparkSession, column_names(genres, keys).items(), "genre string, name string")
+    stored = folder.tables(wide=lambda: wide, columns=lambda: legend.withColumn("genre", genre_of_key("genre")))
+    cells = unpivot_by_genre(stored["wide"], keys, genres, "genre_bias")
+    return cells.select(*PAIR, "genre", "rating", "genre_bias", "user_genre_bias", F.lit(len(genres)).alias("n_columns"))
 
 
 def genre_matrix(users: DataFrame, genres: Sequence[str]) -> DataFrame:

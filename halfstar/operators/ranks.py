@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.sources.scratch import store
+
 # A histogram has at most 2**12 + 1 cells, however many rows it counts.
 _CELL_BITS = 12
 
@@ -127,3 +129,19 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def sums_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace the ``values`` by their sums over the group's earlier rows. Group and order are a non-null key.
+
+    A large group is spread over range partitions. Only the first group of a partition has anything
+    carried over from earlier ones, so what is broadcast is at most one row per partition.
+    """
+    parts = store(rows.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id()))
+    earlier_parts = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.sum(F.sum(name)).over(earlier_parts).alias(f"_{name}") for name in values]
+    carries = parts.groupBy(*group, "_part").agg(*carried).where(F.isnotnull(f"_{values[0]}"))
+    earlier_rows = Window.partitionBy(*group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0)
+    sums = {name: F.coalesce(f"_{name}", zero) + F.coalesce(F.sum(name).over(earlier_rows), zero) for name in values}
+    return parts.join(F.broadcast(carries), [*group, "_part"], "left").withColumns(sums).select(rows.columns)

@@ -7,18 +7,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.genres import NO_GENRE
+from halfstar.functions.genres import NO_GENRE, genre_of_key
 
-# Wide tables and dense vectors have a cell for every genre, which is only sensible for so many.
-MOST_GENRES = 4096
 
-
-def genre_vocabulary(users: DataFrame) -> list[str]:
-    """The sorted keys of all genres for which some user has a bias."""
-    keys = users.select(F.explode("rated_genres")).distinct().limit(MOST_GENRES + 1).collect()
-    if len(keys) > MOST_GENRES:
-        raise ValueError(f"more than {MOST_GENRES} different genres: is the genre column free text?")
-    return sorted(key for (key,) in keys)
+def genre_vocabulary(rows: DataFrame, keys: Column | str = "rated_genres") -> list[str]:
+    """The sorted genre keys in an array column: the columns of a wide table, which its plan has to name."""
+    return sorted(rows.select(F.explode(keys)).distinct().toArrow()[0].to_pylist())
 
 
 def column_names(genres: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
@@ -36,23 +30,34 @@ def column_names(genres: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
     return names
 
 
-def per_genre(genres: Sequence[str], value: Callable[[Column], Column]) -> Column:
-    """An array with the ``value`` of each genre. An expression per genre would be too long for the JVM to compile."""
-    return F.transform(F.lit(list(genres)).cast("array<string>"), value)
+def _constant(genres: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f"X'{genre.encode().hex()}'" for genre in genres)})").cast("array<string>")
 
 
 def spread_by_genre(
     rows: DataFrame, keys: Sequence[str], genres: Sequence[str], value: Callable[[Column], Column]
 ) -> DataFrame:
-    """The ``keys`` of each row, followed by a column per genre with its ``value``."""
+    """The ``keys`` of each row, followed by a column per genre with its ``value``.
+
+    The values are computed as one array, since an expression per genre would be too long for the JVM to compile.
+    """
     names = column_names(genres, keys)
-    cells = rows.select(*keys, per_genre(genres, value).alias("_cells"))
-    return cells.select(*keys, *(F.get("_cells", i).alias(names[genre]) for i, genre in enumerate(genres)))
+    cells = rows.select(*keys, F.transform(_constant(genres), value).alias("_cells"))
+    return cells.selectExpr(*keys, *(f"_cells[{i}] AS `{names[genre]}`" for i, genre in enumerate(genres)))
 
 
 def pivot_by_genre(rows: DataFrame, genres: Sequence[str], value: str) -> DataFrame:
     """From one row per ``genre`` to one column per genre. The other columns identify a row."""
     keys = [name for name in rows.columns if name not in ("genre", value)]
-    genre = F.coalesce("genre", F.lit(NO_GENRE))
-    cells = [F.max(F.when(genre == key, F.col(value))).alias(name) for key, name in column_names(genres, keys).items()]
-    return rows.groupBy(*keys).agg(*cells) if cells else rows.select(*keys).distinct()
+    cells = rows.groupBy(*keys, F.coalesce("genre", F.lit(NO_GENRE)).alias("genre")).agg(F.max(value).alias(value))
+    by_row = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("genre", value))).alias("_values"))
+    return spread_by_genre(by_row, keys, genres, lambda genre: F.try_element_at("_values", genre))
+
+
+def unpivot_by_genre(wide: DataFrame, keys: Sequence[str], genres: Sequence[str], value: str) -> DataFrame:
+    """The inverse of ``spread_by_genre``: a row per filled cell, or one with nulls for a row without any."""
+    names = column_names(genres, keys)
+    values = F.expr(f"array({', '.join(f'`{names[genre]}`' for genre in genres)})").cast("array<double>")
+    cells = F.zip_with(_constant(genres), values, lambda key, cell: F.struct(key.alias("key"), cell.alias("value")))
+    filled = wide.select(*keys, F.explode_outer(F.filter(cells, lambda cell: cell["value"].isNotNull())).alias("_cell"))
+    return filled.select(*keys, genre_of_key("_cell.key").alias("genre"), F.col("_cell.value").alias(value))

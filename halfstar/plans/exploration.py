@@ -19,11 +19,10 @@ from halfstar.operators.ranks import first_rows
 from halfstar.operators.sampling import sample_pairs, titled_sample
 from halfstar.operators.splits import TUNING_ROWS, with_seen_flag
 from halfstar.plans.dataset import Dataset
-from halfstar.plans.reports import USUAL_GENRES
 from halfstar.sources.archives import RATINGS_MEMBER, UnpackedArchives
-from halfstar.sources.delimited import parse_movie_lines, parse_rating_lines, read_numbered_lines
+from halfstar.sources.delimited import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.outputs import publish
-from halfstar.sources.replay import as_text_files
+from halfstar.sources.replay import as_plain_files
 from halfstar.sources.scratch import new_folder, store
 from halfstar.sources.tables import read_table
 
@@ -31,14 +30,14 @@ from halfstar.sources.tables import read_table
 
 
 def ratings_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings in the kept text files, read straight from the text without storing a table."""
-    lines = read_numbered_lines(spark, as_text_files(read_table(spark, data_dir, "rating_lines")))
+    """The ratings in plain '::' text files that hold the kept lines."""
+    lines = read_lines(spark, as_plain_files(read_table(spark, data_dir, "rating_lines")))
     return parse_rating_lines(lines.select("line"))
 
 
 def movies_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies in the kept text files, read straight from the text without storing a table."""
-    lines = read_numbered_lines(spark, as_text_files(read_table(spark, data_dir, "movie_lines")))
+    """The movies in plain '::' text files that hold the kept lines."""
+    lines = read_lines(spark, as_plain_files(read_table(spark, data_dir, "movie_lines")))
     return parse_movie_lines(lines.select("line"))
 
 
@@ -278,12 +277,13 @@ def training_genre_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_genre_biases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per training rating, the user's bias in one column per usual genre; null where the movie lacks it."""
-    return inspection.genre_columns(Dataset(spark, data_dir).training, USUAL_GENRES)
+    """Per training rating, the user's bias in one column per genre in the data; null where the movie lacks it."""
+    data = Dataset(spark, data_dir)
+    return inspection.genre_columns(data.training.with_biases(data.clean))[0]
 
 
-def usual_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per training rating, the mean across the usual genres' columns: its genre term without misspelt genres."""
+def genre_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training rating, the mean across all genre columns, which is its genre term."""
     wide = wide_genre_biases(spark, data_dir)
     return wide.select(*PAIR, row_mean(wide.drop(*PAIR).columns).alias("mean_bias"))
 

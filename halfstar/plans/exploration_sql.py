@@ -14,15 +14,13 @@ from halfstar.plans.common_sql import (
     seen,
     with_biases,
 )
-from halfstar.plans.ingestion_sql import parsed_movies, parsed_ratings
+from halfstar.plans.ingestion_sql import parsed_movies, parsed_ratings, plain_lines
 from halfstar.plans.preparation_sql import FIRST_MILLION
-from halfstar.plans.reports import USUAL_GENRES
-from halfstar.plans.reports_sql import GENRE_CELLS
 from halfstar.plans.tuning_sql import CROSS_VALIDATE_MOVIE_PENALTY, GREEDY_CURVES, TUNE_ALL
 
-RATINGS_IN_FILES = f"SELECT user_id, movie_id, rating, ts FROM {parsed_ratings('rating_lines')}"
+RATINGS_IN_FILES = f"SELECT user_id, movie_id, rating, ts FROM {parsed_ratings(plain_lines('rating_lines'))}"
 
-MOVIES_IN_FILES = f"SELECT movie_id, title, genres FROM {parsed_movies('movie_lines')}"
+MOVIES_IN_FILES = f"SELECT movie_id, title, genres FROM {parsed_movies(plain_lines('movie_lines'))}"
 
 TAB_SEPARATED_LINES = "SELECT line_id, file_name, replace(line, '::', chr(9)) AS line FROM rating_lines"
 
@@ -146,12 +144,7 @@ HOLDOUT_GENRE_BIASES = f"WITH {MODEL} {_WITH_GENRE_BIASES.format('holdout')}"
 
 TRAINING_GENRE_BIASES = f"WITH {MODEL} {_WITH_GENRE_BIASES.format('train')}"
 
-WIDE_GENRE_BIASES = f"SELECT user_id, movie_id, {GENRE_CELLS} FROM ({TRAINING_GENRE_BIASES}) GROUP BY ALL"
-
-USUAL_GENRE_MEANS = f"""
-SELECT user_id, movie_id, avg(genre_bias) FILTER (genre IN {USUAL_GENRES}) AS mean_bias
-FROM ({TRAINING_GENRE_BIASES}) GROUP BY ALL
-"""
+GENRE_COLUMN_MEANS = f"WITH {MODEL} SELECT user_id, movie_id, documented AS mean_bias FROM fit_rows"
 
 HOLDOUT_GENRE_TERMS = f"WITH {MODEL} SELECT * FROM " + " NATURAL JOIN ".join(
     f"(SELECT user_id, movie_id, user_genre_bias AS {mode} FROM {predicted('fit', 'holdout', mode)})"

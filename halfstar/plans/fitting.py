@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.jobs import modelling
+from halfstar.jobs import modelling, promotion
 from halfstar.model import inspection
 from halfstar.model.backfit import backfit
 from halfstar.model.biases import GenreMode, Penalties, genre_bias_rows
 from halfstar.model.evaluation import PREDICTION_COLUMNS
+from halfstar.model.history import point_in_time_effects
 from halfstar.model.training import fold_in_users, mean_rating, movie_effect, sum_by_movie
 from halfstar.operators.cleaning import current_ratings
 from halfstar.operators.profiles import screen_effects
@@ -109,3 +110,13 @@ def validate_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go all the way from the kept zip files to the model's hold-out RMSE."""
     source = as_zip_files(read_table(spark, data_dir, "rating_archives"))
     return modelling.validate_archives(spark, source, new_folder(spark))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit on the history and the feed, compare with the stored model on the hold-out, and release the better."""
+    return promotion.retrain_and_promote(spark, data_dir, new_folder(spark))
+
+
+def point_in_time_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the mean, movie effect and user effect that follow from earlier ratings alone."""
+    return point_in_time_effects(Dataset(spark, data_dir).clean)

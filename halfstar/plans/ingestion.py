@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.jobs import ingest, merges, snapshot
 from halfstar.operators.joins import stack
 from halfstar.sources.delimited import read_numbered_lines
-from halfstar.sources.replay import as_text_files, as_zip_files, in_batches
+from halfstar.sources.replay import as_plain_files, as_text_files, as_zip_files, in_batches
 from halfstar.sources.scratch import new_folder
 from halfstar.sources.tables import read_table, table_path
 
@@ -23,6 +23,12 @@ def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_movie_files(spark, source, new_folder(spark), read_numbered_lines)
 
 
+def ingest_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load plain '::' rating and catalogue files, as an unpacked download holds them, into one table."""
+    sources = (as_plain_files(read_table(spark, data_dir, name)) for name in ("rating_lines", "movie_lines"))
+    return ingest.load_plain_files(spark, *sources, new_folder(spark))
+
+
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the kept zip files into one table of ratings with titles and genres."""
     return ingest.load_archives(spark, as_zip_files(read_table(spark, data_dir, "rating_archives")), new_folder(spark))

@@ -7,6 +7,13 @@ def _integer(field: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, ' *-?[0-9]+ *') THEN try_cast(trim({field}) AS BIGINT) END"
 
 
+def plain_lines(table: str) -> str:
+    """A subquery with the lines that a text file of the table's values has, and a ``line_id`` that sorts as they do."""
+    return rf"""(
+        SELECT [line_id, generate_subscripts(parts, 1)] AS line_id, unnest(parts) AS line
+        FROM (SELECT line_id, regexp_split_to_array(line || chr(10), '\r\n|\r|\n')[:-2] AS parts FROM {table}))"""
+
+
 def parsed_ratings(lines: str) -> str:
     """A subquery with the typed rating of every four-field line."""
     return rf"""(
@@ -36,6 +43,12 @@ INGEST_RATING_LINES = f"SELECT * FROM {parsed_ratings('rating_lines')}"
 
 INGEST_MOVIE_LINES = f"SELECT * FROM {parsed_movies('movie_lines')}"
 
+INGEST_PLAIN_FILES = f"""
+SELECT user_id, movie_id, rating, ts, title, genres FROM {parsed_ratings(plain_lines("rating_lines"))}
+LEFT JOIN (SELECT DISTINCT ON (movie_id) movie_id, title, genres FROM {parsed_movies(plain_lines("movie_lines"))}
+           ORDER BY line_id DESC) USING (movie_id)
+"""
+
 PREPARE_SNAPSHOT = f"""
 WITH {LINES_SPLIT}
 SELECT user_id, movie_id, rating, ts, title, genres, side FROM split LEFT JOIN catalogue USING (movie_id)

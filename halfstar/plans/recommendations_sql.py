@@ -1,6 +1,6 @@
 """The results of the exact recommendation queries, in DuckDB SQL. Every candidate is scored."""
 
-from halfstar.plans.common_sql import MODEL, by_genre, described, recency, with_biases
+from halfstar.plans.common_sql import MODEL, SIDES, by_genre, described, recency, with_biases
 
 TOP_MOVIES_PER_GENRE = f"""
 WITH {MODEL},
@@ -32,6 +32,27 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9)
 FROM candidates QUALIFY place <= 10
 """
 
+EVALUATE_RECOMMENDATIONS = f"""
+WITH {SIDES},
+unseen AS MATERIALIZED (
+    SELECT user_id, movie_id, coalesce(n, 0) AS n FROM (SELECT DISTINCT user_id FROM train) CROSS JOIN movies
+    LEFT JOIN (SELECT movie_id, count(*) AS n FROM train GROUP BY ALL) USING (movie_id)
+    ANTI JOIN train USING (user_id, movie_id)),
+lists AS MATERIALIZED (
+    SELECT 'model' AS method, user_id, place, movie_id FROM ({RECOMMEND_UNSEEN_MOVIES})
+    UNION ALL SELECT 'popular', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS place, movie_id
+    FROM unseen QUALIFY place <= 10),
+methods(method) AS (VALUES ('model'), ('popular')),
+judged AS (
+    SELECT method, user_id, count(*) AS relevant, count(place) AS hits, coalesce(1 / min(place), 0) AS reciprocal
+    FROM (FROM holdout SEMI JOIN unseen USING (user_id, movie_id) WHERE rating >= 4) CROSS JOIN methods
+    LEFT JOIN lists USING (method, user_id, movie_id) GROUP BY method, user_id)
+SELECT method, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       (SELECT count(DISTINCT movie_id) FROM lists WHERE lists.method = methods.method) AS n_movies,
+       avg(hits / 10) AS precision_at_10, avg(hits / relevant) AS recall_at_10, avg(reciprocal) AS mrr
+FROM methods LEFT JOIN judged USING (method) GROUP BY methods.method
+"""
+
 _SIMILAR = f"""{MODEL},
 vectors AS MATERIALIZED (
     SELECT user_id, movie_id, residual, sqrt(sum(residual ** 2) OVER (PARTITION BY movie_id)) AS length

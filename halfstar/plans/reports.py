@@ -112,6 +112,13 @@ def user_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.genre_matrix(Dataset(spark, data_dir).training.user_biases(), USUAL_GENRES)
 
 
+def holdout_genre_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the hold-out ratings with a column of biases for every genre among them, and return the filled cells."""
+    data = Dataset(spark, data_dir)
+    folder = data.output_folder(output, "ratings", "movies", "holdout_ratings")
+    return inspection.write_genre_columns(data.training, data.holdout, folder)
+
+
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users and movies that share no rating with the rest, so that their biases are not comparable."""
     return rating_components(valid_ratings(Dataset(spark, data_dir).log))

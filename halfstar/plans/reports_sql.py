@@ -165,3 +165,14 @@ _REPORT = {
 PUBLISH_REPORT_TABLES = " UNION ALL ".join(
     f"SELECT '{name}' AS dataset, count(*) AS n_rows FROM ({rows})" for name, rows in _REPORT.items()
 )
+
+HOLDOUT_GENRE_MATRIX = f"""
+WITH {MODEL},
+cells AS (
+    SELECT h.user_id, movie_id, h.genre, genre_bias FROM {by_genre("holdout")} AS h
+    JOIN fit_genres AS g ON h.user_id = g.user_id AND h.genre IS NOT DISTINCT FROM g.genre)
+SELECT user_id, movie_id, genre, rating, genre_bias,
+       coalesce(avg(genre_bias) OVER (PARTITION BY user_id, movie_id), 0) AS user_genre_bias,
+       (SELECT count(*) FROM (SELECT DISTINCT genre FROM {by_genre("holdout")}))::INT AS n_columns
+FROM holdout LEFT JOIN cells USING (user_id, movie_id)
+"""

@@ -23,7 +23,7 @@ DEMANDING = """
     cross_validate_movie_penalty ranking_quality yearly_backtest smoothed_trend age_rating_correlation
     rating_graph_components recommend_unseen_movies neighbour_predictions merge_rating_feed merge_movie_updates
     refresh_movie_bias stream_current_ratings stream_trending_movies stream_rating_sessions stream_daily_rmse
-    stream_request_outcomes
+    stream_request_outcomes point_in_time_biases evaluate_recommendations holdout_genre_matrix ingest_plain_files
 """.split()
 
 # These take a decision or compute a figure outside Spark, which must cope with having no rows.
@@ -31,6 +31,7 @@ DECIDING = """
     audit_ratings stratified_split train_and_save_model rmse_by_stage tune_all tune_refit_validate
     tune_movie_user_jointly cross_validate_movie_penalty yearly_backtest rating_summary age_rating_correlation
     genre_profile rating_graph_components recommend_unseen_movies similar_movies prepare_snapshot stream_movie_bias
+    retrain_and_promote holdout_genre_matrix evaluate_recommendations
 """.split()
 
 CASES = [
@@ -54,7 +55,7 @@ def results(request, spark):
     def compute(name, session, data_dir):
         return QUERIES[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool, futures = ThreadPoolExecutor(6), {}
     for case in selected:
         data, name = case["data"], case["name"]
@@ -68,3 +69,8 @@ def results(request, spark):
 def test_query_matches_sql(request, results, data, name):
     expected = connection(request.getfixturevalue(data)).sql(SQL[name]).to_arrow_table()
     assert_same_rows(results[data, name].result(), expected)
+
+
+def test_movies_come_worst_first(spark, small_data):
+    order = [(row.avg_rating, row.movie_id) for row in QUERIES["movies_worst_first"](spark, small_data).collect()]
+    assert len(order) > 1 and order == sorted(order)

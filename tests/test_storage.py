@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from halfstar import Penalties
-from halfstar.jobs import merges, modelling, report
+from halfstar import ModelRegistry, Penalties
+from halfstar.jobs import ingest, merges, modelling, promotion, report
+from halfstar.plans import evaluation_sql, reports_sql, tuning_sql
 from halfstar.sources import scratch
-from halfstar.sources.batches import AppendTable, UpsertTable
+from halfstar.sources.batches import AppendTable, ReplacedTable, UpsertTable
 from halfstar.sources.outputs import OutputFolder, publish
 from halfstar.sources.tables import FEED, MOVIE_UPDATES, MOVIES, RATINGS, small_table
-from tests.support import physical_plan, rows_of
+from tests.support import assert_same_rows, connect, physical_plan, rows_of, write_data_folder
 
 
 def stop(*_):
@@ -43,7 +44,7 @@ def test_an_output_folder_keeps_its_tables_but_only_for_the_same_job(spark, tmp_
     assert OutputFolder(spark, output, [source], seed=1).table("numbers", stop).count() == 3
     with pytest.raises(ValueError, match="other inputs or settings"):
         OutputFolder(spark, output, [source], seed=2)
-    source.write_text("grown")
+    source.write_text("b")
     with pytest.raises(ValueError, match="other inputs or settings"):
         OutputFolder(spark, output, [source], seed=1)
 
@@ -136,6 +137,10 @@ def test_a_stopped_report_redoes_only_its_unfinished_tables(spark, small_data, t
     counts = dict(rows_of(report.publish_report(spark, small_data, str(tmp_path))))
     assert {path.parent.name for path in finished ^ set(tmp_path.rglob("*.parquet"))} == {"half_star_predictions"}
     assert len(counts) == 9 and (counts["half_star_predictions"], counts["tune_all"]) == (20, 4)
+    statements = vars(reports_sql) | vars(tuning_sql) | vars(evaluation_sql)
+    for name in counts:
+        expected = connect(small_data).sql(statements[name.upper()]).to_arrow_table()
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
 
 
 def test_tuning_writes_its_curves_and_penalties_for_a_later_fit(spark, small_data, tmp_path):
@@ -143,3 +148,37 @@ def test_tuning_writes_its_curves_and_penalties_for_a_later_fit(spark, small_dat
     assert spark.read.parquet(str(tmp_path / "tuning/curves")).dropna().count() == 8
     model = modelling.train_tuned_model(spark, small_data, str(tmp_path / "model"), str(tmp_path / "tuning"))
     assert model.penalties == Penalties(*(row[2] for row in rows_of(picks)))
+
+
+def test_old_versions_expire_but_not_those_of_another_run(spark, tmp_path):
+    ReplacedTable(spark, str(tmp_path), "id bigint").replace(0, spark.range(0))
+    table = ReplacedTable(spark, str(tmp_path), "id bigint")
+    for batch in range(1, 5):
+        table.replace(batch, spark.range(batch))
+    assert table.versions.numbers() == [0, 3, 4] and table.read().count() == 4
+
+
+def test_cleaning_quarantines_each_invalid_row_with_its_reason(spark, tmp_path):
+    log = [(None, 1, 3.0, 0), (1, 1, None, 0), (1, 1, 3.0, 0), (1, 1, 9.0, 1)]
+    ingest.clean_rating_log(spark, f"{write_data_folder(tmp_path, ratings=log)}/ratings.parquet", str(tmp_path / "out"))
+    reasons = [(*log[0], "missing user_id"), (*log[1], "missing rating"), (*log[3], "rating off the scale")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/invalid_ratings"))) == reasons
+
+
+def test_a_stopped_promotion_leaves_the_champion_in_service_and_releases_once(spark, tmp_path, monkeypatch):
+    tables = {"ratings": [(1, 1, 1.0, 0)], "rating_feed": [(1, 2, 1, 5.0, 9, 9)], "holdout_ratings": [(3, 1, 4.0, 0)]}
+    data_dir, models = write_data_folder(tmp_path, **tables), str(tmp_path / "models")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(promotion, "overall_error", stop)
+        promotion.retrain_and_promote(spark, data_dir, models)
+    assert ModelRegistry(spark, models).load().mu == 1
+    for _ in range(2):
+        comparison = rows_of(promotion.retrain_and_promote(spark, data_dir, models))
+        assert comparison == [("challenger", 2, 1, 1.0, False, True), ("champion", 1, 1, 3.0, False, False)]
+    assert ModelRegistry(spark, models).load().mu == 3 and ModelRegistry(spark, models).latest_version() == 1
+
+
+def test_tuning_on_a_true_subset_refits_on_everything(spark, small_data):
+    assert "1000000" in tuning_sql.TUNE_REFIT_VALIDATE
+    expected = connect(small_data).sql(tuning_sql.TUNE_REFIT_VALIDATE.replace("1000000", "2000")).to_arrow_table()
+    assert_same_rows(modelling.tune_and_refit(spark, small_data, subset_rows=2000), expected)
