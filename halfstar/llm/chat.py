@@ -123,7 +123,9 @@ class ChatTemplate:
 
         order = ["unnumbered", "turn", "role", "text"]
         parts = lookup(rows, long, "conv_id", "left_anti").withColumn("part", F.lit(None).cast("long"))
-        spread = lookup(rows, long, "conv_id", "left_semi").repartitionByRange("conv_id", *order, F.spark_partition_id())
+        spread = lookup(rows, long, "conv_id", "left_semi").repartitionByRange(
+            "conv_id", *order, F.spark_partition_id()
+        )
         part = F.monotonically_increasing_id().bitwiseAND(-PART_TURNS)
         if not long.isEmpty():
             parts = parts.union(store(spread.sortWithinPartitions("conv_id", *order).withColumn("part", part)))
@@ -147,11 +149,14 @@ class ChatTemplate:
         pattern = "(?s){}(.*?){}(.*?){}".format(*map(re.escape, (self.turn_start, self.role_end, self.turn_end)))
         roles, texts = (F.regexp_extract_all("text", F.lit(pattern), group) for group in (1, 2))
         turns = F.zip_with(
-            roles, texts, lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            roles,
+            texts,
+            lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text")),
         )
         content = F.col("text").cast("binary")
         masked = F.transform(
-            "loss_spans", lambda span: F.substring(content, span["start"] + 1, span["end"] - span["start"]).cast("string")
+            "loss_spans",
+            lambda span: F.substring(content, span["start"] + 1, span["end"] - span["start"]).cast("string"),
         )
         return formatted.withColumns({"turns": turns, "loss_text": self.unescape(F.array_join(masked, ""))})
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,9 @@ class _Shard:
 
         starts, ends = np.flatnonzero(np.diff(coverage.cumsum() > 0, prepend=False)).reshape(-1, 2).T
         origins = self.doc_offsets[run_of(starts, self.doc_offsets)]
-        spans = as_lists(as_structs(start=starts - origins, end=ends - origins), np.searchsorted(starts, self.doc_offsets))
+        spans = as_lists(
+            as_structs(start=starts - origins, end=ends - origins), np.searchsorted(starts, self.doc_offsets)
+        )
         docs, items = np.divmod(np.unique(np.concatenate(pairs)), max(n_items, 1))
         item_ids = as_lists(self.items.ids.take(items), np.searchsorted(docs, np.arange(len(self.docs) + 1)))
         found = {"n_words": np.diff(self.doc_offsets) - 1, "spans": spans, "item_ids": item_ids}
@@ -95,10 +98,11 @@ class _Shard:
     def longest(self) -> pa.RecordBatch:
         """Per item with any match: the longest, the first of these in the item, at its first place in the shard."""
         search = self.search
-        depth, start, low, high = best = np.zeros((4, len(self.items.ids)), np.int64)
+        depth, start, low, high = np.zeros((4, len(self.items.ids)), np.int64)
         while search.deepen():
             items, firsts = np.unique(self.item_at[search.starts], return_index=True)
-            best[0, items], best[1:, items] = search.depth, [search.starts[firsts], search.low[firsts], search.high[firsts]]
+            depth[items], start[items] = search.depth, search.starts[firsts]
+            low[items], high[items] = search.low[firsts], search.high[firsts]
         items = np.flatnonzero(depth)
         sizes = high[items] - low[items]
         places = np.minimum.reduceat(search.order[ranges(low[items], sizes)], offsets_of(sizes)[:-1])
@@ -143,9 +147,11 @@ class Benchmark:
     def _passes(self, docs: DataFrame, report: Callable[[_Shard], pa.RecordBatch], schema: str) -> list[DataFrame]:
         texts = docs.select(row_key().alias("doc"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
 
-        def one_pass(block) -> DataFrame:
+        def one_pass(block: Broadcast) -> DataFrame:
             def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                items = _Items(pa.record_batch({name: block.value[name].combine_chunks() for name in ("item_id", "text")}))
+                items = _Items(
+                    pa.record_batch({name: block.value[name].combine_chunks() for name in ("item_id", "text")})
+                )
                 for chunk in text_chunks(batches, SHARD_BYTES):
                     yield report(_Shard(chunk.sort_by("doc_id", null_placement="at_start"), items))
 
@@ -177,7 +183,9 @@ class Benchmark:
 
     def remove(self, docs: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT) -> DataFrame:
         """The documents that are not contaminated."""
-        return without(docs, row_key(), store(self._overlaps(docs, window, percent).where("contaminated").select("doc")))
+        return without(
+            docs, row_key(), store(self._overlaps(docs, window, percent).where("contaminated").select("doc"))
+        )
 
     def longest_matches(self, docs: DataFrame) -> DataFrame:
         """Per item that shares a word with the corpus: its longest verbatim match, as ``n_matched`` words.

@@ -63,7 +63,7 @@ def _join(rows: DataFrame, key: Column, notes: DataFrame, how: str) -> DataFrame
 
 
 def noted_rows(rows: DataFrame, key: Column, notes: DataFrame) -> DataFrame:
-    """The rows that have a note, with it. ``notes`` is stored, and its first column is a unique key of the same type."""
+    """The rows that have a note, with it. ``notes`` is stored and starts with a unique key of the same type."""
     return _join(_split(rows, key, notes)[1], key, notes, "inner")
 
 

@@ -91,7 +91,8 @@ class LicenseIndex:
 
         carried = F.filter(votes, lambda vote, at: F.get(votes, at + F.lit(self._quorums)[template(vote)] - 1) == vote)
         return F.transform(
-            F.array_distinct(carried), lambda vote: F.struct(template(vote).alias("template"), start(vote).alias("start"))
+            F.array_distinct(carried),
+            lambda vote: F.struct(template(vote).alias("template"), start(vote).alias("start")),
         )
 
     def _verified(self, words: Column, candidates: Column) -> Column:
@@ -146,4 +147,6 @@ def _best(matches: Column) -> Column:
             ),
         )
 
-    return F.transform(F.filter(matches, lambda match, at: ~is_beaten(match, at)), lambda match: match.dropFields("slack"))
+    return F.transform(
+        F.filter(matches, lambda match, at: ~is_beaten(match, at)), lambda match: match.dropFields("slack")
+    )

@@ -102,7 +102,7 @@ class NearDuplicates:
             raise ValueError(f"impossible settings: {self}")
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and whether it is ``kept``."""
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``."""
         return store_result(docs.sparkSession, lambda: self._groups(docs))
 
     def remove(self, docs: DataFrame) -> DataFrame:
@@ -136,7 +136,9 @@ class NearDuplicates:
         """The members of every ``bucket`` that has several, each with the smallest of them as its ``pivot``."""
         entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(
-            F.min("doc_id").alias("pivot"), F.min_by("n_shingles", "doc_id").alias("pivot_size"), F.count("*").alias("n")
+            F.min("doc_id").alias("pivot"),
+            F.min_by("n_shingles", "doc_id").alias("pivot_size"),
+            F.count("*").alias("n"),
         )
         return store(lookup(entries, store(buckets.where(F.col("n") > 1).drop("n")), "bucket", "inner"))
 

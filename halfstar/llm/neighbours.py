@@ -94,7 +94,7 @@ def _each_of(count: int) -> Column:
 
 @dataclass(frozen=True)
 class Pivots:
-    """The reference points, and how many of the nearest describe a vector."""
+    """The pivot vectors, and how many of the nearest describe a vector."""
 
     points: np.ndarray
     length: int

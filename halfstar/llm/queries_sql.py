@@ -16,7 +16,8 @@ WITH RECURSIVE split AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)
@@ -34,15 +35,16 @@ WITH docs AS (
 ), items AS (
     SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
 ), item_windows AS (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
-        AS phrase
+    SELECT item_id, width,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0
 ), doc_windows AS (
     SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM docs, (SELECT DISTINCT width FROM item_windows)
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM doc_windows JOIN item_windows USING (phrase)
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+    FROM doc_windows JOIN item_windows USING (phrase)
 )
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

@@ -159,7 +159,9 @@ def _outside(content: Column, spans: Column) -> Column:
 def _character_boundary(content: Column, offset: Column, direction: int) -> Column:
     """The nearest offset in that direction that does not lie inside a character."""
     nearby = [offset + direction * step for step in range(4)]
-    return F.coalesce(*(F.when(~F.substring(content, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby), offset)
+    return F.coalesce(
+        *(F.when(~F.substring(content, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby), offset
+    )
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:

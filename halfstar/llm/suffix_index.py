@@ -68,7 +68,9 @@ def _sample(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     positions = picks[starts].astype(np.uint32).astype(np.int64)
     return pa.record_batch(
         {
-            "prefix": as_binary(sliding_window_view(padded, depth)[positions].ravel(), depth * np.arange(len(rows) + 1)),
+            "prefix": as_binary(
+                sliding_window_view(padded, depth)[positions].ravel(), depth * np.arange(len(rows) + 1)
+            ),
             "doc": chunk["doc"].take(rows),
             "position": (positions - offsets[rows]).astype(np.int32),
             "before": (positions - starts).astype(np.int32),
@@ -148,7 +150,8 @@ class SuffixIndex:
             leaders = runs.where("leads").drop("leads", "tied").repartition(self.buckets, "prefix")
             new = self._write(leaders, scratch.new_folder(self.spark) if absorbed else files.join(draft, "level"))
             matches = stack(runs.where("tied"), merge_scan(new, *earlier.values()))
-            matches.select(F.xxhash64("prefix").alias("seed"), *_PLACE_COLUMNS).write.parquet(files.join(draft, "matches"))
+            seeded = matches.select(F.xxhash64("prefix").alias("seed"), *_PLACE_COLUMNS)
+            seeded.write.parquet(files.join(draft, "matches"))
             if absorbed:
                 self._write(merge_levels(new, *(earlier[level] for level in absorbed)), files.join(draft, "level"))
 
@@ -183,7 +186,7 @@ class SuffixIndex:
 
 
 def _side_by_side(*levels: DataFrame) -> DataFrame:
-    """The suffixes with the number of their ``level``. Under a fresh name, the ``key`` keeps its buckets in the union."""
+    """The suffixes with their ``level``. Under a fresh name, the ``key`` keeps its buckets in the union."""
     return stack(*(rows.selectExpr("prefix AS key", f"{n} AS level", *_PLACE_COLUMNS) for n, rows in enumerate(levels)))
 
 

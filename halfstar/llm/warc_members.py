@@ -151,15 +151,19 @@ def _members(entries: pa.RecordBatch, folder_uri: str) -> Iterator[bytes]:
 def _fetch(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in cuts(batch["block_bytes"].to_numpy(), _RANGE_BYTES):
-            records = [member[: -len(_RECORD_END)].split(_RECORD_END, 1) for member in _members(batch[rows], folder_uri)]
+            records = [
+                member[: -len(_RECORD_END)].split(_RECORD_END, 1) for member in _members(batch[rows], folder_uri)
+            ]
             headers, blocks = (pa.array(part, pa.binary()) for part in zip(*records))
             yield batch[rows].append_column("header", headers).append_column("block", blocks)
 
 
 def read_members(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """The index entries that pass ``where``, with their ``header`` and ``block``. Tasks share the files by byte range."""
+    """The index entries that pass ``where``, with their ``header`` and ``block``. Tasks read byte ranges."""
     entries = read_index(spark, folder).where(F.lit(True) if where is None else where)
     ranged = entries.repartition(shuffle_partitions(spark), "archive", F.floor(F.col("offset") / _RANGE_BYTES))
     fetch = partial(_fetch, folder_uri=files.qualified(spark, folder))
-    members = ranged.sortWithinPartitions("archive", "offset").mapInArrow(fetch, f"{_INDEX}, header binary, block binary")
+    members = ranged.sortWithinPartitions("archive", "offset").mapInArrow(
+        fetch, f"{_INDEX}, header binary, block binary"
+    )
     return members.withColumn("header", F.col("header").cast("string"))

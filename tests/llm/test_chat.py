@@ -19,7 +19,9 @@ TEMPLATE = ChatTemplate()
 def _digests(rows: list[tuple]) -> list[tuple]:
     result = []
     for conv_id in sorted({row[0] for row in rows} - {None}):
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for own, turn, role, text in rows if own == conv_id)
+        turns = sorted(
+            (turn is None, turn or 0, role or "", text or "") for own, turn, role, text in rows if own == conv_id
+        )
         transcript = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
         loss = "".join(text for _, _, role, text in turns if role == "assistant")
         turns_sha256, loss_sha256 = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, loss))
@@ -39,7 +41,9 @@ def test_turns_are_marked_escaped_and_masked(spark):
 @pytest.mark.parametrize("template", [TEMPLATE, ChatTemplate("<s>", "[INST]", "</s>\n", reserved=())])
 def test_odd_turns_are_read_back_unchanged(spark, small_data, template):
     draw = random.Random(0)
-    fragments = ["<|im_start|>", "<|im_sep|>", "<|im_end|>", "</s>\n", "[INST]", "\\", "<", "|im_end|>", "<\\s>", "\n", "$1"]
+    fragments = [
+        "<|im_start|>", "<|im_sep|>", "<|im_end|>", "</s>\n", "[INST]", "\\", "<", "|im_end|>", "<\\s>", "\n", "$1"
+    ]
     texts = [*ODD_TEXTS, *("".join(draw.choices(fragments, k=6)) for _ in range(200)), prose(0, 200_000)]
     roles = ["user", "assistant", "assistant", None, "a\n<|im_sep|>\\"]
     rows = [(-draw.randint(1, 30), draw.choice([None, *range(5)]), draw.choice(roles), text) for text in texts]

@@ -45,11 +45,15 @@ def test_overlaps_equal_those_of_direct_comparison(spark, monkeypatch, shard_byt
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     draw, question = random.Random(0), made_up_words(0, 30)
-    items = [(2, " ".join(question)), (10, " ".join(question[5:])), (3, "Two spaces"), (3, "Two spaces"), (4, "1234567890")]
+    items = [
+        (2, " ".join(question)), (10, " ".join(question[5:])), (3, "Two spaces"), (3, "Two spaces"), (4, "1234567890")
+    ]
     items += [(None, "no id"), (5, None), (6, "?!"), *((n, _babble(draw, 30)) for n in range(20, 24))]
     texts = [*ODD_TEXTS, " ".join(question[:12]), " ".join(question[12:24]), "-".join(question[3:20]), "it has no id"]
     texts += [f"{prose(1, filler)} {' '.join(question[:13])}" for filler in (247, 248, 30_000)]
-    rows = [(None, "two spaces"), (-1, "no id"), (-1, "no id"), *enumerate(texts + [_babble(draw, 80) for _ in range(30)])]
+    rows = [
+        (None, "two spaces"), (-1, "no id"), (-1, "no id"), *enumerate(texts + [_babble(draw, 80) for _ in range(30)])
+    ]
     docs = with_clashing_columns(documents(spark, rows), ["doc", "spans", "contaminated"])
 
     benchmark, expected = Benchmark(small_table(spark, items, ITEMS)), [_overlap(*row, items) for row in rows]

@@ -11,7 +11,9 @@ from tests.support import physical_plan, rows_of
 
 def _base_summary(doc_id: int | None, text: str | None) -> tuple:
     words, phrases = words_of(text), [(words_of(phrase.text), phrase.label) for phrase in BASE_PHRASES]
-    found = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    found = [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 

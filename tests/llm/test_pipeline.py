@@ -12,7 +12,9 @@ from tests.support import rows_of
 
 
 def _write_folder(spark, folder: Path, rows: list[tuple], labels: list[tuple], items: list[tuple]) -> list[str]:
-    docs = documents(spark, rows).selectExpr("*", "CAST(NULL AS STRING) AS lang", "CAST(length(text) AS BIGINT) AS n_chars")
+    docs = documents(spark, rows).selectExpr(
+        "*", "CAST(NULL AS STRING) AS lang", "CAST(length(text) AS BIGINT) AS n_chars"
+    )
     docs = with_clashing_columns(docs, ["toxic", "kept", "spans", "doc", "encoded"])
     docs.write.parquet(str(folder / "documents.parquet"))
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(str(folder / "labels.parquet"))
@@ -22,7 +24,9 @@ def _write_folder(spark, folder: Path, rows: list[tuple], labels: list[tuple], i
 
 def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tmp_path):
     question, passage = prose(500, 15), prose(501, 51)
-    clean = [(None, "no id"), (-3, None), (-2, ""), (-1, "twice"), (-1, "twice"), *((n, prose(n, 60)) for n in range(40))]
+    clean = [
+        (None, "no id"), (-3, None), (-2, ""), (-1, "twice"), (-1, "twice"), *((n, prose(n, 60)) for n in range(40))
+    ]
     clean.append((40, prose(40, 50_000)))
     # Made up for the test: "grawlix" stands in for an insult.
     toxic = [(n, prose(n, 60) + " grawlix" * (1 + n % 3)) for n in range(100, 131)]

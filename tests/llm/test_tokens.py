@@ -34,7 +34,9 @@ def _write_model(path: Path, algorithm: int, scores: dict[str, float], normalise
     """A tiny model file whose vocabulary is made up for the test."""
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     entries += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)] + [(*entry, NORMAL) for entry in scores.items()]
-    pieces = [_field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + _field(3, kind) for text, score, kind in entries]
+    pieces = [
+        _field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + _field(3, kind) for text, score, kind in entries
+    ]
     trainer = _field(3, algorithm) + _field(35, 1)
     path.write_bytes(b"".join(_field(1, piece) for piece in pieces) + _field(2, trainer) + _field(3, normaliser))
     return str(path)
@@ -108,7 +110,9 @@ def test_unigram_scores_and_the_normaliser_are_rebuilt(tmp_path, normalising):
 
 
 def test_a_piece_that_merging_cannot_reach_is_no_whole_token(tmp_path):
-    model = PieceModel.read(_write_model(tmp_path / "bpe", BPE, {"▁a": -1.0, "▁bc": -2.0, **dict.fromkeys("▁abc", -9.0)}))
+    model = PieceModel.read(
+        _write_model(tmp_path / "bpe", BPE, {"▁a": -1.0, "▁bc": -2.0, **dict.fromkeys("▁abc", -9.0)})
+    )
     assert whole_tokens(model) == [" a"]
     assert TokenCounter(model, whole_tokens(model)).count(pa.array(["a bc"])).to_pylist() == [4]
 
@@ -138,7 +142,9 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_queries_match_the_library_without_a_shuffle(spark, native, small_data):
-    expected = sorted((doc_id, native.encode(text)) for doc_id, text in table_rows(small_data, "documents", "doc_id", "text"))
+    expected = sorted(
+        (doc_id, native.encode(text)) for doc_id, text in table_rows(small_data, "documents", "doc_id", "text")
+    )
     encoded, counted = queries.encoded_documents(spark, small_data), queries.document_token_counts(spark, small_data)
     assert rows_of(encoded) == [(doc_id, len(ids), ids, True, True) for doc_id, ids in expected]
     assert rows_of(counted.select("doc_id", "n_tokens")) == [(doc_id, len(ids)) for doc_id, ids in expected]

@@ -24,7 +24,9 @@ def _text(seed: int, grade: int) -> str:
 def model(spark) -> ToxicityModel:
     docs = documents(spark, [*((n, _text(n, n % 4)) for n in range(200)), (0, _text(0, 0)), (200, None), (None, "x")])
     grades = [*((n, n % 4) for n in range(201)), (3, 0), (4, None), (8, 9), (None, 3), (999, 3)]
-    clashing = [with_clashing_columns(docs, ["grade"]), with_clashing_columns(small_table(spark, grades, GRADES), ["text"])]
+    clashing = [
+        with_clashing_columns(docs, ["grade"]), with_clashing_columns(small_table(spark, grades, GRADES), ["text"])
+    ]
     return ToxicityTrainer(max_documents=150).fit(*clashing)
 
 

@@ -64,7 +64,9 @@ def test_odd_pages_survive_the_round_trip(spark, no_broadcast, tmp_path, min_byt
 
 
 def test_every_record_becomes_one_member_at_its_indexed_offset_also_when_a_task_runs_twice(tmp_path):
-    records = [_record(number, random.Random(number).randbytes(size)) for number, size in enumerate([0, 9, 3_000_000, 70])]
+    records = [
+        _record(number, random.Random(number).randbytes(size)) for number, size in enumerate([0, 9, 3_000_000, 70])
+    ]
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"".join(records), 1))
     (folder := tmp_path / "out").mkdir()
     for _ in range(2):
