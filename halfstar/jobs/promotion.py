@@ -28,10 +28,12 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, model_folder: str, t
     """
     log, feed, movies, holdout = (read_table(spark, data_dir, name) for name in _INPUTS)
     folder = OutputFolder(spark, files.join(model_folder, trial), [table_path(data_dir, name) for name in _INPUTS])
-    service, candidates = ModelRegistry(spark, model_folder), ModelRegistry(spark, files.join(folder.path, "challenger"))
+    service = ModelRegistry(spark, model_folder)
+    candidates = ModelRegistry(spark, files.join(folder.path, "challenger"))
     if service.versions.latest() is None:
         train_model(spark, data_dir, model_folder)
-    version = folder.table("champion", lambda: small_table(spark, [(service.latest_version(),)], "version int")).first()[0]
+    noted = folder.table("champion", lambda: small_table(spark, [(service.latest_version(),)], "version int"))
+    version = noted.first().version
     champion = service.load(version)
 
     all_ratings = cache(lambda: store_current_ratings(log.unionByName(feed.select(*RATING_COLUMNS))))

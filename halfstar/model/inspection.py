@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
@@ -96,7 +96,9 @@ def write_genre_columns(training: TrainingSet, rows: DataFrame, folder: OutputFo
     legend = small_table(rows.sparkSession, column_names(genres, keys).items(), "genre string, name string")
     stored = folder.tables(wide=lambda: wide, columns=lambda: legend.withColumn("genre", genre_of_key("genre")))
     cells = unpivot_by_genre(stored["wide"], keys, genres, "genre_bias")
-    return cells.select(*PAIR, "genre", "rating", "genre_bias", "user_genre_bias", F.lit(len(genres)).alias("n_columns"))
+    return cells.select(
+        *PAIR, "genre", "rating", "genre_bias", "user_genre_bias", F.lit(len(genres)).alias("n_columns")
+    )
 
 
 def genre_matrix(users: DataFrame, genres: Sequence[str]) -> DataFrame:

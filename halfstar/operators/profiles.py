@@ -67,7 +67,9 @@ def ranked_titles(ratings: DataFrame, chosen: DataFrame, by: str) -> DataFrame:
 
     Movies that share a title are pooled. Only the bars of one chart are numbered in a single task.
     """
-    totals = _of_movies(ratings, chosen).groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    totals = _of_movies(ratings, chosen).groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total")
+    )
     means = totals.join(chosen, "movie_id").groupBy("title").agg(*_count_and_mean())
     return means.withColumn("place", F.row_number().over(Window.orderBy(by, "title")))
 

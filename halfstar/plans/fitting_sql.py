@@ -110,9 +110,11 @@ SELECT train_rows, holdout_rows, mu, rmse, rmse < 0.8649 AS meets_target
 FROM fit_mean, (SELECT count(*) AS holdout_rows, {RMSE} AS rmse FROM {predicted("fit", "holdout", "as_coded")})
 """
 
+_WITH_FEED = clean("(FROM ratings UNION ALL SELECT user_id, movie_id, rating, ts FROM rating_feed)")
+
 RETRAIN_AND_PROMOTE = f"""
 WITH {MODEL},
-grown AS MATERIALIZED {described(clean("(FROM ratings UNION ALL SELECT user_id, movie_id, rating, ts FROM rating_feed)"))},
+grown AS MATERIALIZED {described(_WITH_FEED)},
 {fitted("refit", "grown")},
 test AS MATERIALIZED (FROM holdout ANTI JOIN grown USING (user_id, movie_id)),
 errors AS MATERIALIZED (
@@ -120,15 +122,17 @@ errors AS MATERIALIZED (
     FROM {predicted("fit", "test")}
     UNION ALL SELECT 'challenger', (SELECT count(*) FROM grown), count(*), {RMSE} FROM {predicted("refit", "test")})
 SELECT *, rmse < 0.8649 AS meets_target,
-       (model = 'challenger') = coalesce((SELECT round(rmse, 10) FROM errors WHERE model = 'challenger')
-                                         < (SELECT round(rmse, 10) FROM errors WHERE model = 'champion'), false) AS released
+       (model = 'challenger') = coalesce(
+           (SELECT round(rmse, 10) FROM errors WHERE model = 'challenger')
+           < (SELECT round(rmse, 10) FROM errors WHERE model = 'champion'), false) AS released
 FROM errors
 """
 
 _EARLIER = "ORDER BY ts RANGE UNBOUNDED PRECEDING EXCLUDE GROUP"
 
 POINT_IN_TIME_BIASES = f"""
-SELECT *, count(*) OVER own AS user_n, coalesce(sum(rating - mu - movie_bias) OVER own, 0) / (user_n + 4.5) AS user_bias,
+SELECT *, count(*) OVER own AS user_n,
+       coalesce(sum(rating - mu - movie_bias) OVER own, 0) / (user_n + 4.5) AS user_bias,
        mu + movie_bias + user_bias AS pred
 FROM (SELECT *, avg(rating) OVER ({_EARLIER}) AS mu, count(*) OVER movie AS movie_n,
              coalesce(sum(rating) OVER movie - movie_n * mu, 0) / (movie_n + 2.5) AS movie_bias

@@ -40,7 +40,8 @@ unseen AS MATERIALIZED (
     ANTI JOIN train USING (user_id, movie_id)),
 lists AS MATERIALIZED (
     SELECT 'model' AS method, user_id, place, movie_id FROM ({RECOMMEND_UNSEEN_MOVIES})
-    UNION ALL SELECT 'popular', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS place, movie_id
+    UNION ALL
+    SELECT 'popular', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS place, movie_id
     FROM unseen QUALIFY place <= 10),
 methods(method) AS (VALUES ('model'), ('popular')),
 judged AS (

@@ -32,7 +32,9 @@ def most_rated_unseen(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Dat
 def liked_candidates(holdout: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The stored pairs that a list could hold and that the clean hold-out shows to be liked."""
     liked = holdout.where(F.col("rating") >= LIKED_RATING).select(*PAIR)
-    listed = lookup(store(liked.join(ratings, list(PAIR), "left_anti")), movies.select("movie_id"), "movie_id", "left_semi")
+    listed = lookup(
+        store(liked.join(ratings, list(PAIR), "left_anti")), movies.select("movie_id"), "movie_id", "left_semi"
+    )
     return store(lookup(store(listed), ratings.select("user_id").distinct(), "user_id", "left_semi"))
 
 

@@ -148,7 +148,9 @@ def _tier(ratings: Column) -> Column:
 
 def _with_tiers(catalogue: DataFrame, k: int) -> DataFrame:
     """Add each movie's ``tier``, from how many movies of the same genres have a clearly greater appeal."""
-    levelled = catalogue.withColumns({"kind": F.sort_array("genres"), "level": F.floor(F.col("appeal") * _LEVELS_PER_STAR)})
+    levelled = catalogue.withColumns(
+        {"kind": F.sort_array("genres"), "level": F.floor(F.col("appeal") * _LEVELS_PER_STAR)}
+    )
     clearly_above = Window.partitionBy("kind").orderBy(F.desc("level")).rangeBetween(Window.unboundedPreceding, -2)
     tier = _tier(F.sum("count").over(clearly_above) - k + 1)
     tiers = levelled.groupBy("kind", "level").count().select("kind", "level", tier.alias("tier"))

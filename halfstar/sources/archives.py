@@ -21,7 +21,6 @@ from halfstar.runtime import micro_batch_bytes, ship_with_tasks, tasks_for
 from halfstar.sources import files
 from halfstar.sources.delimited import is_rating_line, malformed_rating_lines, parse_movie_lines, parse_rating_lines
 from halfstar.sources.scratch import store
-from halfstar.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -127,7 +126,9 @@ def _blocks_of(archive_id: int, content: bytes) -> Iterator[dict]:
         for entry in archive.infolist():
             if (name := entry.filename.rpartition("/")[2]) in missing:
                 missing.remove(name)
-                yield from ({"archive_id": archive_id, "member": name, **block} for block in _line_blocks(archive, entry))
+                yield from (
+                    {"archive_id": archive_id, "member": name, **block} for block in _line_blocks(archive, entry)
+                )
             else:
                 with archive.open(entry) as member:
                     while member.read(_BLOCK_BYTES):

@@ -14,7 +14,7 @@ from halfstar.model.training import mean_rating, movie_effect, sum_by_movie
 from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.ranks import top_per_group
 from halfstar.sources.batches import ReplacedTable, UpsertTable
-from halfstar.streaming.job import StreamJob, once_per_event, thin_out_copies
+from halfstar.streaming.job import StreamJob, once_per_event
 
 SESSION_GAP = 1800
 PUBLISH_SECONDS = 300
@@ -39,14 +39,20 @@ class LiveMovieBiases(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, penalty: float = Penalties().movie, publish_seconds: int = PUBLISH_SECONDS
+        self,
+        spark: SparkSession,
+        output: str,
+        penalty: float = Penalties().movie,
+        publish_seconds: int = PUBLISH_SECONDS,
     ):
         super().__init__(spark, output)
         self.penalty = penalty
         self.publish_seconds = publish_seconds
         sums = "movie_id bigint, movie_n bigint, movie_total double"
         self.sums = UpsertTable(spark, self.path("sums"), sums, ["movie_id"], _add_movie_sums)
-        self.biases = ReplacedTable(spark, self.path("biases"), "movie_id bigint, n bigint, mu double, movie_bias double")
+        self.biases = ReplacedTable(
+            spark, self.path("biases"), "movie_id bigint, n bigint, mu double, movie_bias double"
+        )
         self._published_at = -math.inf
 
     def transform(self, feed: DataFrame) -> DataFrame:

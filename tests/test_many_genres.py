@@ -17,7 +17,9 @@ GENRES = 5000
 def many_genres(tmp_path_factory) -> str:
     """Made-up tables in which each of 100 movies has 50 genres of its own and a common one."""
     draw = np.random.default_rng(0)
-    movies = [(n, None, "|".join([f"common {n % 3}", *(f"g{own}" for own in range(n, GENRES, 100))])) for n in range(100)]
+    movies = [
+        (n, None, "|".join([f"common {n % 3}", *(f"g{own}" for own in range(n, GENRES, 100))])) for n in range(100)
+    ]
     ratings = [(user, int(n), draw.integers(1, 11) / 2, 0) for user in range(60) for n in draw.permutation(100)[:20]]
     return write_data_folder(tmp_path_factory.mktemp("many_genres"), movies=movies, ratings=ratings)
 
