@@ -62,9 +62,14 @@ def _join(rows: DataFrame, key: Column, notes: DataFrame, how: str) -> DataFrame
     return rows.join(notes.toDF(noted, *notes.columns[1:]), key == F.col(noted), how).drop(noted)
 
 
+def likely_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """All rows whose key is in the first column of ``keys``, and a few others: a filter to put before a join."""
+    return _split(rows, key, keys)[1]
+
+
 def noted_rows(rows: DataFrame, key: Column, notes: DataFrame) -> DataFrame:
     """The rows that have a note, with it. ``notes`` is stored and starts with a unique key of the same type."""
-    return _join(_split(rows, key, notes)[1], key, notes, "inner")
+    return _join(likely_rows(rows, key, notes), key, notes, "inner")
 
 
 def with_notes(rows: DataFrame, key: Column, notes: DataFrame) -> DataFrame:

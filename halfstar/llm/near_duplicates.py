@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.buffers import as_lists, list_view, run_sums, text_chunks
-from halfstar.llm.documents import noted_rows, text_bytes, without
+from halfstar.llm.documents import likely_rows, noted_rows, text_bytes, without
 from halfstar.llm.graph import components, labelled
 from halfstar.llm.minhash import Banding, shingle_sets
 from halfstar.llm.words import mix
@@ -145,8 +145,10 @@ class NearDuplicates:
     def _links_to_pivots(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         own_size, pivot_size = F.col("n_shingles"), F.col("pivot_size")
         sizes_allow = _similar(F.least(own_size, pivot_size), own_size + pivot_size, self.percent)
-        pairs = members.where((F.col("doc_id") != F.col("pivot")) & sizes_allow).select("doc_id", "pivot").distinct()
-        both = lookup(store(pairs), sets.toDF("pivot", "theirs"), "pivot", "inner").join(sets, "doc_id")
+        pairs = members.where((F.col("doc_id") != F.col("pivot")) & sizes_allow).select("doc_id", "pivot")
+        pairs = store(pairs.distinct())
+        own, theirs = (likely_rows(sets, F.col("doc_id"), pairs.select(side)) for side in pairs.columns)
+        both = lookup(pairs, theirs.toDF("pivot", "theirs"), "pivot", "inner").join(own, "doc_id")
         shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
         sizes = F.size("shingles").cast("long") + F.size("theirs")
         return both.where(_similar(shared, sizes, self.percent)).select("doc_id", "pivot")
@@ -159,7 +161,8 @@ class NearDuplicates:
         unsettled = store(lookup(others, store(mixed.select("bucket")), "bucket", "left_semi"))
         if unsettled.isEmpty():
             return None
-        suspects = store(self._sharing_enough(sets.join(unsettled.select("doc_id", "component").distinct(), "doc_id")))
+        unsettled_docs = store(unsettled.select("doc_id", "component").distinct())
+        suspects = store(self._sharing_enough(store(noted_rows(sets, F.col("doc_id"), unsettled_docs))))
         if suspects.isEmpty():
             return None
         # A document lies in many buckets. Pooling those that overlap lets it meet each partner only once.
