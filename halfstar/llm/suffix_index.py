@@ -171,7 +171,7 @@ class SuffixIndex:
     def _write(self, suffixes: DataFrame, path: str) -> DataFrame:
         with _table_name(self.spark) as name:
             writer = suffixes.write.format("parquet").bucketBy(self.buckets, "prefix").sortBy("prefix")
-            writer.option("path", self._absolute(path)).saveAsTable(name)
+            writer.options(path=self._absolute(path), compression="zstd").saveAsTable(name)
         return self._read(path)
 
     def _read(self, path: str) -> DataFrame:
