@@ -47,7 +47,8 @@ def test_odd_turns_are_read_back_unchanged(spark, small_data, template):
     texts = [*ODD_TEXTS, *("".join(draw.choices(fragments, k=6)) for _ in range(200)), prose(0, 200_000)]
     roles = ["user", "assistant", "assistant", None, "a\n<|im_sep|>\\"]
     rows = [(-draw.randint(1, 30), draw.choice([None, *range(5)]), draw.choice(roles), text) for text in texts]
-    rows += [*rows[:20], (None, 0, "user", "lost"), *table_rows(small_data, "conversations", "conv_id", "turn", "role", "text")]
+    rows += [*rows[:20], (None, 0, "user", "lost")]
+    rows += table_rows(small_data, "conversations", "conv_id", "turn", "role", "text")
     formatted = template.format(with_clashing_columns(small_table(spark, rows, TURNS), ["part", "turns", "size"]))
     audited = rows_of(template.audit(formatted))
     assert [row[:5] for row in audited] == _digests(rows)

@@ -25,7 +25,8 @@ def _matches(spark, texts: list[str], templates=TEMPLATES) -> list[list[tuple]]:
 
 def test_the_query_finds_every_place_of_the_base_phrases_without_python_or_a_shuffle(spark, medium_data, tmp_path):
     texts = [text for (text,) in table_rows(medium_data, "documents", "text")] + ODD_TEXTS
-    texts += ["cc cc by nc_CC-BY-NC cc by", "MIT license", "the mit license under the MİT license", "Apache License, Version 2.0"]
+    texts += ["cc cc by nc_CC-BY-NC cc by", "MIT license", "the mit license under the MİT license"]
+    texts += ["Apache License, Version 2.0"]
     texts += ["under the mit licenseé", "cc by nc " * 3000, prose(0, 100_000) + "\nUNDER the\tMIT license"]
     rows = [(None, "cc by nc"), (0, texts[0]), *enumerate(texts)]
     docs = with_clashing_columns(documents(spark, rows), ["words", "votes", "matches", "score"])

@@ -51,7 +51,8 @@ def test_recall_is_high_over_many_shards_and_blocks_with_a_third_of_the_rows_ali
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0])]
+    rows += enumerate(unusable, 10)
     table = with_clashing_columns(small_table(spark, rows, VECTORS), ["permutation", "shard", "rank", "score"])
     assert rows_of(PermutationIndex.build(table).search(table)) == [
         (1, 1, 2, 2.0),

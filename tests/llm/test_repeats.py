@@ -35,7 +35,8 @@ def _hard_texts(width: int) -> list[str | None]:
     texts = [f"{mark}{source[2 * width * n :][: width - 1 + n]}{mark}" for n in range(3) for mark in "XY"]
     texts += ["z" * width, "y" * (width + 1), "\0" * 3 * width, "xyz" * width + "!", source[: width // 2]]
     texts += [f"{prose(n, 3)}{source[7 * width + n % 7 : 9 * width - n % 11]}{prose(n % 40, 4)}" for n in range(120)]
-    texts += [f"<{source[start : start + draw.randint(width, 2 * width)]}>" for start in range(9 * width, 11 * width, width // 3)]
+    starts = range(9 * width, 11 * width, width // 3)
+    texts += [f"<{source[start : start + draw.randint(width, 2 * width)]}>" for start in starts]
     texts += ["".join(draw.choices("\0a", k=draw.randint(0, 60))) for _ in range(30)]
     return [*texts, prose(900, 40_000) + prose(900, 200), *ODD_TEXTS]
 

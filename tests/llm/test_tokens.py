@@ -77,7 +77,8 @@ def test_any_text_is_encoded_decoded_and_counted_as_the_library_does(native, cod
 
 
 def test_runs_of_one_character_break_ties_as_the_library_does(native, codec):
-    texts = [start + run * length + end for run in " a-.=*\r" for length in range(70) for start in ("", "x") for end in ("", "the")]
+    runs = [character * length for character in " a-.=*\r" for length in range(70)]
+    texts = [start + run + end for run in runs for start in ("", "x") for end in ("", "the")]
     assert codec.encode(pa.array(texts), verify=False).field("token_ids").to_pylist() == native.encode(texts)
 
 
