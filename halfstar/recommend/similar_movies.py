@@ -1,13 +1,14 @@
 """Movies whose residual ratings agree, by exact cosine, and predictions that draw on them.
 
-The cosines are the sparse product of the user-by-movie matrix with itself, taken tile by tile.
-Movies are hashed into blocks, and a rating goes to the tile of two blocks only if its user has
-rated in both. A task multiplies its tile in bounded steps and hands on just each movie's best few.
-A user's ratings are shuffled once per block that they have rated in. That saves most for heavy
-users; for one whose ratings all lie in different blocks, it comes to a row per ordered pair.
-
-Much rated movies have blocks of their own. Tiles between two such blocks are cut further by user,
-and Spark adds up their partial sums, so no task has to hold all raters of a movie.
+The cosines are the sparse product of the user-by-movie matrix with itself, taken strip by strip.
+Movies are hashed into blocks, and every pair of movies is at home in one of its two blocks. A user
+sends one row to each block they have rated in, listing the ratings to multiply with there. So
+there are no more rows than ratings, however many blocks there are, and a pair travels one way only.
+A task multiplies its strip in bounded steps and hands on just each movie's best few.
+
+Where very heavy users would overfill the strips, the partners are dealt into bands, and a user
+sends a row per block and band. Much rated movies are in no block. A pair of two is at home with the
+less rated one, whose raters are spread over tasks, and Spark adds up the partial sums.
 """
 
 import math
@@ -25,9 +26,9 @@ from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_
 from halfstar.model.biases import Penalties
 from halfstar.model.training import TrainingSet, residual
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import lookup, lookup_movie_and_user, stack
 from halfstar.operators.ranks import top_per_group
-from halfstar.runtime import ship_with_tasks, tasks_for
+from halfstar.runtime import concurrently, ship_with_tasks, tasks_for
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -35,10 +36,13 @@ ship_with_tasks(__name__)
 LEAST_COMMON_RATERS = 3
 POPULAR_RATERS = 4096
 
-# Tiles differ in cost, so they are dealt out over more tasks than their size calls for.
-_TASKS_PER_SLOT = 4
-_RATINGS_PER_BLOCK = 1_000_000
+# These sizes decide how the work is laid out, never what it returns.
+_STRIP_RATINGS = 1_000_000
+_LIGHT_USER_RATINGS = 4096
+_COPIES_PER_PIECE = 2**16
+_RATERS_PER_PIECE = 2**14
 _PRODUCTS_PER_STEP = 250_000
+
 _OVERLAPS = "movie_id bigint, other_movie_id bigint, n_common bigint, similarity double"
 
 
@@ -66,109 +70,183 @@ class _Overlaps(NamedTuple):
         return ranked.rows(np.arange(len(ranked.movie_id)) - np.searchsorted(ranked.movie_id, ranked.movie_id) < k)
 
 
-def _sum_products(
-    user: np.ndarray, movie: np.ndarray, value: np.ndarray, in_high: np.ndarray | None
-) -> Iterator[_Overlaps]:
-    """The overlaps of a tile's ratings, each pair once and complete, for a few movies at a time.
+class _Side(NamedTuple):
+    """The ratings on one side of a strip, in order of user. Users and movies are numbered from 0."""
 
-    Users and movies are numbered from 0. ``in_high`` says which of the tile's two blocks a rating
-    is in, and is missing for the tile of a block with itself.
-    """
-    bits = int(movie.max(initial=0)).bit_length()
-    order = np.argsort((user * 2 + (0 if in_high is None else in_high)) << bits | movie)
-    user, movie, value = user[order], movie[order], value[order]
-
-    # In this order a rating's partners are the last ratings of its user: all later ones, or the higher block.
-    run_end = np.cumsum(np.bincount(user))[user]
-    if in_high is None:
-        partners = run_end - np.arange(len(user)) - 1
-    else:
-        partners = np.where(in_high[order], 0, np.bincount(user, in_high[order]).astype(int)[user])
-
-    starters = np.flatnonzero(partners)
-    starters = starters[np.argsort(movie[starters])]
-    step_of_movie = np.cumsum(np.bincount(movie, partners)) // _PRODUCTS_PER_STEP
-    for step in np.split(starters, np.flatnonzero(np.diff(step_of_movie[movie[starters]])) + 1):
-        count = partners[step]
-        partner = np.arange(count.sum()) + np.repeat(run_end[step] - np.cumsum(count), count)
-        cells = np.repeat(movie[step] << bits, count) | movie[partner]
+    user: np.ndarray
+    movie: np.ndarray
+    value: np.ndarray
+    movie_ids: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray) -> "_Side":
+        user, ratings = list_entries(lists)
+        rated, value = (field.to_numpy() for field in ratings.flatten())
+        movie_ids, movie = np.unique(rated, return_inverse=True)
+        return cls(user, movie, value, movie_ids)
+
+    def by_movie(self, user: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every movie, whether the user has rated it, and with what value."""
+        rated, values = np.zeros(len(self.movie_ids), bool), np.zeros(len(self.movie_ids))
+        theirs = self.user == user
+        rated[self.movie[theirs]], values[self.movie[theirs]] = True, self.value[theirs]
+        return rated, values
+
+
+def _sum_products(own: _Side, partners: _Side, starters: np.ndarray) -> Iterator[_Overlaps]:
+    """The overlaps of the own ratings at ``starters`` with their users' partners, a few own movies at a time."""
+    width, lengths = len(partners.movie_ids), np.bincount(partners.user)
+    starters = starters[np.argsort(own.movie[starters])]
+    user, movie, value = own.user[starters], own.movie[starters], own.value[starters]
+    counts, ends = lengths[user], np.cumsum(lengths)[user]
+    step_of_movie = np.cumsum(np.bincount(movie, counts)) // _PRODUCTS_PER_STEP
+    for step in np.split(np.arange(len(movie)), np.flatnonzero(np.diff(step_of_movie[movie])) + 1):
+        count = counts[step]
+        partner = np.arange(count.sum()) + np.repeat(ends[step] - np.cumsum(count), count)
+        cells = np.repeat(movie[step] * width, count) + partners.movie[partner]
         by_cell = np.argsort(cells)
-        cells, products = cells[by_cell], (np.repeat(value[step], count) * value[partner])[by_cell]
+        cells, products = cells[by_cell], (np.repeat(value[step], count) * partners.value[partner])[by_cell]
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        pairs, n_common = cells[firsts], np.diff(firsts, append=len(cells))
-        yield _Overlaps(pairs >> bits, pairs & (2**bits - 1), n_common, np.add.reduceat(products, firsts))
+        n_common = np.diff(firsts, append=len(cells))
+        yield _Overlaps(*np.divmod(cells[firsts], width), n_common, np.add.reduceat(products, firsts))
 
 
-def _multiply(tile: pa.Table, least_common: int) -> Iterator[_Overlaps]:
-    """A tile's pairs with at least ``least_common`` raters in common.
+def _multiply(strip: pa.Table, least_common: int) -> Iterator[_Overlaps]:
+    """A strip's pairs with at least ``least_common`` raters in common, each once and complete.
 
     Such a pair has a common rater besides the ``least_common - 1`` busiest users. Those users
     therefore start no pairs and are only added to the pairs of others, which keeps an account that
     rates everything from making the work quadratic.
     """
-    segment, rated = list_entries(tile["movie_id"])
-    movie_ids, movie = np.unique(rated.to_numpy(), return_inverse=True)
-    user = np.unique(tile["user_id"].to_numpy(), return_inverse=True)[1][segment]
-    value = pc.list_flatten(tile["value"]).to_numpy()
-    in_high = (tile["block"].to_numpy() == tile["high"].to_numpy())[segment]
-
-    busiest = np.argsort(-np.bincount(user))[: least_common - 1]
-    busy_value = np.zeros((len(busiest), len(movie_ids)))
-    busy_rated = np.zeros_like(busy_value, bool)
-    for row, busy in enumerate(busiest):
-        own = user == busy
-        busy_value[row, movie[own]], busy_rated[row, movie[own]] = value[own], True
-
-    rest, two_blocks = ~np.isin(user, busiest), tile["low"][0] != tile["high"][0]
-    for found in _sum_products(user[rest], movie[rest], value[rest], in_high[rest] if two_blocks else None):
-        n_common = found.n_common + sum(both[found.movie_id] & both[found.other_movie_id] for both in busy_rated)
-        one, other, n_common, total = found._replace(n_common=n_common).rows(np.flatnonzero(n_common >= least_common))
-        total = total + sum(values[one] * values[other] for values in busy_value)
-        yield _Overlaps(movie_ids[one], movie_ids[other], n_common, total)
-
-
-class _Tiling:
-    """Which block each movie is in, and into how many pieces a tile of two popular blocks is cut."""
-
-    def __init__(self, movies: DataFrame, tasks: int):
-        totals = movies.agg(F.sum("n"), F.sum(F.when(F.col("popular"), F.col("n"))), F.count_if("popular"))
-        ratings, popular_ratings, popular_movies = (total or 0 for total in totals.first())
-        self.movies = movies
-        self.block_size = min(_RATINGS_PER_BLOCK, ratings // math.isqrt(tasks) + 1)
-        self.blocks = (ratings - popular_ratings) // self.block_size + 1
-        self.popular_blocks = math.ceil(math.sqrt(popular_movies) / 2)
-
-    def block(self) -> Column:
-        """The block of a row's movie. The popular blocks are numbered after the ordinary ones."""
-        spread = F.xxhash64("movie_id")
-        popular_block = self.blocks + F.pmod(spread, F.lit(max(self.popular_blocks, 1)))
-        return F.when(F.col("popular"), popular_block).otherwise(F.pmod(spread, F.lit(self.blocks))).cast("int")
-
-    def piece(self) -> Column:
-        """The piece of a row's user. A tile has no more users than the smaller of its blocks has ratings."""
-        sizes = dict(self.movies.where("popular").groupBy(self.block() - self.blocks).agg(F.sum("n")).collect())
-        pieces = F.lit([sizes.get(block, 0) // self.block_size + 1 for block in range(self.popular_blocks)])
-        return F.pmod(F.xxhash64("user_id"), F.least(*(pieces[F.col(end) - self.blocks] for end in ("low", "high"))))
-
-
-def _tiles(entries: DataFrame, tasks: int) -> DataFrame:
-    """A user's ratings in one block, once for every block they have rated in, under the tile's two blocks.
-
-    However much a user has rated, a row holds no more than a block, and they have one row per block.
-    Those rows are spread over the tasks before they are copied. A lone rating has no pair in its own block.
+    strip = strip.filter(pc.greater(pc.list_value_length(strip["partners"]), 0))
+    own, partners = _Side.of(strip["own"]), _Side.of(strip["partners"])
+    busiest = np.argsort(-np.bincount(own.user) * np.bincount(partners.user))[: least_common - 1]
+    busy = [(*own.by_movie(user), *partners.by_movie(user)) for user in busiest]
+    is_own = np.isin(partners.movie_ids, own.movie_ids)
+
+    for found in _sum_products(own, partners, np.flatnonzero(~np.isin(own.user, busiest))):
+        one, other, n_common, total = found
+        for rated, values, partner_rated, partner_values in busy:
+            n_common += rated[one] & partner_rated[other]
+            total += values[one] * partner_values[other]
+        named = _Overlaps(own.movie_ids[one], partners.movie_ids[other], n_common, total)
+        # Two movies of the same block meet in both orders.
+        once = ~is_own[other] | (named.movie_id < named.other_movie_id)
+        yield named.rows(np.flatnonzero(once & (n_common >= least_common)))
+
+
+class Strips:
+    """The ratings of the movies that can have a neighbour, scaled to unit length and laid out for multiplying.
+
+    Without a number of ``blocks``, there are enough for the pairs of all but very heavy users to fit in the strips.
     """
-    ratings = F.collect_list(F.struct("movie_id", "value")).alias("ratings")
-    by_block = entries.repartition("user_id", "block").groupBy("user_id", "block").agg(ratings)
-    segments = store(by_block.select("user_id", "block", "ratings.movie_id", "ratings.value"))
-    blocks = store(segments.groupBy("user_id").agg(F.collect_list("block").alias("blocks")))
-    places = blocks.withColumn("block", F.explode("blocks"))
-    return (
-        segments.repartition(tasks, "user_id", "block")
-        .join(places, ["user_id", "block"])
-        .withColumn("other", F.explode("blocks"))
-        .where((F.col("other") != F.col("block")) | (F.size("movie_id") > 1))
-        .select(*segments.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
+
+    def __init__(
+        self,
+        residuals: DataFrame,
+        least_common: int = LEAST_COMMON_RATERS,
+        popular_raters: int = POPULAR_RATERS,
+        blocks: int | None = None,
+    ):
+        spark, n = residuals.sparkSession, F.col("n")
+        length = F.sqrt(F.sum(F.col("residual") * F.col("residual"))).alias("length")
+        by_movie = residuals.groupBy("movie_id").agg(F.count("*").alias("n"), length)
+        movies, users = concurrently(
+            spark,
+            lambda: store(by_movie.where((n >= least_common) & (F.col("length") > 0))),
+            lambda: store(residuals.groupBy("user_id").agg(F.count("*").cast("double").alias("n"))),
+        )
+        self.tasks = tasks_for(residuals)
+        light_pairs = F.when(n <= _LIGHT_USER_RATINGS, n * n / 2).otherwise(0)
+        self.blocks = blocks or max(self.tasks, self._strips_for(users, n + light_pairs))
+        copies = n * F.least(n, F.lit(self.blocks))
+        self.bands = self._strips_for(users, copies / 2 / self.blocks)
+
+        heavy = users.where(copies > _COPIES_PER_PIECE).select("user_id", F.ceil(copies / _COPIES_PER_PIECE))
+        known = lookup_movie_and_user(residuals, movies, store(heavy.toDF("user_id", "pieces"))).where(n.isNotNull())
+        # A popular movie is numbered after the blocks, by its count of raters.
+        block = F.when(n > popular_raters, self.blocks + n).otherwise(self._dealt(0, self.blocks))
+        self._entries = store(
+            known.select(
+                *PAIR,
+                (F.col("residual") / F.col("length")).alias("value"),
+                block.alias("block"),
+                F.coalesce("pieces", F.lit(1)).alias("pieces"),
+            )
+        )
+
+    @staticmethod
+    def _strips_for(users: DataFrame, ratings: Column) -> int:
+        return math.ceil((users.agg(F.sum(ratings)).first()[0] or 1) / _STRIP_RATINGS)
+
+    @staticmethod
+    def _dealt(seed: int, count: int) -> Column:
+        return F.pmod(F.xxhash64("movie_id", F.lit(seed)), F.lit(count))
+
+    def _with_partners(self, homes: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each row of ``homes`` once per ``band`` of its user's entries, with these as ``partners``.
+
+        A heavy user's homes and bands are both dealt into pieces, so that many tasks share the copying.
+        """
+        pieces = F.col("pieces")
+
+        def each_piece(most: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0).cast("long"), most - 1))
+
+        bands = (
+            entries.withColumn("band", self._dealt(1, self.bands))
+            .repartition("user_id", "band")
+            .groupBy("user_id", "band", "pieces")
+            .agg(F.collect_list(F.struct("movie_id", "value", "block")).alias("partners"))
+            .withColumns({"band_piece": F.col("band") % pieces, "home_piece": each_piece(self._home_pieces())})
+            .drop("pieces")
+        )
+        homes = homes.withColumn("band_piece", each_piece(F.least(pieces, F.lit(self.bands))))
+        keys = ["user_id", "home_piece", "band_piece"]
+        return homes.repartition(self.tasks, *keys).join(bands.repartition(self.tasks, *keys).hint("merge"), keys)
+
+    def _home_pieces(self) -> Column:
+        return F.least("pieces", F.lit(self.blocks))
+
+    def ordinary(self) -> DataFrame:
+        """Per ``strip`` and user, their ``own`` ratings in its block and the ``partners`` to multiply them with."""
+        home = F.col("block")
+        homes = (
+            self._entries.where(home < self.blocks)
+            .repartition("user_id", "block")
+            .groupBy("user_id", "block", "pieces")
+            .agg(F.collect_list(F.struct("movie_id", "value")).alias("own"))
+            .withColumn("home_piece", home % self._home_pieces())
+        )
+
+        def is_at_home(partner: Column) -> Column:
+            # The lower and the higher block take turns, so that each is home to half of its pairs.
+            other = partner["block"]
+            return (other >= self.blocks) | (((home + other) % 2 == 0) == (home <= other))
+
+        rows = self._with_partners(homes, self._entries).withColumn("kept", F.filter("partners", is_at_home))
+        partners = F.arrays_zip(*(F.col("kept")[name].alias(name) for name in ("movie_id", "value")))
+        return rows.select((home * self.bands + F.col("band")).alias("strip"), "own", partners.alias("partners"))
+
+    def among_popular(self) -> DataFrame:
+        """The overlaps of two popular movies, each pair once."""
+        popular = self._entries.where(F.col("block") >= self.blocks)
+        homes = popular.withColumn("home_piece", F.pmod(F.xxhash64("movie_id"), self._home_pieces()))
+
+        def is_rated_more(partner: Column) -> Column:
+            as_often = partner["block"] == F.col("block")
+            return (partner["block"] > F.col("block")) | (as_often & (partner["movie_id"] > F.col("movie_id")))
+
+        # A movie's rows are brought together first, so that its products are summed before they are shuffled.
+        piece = F.pmod(F.xxhash64("user_id"), F.ceil((F.col("block") - self.blocks) / _RATERS_PER_PIECE))
+        return (
+            self._with_partners(homes, popular)
+            .withColumns({"piece": piece, "kept": F.filter("partners", is_rated_more)})
+            .repartition(self.tasks, "movie_id", "band", "piece")
+            .select("movie_id", "value", F.explode("kept").alias("partner"))
+            .groupBy("movie_id", F.col("partner.movie_id").alias("other_movie_id"))
+            .agg(F.count("*").alias("n_common"), F.sum(F.col("value") * F.col("partner.value")).alias("similarity"))
+        )
 
 
 def residual_ratings(training: TrainingSet, penalties: Penalties = Penalties()) -> DataFrame:
@@ -178,52 +256,34 @@ def residual_ratings(training: TrainingSet, penalties: Penalties = Penalties())
 
 
 def most_similar(
-    residuals: DataFrame, k: int = 10, least_common: int = LEAST_COMMON_RATERS, popular_raters: int = POPULAR_RATERS
+    residuals: DataFrame,
+    k: int = 10,
+    least_common: int = LEAST_COMMON_RATERS,
+    popular_raters: int = POPULAR_RATERS,
+    blocks: int | None = None,
 ) -> DataFrame:
-    """Each movie's ``k`` others with the highest positive cosine among those that share enough raters."""
-    length = F.sqrt(F.sum(F.col("residual") * F.col("residual")))
-    movies = store(
-        residuals.groupBy("movie_id")
-        .agg(F.count("*").alias("n"), length.alias("length"))
-        .where((F.col("n") >= least_common) & (F.col("length") > 0))
-        .withColumn("popular", F.col("n") > popular_raters)
-    )
-    tasks = _TASKS_PER_SLOT * tasks_for(residuals)
-    tiling = _Tiling(movies, tasks)
-    entries = lookup(residuals, movies, "movie_id", "inner").select(
-        *PAIR, (F.col("residual") / F.col("length")).alias("value"), tiling.block().alias("block")
-    )
-    tiles = _tiles(entries, tasks)
+    """Each movie's ``k`` others with the highest positive cosine among those that share enough raters.
+
+    ``popular_raters`` and ``blocks`` only change the layout; see ``Strips``.
+    """
 
-    def best_in_tile(tile: pa.Table) -> pa.Table:
+    def best_in_strip(strip: pa.Table) -> pa.Table:
         found, backlog = [], 0
-        for overlaps in _multiply(tile, least_common):
+        for overlaps in _multiply(strip, least_common):
             alike = overlaps.rows(overlaps.similarity > 0)
             found += [alike, alike.mirrored()]
             backlog += len(alike.movie_id)
-            if backlog > _RATINGS_PER_BLOCK:
+            if backlog > _STRIP_RATINGS:
                 found, backlog = [_Overlaps.joined(found).best(k)], 0
         return pa.table(_Overlaps.joined(found).best(k)._asdict())
 
-    def sums_in_piece(piece: pa.Table) -> pa.Table:
-        return pa.table(_Overlaps.joined(list(_multiply(piece, 1)))._asdict())
-
-    both_popular = F.col("low") >= tiling.blocks
-    ordinary = tiles.where(~both_popular).repartition(tasks, "low", "high")
-    overlaps = ordinary.groupBy("low", "high").applyInArrow(best_in_tile, _OVERLAPS)
-    if tiling.popular_blocks:
-        among_popular = (
-            tiles.where(both_popular)
-            .withColumn("piece", tiling.piece())
-            .repartition(tasks, "low", "high", "piece")
-            .groupBy("low", "high", "piece")
-            .applyInArrow(sums_in_piece, _OVERLAPS)
-            .groupBy("movie_id", "other_movie_id")
-            .agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity"))
-        )
-        both_ways = "stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, other_movie_id)"
-        overlaps = stack(overlaps, among_popular.selectExpr(both_ways, "n_common", "similarity"))
-
+    strips = Strips(residuals, least_common, popular_raters, blocks)
+    dealt = strips.ordinary().withColumn("task", (F.col("strip") % strips.tasks).cast("int"))
+    both_ways = "stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, other_movie_id)"
+    overlaps = stack(
+        dealt.repartitionById(strips.tasks, "task").groupBy("task", "strip").applyInArrow(best_in_strip, _OVERLAPS),
+        strips.among_popular().selectExpr(both_ways, "n_common", "similarity"),
+    )
     candidates = overlaps.where((F.col("n_common") >= least_common) & (F.round("similarity", RANKING_DECIMALS) > 0))
     ranked = top_per_group(candidates, ["movie_id"], [best_first("similarity"), "other_movie_id"], k)
     return ranked.select("movie_id", "place", "other_movie_id", "n_common", "similarity")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import fitting_sql, recommendations, recommendations_sql
 from halfstar.plans.dataset import Dataset
-from halfstar.recommend import similar_users
-from halfstar.recommend.similar_movies import most_similar, residual_ratings
+from halfstar.recommend import similar_movies, similar_users
+from halfstar.recommend.similar_movies import Strips, most_similar, residual_ratings
 from halfstar.recommend.similar_users import taste_neighbours
 from halfstar.recommend.tastes import segment_users
 from halfstar.recommend.top_movies import best_unseen
@@ -54,11 +54,40 @@ def test_tied_movies_come_by_id_and_a_user_may_have_few_left(spark, tmp_path):
 
 
 @pytest.mark.parametrize("popular_raters", [0, 40], ids=["all popular", "some popular"])
-def test_similar_movies_are_the_same_when_tiles_are_cut_by_user(spark, small_data, popular_raters):
+def test_similar_movies_are_the_same_when_raters_are_spread_over_tasks(spark, small_data, popular_raters):
     similar = most_similar(residual_ratings(Dataset(spark, small_data).plain_training), popular_raters=popular_raters)
     assert_same_rows(similar, connect(small_data).sql(recommendations_sql.SIMILAR_MOVIES).to_arrow_table())
 
 
+def test_similar_movies_are_the_same_in_many_blocks_bands_and_pieces(spark, small_data, monkeypatch, no_broadcast):
+    for size in ("_STRIP_RATINGS", "_COPIES_PER_PIECE", "_RATERS_PER_PIECE", "_PRODUCTS_PER_STEP"):
+        monkeypatch.setattr(similar_movies, size, 64)
+    residuals = residual_ratings(Dataset(spark, small_data).plain_training)
+    assert Strips(residuals, blocks=20).bands > 4
+    similar = most_similar(residuals, popular_raters=60, blocks=20)
+    assert_same_rows(similar, connect(small_data).sql(recommendations_sql.SIMILAR_MOVIES).to_arrow_table())
+
+
+def test_five_very_heavy_users_leave_the_tasks_of_500_blocks_balanced(spark, fixed_tasks):
+    heavy = spark.range(5 * 2000).selectExpr("-1 - id % 5 user_id", "id DIV 5 movie_id")
+    light = spark.range(20_000).selectExpr("id DIV 20 user_id", "id * 7 % 2000 movie_id")
+    residuals = store(heavy.union(light).withColumn("residual", F.sin(F.hash("user_id", "movie_id"))))
+    strips = Strips(residuals, blocks=500)
+    sizes = [F.size(side).alias(side) for side in ("own", "partners")]
+    rows = strips.ordinary().select(F.spark_partition_id().alias("sender"), "strip", *sizes).toPandas()
+    copied = rows.groupby("sender").partners.sum()
+    multiplied = (rows.own * rows.partners).groupby(rows.strip % strips.tasks).sum()
+    assert len(rows) <= 20_000 + 5 * 500
+    assert all(load.max() < 1.75 * load.sum() / strips.tasks for load in (copied, multiplied))
+
+    matrix = residuals.toPandas().pivot(index="user_id", columns="movie_id", values="residual").fillna(0).to_numpy()
+    matrix = matrix / np.linalg.norm(matrix, axis=0)
+    cosines = matrix.T @ matrix - 2 * np.eye(2000)
+    found = most_similar(residuals, blocks=500).toPandas().sort_values(["movie_id", "place"])
+    np.testing.assert_allclose(found.similarity, -np.sort(-cosines)[:, :10].ravel(), atol=1e-6)
+    np.testing.assert_allclose(found.similarity, cosines[found.movie_id, found.other_movie_id], atol=1e-9)
+
+
 def test_two_users_who_rate_everything_do_not_make_the_work_quadratic(spark):
     movie = F.col("id")
     raters = F.array(F.lit(-1), F.lit(-2), F.floor(movie / 2))
