@@ -93,6 +93,11 @@ def _settle_outcomes(outcomes: DataFrame) -> DataFrame:
     return matched.unionByName(waiting)
 
 
+def _requests_and_events(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    asked = rows.where(F.isnull("event_id")).select("request_id", *PAIR, "ts")
+    return asked, rows.where(F.isnotnull("event_id")).select("event_id", *RATING_COLUMNS)
+
+
 class RequestOutcomes(StreamJob):
     """Matches each request with the ratings that its user gives its movie within ``wait`` seconds.
 
@@ -113,11 +118,14 @@ class RequestOutcomes(StreamJob):
         return stack(requests, once_per_event(valid_ratings(feed, [*PAIR, "ts"]).drop("received_ts")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        asked = rows.where(F.isnull("event_id")).select("request_id", *PAIR, "ts")
-        rated = rows.where(F.isnotnull("event_id")).select("event_id", *RATING_COLUMNS)
+        asked, rated = _requests_and_events(rows)
         self.requests.append(batch, asked.dropna())
         self.events.append(batch, rated)
+        self.outcomes.upsert(batch, store(stack(self.matches(rows, batch), asked.select("request_id"))))
 
+    def matches(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The outcomes that a micro-batch adds: its requests with all kept events, its events with earlier requests."""
+        asked, rated = _requests_and_events(rows)
         first, last = (time or 0 for time in rows.agg(F.min("ts"), F.max("ts")).first())
         in_reach = F.col("ts").between(max(first - self.wait, -(2**63)), min(last + self.wait, 2**63 - 1))
         on = [*PAIR, "period"]
@@ -126,8 +134,7 @@ class RequestOutcomes(StreamJob):
             lookup_by_values(self._asked(self.requests.read(batch).where(in_reach)), self._rated(rated), on, "inner"),
         )
         waits = pairs.select("request_id", "event_id", "rating", F.try_subtract("ts", "asked_ts").alias("wait_seconds"))
-        matches = waits.where(F.col("wait_seconds").between(0, self.wait))
-        self.outcomes.upsert(batch, store(stack(matches, asked.select("request_id"))))
+        return waits.where(F.col("wait_seconds").between(0, self.wait))
 
     def _rated(self, events: DataFrame) -> DataFrame:
         """With a ``period`` longer than the wait, so that a busy pair's rows meet only those near in time."""

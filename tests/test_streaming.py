@@ -14,7 +14,7 @@ from halfstar.streaming import activity, ingest, serving
 from halfstar.streaming.inbox import Inbox, deliver, running
 from halfstar.streaming.job import thin_out_copies
 from tests.awkward import DAY, FEED_START
-from tests.support import rows_of, zipped
+from tests.support import largest_task_share, rows_of, zipped
 
 
 @pytest.fixture
@@ -118,6 +118,15 @@ def test_either_side_of_an_outcome_may_come_late(spark, requests, feed, output):
     assert outcomes == [(1, 11, 2.0, DAY), unmatched[1], (3, 10, 4.0, 0)]
 
 
+def test_the_outcomes_of_a_pair_that_holds_a_third_of_the_events_are_spread(spark, output, fixed_tasks):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) user_id", "1L movie_id", "3D rating", "5L ts")
+    job = serving.RequestOutcomes(spark, output)
+    job.events.append(0, rows.withColumnRenamed("id", "event_id"))
+    asked = rows.where("id = user_id").selectExpr("*", "id request_id", "CAST(NULL AS BIGINT) event_id")
+    matches = job.matches(asked, 1)
+    assert matches.count() == 30_000 and largest_task_share(matches) < 0.25
+
+
 def test_zip_files_are_ingested_once_as_they_land(spark, tmp_path, output):
     (tmp_path / "landing").mkdir()
     for number in (1, 2):
@@ -169,7 +178,7 @@ def test_each_request_is_answered_by_the_model_of_its_time_even_after_a_crash(sp
 
     first_run = retraining()
     send(requests, (1, 3, 1, 0))
-    run(scoring, requests)
+    crash_after_writing(serving.RequestScoring(spark, scoring.output, models), requests)
     send(feed, *((event_id, *rating, 9) for event_id, rating in enumerate(later)))
     crash_after_writing(first_run, feed)
     run(retraining(), feed)
