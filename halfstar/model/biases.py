@@ -70,12 +70,14 @@ class GenreMode(StrEnum):
 def attach_biases(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Add the columns of the movie and user tables; they are null for an unknown id.
 
-    Where the tables know genres, this also adds the row's age, and the sum ``genre_sum`` and
-    number ``genre_k`` of the user's known biases among the movie's genres.
+    Where the tables know genres, this also adds the columns of ``with_genre_sums``.
     """
     joined = lookup_movie_and_user(rows, movies, users)
-    if "genre_biases" not in users.columns:
-        return joined
+    return with_genre_sums(joined) if "genre_biases" in users.columns else joined
+
+
+def with_genre_sums(joined: DataFrame) -> DataFrame:
+    """Add the row's age, and the sum ``genre_sum`` and number ``genre_k`` of the user's biases for its genres."""
     biases = F.transform(genre_keys("genres"), lambda genre: for_genre("genre_biases", genre))
     return (
         joined.withColumn("_known", F.array_compact(biases))

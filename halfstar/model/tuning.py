@@ -20,8 +20,8 @@ from halfstar.functions.dates import AGE
 from halfstar.functions.draws import pair_fold
 from halfstar.functions.genres import for_genre, genre_keys
 from halfstar.functions.numbers import RMSE_DECIMALS, double, doubles, or_zero, rmse_of_sums, shrink
-from halfstar.model.biases import EFFECTS, BiasModel, GenreMode, Penalties
-from halfstar.model.training import TrainingSet, movie_excess, residual
+from halfstar.model.biases import EFFECTS, BiasModel, GenreMode, Penalties, with_genre_sums
+from halfstar.model.training import TrainingSet, movie_excess, residual, user_effects
 from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user, stack
 from halfstar.operators.splits import HOLDOUT_SEED, with_seen_flag
 from halfstar.sources.scratch import store
@@ -109,6 +109,7 @@ class Tuner:
         self.training = training
         self.test = test
         self.grid = sorted(set(grid))
+        self._joined: dict[float, DataFrame] = {}
 
     @classmethod
     def on_seen_rows(cls, training: TrainingSet, holdout: DataFrame, grid: Sequence[float] = GRID) -> "Tuner":
@@ -146,12 +147,16 @@ class Tuner:
     ) -> DataFrame:
         """The error of the full model. ``mode`` applies to training; test rows use the plain genre mean."""
         ages = self.training.age_totals(penalties)
-        rows = join_matching_nulls(self.training.with_biases(self.test, penalties), F.broadcast(ages), [AGE], "left")
+        biased = with_genre_sums(user_effects(self._with_user_totals(penalties), penalties))
+        rows = join_matching_nulls(biased, F.broadcast(ages), [AGE], "left")
         case = _as_case(self.training.unexplained(), F.col("age_n"), or_zero(mode.value))
         return sweep(rows.select(case), self.grid)
 
     def tune(self, mode: GenreMode = GenreMode.AS_CODED_TUNING) -> Tuned:
-        """Pick each penalty at the lowest point of its curve, one effect after the other."""
+        """Pick each penalty at the lowest point of its curve, one effect after the other.
+
+        Once the movie penalty is known, the test rows are joined and stored for all three later curves.
+        """
         tracers = {
             "movie": lambda _: self.movie_curve(),
             "user": self.user_curve,
@@ -167,6 +172,8 @@ class Tuner:
             if picked[effect] is None:
                 break
             penalties = replace(penalties, **{effect: picked[effect]})
+            if penalties.movie not in self._joined:
+                self._joined[penalties.movie] = store(self._with_user_totals(penalties))
 
         spark, schema = self.test.sparkSession, "stage int, effect string, penalty double, rmse double"
 
@@ -205,6 +212,8 @@ class Tuner:
         return surface.select("movie_penalty", F.col("penalty").alias("user_penalty"), "rmse")
 
     def _with_user_totals(self, penalties: Penalties) -> DataFrame:
+        if penalties.movie in self._joined:
+            return self._joined[penalties.movie]
         movies, users = self.training.movie_biases(penalties), self.training.user_totals(penalties)
         return lookup_movie_and_user(self.test, movies, users)
 

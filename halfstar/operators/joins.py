@@ -20,6 +20,9 @@ _LEAST_SAMPLED_ROWS = 10
 _HOT_KEYS_PER_TASK = 4
 _PIECES_PER_TASK = 8
 
+# Rows that are joined on one of these ids are mostly joined on the other too.
+_COUNTED_TOGETHER = ("user_id", "movie_id")
+
 
 @lru_cache(maxsize=256)
 def _censuses(plan: int) -> dict[int, dict[int | None, int]]:
@@ -30,24 +33,31 @@ def _censuses(plan: int) -> dict[int, dict[int | None, int]]:
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     """The ids, null included, that would overload a task, each with the number of pieces to cut it into.
 
-    By their definition there are at most four such ids per task. Asking again about the same rows costs no scan.
+    By their definition there are at most four such ids per task. One scan serves for users and movies,
+    and asking again about the same rows costs none.
     """
     tasks, known = shuffle_partitions(rows.sparkSession), _censuses(plan_hash(rows.select(key)))
     if tasks not in known:
-        known[tasks] = _take_census(rows, key, tasks)
+        keys = [name for name in _COUNTED_TOGETHER if rows.columns.count(name) == 1]
+        found = _take_census(rows, keys if key in keys else [key], tasks)
+        known[tasks] = found.pop(key)
+        for other, pieces in found.items():
+            _censuses(plan_hash(rows.select(other)))[tasks] = pieces
     return known[tasks]
 
 
-def _take_census(rows: DataFrame, key: str, tasks: int) -> dict[int | None, int]:
-    sample = rows.select(key).sample(_CENSUS_FRACTION, seed=0)
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(1 + _HOT_KEYS_PER_TASK * tasks).collect()
-    loads = {value: n * tasks / largest[0].n for value, _, n in largest[1:] if n >= _LEAST_SAMPLED_ROWS}
-    return {
-        value: 2 ** math.ceil(math.log2(filled * _PIECES_PER_TASK))
-        for value, filled in loads.items()
-        if filled > 1 / _HOT_KEYS_PER_TASK
-    }
+def _take_census(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[str, dict[int | None, int]]:
+    sample = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0)
+    counted = F.coalesce(*(F.when(F.grouping(key) == 0, F.lit(key)) for key in keys)).alias("counted")
+    counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(counted, F.count("*").alias("n"))
+    # The total comes first.
+    largest = counts.orderBy(F.desc("n"), "counted").limit(1 + _HOT_KEYS_PER_TASK * tasks * len(keys)).collect()
+    pieces = {key: {} for key in keys}
+    for row in largest[1:]:
+        filled = row.n * tasks / largest[0].n
+        if row.n >= _LEAST_SAMPLED_ROWS and filled > 1 / _HOT_KEYS_PER_TASK:
+            pieces[row.counted][row[row.counted]] = 2 ** math.ceil(math.log2(filled * _PIECES_PER_TASK))
+    return pieces
 
 
 def join_matching_nulls(

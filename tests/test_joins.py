@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators import joins
 from halfstar.operators.cleaning import current_ratings, store_current_ratings
 from halfstar.operators.joins import hot_keys, lookup, natural_join
 from halfstar.operators.tiles import TILE, in_tiles
@@ -28,6 +29,13 @@ def test_only_the_hot_key_and_null_are_found(skewed, table):
     assert not hot_keys(table, "key")
 
 
+def test_one_scan_finds_the_hot_users_and_the_hot_movies(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id) AS user_id", "IF(id % 4 = 0, -2, id) AS movie_id")
+    assert set(hot_keys(rows, "movie_id")) == {-2}
+    monkeypatch.delattr(joins, "_take_census")
+    assert set(hot_keys(rows, "user_id")) == {-1}
+
+
 def test_a_table_of_checked_size_is_broadcast(skewed, table):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, table, "key"))
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from halfstar.operators.cleaning import current_ratings
-from halfstar.plans import preparation, recommendations, reports
+from halfstar.plans import fitting, preparation, recommendations, reports, tuning
 from halfstar.plans.dataset import Dataset
 from tests.support import physical_plan
 
@@ -40,5 +40,16 @@ def test_scoring_with_large_tables_is_two_joins_and_never_splits_a_row(data, no_
     assert not [name for name in used if re.search("Aggregate|Python|Arrow|Cartesian|NestedLoop", name)]
 
 
+@pytest.mark.parametrize(("query", "most_jobs"), [(fitting.predict_holdout, 35), (tuning.tune_all, 67)])
+def test_fitting_and_tuning_launch_a_bounded_number_of_jobs(spark, small_data, no_broadcast, query, most_jobs):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        query(spark, small_data).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(query.__name__)) <= most_jobs
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_data):
     assert "row_number(), 10, Partial" in physical_plan(recommendations.top_movies_per_genre(spark, small_data))
