@@ -93,6 +93,15 @@ def split_holdout(ratings: DataFrame, seed: int = HOLDOUT_SEED, share: float = H
     return kept.withColumns({"side": F.lit("train"), "returned": F.lit(False)}).unionByName(repaired)
 
 
+def holdout_sides(
+    ratings: DataFrame, seed: int = HOLDOUT_SEED, share: float = HOLDOUT_SHARE
+) -> tuple[DataFrame, DataFrame]:
+    """The training and the hold-out rows of ``split_holdout``, as scans. Only selected rows are written twice."""
+    kept, selected = _stored_sides(ratings, seed, share)
+    flagged = store(with_seen_flag(selected, kept))
+    return kept.unionByName(flagged.where(~F.col("seen")).drop("seen")), flagged.where("seen").drop("seen")
+
+
 def covered_by(test: DataFrame, train: DataFrame, movies: DataFrame) -> DataFrame:
     """The test rows, with their age, whose movie, user and age bucket each occur in training."""
     ages = with_age(train, movies).select(AGE).distinct()

@@ -75,6 +75,7 @@ def test_a_users_only_rating_is_returned_by_the_repair_and_discarded_for_tuning(
     ratings = small_table(spark, [(user_id, 1, 3.0, 0) for user_id in range(20)], RATINGS)
     sides = Counter(rows_of(splits.split_holdout(ratings).select("side", "returned")))
     assert sides == {("train", False): 18, ("train", True): 2}
+    assert [side.count() for side in splits.holdout_sides(ratings)] == [20, 0]
     train, test = splits.split_for_tuning(ratings, small_table(spark, [], MOVIES))
     assert (train.count(), test.count()) == (18, 0)
 
