@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import hot_keys
+from halfstar.operators.ranks import top_per_group
 from halfstar.sources.scratch import store
 
 PAIR = ("user_id", "movie_id")
@@ -60,10 +61,11 @@ def store_current_ratings(log: DataFrame) -> DataFrame:
     Cleaning needs a shuffle anyway. Making it one by user lets every later sum per user be all but
     finished before its own shuffle. Users too busy for one task are cleaned pair by pair instead.
     """
-    valid = valid_ratings(log)
+    valid = valid_ratings(log).select(*RATING_COLUMNS)
     is_busy = F.col("user_id").isin(list(hot_keys(valid, "user_id")))
-    together = latest_per_pair(valid.where(~is_busy).repartition("user_id"))
-    return store(together.unionByName(latest_per_pair(valid.where(is_busy))))
+    # Behind the shuffle a partial aggregate has nothing left to save, and ranking the sorted rows is cheaper.
+    together = top_per_group(valid.where(~is_busy).repartition("user_id"), PAIR, [F.desc("ts"), F.desc("rating")], 1)
+    return store(together.drop("place").unionByName(latest_per_pair(valid.where(is_busy))))
 
 
 def require_clean(ratings: DataFrame) -> None:
