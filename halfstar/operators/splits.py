@@ -32,13 +32,14 @@ _DRAW_BITS = 60
 
 def rating_quartiles(ratings: DataFrame) -> list[float]:
     """The exact 0, 25, 50, 75 and 100% quantiles, linearly interpolated; none without rows."""
-    n = ratings.count()
-    if n == 0:
-        return []
-    places = [Fraction((n - 1) * quarter, 4) + 1 for quarter in range(5)]
-    ranks = [nearest(place) for place in places for nearest in (math.floor, math.ceil)]
-    found = values_at_ranks(ratings, F.col("rating") * _STEPS_PER_STAR, lambda _: ranks, value_bits=_STEP_BITS)
-    values = [bracket.low / _STEPS_PER_STAR for bracket in found[0]]
+    places: list[Fraction] = []
+
+    def ranks(n: int) -> list[int]:
+        places[:] = [Fraction((n - 1) * quarter, 4) + 1 for quarter in range(5)]
+        return [nearest(place) for place in places for nearest in (math.floor, math.ceil)]
+
+    found = values_at_ranks(ratings, F.col("rating") * _STEPS_PER_STAR, ranks, value_bits=_STEP_BITS)
+    values = [bracket.low / _STEPS_PER_STAR for bracket in found.get(0, [])]
     neighbours = zip(places, values[::2], values[1::2])
     return [below + float(place % 1) * (above - below) for place, below, above in neighbours]
 
