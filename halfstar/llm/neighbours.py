@@ -15,12 +15,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.arrow import as_matrix
 from halfstar.llm.buffers import as_lists, offsets_of, ranges
 from halfstar.runtime import ship_with_tasks
+from halfstar.sources import files
+from halfstar.sources.outputs import publishing
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -76,9 +78,9 @@ class InvertedFiles:
 
 def _share_for(sample: np.ndarray, permutations: np.ndarray, n_pivots: int, k: int, recall: float) -> float:
     """The share of the footrule ranking that holds so much of the brute-force neighbours, within the sample."""
-    files, depths = InvertedFiles(permutations, n_pivots), []
+    inverted, depths = InvertedFiles(permutations, n_pivots), []
     for row in range(min(_TRIAL_QUERIES, len(sample))):
-        footrule = files.footrule(permutations[row])
+        footrule = inverted.footrule(permutations[row])
         nearest = np.argsort(_distances(sample, sample[row]))[1 : k + 1]
         depths += [np.mean(footrule <= footrule[neighbour]) for neighbour in nearest]
     return float(np.quantile(depths, recall)) if depths else 1.0
@@ -149,6 +151,31 @@ class PermutationIndex:
         share = _share_for(sample, nearest_pivots(sample, points, pivots.length), len(points), k, recall)
         return cls(pivots, store(pivots.describe(embeddings)), share)
 
+    def extended(self, embeddings: DataFrame) -> "PermutationIndex":
+        """The index with these rows too, described by the same pivots. The earlier entries are not read.
+
+        Rows that ``build`` would leave out take no part. If the new vectors are unlike the old ones,
+        ``measure_recall`` tells whether it is time to build again. An empty index is built anew.
+        """
+        if self.entries.isEmpty():
+            return self.build(embeddings)
+        return replace(self, entries=self.entries.unionByName(store(self.pivots.describe(embeddings))))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, completely or not at all."""
+        spark = self.entries.sparkSession
+        fitted = {"pivots": self.pivots.points.tolist(), "length": self.pivots.length, "share": self.rerank_share}
+        with publishing(spark, path) as draft:
+            self.entries.write.parquet(files.join(draft, "entries"))
+            files.write_json(spark, files.join(draft, "pivots.json"), fitted)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
+        """Read an index from ``save``."""
+        fitted = files.read_json(spark, files.join(path, "pivots.json"))
+        pivots = Pivots(np.array(fitted["pivots"], float), fitted["length"])
+        return cls(pivots, spark.read.parquet(files.join(path, "entries")), fitted["share"])
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Per usable query, the ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -162,11 +189,11 @@ class PermutationIndex:
                 return _FOUND.empty_table()
             shard = shard.sort_by("vec_id")
             ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]).astype(float)
-            files = InvertedFiles(as_matrix(shard["permutation"]), n_pivots)
+            inverted = InvertedFiles(as_matrix(shard["permutation"]), n_pivots)
             found = []
             asked = block["vec_id"].to_numpy(), as_matrix(block["embedding"]), as_matrix(block["permutation"])
             for query_id, vector, permutation in zip(*asked):
-                rows = files.best(permutation, math.ceil(share * len(ids)) + 4 * k)
+                rows = inverted.best(permutation, math.ceil(share * len(ids)) + 4 * k)
                 rows = rows[ids[rows] != query_id]
                 distances = _distances(vectors[rows], vector)
                 order = np.argsort(distances, kind="stable")

@@ -70,6 +70,23 @@ def test_without_candidates_there_are_no_rows(spark, rows):
     assert PermutationIndex.build(table).search(table).collect() == []
 
 
+def test_a_saved_index_takes_in_new_vectors_and_finds_them(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(1200, 12)).astype(np.float32).tolist()))
+    table, path = small_table(spark, [*rows, (2000, None), (2001, [1.0])], VECTORS), str(tmp_path / "index")
+    built = PermutationIndex.build(table.where("vec_id < 800"))
+    built.save(path)
+    index = PermutationIndex.load(spark, path).extended(table.where("vec_id >= 800"))
+    assert np.array_equal(index.pivots.points, built.pivots.points) and index.rerank_share == built.rerank_share
+    assert index.entries.count() == 1200
+    assert _recall(rows_of(index.search(table.where("vec_id % 20 = 0"))), rows, list(range(0, 1200, 20))) >= 0.9
+
+
+def test_an_empty_index_takes_its_pivots_from_the_first_vectors(spark):
+    table = small_table(spark, [(1, [1.0, 0.0]), (2, [1.0, 2.0])], VECTORS)
+    index = PermutationIndex.build(small_table(spark, [], VECTORS)).extended(table)
+    assert rows_of(index.search(table)) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
+
+
 def test_the_query_reaches_its_recall(spark, large_data):
     rows = table_rows(large_data, "embeddings", "vec_id", "embedding")
     result = queries.nearest_embeddings(spark, large_data)
