@@ -2,14 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor costs
-at most part of one stage.
+at most part of one stage. Run as a script, the pipeline keeps these tables and can be resumed.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar import get_session
 from halfstar.llm.decontamination import Benchmark
 from halfstar.llm.documents import unused_name
 from halfstar.llm.near_duplicates import NearDuplicates
@@ -17,7 +19,10 @@ from halfstar.llm.piece_codec import PieceCodec
 from halfstar.llm.repeats import remove_repeats
 from halfstar.llm.tables import prefer_small_batches, read_corpus_table, tokenizer_file
 from halfstar.llm.toxicity import ToxicityTrainer
-from halfstar.sources.scratch import store_result
+from halfstar.operators.joins import stack
+from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.scratch import scope, store_result
+from halfstar.sources.tables import table_path
 
 # Fifty words hardly ever take fewer bytes than this.
 PASSAGE_BYTES = 240
@@ -72,3 +77,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _size_after(step: int, stage: str, docs: DataFrame) -> DataFrame:
+    n_bytes = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    sizes = docs.agg(F.count("*").alias("n_documents"), n_bytes.alias("n_bytes"))
+    return sizes.select(F.lit(step).alias("step"), F.lit(stage).alias("stage"), "*")
+
+
+def run_to_folder(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but each stage's table stays in ``output`` under the stage's name.
+
+    A job that is started again goes on after the last finished stage, and refuses the folder if the inputs
+    have changed. It writes and returns a ``summary``: the documents and bytes of text left after each stage.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    folder = OutputFolder(spark, output, inputs, stages=[name for name, _ in STAGES], passage_bytes=PASSAGE_BYTES)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    sizes = [_size_after(0, "input", docs)]
+    for step, (name, stage) in enumerate(STAGES, 1):
+        with scope(spark):
+            docs = folder.table(name, partial(stage, spark, docs, sf_dir))
+        sizes.append(_size_after(step, name, docs))
+    return folder.table("summary", partial(stack, *sizes)).orderBy("step")
+
+
+def main() -> None:
+    """Run the pipeline from folder to folder, and print its summary."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of a run to resume")
+    arguments = parser.parse_args()
+    run_to_folder(get_session("corpus pipeline"), arguments.data, arguments.output).show()
+
+
+if __name__ == "__main__":
+    main()

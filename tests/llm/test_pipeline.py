@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -47,3 +48,26 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tm
 def test_empty_tables_give_no_rows(spark, tmp_path):
     _write_folder(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    text, question = prose(1, 60), prose(2, 15)
+    _write_folder(spark, tmp_path, [(1, text), (2, text), (3, question), (4, None)], [], [(1, question)])
+    data, output, stages = str(tmp_path), str(tmp_path / "out"), corpus_pipeline.STAGES
+    failing = [(name, stopped) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run_to_folder(spark, data, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    summary = corpus_pipeline.run_to_folder(spark, data, output).collect()
+    assert [row.stage for row in summary] == ["input", *dict(stages)]
+    assert [row.n_documents for row in summary] == [4, 4, 3, 3, 2, 2] and summary[-1].n_bytes == len(text.encode())
+    assert rows_of(spark.read.parquet(f"{output}/tokens").select("doc_id", "text")) == [(1, text), (4, None)]
+
+    monkeypatch.setattr(corpus_pipeline, "PASSAGE_BYTES", 400)
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        corpus_pipeline.run_to_folder(spark, data, output)
