@@ -116,17 +116,26 @@ def _normalise(batches: Iterator[pa.RecordBatch], folder_uri: str, level: int) -
             yield pa.RecordBatch.from_pylist([_normalise_file(source_uri, folder_uri, level)], schema)
 
 
+def _require_distinct_names(report: DataFrame) -> None:
+    sources = report.groupBy("archive").agg(F.min("source").alias("one"), F.max("source").alias("other"))
+    if clash := sources.where(F.col("one") != F.col("other")).first():
+        raise ValueError(f"{clash.one} and {clash.other} would both become {clash.archive}; normalise them separately")
+
+
 def normalise_archives(spark: SparkSession, source: str, folder: str, level: int = 4) -> DataFrame:
     """Rewrite every file of ``source`` into the new ``folder`` at that gzip level, and report on each.
 
     The report has ``source``, ``archive``, ``n_records`` and, for a damaged file, its ``problem``. The
     records before the damage are kept and indexed. Files of no bytes hold no record and are passed over.
+    If two files would get the same name, this raises ``ValueError`` and the folder is not made.
     """
     paths = spark.read.format("binaryFile").load(source).select("_metadata.file_path")
     with publishing(spark, folder) as draft:
         files.make_folder(spark, draft)
         rewrite = partial(_normalise, folder_uri=files.qualified(spark, draft), level=level)
-        paths.mapInArrow(rewrite, _REPORT).write.parquet(files.join(draft, _REPORT_FOLDER, "files"))
+        report = files.join(draft, _REPORT_FOLDER, "files")
+        paths.mapInArrow(rewrite, _REPORT).write.parquet(report)
+        _require_distinct_names(spark.read.schema(_REPORT).parquet(report))
     return spark.read.schema(_REPORT).parquet(files.join(folder, _REPORT_FOLDER, "files"))
 
 

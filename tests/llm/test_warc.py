@@ -100,6 +100,15 @@ def test_damaged_files_are_reported_and_keep_their_whole_records(spark, tmp_path
     assert rows_of(read_records(spark, str(tmp_path / "out")).select("url", "payload")) == [("file:0", b"\xff\xfe")] * 3
 
 
+def test_files_of_one_name_are_refused_instead_of_overwriting_each_other(spark, tmp_path):
+    for number, segment in enumerate(["january", "february"]):
+        (folder := tmp_path / "in" / segment).mkdir(parents=True)
+        (folder / "crawl.warc.gz").write_bytes(gzip.compress(_record(number, b"page")))
+    with pytest.raises(ValueError, match="february/crawl.warc.gz and .*january/crawl.warc.gz"):
+        normalise_archives(spark, str(tmp_path / "in" / "*"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     small_table(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).collect() == []
