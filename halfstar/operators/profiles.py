@@ -82,8 +82,11 @@ def title_averages(ratings: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def age_profile(ratings: DataFrame, movies: DataFrame, offset: float = AGE_CHART_OFFSET) -> DataFrame:
     """Per age bucket: ``n``, the mean rating plus ``offset``, and the overall mean ``mu``."""
-    by_age = totals_by_movie_and_year(ratings, movies).groupBy(AGE).agg(*_count_and_mean(offset))
-    return by_age.withColumn("mu", overall_mean(ratings))
+    totals = totals_by_movie_and_year(ratings, movies)
+    by_age = totals.groupBy(AGE).agg(*_count_and_mean(offset), F.sum("total").alias("total"))
+    # Every rating lies in one of the few buckets, so the overall mean needs no second scan.
+    all_ages = Window.partitionBy()
+    return by_age.withColumn("mu", F.sum("total").over(all_ages) / F.sum("n").over(all_ages)).drop("total")
 
 
 def title_age_profile(ratings: DataFrame, chosen: DataFrame) -> DataFrame:

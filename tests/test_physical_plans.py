@@ -30,6 +30,10 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_data):
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
 
 
+def test_the_age_profile_scans_ratings_and_catalogue_once_each(spark, small_data):
+    assert operators(reports.age_profile(spark, small_data)).count("Scan") == 2
+
+
 def test_adding_a_small_catalogue_shuffles_nothing(spark, small_data):
     assert "Exchange" not in operators(preparation.time_features(spark, small_data))
 
