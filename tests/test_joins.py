@@ -7,7 +7,7 @@ from halfstar.operators import joins
 from halfstar.operators.cleaning import current_ratings, store_current_ratings
 from halfstar.operators.joins import hot_keys, lookup, natural_join
 from halfstar.operators.tiles import TILE, in_tiles
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import RATINGS, small_table
 from tests.support import assert_same_rows, largest_task_share, physical_plan, rows_of
 
 
@@ -68,6 +68,13 @@ def test_cleaning_spreads_a_user_who_holds_a_third_of_the_log(spark, fixed_tasks
     assert stored.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < 0.2 * stored.count()
 
 
+def test_stored_cleaning_keeps_the_latest_then_the_highest_rating(spark):
+    kept = [(1, 1, 1.0, 9), (1, 2, 4.5, 7), (1, 3, 2.0, -(2**63)), (1, 4, 3.5, None), (2, 1, 5.0, 1)]
+    replaced = [(1, 1, 5.0, 8), (1, 1, 9.0, 10), (1, 2, 4.0, 7), (1, 3, 5.0, None), (1, 4, 3.0, None), (2, 1, 5.0, 1)]
+    log = small_table(spark, replaced + kept, RATINGS).withColumn("place", F.lit("extra"))
+    assert rows_of(store_current_ratings(log)) == rows_of(current_ratings(log)) == kept
+
+
 def test_a_natural_join_matches_null_with_null(spark):
     left = small_table(spark, [(1, None), (1, "a"), (2, None)], "id bigint, title string")
     right = small_table(spark, [(None, 1, "x")], "title string, id bigint, note string")
