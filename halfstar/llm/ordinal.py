@@ -17,6 +17,10 @@ ship_with_tasks(__name__)
 _STEPS = 500
 _REMEMBERED_STEPS = 20
 _TOLERANCE = 1e-9
+_RESCALED_EVERY = 5
+
+# Products are summed in blocks whose work arrays stay in the processor's cache.
+_BLOCK_ENTRIES = 2**16
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,18 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0]).astype(float)
+        return self._sums(self.rows, self.shape[0], self.columns, weights)
 
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
         """Each column's weighted sum."""
-        return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1]).astype(float)
+        return self._sums(self.columns, self.shape[1], self.rows, factors)
+
+    def _sums(self, targets: np.ndarray, size: int, sources: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        sums = np.zeros(size)
+        for start in range(0, len(self.values), _BLOCK_ENTRIES):
+            block = slice(start, start + _BLOCK_ENTRIES)
+            np.add.at(sums, targets[block], self.values[block] * factors.take(sources[block]))
+        return sums
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -53,17 +64,24 @@ class OrdinalModel:
         return _sigmoid(features.times(self.weights)[:, None] - self.thresholds)
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    curvature: Callable[[np.ndarray], np.ndarray],
+    point: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search, scaled by the ``curvature`` along each axis."""
     value, gradient = objective(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(_STEPS):
+    for step in range(_STEPS):
+        if step % _RESCALED_EVERY == 0:
+            scale = 1 / (curvature(point) + _TOLERANCE)
         direction, shares = -gradient, []
         for move, change in reversed(history):
             shares.append(move @ direction / (move @ change))
             direction = direction - shares[-1] * change
         move, change = history[-1] if history else (None, None)
-        direction *= move @ change / (change @ change) if history else 1 / (1 + np.linalg.norm(gradient))
+        direction *= scale * (move @ change / (change**2 @ scale) if history else (1 + gradient**2 @ scale) ** -0.5)
         for (move, change), share in zip(history, reversed(shares)):
             direction += (share - change @ direction / (move @ change)) * move
 
@@ -72,20 +90,29 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         if direction @ (trial[1] - gradient) > 0:
             history.append((direction, trial[1] - gradient))
         gain, point, (value, gradient) = value - trial[0], point + direction, trial
-        if gain <= _TOLERANCE * (1 + value):
+        if gain <= tolerance * (1 + value):
             break
     return point
 
 
-def fit_ordinal(features: SparseRows, grades: np.ndarray, n_grades: int, penalty: float) -> OrdinalModel:
+def fit_ordinal(
+    features: SparseRows,
+    grades: np.ndarray,
+    n_grades: int,
+    penalty: float,
+    start: OrdinalModel | None = None,
+    tolerance: float = _TOLERANCE,
+) -> OrdinalModel:
     """The most likely model under a ridge ``penalty``. Grades run from 0 to ``n_grades - 1``.
 
     Rows without features are pooled into one per grade. Each pool is credited with a tenth of a row
-    more, so thresholds stay finite and in order even for grades that do not occur.
+    more, so thresholds stay finite and in order even for grades that do not occur. A similar model
+    as ``start`` shortens the search, which ends when a step gains less than ``tolerance`` of the loss.
     """
     filled, rows = np.unique(features.rows, return_inverse=True)
     n_rows, n_features = len(filled), features.shape[1]
     features = SparseRows(rows, features.columns, features.values, (n_rows, n_features))
+    squares = SparseRows(rows, features.columns, features.values**2, features.shape)
     credit = np.append(np.ones(n_rows), np.bincount(np.delete(grades, filled), minlength=n_grades) + 0.1)
     grades = np.append(grades[filled], np.arange(n_grades))
 
@@ -96,12 +123,22 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, n_grades: int, penalty
         scores = np.append(features.times(weights), np.zeros(n_grades))
         below, above, gap = bounds[grades] - scores, scores - bounds[grades + 1], np.diff(bounds)[grades]
         within = -np.expm1(-gap)
-        loss = credit @ (np.logaddexp(0, below) + np.logaddexp(0, above) - np.log(within))
+        loss = np.sum(credit * (np.logaddexp(0, below) + np.logaddexp(0, above) - np.log(within)))
         too_low, too_high, narrow = credit * _sigmoid(below), credit * _sigmoid(above), credit * (1 / within - 1)
         by_weight = features.transposed_times((too_high - too_low)[:n_rows]) + penalty * weights
         by_threshold = np.bincount(grades, too_low + narrow)[1:] - np.bincount(grades, too_high + narrow)[:-1]
         return loss + penalty / 2 * weights @ weights, np.append(by_weight, by_threshold)
 
+    def curvature(point: np.ndarray) -> np.ndarray:
+        bounds = np.concatenate([[-np.inf], point[n_features:], [np.inf]])
+        scores = np.append(features.times(point[:n_features]), np.zeros(n_grades))
+        low, high = (credit * p * (1 - p) for p in _sigmoid(scores - bounds[[grades, grades + 1]]))
+        within = -np.expm1(-np.diff(bounds)[grades])
+        narrow = credit * (1 - within) / within**2
+        by_threshold = np.bincount(grades, low + narrow)[1:] + np.bincount(grades, high + narrow)[:-1]
+        return np.append(squares.transposed_times((low + high)[:n_rows]) + penalty, by_threshold)
+
     at_most = np.bincount(grades, credit).cumsum()[:-1] / credit.sum()
-    best = _minimise(objective, np.append(np.zeros(n_features), np.log(at_most / (1 - at_most))))
+    start = start or OrdinalModel(np.zeros(n_features), np.log(at_most / (1 - at_most)))
+    best = _minimise(objective, curvature, np.append(start.weights, start.thresholds), tolerance)
     return OrdinalModel(best[:n_features], best[n_features:])

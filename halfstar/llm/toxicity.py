@@ -1,12 +1,15 @@
 """Grading how toxic documents are, by ordinal regression on their words.
 
-Spark counts the words of a bounded sample of labelled documents and keeps those that are telling.
-A feature is the square root of such a word's share of the text, so one slip in a long text weighs
-little. The small regression that remains is solved in NumPy. Scoring shuffles nothing.
+The terms of a text are its words and their first few bytes, which the forms of a word share. Spark
+counts them in a bounded sample of labelled documents and keeps the most telling, however weak their
+evidence. A feature is the square root of such a term's share of the text, so one slip in a long text
+weighs little. The small regression that remains is solved in NumPy, under a ridge that holds weak
+terms back more than strong ones. Scoring shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.buffers import as_lists, as_structs, list_view, run_of, text_chunks, text_cuts
+from halfstar.llm.buffers import as_lists, as_structs, changes, list_view, text_chunks, text_cuts
 from halfstar.llm.documents import text_bytes
 from halfstar.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
-from halfstar.runtime import ship_with_tasks
+from halfstar.runtime import concurrently, ship_with_tasks
 from halfstar.sources import files
 from halfstar.sources.outputs import publishing
 from halfstar.sources.scratch import scope, store
@@ -28,22 +31,44 @@ ship_with_tasks(__name__)
 _CHUNK_BYTES = 2**20
 _COUNTED_BYTES = 4 * 2**20
 
-# Chance gives a word a G statistic above this about once in a million times.
-_LEAST_EVIDENCE = 24.0
+_STEM_BYTES = range(4, 9)
+
+# A term with this G statistic enters the fit at half its size. Chance gives more about once in a million times.
+_HALF_TRUSTED = 24.0
+
+# Penalties are tried from the strongest down, on as many folds as it takes to hold out so many toxic documents.
+_PENALTIES = (1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
+_FOLDS = 4
+_ENOUGH_HELD_OUT = 400
+
+# Trial fits only rank the penalties, so they need fewer digits than the final one.
+_TRIAL_TOLERANCE = 1e-5
+
+_COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
+
+Grading = Callable[[SparseRows, np.ndarray], np.ndarray]
+
+
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word and stem."""
+    rows = np.repeat(np.arange(len(words.counts)), words.counts)
+    numbers, stems = zip(*(words.stem_hashes(size) for size in _STEM_BYTES))
+    return np.append(rows, rows[np.concatenate(numbers)]), np.concatenate([words.hashes(), *stems]).view(np.int64)
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     words, width = Words(texts, NOT_ALPHANUMERIC), len(vocabulary)
-    found = pc.index_in(words.hashes().view(np.int64), pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
+    owners, terms = _terms(words)
+    found = pc.index_in(terms, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
     hits = np.flatnonzero(found >= 0)
-    cells, counts = np.unique(run_of(hits, words.offsets) * width + found[hits], return_counts=True)
+    cells, counts = np.unique(owners[hits] * width + found[hits], return_counts=True)
     rows, columns = np.divmod(cells, max(width, 1))
     return SparseRows(rows, columns, np.sqrt(counts / words.counts[rows]), (len(texts), width))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling words, and the regression on them."""
+    """The hashes of the telling terms, and the regression on them."""
 
     vocabulary: np.ndarray
     regression: OrdinalModel
@@ -66,7 +91,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Per row: ``doc_id``, the fields of ``assess``, and ``toxic``: whether ``p_toxic`` is above the threshold.
 
-        Texts of any length count whole. Null and empty ones score like any without a telling word.
+        Texts of any length count whole. Null and empty ones score like any without a telling term.
         Repeated rows and null ids get their row like any other.
         """
         scored = docs.select("doc_id", self.assess().alias("found")).select("doc_id", "found.*")
@@ -91,28 +116,71 @@ class ToxicityModel:
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and word, in how many toxic and in how many clean documents it occurs."""
+    """Per chunk and term, in how many clean and in how many toxic documents of each fold it occurs."""
     for chunk in text_chunks(batches, _COUNTED_BYTES):
-        for toxic in (False, True):
-            words = Words(chunk["text"].filter((chunk["grade"].to_numpy() > 0) == toxic), NOT_ALPHANUMERIC)
-            hashes, counts = np.unique(words.distinct_hashes().view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": hashes, "toxic": counts * toxic, "clean": counts * (not toxic)})
-
-
-def _telling_words(sample: DataFrame, most: int) -> np.ndarray:
-    """The words that lean towards toxic documents by more than chance explains, best G-test first."""
-    n_toxic, n_clean = sample.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
-    counted = sample.mapInArrow(_count_holders, "word bigint, toxic bigint, clean bigint")
-    holders = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        owners, terms = _terms(Words(chunk["text"], NOT_ALPHANUMERIC))
+        coded = pa.array(terms).dictionary_encode()
+        width = len(coded.dictionary)
+        cells = np.sort(owners * width + coded.indices.to_numpy())
+        rows, columns = np.divmod(cells[changes(cells)], max(width, 1))
+        kinds = 2 * chunk["fold"].to_numpy().astype(np.int64) + (chunk["grade"].to_numpy() > 0)
+        counts = np.bincount(kinds[rows] * width + columns, minlength=len(_COUNTS) * width).astype(np.int32)
+        yield pa.record_batch([coded.dictionary, *counts.reshape(len(_COUNTS), width)], ["term", *_COUNTS])
+
+
+def _telling_terms(sample: DataFrame, most: int) -> list[pa.Table]:
+    """Without each fold in turn, and then with all: the terms that lean most towards toxic documents, by G-test."""
+    sizes = sample.groupBy("fold", (F.col("grade") > 0).alias("toxic")).count().collect()
+    counted = sample.mapInArrow(_count_holders, ", ".join(["term bigint", *(f"{name} int" for name in _COUNTS)]))
+    summed = counted.groupBy("term").agg(*(F.sum(name).cast("int").alias(name) for name in _COUNTS))
+    holders = store(summed.where(F.greatest(*_COUNTS[1::2]) > 0))
 
     def likelihood(one: Column, other: Column) -> Column:
         return sum(F.when(n > 0, n * F.ln(n / (one + other))).otherwise(0) for n in (one, other))
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    apart = likelihood(toxic, clean) + likelihood(n_toxic - toxic, n_clean - clean)
-    evidence = 2 * (apart - likelihood(F.lit(n_toxic), F.lit(n_clean)))
-    telling = holders.where((toxic * n_clean > clean * n_toxic) & (evidence >= _LEAST_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "word").limit(most).toArrow()["word"].to_numpy()
+    def best(held_out: int) -> pa.Table:
+        n_toxic, n_clean = (sum(n for fold, kind, n in sizes if fold != held_out and kind == want) for want in (1, 0))
+        folds = [fold for fold in range(_FOLDS) if fold != held_out]
+        totals = {kind: sum(F.col(f"{kind}_{fold}") for fold in folds).cast("long") for kind in ("toxic", "clean")}
+        toxic, clean = F.col("toxic"), F.col("clean")
+        apart = likelihood(toxic, clean) + likelihood(n_toxic - toxic, n_clean - clean)
+        evidence = 2 * (apart - likelihood(F.lit(n_toxic), F.lit(n_clean)))
+        leaning = holders.withColumns(totals).where(toxic * n_clean > clean * n_toxic)
+        return leaning.select("term", evidence.alias("g")).orderBy(F.desc("g"), "term").limit(most).toArrow()
+
+    return concurrently(sample.sparkSession, *(partial(best, held_out) for held_out in range(_FOLDS + 1)))
+
+
+@dataclass(frozen=True)
+class _Examples:
+    """The labelled documents, with their features for all terms that ``_telling_terms`` has ``picked``."""
+
+    picked: list[pa.Table]
+    vocabulary: np.ndarray
+    features: SparseRows
+    labels: np.ndarray
+    folds: np.ndarray
+
+    def part(self, wanted: np.ndarray, held_out: int) -> tuple[SparseRows, np.ndarray]:
+        """Some documents' labels, and their features for the terms picked without a fold, scaled by ``trust``."""
+        terms, features = self.picked[held_out]["term"].to_numpy(), self.features
+        places = np.full(len(self.vocabulary), -1)
+        places[np.searchsorted(self.vocabulary, terms)] = np.arange(len(terms))
+        kept = wanted[features.rows] & (places >= 0)[features.columns]
+        rows, columns = (wanted.cumsum() - 1)[features.rows[kept]], places[features.columns[kept]]
+        values = features.values[kept] * self.trust(held_out)[columns]
+        return SparseRows(rows, columns, values, (int(wanted.sum()), len(terms))), self.labels[wanted]
+
+    def trust(self, held_out: int) -> np.ndarray:
+        """From 0 to 1 for each term. Under an even ridge, thousands of chance terms would drown the few real ones."""
+        squares = self.picked[held_out]["g"].to_numpy() ** 2
+        return squares / (squares + _HALF_TRUSTED**2)
+
+
+def _log_loss(model: OrdinalModel, features: SparseRows, labels: np.ndarray, highest: int) -> float:
+    """How badly the model tells whether the labels are above each grade below the ``highest``."""
+    margins = features.times(model.weights)[:, None] - model.thresholds[:highest]
+    return np.logaddexp(0, np.where(labels[:, None] > np.arange(highest), -margins, margins)).sum()
 
 
 @dataclass(frozen=True)
@@ -120,13 +188,14 @@ class ToxicityTrainer:
     """Fits a ``ToxicityModel`` with grades from 0, for clean, to ``n_grades - 1``.
 
     The fit sees a reproducible sample of at most ``max_documents`` labelled documents, whole, and keeps
-    at most ``max_words`` words. Only their sparse features leave the executors.
+    at most ``max_words`` words and stems. Only their sparse features leave the executors. Unless a
+    ``penalty`` is given, it is chosen on labels that neither picked the terms nor fitted their weights.
     """
 
     n_grades: int = 4
     max_documents: int = 50_000
     max_words: int = 8192
-    penalty: float = 1e-3
+    penalty: float | None = None
 
     def fit(self, docs: DataFrame, grades: DataFrame) -> ToxicityModel:
         """Learn from a table of ``doc_id`` and ``grade``.
@@ -134,47 +203,74 @@ class ToxicityTrainer:
         Labels that are null, out of range or without a document are ignored, and of several for one
         document the highest counts. Without any label, the model calls nothing toxic.
         """
-        vocabulary, features, known = self._examples(docs, grades)
-        return self._model(vocabulary, features, known)
+        return self._model(self._examples(docs, grades), lambda _, known: known)
 
     def fit_flags(self, docs: DataFrame, flags: DataFrame) -> ToxicityModel:
         """Like ``fit``, where people only said whether a ``doc_id`` is ``toxic``.
 
-        The flagged documents are dealt into equally large grades by how thickly telling words stand in them.
+        The flagged documents are dealt into equally large grades by how thickly telling terms stand in them.
         """
         grades = flags.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
-        vocabulary, features, flagged = self._examples(docs, grades)
-        thickness = features.times(np.ones(len(vocabulary)))
+        return self._model(self._examples(docs, grades), self._by_thickness)
+
+    def _by_thickness(self, features: SparseRows, flagged: np.ndarray) -> np.ndarray:
+        thickness = features.times(np.ones(features.shape[1]))
         shares = np.arange(1, self.n_grades - 1) / (self.n_grades - 1)
         steps = np.quantile(thickness[flagged > 0], shares) if flagged.any() else []
-        return self._model(vocabulary, features, flagged * (1 + np.searchsorted(steps, thickness)))
+        return flagged * (1 + np.searchsorted(steps, thickness))
 
-    def _model(self, vocabulary: np.ndarray, features: SparseRows, grades: np.ndarray) -> ToxicityModel:
-        if not len(grades):
+    def _model(self, examples: _Examples, grading: Grading) -> ToxicityModel:
+        vocabulary = examples.picked[_FOLDS]["term"].to_numpy()
+        if not len(examples.labels):
             return ToxicityModel(vocabulary, OrdinalModel(np.zeros(0), np.full(self.n_grades - 1, np.inf)))
-        return ToxicityModel(vocabulary, fit_ordinal(features, grades, self.n_grades, self.penalty))
-
-    def _examples(self, docs: DataFrame, grades: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+        penalty = self._best_penalty(examples, grading) if self.penalty is None else self.penalty
+        features, labels = examples.part(examples.folds < _FOLDS, _FOLDS)
+        fitted = fit_ordinal(features, grading(features, labels), self.n_grades, penalty)
+        return ToxicityModel(vocabulary, OrdinalModel(fitted.weights * examples.trust(_FOLDS), fitted.thresholds))
+
+    def _best_penalty(self, examples: _Examples, grading: Grading) -> float:
+        """Weaken the penalty for as long as the held-out labels are predicted better."""
+        toxic_so_far = np.bincount(examples.folds, examples.labels > 0, _FOLDS).cumsum()
+        folds = range(min(_FOLDS, 1 + np.searchsorted(toxic_so_far, _ENOUGH_HELD_OUT)))
+        fitted: dict[int, OrdinalModel] = {}
+
+        def held_out_loss(fold: int, penalty: float) -> float:
+            features, labels = examples.part(examples.folds != fold, fold)
+            grades = grading(features, labels)
+            fitted[fold] = fit_ordinal(features, grades, self.n_grades, penalty, fitted.get(fold), _TRIAL_TOLERANCE)
+            return _log_loss(fitted[fold], *examples.part(examples.folds == fold, fold), examples.labels.max())
+
+        best, least = _PENALTIES[0], np.inf
+        for penalty in _PENALTIES:
+            if (loss := sum(held_out_loss(fold, penalty) for fold in folds)) >= least:
+                break
+            best, least = penalty, loss
+        return best
+
+    def _examples(self, docs: DataFrame, grades: DataFrame) -> _Examples:
         usable = grades.select("doc_id", "grade").where(F.col("grade").between(0, self.n_grades - 1))
         highest = usable.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
         present = highest.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        fold = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).cast("int")
         with scope(docs.sparkSession):
-            chosen = store(present.orderBy(F.xxhash64("doc_id")).limit(self.max_documents))
+            chosen = store(present.orderBy(F.xxhash64("doc_id")).limit(self.max_documents).withColumn("fold", fold))
             sample = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-            vocabulary = _telling_words(sample, self.max_words)
+            picked = _telling_terms(sample, self.max_words)
+            vocabulary = np.unique(np.concatenate([terms["term"].to_numpy() for terms in picked]))
 
             def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for chunk in text_chunks(batches, _CHUNK_BYTES):
                     found = _features(chunk["text"], vocabulary)
                     offsets = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
-                    rows = chunk.select(["doc_id", "grade"]).append_column("words", as_lists(found.columns, offsets))
-                    yield rows.append_column("values", as_lists(found.values, offsets))
+                    rows = chunk.select(["doc_id", "grade", "fold"])
+                    rows = rows.append_column("terms", as_lists(found.columns.astype(np.int32), offsets))
+                    yield rows.append_column("values", as_lists(found.values.astype(np.float32), offsets))
 
-            schema = "doc_id bigint, grade int, words array<bigint>, values array<double>"
+            schema = "doc_id bigint, grade int, fold int, terms array<int>, values array<float>"
             featured = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(featurise, schema)
             examples = featured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
 
-        columns, offsets = list_view(examples["words"])
+        columns, offsets = list_view(examples["terms"])
         rows, shape = np.repeat(np.arange(len(examples)), np.diff(offsets)), (len(examples), len(vocabulary))
         features = SparseRows(rows, columns, list_view(examples["values"])[0], shape)
-        return vocabulary, features, examples["grade"].to_numpy()
+        return _Examples(picked, vocabulary, features, examples["grade"].to_numpy(), examples["fold"].to_numpy())

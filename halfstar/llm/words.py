@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.buffers import as_binary, byte_view, distinct_per_run, eight_bytes, offsets_of, ranges, run_sums
+from halfstar.llm.buffers import as_binary, byte_view, eight_bytes, offsets_of, ranges, run_sums
 from halfstar.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,6 +61,8 @@ class Words:
         hashes[long] += run_sums(mix(rest + skipped.view(np.uint64) * GOLDEN), offsets_of(more))
         return mix(hashes)
 
-    def distinct_hashes(self) -> np.ndarray:
-        """Like ``hashes``, with each word only once per text."""
-        return distinct_per_run(self.hashes(), self.offsets)[0]
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words that have ``size`` bytes, at most 8, and a hash of so many of their first bytes."""
+        numbers = np.flatnonzero(self._edges[1::2] - self._edges[::2] >= size)
+        stems = eight_bytes(self._data)[self._edges[2 * numbers]] & _LOW_BYTES[size]
+        return numbers, mix(mix(stems))

@@ -71,6 +71,26 @@ def test_held_out_documents_are_judged_well(spark, large_data):
     assert flagged[1] > 0.8 and flagged[0] < 0.01 and (np.diff(fitted.regression.thresholds) > 0).all()
 
 
+def test_a_language_with_few_labels_is_learnt_even_in_unseen_word_forms(spark):
+    # Made up for the test: the forms of "zorblat" stand in for an insult in a second language.
+    rare = [(200 + n, prose(200 + n, 40) + f" zorblat{ending}" * 3) for n, ending in enumerate(["e", "en", "er"])]
+    common = [(n, _text(n, int(n < 30))) for n in range(200)]
+    flags = [(n, int(not 30 <= n < 200)) for n in range(203)]
+    fitted = ToxicityTrainer().fit_flags(
+        documents(spark, common + rare), small_table(spark, flags, "doc_id bigint, toxic int")
+    )
+    unseen = [(300, prose(300, 40) + " zorblatum" * 6), *((n, prose(n, 40)) for n in range(301, 340))]
+    flagged = fitted.score(documents(spark, rare + unseen)).where("toxic")
+    assert rows_of(flagged.select("doc_id")) == [(200,), (201,), (202,), (300,)]
+
+
+def test_a_dozen_toxic_labels_are_enough_to_flag_documents(spark, small_data):
+    labels = read_corpus_table(spark, small_data, "labels").selectExpr("doc_id", "toxic AS label")
+    judged = queries.toxicity_scores(spark, small_data).join(labels, "doc_id")
+    flagged = dict(judged.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    assert flagged[1] > 0.5 and flagged[0] == 0
+
+
 def test_the_query_scores_every_document(spark, small_data):
     scores = queries.toxicity_scores(spark, small_data).collect()
     assert len(scores) == read_corpus_table(spark, small_data, "documents").count()
