@@ -24,8 +24,9 @@ from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import scope, store_result
 from halfstar.sources.tables import table_path
 
-# Fifty words hardly ever take fewer bytes than this.
+# A repeated passage is cut once it reaches either length.
 PASSAGE_BYTES = 240
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, and drop the documents that had nothing else."""
     prefer_small_batches(spark)
-    return remove_repeats(docs, PASSAGE_BYTES)
+    return remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def run_to_folder(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     have changed. It writes and returns a ``summary``: the documents and bytes of text left after each stage.
     """
     inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
-    folder = OutputFolder(spark, output, inputs, stages=[name for name, _ in STAGES], passage_bytes=PASSAGE_BYTES)
+    lengths = {"passage_bytes": PASSAGE_BYTES, "passage_words": PASSAGE_WORDS}
+    folder = OutputFolder(spark, output, inputs, stages=[name for name, _ in STAGES], **lengths)
     docs = read_corpus_table(spark, sf_dir, "documents")
     sizes = [_size_after(0, "input", docs)]
     for step, (name, stage) in enumerate(STAGES, 1):

@@ -3,10 +3,13 @@
 The index orders suffixes by their first bytes only. Here those that tie are fetched with the text
 around them and sorted to full depth, forwards and backwards. The common prefixes of neighbours in
 both orders tell exactly which windows are equal. Only documents with a match are shuffled.
+
+Passages that are long enough in words but too short for the index are found by their digests.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from halfstar.llm.buffers import as_binary, as_lists, as_structs, byte_view, changes, cuts, offsets_of, ranges
+from halfstar.llm.buffers import (
+    as_binary,
+    as_lists,
+    as_structs,
+    byte_view,
+    changes,
+    cuts,
+    offsets_of,
+    ranges,
+    run_of,
+    text_chunks,
+)
 from halfstar.llm.documents import ROW_KEY_TYPE, noted_rows, row_key, text_bytes, unused_name, with_notes
 from halfstar.llm.suffix_index import MIN_BYTES, SuffixIndex
+from halfstar.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
 from halfstar.operators.joins import lookup
 from halfstar.runtime import ship_with_tasks, shuffle_partitions
 from halfstar.sources.replay import batch_ends, in_batches
@@ -35,6 +50,7 @@ _CONTEXT_BYTES = 2**19
 _PLACES = f"places array<struct<doc: {ROW_KEY_TYPE}, start: int>>"
 _CONTEXTS = f"seed bigint, pieces bigint, before int, context binary, {_PLACES}"
 _FINDINGS = f"{_PLACES}, low int, high int, witnesses array<struct<skip: int, digest: binary>>"
+_WINDOWS = f"doc {ROW_KEY_TYPE}, start int, end int, digest binary"
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +120,44 @@ def _compare(group: pa.Table, min_bytes: int) -> pa.Table:
     return pa.table(findings, ["places", "low", "high", "witnesses"]).filter((low < high) | is_split)
 
 
+def _word_windows(texts: pa.Array, min_words: int, min_bytes: int) -> np.ndarray:
+    """The starts and the ends of all runs of ``min_words`` words that take fewer than ``min_bytes``.
+
+    A run is also listed without what punctuation joins to its outer words, such as brackets around it.
+    """
+    words = Words(texts, WHITE_SPACE)
+    starts, ends = words.byte_ranges()
+    firsts = ranges(words.offsets[:-1], np.maximum(words.counts - min_words + 1, 0))
+    firsts = firsts[starts[firsts + min_words - 1] - ends[firsts] < min_bytes]
+    lasts = firsts + min_words - 1
+    whole = np.array([starts[firsts], ends[lasts]])
+
+    part_starts, part_ends = Words(texts, NOT_ALPHANUMERIC).byte_ranges()
+    opening = np.append(0, part_starts)[np.searchsorted(part_starts, ends[firsts])]
+    closing = np.append(part_ends, ends[-1:])[np.searchsorted(part_ends, starts[lasts], "right")]
+    bare = np.array([np.maximum(whole[0], opening), np.minimum(whole[1], closing)])
+    windows = np.hstack([whole, bare[:, (bare != whole).any(axis=0) & (bare[0] < bare[1])]])
+    return windows[:, windows[1] - windows[0] < min_bytes]
+
+
+def _digest_windows(batches: Iterator[pa.RecordBatch], min_words: int, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CONTEXT_BYTES):
+        data, offsets = byte_view(chunk["text"])
+        windows, text = _word_windows(chunk["text"], min_words, min_bytes), memoryview(data)
+        rows = run_of(windows[0], offsets)
+        digests = pa.array((xxh3_128_digest(text[low:high]) for low, high in zip(*windows)), pa.binary())
+        starts, ends = (windows - offsets[rows]).astype(np.int32)
+        yield pa.record_batch({"doc": chunk["doc"].take(rows), "start": starts, "end": ends, "digest": digests})
+
+
+def _short_repeats(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """The ``doc``, ``start`` and ``end`` of every repeated run of ``min_words`` words under ``min_bytes``."""
+    texts = docs.select(row_key().alias("doc"), text_bytes().alias("text"))
+    windows = store(texts.mapInArrow(partial(_digest_windows, min_words=min_words, min_bytes=min_bytes), _WINDOWS))
+    repeated = store(windows.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    return windows.join(repeated, "digest", "left_semi").select("doc", "start", "end")
+
+
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -113,8 +167,8 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def repeated_spans(index: SuffixIndex, docs: DataFrame) -> DataFrame:
-    """Per ``doc`` with repeats, their maximal byte ranges as ``spans``. ``docs`` are all that were indexed."""
+def _long_repeats(index: SuffixIndex, docs: DataFrame) -> DataFrame:
+    """The ``doc``, ``start`` and ``end`` of ranges that together cover the index's repeated windows."""
     matches, min_bytes = index.matches(), index.min_bytes
     total = matches.count()
     group_size = int(np.clip(total // shuffle_partitions(index.spark), *GROUP_MATCHES))
@@ -132,19 +186,26 @@ def repeated_spans(index: SuffixIndex, docs: DataFrame) -> DataFrame:
     within_groups = findings.where("low < high").select(F.inline("places"), "low", "high")
     witnesses = findings.select(F.col("places")[0].alias("place"), F.inline("witnesses"))
     across_groups = witnesses.withColumn("n", F.count("*").over(Window.partitionBy("digest"))).where(F.col("n") > 1)
-    return _maximal_runs(
-        within_groups.selectExpr("doc", "start + low AS start", "start + high AS end").union(
-            across_groups.selectExpr("place.doc", "place.start + skip", f"place.start + skip + {min_bytes}")
-        )
+    return within_groups.selectExpr("doc", "start + low AS start", "start + high AS end").union(
+        across_groups.selectExpr("place.doc", "place.start + skip", f"place.start + skip + {min_bytes}")
     )
 
 
-def _find_spans(docs: DataFrame, min_bytes: int, batches: int) -> DataFrame:
+def repeated_spans(index: SuffixIndex, docs: DataFrame, min_words: int | None = None) -> DataFrame:
+    """Per ``doc`` with repeats, their maximal byte ranges as ``spans``. ``docs`` are all that were indexed.
+
+    With ``min_words``, a repeat of so many words counts however few bytes it takes.
+    """
+    spans = _long_repeats(index, docs)
+    return _maximal_runs(spans.union(_short_repeats(docs, min_words, index.min_bytes)) if min_words else spans)
+
+
+def _find_spans(docs: DataFrame, min_bytes: int, batches: int, min_words: int | None = None) -> DataFrame:
     def build() -> DataFrame:
         index = SuffixIndex(docs.sparkSession, new_folder(docs.sparkSession), min_bytes)
         for batch in in_batches(docs, "doc_id", batch_ends(docs, "doc_id", batches)):
             index.add(batch)
-        return repeated_spans(index, docs)
+        return repeated_spans(index, docs, min_words)
 
     return store_result(docs.sparkSession, build)
 
@@ -182,14 +243,17 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BAT
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES, min_words: int | None = None
+) -> DataFrame:
     """The documents with the spans of ``find_repeats`` cut out of ``text``, and ``n_chars`` kept right if present.
 
+    With ``min_words``, repeats of so many words, counted at white space, go even if under ``min_bytes``.
     A character that is only partly repeated stays. A document of which nothing is left is dropped;
     one that was null or empty before is passed on like any other without repeats.
     """
     spans, content = unused_name(docs, "spans"), unused_name(docs, "content")
-    found = with_notes(docs, row_key(), _find_spans(docs, min_bytes, batches).toDF("doc", spans))
+    found = with_notes(docs, row_key(), _find_spans(docs, min_bytes, batches, min_words).toDF("doc", spans))
     whole_characters = F.transform(
         spans,
         lambda span: F.struct(

@@ -47,6 +47,10 @@ class Words:
         words_and_gaps = as_binary(self._data, np.append(self._edges, len(self._data)))
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
+    def byte_ranges(self) -> np.ndarray:
+        """The starts and the ends of all words, in the texts laid end to end."""
+        return self._edges.reshape(-1, 2).T - np.repeat(np.arange(len(self.counts)), self.counts)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of every word, the same in every task."""
         starts = self._edges[::2]

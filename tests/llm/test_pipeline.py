@@ -1,5 +1,6 @@
 """The corpus pipeline on a small corpus with one planted case for each stage."""
 
+import string
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,20 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tm
     ]
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_short_the_words_are(spark, tmp_path):
+    shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(50)))
+    table = "\n".join(f"| é{n} | - |" for n in range(11))
+    cases = [
+        (f"one {shortest} two", "one  two"),
+        (f"three({shortest})four", "three()four"),
+        (f"five {table} six {table} seven", "five  six  seven"),
+        *((text, text) for text in (f"eight {fifty} nine", f"ten {fifty} eleven", shortest[::-1], "", None)),
+    ]
+    docs = documents(spark, [(-1, shortest), *enumerate(text for text, _ in cases)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert rows_of(cut) == list(enumerate(kept for _, kept in cases))
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     _write_folder(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
