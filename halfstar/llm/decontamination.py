@@ -2,28 +2,31 @@
 
 Each task cuts its documents into shards, builds a shard's suffix array, and binary-searches every
 suffix of every benchmark item in it. Words are compared as they are, never by hash. The documents
-are not shuffled. The benchmark is broadcast in blocks of bounded size, one pass for each.
+are scanned once and not shuffled. Spark writes the benchmark to the shared scratch folder in blocks
+of bounded size, and a task reads them one at a time.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.buffers import as_lists, as_structs, offsets_of, ranges, run_of, text_chunks
 from halfstar.llm.documents import ROW_KEY_TYPE, row_key, text_bytes, without
-from halfstar.llm.suffix_array import SuffixSearch
+from halfstar.llm.suffix_array import SuffixSearch, suffix_array
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
-from halfstar.operators.joins import stack
 from halfstar.runtime import ship_with_tasks
-from halfstar.sources.scratch import store
+from halfstar.sources import files
+from halfstar.sources.scratch import new_folder, store
 
 ship_with_tasks(__name__)
 
@@ -39,6 +42,7 @@ _OVERLAPS = (
     " spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
 )
 _LONGEST = "item_id string, n_matched bigint, doc_id bigint, doc_word bigint, item_word bigint"
+_HITS = pa.schema({"row": pa.int64(), "item_id": pa.string()})
 
 
 def _spaced(codes: np.ndarray, counts: np.ndarray, ends: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,60 +51,71 @@ def _spaced(codes: np.ndarray, counts: np.ndarray, ends: np.ndarray | int) -> tu
 
 
 class _Items:
-    """A block of the benchmark, split into words once per task."""
+    """A block of the benchmark, read from its folder and split into words."""
 
-    def __init__(self, block: pa.RecordBatch):
+    def __init__(self, uri: str):
+        system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        table = pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+        block = {name: table[name].combine_chunks() for name in ("item_id", "text")}
         words = Words(block["text"], NOT_ALPHANUMERIC)
         self.ids, self.counts, self.words = block["item_id"], words.counts, words.strings().dictionary_encode()
 
 
 class _Shard:
-    """Some documents and the search for a block of items in them. No match can leave its document or item."""
+    """Some documents and their suffix array, to search for items. No match can leave its document or item."""
 
-    def __init__(self, docs: pa.RecordBatch, items: _Items):
-        self.docs, self.items = docs, items
+    def __init__(self, docs: pa.RecordBatch):
         words = Words(docs["text"], NOT_ALPHANUMERIC)
         coded = words.strings().dictionary_encode()
         ends = len(coded.dictionary) + np.arange(len(docs))
-        text, self.doc_offsets = _spaced(coded.indices.to_numpy(), words.counts, ends)
+        self.text, self.doc_offsets = _spaced(coded.indices.to_numpy(), words.counts, ends)
+        self.docs, self.dictionary, self.order = docs, coded.dictionary, suffix_array(self.text)
 
-        in_items = pc.index_in(coded.dictionary, items.words.dictionary).fill_null(-1).to_numpy()
-        codes = np.full(len(items.words.dictionary), -1)
+    def _search(self, block: _Items) -> tuple[SuffixSearch, np.ndarray, np.ndarray]:
+        """The search for a block, the item at each place of its pattern, and the items' offsets in that."""
+        in_items = pc.index_in(self.dictionary, block.words.dictionary).fill_null(-1).to_numpy()
+        codes = np.full(len(block.words.dictionary), -1)
         codes[in_items[in_items >= 0]] = np.flatnonzero(in_items >= 0)
-        pattern, self.item_offsets = _spaced(codes[items.words.indices.to_numpy()], items.counts, -1)
-        self.item_at = np.repeat(np.arange(len(items.ids)), items.counts + 1)
-        self.search = SuffixSearch(text, pattern)
-
-    def overlaps(self, window: int) -> pa.RecordBatch:
-        """Per document: the word ranges that the items' windows cover, and those items."""
-        search, n_items = self.search, len(self.items.ids)
-        needed = np.minimum(self.items.counts, window)
-        coverage, pairs = np.zeros(self.doc_offsets[-1], np.int32), [np.zeros(0, np.int64)]
+        pattern, item_offsets = _spaced(codes[block.words.indices.to_numpy()], block.counts, -1)
+        item_at = np.repeat(np.arange(len(block.ids)), block.counts + 1)
+        return SuffixSearch(self.text, self.order, pattern), item_at, item_offsets
+
+    def _cover(self, block: _Items, window: int, coverage: np.ndarray) -> pa.RecordBatch:
+        """Note in ``coverage`` where the block's windows open and close, and return which rows hit which items."""
+        search, item_at, _ = self._search(block)
+        needed, n_items, pairs = np.minimum(block.counts, window), len(block.ids), [np.zeros(0, np.int64)]
         while search.depth < window and search.deepen():
-            items = self.item_at[search.starts]
+            items = item_at[search.starts]
             complete = needed[items] == search.depth
             low, high, items = np.unique([search.low[complete], search.high[complete], items[complete]], axis=1)
             places = search.order[ranges(low, high - low)]
             coverage[places] += 1
             coverage[places + search.depth] -= 1
             pairs.append(np.unique(run_of(places, self.doc_offsets) * n_items + np.repeat(items, high - low)))
+        rows, items = np.divmod(np.unique(np.concatenate(pairs)), n_items)
+        return pa.record_batch([rows, block.ids.take(items)], schema=_HITS)
+
+    def overlaps(self, blocks: Iterable[_Items], window: int) -> pa.RecordBatch:
+        """Per document: the word ranges that the items' windows cover, and those items."""
+        coverage = np.zeros(self.doc_offsets[-1], np.int32)
+        hits = pa.Table.from_batches([self._cover(block, window, coverage) for block in blocks], _HITS).sort_by("row")
 
         starts, ends = np.flatnonzero(np.diff(coverage.cumsum() > 0, prepend=False)).reshape(-1, 2).T
         origins = self.doc_offsets[run_of(starts, self.doc_offsets)]
         spans = as_lists(
             as_structs(start=starts - origins, end=ends - origins), np.searchsorted(starts, self.doc_offsets)
         )
-        docs, items = np.divmod(np.unique(np.concatenate(pairs)), max(n_items, 1))
-        item_ids = as_lists(self.items.ids.take(items), np.searchsorted(docs, np.arange(len(self.docs) + 1)))
+        bounds = np.searchsorted(hits["row"].to_numpy(), np.arange(len(self.docs) + 1))
+        item_ids = as_lists(hits["item_id"].combine_chunks(), bounds)
         found = {"n_words": np.diff(self.doc_offsets) - 1, "spans": spans, "item_ids": item_ids}
         return pa.record_batch({"doc": self.docs["doc"], "doc_id": self.docs["doc_id"], **found})
 
-    def longest(self) -> pa.RecordBatch:
+    def longest(self, block: _Items) -> pa.RecordBatch:
         """Per item with any match: the longest, the first of these in the item, at its first place in the shard."""
-        search = self.search
-        depth, start, low, high = np.zeros((4, len(self.items.ids)), np.int64)
+        search, item_at, item_offsets = self._search(block)
+        depth, start, low, high = np.zeros((4, len(block.ids)), np.int64)
         while search.deepen():
-            items, firsts = np.unique(self.item_at[search.starts], return_index=True)
+            items, firsts = np.unique(item_at[search.starts], return_index=True)
             depth[items], start[items] = search.depth, search.starts[firsts]
             low[items], high[items] = search.low[firsts], search.high[firsts]
         items = np.flatnonzero(depth)
@@ -109,11 +124,11 @@ class _Shard:
         docs = run_of(places, self.doc_offsets)
         return pa.record_batch(
             {
-                "item_id": self.items.ids.take(items),
+                "item_id": block.ids.take(items),
                 "n_matched": depth[items],
                 "doc_id": self.docs["doc_id"].take(docs),
                 "doc_word": places - self.doc_offsets[docs],
-                "item_word": start[items] - self.item_offsets[items],
+                "item_word": start[items] - item_offsets[items],
             }
         )
 
@@ -134,6 +149,8 @@ class Benchmark:
 
     Items without words match nothing. Rows that share an id are one item, and one without an id hits
     words but is not listed. Documents and items of any length are searched whole.
+
+    The items are kept as a scratch table, so ``spark.checkpoint.dir`` must be a folder that PyArrow can reach.
     """
 
     def __init__(self, items: DataFrame):
@@ -141,32 +158,27 @@ class Benchmark:
         size = F.sum(F.length("text").cast("long") + F.coalesce(F.length("item_id"), F.lit(0)) + _ITEM_OVERHEAD)
         n_blocks = math.ceil((items.agg(size).first()[0] or 1) / BLOCK_BYTES)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        broadcast = items.sparkSession.sparkContext.broadcast
-        self._blocks = [broadcast(items.where(block == number).toArrow()) for number in range(n_blocks)]
-
-    def _passes(self, docs: DataFrame, report: Callable[[_Shard], pa.RecordBatch], schema: str) -> list[DataFrame]:
+        spark, folder = items.sparkSession, new_folder(items.sparkSession)
+        items.withColumn("block", block).repartition(n_blocks, "block").write.partitionBy("block").parquet(folder)
+        self._folder = files.qualified(spark, folder)
+        self._blocks = [name for name in files.names_in(spark, folder) if name.startswith("block=")]
+
+    def _scan(
+        self, docs: DataFrame, report: Callable[[_Shard, Iterator[_Items]], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
         texts = docs.select(row_key().alias("doc"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        folder, names = self._folder, self._blocks
 
-        def one_pass(block: Broadcast) -> DataFrame:
-            def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                items = _Items(
-                    pa.record_batch({name: block.value[name].combine_chunks() for name in ("item_id", "text")})
-                )
-                for chunk in text_chunks(batches, SHARD_BYTES):
-                    yield report(_Shard(chunk.sort_by("doc_id", null_placement="at_start"), items))
-
-            return texts.mapInArrow(search, schema)
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # A benchmark of a single block is read only once per task.
+            read = lru_cache(maxsize=1)(lambda name: _Items(f"{folder}/{name}"))
+            for chunk in text_chunks(batches, SHARD_BYTES):
+                yield from report(_Shard(chunk.sort_by("doc_id", null_placement="at_start")), map(read, names))
 
-        return [one_pass(block) for block in self._blocks]
+        return texts.mapInArrow(search, schema)
 
     def _overlaps(self, docs: DataFrame, window: int, percent: int) -> DataFrame:
-        found, *more = self._passes(docs, lambda shard: shard.overlaps(window), _OVERLAPS)
-        if more:
-            lists = [F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("spans", "item_ids")]
-            later = stack(*more).where(F.size("spans") > 0).groupBy("doc").agg(*lists)
-            found = found.join(later, "doc", "left").withColumns(
-                {name: F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in ("spans", "item_ids")}
-            )
+        found = self._scan(docs, lambda shard, blocks: [shard.overlaps(blocks, window)], _OVERLAPS)
         item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
         counted = found.select("doc", "doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", item_ids)
         n_hit = F.col("n_hit")
@@ -193,7 +205,7 @@ class Benchmark:
         It starts at word ``item_word`` of the item and ``doc_word`` of ``doc_id``, both counted from 0.
         Of equally long matches, the first in the item wins, then the smallest id and place.
         """
-        candidates = stack(*self._passes(docs, _Shard.longest, _LONGEST))
+        candidates = self._scan(docs, lambda shard, blocks: map(shard.longest, blocks), _LONGEST)
         match = F.struct("n_matched", "item_word", "doc_id", "doc_word")
         best = F.min_by(match, F.struct(-F.col("n_matched"), "item_word", "doc_id", "doc_word"))
         return candidates.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")

@@ -33,15 +33,14 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 class SuffixSearch:
-    """Searches a text for every suffix of a pattern, one symbol deeper at each step.
+    """Searches a text, with its suffix array as ``order``, for every suffix of a pattern, one symbol at a step.
 
     ``starts`` are the pattern's suffixes that have matched ``depth`` symbols so far, and they occur at
     ``order[low:high]``. The text's last symbol is not in the pattern, nor the pattern's last in the text.
     """
 
-    def __init__(self, text: np.ndarray, pattern: np.ndarray):
-        self._text, self._pattern = text, pattern
-        self.order = suffix_array(text)
+    def __init__(self, text: np.ndarray, order: np.ndarray, pattern: np.ndarray):
+        self._text, self.order, self._pattern = text, order, pattern
         self.depth = 0
         self.starts = np.arange(len(pattern))
         self.low, self.high = np.zeros(len(pattern), np.int64), np.full(len(pattern), len(text))

@@ -83,6 +83,23 @@ def test_longest_matches_are_found_across_shards(spark, monkeypatch):
     assert rows_of(benchmark.longest_matches(documents(spark, [*rows, (1, prose(0, 100)), (2, None)]))) == expected
 
 
+def test_many_blocks_are_searched_in_one_scan_without_being_collected(spark, monkeypatch):
+    def refused(*_):
+        raise AssertionError("the items left the executors")
+
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    rows = [(n, prose(n, 15)) for n in range(10)]
+    items, docs = small_table(spark, rows, ITEMS), documents(spark, rows)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(items), "toArrow", refused)
+        patched.setattr(type(spark.sparkContext), "broadcast", refused)
+        benchmark = Benchmark(items)
+    found, longest = benchmark.overlaps(docs), benchmark.longest_matches(docs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert rows_of(found.drop("spans")) == [_overlap(*row, rows) for row in rows]
+    assert rows_of(longest) == [(str(n), 15, 0, n, 0) for n in range(10)]
+
+
 def test_empty_tables(spark):
     no_items, one_item = (Benchmark(small_table(spark, rows, ITEMS)) for rows in ([], [(1, "word")]))
     assert rows_of(no_items.overlaps(documents(spark, [(1, "word")]))) == [(1, 1, 0, [], [], False)]
