@@ -2,8 +2,8 @@
 
 The model file is rebuilt as a ``tokenizers.Tokenizer``: normaliser, space marker, unigram scores or
 the merges that BPE scores imply, and byte fallback. Where the model allows it, each distinct word
-of a batch is encoded once. That also makes it cheap to hold every text against the sentencepiece
-library. Nothing is shuffled, and only the model is broadcast.
+of a batch is encoded once. For parity, the sentencepiece library encodes every text whole, sharing
+none of those steps. Nothing is shuffled, and only the model is broadcast.
 """
 
 import os
@@ -26,7 +26,6 @@ from halfstar.llm.buffers import (
     cuts,
     list_view,
     release_memory,
-    run_sums,
     text_cuts,
 )
 from halfstar.llm.documents import valid_text
@@ -51,6 +50,7 @@ ship_with_tasks(__name__)
 # Work arrays take some thirty times a chunk's size. Larger chunks would repeat fewer words.
 _CHUNK_BYTES = 2 * 2**20
 _CHUNK_IDS = 2**20
+_VERIFIED_BYTES = 2**16
 
 
 def _normaliser(model: PieceModel) -> normalizers.Normalizer:
@@ -118,26 +118,26 @@ class BatchCodec:
     def _rebuilt(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _agree(self, ours: pa.Array, theirs: pa.Array) -> np.ndarray:
-        return pc.equal(_packed(*list_view(ours)), _packed(*list_view(theirs))).to_numpy(zero_copy_only=False)
-
-    def encode(self, texts: pa.Array, verify: bool) -> pa.Array:
-        """Each text's ``token_ids`` and, if asked for, its ``parity``."""
-        parity = pa.nulls(len(texts), pa.bool_())
+    def _ids(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            ids = pa.array(self._rebuilt(texts.to_pylist()), ID_LISTS)
-            if verify:
-                parity = self._agree(ids, pa.array(self._native(texts.to_pylist()), ID_LISTS))
-            return as_structs(token_ids=ids, parity=parity)
-
+            return pa.array(self._rebuilt(texts.to_pylist()), ID_LISTS)
         words, offsets = pre_tokens(texts)
         words = words.dictionary_encode()
-        by_word = encode_pre_tokens(words.dictionary, self._rebuilt, self._widths)
-        if verify:
-            agreed = self._agree(by_word, encode_pre_tokens(words.dictionary, self._native, self._widths))
-            parity = run_sums(~agreed[words.indices.to_numpy()], offsets) == 0
-        ids = by_word.take(words.indices)
-        return as_structs(token_ids=as_lists(ids.values, ids.offsets.to_numpy()[offsets]), parity=parity)
+        ids = encode_pre_tokens(words.dictionary, self._rebuilt, self._widths).take(words.indices)
+        return as_lists(ids.values, ids.offsets.to_numpy()[offsets])
+
+    def _parity(self, texts: pa.Array, ids: pa.Array) -> np.ndarray:
+        agreed = np.zeros(len(texts), bool)
+        for rows in text_cuts(texts, _VERIFIED_BYTES):
+            theirs = pa.array(self._native(texts[rows].fill_null("").to_pylist()), ID_LISTS)
+            agreed[rows] = pc.equal(_packed(*list_view(ids[rows])), _packed(*list_view(theirs)))
+        return agreed
+
+    def encode(self, texts: pa.Array, verify: bool) -> pa.Array:
+        """Each text's ``token_ids`` and, if asked for, their ``parity`` with sentencepiece's for the whole text."""
+        ids = self._ids(texts)
+        parity = self._parity(texts, ids) if verify else pa.nulls(len(texts), pa.bool_())
+        return as_structs(token_ids=ids, parity=parity)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""

@@ -4,13 +4,14 @@ import struct
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from halfstar.llm import queries
+from halfstar.llm import piece_codec, queries
 from halfstar.llm.piece_codec import BatchCodec, PieceCodec, build_tokenizer
 from halfstar.llm.piece_model import BPE, BYTE, CONTROL, ID_LISTS, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from halfstar.llm.tables import tokenizer_file
@@ -96,6 +97,15 @@ def test_parity_is_false_for_just_the_texts_that_a_wrong_tokenizer_gets_wrong(tm
     assert mismatched.encode(pa.array(["ab bc", "c abc"]), verify=True).field("parity").to_pylist() == [True, False]
 
 
+def test_parity_is_false_when_a_text_is_split_into_words_wrongly(native, codec, monkeypatch):
+    split = piece_codec.pre_tokens
+    monkeypatch.setattr(piece_codec, "pre_tokens", lambda texts: split(pc.replace_substring(texts, "  ", " ")))
+    texts = ["to be", "or  not"]
+    ids, parity = codec.encode(pa.array(texts), verify=True).flatten()
+    assert [ours == theirs for ours, theirs in zip(ids.to_pylist(), native.encode(texts))] == [True, False]
+    assert parity.to_pylist() == [True, False]
+
+
 @pytest.mark.parametrize("normalising", [False, True])
 def test_unigram_scores_and_the_normaliser_are_rebuilt(tmp_path, normalising):
     scores = {"▁ab": -3.1, "abc": -2.3, "c▁a": -0.7, "bc": -1.9, **dict.fromkeys("▁abc<s>", -4.0)}
