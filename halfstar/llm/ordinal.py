@@ -23,6 +23,11 @@ _RESCALED_EVERY = 5
 _BLOCK_ENTRIES = 2**16
 
 
+def _places_among(wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted item among those, in the narrowest type, since every matrix entry repeats one."""
+    return (wanted.cumsum() - wanted).astype(np.min_scalar_type(wanted.sum()))
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A matrix of ``shape``, given by the row, column and value of its non-zero entries."""
@@ -36,15 +41,28 @@ class SparseRows:
         """Each row's weighted sum."""
         return self._sums(self.rows, self.shape[0], self.columns, weights)
 
-    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        """Each column's weighted sum."""
-        return self._sums(self.columns, self.shape[1], self.rows, factors)
-
-    def _sums(self, targets: np.ndarray, size: int, sources: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    def transposed_times(self, factors: np.ndarray, squared: bool = False) -> np.ndarray:
+        """Each column's weighted sum, of its values or of their squares."""
+        return self._sums(self.columns, self.shape[1], self.rows, factors, squared)
+
+    def part(self, wanted: np.ndarray, listed: np.ndarray, scales: np.ndarray) -> "SparseRows":
+        """The rows marked as ``wanted`` and the ``listed`` columns, in that order and multiplied by ``scales``."""
+        places = np.full(self.shape[1], len(listed), np.min_scalar_type(len(listed)))
+        places[listed] = np.arange(len(listed))
+        kept = wanted[self.rows] & (places < len(listed))[self.columns]
+        rows, columns = _places_among(wanted)[self.rows[kept]], places[self.columns[kept]]
+        values = scales[columns]
+        values *= self.values[kept]
+        return SparseRows(rows, columns, values, (int(wanted.sum()), len(listed)))
+
+    def _sums(
+        self, targets: np.ndarray, size: int, sources: np.ndarray, factors: np.ndarray, squared: bool = False
+    ) -> np.ndarray:
         sums = np.zeros(size)
         for start in range(0, len(self.values), _BLOCK_ENTRIES):
             block = slice(start, start + _BLOCK_ENTRIES)
-            np.add.at(sums, targets[block], self.values[block] * factors.take(sources[block]))
+            values = self.values[block] ** 2 if squared else self.values[block]
+            np.add.at(sums, targets[block].astype(np.intp, copy=False), values * factors.take(sources[block]))
         return sums
 
 
@@ -109,11 +127,11 @@ def fit_ordinal(
     more, so thresholds stay finite and in order even for grades that do not occur. A similar model
     as ``start`` shortens the search, which ends when a step gains less than ``tolerance`` of the loss.
     """
-    filled, rows = np.unique(features.rows, return_inverse=True)
-    n_rows, n_features = len(filled), features.shape[1]
-    features = SparseRows(rows, features.columns, features.values, (n_rows, n_features))
-    squares = SparseRows(rows, features.columns, features.values**2, features.shape)
-    credit = np.append(np.ones(n_rows), np.bincount(np.delete(grades, filled), minlength=n_grades) + 0.1)
+    filled = np.zeros(len(grades), bool)
+    filled[features.rows] = True
+    n_rows, n_features = int(filled.sum()), features.shape[1]
+    features = SparseRows(_places_among(filled)[features.rows], features.columns, features.values, (n_rows, n_features))
+    credit = np.append(np.ones(n_rows), np.bincount(grades[~filled], minlength=n_grades) + 0.1)
     grades = np.append(grades[filled], np.arange(n_grades))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -136,7 +154,7 @@ def fit_ordinal(
         within = -np.expm1(-np.diff(bounds)[grades])
         narrow = credit * (1 - within) / within**2
         by_threshold = np.bincount(grades, low + narrow)[1:] + np.bincount(grades, high + narrow)[:-1]
-        return np.append(squares.transposed_times((low + high)[:n_rows]) + penalty, by_threshold)
+        return np.append(features.transposed_times((low + high)[:n_rows], squared=True) + penalty, by_threshold)
 
     at_most = np.bincount(grades, credit).cumsum()[:-1] / credit.sum()
     start = start or OrdinalModel(np.zeros(n_features), np.log(at_most / (1 - at_most)))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.buffers import as_lists, as_structs, changes, list_view, text_chunks, text_cuts
+from halfstar.llm.buffers import as_lists, as_structs, changes, release_memory, text_chunks, text_cuts
 from halfstar.llm.documents import text_bytes
 from halfstar.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
@@ -163,13 +163,8 @@ class _Examples:
 
     def part(self, wanted: np.ndarray, held_out: int) -> tuple[SparseRows, np.ndarray]:
         """Some documents' labels, and their features for the terms picked without a fold, scaled by ``trust``."""
-        terms, features = self.picked[held_out]["term"].to_numpy(), self.features
-        places = np.full(len(self.vocabulary), -1)
-        places[np.searchsorted(self.vocabulary, terms)] = np.arange(len(terms))
-        kept = wanted[features.rows] & (places >= 0)[features.columns]
-        rows, columns = (wanted.cumsum() - 1)[features.rows[kept]], places[features.columns[kept]]
-        values = features.values[kept] * self.trust(held_out)[columns]
-        return SparseRows(rows, columns, values, (int(wanted.sum()), len(terms))), self.labels[wanted]
+        columns = np.searchsorted(self.vocabulary, self.picked[held_out]["term"].to_numpy())
+        return self.features.part(wanted, columns, self.trust(held_out)), self.labels[wanted]
 
     def trust(self, held_out: int) -> np.ndarray:
         """From 0 to 1 for each term. Under an even ridge, thousands of chance terms would drown the few real ones."""
@@ -177,6 +172,18 @@ class _Examples:
         return squares / (squares + _HALF_TRUSTED**2)
 
 
+def _as_matrix(examples: pa.Table, width: int) -> SparseRows:
+    """The ``terms`` and ``values`` of all rows, with indices as narrow as they can be. There are millions of them."""
+    lengths = pc.list_value_length(examples["terms"]).to_numpy()
+    rows = np.repeat(np.arange(len(examples), dtype=np.min_scalar_type(len(examples))), lengths)
+    columns, values, end = np.empty(len(rows), np.min_scalar_type(width)), np.empty(len(rows), np.float32), 0
+    for batch in examples.to_batches():
+        terms = batch["terms"].flatten().to_numpy()
+        start, end = end, end + len(terms)
+        columns[start:end], values[start:end] = terms, batch["values"].flatten().to_numpy()
+    return SparseRows(rows, columns, values, (len(examples), width))
+
+
 def _log_loss(model: OrdinalModel, features: SparseRows, labels: np.ndarray, highest: int) -> float:
     """How badly the model tells whether the labels are above each grade below the ``highest``."""
     margins = features.times(model.weights)[:, None] - model.thresholds[:highest]
@@ -223,6 +230,7 @@ class ToxicityTrainer:
         vocabulary = examples.picked[_FOLDS]["term"].to_numpy()
         if not len(examples.labels):
             return ToxicityModel(vocabulary, OrdinalModel(np.zeros(0), np.full(self.n_grades - 1, np.inf)))
+        release_memory()
         penalty = self._best_penalty(examples, grading) if self.penalty is None else self.penalty
         features, labels = examples.part(examples.folds < _FOLDS, _FOLDS)
         fitted = fit_ordinal(features, grading(features, labels), self.n_grades, penalty)
@@ -268,9 +276,8 @@ class ToxicityTrainer:
 
             schema = "doc_id bigint, grade int, fold int, terms array<int>, values array<float>"
             featured = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(featurise, schema)
-            examples = featured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+            examples = featured.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
 
-        columns, offsets = list_view(examples["terms"])
-        rows, shape = np.repeat(np.arange(len(examples)), np.diff(offsets)), (len(examples), len(vocabulary))
-        features = SparseRows(rows, columns, list_view(examples["values"])[0], shape)
-        return _Examples(picked, vocabulary, features, examples["grade"].to_numpy(), examples["fold"].to_numpy())
+        # Views would keep the collected batches alive during the fit.
+        labels, folds = (examples[name].to_numpy().copy() for name in ("grade", "fold"))
+        return _Examples(picked, vocabulary, _as_matrix(examples, len(vocabulary)), labels, folds)

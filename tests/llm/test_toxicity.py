@@ -1,5 +1,7 @@
 """Ordinal regression on known parameters, and toxicity on held-out documents."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,16 @@ def test_the_query_scores_every_document(spark, small_data):
     scores = queries.toxicity_scores(spark, small_data).collect()
     assert len(scores) == read_corpus_table(spark, small_data, "documents").count()
     assert all(0 <= row.p_toxic <= row.severity <= 3 for row in scores)
+
+
+def test_the_fit_needs_less_memory_than_its_features_take():
+    random, n_rows, width = np.random.default_rng(0), 2000, 500
+    rows, columns = np.indices((n_rows, width), np.uint16).reshape(2, -1)
+    features = SparseRows(rows, columns, random.random(len(rows)), (n_rows, width))
+    tracemalloc.start()
+    try:
+        fit_ordinal(features, random.integers(0, 4, n_rows), 4, 100.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < features.values.nbytes
