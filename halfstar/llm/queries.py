@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.alignment import TokenAligner
 from halfstar.llm.decontamination import Benchmark
 from halfstar.llm.license_templates import BASE_PHRASES
 from halfstar.llm.licenses import LicenseIndex
@@ -10,7 +11,7 @@ from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.neighbours import PermutationIndex
 from halfstar.llm.piece_codec import PieceCodec
 from halfstar.llm.repeats import find_repeats
-from halfstar.llm.tables import prefer_small_batches, read_corpus_table, tokenizer_file
+from halfstar.llm.tables import BYTE_LEVEL_TOKENIZER, prefer_small_batches, read_corpus_table, tokenizer_file
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.toxicity import ToxicityTrainer
 from halfstar.llm.warc import read_records, write_archives
@@ -105,3 +106,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on every document, how usual its links are, and a digest of its groups."""
+    aligner = TokenAligner(spark, tokenizer_file(BYTE_LEVEL_TOKENIZER), tokenizer_file())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligner.align(_documents(spark, data_dir)).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", digest
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
