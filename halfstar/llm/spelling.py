@@ -132,7 +132,8 @@ def _neighbours_within_blocks(entries: pa.RecordBatch) -> pa.RecordBatch:
 
 def _neighbours(vocabulary: DataFrame, block_words: int) -> DataFrame:
     """Per word: ``n_near``, and its most frequent near word ``best`` with that one's ``best_n``."""
-    entries = deal_into_blocks(vocabulary, block_words).repartition(shuffle_partitions(vocabulary.sparkSession), "block")
+    tasks = shuffle_partitions(vocabulary.sparkSession)
+    entries = deal_into_blocks(vocabulary, block_words).repartition(tasks, "block")
     width = F.length("word") - F.col("size") + F.col("high") - F.col("low")
     lists = entries.withColumn("stretch", F.substring("word", F.col("low") + 1, width))
     found = lists.sortWithinPartitions("block", "stretch").mapInArrow(

@@ -91,8 +91,10 @@ def test_odd_texts_repeated_rows_and_every_kind_of_white_space(spark, aligner):
     assert rows_of(aligner.align(docs)) == brute_force(rows)
 
 
-def test_a_text_of_several_megabytes_is_aligned_whole(spark, aligner):
-    rows = [(1, " ".join([prose(1, 3000)] * 90)), (2, prose(1, 50) + " " + "x" * 50_000)]
+def test_texts_far_longer_than_a_chunk_are_aligned_whole_when_the_memo_is_full(spark, aligner, monkeypatch):
+    monkeypatch.setattr("halfstar.llm.alignment._CHUNK_BYTES", 1000)
+    monkeypatch.setattr("halfstar.llm.tokenizer_pair._REMEMBERED_BYTES", 100_000)
+    rows = [(0, prose(1, 200)), (1, " ".join([prose(1, 3000)] * 9)), (2, prose(1, 500) + " " + "x" * 50_000)]
     assert rows_of(aligner.align(documents(spark, rows).coalesce(1))) == brute_force(rows)
 
 
