@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import round_to_step
 
 DAY = 86_400
+WEEK = 7 * DAY
 
 # The first and last second of the years 1 to 9999.
 FIRST_SECOND = -62_135_596_800

@@ -60,6 +60,15 @@ def _take_census(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[str,
     return pieces
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number to spread rows by. Their whole-number columns part different rows, and the partition parts copies.
+
+    Unlike a random number, it is the same when a lost task is run again.
+    """
+    values = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
+    return F.xxhash64(F.spark_partition_id(), *values)
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, plain: Sequence[str] = ()
 ) -> DataFrame:
@@ -108,10 +117,7 @@ class Lookup:
         return F.coalesce(F.when(F.isnull(self.key), self.pieces.get(None, 1)), *cases, F.lit(1))
 
     def _salt(self, rows: DataFrame) -> Column:
-        # Values spread different rows and the partition spreads copies. Unlike a random number,
-        # both are the same when a lost task is run again.
-        values = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
-        return F.pmod(F.xxhash64(F.spark_partition_id(), *values), self._piece_count()).cast("int")
+        return F.pmod(scatter(rows), self._piece_count()).cast("int")
 
 
 def _asked_for(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -15,12 +15,24 @@ from halfstar.plans import (
     recommendations,
     reports,
     streams,
+    timelines,
     tuning,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (ingestion, preparation, fitting, tuning, evaluation, reports, recommendations, streams, exploration)
+TOPICS = (
+    ingestion,
+    preparation,
+    fitting,
+    tuning,
+    evaluation,
+    reports,
+    recommendations,
+    timelines,
+    streams,
+    exploration,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -8,6 +8,10 @@ ON_SCALE = "rating BETWEEN 0.5 AND 5"
 VALID = f"user_id IS NOT NULL AND movie_id IS NOT NULL AND {ON_SCALE}"
 PREDICTION_COLUMNS = "user_id, movie_id, rating, movie_bias, user_bias, user_genre_bias, recency_bias, pred"
 RMSE = "sqrt(avg((rating - pred) ** 2))"
+COUNTED_EVENTS = f"""(
+    FROM (SELECT *, count(*) OVER (PARTITION BY event_id) - 1 AS copies FROM feed_deliveries
+          QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY delivered_ts, delivery_id) = 1)
+    WHERE {VALID})"""
 
 
 def clean(log: str) -> str:

@@ -13,6 +13,8 @@ RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 MOVIES = "movie_id bigint, title string, genres string"
 FEED = f"event_id bigint, {RATINGS}, received_ts bigint"
 REQUESTS = "request_id bigint, user_id bigint, movie_id bigint, ts bigint"
+FEED_DELIVERIES = f"delivery_id bigint, {FEED}, delivered_ts bigint"
+REQUEST_DELIVERIES = f"{REQUESTS}, delivered_ts bigint"
 MOVIE_UPDATES = f"update_id bigint, {MOVIES}, withdrawn boolean, changed_ts bigint"
 LINES = "line_id bigint, file_name string, line string"
 ARCHIVES = "archive_id bigint, file_name string, content binary"
@@ -24,6 +26,8 @@ SCHEMAS = {
     "movies": MOVIES,
     "rating_feed": FEED,
     "score_requests": REQUESTS,
+    "feed_deliveries": FEED_DELIVERIES,
+    "request_deliveries": REQUEST_DELIVERIES,
     "movie_updates": MOVIE_UPDATES,
     "rating_lines": LINES,
     "movie_lines": LINES,

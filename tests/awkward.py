@@ -37,6 +37,19 @@ def _ratings(rng: random.Random, movie_ids: list[int], n: int, first_ts: int, la
     return rows
 
 
+def _deliveries(rng: random.Random, movie_ids: list[int]) -> dict[str, list[tuple]]:
+    """Arrivals tie often and fall on the ends of weeks. Copies differ from their originals, and one event floods."""
+
+    def arrival(days: int) -> int:
+        return FEED_START + DAY * rng.randint(-1, days) + rng.choice([-1, 0, 0, 1])
+
+    rated = _ratings(rng, movie_ids, 6000, FEED_START, FEED_START + 10 * DAY)
+    event_ids = [LARGEST if rng.random() < 0.2 else rng.randrange(-5000, 5000) for _ in rated]
+    feed = [(i, event_id, *row, FEED_START, arrival(19)) for i, (event_id, row) in enumerate(zip(event_ids, rated), -9)]
+    asked = [(i, user, movie, ts, arrival(22)) for i, (user, movie, _, ts) in enumerate(rng.sample(rated, 3000))]
+    return {"feed_deliveries": feed, "request_deliveries": asked}
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """The same rows on every call, by table name."""
     rng = random.Random(7)
@@ -63,6 +76,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "holdout_ratings": [*_ratings(rng, ids, 300, 400_000_000, FEED_START), *ratings[:20], (5, 6, 3.0, 0)],
         "rating_feed": feed + rng.sample(feed, 60),
         "score_requests": requests,
+        **_deliveries(random.Random(8), ids),
         "movie_updates": updates + updates[::7],
         "report_titles": [
             (title, chart)
