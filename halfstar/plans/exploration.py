@@ -22,7 +22,7 @@ from halfstar.plans.dataset import Dataset
 from halfstar.sources.archives import RATINGS_MEMBER, UnpackedArchives
 from halfstar.sources.delimited import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.outputs import publish
-from halfstar.sources.replay import as_plain_files
+from halfstar.sources.replay import as_plain_files, as_zip_files
 from halfstar.sources.scratch import new_folder, store
 from halfstar.sources.tables import read_table
 
@@ -42,8 +42,9 @@ def movies_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rating lines inside the readable archives."""
-    return UnpackedArchives(read_table(spark, data_dir, "rating_archives")).lines(RATINGS_MEMBER)
+    """The raw rating lines inside the readable archives. One that is too long to hold is there as a null."""
+    source = as_zip_files(read_table(spark, data_dir, "rating_archives"))
+    return UnpackedArchives.of_folder(spark, source).lines(RATINGS_MEMBER)
 
 
 def tab_separated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

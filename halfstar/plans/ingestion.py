@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.jobs import ingest, merges, snapshot
 from halfstar.operators.joins import stack
+from halfstar.sources.archives import list_members
 from halfstar.sources.delimited import read_numbered_lines
 from halfstar.sources.replay import as_plain_files, as_text_files, as_zip_files, in_batches
 from halfstar.sources.scratch import new_folder
@@ -34,6 +35,11 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_archives(spark, as_zip_files(read_table(spark, data_dir, "rating_archives")), new_folder(spark))
 
 
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of the kept zip files with its packed and full size, to size a load before inflating anything."""
+    return list_members(spark, as_zip_files(read_table(spark, data_dir, "rating_archives")))
+
+
 def prepare_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the kept text files into stored training and hold-out tables, and read both back."""
     sources = (as_text_files(read_table(spark, data_dir, name)) for name in ("rating_lines", "movie_lines"))

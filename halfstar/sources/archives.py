@@ -5,14 +5,13 @@ cluster, so even one huge archive is split into lines and parsed by many tasks.
 """
 
 import io
-import lzma
-import zipfile
-import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.cleaning import latest_catalogue
@@ -21,6 +20,16 @@ from halfstar.runtime import micro_batch_bytes, ship_with_tasks, tasks_for
 from halfstar.sources import files
 from halfstar.sources.delimited import is_rating_line, malformed_rating_lines, parse_movie_lines, parse_rating_lines
 from halfstar.sources.scratch import store
+from halfstar.sources.zip_format import (
+    BLOCKS,
+    LONGEST_LINE,
+    TASK_BYTES,
+    ZipDirectory,
+    ZipLines,
+    in_record_batches,
+    is_reachable,
+    read_blocks,
+)
 
 ship_with_tasks(__name__)
 
@@ -28,37 +37,13 @@ ship_with_tasks(__name__)
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
+_MEMBERS = (RATINGS_MEMBER, MOVIES_MEMBER)
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-_BLOCK_BYTES = 256 * 1024
-_BLOCKS_PER_BATCH = 128
-_LONGEST_LINE = 256 * 2**20
-_BLOCKS = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "status": pa.string(),
-        "reason": pa.string(),
-        "member": pa.string(),
-        "first_line": pa.int64(),
-        "text": pa.string(),
-    }
-)
-
-# What zipfile and its codecs raise for cut-off, corrupt, encrypted or unsupported content.
-_ZIP_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+_BLOCKS = BLOCKS.insert(0, pa.field("archive_id", pa.int64()))
 
 
 def archive_file_name(archive_id: int) -> str:
-    """A file name from which ``read_zip_files`` gets that id back."""
+    """A file name from which reading a folder gets that id back."""
     return f"archive={archive_id}.zip"
 
 
@@ -91,13 +76,22 @@ def empty_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     return _skipped_by(_scan(spark, folder))
 
 
+def _refuse_shared_ids(names: DataFrame) -> None:
+    """Raise if an ``archive_id`` has a ``first_name`` and a ``last_name`` that differ."""
+    clashes = names.where(F.col("first_name") != F.col("last_name"))
+    if clash := clashes.select("archive_id", "first_name", "last_name").first():
+        raise ValueError("archive {} would be both {} and {}; give each file a number of its own".format(*clash))
+
+
+def _name_range() -> list[Column]:
+    return [F.min("file_name").alias("first_name"), F.max("file_name").alias("last_name")]
+
+
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of a folder as an archive, of up to 2 GiB. Files whose names give the same id are refused."""
     scanned = _scan(spark, folder)
     archives = _as_archives(scanned).unionByName(_skipped_by(scanned))
-    names = archives.groupBy("archive_id").agg(F.count("*").alias("n"), F.min("file_name"), F.max("file_name"))
-    if clash := names.where(F.col("n") > 1).drop("n").first():
-        raise ValueError("archive {} would be both {} and {}; give each file a number of its own".format(*clash))
+    _refuse_shared_ids(archives.groupBy("archive_id").agg(*_name_range()))
     return archives
 
 
@@ -107,67 +101,68 @@ def stream_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_archives(reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).load(folder))
 
 
-def _line_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[dict]:
-    first_line = 1
-    with archive.open(entry) as member:
-        while block := member.read(_BLOCK_BYTES) + member.readline(_LONGEST_LINE):
-            if len(block) == _BLOCK_BYTES + _LONGEST_LINE:
-                raise ValueError(f"{entry.filename} has a line of more than {_LONGEST_LINE} bytes")
-            text = block.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
-            yield {"first_line": first_line, "text": text}
-            first_line += text.count("\n") + 1
-
-
-def _blocks_of(archive_id: int, content: bytes) -> Iterator[dict]:
-    """One row per block of lines, then one with the archive's status. Every member is inflated and checked once."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        missing = {RATINGS_MEMBER, MOVIES_MEMBER}
-        for entry in archive.infolist():
-            if (name := entry.filename.rpartition("/")[2]) in missing:
-                missing.remove(name)
-                yield from (
-                    {"archive_id": archive_id, "member": name, **block} for block in _line_blocks(archive, entry)
-                )
-            else:
-                with archive.open(entry) as member:
-                    while member.read(_BLOCK_BYTES):
-                        pass
-    except _ZIP_ERRORS as error:
-        yield {"archive_id": archive_id, "status": "unreadable", "reason": str(error) or type(error).__name__}
-    else:
-        yield {"archive_id": archive_id, "status": "incomplete" if missing else "ok"}
-
-
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            for block in _blocks_of(archive_id.as_py(), content.as_py()):
-                pending.append(block)
-                if len(pending) == _BLOCKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
-                    pending = []
-    yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
+def _read_by_range(spark: SparkSession, source: type[DataSource], folder: str, **options: str | int) -> DataFrame:
+    spark.dataSource.register(source)
+    reader = spark.read.format(source.name()).options(tasks=spark.sparkContext.defaultParallelism, **options)
+    return reader.load(files.arrow_uri(spark, folder)).select(_archive_id(F.col("file_name")).alias("archive_id"), "*")
 
 
-class UnpackedArchives:
-    """What a set of archives holds. They are unzipped once, when this object is made."""
+def list_members(spark: SparkSession, folder: str) -> DataFrame:
+    """What the folder's archives say that they hold, with sizes, from their directories alone; see ``ZipDirectory``."""
+    return _read_by_range(spark, ZipDirectory, folder).drop("file_name")
+
 
-    def __init__(self, archives: DataFrame):
-        tasks = tasks_for(archives)
-        blocks = archives.select("archive_id", "content").coalesce(tasks).mapInArrow(_unzip, from_arrow_schema(_BLOCKS))
-        self._blocks = store(blocks.repartition(tasks, "archive_id", "first_line"))
-        # Damage may show only after some lines have been handed on.
-        self._unreadable = store(self._blocks.where(F.col("status") == "unreadable").select("archive_id", "reason"))
+def _unzip(batches: Iterator[pa.RecordBatch], longest_line: int) -> Iterator[pa.RecordBatch]:
+    blocks = (
+        {"archive_id": archive_id.as_py(), **block}
+        for batch in batches
+        for archive_id, content in zip(batch["archive_id"], batch["content"])
+        for block in read_blocks(io.BytesIO(content.as_py()), _MEMBERS, longest_line)
+    )
+    return in_record_batches(blocks, _BLOCKS)
+
+
+class UnpackedArchives:
+    """What a set of archives holds. They are unzipped once, when this object is made.
+
+    An archive with any damage gives no lines. A line of more than ``longest_line`` bytes costs only itself.
+    """
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks = store(blocks)
+        # Damage may show only after some lines have been handed on, and in another task than theirs.
+        statuses = self._blocks.where(F.isnotnull("status")).groupBy("archive_id")
+        judged = statuses.agg(F.min("reason").alias("reason"), *_name_range())
+        self._refused = store(judged.where(F.isnotnull("reason") | (F.col("first_name") != F.col("last_name"))))
+
+    @classmethod
+    def of_table(cls, archives: DataFrame, longest_line: int = LONGEST_LINE) -> "UnpackedArchives":
+        """Unzip the ``content`` of each row."""
+        tasks, unzip = tasks_for(archives), partial(_unzip, longest_line=longest_line)
+        blocks = archives.select("archive_id", "content").coalesce(tasks).mapInArrow(unzip, from_arrow_schema(_BLOCKS))
+        return cls(blocks.repartition(tasks, "archive_id", "first_line").withColumn("file_name", F.lit("")))
+
+    @classmethod
+    def of_folder(
+        cls, spark: SparkSession, folder: str, longest_line: int = LONGEST_LINE, task_bytes: int = TASK_BYTES
+    ) -> "UnpackedArchives":
+        """Unzip every file of a folder, of any size. Files whose names give the same id are refused.
+
+        On a file system that only Spark has a connector for, files are read whole, as by ``read_zip_files``.
+        """
+        if not is_reachable(files.arrow_uri(spark, folder)):
+            return cls.of_table(read_zip_files(spark, folder), longest_line)
+        options = {"members": ",".join(_MEMBERS), "longest_line": longest_line, "task_bytes": task_bytes}
+        unpacked = cls(_read_by_range(spark, ZipLines, folder, **options).repartition("archive_id", "first_line"))
+        _refuse_shared_ids(unpacked._refused)
+        return unpacked
 
     def lines(self, member: str) -> DataFrame:
-        """``archive_id``, ``line_no`` from 1, and ``line`` for every line of one member."""
-        blocks = self._blocks.where(F.col("member") == member)
-        lines = lookup(blocks, self._unreadable.select("archive_id"), "archive_id", "left_anti").select(
-            "archive_id", "first_line", F.posexplode(F.split("text", "\n")).alias("offset", "line")
-        )
-        return lines.select("archive_id", (F.col("first_line") + F.col("offset")).alias("line_no"), "line")
+        """``archive_id``, ``line_no`` from 1, and ``line`` for every line of one member; null if it is too long."""
+        each_line = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
+        lines = self._sound_blocks(F.col("member") == member).select("archive_id", "first_line", each_line)
+        line_no = F.col("first_line") + F.coalesce("offset", F.lit(0))
+        return lines.select("archive_id", line_no.alias("line_no"), "line")
 
     def ratings(self) -> DataFrame:
         """The typed rating of every four-field line."""
@@ -182,20 +177,25 @@ class UnpackedArchives:
         return latest_catalogue(self.movie_entries(), ["archive_id", "line_no"])
 
     def rejects(self) -> DataFrame:
-        """The malformed rating lines and, without a line, the unreadable archives, with the ``reason``."""
-        return stack(malformed_rating_lines(self.lines(RATINGS_MEMBER)), self._unreadable)
+        """The malformed rating lines, the lines that are too long and the unreadable archives, with the ``reason``."""
+        too_long = self._sound_blocks(F.isnotnull("member") & F.isnotnull("reason")).selectExpr(
+            "archive_id", "first_line AS line_no", "concat(reason, ' in ', member) AS reason"
+        )
+        malformed = malformed_rating_lines(self.lines(RATINGS_MEMBER).where(F.isnotnull("line")))
+        return stack(malformed, too_long, self._refused.select("archive_id", "reason"))
 
     def ledger(self) -> DataFrame:
         """Per archive: its ``status`` and how many lines were accepted, rejected and in its catalogue."""
+        accepted = F.count_if(is_rating_line())
         entries = stack(
             self._blocks.where(F.isnotnull("status")).groupBy("archive_id").agg(F.max("status").alias("status")),
             self.lines(RATINGS_MEMBER)
             .groupBy("archive_id")
-            .agg(
-                F.count_if(is_rating_line()).alias("accepted_lines"),
-                F.count_if(~is_rating_line()).alias("rejected_lines"),
-            ),
+            .agg(accepted.alias("accepted_lines"), (F.count("*") - accepted).alias("rejected_lines")),
             self.lines(MOVIES_MEMBER).groupBy("archive_id").agg(F.count("*").alias("catalogue_lines")),
         )
         counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in entries.columns if name.endswith("_lines")]
         return entries.groupBy("archive_id").agg(F.max("status").alias("status"), *counts)
+
+    def _sound_blocks(self, wanted: Column) -> DataFrame:
+        return lookup(self._blocks.where(wanted), self._refused.select("archive_id"), "archive_id", "left_anti")

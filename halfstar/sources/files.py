@@ -24,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full URI as PyArrow spells it."""
+    return qualified(spark, path).replace("s3a://", "s3://", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)

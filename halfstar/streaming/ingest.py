@@ -49,7 +49,7 @@ class ArchiveIngestion(StreamJob):
             blanks = empty_zip_files(self.spark, self.landing).join(earlier, "archive_id", "left_anti")
             rows = rows.unionByName(store(blanks))
         refused = store(_latecomers(rows, earlier))
-        unpacked = UnpackedArchives(rows.join(refused, ["archive_id", "file_name"], "left_anti"))
+        unpacked = UnpackedArchives.of_table(rows.join(refused, ["archive_id", "file_name"], "left_anti"))
         clashes = refused.select("archive_id", F.concat(F.lit("id already taken: "), "file_name").alias("reason"))
         concurrently(
             self.spark,

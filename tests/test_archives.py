@@ -63,7 +63,7 @@ def test_damaged_archives_give_no_rows_and_are_quarantined(spark, tmp_path):
 
 
 def test_the_ledger_accounts_for_every_archive(spark):
-    assert rows_of(UnpackedArchives(as_table(spark, DELIVERIES)).ledger()) == [
+    assert rows_of(UnpackedArchives.of_table(as_table(spark, DELIVERIES)).ledger()) == [
         (1, "ok", 2, 2, 2),
         (2, "incomplete", 0, 0, 1),
         *((archive_id, "unreadable", 0, 0, 0) for archive_id in (3, 4, 5, 6)),
@@ -90,7 +90,7 @@ def test_date_named_files_come_in_order_and_clashing_names_are_refused(spark, tm
 
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
     texts = [f"{i}::é{i}::4::{i}" for i in range(300_000)]
-    lines = UnpackedArchives(as_table(spark, {1: zipped([("ratings.dat", "\r\n".join(texts))])})).lines(RATINGS_MEMBER)
+    lines = UnpackedArchives.of_table(as_table(spark, {1: zipped([("ratings.dat", "\r\n".join(texts))])})).lines(RATINGS_MEMBER)
     in_order = lines.toArrow().sort_by("line_no")
     assert in_order["line"].to_pylist() == texts
     assert in_order["line_no"].to_pylist() == list(range(1, len(texts) + 1))
@@ -108,7 +108,7 @@ def test_ingestion_equals_parsing_the_unzipped_lines(spark, small_data, unzipped
 
 
 def test_the_streamed_ledger_equals_that_of_one_batch(spark, medium_data):
-    at_once = UnpackedArchives(read_table(spark, medium_data, "rating_archives")).ledger()
+    at_once = UnpackedArchives.of_table(read_table(spark, medium_data, "rating_archives")).ledger()
     assert_same_rows(streams.stream_ingest_archives(spark, medium_data), at_once)
 
 
