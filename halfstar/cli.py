@@ -57,6 +57,9 @@ COMMANDS: dict[str, Callable] = {
     "stream-errors": streams.monitor_errors,
     "stream-outcomes": streams.match_outcomes,
     "stream-retrain": streams.retrain,
+    "stream-silences": streams.watch_for_silence,
+    "stream-deliveries": streams.follow_deliveries,
+    "stream-versions": streams.serve_versions,
     "query": run_query,
 }
 
@@ -78,6 +81,7 @@ _SPECIAL_ARGUMENTS = {
     "grid": {"type": _grid, "metavar": "HIGHEST,STEP"},
     "mode": {"type": GenreMode, "choices": list(GenreMode)},
     "once": {"action": "store_true", "help": "stop when all input that has arrived is processed"},
+    "feed_ended": {"action": "store_true", "help": "like --once, and answer the requests that wait for the feed too"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries below"},
 }
 _NOT_ARGUMENTS = ("spark", "read")

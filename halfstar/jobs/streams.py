@@ -6,15 +6,18 @@ Started again on the same output folder, it goes on where it was.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.dates import DAY
+from halfstar.functions.dates import DAY, WEEK
 from halfstar.model.biases import Penalties
 from halfstar.sources.archives import stream_zip_files
-from halfstar.sources.tables import FEED, REQUESTS, read_table
+from halfstar.sources.tables import FEED, FEED_DELIVERIES, REQUEST_DELIVERIES, REQUESTS, read_table
 from halfstar.streaming.activity import PUBLISH_SECONDS, SESSION_GAP, LiveMovieBiases, RatingSessions, TrendingMovies
+from halfstar.streaming.deliveries import DeliveredRatings
 from halfstar.streaming.inbox import Inbox, running
 from halfstar.streaming.ingest import ArchiveIngestion, CurrentRatings
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.serving import DailyErrors, RequestOutcomes, RequestScoring, Retraining
+from halfstar.streaming.silence import SilentUsers
+from halfstar.streaming.versions import FEED_START, VersionedScoring
 
 _SECONDS_BETWEEN_CHECKS = 5
 
@@ -90,3 +93,38 @@ def retrain(
     job = Retraining(spark, output, model_folder, read_table(spark, data_dir, "movies"), penalties, refit_seconds)
     job.begin_with(read_table(spark, data_dir, "ratings"))
     return _run(job, Inbox(spark, feed, FEED).stream(), once=once)
+
+
+def watch_for_silence(
+    spark: SparkSession, deliveries: str, output: str, gap: int = WEEK, once: bool = False
+) -> DataFrame:
+    """Store each time that a user rates nothing for more than ``gap`` seconds, and when they come back."""
+    return _run(SilentUsers(spark, output, gap), Inbox(spark, deliveries, FEED_DELIVERIES).stream(), once=once)
+
+
+def follow_deliveries(spark: SparkSession, deliveries: str, output: str, once: bool = False) -> DataFrame:
+    """Keep the current ratings up to date from deliveries whose copies may differ from their originals."""
+    return _run(DeliveredRatings(spark, output), Inbox(spark, deliveries, FEED_DELIVERIES).stream(), once=once)
+
+
+def serve_versions(
+    spark: SparkSession,
+    data_dir: str,
+    requests: str,
+    deliveries: str,
+    output: str,
+    start_ts: int = FEED_START,
+    period: int = WEEK,
+    penalties: Penalties = Penalties(),
+    once: bool = False,
+    feed_ended: bool = False,
+) -> DataFrame:
+    """Refit once per period, from a data folder's ratings on, and answer each request with its period's version.
+
+    Requests wait until the feed has reached their period, unless it is declared to have ended.
+    """
+    history, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
+    job = VersionedScoring(spark, output, history, movies, start_ts, period, penalties)
+    inboxes = Inbox(spark, requests, REQUEST_DELIVERIES), Inbox(spark, deliveries, FEED_DELIVERIES)
+    answers = _run(job, *(inbox.stream() for inbox in inboxes), once=once or feed_ended)
+    return job.finish() if feed_ended else answers

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.dataset import Dataset
-from halfstar.sources.replay import batch_ends, in_batches
+from halfstar.sources.replay import batch_ends, in_batches, in_order_of_delivery
 from halfstar.sources.scratch import new_folder
 from halfstar.sources.tables import read_table
 from halfstar.streaming import activity, ingest, serving
+from halfstar.streaming.deliveries import DeliveredRatings
 from halfstar.streaming.inbox import replay
+from halfstar.streaming.silence import SilentUsers
+from halfstar.streaming.versions import VersionedScoring
 
 
 def _feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -31,9 +34,9 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mean rating and the movie effects current as ratings arrive."""
-    job = activity.LiveMovieBiases(spark, new_folder(spark))
+    job = activity.LiveMovieBiases(spark, new_folder(spark), publish_seconds=0)
     replay(job, _feed(spark, data_dir))
-    return job.publish()
+    return job.biases.read()
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +79,23 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
         in_batches(requests, "ts", periods),
         in_batches(feed, "received_ts", periods),
     )
+
+
+def stream_silent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the users who rate nothing for over a week while the feed runs, and when they come back."""
+    deliveries = read_table(spark, data_dir, "feed_deliveries")
+    return replay(SilentUsers(spark, new_folder(spark)), *in_order_of_delivery(deliveries))
+
+
+def stream_current_ratings_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current ratings right while events are delivered again in later batches, and count those copies."""
+    deliveries = read_table(spark, data_dir, "feed_deliveries")
+    return replay(DeliveredRatings(spark, new_folder(spark)), *in_order_of_delivery(deliveries))
+
+
+def stream_retrain_and_serve_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the model weekly as ratings arrive, and answer each request with the version of its week."""
+    data = Dataset(spark, data_dir)
+    job = VersionedScoring(spark, new_folder(spark), data.log, data.movies)
+    replay(job, *in_order_of_delivery(data.table("request_deliveries"), data.table("feed_deliveries")))
+    return job.finish()

@@ -1,6 +1,6 @@
 """What the streaming jobs end up with, in DuckDB SQL over their whole input at once."""
 
-from halfstar.plans.common_sql import ANSWERS, MODEL, ON_SCALE, RMSE, VALID, day, described, predicted
+from halfstar.plans.common_sql import ANSWERS, COUNTED_EVENTS, MODEL, ON_SCALE, RMSE, VALID, day, described, predicted
 from halfstar.plans.evaluation_sql import HALF_STARS
 
 _EVENTS = f"(SELECT DISTINCT * FROM rating_feed WHERE {ON_SCALE})"
@@ -54,3 +54,58 @@ SELECT request_id, event_id, rating, e.ts - r.ts AS wait_seconds
 FROM score_requests AS r LEFT JOIN {_EVENTS} AS e
 ON r.user_id = e.user_id AND r.movie_id = e.movie_id AND e.ts::HUGEINT - r.ts BETWEEN 0 AND 86400
 """
+
+STREAM_SILENT_USERS = f"""
+SELECT user_id, delivered_ts AS last_active_ts, (sum(count(*)) OVER in_order)::BIGINT AS n_events,
+       lead(delivered_ts) OVER in_order AS returned_ts
+FROM {COUNTED_EVENTS} GROUP BY user_id, delivered_ts WINDOW in_order AS (PARTITION BY user_id ORDER BY delivered_ts)
+QUALIFY coalesce(returned_ts, (SELECT max(delivered_ts) FROM feed_deliveries))::HUGEINT - last_active_ts > 604800
+"""
+
+STREAM_CURRENT_RATINGS_REPLAY = f"""
+SELECT user_id, movie_id, rating, ts, event_id, delivered_ts,
+       count(*) OVER pair AS n_events, (sum(copies) OVER pair)::BIGINT AS n_copies
+FROM {COUNTED_EVENTS} WINDOW pair AS (PARTITION BY user_id, movie_id)
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC, event_id) = 1
+"""
+
+_PERIOD = "(greatest(delivered_ts, 1609459200) - 1609459200) // 604800"
+
+# All versions are fitted side by side, each on its own copy of the rows that it may know.
+STREAM_RETRAIN_AND_SERVE_VERSIONS = f"""
+WITH asked AS MATERIALIZED {described(f"(SELECT *, {_PERIOD} AS version FROM request_deliveries)")},
+log AS (
+    SELECT user_id, movie_id, rating, ts, -1 AS period FROM ratings
+    UNION ALL SELECT user_id, movie_id, rating, ts, {_PERIOD} FROM feed_deliveries),
+clean AS (
+    FROM log JOIN (SELECT DISTINCT version FROM asked) ON period < version WHERE {VALID}
+    QUALIFY row_number() OVER (PARTITION BY version, user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1),
+with_mean AS (SELECT *, avg(rating) OVER (PARTITION BY version) AS mu FROM {described("clean")}),
+with_movie AS (
+    SELECT *, sum(rating - mu) OVER w / (count(*) OVER w + 2.5) AS movie_bias
+    FROM with_mean WINDOW w AS (PARTITION BY version, movie_id)),
+train AS MATERIALIZED (
+    SELECT *, sum(rating - mu - movie_bias) OVER w / (count(*) OVER w + 4.5) AS user_bias,
+           rating - mu - movie_bias - user_bias AS residual
+    FROM with_movie WINDOW w AS (PARTITION BY version, user_id)),
+tastes AS MATERIALIZED (
+    SELECT *, sum(residual) OVER w / (count(*) OVER w + 15) AS genre_bias
+    FROM (SELECT version, user_id, movie_id, age, residual, unnest(genre_list) AS genre FROM train)
+    WINDOW w AS (PARTITION BY version, user_id, genre)),
+ages AS (
+    SELECT version, age, sum(remainder) / (count(*) + 20) AS recency_bias
+    FROM (SELECT version, user_id, movie_id, age, avg(residual - genre_bias) AS remainder FROM tastes GROUP BY ALL)
+    GROUP BY ALL),
+genre_terms AS (
+    SELECT request_id, avg(genre_bias) AS genre_term FROM (SELECT *, unnest(genre_list) AS genre FROM asked) AS r
+    JOIN (SELECT DISTINCT version, user_id, genre, genre_bias FROM tastes) AS t
+    ON r.version = t.version AND r.user_id = t.user_id AND r.genre IS NOT DISTINCT FROM t.genre GROUP BY ALL)
+SELECT request_id, r.version, coalesce(n, 0) AS train_rows,
+       mu + coalesce(movie_bias, 0) + coalesce(user_bias, 0) + coalesce(genre_term, 0) + coalesce(recency_bias, 0)
+       AS pred
+FROM asked AS r LEFT JOIN (SELECT version, mu, count(*) AS n FROM train GROUP BY ALL) USING (version)
+LEFT JOIN (SELECT DISTINCT version, movie_id, movie_bias FROM train) USING (version, movie_id)
+LEFT JOIN (SELECT DISTINCT version, user_id, user_bias FROM train) USING (version, user_id)
+LEFT JOIN genre_terms USING (request_id)
+LEFT JOIN ages AS a ON r.version = a.version AND r.age IS NOT DISTINCT FROM a.age
+"""

@@ -77,9 +77,13 @@ class UpsertTable:
         self.bases = NumberedFolders(spark, path, "base")
         self.batches = NumberedFolders(spark, path, "batch")
 
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was merged in, if there was one."""
+        return max(self.bases.numbers() + self.batches.numbers(), default=None)
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Merge the next batch in. One that was applied before is skipped, and a gap in the numbers is an error."""
-        last = max(self.bases.numbers() + self.batches.numbers(), default=None)
+        last = self.last_batch()
         if last is None:
             self.bases.write(batch, self.merge(rows))
             return

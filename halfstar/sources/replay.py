@@ -12,7 +12,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.runtime import ship_with_tasks, tasks_for
+from halfstar.runtime import estimated_bytes, micro_batch_bytes, ship_with_tasks, tasks_for
 from halfstar.sources import files, scratch
 from halfstar.sources.archives import archive_file_name
 from halfstar.sources.delimited import write_numbered_lines
@@ -27,7 +27,7 @@ def as_zip_files(archives: DataFrame) -> str:
     spark = archives.sparkSession
     folder = scratch.new_folder(spark)
     files.make_folder(spark, folder)
-    uri = files.qualified(spark, folder).replace("s3a://", "s3://", 1)
+    uri = files.arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -72,3 +72,11 @@ def in_batches(table: DataFrame, by: str, ends: Sequence[int] | None = None) ->
     value = F.col(by)
     between = [table.where((value > low) & (value <= high)) for low, high in pairwise(ends)]
     return [table.where(value.isNull() | (value <= ends[0])), *between, table.where(value > ends[-1])]
+
+
+def in_order_of_delivery(*tables: DataFrame) -> list[list[DataFrame]]:
+    """Each table in batches that end at the same ``delivered_ts``, and of which none far exceeds a micro-batch."""
+    largest = max(tables, key=estimated_bytes)
+    batches = max(BATCHES, estimated_bytes(largest) // micro_batch_bytes(largest.sparkSession))
+    ends = batch_ends(largest, "delivered_ts", batches)
+    return [in_batches(table, "delivered_ts", ends) for table in tables]

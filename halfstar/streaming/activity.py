@@ -1,6 +1,7 @@
 """What the live feed says about movies and users: current effects, trends and sittings."""
 
 import math
+import threading
 import time
 from functools import partial
 
@@ -35,7 +36,8 @@ class LiveMovieBiases(StreamJob):
     """Keeps the mean rating and the movie effects current. Every event counts, re-ratings too.
 
     A micro-batch only adds to the sums of its own movies, from which ``result`` is always current.
-    A new mean changes every bias, so the plain table ``biases`` is rewritten once per ``publish_seconds``.
+    A new mean changes every bias, so the plain table ``biases`` is rewritten once per ``publish_seconds``
+    at most. Changes that come sooner are published by a timer, so they appear even if the feed goes quiet.
     """
 
     def __init__(
@@ -54,20 +56,39 @@ class LiveMovieBiases(StreamJob):
             spark, self.path("biases"), "movie_id bigint, n bigint, mu double, movie_bias double"
         )
         self._published_at = -math.inf
+        self._timer: threading.Timer | None = None
+        self._tables_lock = threading.RLock()
+
+    def start(self, feed: DataFrame, until_caught_up: bool = False) -> list[StreamingQuery]:
+        # An earlier run may have stopped while changes were waiting for their timer.
+        self.publish()
+        return super().start(feed, until_caught_up=until_caught_up)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return once_per_event(valid_ratings(feed, ["movie_id"]).select("event_id", "movie_id", "rating"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.sums.upsert(batch, sum_by_movie(rows))
-        if time.monotonic() - self._published_at >= self.publish_seconds:
-            self.publish()
+        with self._tables_lock:
+            self.sums.upsert(batch, sum_by_movie(rows))
+            wait = self._published_at + self.publish_seconds - time.monotonic()
+            if wait <= 0:
+                self.publish()
+            elif self._timer is None:
+                self._timer = threading.Timer(wait, self.publish)
+                self._timer.daemon = True
+                self._timer.start()
 
     def publish(self) -> DataFrame:
-        """Write the current biases as the next version of their table, and return it."""
-        self.biases.replace(self.biases.versions.next_number(), self.result())
-        self._published_at = time.monotonic()
-        return self.biases.read()
+        """Bring the table of biases up to date, and return it. A version has the number of its last micro-batch."""
+        with self._tables_lock:
+            if self._timer is not None:
+                self._timer.cancel()
+                self._timer = None
+            batch = self.sums.last_batch()
+            if batch is not None and not self.biases.versions.has(batch):
+                self.biases.replace(batch, self.result())
+                self._published_at = time.monotonic()
+            return self.biases.read()
 
     def result(self) -> DataFrame:
         sums, bias = self.sums.read(), movie_effect(F.col("mu"), self.penalty).alias("movie_bias")

@@ -8,6 +8,7 @@ import contextlib
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.sources import files, scratch
+from halfstar.sources.outputs import OutputFolder
 
-# Used unless the session says otherwise. Jobs that accept events however late keep every event id,
-# so state belongs on disk. No job emits rows when a watermark moves, so empty batches are of no use.
-_STREAM_DEFAULTS = {
+ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    )
+}
+
+# Used unless the session says otherwise. Jobs that accept events however late keep every event id,
+# so state belongs on disk. Empty batches are of use only to jobs with timers.
+_STREAM_DEFAULTS = ROCKSDB | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -63,6 +68,10 @@ def once_per_event(feed: DataFrame) -> DataFrame:
 class StreamJob(ABC):
     """A streaming transformation, what is done with each of its micro-batches, and the result so far."""
 
+    output_mode: ClassVar[str] = "append"
+    # Settings without which the job would not work, whatever the session says.
+    required_settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -87,7 +96,7 @@ class StreamJob(ABC):
             with scratch.scope(self.spark):
                 self.apply(scratch.store(rows, self.spark), batch)
 
-        writer = self.transform(*streams).writeStream.foreachBatch(apply)
+        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(apply)
         return [self.launch(writer, "_checkpoint", until_caught_up)]
 
     def launch(self, writer: DataStreamWriter, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
@@ -95,9 +104,13 @@ class StreamJob(ABC):
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
         settings = {name: self.spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
-        with starting_with(self.spark, settings):
+        with starting_with(self.spark, {**settings, **self.required_settings}):
             return writer.option("checkpointLocation", self.path(checkpoint)).start()
 
+    def insist_on(self, **settings: Any) -> None:
+        """Note the settings that the job's state depends on, and refuse a folder that was begun with others."""
+        OutputFolder(self.spark, self.output, **settings)
+
     def path(self, name: str) -> str:
         """Where the job keeps one of its tables."""
         return files.join(self.output, name)

@@ -24,6 +24,8 @@ DEMANDING = """
     rating_graph_components recommend_unseen_movies neighbour_predictions merge_rating_feed merge_movie_updates
     refresh_movie_bias stream_current_ratings stream_trending_movies stream_rating_sessions stream_daily_rmse
     stream_request_outcomes point_in_time_biases evaluate_recommendations holdout_genre_matrix ingest_plain_files
+    stream_silent_users stream_current_ratings_replay stream_retrain_and_serve_versions ratings_known_at_request
+    next_rating_after_request catalogue_at_request
 """.split()
 
 # These take a decision or compute a figure outside Spark, which must cope with having no rows.
@@ -31,7 +33,8 @@ DECIDING = """
     audit_ratings stratified_split train_and_save_model rmse_by_stage tune_all tune_refit_validate
     tune_movie_user_jointly cross_validate_movie_penalty yearly_backtest rating_summary age_rating_correlation
     genre_profile rating_graph_components recommend_unseen_movies similar_movies prepare_snapshot stream_movie_bias
-    retrain_and_promote holdout_genre_matrix evaluate_recommendations
+    retrain_and_promote holdout_genre_matrix evaluate_recommendations stream_silent_users
+    stream_retrain_and_serve_versions ratings_known_at_request
 """.split()
 
 CASES = [

@@ -1,5 +1,6 @@
 """Streaming jobs across stops, late events and repeats."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from halfstar.plans.streams import stream_retrain_and_serve
 from halfstar.sources.archives import stream_zip_files
 from halfstar.sources.tables import FEED, MOVIES, RATINGS, REQUESTS, read_table, small_table
 from halfstar.streaming import activity, ingest, serving
-from halfstar.streaming.inbox import Inbox, deliver, running
+from halfstar.streaming.inbox import Inbox, catch_up, deliver, running
 from halfstar.streaming.job import thin_out_copies
 from tests.awkward import DAY, FEED_START
 from tests.support import largest_task_share, rows_of, zipped
@@ -90,6 +91,18 @@ def test_a_new_mean_moves_the_bias_of_a_movie_without_new_events(spark, feed, ou
     assert run(activity.LiveMovieBiases(spark, output, penalty=1), feed) == [(1, 1, 3.0, 1.0), (2, 1, 3.0, -1.0)]
 
 
+def test_stored_biases_become_current_while_the_feed_is_quiet(spark, feed, output):
+    job = activity.LiveMovieBiases(spark, output, penalty=1, publish_seconds=6)
+    with running(job.start(feed.stream())) as queries:
+        for event in ((1, 1, 1, 5.0, 0, 0), (2, 1, 2, 1.0, 0, 0)):
+            send(feed, event)
+            catch_up(queries)
+        deadline = time.monotonic() + 60
+        while job.biases.versions.latest() != 1 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert rows_of(job.biases.read()) == [(1, 1, 3.0, 1.0), (2, 1, 3.0, -1.0)]
+
+
 def test_timely_events_count_even_if_their_file_is_late_and_late_ones_go_aside(spark, feed, output):
     now, job = FEED_START, activity.TrendingMovies(spark, output)
     early = (1, 1, 1, 4.0, now + DAY, now)
