@@ -61,7 +61,7 @@ _CLASS_OF_BYTE = bytes(
 )
 
 _CHUNK_BYTES = 2**20
-_FINDINGS = "findings array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
+_FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 _CANDIDATES = "doc_id bigint, rule string, before string, candidate string, after string"
 
 
@@ -138,6 +138,37 @@ def list_candidates(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_for_review, _CANDIDATES)
 
 
+class _BatchScanner:
+    """The part of a scanner that works on Arrow batches inside a task."""
+
+    def __init__(self, model: SecretModel, threshold: float):
+        self._model, self._threshold = model, threshold
+
+    def _judge(self, found: Candidates) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates to report, and their logits."""
+        logits = score(self._model.weights, found.data, found.places)
+        reported = np.flatnonzero((found.kinds < len(RULES)) | (logits >= self._threshold))
+        return reported, logits[reported]
+
+    def findings(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        found = Candidates(docs["text"])
+        (reported, logits), (starts, ends) = self._judge(found), found.code_point_spans()
+        findings = as_structs(
+            kind=pa.array(KINDS).take(found.kinds[reported]),
+            start=starts[reported],
+            end=ends[reported],
+            probability=self._model.calibration.probability(logits),
+        )
+        offsets = np.searchsorted(found.rows[reported], np.arange(len(docs) + 1))
+        return pa.record_batch({"doc_id": docs["doc_id"], "findings": as_lists(findings, offsets)})
+
+    def masked(self, texts: pa.Array) -> pa.Array:
+        found = Candidates(texts)
+        (reported, _), (_, starts, ends, _), data = self._judge(found), found.places, found.data.copy()
+        data[ranges(starts[reported], (ends - starts)[reported])] = ord("*")
+        return as_binary(data, found.bounds).cast(pa.binary())
+
+
 class SecretScanner:
     """Scans with the rules and a model, at the threshold that catches the share ``recall`` of labelled secrets.
 
@@ -156,44 +187,20 @@ class SecretScanner:
         ``KINDS``. The matches of one rule do not overlap, but those of different rules may.
         """
         texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-        return texts.mapInArrow(
-            lambda batches: map(self._findings, text_chunks(batches, _CHUNK_BYTES)), f"doc_id bigint, {_FINDINGS}"
-        )
+        scanner = _BatchScanner(self.model, self.threshold)
+        return texts.mapInArrow(lambda batches: map(scanner.findings, text_chunks(batches, _CHUNK_BYTES)), _FINDINGS)
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The documents with a ``*`` for each character of a secret, so that lengths and places stay as they are."""
+        scanner = _BatchScanner(self.model, self.threshold)
 
         @F.arrow_udf("binary")
         def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield from (self._masked(texts[rows]) for rows in text_cuts(texts, _CHUNK_BYTES))
+                yield from (scanner.masked(texts[rows]) for rows in text_cuts(texts, _CHUNK_BYTES))
 
         return docs.withColumn("text", F.when(F.isnotnull("text"), masked(text_bytes()).cast("string")))
 
-    def _judge(self, found: Candidates) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates to report, and their logits."""
-        logits = score(self.model.weights, found.data, found.places)
-        reported = np.flatnonzero((found.kinds < len(RULES)) | (logits >= self.threshold))
-        return reported, logits[reported]
-
-    def _findings(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        found = Candidates(docs["text"])
-        (reported, logits), (starts, ends) = self._judge(found), found.code_point_spans()
-        findings = as_structs(
-            kind=pa.array(KINDS).take(found.kinds[reported]),
-            start=starts[reported],
-            end=ends[reported],
-            probability=self.model.calibration.probability(logits),
-        )
-        offsets = np.searchsorted(found.rows[reported], np.arange(len(docs) + 1))
-        return pa.record_batch({"doc_id": docs["doc_id"], "findings": as_lists(findings, offsets)})
-
-    def _masked(self, texts: pa.Array) -> pa.Array:
-        found = Candidates(texts)
-        (reported, _), (_, starts, ends, _), data = self._judge(found), found.places, found.data.copy()
-        data[ranges(starts[reported], (ends - starts)[reported])] = ord("*")
-        return as_binary(data, found.bounds).cast(pa.binary())
-
 
 def summarise(scanned: DataFrame) -> DataFrame:
     """Per scanned row: the number of each rule's matches, a digest of their places, and all ``spans`` as text.
