@@ -117,6 +117,17 @@ def test_taste_neighbours_have_true_cosines_and_are_mostly_the_best(spark, mediu
     assert (found.similarity >= np.sort(cosines)[user, -10] - 1e-6).mean() >= 0.85
 
 
+def test_recall_holds_where_it_takes_more_cells_than_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(similar_users, "BROADCAST_PIVOTS", 8)
+    tastes = np.random.default_rng(0).normal(size=(1200, 18))
+    tastes /= np.linalg.norm(tastes, axis=1, keepdims=True)
+    rows = [(user, 20, list(map(str, range(18))), taste.tolist()) for user, taste in enumerate(tastes)]
+    users = small_table(spark, rows, "user_id bigint, user_n int, rated_genres array<string>, genre_biases array<double>")
+    found = taste_neighbours(users, users_per_cell=16).toPandas()
+    tenth_best = np.sort(tastes @ tastes.T)[:, -11]
+    assert (found.similarity >= tenth_best[found.user_id] - 1e-6).mean() >= 0.9
+
+
 def test_a_crowd_with_one_taste_finds_itself_and_a_lone_user_finds_nobody(spark):
     crowd = users_with(spark, [(1.0, 1.0)] * 300 + [(1.0, -i) for i in range(30)] + [(0.0, 0.0)])
     found = taste_neighbours(crowd, users_per_cell=2).toPandas()
