@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.operators.features import movie_features
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, stack
 from halfstar.sources.scratch import store
 
 # A HyperLogLog sketch with 2**15 registers takes 16 kB and has a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+# A theta sketch keeps the users who hash lowest: 2**14 to 2**15 of them, in at most 256 kB. It is exact until it
+# is full. After that, an overlap has a standard error of at most 0.8% of the geometric mean of the two audiences.
+_THETA_BITS = 14
+_SKETCHES_PER_TILE_SIDE = 32
+
 
 def raters_by_genre_and_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and year: the exact ``n_ratings`` and an estimate of the distinct ``raters``.
@@ -24,6 +29,35 @@ def raters_by_genre_and_year(ratings: DataFrame, movies: DataFrame) -> DataFrame
     return rows.groupBy("genre", "rating_year").agg(F.count("*").alias("n_ratings"), raters.alias("raters"))
 
 
+def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per ``genre``, a ``sketch`` of the users who rated any of its movies. Rows without user or genre do not count."""
+    genres = movie_features(movies).drop("release_year")
+    rows = lookup(ratings.select("user_id", "movie_id").dropna(), genres, "movie_id", "inner")
+    sketch = F.theta_sketch_agg("user_id", _THETA_BITS).alias("sketch")
+    return rows.select("user_id", F.explode("genres").alias("genre")).groupBy("genre").agg(sketch)
+
+
+def unite_audiences(*sketches: DataFrame) -> DataFrame:
+    """The sketches of several logs together, so that stored ones can take in new ratings without the old."""
+    return stack(*sketches).groupBy("genre").agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
+
+
+def audience_overlap(sketches: DataFrame) -> DataFrame:
+    """For every two genres, the first sorting lower: estimates of ``users_a``, ``users_b`` and ``users_both``.
+
+    Sketches meet in tiles of a bounded size, however many genres there are. No user is ever paired with anything.
+    """
+    sized = store(sketches.select("genre", "sketch", F.theta_sketch_estimate("sketch").alias("users")))
+    strips = sized.count() // _SKETCHES_PER_TILE_SIDE + 1
+    own, every = F.pmod(F.hash("genre"), F.lit(strips)), F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
+    left = sized.select("*", own, every).toDF("genre_a", "sketch_a", "users_a", "row", "column")
+    right = sized.select("*", own, every).toDF("genre_b", "sketch_b", "users_b", "column", "row")
+    # Spark's size estimate does not see the copies, so it must not choose a broadcast.
+    pairs = left.join(right.hint("merge"), ["row", "column"]).where(F.col("genre_a") < F.col("genre_b"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), "users_a", "users_b")
+    return pairs.select("genre_a", "genre_b", "users_a", "users_b", both.alias("users_both"))
+
+
 def most_rated(log: DataFrame, one_in: int = 1000) -> DataFrame:
     """The movies with more than one in ``one_in`` of the ``n_total`` rows that name a movie.
 

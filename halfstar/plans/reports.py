@@ -130,6 +130,12 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.raters_by_genre_and_year(valid_ratings(data.log, ["user_id"]), data.movies)
 
 
+def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for every two genres how many users rate both."""
+    data = Dataset(spark, data_dir)
+    return audience.audience_overlap(audience.audience_sketches(data.counted, data.movies))
+
+
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each hold more than a thousandth of all rows of the log."""
     return audience.most_rated(Dataset(spark, data_dir).log)

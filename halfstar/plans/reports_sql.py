@@ -1,7 +1,7 @@
 """The results of the report queries, in DuckDB SQL."""
 
 from halfstar.operators.reshape import column_names
-from halfstar.plans.common_sql import COUNTED, MODEL, VALID, by_genre, clean, draw
+from halfstar.plans.common_sql import COUNTED, MODEL, ON_SCALE, VALID, by_genre, clean, draw
 from halfstar.plans.evaluation_sql import HALF_STAR_PREDICTIONS
 from halfstar.plans.reports import USUAL_GENRES
 from halfstar.plans.tuning_sql import TUNE_ALL
@@ -176,3 +176,15 @@ SELECT user_id, movie_id, genre, rating, genre_bias,
        (SELECT count(*) FROM (SELECT DISTINCT genre FROM {by_genre("holdout")}))::INT AS n_columns
 FROM holdout LEFT JOIN cells USING (user_id, movie_id)
 """
+
+EXACT_AUDIENCE_OVERLAP = f"""
+WITH members AS MATERIALIZED (
+    SELECT DISTINCT user_id, unnest(string_split(genres, '|')) AS genre
+    FROM ratings JOIN movies USING (movie_id) WHERE user_id IS NOT NULL AND {ON_SCALE}),
+audiences AS MATERIALIZED (SELECT genre, count(*) AS users FROM members GROUP BY genre),
+shared AS (
+    SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n
+    FROM members AS a JOIN members AS b USING (user_id) GROUP BY ALL)
+SELECT a.genre AS genre_a, b.genre AS genre_b, a.users AS users_a, b.users AS users_b, coalesce(n, 0) AS users_both
+FROM audiences AS a JOIN audiences AS b ON a.genre < b.genre LEFT JOIN shared ON (a.genre, b.genre) = (genre_a, genre_b)
+"""
