@@ -40,6 +40,11 @@ def tune_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.tune_penalties(spark, data_dir, new_folder(spark))
 
 
+def estimate_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive all four penalties from the variances in the training ratings, with no grid or test set."""
+    return modelling.estimate_penalties(spark, data_dir, new_folder(spark))
+
+
 def tune_movie_user_jointly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE for every pair of movie and user penalties, to see what picking in turn misses."""
     data = Dataset(spark, data_dir)

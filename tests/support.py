@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.plans.common_sql import clean, described
 from halfstar.sources.tables import SCHEMAS
 
 
@@ -60,6 +62,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def training_rows(data_dir: str) -> pd.DataFrame:
+    """The clean ratings with their ``genre_list`` and ``age``, by DuckDB."""
+    return connect(data_dir).sql(f"FROM {described(clean('ratings'))}").to_arrow_table().to_pandas()
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return sorted(map(tuple, table.collect()), key=lambda row: [(value is not None, value) for value in row])
