@@ -6,7 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import ingest, merges, modelling, promotion, report, snapshot, streams
+from halfstar.jobs import (
+    bucketed,
+    ingest,
+    intervals,
+    list_changes,
+    merges,
+    modelling,
+    promotion,
+    report,
+    snapshot,
+    streams,
+)
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.tuning import penalty_grid
 from halfstar.plans import recommendations, reports
@@ -30,19 +41,26 @@ COMMANDS: dict[str, Callable] = {
     "ingest-archives": ingest.load_archives,
     "clean": ingest.clean_rating_log,
     "snapshot": snapshot.prepare_snapshot,
+    "bucket-snapshot": bucketed.bucket_snapshot,
+    "score-snapshot": bucketed.score_snapshot,
     "validate-archives": modelling.validate_archives,
     "tune-archives": modelling.tune_on_archives,
     "tune": modelling.tune_penalties,
     "tune-refit": modelling.tune_and_refit,
     "retune": modelling.retune_penalties,
+    "estimate-penalties": modelling.estimate_penalties,
     "train": modelling.train_model,
+    "train-jointly": modelling.train_joint_model,
     "train-tuned": modelling.train_tuned_model,
     "promote": promotion.retrain_and_promote,
     "score": modelling.score_requests,
+    "calibrate": intervals.calibrate_intervals,
+    "score-intervals": intervals.score_with_intervals,
     "report": report.publish_report,
     "genre-profile": reports.genre_profile,
     "genre-matrix": reports.holdout_genre_matrix,
     "recommend": recommendations.recommend_unseen_movies,
+    "update-recommendations": list_changes.update_recommendations,
     "segment": recommendations.cluster_users_by_taste,
     "factorise": recommendations.latent_factor_predictions,
     "merge-ratings": merges.merge_ratings,

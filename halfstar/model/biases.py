@@ -6,6 +6,7 @@ A user's genre biases travel as an array in the user's row. Scoring is thus one
 one by user, and no rating is ever split up by genre and put together again.
 """
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from enum import StrEnum
 
@@ -121,17 +122,21 @@ class BiasModel:
         Adds the four terms (0 if unknown) and the unclamped ``pred``, and for context ``genres``,
         ``years_since_release``, ``movie_n`` and ``user_n`` (null if unknown).
         """
-        return self._add_up(rows, self.mode.scoring_term(F.col("recency_bias")))
+        return self.add_up(self._attach(rows), rows.columns)
 
     def predict_training(self, ratings: DataFrame) -> DataFrame:
         """Like ``predict``, with the genre term that the training rows were fitted with."""
-        return self._add_up(ratings, self.mode.training_term())
+        return self.add_up(self._attach(ratings), ratings.columns, as_fitted=True)
 
-    def _add_up(self, rows: DataFrame, genre_term: Column) -> DataFrame:
-        attached = attach_biases(rows, self.movies, self.users.drop("genre_counts"))
+    def _attach(self, rows: DataFrame) -> DataFrame:
+        return attach_biases(rows, self.movies, self.users.drop("genre_counts"))
+
+    def add_up(self, attached: DataFrame, columns: Sequence[str], as_fitted: bool = False) -> DataFrame:
+        """Finish the prediction of rows that have all that ``attach_biases`` adds, keeping their ``columns``."""
+        genre_term = self.mode.training_term() if as_fitted else self.mode.scoring_term(F.col("recency_bias"))
         aged = join_matching_nulls(attached, F.broadcast(self.ages), [AGE], "left")
         terms = aged.withColumn("user_genre_bias", genre_term).select(
-            *rows.columns, "genres", AGE, "movie_n", "user_n", *(or_zero(term).alias(term) for term in TERMS)
+            *columns, "genres", AGE, "movie_n", "user_n", *(or_zero(term).alias(term) for term in TERMS)
         )
         return terms.withColumn("pred", sum(map(F.col, TERMS), double(self.mu)))
 

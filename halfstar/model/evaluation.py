@@ -125,13 +125,14 @@ def error_quantiles(scored: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     return genres.select("genre", "n", *(F.col("quantiles")[i].alias(f"p{p}") for i, p in enumerate(percents)))
 
 
-def error_by_support(scored: DataFrame, mu: float | None, bands: Sequence[int] = SUPPORT_BANDS) -> DataFrame:
-    """The error, beside that of the plain mean, by how many training ratings the user and movie have."""
+def support_band(support: str, bands: Sequence[int] = SUPPORT_BANDS) -> Column:
+    """The greatest of 0 and the bands' floors that a count of training ratings reaches. Null counts as 0."""
+    return F.greatest(F.lit(0), *(F.when(F.col(support) >= floor, floor) for floor in bands))
 
-    def band(support: str) -> Column:
-        return F.greatest(F.lit(0), *(F.when(F.col(support) >= floor, floor) for floor in bands))
 
-    return scored.groupBy(band("user_n").alias("user_band"), band("movie_n").alias("movie_band")).agg(
+def error_by_support(scored: DataFrame, mu: float | None, bands: Sequence[int] = SUPPORT_BANDS) -> DataFrame:
+    """The error, beside that of the plain mean, by how many training ratings the user and movie have."""
+    return scored.groupBy(*(support_band(f"{kind}_n", bands).alias(f"{kind}_band") for kind in ("user", "movie"))).agg(
         F.count("*").alias("n"), rmse(error()).alias("rmse"), rmse(residual(mu)).alias("baseline_rmse")
     )
 

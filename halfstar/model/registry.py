@@ -1,5 +1,6 @@
 """Stored models. Each save is a new version that appears whole or not at all."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
@@ -61,3 +62,9 @@ class ModelRegistry:
         )
         penalties, mode = Penalties(**settings["penalties"]), GenreMode(settings["mode"])
         return BiasModel(settings["mu"], settings["n"], penalties, mode, movies, users, ages)
+
+    def load_or_fit(self, fit: Callable[[], BiasModel], version: int = 0) -> BiasModel:
+        """Open a version. ``fit`` is called, and its model stored, only if that version is not finished yet."""
+        if not self.versions.has(version):
+            self.save(fit(), version)
+        return self.load(version)

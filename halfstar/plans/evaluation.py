@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.jobs.bucketed import bucket_snapshot
+from halfstar.jobs.intervals import calibrate_intervals
 from halfstar.model import evaluation
 from halfstar.model.backtest import backtest_by_year
 from halfstar.operators.cleaning import current_ratings
 from halfstar.operators.joins import stack
 from halfstar.plans.dataset import Dataset
+from halfstar.sources.scratch import new_folder
 
 
 def rmse_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +82,13 @@ def learn_effect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every year, the error of the movie and user effects fitted on the years before it."""
     return backtest_by_year(current_ratings(Dataset(spark, data_dir).log))
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% interval around each hold-out prediction, calibrated on half of them by how much the user has rated."""
+    return calibrate_intervals(spark, data_dir, new_folder(spark))
+
+
+def user_errors_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's training and hold-out RMSE, scored, summed and joined inside the buckets of a stored snapshot."""
+    return bucket_snapshot(spark, data_dir, new_folder(spark)).user_errors()

@@ -91,3 +91,23 @@ FROM (SELECT rating_year AS test_year, user_id, movie_id, rating FROM train) JOI
 LEFT JOIN movie_biases USING (test_year, movie_id) LEFT JOIN user_biases USING (test_year, user_id)
 GROUP BY ALL
 """
+
+PREDICTION_INTERVALS = f"""
+WITH {SCORED},
+banded AS (
+    SELECT *, abs(rating - pred) AS miss, CASE WHEN {draw(1)}[1] < '8' THEN 'calibration' ELSE 'test' END AS side,
+           CASE WHEN user_n IS NULL THEN 0 ELSE least(10 ** (length(user_n::TEXT) - 1), 1000)::INT END AS user_band
+    FROM scored),
+widths AS (
+    SELECT user_band, list(miss ORDER BY miss)[(9 * (count(*) + 1) + 9) // 10] AS half_width
+    FROM banded WHERE side = 'calibration' GROUP BY user_band)
+SELECT user_id, movie_id, rating, pred, side, user_band, half_width, pred - half_width AS low,
+       pred + half_width AS high, miss <= half_width + 1e-9 AS covered
+FROM banded LEFT JOIN widths USING (user_band)
+"""
+
+USER_ERRORS_FROM_BUCKETS = f"""
+WITH {SCORED}
+FROM (SELECT user_id, count(*) AS train_n, {RMSE} AS train_rmse FROM {predicted("fit", "train")} GROUP BY user_id)
+JOIN (SELECT user_id, count(*) AS holdout_n, {RMSE} AS holdout_rmse FROM scored GROUP BY user_id) USING (user_id)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.jobs import modelling, promotion
+from halfstar.jobs import bucketed, modelling, promotion
 from halfstar.model import inspection
 from halfstar.model.backfit import backfit
 from halfstar.model.biases import GenreMode, Penalties, genre_bias_rows
@@ -65,6 +65,11 @@ def backfit_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfit(Dataset(spark, data_dir).plain_training)
 
 
+def fit_effects_jointly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit all four effects together to their common optimum, store the model, and list every estimate."""
+    return modelling.train_joint_model(spark, data_dir, new_folder(spark)).estimates()
+
+
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and genre biases for the users who first appear in the feed, without refitting."""
     data = Dataset(spark, data_dir)
@@ -89,6 +94,11 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).scored.select(*PREDICTION_COLUMNS)
 
 
+def predict_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ratings and user effects bucketed by user, and predict the hold-out without a shuffle by user."""
+    return bucketed.bucket_snapshot(spark, data_dir, new_folder(spark)).holdout_predictions()
+
+
 def predict_holdout_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the hold-out with the genre average that takes in neighbouring biases."""
     data = Dataset(spark, data_dir)

@@ -139,3 +139,5 @@ FROM (SELECT *, avg(rating) OVER ({_EARLIER}) AS mu, count(*) OVER movie AS movi
       FROM {clean("ratings")} WHERE ts IS NOT NULL WINDOW movie AS (PARTITION BY movie_id {_EARLIER}))
 WINDOW own AS (PARTITION BY user_id {_EARLIER})
 """
+
+PREDICT_FROM_BUCKETS = PREDICT_HOLDOUT

@@ -1,6 +1,7 @@
 """The results of the exact recommendation queries, in DuckDB SQL. Every candidate is scored."""
 
-from halfstar.plans.common_sql import MODEL, SIDES, by_genre, described, recency, with_biases
+from halfstar.plans.common_sql import MODEL, SIDES, by_genre, clean, described, fitted, recency, with_biases
+from halfstar.plans.ingestion_sql import MERGE_MOVIE_UPDATES
 
 TOP_MOVIES_PER_GENRE = f"""
 WITH {MODEL},
@@ -13,11 +14,13 @@ SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DE
 FROM listed QUALIFY place <= 10
 """
 
-RECOMMEND_UNSEEN_MOVIES = f"""
-WITH {MODEL},
+
+def _top_ten(ratings: str, movies: str) -> str:
+    return f"""
+WITH train AS MATERIALIZED {described(ratings, movies)}, {fitted("fit", "train")},
 offers AS MATERIALIZED (
     SELECT movie_id, genre_list, coalesce(movie_bias, 0) + coalesce(bias, 0) AS appeal
-    FROM {described("(SELECT movie_id, epoch(DATE '2021-01-01')::BIGINT AS ts FROM movies)")} AS o
+    FROM {described(f"(SELECT movie_id, epoch(DATE '2021-01-01')::BIGINT AS ts FROM {movies})", movies)} AS o
     LEFT JOIN fit_movies USING (movie_id)
     LEFT JOIN {recency("fit", "documented")} AS a ON o.age IS NOT DISTINCT FROM a.age),
 tastes AS (
@@ -32,6 +35,21 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9)
 FROM candidates QUALIFY place <= 10
 """
 
+
+RECOMMEND_UNSEEN_MOVIES = _top_ten(clean("ratings"), "movies")
+
+PUBLISH_RECOMMENDATION_CHANGES = f"""
+WITH rated AS MATERIALIZED {clean("(FROM ratings UNION ALL BY NAME FROM rating_feed)")},
+catalogue AS MATERIALIZED ({MERGE_MOVIE_UPDATES}),
+old_lists AS ({RECOMMEND_UNSEEN_MOVIES}),
+new_lists AS ({_top_ten("rated", "catalogue")})
+SELECT user_id, movie_id, o.place AS old_place, n.place AS new_place, n.pred,
+       CASE WHEN o.place = n.place THEN 'kept' WHEN o.place <> n.place THEN 'moved' WHEN o.place IS NULL THEN 'added'
+            WHEN movie_id NOT IN (SELECT movie_id FROM catalogue) THEN 'withdrawn'
+            WHEN rating IS NOT NULL THEN 'rated' ELSE 'outranked' END AS change
+FROM old_lists AS o FULL JOIN new_lists AS n USING (user_id, movie_id) LEFT JOIN rated USING (user_id, movie_id)
+"""
+
 EVALUATE_RECOMMENDATIONS = f"""
 WITH {SIDES},
 unseen AS MATERIALIZED (

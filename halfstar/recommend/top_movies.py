@@ -34,6 +34,9 @@ from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
 
+# The year in which recommended movies are taken to be watched.
+VIEWING_YEAR = 2021
+
 PAGE_SIZE = 4096
 
 # Appeal is a sum of three bounded terms, so there are fewer than a few thousand bands.

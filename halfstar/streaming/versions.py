@@ -97,9 +97,9 @@ class VersionedScoring(StreamJob):
         self.steps.append(step, stack(*rows))
 
     def _model(self, version: int) -> BiasModel:
-        if not self.models.versions.has(version):
+        def fit() -> BiasModel:
             earlier = self.feed.read().where(F.col("period") < version).drop("period")
-            with scope(self.spark):
-                training = TrainingSet.from_log(self.history.union(earlier), self.movies)
-                self.models.save(training.fit(self.penalties), version)
-        return self.models.load(version)
+            return TrainingSet.from_log(self.history.union(earlier), self.movies).fit(self.penalties)
+
+        with scope(self.spark):
+            return self.models.load_or_fit(fit, version)

@@ -25,7 +25,8 @@ DEMANDING = """
     refresh_movie_bias stream_current_ratings stream_trending_movies stream_rating_sessions stream_daily_rmse
     stream_request_outcomes point_in_time_biases evaluate_recommendations holdout_genre_matrix ingest_plain_files
     stream_silent_users stream_current_ratings_replay stream_retrain_and_serve_versions ratings_known_at_request
-    next_rating_after_request catalogue_at_request
+    next_rating_after_request catalogue_at_request prediction_intervals user_errors_from_buckets
+    publish_recommendation_changes
 """.split()
 
 # These take a decision or compute a figure outside Spark, which must cope with having no rows.
@@ -34,7 +35,7 @@ DECIDING = """
     tune_movie_user_jointly cross_validate_movie_penalty yearly_backtest rating_summary age_rating_correlation
     genre_profile rating_graph_components recommend_unseen_movies similar_movies prepare_snapshot stream_movie_bias
     retrain_and_promote holdout_genre_matrix evaluate_recommendations stream_silent_users
-    stream_retrain_and_serve_versions ratings_known_at_request
+    stream_retrain_and_serve_versions ratings_known_at_request prediction_intervals predict_from_buckets
 """.split()
 
 CASES = [
