@@ -15,7 +15,7 @@ from halfstar.llm.tables import BYTE_LEVEL_TOKENIZER, prefer_small_batches, read
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.toxicity import ToxicityTrainer
 from halfstar.llm.warc import read_records, write_archives
-from halfstar.llm.warc_members import normalise_archives
+from halfstar.llm.warc_members import normalise_archives, require_complete
 from halfstar.sources.scratch import new_folder, scope
 
 
@@ -33,11 +33,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages written as WARC files, normalised to one member per record, and read back through the index."""
-    seekable = new_folder(spark)
+    pages, seekable = read_corpus_table(spark, data_dir, "pages"), new_folder(spark)
     with scope(spark):
         monolithic = new_folder(spark)
-        write_archives(read_corpus_table(spark, data_dir, "pages"), monolithic)
-        normalise_archives(spark, monolithic, seekable)
+        write_archives(pages, monolithic)
+        require_complete(normalise_archives(spark, monolithic, seekable), pages.count())
     return read_records(spark, seekable).drop("archive", "offset", "length", "payload")
 
 

@@ -61,6 +61,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     Among pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is the response
     and the others revisit it. Rows that repeat that id, or have none, are responses too. Null html is
     an empty payload, a null url becomes ``about:blank``, and line ends in a url are percent-encoded.
+    Urls and payloads may be of any length. Other columns are not read, and no rows give no records.
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("doc_id"), "url", text_bytes("html").alias("text"))

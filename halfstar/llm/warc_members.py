@@ -5,7 +5,7 @@ a gzip member of its own, and lists the members' offsets in a sidecar of JSON li
 still a valid ``.warc.gz``, but now many tasks can read it, or fetch single records from it.
 
 Tasks stream the files through PyArrow, which must be able to reach their file system. Memory use
-does not depend on the size of a file, nor, while normalising, on that of a record.
+does not depend on the size of a file, nor, while normalising, on that of a record's block.
 """
 
 import gzip
@@ -38,7 +38,9 @@ _REPORT_FOLDER = "_report"
 
 _GZIP_FRAMING = 31
 _COPY_BYTES = 2**20
-_LONGEST_HEADER = 2**20
+# A header may be as long as any value in Spark. Its first line is short, so junk is refused before much is read.
+_LONGEST_HEADER = 2**31 - 1
+_LONGEST_VERSION = 2**10
 _RANGE_BYTES = 4 * 2**20
 _RECORD_END = b"\r\n\r\n"
 
@@ -50,7 +52,7 @@ def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def _next_header(stream: BinaryIO) -> list[bytes]:
     """The lines of the next record's header, without their ends; none at the end of the file."""
     lines, room = [], _LONGEST_HEADER
-    while line := stream.readline(room):
+    while line := stream.readline(room if lines else _LONGEST_VERSION):
         room -= len(line)
         if line.strip():
             lines.append(line.rstrip(b"\r\n"))
@@ -139,6 +141,14 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
     return spark.read.schema(_REPORT).parquet(files.join(folder, _REPORT_FOLDER, "files"))
 
 
+def require_complete(report: DataFrame, n_records: int) -> None:
+    """Raise ``ValueError`` unless the report of ``normalise_archives`` shows so many records and no problem."""
+    problem = F.min(F.concat("source", F.lit(": "), "problem"))
+    found, problem = report.agg(F.coalesce(F.sum("n_records"), F.lit(0)), problem).first()
+    if problem or found != n_records:
+        raise ValueError(f"{found} of {n_records} records could be read; {problem or 'no file shows damage'}")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a normalised folder: each record's ``archive``, ``offset``, ``length``, type and ``url``."""
     return spark.read.schema(_INDEX).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")

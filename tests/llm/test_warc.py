@@ -6,6 +6,7 @@ import hashlib
 import json
 import random
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,19 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_the_query_describes_every_page(spark, small_data):
     pages = sorted(table_rows(small_data, "pages", "page_id", "url", "html"))
     assert rows_of(queries.archived_pages(spark, small_data).select(SUMMARY)) == _expected(pages)
+
+
+def test_a_very_long_url_loses_no_page_and_a_damaged_file_stops_the_query(spark, tmp_path, monkeypatch):
+    pages = [(n, "https://example.com/" + "x" * (2_000_000 if n == 10 else n), prose(n, 9)) for n in range(100)]
+    small_table(spark, pages, PAGES).coalesce(1).write.parquet(str(tmp_path / "pages.parquet"))
+    assert rows_of(queries.archived_pages(spark, str(tmp_path)).select("page_id", "url")) == [row[:2] for row in pages]
+
+    def write_and_cut_off(table, folder):
+        # Deliberately corrupted for the test.
+        write_archives(table, folder)
+        largest = max(Path(folder).glob("*.gz"), key=lambda path: path.stat().st_size)
+        largest.write_bytes(largest.read_bytes()[:-500])
+
+    monkeypatch.setattr(queries, "write_archives", write_and_cut_off)
+    with pytest.raises(ValueError, match="of 100 records could be read"):
+        queries.archived_pages(spark, str(tmp_path))
