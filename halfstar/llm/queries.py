@@ -10,7 +10,7 @@ from halfstar.llm.licenses import LicenseIndex
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.neighbours import PermutationIndex
 from halfstar.llm.piece_codec import PieceCodec
-from halfstar.llm.repeats import find_repeats
+from halfstar.llm.repeats import PASSAGE, find_repeats
 from halfstar.llm.tables import BYTE_LEVEL_TOKENIZER, prefer_small_batches, read_corpus_table, tokenizer_file
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.toxicity import ToxicityTrainer
@@ -74,13 +74,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeats of 400 bytes or more, and a digest of what is left."""
-    return find_repeats(_documents(spark, data_dir)).select(
+    """How much of every document lies in repeats of 400 bytes or more, and a digest of what is left.
+
+    Most passages of just over fifty words are shorter than that. ``n_passage_bytes`` counts those too: it is
+    what lies in repeats of 240 bytes or of 51 words.
+    """
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return find_repeats(_documents(spark, data_dir), also={"passages": PASSAGE}).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
     )
 
 

@@ -2,14 +2,16 @@
 
 The index orders suffixes by their first bytes only. Here those that tie are fetched with the text
 around them and sorted to full depth, forwards and backwards. The common prefixes of neighbours in
-both orders tell exactly which windows are equal. Only documents with a match are shuffled.
+both orders tell exactly which windows are equal. Only the sections of documents that have a match are
+shuffled, so no row or group grows with the length of a text.
 
 Passages that are long enough in words but too short for the index are found by their digests.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from halfstar.llm.buffers import (
 from halfstar.llm.documents import ROW_KEY_TYPE, noted_rows, row_key, text_bytes, unused_name, with_notes
 from halfstar.llm.suffix_index import MIN_BYTES, SuffixIndex
 from halfstar.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, lookup_by_values, stack
 from halfstar.runtime import ship_with_tasks, shuffle_partitions
 from halfstar.sources.replay import batch_ends, in_batches
 from halfstar.sources.scratch import new_folder, store, store_result
@@ -46,28 +48,41 @@ BATCHES = 3
 # Matches are compared in groups of a task's fair share, within these bounds. Seeds with more are split.
 GROUP_MATCHES = (256, 16_384)
 
+_SECTION_BYTES = 2**13
 _CONTEXT_BYTES = 2**19
 _PLACES = f"places array<struct<doc: {ROW_KEY_TYPE}, start: int>>"
-_CONTEXTS = f"seed bigint, pieces bigint, before int, context binary, {_PLACES}"
-_FINDINGS = f"{_PLACES}, low int, high int, witnesses array<struct<skip: int, digest: binary>>"
+_CONTEXTS = f"seed bigint, pieces bigint, before int, after int, context binary, {_PLACES}"
+_FINDINGS = f"rule int, {_PLACES}, extent int, low int, high int, witnesses array<struct<skip: int, digest: binary>>"
 _WINDOWS = f"doc {ROW_KEY_TYPE}, start int, end int, digest binary"
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each match. Equal contexts that meet in a task share one row that lists their ``places``."""
+class Rule(NamedTuple):
+    """A repeat counts from ``min_bytes`` on, and also from ``min_words``, counted at white space, if that is given."""
+
+    min_bytes: int
+    min_words: int | None = None
+
+
+# A passage of over fifty words, or of as many bytes as such a one nearly always has.
+PASSAGE = Rule(240, 51)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch], extra: int) -> Iterator[pa.RecordBatch]:
+    """The text around each match and ``extra`` bytes more. Equal contexts in a task share a row of ``places``."""
     for batch in batches:
         data, offsets = byte_view(batch["text"])
         rows = pc.list_parent_indices(batch["matches"]).to_numpy()
         matches = pa.RecordBatch.from_struct_array(pc.list_flatten(batch["matches"]))
         position, before, after = (matches[name].to_numpy() for name in ("position", "before", "after"))
-        starts, sizes = position - before, before + after
+        starts = position - before
+        sources = (offsets[:-1] - batch["origin"].to_numpy())[rows] + starts
+        sizes = np.minimum(before + after + extra, offsets[rows + 1] - sources)
         for part in cuts(sizes, _CONTEXT_BYTES):
-            text = data[ranges(offsets[rows[part]] + starts[part], sizes[part])]
-            contexts = as_binary(text, offsets_of(sizes[part])).dictionary_encode()
+            contexts = as_binary(data[ranges(sources[part], sizes[part])], offsets_of(sizes[part])).dictionary_encode()
             codes = contexts.indices.to_numpy()
             order, bounds = part.start + np.argsort(codes, kind="stable"), offsets_of(np.bincount(codes))
             places = as_lists(as_structs(doc=batch["doc"].take(rows[order]), start=starts[order]), bounds)
-            firsts = matches.select(["seed", "pieces", "before"]).take(order[bounds[:-1]])
+            firsts = matches.select(["seed", "pieces", "before", "after"]).take(order[bounds[:-1]])
             yield firsts.append_column("context", contexts.dictionary.cast(pa.binary())).append_column("places", places)
 
 
@@ -84,40 +99,65 @@ def _sort_suffixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return np.argsort(order), np.insert(common, 0, 0)
 
 
-def _compare(group: pa.Table, min_bytes: int) -> pa.Table:
-    """Per context, the bytes from ``low`` to ``high`` that windows with an equal in the group cover.
-
-    The rest of a split seed lies in other groups. For it, each distinct window also leaves a digest.
-    """
-    data, offsets = byte_view(group["context"].combine_chunks())
-    before, is_split = group["before"].to_numpy(), group["pieces"].to_numpy() > 1
-    anchors, after = offsets[:-1] + before, np.diff(offsets) - before
-    forward_rank, forward_common = _sort_suffixes(data, anchors, after)
-    backward_rank, backward_common = _sort_suffixes(data[::-1], len(data) - anchors, before)
-
-    has_copy = pc.list_value_length(group["places"]).to_numpy() > 1
-    low, high = np.where(has_copy, 0, before + after), np.where(has_copy, before + after, 0)
-    is_witness = np.zeros(len(data), bool)
-    for lead in range(int(before.max()) + 1):
-        rows = np.flatnonzero((before >= lead) & (after >= min_bytes - lead))
+class _Group:
+    """Contexts in the order of their first places, each sorted forwards and backwards from its suffix."""
+
+    def __init__(self, table: pa.Table, min_bytes: int):
+        first = pc.list_element(table["places"], 0).combine_chunks()
+        position = first.field("start").to_numpy() + table["before"].to_numpy()
+        anchors = np.array([position, *reversed(first.field("doc").flatten())])
+        table = table.take(order := np.lexsort(anchors))
+        # A row that is there twice has one place, which is the first for both or for neither.
+        self._place = np.cumsum(np.diff(anchors[:, order], prepend=0).any(axis=0))
+        self._places, self._is_split = table["places"], table["pieces"].to_numpy() > 1
+        self._data, self._offsets = data, offsets = byte_view(table["context"].combine_chunks())
+        # The windows that picked the suffix start from ``least_lead`` to ``before`` bytes before it.
+        self._before, self._least_lead = table["before"].to_numpy(), min_bytes - table["after"].to_numpy()
+        self._anchors, self._after = offsets[:-1] + self._before, np.diff(offsets) - self._before
+        self._forward = _sort_suffixes(data, self._anchors, self._after)
+        self._backward = _sort_suffixes(data[::-1], len(data) - self._anchors, self._before)
+
+    def _equal_windows(self, lead: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts that have such a window, equal windows together, and which are the first of their kind."""
+        (forward_rank, forward_common), (backward_rank, backward_common) = self._forward, self._backward
+        rows = np.flatnonzero((self._before >= lead) & (self._least_lead <= lead) & (self._after >= width - lead))
         heads = np.cumsum(backward_common < lead)[backward_rank[rows]]
-        tails = np.cumsum(forward_common < min_bytes - lead)[forward_rank[rows]]
-        windows = heads * (len(group) + 1) + tails
-        order = np.argsort(windows)
-        rows, is_first = rows[order], changes(windows[order])
-        repeated = rows[~(is_first & np.roll(is_first, -1))]
-        low[repeated] = np.minimum(low[repeated], before[repeated] - lead)
-        high[repeated] = np.maximum(high[repeated], before[repeated] - lead + min_bytes)
-        is_witness[anchors[rows[is_first & is_split[rows]]] - lead] = True
-
-    starts, text = np.flatnonzero(is_witness), memoryview(data)
-    bounds = np.searchsorted(starts, offsets)
-    witnesses = as_structs(
-        skip=(starts - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32),
-        digest=pa.array((xxh3_128_digest(text[at : at + min_bytes]) for at in starts), pa.binary(), size=len(starts)),
-    )
-    findings = [group["places"], low.astype(np.int32), high.astype(np.int32), as_lists(witnesses, bounds)]
-    return pa.table(findings, ["places", "low", "high", "witnesses"]).filter((low < high) | is_split)
+        tails = np.cumsum(forward_common < width - lead)[forward_rank[rows]]
+        base = len(self._before) + 1
+        windows, rows = np.divmod(np.sort((heads * base + tails) * base + rows), base)
+        return rows, changes(windows)
+
+    def findings(self, rule: int, width: int, keep_first: bool) -> pa.Table:
+        """Per context, the bytes that repeated windows cover: ``low`` to ``high`` at its first place, else ``extent``.
+
+        The rest of a split seed lies in other groups. For it, each distinct window also leaves a digest.
+        """
+        before, sizes = self._before, np.diff(self._offsets)
+        extent = np.where(sizes >= width, np.minimum(sizes, before - self._least_lead + width), 0)
+        has_copy = pc.list_value_length(self._places).to_numpy() > 1
+        goes_whole = has_copy & (not keep_first)
+        low, high = np.where(goes_whole, 0, sizes), np.where(goes_whole, extent, 0)
+        is_witness = np.zeros(len(self._data), bool)
+        for lead in range(int(before.max()) + 1):
+            rows, is_first = self._equal_windows(lead, width)
+            if keep_first:
+                repeated = rows[self._place[rows] > self._place[rows[is_first]][np.cumsum(is_first) - 1]]
+            else:
+                repeated = rows[~(is_first & np.roll(is_first, -1))]
+            low[repeated] = np.minimum(low[repeated], before[repeated] - lead)
+            high[repeated] = np.maximum(high[repeated], before[repeated] - lead + width)
+            is_witness[self._anchors[rows[is_first & self._is_split[rows]]] - lead] = True
+
+        starts, text = np.flatnonzero(is_witness), memoryview(self._data)
+        bounds = np.searchsorted(starts, self._offsets)
+        witnesses = as_structs(
+            skip=(starts - np.repeat(self._offsets[:-1], np.diff(bounds))).astype(np.int32),
+            digest=pa.array((xxh3_128_digest(text[at : at + width]) for at in starts), pa.binary(), size=len(starts)),
+        )
+        rules, extent, low, high = np.array([np.full(len(sizes), rule), extent, low, high], np.int32)
+        findings = {"rule": rules, "places": self._places, "extent": extent, "low": low, "high": high}
+        matters = (low < high) | has_copy | self._is_split
+        return pa.table(findings | {"witnesses": as_lists(witnesses, bounds)}).filter(matters)
 
 
 def _word_windows(texts: pa.Array, min_words: int, min_bytes: int) -> np.ndarray:
@@ -150,62 +190,111 @@ def _digest_windows(batches: Iterator[pa.RecordBatch], min_words: int, min_bytes
         yield pa.record_batch({"doc": chunk["doc"].take(rows), "start": starts, "end": ends, "digest": digests})
 
 
-def _short_repeats(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
-    """The ``doc``, ``start`` and ``end`` of every repeated run of ``min_words`` words under ``min_bytes``."""
+def _occurrences() -> dict[str, Column]:
+    """Aggregates over the windows of one digest: their number ``n``, and the ``first`` of their places."""
+    return {"n": F.count("*"), "first": F.min(F.struct("doc", "start"))}
+
+
+def _repeated(windows: DataFrame, keep_first: bool) -> DataFrame:
+    is_repeat = F.struct("doc", "start") > F.col("first") if keep_first else F.col("n") > 1
+    return windows.where(is_repeat).drop("digest", "n", "first")
+
+
+def _short_repeats(docs: DataFrame, rule: Rule, keep_first: bool) -> DataFrame:
+    """The ``doc``, ``start`` and ``end`` of every repeated run of the rule's words that is short of its bytes."""
     texts = docs.select(row_key().alias("doc"), text_bytes().alias("text"))
-    windows = store(texts.mapInArrow(partial(_digest_windows, min_words=min_words, min_bytes=min_bytes), _WINDOWS))
-    repeated = store(windows.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    return windows.join(repeated, "digest", "left_semi").select("doc", "start", "end")
+    windows = store(texts.mapInArrow(partial(_digest_windows, **rule._asdict()), _WINDOWS))
+    kinds = windows.groupBy("digest").agg(*(value.alias(name) for name, value in _occurrences().items()))
+    return _repeated(lookup_by_values(windows, store(kinds.where(F.col("n") > 1)), ["digest"], "inner"), keep_first)
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
+def _maximal_runs(spans: DataFrame, names: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy("doc", "rule").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+    marked = spans.repartition("doc").withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = marked.withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    runs = numbered.groupBy("doc", "rule", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    of_rules = [F.when(F.col("rule") == number, F.struct("start", "end")) for number in range(len(names))]
+    return runs.groupBy("doc").agg(*(F.sort_array(F.collect_list(run)) for run in of_rules)).toDF("doc", *names)
+
 
+def _matched_sections(docs: DataFrame, matches: DataFrame, margin: int) -> DataFrame:
+    """Each section of a ``doc`` that has ``matches``, with its ``text`` from byte ``origin`` on, margins included."""
+    key, match = F.struct("doc", "section"), F.struct("seed", "pieces", "position", "before", "after")
+    placed = matches.withColumn("section", (F.col("position") / _SECTION_BYTES).cast("int"))
+    notes = store(placed.groupBy(key.alias("key")).agg(F.sort_array(F.collect_set(match)).alias("matches")))
 
-def _long_repeats(index: SuffixIndex, docs: DataFrame) -> DataFrame:
-    """The ``doc``, ``start`` and ``end`` of ranges that together cover the index's repeated windows."""
+    texts = docs.select(row_key().alias("doc"), text_bytes().alias("text"))
+    numbers = F.explode(F.sequence(F.lit(0), (F.length("text") / _SECTION_BYTES).cast("int")))
+    origin = F.greatest(F.col("section") * _SECTION_BYTES - margin, F.lit(0))
+    cut = {"origin": origin, "text": F.substring("text", origin + 1, _SECTION_BYTES + 2 * margin)}
+    return noted_rows(texts.withColumn("section", numbers).withColumns(cut), key, notes)
+
+
+def _long_repeats(index: SuffixIndex, docs: DataFrame, widths: Sequence[int], keep_first: bool) -> DataFrame:
+    """Per ``rule``, which numbers the widths: a ``doc``, ``start`` and ``end`` of ranges that cover its repeats."""
     matches, min_bytes = index.matches(), index.min_bytes
     total = matches.count()
     group_size = int(np.clip(total // shuffle_partitions(index.spark), *GROUP_MATCHES))
     pieces = matches.groupBy("seed").agg(F.ceil(F.count("*") / group_size).alias("pieces"))
     matches = lookup(matches, store(pieces.where(F.col("pieces") > 1)), "seed").fillna({"pieces": 1})
-    match = F.struct("seed", "pieces", "position", "before", "after")
-    by_doc = store(matches.groupBy("doc").agg(F.sort_array(F.collect_set(match)).alias("matches")))
 
-    texts = noted_rows(docs.select(row_key().alias("doc"), text_bytes().alias("text")), F.col("doc"), by_doc)
-    piece = F.pmod(F.xxhash64(F.col("places")[0]), F.col("pieces"))
-    group = F.pmod(F.xxhash64("seed", piece), F.lit(4 * math.ceil(total / group_size) + 1))
-    contexts = texts.mapInArrow(_contexts, _CONTEXTS).withColumn("group", group)
-    findings = store(contexts.groupBy("group").applyInArrow(lambda rows: _compare(rows, min_bytes), _FINDINGS))
-
-    within_groups = findings.where("low < high").select(F.inline("places"), "low", "high")
-    witnesses = findings.select(F.col("places")[0].alias("place"), F.inline("witnesses"))
-    across_groups = witnesses.withColumn("n", F.count("*").over(Window.partitionBy("digest"))).where(F.col("n") > 1)
-    return within_groups.selectExpr("doc", "start + low AS start", "start + high AS end").union(
-        across_groups.selectExpr("place.doc", "place.start + skip", f"place.start + skip + {min_bytes}")
-    )
+    def compare(contexts: pa.Table) -> pa.Table:
+        group = _Group(contexts, min_bytes)
+        return pa.concat_tables(group.findings(rule, width, keep_first) for rule, width in enumerate(widths))
 
+    sections = _matched_sections(docs, matches, index.max_bytes)
+    contexts = sections.mapInArrow(partial(_contexts, extra=max(widths) - min_bytes), _CONTEXTS)
+    if keep_first:
+        contexts = contexts.withColumn("places", F.sort_array("places"))
+    first = F.col("places")[0]
+    piece = F.pmod(F.xxhash64(first), F.col("pieces"))
+    group = F.pmod(F.xxhash64("seed", piece), F.lit(4 * math.ceil(total / group_size) + 1))
+    findings = store(contexts.withColumn("group", group).groupBy("group").applyInArrow(compare, _FINDINGS))
 
-def repeated_spans(index: SuffixIndex, docs: DataFrame, min_words: int | None = None) -> DataFrame:
-    """Per ``doc`` with repeats, their maximal byte ranges as ``spans``. ``docs`` are all that were indexed.
+    place, width = F.col("place"), F.lit(list(widths))[F.col("rule")]
+    is_first = place == F.col("first")
+    low, high = F.when(is_first, F.col("low")).otherwise(0), F.when(is_first, F.col("high")).otherwise(F.col("extent"))
+    within_groups = findings.select("*", first.alias("first"), F.explode("places").alias("place")).select(
+        "rule", "place.doc", (place["start"] + low).alias("start"), (place["start"] + high).alias("end")
+    )
+    witnesses = findings.select("rule", first.alias("place"), F.inline("witnesses"))
+    witnesses = witnesses.select("rule", "digest", "place.doc", (place["start"] + F.col("skip")).alias("start"))
+    # A group leaves each digest once, so no digest is frequent.
+    alike = {name: value.over(Window.partitionBy("digest")) for name, value in _occurrences().items()}
+    across_groups = _repeated(witnesses.withColumns({"end": F.col("start") + width, **alike}), keep_first)
+    periodic = index.periodic_stretches().withColumn("rule", F.explode(F.lit(list(range(len(widths))))))
+    if keep_first:
+        periodic = periodic.withColumn("start", F.col("start") + F.col("period"))
+    return stack(within_groups.where("start < end"), across_groups, periodic.drop("period"))
+
+
+def repeated_spans(
+    index: SuffixIndex, docs: DataFrame, rules: Mapping[str, Rule] | None = None, keep_first: bool = False
+) -> DataFrame:
+    """Per ``doc`` with repeats, their maximal byte ranges under each named rule. ``docs`` are all that were indexed.
 
-    With ``min_words``, a repeat of so many words counts however few bytes it takes.
+    The default is the index's ``min_bytes``, named ``spans``. Rules must differ in their bytes.
     """
-    spans = _long_repeats(index, docs)
-    return _maximal_runs(spans.union(_short_repeats(docs, min_words, index.min_bytes)) if min_words else spans)
-
-
-def _find_spans(docs: DataFrame, min_bytes: int, batches: int, min_words: int | None = None) -> DataFrame:
+    rules = rules or {"spans": Rule(index.min_bytes)}
+    widths = [rule.min_bytes for rule in rules.values()]
+    if len(set(widths)) < len(widths) or min(widths) < index.min_bytes or max(widths) > index.max_bytes:
+        raise ValueError(f"the rules need different lengths from {index.min_bytes} to {index.max_bytes} bytes")
+    short = [
+        _short_repeats(docs, rule, keep_first).withColumn("rule", F.lit(number))
+        for number, rule in enumerate(rules.values())
+        if rule.min_words
+    ]
+    return _maximal_runs(stack(_long_repeats(index, docs, widths, keep_first), *short), list(rules))
+
+
+def _find_spans(docs: DataFrame, rules: Mapping[str, Rule], batches: int, keep_first: bool) -> DataFrame:
     def build() -> DataFrame:
-        index = SuffixIndex(docs.sparkSession, new_folder(docs.sparkSession), min_bytes)
+        widths = [rule.min_bytes for rule in rules.values()]
+        index = SuffixIndex(docs.sparkSession, new_folder(docs.sparkSession), min(widths), max_bytes=max(widths))
         for batch in in_batches(docs, "doc_id", batch_ends(docs, "doc_id", batches)):
             index.add(batch)
-        return repeated_spans(index, docs, min_words)
+        return repeated_spans(index, docs, rules, keep_first)
 
     return store_result(docs.sparkSession, build)
 
@@ -225,35 +314,52 @@ def _character_boundary(content: Column, offset: Column, direction: int) -> Colu
     )
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    batches: int = BATCHES,
+    also: Mapping[str, Rule] | None = None,
+    keep_first: bool = False,
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the repeated byte ranges as ``spans``, and the bytes that are ``kept``.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in any
-    document or its own. All occurrences count, so a row that is there twice repeats itself. Null, empty
-    and shorter texts have no spans, and ids may be null or shared. The documents enter a new index in
+    document or its own. All occurrences count, so a row that is there twice repeats itself. With
+    ``keep_first``, the occurrence with the smallest id and place does not, and such rows are as one.
+    The ranges under further rules, found through the same index, are ``also`` returned by their names.
+
+    Texts of any length are searched whole. Null, empty and shorter ones have no spans, and ids may be null
+    or shared. Other columns are not read, and no rows give no rows. The documents enter a new index in
     ``batches`` ranges of ids, which has no effect on the result.
     """
-    found = with_notes(docs.select("doc_id", "text"), row_key(), _find_spans(docs, min_bytes, batches))
+    notes = _find_spans(docs, {"spans": Rule(min_bytes), **(also or {})}, batches, keep_first)
+    found = with_notes(docs.select("doc_id", "text"), row_key(), notes)
     content, spans = F.col("content"), F.col("spans")
     return found.withColumn("content", text_bytes()).select(
         "doc_id",
         F.length(content).cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
         F.when(spans.isNull(), content).otherwise(_outside(content, spans).cast("binary")).alias("kept"),
+        *(F.coalesce(name, F.array()).alias(name) for name in also or ()),
     )
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    batches: int = BATCHES,
+    min_words: int | None = None,
+    keep_first: bool = False,
 ) -> DataFrame:
     """The documents with the spans of ``find_repeats`` cut out of ``text``, and ``n_chars`` kept right if present.
 
     With ``min_words``, repeats of so many words, counted at white space, go even if under ``min_bytes``.
     A character that is only partly repeated stays. A document of which nothing is left is dropped;
-    one that was null or empty before is passed on like any other without repeats.
+    one that was null or empty before is passed on like any other without repeats. Other columns
+    are passed on whatever they are called.
     """
     spans, content = unused_name(docs, "spans"), unused_name(docs, "content")
-    found = with_notes(docs, row_key(), _find_spans(docs, min_bytes, batches, min_words).toDF("doc", spans))
+    found = with_notes(docs, row_key(), _find_spans(docs, {spans: Rule(min_bytes, min_words)}, batches, keep_first))
     whole_characters = F.transform(
         spans,
         lambda span: F.struct(

@@ -9,6 +9,9 @@ The arrays are sparse (Grabowski and Raniszewski, "Sampling the Suffix Array wit
 Every window of ``min_bytes`` picks one suffix by its content alone, so equal windows pick equal
 suffixes and no repeat is lost, while the index stays a fraction of the text's size. A level is a
 Parquet table bucketed and sorted by the suffixes' first bytes. Scans and merges need no shuffle.
+
+In periodic text, such as a long run of one character, nearly every window would pick a suffix of its own.
+Such a stretch is recorded once as repeating itself, and only the suffixes at its ends are indexed.
 """
 
 import contextlib
@@ -40,15 +43,30 @@ MIN_BYTES = 400
 _PLACE = f"doc {ROW_KEY_TYPE}, position int, before int, after int"
 _PLACE_COLUMNS = ("doc", "position", "before", "after")
 _LEVEL = f"prefix binary, {_PLACE}"
+_RUNS = f"{_LEVEL}, period int, periodic_end int, leads boolean, tied boolean"
 _MATCHES = f"seed bigint, {_PLACE}"
+_STRETCHES = f"doc {ROW_KEY_TYPE}, start int, end int, period int"
 
 _PREFIX_BYTES = 48
 _SAMPLED_BYTES = 2**18
 _SORTED_SUFFIXES = 2**17
 
 
-def _sample(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """The suffixes that the texts' windows pick: each takes the first whose opening bytes hash lowest."""
+def _echoes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Whether each range holds the same bytes as the one before it, which it can only if they are ``alike``."""
+    suspects = 1 + np.flatnonzero(alike & (np.diff(starts) == np.diff(ends)))
+    periods, is_echo = starts[suspects] - starts[suspects - 1], np.zeros(len(starts), bool)
+    for period in np.unique(periods):
+        some, breaks = suspects[periods == period], period + np.flatnonzero(data[period:] != data[:-period])
+        is_echo[some] = np.searchsorted(breaks, starts[some]) == np.searchsorted(breaks, ends[some])
+    return is_echo
+
+
+def _sample(chunk: pa.RecordBatch, min_bytes: int, max_bytes: int) -> pa.RecordBatch:
+    """The suffixes that the texts' windows pick: each takes the first whose opening bytes hash lowest.
+
+    Text that has a ``period`` from a suffix's first window up to ``periodic_end`` gives no further suffixes.
+    """
     data, offsets = byte_view(chunk["text"])
     depth = min(_PREFIX_BYTES, (min_bytes + 1) // 2)
     padded = np.concatenate([data, np.zeros(min_bytes, np.uint8)])
@@ -66,17 +84,21 @@ def _sample(chunk: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     fits = ends - runs[:-1] >= min_bytes
     starts, ends, rows = runs[:-1][fits], ends[fits], rows[fits]
     positions = picks[starts].astype(np.uint32).astype(np.int64)
-    return pa.record_batch(
-        {
-            "prefix": as_binary(
-                sliding_window_view(padded, depth)[positions].ravel(), depth * np.arange(len(rows) + 1)
-            ),
-            "doc": chunk["doc"].take(rows),
-            "position": (positions - offsets[rows]).astype(np.int32),
-            "before": (positions - starts).astype(np.int32),
-            "after": (ends - positions).astype(np.int32),
-        }
-    )
+    reached = ends + max_bytes - min_bytes
+    alike = (np.diff(rows) == 0) & (np.diff(hashes[positions]) == 0) & (reached <= offsets[rows + 1])[1:]
+    is_echo = _echoes(data, starts, reached, alike)
+    kept, last = np.flatnonzero(~is_echo), np.flatnonzero(~np.roll(is_echo, -1))
+    origins = offsets[rows[kept]]
+    numbers = {
+        "position": positions[kept] - origins,
+        "before": positions[kept] - starts[kept],
+        "after": ends[kept] - positions[kept],
+        "period": starts[np.minimum(kept + 1, last)] - starts[kept],
+        "periodic_end": reached[last] - origins,
+    }
+    prefixes = as_binary(sliding_window_view(padded, depth)[positions[kept]].ravel(), depth * np.arange(len(kept) + 1))
+    narrowed = {name: values.astype(np.int32) for name, values in numbers.items()}
+    return pa.record_batch({"prefix": prefixes, "doc": chunk["doc"].take(rows[kept]), **narrowed})
 
 
 def _sorted_run(samples: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -87,14 +109,14 @@ def _sorted_run(samples: list[pa.RecordBatch]) -> pa.RecordBatch:
     return run.append_column("leads", pa.array(~follows)).append_column("tied", pa.array(follows | precedes))
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(batches: Iterator[pa.RecordBatch], min_bytes: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """A task's suffixes in sorted runs. Of those ``tied`` in a run, one ``leads`` and stands for the others."""
     samples, count = [], 0
     for chunk in text_chunks(batches, _SAMPLED_BYTES):
-        samples.append(_sample(chunk, min_bytes))
+        samples.append(_sample(chunk, min_bytes, max_bytes))
         count += len(samples[-1])
         if count >= _SORTED_SUFFIXES:
-            yield _sorted_run(samples)
+            yield from pa.table(_sorted_run(samples)).to_batches(2 * _SORTED_SUFFIXES)
             samples, count = [], 0
     if count:
         yield _sorted_run(samples)
@@ -119,16 +141,24 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
 class SuffixIndex:
     """The index in a shared folder. A batch is added completely or not at all, by one writer at a time.
 
-    To open it again, give the same ``min_bytes`` and ``buckets``; these default to the shuffle partitions.
+    It finds repeated windows of any length from ``min_bytes`` up to ``max_bytes``, by default just the former.
+    To open it again, give the same lengths and ``buckets``; these default to the shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_bytes: int = MIN_BYTES, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_bytes: int = MIN_BYTES,
+        buckets: int | None = None,
+        max_bytes: int = 0,
+    ):
         if min_bytes < 1:
             raise ValueError("min_bytes must be positive")
         self.spark = spark
-        self.min_bytes = min_bytes
+        self.min_bytes, self.max_bytes = min_bytes, max(min_bytes, max_bytes)
         self.buckets = buckets or shuffle_partitions(spark)
-        path = OutputFolder(spark, folder, min_bytes=min_bytes, buckets=self.buckets).path
+        path = OutputFolder(spark, folder, min_bytes=min_bytes, max_bytes=self.max_bytes, buckets=self.buckets).path
         self._batches = NumberedFolders(spark, path, "batch")
         self._own_batches: set[int] = set()
 
@@ -142,10 +172,13 @@ class SuffixIndex:
         earlier = {level: self._read(self._path(level[-1], "level")) for level in levels_of(number)}
         absorbed = [level for level in earlier if level not in levels_of(number + 1)]
         texts = docs.select(row_key().alias("doc"), text_bytes().alias("text"))
-        sort = partial(_sorted_runs, min_bytes=self.min_bytes)
+        sort = partial(_sorted_runs, min_bytes=self.min_bytes, max_bytes=self.max_bytes)
 
         with scratch.scope(self.spark), publishing(self.spark, self._batches.folder(number)) as draft:
-            runs = scratch.store(texts.mapInArrow(sort, f"{_LEVEL}, leads boolean, tied boolean"))
+            runs = scratch.store(texts.mapInArrow(sort, _RUNS))
+            stretches = runs.where("period > 0").selectExpr("doc", "position - before", "periodic_end", "period")
+            stretches.toDF("doc", "start", "end", "period").write.parquet(files.join(draft, "periodic"))
+            runs = runs.drop("period", "periodic_end")
             # Ties within a run are matches already, so a common passage sends one row per run to its bucket.
             leaders = runs.where("leads").drop("leads", "tied").repartition(self.buckets, "prefix")
             new = self._write(leaders, scratch.new_folder(self.spark) if absorbed else files.join(draft, "level"))
@@ -162,8 +195,15 @@ class SuffixIndex:
 
     def matches(self) -> DataFrame:
         """Every indexed suffix that begins like another, at least once. Those that begin alike share a ``seed``."""
-        folders = [self._path(number, "matches") for number in self._batches.numbers()]
-        return self.spark.read.schema(_MATCHES).parquet(*folders) if folders else small_table(self.spark, [], _MATCHES)
+        return self._of_all_batches("matches", _MATCHES)
+
+    def periodic_stretches(self) -> DataFrame:
+        """The ranges of a ``doc``, from ``start`` to ``end``, in which every window recurs after ``period`` bytes."""
+        return self._of_all_batches("periodic", _STRETCHES)
+
+    def _of_all_batches(self, name: str, schema: str) -> DataFrame:
+        folders = [self._path(number, name) for number in self._batches.numbers()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
 
     def _path(self, batch: int, name: str) -> str:
         return files.join(self._batches.folder(batch), name)

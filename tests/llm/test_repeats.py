@@ -5,24 +5,38 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries, repeats, suffix_index
-from halfstar.llm.repeats import find_repeats, remove_repeats, repeated_spans
+from halfstar.llm.repeats import Rule, find_repeats, remove_repeats, repeated_spans
 from halfstar.llm.suffix_index import SuffixIndex, levels_of, merge_levels, merge_scan
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import physical_plan, rows_of
 
 
-def _brute_force(rows: list[tuple], width: int) -> list[tuple]:
-    contents = [(text or "").encode() for _, text in rows]
-    counts = Counter(content[at : at + width] for content in contents for at in range(len(content) - width + 1))
-    result = []
+def _windows(content: bytes, rule: Rule) -> list[tuple[int, int]]:
+    """Every range of the rule's bytes, and every shorter one of its words, with and without outer punctuation."""
+    windows = {(at, at + rule.min_bytes) for at in range(len(content) - rule.min_bytes + 1)}
+    words, part = list(re.finditer(rb"\S+", content)), re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+    for first, last in zip(words, words[rule.min_words - 1 :]) if rule.min_words else ():
+        opening, closing = [first, *part.finditer(content, *first.span())][-1], part.search(content, *last.span()) or last
+        runs = (first.start(), last.end()), (opening.start(), closing.end())
+        windows |= {(start, end) for start, end in runs if end - start < rule.min_bytes}
+    return sorted(windows)
+
+
+def _brute_force(rows: list[tuple], *lengths: int, keep_first: bool = False) -> list[tuple]:
+    """With ``keep_first``, the rows must come in the order of their ids."""
+    contents, rule = [(text or "").encode() for _, text in rows], Rule(*lengths)
+    counts = Counter(content[start:end] for content in contents for start, end in _windows(content, rule))
+    result, firsts = [], {}
     for (doc_id, _), content in zip(rows, contents):
         covered = bytearray(len(content))
-        for at in range(len(content) - width + 1):
-            if counts[content[at : at + width]] > 1:
-                covered[at : at + width] = b"\1" * width
+        for start, end in _windows(content, rule):
+            window, place = content[start:end], (doc_id, start)
+            if counts[window] > 1 and not (keep_first and firsts.setdefault(window, place) == place):
+                covered[start:end] = b"\1" * (end - start)
         kept = bytes(byte for byte, gone in zip(content, covered) if not gone)
         result.append((doc_id, len(content), [run.span() for run in re.finditer(b"\1+", covered)], kept))
     return result
@@ -38,6 +52,8 @@ def _hard_texts(width: int) -> list[str | None]:
     starts = range(9 * width, 11 * width, width // 3)
     texts += [f"<{source[start : start + draw.randint(width, 2 * width)]}>" for start in starts]
     texts += ["".join(draw.choices("\0a", k=draw.randint(0, 60))) for _ in range(30)]
+    for n, unit in enumerate(["q", "pq", "qqqqqqqqqqp", prose(7, 3)] * 6):
+        texts.append(prose(n, n % 3) + (unit * 4 * width)[: draw.randint(width - 2, 3 * width)] + prose(n + 1, n % 5))
     return [*texts, prose(900, 40_000) + prose(900, 200), *ODD_TEXTS]
 
 
@@ -51,6 +67,27 @@ def test_spans_equal_those_of_counting_every_window(spark, no_broadcast, monkeyp
     assert rows_of(find_repeats(docs, width)) == _brute_force(rows, width)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_one_index_serves_two_lengths_and_can_spare_first_occurrences(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeats, "GROUP_MATCHES", (2, 50))
+    monkeypatch.setattr(repeats, "_SECTION_BYTES", 64)
+    texts = [text for width in (24, 40) for text in _hard_texts(width) if len(text or "") < 10_000]
+    rows = [(-2, prose(901, 80)), (-2, prose(901, 80)), *enumerate(texts)]
+    found = find_repeats(documents(spark, rows[::-1]), 40, also={"short": Rule(24, 3)}, keep_first=keep_first)
+    long, short = (_brute_force(rows, *rule, keep_first=keep_first) for rule in ((40,), (24, 3)))
+    assert rows_of(found) == [(*row, other[2]) for row, other in zip(long, short)]
+
+
+def test_megabytes_of_periodic_text_take_few_suffixes(spark):
+    size = 8 * 2**20
+    rows = [(1, f"<{' ' * size}>"), (2, f"({'ab' * (size // 2)})")]
+    chunk = pa.record_batch({"doc": [0], "text": [rows[1][1][: 2**20]]})
+    assert len(suffix_index._sample(chunk, 240, 400)) < 400
+    docs = documents(spark, rows)
+    assert rows_of(find_repeats(docs, batches=1).select("spans", "kept")) == [([(1, size + 1)], b) for b in (b"()", b"<>")]
+    assert rows_of(remove_repeats(docs, 240, 1, 51, keep_first=True)) == [(1, "< >"), (2, "(ab)")]
+
+
 def test_levels_follow_a_binary_counter():
     assert [levels_of(n) for n in (0, 1, 4)] == [[], [range(1)], [range(4)]]
     assert levels_of(13) == [range(8), range(8, 12), range(12, 13)]
@@ -95,8 +132,9 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_matches_counting_every_window(spark, small_data):
+    rows = table_rows(small_data, "documents", "doc_id", "text")
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in _brute_force(table_rows(small_data, "documents", "doc_id", "text"), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), size - len(strict[3]))
+        for (doc_id, size, spans, kept), strict in zip(_brute_force(rows, 400), _brute_force(rows, 240, 51))
     ]
     assert rows_of(queries.repeated_passages(spark, small_data)) == sorted(expected)
