@@ -45,16 +45,6 @@ class SparseRows:
         """Each column's weighted sum, of its values or of their squares."""
         return self._sums(self.columns, self.shape[1], self.rows, factors, squared)
 
-    def part(self, wanted: np.ndarray, listed: np.ndarray, scales: np.ndarray) -> "SparseRows":
-        """The rows marked as ``wanted`` and the ``listed`` columns, in that order and multiplied by ``scales``."""
-        places = np.full(self.shape[1], len(listed), np.min_scalar_type(len(listed)))
-        places[listed] = np.arange(len(listed))
-        kept = wanted[self.rows] & (places < len(listed))[self.columns]
-        rows, columns = _places_among(wanted)[self.rows[kept]], places[self.columns[kept]]
-        values = scales[columns]
-        values *= self.values[kept]
-        return SparseRows(rows, columns, values, (int(wanted.sum()), len(listed)))
-
     def _sums(
         self, targets: np.ndarray, size: int, sources: np.ndarray, factors: np.ndarray, squared: bool = False
     ) -> np.ndarray:

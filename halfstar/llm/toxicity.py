@@ -3,12 +3,12 @@
 The terms of a text are its words and their first few bytes, which the forms of a word share. Spark
 counts them in a bounded sample of labelled documents and keeps the most telling, however weak their
 evidence. A feature is the square root of such a term's share of the text, so one slip in a long text
-weighs little. The small regression that remains is solved in NumPy, under a ridge that holds weak
-terms back more than strong ones. Scoring shuffles nothing.
+weighs little. The sample's features are stored, and each of the small regressions that remain is solved
+by a task, under a ridge that holds weak terms back more than strong ones. Scoring shuffles nothing.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -36,17 +36,18 @@ _STEM_BYTES = range(4, 9)
 # A term with this G statistic enters the fit at half its size. Chance gives more about once in a million times.
 _HALF_TRUSTED = 24.0
 
-# Penalties are tried from the strongest down, on as many folds as it takes to hold out so many toxic documents.
+# Penalties are tried from the strongest down, each on all folds.
 _PENALTIES = (1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
 _FOLDS = 4
-_ENOUGH_HELD_OUT = 400
 
 # Trial fits only rank the penalties, so they need fewer digits than the final one.
 _TRIAL_TOLERANCE = 1e-5
+_FINAL_TOLERANCE = 1e-9
 
 _COUNTS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
 
-Grading = Callable[[SparseRows, np.ndarray], np.ndarray]
+_EXAMPLES = "draw bigint, grade int, fold int, terms array<int>, values array<float>"
+_FITTED = "weights array<double>, thresholds array<double>, loss double"
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +93,8 @@ class ToxicityModel:
         """Per row: ``doc_id``, the fields of ``assess``, and ``toxic``: whether ``p_toxic`` is above the threshold.
 
         Texts of any length count whole. Null and empty ones score like any without a telling term.
-        Repeated rows and null ids get their row like any other.
+        Repeated rows and null ids get their row like any other, and no rows give no rows. Other
+        columns are not read, so they may have any name.
         """
         scored = docs.select("doc_id", self.assess().alias("found")).select("doc_id", "found.*")
         return scored.withColumn("toxic", F.col("p_toxic") > threshold)
@@ -151,37 +153,32 @@ def _telling_terms(sample: DataFrame, most: int) -> list[pa.Table]:
     return concurrently(sample.sparkSession, *(partial(best, held_out) for held_out in range(_FOLDS + 1)))
 
 
-@dataclass(frozen=True)
-class _Examples:
-    """The labelled documents, with their features for all terms that ``_telling_terms`` has ``picked``."""
+def _stored_examples(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Each labelled document once, with its features for the vocabulary and a ``draw`` that fixes their order."""
 
-    picked: list[pa.Table]
-    vocabulary: np.ndarray
-    features: SparseRows
-    labels: np.ndarray
-    folds: np.ndarray
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            found = _features(chunk["text"], vocabulary)
+            offsets = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
+            rows = chunk.select(["draw", "grade", "fold"])
+            rows = rows.append_column("terms", as_lists(found.columns.astype(np.int32), offsets))
+            yield rows.append_column("values", as_lists(found.values.astype(np.float32), offsets))
+
+    drawn = sample.withColumn("draw", F.xxhash64("doc_id"))
+    return store(drawn.mapInArrow(featurise, _EXAMPLES).dropDuplicates(["draw"]))
 
-    def part(self, wanted: np.ndarray, held_out: int) -> tuple[SparseRows, np.ndarray]:
-        """Some documents' labels, and their features for the terms picked without a fold, scaled by ``trust``."""
-        columns = np.searchsorted(self.vocabulary, self.picked[held_out]["term"].to_numpy())
-        return self.features.part(wanted, columns, self.trust(held_out)), self.labels[wanted]
 
-    def trust(self, held_out: int) -> np.ndarray:
-        """From 0 to 1 for each term. Under an even ridge, thousands of chance terms would drown the few real ones."""
-        squares = self.picked[held_out]["g"].to_numpy() ** 2
-        return squares / (squares + _HALF_TRUSTED**2)
+def _trust(picked: pa.Table) -> np.ndarray:
+    """From 0 to 1 for each term. Under an even ridge, thousands of chance terms would drown the few real ones."""
+    squares = picked["g"].to_numpy() ** 2
+    return squares / (squares + _HALF_TRUSTED**2)
 
 
-def _as_matrix(examples: pa.Table, width: int) -> SparseRows:
-    """The ``terms`` and ``values`` of all rows, with indices as narrow as they can be. There are millions of them."""
-    lengths = pc.list_value_length(examples["terms"]).to_numpy()
-    rows = np.repeat(np.arange(len(examples), dtype=np.min_scalar_type(len(examples))), lengths)
-    columns, values, end = np.empty(len(rows), np.min_scalar_type(width)), np.empty(len(rows), np.float32), 0
-    for batch in examples.to_batches():
-        terms = batch["terms"].flatten().to_numpy()
-        start, end = end, end + len(terms)
-        columns[start:end], values[start:end] = terms, batch["values"].flatten().to_numpy()
-    return SparseRows(rows, columns, values, (len(examples), width))
+def _by_thickness(features: SparseRows, flagged: np.ndarray, n_grades: int) -> np.ndarray:
+    thickness = features.times(np.ones(features.shape[1]))
+    shares = np.arange(1, n_grades - 1) / (n_grades - 1)
+    steps = np.quantile(thickness[flagged > 0], shares) if flagged.any() else []
+    return flagged * (1 + np.searchsorted(steps, thickness))
 
 
 def _log_loss(model: OrdinalModel, features: SparseRows, labels: np.ndarray, highest: int) -> float:
@@ -190,19 +187,88 @@ def _log_loss(model: OrdinalModel, features: SparseRows, labels: np.ndarray, hig
     return np.logaddexp(0, np.where(labels[:, None] > np.arange(highest), -margins, margins)).sum()
 
 
+@dataclass(frozen=True)
+class _Regression:
+    """One fit on all folds but the one ``held_out``, as a task runs it on the stored examples."""
+
+    held_out: int
+    # For each stored term its column, or -1 if it was not picked, and for each column its scale.
+    columns: np.ndarray
+    trust: np.ndarray
+    n_grades: int
+    from_flags: bool
+    max_entries: int
+    start: OrdinalModel | None = None
+
+    def run(self, batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+        """One row with the fitted ``weights`` and ``thresholds``, and their ``loss`` on the held-out fold."""
+        (features, labels), (unseen, unseen_labels) = self._read(batches)
+        grades = _by_thickness(features, labels, self.n_grades) if self.from_flags else labels
+        tolerance = _TRIAL_TOLERANCE if self.held_out < _FOLDS else _FINAL_TOLERANCE
+        model = fit_ordinal(features, grades, self.n_grades, penalty, self.start, tolerance)
+        loss = _log_loss(model, unseen, unseen_labels, np.append(labels, unseen_labels).max(initial=0))
+        del features, unseen
+        release_memory()
+        yield pa.record_batch({"weights": [model.weights], "thresholds": [model.thresholds], "loss": [loss]})
+
+    def _read(self, batches: Iterator[pa.RecordBatch]) -> list[tuple[SparseRows, np.ndarray]]:
+        """Features and labels to fit and to test. There are millions of entries, so indices are as narrow as can be."""
+        sides, room, narrow = ([], []), self.max_entries, np.min_scalar_type(len(self.trust))
+        for batch in batches:
+            owners = pc.list_parent_indices(batch["terms"]).to_numpy()
+            columns, values = self.columns[batch["terms"].flatten().to_numpy()], batch["values"].flatten().to_numpy()
+            sampled = np.bincount(owners, minlength=len(batch)).cumsum() <= room
+            room -= len(owners)
+            for is_held_out, parts in enumerate(sides):
+                wanted = sampled & ((batch["fold"].to_numpy() == self.held_out) == is_held_out)
+                kept = wanted[owners] & (columns >= 0)
+                lengths = np.bincount(owners[kept], minlength=len(batch))[wanted]
+                parts.append((batch["grade"].to_numpy()[wanted], lengths, columns[kept].astype(narrow), values[kept]))
+        return [self._stacked(parts) for parts in sides]
+
+    def _stacked(self, parts: list[tuple[np.ndarray, ...]]) -> tuple[SparseRows, np.ndarray]:
+        labels, lengths, columns, values = map(np.concatenate, zip(*parts))
+        parts.clear()
+        rows = np.repeat(np.arange(len(labels), dtype=np.min_scalar_type(len(labels))), lengths)
+        scaled = self.trust[columns]
+        scaled *= values
+        return SparseRows(rows, columns, scaled, (len(labels), len(self.trust))), labels
+
+
+def _fit_in_task(examples: DataFrame, regression: _Regression, penalty: float) -> tuple[OrdinalModel, float]:
+    """The model and its held-out loss. No features reach the driver."""
+    in_order = examples.coalesce(1).sortWithinPartitions("draw")
+    ((weights, thresholds, loss),) = in_order.mapInArrow(partial(regression.run, penalty=penalty), _FITTED).collect()
+    return OrdinalModel(np.array(weights), np.array(thresholds)), loss
+
+
+def _best_penalty(examples: DataFrame, folds: list[_Regression]) -> float:
+    """Weaken the penalty for as long as the held-out labels are predicted better. The folds run side by side."""
+    best, least = _PENALTIES[0], np.inf
+    for penalty in _PENALTIES:
+        fits = concurrently(examples.sparkSession, *(partial(_fit_in_task, examples, fold, penalty) for fold in folds))
+        if (loss := sum(loss for _, loss in fits)) >= least:
+            break
+        best, least = penalty, loss
+        folds = [replace(fold, start=model) for fold, (model, _) in zip(folds, fits)]
+    return best
+
+
 @dataclass(frozen=True)
 class ToxicityTrainer:
     """Fits a ``ToxicityModel`` with grades from 0, for clean, to ``n_grades - 1``.
 
     The fit sees a reproducible sample of at most ``max_documents`` labelled documents, whole, and keeps
-    at most ``max_words`` words and stems. Only their sparse features leave the executors. Unless a
-    ``penalty`` is given, it is chosen on labels that neither picked the terms nor fitted their weights.
+    at most ``max_words`` words and stems. A regression takes as many of these documents as have ``max_entries``
+    features together, which bounds its memory however long they are. Unless a ``penalty`` is given, it is
+    chosen on four folds, by labels that neither picked the terms nor fitted their weights.
     """
 
     n_grades: int = 4
     max_documents: int = 50_000
     max_words: int = 8192
     penalty: float | None = None
+    max_entries: int = 16_000_000
 
     def fit(self, docs: DataFrame, grades: DataFrame) -> ToxicityModel:
         """Learn from a table of ``doc_id`` and ``grade``.
@@ -210,7 +276,7 @@ class ToxicityTrainer:
         Labels that are null, out of range or without a document are ignored, and of several for one
         document the highest counts. Without any label, the model calls nothing toxic.
         """
-        return self._model(self._examples(docs, grades), lambda _, known: known)
+        return self._fit(docs, grades, from_flags=False)
 
     def fit_flags(self, docs: DataFrame, flags: DataFrame) -> ToxicityModel:
         """Like ``fit``, where people only said whether a ``doc_id`` is ``toxic``.
@@ -218,66 +284,29 @@ class ToxicityTrainer:
         The flagged documents are dealt into equally large grades by how thickly telling terms stand in them.
         """
         grades = flags.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
-        return self._model(self._examples(docs, grades), self._by_thickness)
-
-    def _by_thickness(self, features: SparseRows, flagged: np.ndarray) -> np.ndarray:
-        thickness = features.times(np.ones(features.shape[1]))
-        shares = np.arange(1, self.n_grades - 1) / (self.n_grades - 1)
-        steps = np.quantile(thickness[flagged > 0], shares) if flagged.any() else []
-        return flagged * (1 + np.searchsorted(steps, thickness))
-
-    def _model(self, examples: _Examples, grading: Grading) -> ToxicityModel:
-        vocabulary = examples.picked[_FOLDS]["term"].to_numpy()
-        if not len(examples.labels):
-            return ToxicityModel(vocabulary, OrdinalModel(np.zeros(0), np.full(self.n_grades - 1, np.inf)))
-        release_memory()
-        penalty = self._best_penalty(examples, grading) if self.penalty is None else self.penalty
-        features, labels = examples.part(examples.folds < _FOLDS, _FOLDS)
-        fitted = fit_ordinal(features, grading(features, labels), self.n_grades, penalty)
-        return ToxicityModel(vocabulary, OrdinalModel(fitted.weights * examples.trust(_FOLDS), fitted.thresholds))
-
-    def _best_penalty(self, examples: _Examples, grading: Grading) -> float:
-        """Weaken the penalty for as long as the held-out labels are predicted better."""
-        toxic_so_far = np.bincount(examples.folds, examples.labels > 0, _FOLDS).cumsum()
-        folds = range(min(_FOLDS, 1 + np.searchsorted(toxic_so_far, _ENOUGH_HELD_OUT)))
-        fitted: dict[int, OrdinalModel] = {}
-
-        def held_out_loss(fold: int, penalty: float) -> float:
-            features, labels = examples.part(examples.folds != fold, fold)
-            grades = grading(features, labels)
-            fitted[fold] = fit_ordinal(features, grades, self.n_grades, penalty, fitted.get(fold), _TRIAL_TOLERANCE)
-            return _log_loss(fitted[fold], *examples.part(examples.folds == fold, fold), examples.labels.max())
-
-        best, least = _PENALTIES[0], np.inf
-        for penalty in _PENALTIES:
-            if (loss := sum(held_out_loss(fold, penalty) for fold in folds)) >= least:
-                break
-            best, least = penalty, loss
-        return best
-
-    def _examples(self, docs: DataFrame, grades: DataFrame) -> _Examples:
-        usable = grades.select("doc_id", "grade").where(F.col("grade").between(0, self.n_grades - 1))
-        highest = usable.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
-        present = highest.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        fold = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).cast("int")
+        return self._fit(docs, grades, from_flags=True)
+
+    def _fit(self, docs: DataFrame, grades: DataFrame, from_flags: bool) -> ToxicityModel:
         with scope(docs.sparkSession):
-            chosen = store(present.orderBy(F.xxhash64("doc_id")).limit(self.max_documents).withColumn("fold", fold))
+            if (chosen := self._chosen(docs, grades)).isEmpty():
+                never = OrdinalModel(np.zeros(0), np.full(self.n_grades - 1, np.inf))
+                return ToxicityModel(np.zeros(0, np.int64), never)
             sample = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
             picked = _telling_terms(sample, self.max_words)
             vocabulary = np.unique(np.concatenate([terms["term"].to_numpy() for terms in picked]))
-
-            def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for chunk in text_chunks(batches, _CHUNK_BYTES):
-                    found = _features(chunk["text"], vocabulary)
-                    offsets = np.searchsorted(found.rows, np.arange(len(chunk) + 1))
-                    rows = chunk.select(["doc_id", "grade", "fold"])
-                    rows = rows.append_column("terms", as_lists(found.columns.astype(np.int32), offsets))
-                    yield rows.append_column("values", as_lists(found.values.astype(np.float32), offsets))
-
-            schema = "doc_id bigint, grade int, fold int, terms array<int>, values array<float>"
-            featured = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(featurise, schema)
-            examples = featured.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
-
-        # Views would keep the collected batches alive during the fit.
-        labels, folds = (examples[name].to_numpy().copy() for name in ("grade", "fold"))
-        return _Examples(picked, vocabulary, _as_matrix(examples, len(vocabulary)), labels, folds)
+            examples = _stored_examples(sample, vocabulary)
+            columns = [pc.index_in(vocabulary, terms["term"]).fill_null(-1).to_numpy() for terms in picked]
+            *folds, final = (
+                _Regression(fold, columns[fold], _trust(terms), self.n_grades, from_flags, self.max_entries)
+                for fold, terms in enumerate(picked)
+            )
+            penalty = _best_penalty(examples, folds) if self.penalty is None else self.penalty
+            fitted, _ = _fit_in_task(examples, final, penalty)
+        return ToxicityModel(picked[-1]["term"].to_numpy(), replace(fitted, weights=fitted.weights * final.trust))
+
+    def _chosen(self, docs: DataFrame, grades: DataFrame) -> DataFrame:
+        usable = grades.select("doc_id", "grade").where(F.col("grade").between(0, self.n_grades - 1))
+        highest = usable.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
+        present = highest.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        fold = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).cast("int")
+        return store(present.orderBy(F.xxhash64("doc_id")).limit(self.max_documents).withColumn("fold", fold))

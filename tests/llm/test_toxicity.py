@@ -1,8 +1,10 @@
 """Ordinal regression on known parameters, and toxicity on held-out documents."""
 
 import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from halfstar.llm.ordinal import SparseRows, fit_ordinal
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.toxicity import ToxicityModel, ToxicityTrainer
 from halfstar.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import rows_of
 
 GRADES = "doc_id bigint, grade int"
@@ -40,6 +42,30 @@ def test_the_regression_recovers_its_weights_and_thresholds():
     np.testing.assert_allclose([fitted.weights, fitted.thresholds], [weights, thresholds], atol=0.08)
 
 
+def test_scores_equal_those_of_a_dense_fit_by_newtons_method(spark):
+    texts = [_text(n % 20, int(n % 3 == 0)) + f" {prose(100 + n, 2)}" for n in range(60)]
+    flags = np.array([(n % 3 == 0) != (n % 11 == 0) for n in range(60)])
+    words = [[word.encode() for word in words_of(text)] for text in texts]
+    terms = [Counter([*text, *(b"-" + word[:n] for word in text for n in range(4, 9) if len(word) >= n)]) for text in words]
+    shares = pd.DataFrame(terms).fillna(0).to_numpy() / np.array([[len(text)] for text in words])
+
+    seen = np.array([[((shares[flags == flag] > 0) == holds).sum(axis=0) for holds in (0, 1)] for flag in (0, 1)])
+    by_chance = seen.sum(axis=0, keepdims=True) * seen.sum(axis=1, keepdims=True) / len(texts)
+    evidence = 2 * (seen * np.log(np.maximum(seen, 1e-9) / by_chance)).sum(axis=(0, 1)) * (seen > by_chance)[1, 1]
+    # Two more rows without terms, of a tenth of the weight, hold the threshold.
+    design = np.pad(np.sqrt(shares) * evidence**2 / (evidence**2 + 24**2), ((0, 2), (0, 1)))
+    design[:, -1], labels, credit = 1, np.append(flags, [0, 1]), np.append(np.ones(len(texts)), [0.1, 0.1])
+    weights, ridge = np.zeros(design.shape[1]), np.diag(np.append(np.full(len(evidence), 0.01), 0))
+    for _ in range(12):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (credit * (chance - labels)) + ridge @ weights
+        weights -= np.linalg.solve(design.T * (credit * chance * (1 - chance)) @ design + ridge, gradient)
+
+    docs, grades = documents(spark, enumerate(texts)), small_table(spark, enumerate(map(int, flags)), GRADES)
+    scores = ToxicityTrainer(n_grades=2, penalty=0.01).fit(docs, grades).score(docs)
+    assert [row[1] for row in rows_of(scores)] == pytest.approx(chance[:-2], abs=1e-4)
+
+
 def test_expected_severity_follows_the_grades_of_unseen_documents(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model.json"))
     docs = documents(spark, [(grade, _text(1000 + grade, grade)) for grade in range(4)])
