@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor costs
 at most part of one stage. Run as a script, the pipeline keeps these tables and can be resumed.
+
+Every stage reads texts whole, however long, and gives no rows for no rows. Repeated rows share one
+fate, ids may be null, and extra columns are passed on whatever they are called.
 """
 
 import argparse
@@ -16,7 +19,7 @@ from halfstar.llm.decontamination import Benchmark
 from halfstar.llm.documents import unused_name
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.piece_codec import PieceCodec
-from halfstar.llm.repeats import remove_repeats
+from halfstar.llm.repeats import PASSAGE, remove_repeats
 from halfstar.llm.tables import prefer_small_batches, read_corpus_table, tokenizer_file
 from halfstar.llm.toxicity import ToxicityTrainer
 from halfstar.operators.joins import stack
@@ -25,8 +28,7 @@ from halfstar.sources.scratch import scope, store_result
 from halfstar.sources.tables import table_path
 
 # A repeated passage is cut once it reaches either length.
-PASSAGE_BYTES = 240
-PASSAGE_WORDS = 51
+PASSAGE_BYTES, PASSAGE_WORDS = PASSAGE
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +45,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of a repeated passage, and drop the documents that had nothing else."""
+    """Keep a repeated passage where it first occurs, by id and place, and cut it out everywhere else.
+
+    A document that had nothing else is dropped. Null and empty texts stay.
+    """
     prefer_small_batches(spark)
-    return remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    return remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS, keep_first=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
