@@ -42,22 +42,22 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tm
     assert result.columns == [*columns, "token_ids", "n_tokens", "parity"]
     assert rows_of(result.select("doc_id", "text", "n_chars", "token_ids", "parity")) == [
         (doc_id, text, None if text is None else len(text), encode(text or ""), True)
-        for doc_id, text in [*clean, (300, f"{prose(300, 30)}()"), (301, "two[]")]
+        for doc_id, text in [*clean, sharing[0], (301, "two[]")]
     ]
 
 
-def test_repeats_of_over_fifty_words_are_cut_however_short_the_words_are(spark, tmp_path):
+def test_one_copy_of_over_fifty_repeated_words_stays_however_short_the_words_are(spark, tmp_path):
     shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(50)))
     table = "\n".join(f"| é{n} | - |" for n in range(11))
     cases = [
         (f"one {shortest} two", "one  two"),
         (f"three({shortest})four", "three()four"),
-        (f"five {table} six {table} seven", "five  six  seven"),
+        (f"five {table} six {table} seven", f"five {table} six  seven"),
         *((text, text) for text in (f"eight {fifty} nine", f"ten {fifty} eleven", shortest[::-1], "", None)),
     ]
-    docs = documents(spark, [(-1, shortest), *enumerate(text for text, _ in cases)])
+    docs = documents(spark, [(99, shortest), (-1, shortest), *enumerate(text for text, _ in cases)])
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
-    assert rows_of(cut) == list(enumerate(kept for _, kept in cases))
+    assert rows_of(cut) == [(-1, shortest), *enumerate(kept for _, kept in cases)]
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
