@@ -195,17 +195,14 @@ def _occurrences() -> dict[str, Column]:
     return {"n": F.count("*"), "first": F.min(F.struct("doc", "start"))}
 
 
-def _repeated(windows: DataFrame, keep_first: bool) -> DataFrame:
-    is_repeat = F.struct("doc", "start") > F.col("first") if keep_first else F.col("n") > 1
-    return windows.where(is_repeat).drop("digest", "n", "first")
-
-
 def _short_repeats(docs: DataFrame, rule: Rule, keep_first: bool) -> DataFrame:
     """The ``doc``, ``start`` and ``end`` of every repeated run of the rule's words that is short of its bytes."""
     texts = docs.select(row_key().alias("doc"), text_bytes().alias("text"))
     windows = store(texts.mapInArrow(partial(_digest_windows, **rule._asdict()), _WINDOWS))
     kinds = windows.groupBy("digest").agg(*(value.alias(name) for name, value in _occurrences().items()))
-    return _repeated(lookup_by_values(windows, store(kinds.where(F.col("n") > 1)), ["digest"], "inner"), keep_first)
+    recurring = store(kinds.where(F.col("n") > 1).select("digest", "first.*"))
+    repeats = lookup_by_values(windows, recurring.select("digest"), ["digest"], "left_semi")
+    return (repeats.join(recurring, recurring.columns, "left_anti") if keep_first else repeats).drop("digest")
 
 
 def _maximal_runs(spans: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -262,7 +259,9 @@ def _long_repeats(index: SuffixIndex, docs: DataFrame, widths: Sequence[int], ke
     witnesses = witnesses.select("rule", "digest", "place.doc", (place["start"] + F.col("skip")).alias("start"))
     # A group leaves each digest once, so no digest is frequent.
     alike = {name: value.over(Window.partitionBy("digest")) for name, value in _occurrences().items()}
-    across_groups = _repeated(witnesses.withColumns({"end": F.col("start") + width, **alike}), keep_first)
+    is_repeat = F.struct("doc", "start") > F.col("first") if keep_first else F.col("n") > 1
+    counted = witnesses.withColumns({"end": F.col("start") + width, **alike})
+    across_groups = counted.where(is_repeat).select(within_groups.columns)
     periodic = index.periodic_stretches().withColumn("rule", F.explode(F.lit(list(range(len(widths))))))
     if keep_first:
         periodic = periodic.withColumn("start", F.col("start") + F.col("period"))
