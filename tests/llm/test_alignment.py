@@ -83,7 +83,7 @@ def test_the_query_equals_aligning_whole_texts(spark, small_data):
 
 def test_odd_texts_repeated_rows_and_every_kind_of_white_space(spark, aligner):
     # Made up for the test: random strings of whatever decides where the tokenizers split.
-    parts = [*"   \n\t\r\x0b\x1c\x85\xa0  　᠎﻿aé.'7\0🙂", "'s", "the", "<|endoftext|>", "</s>"]
+    parts = [*"   \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u180e\ufeffaé.'7\0🙂", "'s", "the", "<|endoftext|>", "</s>"]
     draw = random.Random(3)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(3000))]
     rows = [*enumerate(texts), (3, "a "), (3, "a ")]

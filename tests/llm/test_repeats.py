@@ -20,7 +20,8 @@ def _windows(content: bytes, rule: Rule) -> list[tuple[int, int]]:
     windows = {(at, at + rule.min_bytes) for at in range(len(content) - rule.min_bytes + 1)}
     words, part = list(re.finditer(rb"\S+", content)), re.compile(rb"[0-9A-Za-z\x80-\xff]+")
     for first, last in zip(words, words[rule.min_words - 1 :]) if rule.min_words else ():
-        opening, closing = [first, *part.finditer(content, *first.span())][-1], part.search(content, *last.span()) or last
+        opening = [first, *part.finditer(content, *first.span())][-1]
+        closing = part.search(content, *last.span()) or last
         runs = (first.start(), last.end()), (opening.start(), closing.end())
         windows |= {(start, end) for start, end in runs if end - start < rule.min_bytes}
     return sorted(windows)
@@ -84,7 +85,8 @@ def test_megabytes_of_periodic_text_take_few_suffixes(spark):
     chunk = pa.record_batch({"doc": [0], "text": [rows[1][1][: 2**20]]})
     assert len(suffix_index._sample(chunk, 240, 400)) < 400
     docs = documents(spark, rows)
-    assert rows_of(find_repeats(docs, batches=1).select("spans", "kept")) == [([(1, size + 1)], b) for b in (b"()", b"<>")]
+    found = find_repeats(docs, batches=1).select("spans", "kept")
+    assert rows_of(found) == [([(1, size + 1)], b"()"), ([(1, size + 1)], b"<>")]
     assert rows_of(remove_repeats(docs, 240, 1, 51, keep_first=True)) == [(1, "< >"), (2, "(ab)")]
 
 

@@ -46,7 +46,8 @@ def rule_spans(text):
 @pytest.fixture(scope="module")
 def findings(spark):
     odd = [(None, "x9" * 900, None, False), ("a", None, "b", True), ("a", "", "b", True), ("a", "b7b7b7b7", "c", None)]
-    return with_clashing_columns(small_table(spark, [*map(labelled, range(4000)), *odd, *odd], LABELLED), ["text", "end"])
+    table = small_table(spark, [*map(labelled, range(4000)), *odd, *odd], LABELLED)
+    return with_clashing_columns(table, ["text", "end"])
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,8 @@ def test_unseen_secrets_are_caught_by_their_letters_and_their_context(spark, sca
 
 
 def test_rule_matches_equal_plain_regular_expressions(spark, scanner, small_data):
-    parts = ["Token", "API_key", "paſſwd", "toKen", "secret", *" :='\"é🙂\n", "AKIA", "ABCDEF123456", "abcdef0123456789"]
+    parts = ["Token", "API_key", "paſſwd", "toKen", "secret", *" :='\"é🙂\n"]
+    parts += ["AKIA", "ABCDEF123456", "abcdef0123456789"]
     draw = random.Random(5)
     texts = [text for (text,) in table_rows(small_data, "documents", "text")] + ODD_TEXTS
     texts += ["".join(draw.choices(parts, k=40)) for _ in range(1500)]

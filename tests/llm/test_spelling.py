@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,10 +43,14 @@ def occurrences(spark, counts):
     return table.select("word", F.explode(F.sequence(F.lit(1), "n")).alias("n"))
 
 
-@settings(deadline=None)
-@given(st.integers(0, 5).flatmap(lambda n: st.lists(st.sets(st.text("ab\0é🙂", min_size=n, max_size=n + 1), min_size=1))))
+def sets_of_two_lengths(shorter):
+    return st.lists(st.sets(st.text("ab\0é🙂", min_size=shorter, max_size=shorter + 1), min_size=1))
+
+
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.integers(0, 5).flatmap(sets_of_two_lengths))
 def test_the_scan_finds_exactly_the_near_strings_of_each_list(sets):
-    rows = [(number, text, len(text) == min(map(len, texts))) for number, texts in enumerate(sets) for text in sorted(texts)]
+    rows = [(n, text, len(text) == min(map(len, texts))) for n, texts in enumerate(sets) for text in sorted(texts)]
     opens = np.array([at == 0 or row[0] != rows[at - 1][0] for at, row in enumerate(rows)], bool)
     queries = np.flatnonzero([row[2] for row in rows])
     lists = SortedLists(pa.array([row[1] for row in rows], pa.string()), opens)

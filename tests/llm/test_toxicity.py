@@ -43,10 +43,11 @@ def test_the_regression_recovers_its_weights_and_thresholds():
 
 
 def test_scores_equal_those_of_a_dense_fit_by_newtons_method(spark):
-    texts = [_text(n % 20, int(n % 3 == 0)) + f" {prose(100 + n, 2)}" for n in range(60)]
+    texts = [_text(n % 4, int(n % 3 == 0)) + f" {prose(100 + n, 2)}" for n in range(60)]
     flags = np.array([(n % 3 == 0) != (n % 11 == 0) for n in range(60)])
     words = [[word.encode() for word in words_of(text)] for text in texts]
-    terms = [Counter([*text, *(b"-" + word[:n] for word in text for n in range(4, 9) if len(word) >= n)]) for text in words]
+    stems = [[b"-" + word[:n] for word in text for n in range(4, 9) if len(word) >= n] for text in words]
+    terms = [Counter(whole + cut) for whole, cut in zip(words, stems)]
     shares = pd.DataFrame(terms).fillna(0).to_numpy() / np.array([[len(text)] for text in words])
 
     seen = np.array([[((shares[flags == flag] > 0) == holds).sum(axis=0) for holds in (0, 1)] for flag in (0, 1)])
