@@ -46,7 +46,7 @@ def calibrate(scored: DataFrame, percent: int = COVERAGE_PERCENT) -> dict[int, f
 
 
 def with_intervals(predictions: DataFrame, half_widths: Mapping[int, float | None]) -> DataFrame:
-    """Rows of ``BiasModel.predict`` with their ``user_band``, its ``half_width``, and unclamped ``low`` and ``high``."""
+    """Predicted rows with their ``user_band``, its ``half_width``, and the unclamped ``low`` and ``high``."""
     widths = [F.when(F.col("user_band") == band, double(width)) for band, width in half_widths.items()]
     banded = predictions.withColumn("user_band", support_band("user_n"))
     pred, half_width = F.col("pred"), F.coalesce(*widths, double(None))

@@ -65,7 +65,8 @@ def aggregate_as_of(
         return [column.alias(name) for name, column in place.items()]
 
     values = [how.value.alias(name) for name, how in running.items()]
-    known = history.dropna(subset=[*on, time]).select(*placed(history, _KNOWN if inclusive else _NOT_YET_KNOWN), *values)
+    usable = history.dropna(subset=[*on, time])
+    known = usable.select(*placed(history, _KNOWN if inclusive else _NOT_YET_KNOWN), *values)
     timeline = stack(rows.select(*placed(rows, _ASKING), F.struct("*").alias("row")), known)
 
     order = [F.desc_nulls_first("time") if forward else F.asc_nulls_first("time"), F.col("turn")]
@@ -98,4 +99,5 @@ def as_of_join(
     joined = aggregate_as_of(rows, history, on, time, nearest, inclusive=inclusive, forward=forward)
     if within is None:
         return joined
-    return joined.withColumn(name, F.when(F.try_subtract(time, F.col(name)[time]).between(-within, within), F.col(name)))
+    is_near = F.try_subtract(time, F.col(name)[time]).between(-within, within)
+    return joined.withColumn(name, F.when(is_near, F.col(name)))

@@ -90,7 +90,8 @@ def test_date_named_files_come_in_order_and_clashing_names_are_refused(spark, tm
 
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
     texts = [f"{i}::é{i}::4::{i}" for i in range(300_000)]
-    lines = UnpackedArchives.of_table(as_table(spark, {1: zipped([("ratings.dat", "\r\n".join(texts))])})).lines(RATINGS_MEMBER)
+    archives = as_table(spark, {1: zipped([("ratings.dat", "\r\n".join(texts))])})
+    lines = UnpackedArchives.of_table(archives).lines(RATINGS_MEMBER)
     in_order = lines.toArrow().sort_by("line_no")
     assert in_order["line"].to_pylist() == texts
     assert in_order["line_no"].to_pylist() == list(range(1, len(texts) + 1))

@@ -35,7 +35,7 @@ def visible(key, time, inclusive, forward):
 def sides(request, spark, monkeypatch):
     """The columns are named like those that the join works with."""
     if request.param == "in ranges":
-        monkeypatch.setattr(as_of, "hot_keys", lambda rows, key: [row[0] for row in rows.select(key).distinct().head(4)])
+        monkeypatch.setattr(as_of, "hot_keys", lambda rows, key: [h for (h,) in rows.select(key).distinct().head(4)])
     rows = small_table(spark, ROWS, "row bigint, key bigint, time bigint").coalesce(2)
     return rows, small_table(spark, HISTORY, "key bigint, time bigint, turn int").coalesce(2)
 

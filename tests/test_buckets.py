@@ -25,7 +25,8 @@ def data_dir(tmp_path_factory):
     """One user has a third of all ratings."""
     log = [(BUSY_USER if i % 3 == 0 else i % 1999, i % 9001, 1 + i % 9 / 2, i * 40_000) for i in range(30_000)]
     movies = [(i, f"Film ({1950 + i % 40})", ["Spy", "Spy|Farce", None][i % 3]) for i in range(8000)]
-    return write_data_folder(tmp_path_factory.mktemp("busy"), ratings=log[3000:], holdout_ratings=log[:3000], movies=movies)
+    path = tmp_path_factory.mktemp("busy")
+    return write_data_folder(path, ratings=log[3000:], holdout_ratings=log[:3000], movies=movies)
 
 
 @pytest.fixture(scope="module")

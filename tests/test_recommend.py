@@ -122,8 +122,8 @@ def test_recall_holds_where_it_takes_more_cells_than_can_be_broadcast(spark, mon
     tastes = np.random.default_rng(0).normal(size=(1200, 18))
     tastes /= np.linalg.norm(tastes, axis=1, keepdims=True)
     rows = [(user, 20, list(map(str, range(18))), taste.tolist()) for user, taste in enumerate(tastes)]
-    users = small_table(spark, rows, "user_id bigint, user_n int, rated_genres array<string>, genre_biases array<double>")
-    found = taste_neighbours(users, users_per_cell=16).toPandas()
+    schema = "user_id bigint, user_n int, rated_genres array<string>, genre_biases array<double>"
+    found = taste_neighbours(small_table(spark, rows, schema), users_per_cell=16).toPandas()
     tenth_best = np.sort(tastes @ tastes.T)[:, -11]
     assert (found.similarity >= tenth_best[found.user_id] - 1e-6).mean() >= 0.9
 
