@@ -99,16 +99,28 @@ def _sort_suffixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return np.argsort(order), np.insert(common, 0, 0)
 
 
+def _place_ranks(docs: pa.StructArray, offsets: np.ndarray) -> np.ndarray:
+    """Numbers that rise with document and offset. A row that is there twice has the same places, and so ranks."""
+    places = np.array([offsets, *reversed(docs.flatten())])
+    order, ranks = np.lexsort(places), np.empty(len(offsets), np.int64)
+    ranks[order] = np.cumsum(np.diff(places[:, order], prepend=0).any(axis=0))
+    return ranks
+
+
+def _repeats_among(rows: np.ndarray, is_first: np.ndarray, ranks: np.ndarray, keep_first: bool) -> np.ndarray:
+    """Of windows that come kind by kind and then by place, those that count as repeats."""
+    if keep_first:
+        return rows[ranks[rows] > ranks[rows[is_first]][np.cumsum(is_first) - 1]]
+    return rows[~(is_first & np.roll(is_first, -1))]
+
+
 class _Group:
     """Contexts in the order of their first places, each sorted forwards and backwards from its suffix."""
 
     def __init__(self, table: pa.Table, min_bytes: int):
         first = pc.list_element(table["places"], 0).combine_chunks()
-        position = first.field("start").to_numpy() + table["before"].to_numpy()
-        anchors = np.array([position, *reversed(first.field("doc").flatten())])
-        table = table.take(order := np.lexsort(anchors))
-        # A row that is there twice has one place, which is the first for both or for neither.
-        self._place = np.cumsum(np.diff(anchors[:, order], prepend=0).any(axis=0))
+        ranks = _place_ranks(first.field("doc"), first.field("start").to_numpy() + table["before"].to_numpy())
+        table, self._ranks = table.take(np.argsort(ranks)), np.sort(ranks)
         self._places, self._is_split = table["places"], table["pieces"].to_numpy() > 1
         self._data, self._offsets = data, offsets = byte_view(table["context"].combine_chunks())
         # The windows that picked the suffix start from ``least_lead`` to ``before`` bytes before it.
@@ -140,10 +152,7 @@ class _Group:
         is_witness = np.zeros(len(self._data), bool)
         for lead in range(int(before.max()) + 1):
             rows, is_first = self._equal_windows(lead, width)
-            if keep_first:
-                repeated = rows[self._place[rows] > self._place[rows[is_first]][np.cumsum(is_first) - 1]]
-            else:
-                repeated = rows[~(is_first & np.roll(is_first, -1))]
+            repeated = _repeats_among(rows, is_first, self._ranks, keep_first)
             low[repeated] = np.minimum(low[repeated], before[repeated] - lead)
             high[repeated] = np.maximum(high[repeated], before[repeated] - lead + width)
             is_witness[self._anchors[rows[is_first & self._is_split[rows]]] - lead] = True
@@ -180,14 +189,22 @@ def _word_windows(texts: pa.Array, min_words: int, min_bytes: int) -> np.ndarray
     return windows[:, windows[1] - windows[0] < min_bytes]
 
 
-def _digest_windows(batches: Iterator[pa.RecordBatch], min_words: int, min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _digest_windows(batches: Iterator[pa.RecordBatch], rule: Rule, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Per chunk, the first window of each ``digest``, and without a digest those that the chunk shows to repeat."""
     for chunk in text_chunks(batches, _CONTEXT_BYTES):
         data, offsets = byte_view(chunk["text"])
-        windows, text = _word_windows(chunk["text"], min_words, min_bytes), memoryview(data)
+        windows, text = _word_windows(chunk["text"], rule.min_words, rule.min_bytes), memoryview(data)
         rows = run_of(windows[0], offsets)
         digests = pa.array((xxh3_128_digest(text[low:high]) for low, high in zip(*windows)), pa.binary())
         starts, ends = (windows - offsets[rows]).astype(np.int32)
-        yield pa.record_batch({"doc": chunk["doc"].take(rows), "start": starts, "end": ends, "digest": digests})
+        found = pa.record_batch({"doc": chunk["doc"].take(rows), "start": starts, "end": ends})
+
+        kinds, ranks = digests.dictionary_encode().indices.to_numpy(), _place_ranks(found["doc"], starts)
+        order = np.lexsort([ranks, kinds])
+        is_first = changes(kinds[order])
+        settled = found.take(_repeats_among(order, is_first, ranks, keep_first))
+        yield settled.append_column("digest", pa.nulls(len(settled), pa.binary()))
+        yield found.append_column("digest", digests).take(order[is_first])
 
 
 def _occurrences() -> dict[str, Column]:
@@ -198,11 +215,14 @@ def _occurrences() -> dict[str, Column]:
 def _short_repeats(docs: DataFrame, rule: Rule, keep_first: bool) -> DataFrame:
     """The ``doc``, ``start`` and ``end`` of every repeated run of the rule's words that is short of its bytes."""
     texts = docs.select(row_key().alias("doc"), text_bytes().alias("text"))
-    windows = store(texts.mapInArrow(partial(_digest_windows, **rule._asdict()), _WINDOWS))
+    found = store(texts.mapInArrow(partial(_digest_windows, rule=rule, keep_first=keep_first), _WINDOWS))
+    settled, windows = found.where(F.isnull("digest")), found.where(F.isnotnull("digest"))
     kinds = windows.groupBy("digest").agg(*(value.alias(name) for name, value in _occurrences().items()))
     recurring = store(kinds.where(F.col("n") > 1).select("digest", "first.*"))
     repeats = lookup_by_values(windows, recurring.select("digest"), ["digest"], "left_semi")
-    return (repeats.join(recurring, recurring.columns, "left_anti") if keep_first else repeats).drop("digest")
+    if keep_first:
+        repeats = repeats.join(recurring, recurring.columns, "left_anti")
+    return stack(settled, repeats).drop("digest")
 
 
 def _maximal_runs(spans: DataFrame, names: Sequence[str]) -> DataFrame:
