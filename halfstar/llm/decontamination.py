@@ -1,16 +1,18 @@
 """Finding benchmark text in training documents with suffix arrays of the training words.
 
-Each task cuts its documents into shards, builds a shard's suffix array, and binary-searches every
-suffix of every benchmark item in it. Words are compared as they are, never by hash. The documents
-are scanned once and not shuffled. Spark writes the benchmark to the shared scratch folder in blocks
-of bounded size, and a task reads them one at a time.
+Each task cuts its documents into shards, builds a shard's suffix array, and binary-searches the
+suffixes of the benchmark's items in it. A sieve of hashes first sets aside the items that cannot
+match the shard; matches themselves are decided on the words. The documents are scanned once and not
+shuffled. Spark writes the benchmark to the shared scratch folder in blocks of bounded size, and a
+task reads them one at a time, for many shards at once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.buffers import as_lists, as_structs, offsets_of, ranges, run_of, text_chunks
+from halfstar.llm.buffers import as_lists, as_structs, offsets_of, ranges, release_memory, run_of, text_chunks
 from halfstar.llm.documents import ROW_KEY_TYPE, row_key, text_bytes, without
-from halfstar.llm.suffix_array import SuffixSearch, suffix_array
+from halfstar.llm.suffix_array import SuffixSearch, match_lengths, suffix_array
+from halfstar.llm.window_sieve import WindowSieve
 from halfstar.llm.words import NOT_ALPHANUMERIC, Words
 from halfstar.runtime import ship_with_tasks
 from halfstar.sources import files
@@ -36,13 +39,17 @@ CONTAMINATED_PERCENT = 5
 SHARD_BYTES = 2 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
+# So much training text shares one reading of the benchmark.
+PASS_BYTES = 32 * 2**20
+
 _ITEM_OVERHEAD = 32
 _OVERLAPS = (
     f"doc {ROW_KEY_TYPE}, doc_id bigint, n_words bigint,"
-    " spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
+    " spans array<struct<start: bigint, end: bigint>>, item_ids array<string>,"
+    " longest_words bigint, longest_start bigint"
 )
 _LONGEST = "item_id string, n_matched bigint, doc_id bigint, doc_word bigint, item_word bigint"
-_HITS = pa.schema({"row": pa.int64(), "item_id": pa.string()})
+_ITEMS = pa.schema({"item_id": pa.string(), "text": pa.binary()})
 
 
 def _spaced(codes: np.ndarray, counts: np.ndarray, ends: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,15 +57,32 @@ def _spaced(codes: np.ndarray, counts: np.ndarray, ends: np.ndarray | int) -> tu
     return np.insert(codes.astype(np.int64), counts.cumsum(), ends), offsets_of(counts + 1)
 
 
+def _read_block(uri: str) -> pa.Table:
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return pq.read_table(path, schema=_ITEMS, filesystem=system, partitioning=None, use_threads=False)
+
+
 class _Items:
-    """A block of the benchmark, read from its folder and split into words."""
+    """Some items of the benchmark, split into words."""
+
+    def __init__(self, table: pa.Table):
+        words = Words(table["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        self.ids, self.counts = table["item_id"].combine_chunks(), words.counts
+        self.words = words.strings().dictionary_encode()
+
 
-    def __init__(self, uri: str):
-        system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        table = pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
-        block = {name: table[name].combine_chunks() for name in ("item_id", "text")}
-        words = Words(block["text"], NOT_ALPHANUMERIC)
-        self.ids, self.counts, self.words = block["item_id"], words.counts, words.strings().dictionary_encode()
+@dataclass(frozen=True)
+class _SievedBlock:
+    """A block of the benchmark with the sieve of its windows."""
+
+    items: pa.Table
+    sieve: WindowSieve
+
+    @classmethod
+    def read(cls, uri: str, window: int) -> "_SievedBlock":
+        items = _read_block(uri)
+        words = Words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        return cls(items, WindowSieve(words.hashes(), words.counts, window))
 
 
 class _Shard:
@@ -71,48 +95,60 @@ class _Shard:
         self.text, self.doc_offsets = _spaced(coded.indices.to_numpy(), words.counts, ends)
         self.docs, self.dictionary, self.order = docs, coded.dictionary, suffix_array(self.text)
 
-    def _search(self, block: _Items) -> tuple[SuffixSearch, np.ndarray, np.ndarray]:
-        """The search for a block, the item at each place of its pattern, and the items' offsets in that."""
+    def _pattern(self, block: _Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The items in the shard's word codes, the item at each place of that pattern, and the items' offsets."""
         in_items = pc.index_in(self.dictionary, block.words.dictionary).fill_null(-1).to_numpy()
         codes = np.full(len(block.words.dictionary), -1)
         codes[in_items[in_items >= 0]] = np.flatnonzero(in_items >= 0)
         pattern, item_offsets = _spaced(codes[block.words.indices.to_numpy()], block.counts, -1)
         item_at = np.repeat(np.arange(len(block.ids)), block.counts + 1)
-        return SuffixSearch(self.text, self.order, pattern), item_at, item_offsets
+        return pattern, item_at, item_offsets
 
-    def _cover(self, block: _Items, window: int, coverage: np.ndarray) -> pa.RecordBatch:
-        """Note in ``coverage`` where the block's windows open and close, and return which rows hit which items."""
-        search, item_at, _ = self._search(block)
+    def _windows(self, block: _Items, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per place, the longest match that starts there with a whole window; and which rows hit which items."""
+        pattern, item_at, _ = self._pattern(block)
+        search, lengths = SuffixSearch(self.text, self.order, pattern), np.zeros(len(self.text), np.int64)
         needed, n_items, pairs = np.minimum(block.counts, window), len(block.ids), [np.zeros(0, np.int64)]
         while search.depth < window and search.deepen():
             items = item_at[search.starts]
             complete = needed[items] == search.depth
             low, high, items = np.unique([search.low[complete], search.high[complete], items[complete]], axis=1)
             places = search.order[ranges(low, high - low)]
-            coverage[places] += 1
-            coverage[places + search.depth] -= 1
+            lengths[places] = search.depth
             pairs.append(np.unique(run_of(places, self.doc_offsets) * n_items + np.repeat(items, high - low)))
-        rows, items = np.divmod(np.unique(np.concatenate(pairs)), n_items)
-        return pa.record_batch([rows, block.ids.take(items)], schema=_HITS)
-
-    def overlaps(self, blocks: Iterable[_Items], window: int) -> pa.RecordBatch:
-        """Per document: the word ranges that the items' windows cover, and those items."""
-        coverage = np.zeros(self.doc_offsets[-1], np.int32)
-        hits = pa.Table.from_batches([self._cover(block, window, coverage) for block in blocks], _HITS).sort_by("row")
 
-        starts, ends = np.flatnonzero(np.diff(coverage.cumsum() > 0, prepend=False)).reshape(-1, 2).T
+        # A longer match consists of whole windows, so only what those cover is followed further.
+        starts, ends = _stretches(lengths * (lengths == window))
+        places = ranges(starts, ends - starts + 1)
+        stretches = self.text[places]
+        stretches[offsets_of(ends - starts + 1)[1:] - 1] = -1
+        lengths[places] = np.where(lengths[places] == window, match_lengths(stretches, pattern), lengths[places])
+        return lengths, *np.divmod(np.unique(np.concatenate(pairs)), n_items)
+
+    def overlaps(self, block: _Items, window: int) -> pa.RecordBatch:
+        """Per document: the word ranges that the items' windows cover, those items, and the longest match."""
+        lengths, rows, items = self._windows(block, window)
+        starts, ends = _stretches(np.minimum(lengths, window))
         origins = self.doc_offsets[run_of(starts, self.doc_offsets)]
-        spans = as_lists(
-            as_structs(start=starts - origins, end=ends - origins), np.searchsorted(starts, self.doc_offsets)
+        spans = as_structs(start=starts - origins, end=ends - origins)
+        size, firsts = len(lengths), self.doc_offsets[:-1]
+        negated, places = np.divmod(np.minimum.reduceat(np.arange(size) - lengths * size, firsts), size)
+        return pa.record_batch(
+            {
+                "doc": self.docs["doc"],
+                "doc_id": self.docs["doc_id"],
+                "n_words": np.diff(self.doc_offsets) - 1,
+                "spans": as_lists(spans, np.searchsorted(starts, self.doc_offsets)),
+                "item_ids": as_lists(block.ids.take(items), np.searchsorted(rows, np.arange(len(self.docs) + 1))),
+                "longest_words": -negated,
+                "longest_start": pa.array(places - firsts, mask=negated == 0),
+            }
         )
-        bounds = np.searchsorted(hits["row"].to_numpy(), np.arange(len(self.docs) + 1))
-        item_ids = as_lists(hits["item_id"].combine_chunks(), bounds)
-        found = {"n_words": np.diff(self.doc_offsets) - 1, "spans": spans, "item_ids": item_ids}
-        return pa.record_batch({"doc": self.docs["doc"], "doc_id": self.docs["doc_id"], **found})
 
     def longest(self, block: _Items) -> pa.RecordBatch:
         """Per item with any match: the longest, the first of these in the item, at its first place in the shard."""
-        search, item_at, item_offsets = self._search(block)
+        pattern, item_at, item_offsets = self._pattern(block)
+        search = SuffixSearch(self.text, self.order, pattern)
         depth, start, low, high = np.zeros((4, len(block.ids)), np.int64)
         while search.deepen():
             items, firsts = np.unique(item_at[search.starts], return_index=True)
@@ -133,6 +169,59 @@ class _Shard:
         )
 
 
+def _stretches(lengths: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the maximal ranges that are covered by so many words from each place."""
+    places = np.arange(len(lengths))
+    covered = np.maximum.accumulate(places + lengths) > places
+    return np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
+
+
+def _passes(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The texts of consecutive shards, about ``PASS_BYTES`` of them at a time."""
+    held, size = [], 0
+    for chunk in text_chunks(batches, SHARD_BYTES):
+        held.append(chunk)
+        size += chunk.nbytes
+        if size >= PASS_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _find_overlaps(batches: Iterator[pa.RecordBatch], uris: list[str], window: int) -> Iterator[pa.RecordBatch]:
+    # A benchmark of a single block is read only once per task.
+    read = lru_cache(maxsize=1)(_SievedBlock.read)
+    for chunks in _passes(batches):
+        hashes = [Words(chunk["text"], NOT_ALPHANUMERIC).hashes() for chunk in chunks]
+        # Items are kept once for the whole pass, and each shard notes the numbers of its own.
+        kept, numbers = _ITEMS.empty_table(), [np.zeros(0, np.int64)] * len(chunks)
+        for uri in uris:
+            block = read(uri, window)
+            found = [block.sieve.candidates(words) for words in hashes]
+            wanted = np.unique(np.concatenate(found))
+            numbers = [np.append(old, len(kept) + np.searchsorted(wanted, new)) for old, new in zip(numbers, found)]
+            kept = pa.concat_tables([kept, block.items.take(wanted)])
+        del hashes
+        kept = kept.combine_chunks()
+        for chunk, own in zip(chunks, numbers):
+            yield _Shard(chunk).overlaps(_Items(kept.take(own)), window)
+        chunks.clear()
+    release_memory()
+
+
+def _find_longest(batches: Iterator[pa.RecordBatch], uris: list[str]) -> Iterator[pa.RecordBatch]:
+    for chunks in _passes(batches):
+        shards = [_Shard(chunk.sort_by("doc_id", null_placement="at_start")) for chunk in chunks]
+        for uri in uris:
+            items = _Items(_read_block(uri))
+            yield from (shard.longest(items) for shard in shards)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("doc"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+
+
 def _covered(spans: Column) -> Column:
     """How many words lie in any of the spans."""
 
@@ -160,38 +249,32 @@ class Benchmark:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         spark, folder = items.sparkSession, new_folder(items.sparkSession)
         items.withColumn("block", block).repartition(n_blocks, "block").write.partitionBy("block").parquet(folder)
-        self._folder = files.qualified(spark, folder)
-        self._blocks = [name for name in files.names_in(spark, folder) if name.startswith("block=")]
-
-    def _scan(
-        self, docs: DataFrame, report: Callable[[_Shard, Iterator[_Items]], Iterable[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
-        texts = docs.select(row_key().alias("doc"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        folder, names = self._folder, self._blocks
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A benchmark of a single block is read only once per task.
-            read = lru_cache(maxsize=1)(lambda name: _Items(f"{folder}/{name}"))
-            for chunk in text_chunks(batches, SHARD_BYTES):
-                yield from report(_Shard(chunk.sort_by("doc_id", null_placement="at_start")), map(read, names))
-
-        return texts.mapInArrow(search, schema)
+        root = files.qualified(spark, folder)
+        self._blocks = [f"{root}/{name}" for name in files.names_in(spark, folder) if name.startswith("block=")]
 
     def _overlaps(self, docs: DataFrame, window: int, percent: int) -> DataFrame:
-        found = self._scan(docs, lambda shard, blocks: [shard.overlaps(blocks, window)], _OVERLAPS)
+        found = _keyed_texts(docs).mapInArrow(partial(_find_overlaps, uris=self._blocks, window=window), _OVERLAPS)
         item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
-        counted = found.select("doc", "doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", item_ids)
+        hits = _covered(F.col("spans")).alias("n_hit"), "spans", item_ids, "longest_words", "longest_start"
+        counted = found.select("doc", "doc_id", "n_words", *hits)
         n_hit = F.col("n_hit")
         return counted.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words")))
 
-    def overlaps(self, docs: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT) -> DataFrame:
+    def overlaps(
+        self, docs: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT, longest: bool = False
+    ) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, ``n_hit``, the hit word ``spans``, their ``item_ids`` and ``contaminated``.
 
         A word is hit if it lies in an occurrence of ``window`` consecutive words of an item, or of all
         of a shorter item. A document is contaminated if some words, and at least ``percent`` of them,
-        are hit. Null and empty texts are clean. Repeated rows and null ids get their row like any other.
+        are hit. Null and empty texts are clean. Repeated rows and null ids get their row like any other,
+        and no rows give no rows. Other columns are not read, so they may have any name.
+
+        ``longest`` adds the longest verbatim match with one item that makes a hit: its ``longest_words``
+        and its ``longest_start``, the earliest of equals. Without a hit they are 0 and null.
         """
-        return self._overlaps(docs, window, percent).drop("doc")
+        found = self._overlaps(docs, window, percent).drop("doc")
+        return found if longest else found.drop("longest_words", "longest_start")
 
     def remove(self, docs: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT) -> DataFrame:
         """The documents that are not contaminated."""
@@ -203,9 +286,10 @@ class Benchmark:
         """Per item that shares a word with the corpus: its longest verbatim match, as ``n_matched`` words.
 
         It starts at word ``item_word`` of the item and ``doc_word`` of ``doc_id``, both counted from 0.
-        Of equally long matches, the first in the item wins, then the smallest id and place.
+        Of equally long matches, the first in the item wins, then the smallest id and place. A single word
+        counts here, so no item can be sieved out: the work grows with the corpus times the benchmark.
         """
-        candidates = self._scan(docs, lambda shard, blocks: map(shard.longest, blocks), _LONGEST)
+        candidates = _keyed_texts(docs).mapInArrow(partial(_find_longest, uris=self._blocks), _LONGEST)
         match = F.struct("n_matched", "item_word", "doc_id", "doc_word")
         best = F.min_by(match, F.struct(-F.col("n_matched"), "item_word", "doc_id", "doc_word"))
         return candidates.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")

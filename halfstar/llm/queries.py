@@ -102,15 +102,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document repeat benchmark items, which items, and whether it is contaminated."""
+    """How many words of every document repeat benchmark items, which items, and whether it is contaminated.
+
+    The length and the start of its longest verbatim match follow.
+    """
     benchmark = Benchmark(read_corpus_table(spark, data_dir, "benchmark"))
-    return benchmark.overlaps(_documents(spark, data_dir)).select(
+    return benchmark.overlaps(_documents(spark, data_dir), longest=True).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "longest_words",
+        "longest_start",
     )
 
 

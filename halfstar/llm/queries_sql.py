@@ -33,9 +33,11 @@ BENCHMARK_OVERLAP = f"""
 WITH docs AS (
     SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents
 ), items AS (
-    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
+    SELECT row_number() OVER () AS item_row, item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words,
+        least(len(words), 13) AS width
+    FROM benchmark
 ), item_windows AS (
-    SELECT item_id, width,
+    SELECT item_row, item_id, width, unnest(range(1, len(words) - width + 2)) AS item_start,
         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0
 ), doc_windows AS (
@@ -45,9 +47,19 @@ WITH docs AS (
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
     FROM doc_windows JOIN item_windows USING (phrase)
+), diagonals AS (
+    SELECT doc_id, item_row, width, start, start - item_start AS shift,
+        start - row_number() OVER (PARTITION BY doc_id, item_row, start - item_start ORDER BY start) AS run
+    FROM doc_windows JOIN item_windows USING (phrase)
+), longest AS (
+    SELECT doc_id, count(*) + width - 1 AS n, min(start) - 1 AS first_word
+    FROM diagonals GROUP BY doc_id, item_row, width, shift, run
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, first_word) = 1
 )
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+    coalesce(max(n), 0) AS longest_words, max(first_word) AS longest_start
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
+GROUP BY doc_id, n_words
 """

@@ -32,6 +32,30 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def match_lengths(text: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """Per place of the text, how many symbols from there on occur in the pattern. Negative symbols match nothing.
+
+    In the sorted suffixes of both, the best partner is the pattern's nearest suffix on either side. Their
+    common length is read off the ranks of 1, 2, 4, ... symbols, so long or periodic matches cost few passes.
+    """
+    symbols = np.concatenate([text, [-1], pattern, [-1]])
+    size = len(symbols)
+    levels = [np.unique(np.where(symbols < 0, ~np.arange(size), symbols), return_inverse=True)[1].astype(np.int32)]
+    while levels[-1].max() < size - 1:
+        pairs = levels[-1].astype(np.int64) * size + np.roll(levels[-1], -(2 ** (len(levels) - 1)))
+        levels.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
+
+    ranks, places = levels.pop(), np.arange(len(text))
+    in_pattern = len(text) + np.argsort(ranks[len(text) :])
+    after = np.searchsorted(ranks[in_pattern], ranks[places])
+    partners = in_pattern.take([after - 1, after], mode="clip")
+    lengths = np.zeros(partners.shape, np.int64)
+    while levels:
+        level = levels.pop()
+        lengths += (level[places + lengths] == level[partners + lengths]) * 2 ** len(levels)
+    return lengths.max(axis=0)
+
+
 class SuffixSearch:
     """Searches a text, with its suffix array as ``order``, for every suffix of a pattern, one symbol at a step.
 

@@ -9,7 +9,9 @@ from hypothesis import strategies as st
 
 from halfstar.llm import decontamination, queries, queries_sql
 from halfstar.llm.decontamination import Benchmark
-from halfstar.llm.suffix_array import suffix_array
+from halfstar.llm.suffix_array import match_lengths, suffix_array
+from halfstar.llm.window_sieve import WindowSieve
+from halfstar.llm.words import mix
 from halfstar.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, prose, sql_result, with_clashing_columns, words_of
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -100,6 +102,55 @@ def test_many_blocks_are_searched_in_one_scan_without_being_collected(spark, mon
     assert rows_of(longest) == [(str(n), 15, 0, n, 0) for n in range(10)]
 
 
+def _shared_from(words: list, at: int, item: list) -> int:
+    """How many words from this place on occur in the item."""
+    runs = {tuple(item[start:end]) for start in range(len(item)) for end in range(start + 1, len(item) + 1)}
+    return sum(tuple(words[at:end]) in runs for end in range(at + 1, len(words) + 1))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-1, 1), max_size=30), st.lists(st.integers(-1, 1), max_size=30))
+def test_match_lengths_equal_those_of_direct_comparison(text, pattern):
+    matchable = [symbol if symbol >= 0 else None for symbol in pattern]
+    expected = [_shared_from(text, at, matchable) for at in range(len(text))]
+    assert match_lengths(np.array(text, np.int64), np.array(pattern, np.int64)).tolist() == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(1, 3), max_size=7), max_size=8), st.lists(st.integers(1, 3), max_size=20))
+def test_the_sieve_passes_just_the_items_with_a_window_in_the_text(items, text):
+    counts, words = np.array([len(item) for item in items], np.int64), np.array(sum(items, []), np.uint64)
+    expected = [
+        number
+        for number, item in enumerate(items)
+        if item and any(_shared_from(text, at, item) >= min(4, len(item)) for at in range(len(text)))
+    ]
+    assert WindowSieve(mix(words), counts, 4).candidates(mix(np.array(text, np.uint64))).tolist() == expected
+
+
+def test_each_documents_longest_match_equals_that_of_direct_comparison(spark, monkeypatch):
+    for name, size in {"SHARD_BYTES": 300, "BLOCK_BYTES": 200, "PASS_BYTES": 900}.items():
+        monkeypatch.setattr(decontamination, name, size)
+    draw = random.Random(2)
+    items = [*enumerate(_babble(draw, 30) for _ in range(8)), (8, "b b b b"), (9, "two spaces")]
+    rows = list(enumerate([*ODD_TEXTS, f"x {items[0][1]} y {items[0][1]}", *(_babble(draw, 60) for _ in range(30))]))
+    wordings, expected = [words_of(item) for _, item in items], []
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
+        shared = [(_shared_from(words, at, item), at, item) for at in range(len(words)) for item in wordings]
+        length, start = min(((-n, at) for n, at, item in shared if n >= min(13, len(item))), default=(0, None))
+        expected.append((doc_id, -length, start))
+    found = Benchmark(small_table(spark, items, ITEMS)).overlaps(documents(spark, rows), longest=True)
+    assert rows_of(found.select("doc_id", "longest_words", "longest_start")) == expected
+
+
+def test_very_long_and_periodic_matches_are_measured_whole(spark):
+    items = [(1, "la " * 60_000), (2, prose(0, 50_000))]
+    rows = [(1, "one two " + "la " * 90_000), (2, f"one {items[1][1]} end")]
+    found = Benchmark(small_table(spark, items, ITEMS)).overlaps(documents(spark, rows), longest=True)
+    expected = [(1, 90_000, 60_000, 2), (2, 50_000, 50_000, 1)]
+    assert rows_of(found.select("doc_id", "n_hit", "longest_words", "longest_start")) == expected
+
+
 def test_empty_tables(spark):
     no_items, one_item = (Benchmark(small_table(spark, rows, ITEMS)) for rows in ([], [(1, "word")]))
     assert rows_of(no_items.overlaps(documents(spark, [(1, "word")]))) == [(1, 1, 0, [], [], False)]
