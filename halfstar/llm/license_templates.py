@@ -1,5 +1,6 @@
 """The licence notices that a scan looks for by default."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -23,22 +24,83 @@ BASE_PHRASES = (
     Template("cc-by-nc", "CC BY-NC"),
 )
 
-# Other short statements, and SPDX tags.
-STATEMENTS = (
-    Template("all-rights-reserved", "All rights reserved"),
-    Template("gpl-2", "GNU General Public License, version 2"),
-    Template("gpl-3", "GNU General Public License, version 3"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("agpl", "GNU Affero General Public License"),
-    Template("cc-by", "CC BY 4.0"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc0", "CC0 1.0"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    Template("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    Template("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
-    Template("bsd", "SPDX-License-Identifier: BSD"),
-)
+# Per label, the SPDX identifiers that earn it. One also stands for those it begins, such as its "-or-later" form.
+_SPDX_IDS = {
+    "agpl": ("AGPL",),
+    "apache-2": ("Apache-2.0",),
+    "artistic": ("Artistic",),
+    "boost": ("BSL-1.0",),
+    "bsd": ("BSD", "0BSD"),
+    "cddl": ("CDDL",),
+    "epl": ("EPL",),
+    "eupl": ("EUPL",),
+    "gfdl": ("GFDL",),
+    "gpl-2": ("GPL-2.0",),
+    "gpl-3": ("GPL-3.0",),
+    "isc": ("ISC",),
+    "lgpl": ("LGPL",),
+    "mit": ("MIT",),
+    "mpl-1": ("MPL-1",),
+    "mpl-2": ("MPL-2.0",),
+    "odbl": ("ODbL",),
+    "ofl": ("OFL",),
+    "unlicense": ("Unlicense",),
+    "zlib": ("Zlib",),
+}
+
+# Per label, what running text calls the licence.
+_NAMES = {
+    "agpl": ("GNU Affero General Public License", "AGPLv3"),
+    "all-rights-reserved": ("All rights reserved",),
+    "apache-2": ("Apache License 2.0", "Apache 2.0 license"),
+    "artistic": ("Artistic License 1.0", "Artistic License 2.0"),
+    "boost": ("Boost Software License",),
+    "bsd": ("BSD 2-Clause", "BSD 3-Clause", "under the BSD license"),
+    "cc0": ("CC0 1.0", "creativecommons.org/publicdomain/zero"),
+    "cddl": ("Common Development and Distribution License",),
+    "epl": ("Eclipse Public License",),
+    "eupl": ("European Union Public Licence",),
+    "gfdl": ("GNU Free Documentation License",),
+    "gpl-2": ("GNU General Public License, version 2", "GNU General Public License v2", "GPLv2"),
+    "gpl-3": ("GNU General Public License, version 3", "GNU General Public License v3", "GPLv3"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPLv2", "LGPLv3"),
+    "mit": ("under the MIT licence", "MIT licensed"),
+    "mpl-1": ("Mozilla Public License Version 1",),
+    "mpl-2": ("Mozilla Public License Version 2.0", "Mozilla Public License 2.0"),
+    "odbl": ("Open Database License",),
+    "ofl": ("SIL Open Font License",),
+}
+
+# The Creative Commons licences: the code of each with its titles, and the versions in which they were issued.
+_COMMONS_TITLES = {
+    "by": ("Attribution",),
+    "by-sa": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+    "by-nd": ("Attribution-NoDerivs", "Attribution-NoDerivatives"),
+    "by-nc": ("Attribution-NonCommercial", "Attribution-Non Commercial"),
+    "by-nc-sa": ("Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"),
+    "by-nc-nd": ("Attribution-NonCommercial-NoDerivs", "Attribution-NonCommercial-NoDerivatives"),
+}
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _commons_wordings(code: str) -> Iterator[str]:
+    """Code, title and address. The version shows that no further term follows, and that "cc by" is no chance."""
+    for version in _COMMONS_VERSIONS:
+        yield f"CC BY {version}" if code == "by" else f"CC {code.upper()}"
+        yield from (f"Creative Commons {title} {version}" for title in _COMMONS_TITLES[code])
+        yield f"creativecommons.org/licenses/{code}/{version}"
+
+
+def _statements() -> Iterator[Template]:
+    for label, names in _NAMES.items():
+        yield from (Template(label, name) for name in names)
+    for label, ids in _SPDX_IDS.items():
+        yield from (Template(label, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in ids)
+    for code in _COMMONS_TITLES:
+        yield from (Template(f"cc-{code}", wording) for wording in _commons_wordings(code))
+
+
+STATEMENTS = tuple(template for template in dict.fromkeys(_statements()) if template not in BASE_PHRASES)
 
 _GPL_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "

@@ -3,12 +3,17 @@
 The index lists, for the words with the highest IDF among the templates, where each stands in which
 template. Every such word in a text votes for a template and the place where it would have to
 start. Places with several votes are candidates, and those whose mandatory key phrases are there
-are matches. A text is scanned within its own row, so nothing is shuffled or broadcast.
+are matches. A text is scanned within its own row, so nothing is shuffled.
+
+The index reaches the tasks as a few constant arrays, the postings as a hash table. So the plan has the
+same expressions, and a word costs the same one look-up, however many templates there are.
 """
 
+import json
 import math
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
@@ -27,37 +32,64 @@ _NOTICE_QUORUM = 3
 # How many words a varying notice may be longer or shorter than its template.
 _SLACK = 8
 
+# Every task holds the index, so its templates may not exceed this size.
+MAX_TEMPLATE_BYTES = 8 * 2**20
+
+_BUCKETS_PER_WORD = 4
+
+
+def _words(text: str | None) -> list[str]:
+    return re.findall(WORD, (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
 
-def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+
+def _constant(values: list, element_type: str) -> Column:
+    """An array of any length as one expression, which Spark evaluates once while it plans."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
 class LicenseIndex:
-    """Templates by the positions of their rarest words. It becomes part of the plan, and suits a few hundred."""
+    """Templates by the positions of their rarest words. Numbers abound in other text, so they are picked last."""
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES):
         self.templates = list(templates)
         self._wordings = [_words(template.text) for template in templates]
         if not (self._wordings and all(self._wordings)):
             raise ValueError("there must be templates, and each needs a word")
-        holders = Counter(word for words in self._wordings for word in set(words))
-        self.idf = {word: math.log(1 + len(templates) / count) for word, count in holders.items()}
+        self._holders = Counter(word for words in self._wordings for word in set(words))
+        self.idf = {word: math.log(1 + len(templates) / count) for word, count in self._holders.items()}
 
         self.postings: dict[str, list[tuple[int, int]]] = defaultdict(list)
         self._quorums = []
         for number, (template, words) in enumerate(zip(templates, self._wordings)):
-            rarest = sorted(range(len(words)), key=lambda at: (-self.idf[words[at]], -len(words[at])))
+            rarity = [(word.isdigit(), -self.idf[word], -len(word)) for word in words]
+            rarest = sorted(range(len(words)), key=rarity.__getitem__)
             anchors = rarest[: _NOTICE_ANCHORS if template.key_phrases else _EXACT_ANCHORS]
             self._quorums.append(min(len(anchors), _NOTICE_QUORUM))
             for at in anchors:
                 self.postings[words[at]].append((number, at))
 
+    @classmethod
+    def from_table(cls, table: DataFrame, known: Sequence[Template] = TEMPLATES) -> "LicenseIndex":
+        """The ``known`` templates, followed in sorted order by a table's ``label``, ``text`` and ``key_phrases``.
+
+        Rows without a label or without words are left out, as are such phrases, and repeated rows count
+        once. Other columns are not read. A table of over ``MAX_TEMPLATE_BYTES`` is refused unfetched.
+        """
+        rows = table.select("label", "text", F.col("key_phrases").cast("array<string>"))
+        rows = rows.dropna(subset=["label", "text"]).distinct()
+        size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        if size > MAX_TEMPLATE_BYTES:
+            raise ValueError(f"{size} bytes of templates exceed {MAX_TEMPLATE_BYTES}; scan with a part at a time")
+        added = {(label, text, tuple(filter(_words, phrases or ()))) for label, text, phrases in rows.collect()}
+        return cls(list(dict.fromkeys([*known, *(Template(*row) for row in sorted(added) if _words(row[1]))])))
+
     def scan(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_words`` and all ``matches`` in the whole text, in order of their start.
 
         A match has the ``template``'s number and ``label``, its ``start`` in words from 0, and a
         ``score``: the share of the template's IDF weight that stands in its place. Null and empty
-        texts have no words and no matches. Repeated rows and null ids get their row like any other.
+        texts have no words and no matches. Repeated rows and null ids get their row like any other,
+        and no rows give no rows. Other columns are not read, so they may have any name.
         """
         lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
         words = F.col("words")
@@ -71,17 +103,21 @@ class LicenseIndex:
     def _votes(self, words: Column) -> Column:
         """One sorted number per posting of each indexed word: its start times the templates, plus its template."""
         count = len(self.templates)
-        shifts = [F.lit([number - at * count for number, at in entries]) for entries in self.postings.values()]
-        shifts_by_word = F.map_from_arrays(F.lit(list(self.postings)), F.array(*shifts))
-        hits = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*self.postings), at)))
-        votes = F.transform(
-            hits, lambda at: F.transform(shifts_by_word[words[at]], lambda shift: at.cast("long") * count + shift)
-        )
+        buckets = [{} for _ in range(_BUCKETS_PER_WORD * len(self.postings))]
+        for word, entries in self.postings.items():
+            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = [number - at * count for number, at in entries]
+        table = _constant([bucket or None for bucket in buckets], "map<string, array<bigint>>")
+
+        def votes_of(word: Column, at: Column) -> Column:
+            shifts = F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int"))[word]
+            return F.transform(shifts, lambda shift: at.cast("long") * count + shift)
+
+        votes = F.array_compact(F.transform(words, votes_of))
         return F.sort_array(F.flatten(votes))
 
     def _candidates(self, votes: Column) -> Column:
         """The ``template`` and ``start`` of the votes that were cast often enough."""
-        count = F.lit(len(self.templates))
+        count, quorums = F.lit(len(self.templates)), _constant(self._quorums, "int")
 
         def template(vote: Column) -> Column:
             return F.pmod(vote, count).cast("int")
@@ -89,48 +125,51 @@ class LicenseIndex:
         def start(vote: Column) -> Column:
             return F.floor(vote / count).cast("int")
 
-        carried = F.filter(votes, lambda vote, at: F.get(votes, at + F.lit(self._quorums)[template(vote)] - 1) == vote)
+        carried = F.filter(votes, lambda vote, at: F.get(votes, at + quorums[template(vote)] - 1) == vote)
         return F.transform(
             F.array_distinct(carried),
             lambda vote: F.struct(template(vote).alias("template"), start(vote).alias("start")),
         )
 
     def _verified(self, words: Column, candidates: Column) -> Column:
-        details = F.array(*(self._details(*entry) for entry in zip(self.templates, self._wordings)))
+        wordings = self._wordings
+        labels = _constant([template.label for template in self.templates], "string")
+        slacks = _constant([_SLACK if template.key_phrases else 0 for template in self.templates], "int")
+        phrases = _constant([_padded_phrases(template) for template in self.templates], "array<string>")
+        lengths = _constant([len(wording) for wording in wordings], "int")
+        totals = _constant([sum(self.idf[word] for word in wording) for wording in wordings], "double")
+        holders = _constant([[self._holders[word] for word in wording] for wording in wordings], "array<int>")
 
         def has_key_phrases(candidate: Column) -> Column:
-            template = details[candidate["template"]]
-            first = F.greatest(candidate["start"] - template["slack"], F.lit(0))
-            end = candidate["start"] + F.size(template["words"]) + template["slack"]
+            template, start = candidate["template"], candidate["start"]
+            first = F.greatest(start - slacks[template], F.lit(0))
+            end = start + lengths[template] + slacks[template]
             nearby = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, end - first), " "), F.lit(" "))
-            return F.forall(template["phrases"], lambda phrase: nearby.contains(phrase))
+            return F.forall(phrases[template], lambda phrase: nearby.contains(phrase))
 
         def scored(candidate: Column) -> Column:
-            template, start = details[candidate["template"]], candidate["start"]
-            missing = F.transform(
-                template["words"],
-                lambda word, at: F.when(F.get(words, start + at) == word, 0.0).otherwise(template["weights"][at]),
-            )
+            template, start = candidate["template"], candidate["start"]
+
+            def lost_weight(word: Column, at: Column) -> Column:
+                idf = F.ln(1 + len(wordings) / holders[template][at])
+                return F.when(F.get(words, start + at) == word, 0.0).otherwise(idf)
+
+            missing = F.transform(_constant(wordings, "array<string>")[template], lost_weight)
+            lost = F.aggregate(missing, F.lit(0.0), lambda total, weight: total + weight)
             return F.struct(
-                candidate["template"].alias("template"),
-                template["label"].alias("label"),
+                template.alias("template"),
+                labels[template].alias("label"),
                 F.greatest(start, F.lit(0)).cast("long").alias("start"),
-                (1 - F.aggregate(missing, F.lit(0.0), lambda total, weight: total + weight)).alias("score"),
-                template["slack"].alias("slack"),
+                (1 - lost / totals[template]).alias("score"),
+                slacks[template].alias("slack"),
             )
 
         return F.transform(F.filter(candidates, has_key_phrases), scored)
 
-    def _details(self, template: Template, words: list[str]) -> Column:
-        total = sum(self.idf[word] for word in words)
-        phrases = [f" {' '.join(_words(phrase))} " for phrase in template.key_phrases or [template.text]]
-        return F.struct(
-            F.lit(template.label).alias("label"),
-            F.lit(words).alias("words"),
-            F.lit([self.idf[word] / total for word in words]).alias("weights"),
-            F.lit(phrases).alias("phrases"),
-            F.lit(_SLACK if template.key_phrases else 0).alias("slack"),
-        )
+
+def _padded_phrases(template: Template) -> list[str]:
+    """What must stand in a match, between spaces so that only whole words count."""
+    return [f" {' '.join(_words(phrase))} " for phrase in template.key_phrases or [template.text]]
 
 
 def _best(matches: Column) -> Column:

@@ -1,13 +1,20 @@
 """Licence scans against sliding over every word."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import licenses, queries
 from halfstar.llm.license_templates import BASE_PHRASES, NOTICES, TEMPLATES, Template
 from halfstar.llm.licenses import LicenseIndex
+from halfstar.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns, words_of
 from tests.support import physical_plan, rows_of
 
+TEMPLATE_ROWS = "label string, text string, key_phrases array<string>"
+
 
 def _base_summary(doc_id: int | None, text: str | None) -> tuple:
     words, phrases = words_of(text), [(words_of(phrase.text), phrase.label) for phrase in BASE_PHRASES]
@@ -67,5 +74,73 @@ def test_own_templates_may_be_one_word_or_overlap_themselves(spark):
         LicenseIndex([Template("blank", "...")])
 
 
+def test_the_usual_ways_to_name_a_licence_get_its_label_and_no_other(spark):
+    expected = {
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
+        "the Creative Commons Attribution-Share Alike 3.0 Unported license": {"cc-by-sa"},
+        "see https://creativecommons.org/licenses/by-nc-nd/2.5/": {"cc-by-nc-nd"},
+        "Photo: CC BY 3.0": {"cc-by"},
+        "CC BY-ND 4.0": {"cc-by-nd"},
+        "// SPDX-License-Identifier: MPL-2.0": {"mpl-2"},
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl"},
+        "SPDX-License-Identifier: AGPL-3.0-only": {"agpl"},
+        "I was put on cc by a creative colleague, who takes artistic license with attribution": set(),
+    }
+    assert [{label for label, *_ in found} for found in _matches(spark, list(expected))] == list(expected.values())
+
+
+def _slid_matches(text: str) -> list[tuple]:
+    """What holding every template against every place gives."""
+    words, wordings, found = words_of(text), [words_of(template.text) for template in TEMPLATES], []
+    holders = Counter(word for wording in wordings for word in set(wording))
+    for number, (template, wording) in enumerate(zip(TEMPLATES, wordings)):
+        weights = [math.log(1 + len(TEMPLATES) / holders[word]) for word in wording]
+        rarest = sorted((word.isdigit(), holders[word], -len(word), at) for at, word in enumerate(wording))
+        slack, n_anchors = (8, 8) if template.key_phrases else (0, 2)
+        anchors, own = {at for *_, at in rarest[:n_anchors]}, []
+        phrases = [" ".join(["", *words_of(phrase), ""]) for phrase in template.key_phrases or [template.text]]
+        for start in range(1 - len(wording), len(words)):
+            overlap = range(max(0, -start), min(len(wording), len(words) - start))
+            placed = {at for at in overlap if words[start + at] == wording[at]}
+            if len(placed & anchors) >= min(3, len(anchors)):
+                nearby = " ".join(["", *words[max(0, start - slack) : start + len(wording) + slack], ""])
+                if all(phrase in nearby for phrase in phrases):
+                    own.append((-sum(weights[at] for at in placed) / sum(weights), max(0, start)))
+        best = [match for match in own if match == min(other for other in own if abs(other[1] - match[1]) <= slack)]
+        found += [(start, number, template.label, -score) for score, start in best]
+    return sorted((label, start, round(score, 9)) for start, _, label, score in found)
+
+
+def test_labels_places_and_scores_equal_those_of_sliding_every_template(spark):
+    # Made up for the test: notices with words inserted, dropped and replaced.
+    draw, texts = random.Random(0), []
+    for seed in range(40):
+        words = f"{draw.choice(NOTICES).text} {prose(seed, 3)} {draw.choice(TEMPLATES).text}".split()
+        for at in draw.sample(range(len(words)), seed % 4):
+            words[at : at + draw.randint(0, 2)] = ["other"] * draw.randint(0, 2)
+        texts.append(" ".join(words))
+    found = [sorted((label, at, round(score, 9)) for label, at, score in row) for row in _matches(spark, texts)]
+    assert found == [_slid_matches(text) for text in texts]
+    assert sum(score < 1 for row in found for *_, score in row) > 5
+
+
+def test_hundreds_of_full_texts_come_from_a_table(spark, monkeypatch):
+    # Made up for the test: random words stand in for the texts of licences.
+    texts = [prose(seed, 400) for seed in range(300)]
+    rows = [(f"own-{n}", text, [" ".join(text.split()[50:54]), None, "?"]) for n, text in enumerate(texts)]
+    rows += [rows[7], (None, "unnamed", None), ("blank", None, None), ("blank", "...", []), ("short", "Libre!", None)]
+    table = with_clashing_columns(small_table(spark, rows, TEMPLATE_ROWS), ["words"])
+    index = LicenseIndex.from_table(table)
+    docs = documents(spark, enumerate([f"libre {texts[7]} CC BY-NC", texts[299].rsplit(" ", 100)[0], "unnamed"]))
+    found = [[(m.label, m.start, round(m.score, 2)) for m in matches] for *_, matches in rows_of(index.scan(docs))]
+    assert found == [[("short", 0, 1), ("own-7", 1, 1), ("cc-by-nc", 401, 1)], [("own-299", 0, 0.75)], []]
+    assert len(index.templates) == len(TEMPLATES) + 301
+    assert LicenseIndex.from_table(table.limit(0)).templates == list(TEMPLATES)
+    assert "from_json" not in physical_plan(LicenseIndex().scan(docs))
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_BYTES", 1000)
+    with pytest.raises(ValueError, match="a part at a time"):
+        LicenseIndex.from_table(table)
+
+
 def test_no_documents_give_no_rows(spark):
     assert _matches(spark, []) == []
