@@ -5,17 +5,19 @@ file of each (Amato and Savino, "Approximate Similarity Search in Metric Spaces
 Files", 2008). A query reads the files of its own nearest pivots, ranks the vectors by Spearman's
 footrule, and measures the true distance to the best of them only.
 
-Vectors are dealt into shards by id, so copies of one vector never crowd a task. Queries visit the
-shards in blocks, and neither side passes through the submitting process.
+The files are what Spark partitions. A vector goes to a fixed number of them, and a query only to
+those it reads. The pivots grow in number with the data. A file that is long, or much asked for, is
+cut into tiles of bounded size, so copies of one vector never crowd a task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.arrow import as_matrix
@@ -29,7 +31,11 @@ ship_with_tasks(__name__)
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
+FILES_PER_VECTOR = 8
 
+_FEWEST_PIVOTS = 256
+_MOST_PIVOTS = np.iinfo(np.int16).max
+_DISTANCES_AT_ONCE = 2**20
 _TRIAL_QUERIES = 200
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -48,8 +54,13 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """Per vector, the numbers of its ``length`` nearest pivots, nearest first."""
-    remoteness = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
-    return np.argsort(remoteness, axis=1, kind="stable")[:, :length].astype(np.int16)
+    squares, nearest = (pivots**2).sum(axis=1), []
+    for part in np.array_split(vectors, len(vectors) * len(pivots) // _DISTANCES_AT_ONCE + 1):
+        remoteness = squares - 2 * part @ pivots.T
+        chosen = np.sort(np.argpartition(remoteness, length - 1, axis=1)[:, :length], axis=1)
+        order = np.argsort(np.take_along_axis(remoteness, chosen, axis=1), axis=1, kind="stable")
+        nearest.append(np.take_along_axis(chosen, order, axis=1).astype(np.int16))
+    return np.concatenate(nearest)
 
 
 class InvertedFiles:
@@ -70,28 +81,69 @@ class InvertedFiles:
         saved = np.bincount(self._rows[read], self._length - later, self._n_rows).astype(np.int64)
         return self._length * (self._length + 1) - 2 * saved
 
-    def best(self, permutation: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` rows with the least footrule, earlier rows winning ties, in ascending order."""
-        keys = self.footrule(permutation) * self._n_rows + np.arange(self._n_rows)
-        return np.sort(np.partition(keys, min(count, self._n_rows) - 1)[:count] % self._n_rows)
+
+@dataclass(frozen=True)
+class Reach:
+    """How far a search goes: the files that a query reads, and the greatest footrule that it re-ranks."""
+
+    n_files: int
+    footrule: int
+
+
+def _nearest_in_tile(shard: pa.Table, block: pa.Table, k: int, n_pivots: int, reach: Reach | None) -> pa.Table:
+    """Per query of the block, its ``k`` nearest in the shard among those within reach. No reach means all."""
+    if not (len(shard) and len(block)):
+        return _FOUND.empty_table()
+    shard = shard.sort_by("vec_id")
+    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]).astype(float)
+    permutations = as_matrix(shard["permutation"])
+    inverted, homes = InvertedFiles(permutations, n_pivots), permutations[:, :FILES_PER_VECTOR]
+    place_here = (homes == shard["pivot"][0].as_py()).argmax(axis=1)
+
+    def within_reach(permutation: np.ndarray) -> np.ndarray:
+        footrule, is_read = inverted.footrule(permutation[: permutations.shape[1]]), np.zeros(n_pivots, bool)
+        is_read[permutation[: reach.n_files]] = True
+        # A pair that meets in several files is measured only in the first of them.
+        return (footrule <= reach.footrule) & (is_read[homes].argmax(axis=1) == place_here)
+
+    found = []
+    asked = block["vec_id"].to_numpy(), as_matrix(block["embedding"]), as_matrix(block["permutation"])
+    for query_id, vector, permutation in zip(*asked):
+        rows = np.flatnonzero((ids != query_id) & (reach is None or within_reach(permutation)))
+        distances = _distances(vectors[rows], vector)
+        order = np.argsort(distances, kind="stable")
+        nearest = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
+        found.append((np.full(len(nearest), query_id), ids[rows[nearest]], distances[nearest]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 
 
-def _share_for(sample: np.ndarray, permutations: np.ndarray, n_pivots: int, k: int, recall: float) -> float:
-    """The share of the footrule ranking that holds so much of the brute-force neighbours, within the sample."""
-    inverted, depths = InvertedFiles(permutations, n_pivots), []
-    for row in range(min(_TRIAL_QUERIES, len(sample))):
-        footrule = inverted.footrule(permutations[row])
-        nearest = np.argsort(_distances(sample, sample[row]))[1 : k + 1]
-        depths += [np.mean(footrule <= footrule[neighbour]) for neighbour in nearest]
-    return float(np.quantile(depths, recall)) if depths else 1.0
+def _search_files(postings: DataFrame, visits: DataFrame, k: int, n_pivots: int, reach: Reach | None) -> DataFrame:
+    """Each query's ``k`` nearest among the vectors with which it shares a ``pivot``."""
 
+    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    # One row per pivot at most.
+    layout = parts(postings, SHARD_VECTORS, "shard").join(parts(visits, BLOCK_QUERIES, "block"), "pivot")
+    layout = F.broadcast(postings.sparkSession.createDataFrame(layout.toArrow(), layout.schema))
 
+    def tiled(rows: DataFrame, dealt: str, repeated: str) -> GroupedData:
+        placed = rows.join(layout, "pivot").withColumn(dealt, F.pmod(F.xxhash64("vec_id"), dealt).cast("int"))
+        placed = placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        return placed.toDF(*placed.columns).groupBy("pivot", "shard", "block")
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    tiles = tiled(postings, "shard", "block").cogroup(tiled(visits, "block", "shard"))
+    found = tiles.applyInArrow(
+        lambda shard, block: _nearest_in_tile(shard, block, k, n_pivots, reach),
+        "query_id bigint, vec_id bigint, score double",
+    )
+    least = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return least.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _under_pivots(described: DataFrame, count: int) -> DataFrame:
+    return described.withColumn("pivot", F.explode(F.slice("permutation", 1, count)))
 
 
 @dataclass(frozen=True)
@@ -116,17 +168,21 @@ class Pivots:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """All usable vectors with their permutations, and the share of a shard that a query re-ranks."""
+    """All usable vectors with their permutations, and how far a search goes.
+
+    ``rerank_share`` estimates the share of all vectors to which a query then measures its true distance.
+    """
 
     pivots: Pivots
     entries: DataFrame
-    rerank_share: float
+    reach: Reach
+    rerank_share: float = 1.0
 
     @classmethod
     def build(
         cls,
         embeddings: DataFrame,
-        n_pivots: int = 256,
+        n_pivots: int | None = None,
         length: int = 64,
         sample_size: int = SHARD_VECTORS,
         recall: float = 0.98,
@@ -134,22 +190,53 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every row of ``vec_id`` and ``embedding`` that ``usable_vectors`` keeps.
 
-        A reproducible sample of at most ``sample_size`` rows gives the pivots, and the re-rank share at
-        which its ``k`` nearest neighbours have that ``recall`` against brute force. Vectors that are not
-        of the most common dimension have no distance to the others and take no part.
+        A reproducible sample of at most ``sample_size`` rows gives the pivots, by default four times the
+        root of the number of rows, and 200 trial queries. The reach is the least at which these find that
+        ``recall`` of their ``k`` nearest among all rows. An index holds the vectors of one dimension,
+        the most common; ``nearest_neighbours`` serves a table with several.
         """
         vectors = usable_vectors(embeddings)
-        dimension = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-        if dimension is None:
+        sizes = vectors.groupBy(F.size("embedding").alias("dimension")).count()
+        commonest = sizes.orderBy(F.desc("count"), "dimension").first()
+        if commonest is None:
             pivots = Pivots(np.zeros((1, 1)), 1)
-            return cls(pivots, store(pivots.describe(embeddings)), 1.0)
+            return cls(pivots, store(pivots.describe(embeddings)), Reach(1, 0))
+        dimension, n_rows = commonest
+        n_pivots = min(n_pivots or max(_FEWEST_PIVOTS, 4 * math.isqrt(n_rows)), _MOST_PIVOTS)
         drawn = vectors.where(F.size("embedding") == dimension).orderBy(F.xxhash64("vec_id")).limit(sample_size)
-        sample = as_matrix(drawn.toArrow()["embedding"]).astype(float)
+        drawn = drawn.toArrow()
+        sample = as_matrix(drawn["embedding"]).astype(float)
         firsts = np.sort(np.unique(sample, axis=0, return_index=True)[1])
         points = sample[firsts[-n_pivots:]]
         pivots = Pivots(points, min(length, len(points)))
-        share = _share_for(sample, nearest_pivots(sample, points, pivots.length), len(points), k, recall)
-        return cls(pivots, store(pivots.describe(embeddings)), share)
+        unlimited = Reach(len(points), pivots.length * (pivots.length + 1))
+        return cls(pivots, store(pivots.describe(embeddings)), unlimited)._calibrated(drawn, recall, k)
+
+    def _calibrated(self, sample: pa.Table, recall: float, k: int) -> "PermutationIndex":
+        """Unread files and the bound on the footrule may each lose half of what ``recall`` allows."""
+        trials = sample.take(np.unique(sample["vec_id"].to_numpy()[:_TRIAL_QUERIES], return_index=True)[1])
+        exact = self.search_exactly(self.entries.sparkSession.createDataFrame(trials).coalesce(1), k)
+        pairs = self.entries.join(F.broadcast(exact), "vec_id").groupBy("query_id", "vec_id")
+        pairs = pairs.agg(F.min("permutation").alias("permutation")).toArrow()
+        if not len(pairs):
+            return self
+
+        points, length = self.pivots.points, self.pivots.length
+        orders = nearest_pivots(as_matrix(trials["embedding"]).astype(float), points, len(points))
+        places, wanted = np.argsort(orders, axis=1), as_matrix(pairs["permutation"])
+        askers = np.searchsorted(trials["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
+
+        def needs(permutations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Per trial and vector, the files to read and the footrule to allow for it to be measured."""
+            inverted = InvertedFiles(permutations, len(points))
+            depths = [place[permutations[:, :FILES_PER_VECTOR]].min(axis=1) + 1 for place in places]
+            return np.array(depths), np.array([inverted.footrule(order[:length]) for order in orders])
+
+        own = (need[askers, np.arange(len(pairs))] for need in needs(wanted))
+        reach = Reach(*(int(np.quantile(need, (1 + recall) / 2, method="higher")) for need in own))
+        depths, footrules = needs(nearest_pivots(as_matrix(sample["embedding"]).astype(float), points, length))
+        share = np.mean((depths <= reach.n_files) & (footrules <= reach.footrule))
+        return replace(self, reach=reach, rerank_share=float(share))
 
     def extended(self, embeddings: DataFrame) -> "PermutationIndex":
         """The index with these rows too, described by the same pivots. The earlier entries are not read.
@@ -165,6 +252,7 @@ class PermutationIndex:
         """Write the index to a new folder, completely or not at all."""
         spark = self.entries.sparkSession
         fitted = {"pivots": self.pivots.points.tolist(), "length": self.pivots.length, "share": self.rerank_share}
+        fitted["reach"] = vars(self.reach)
         with publishing(spark, path) as draft:
             self.entries.write.parquet(files.join(draft, "entries"))
             files.write_json(spark, files.join(draft, "pivots.json"), fitted)
@@ -174,46 +262,47 @@ class PermutationIndex:
         """Read an index from ``save``."""
         fitted = files.read_json(spark, files.join(path, "pivots.json"))
         pivots = Pivots(np.array(fitted["pivots"], float), fitted["length"])
-        return cls(pivots, spark.read.parquet(files.join(path, "entries")), fitted["share"])
+        return cls(pivots, spark.read.parquet(files.join(path, "entries")), Reach(**fitted["reach"]), fitted["share"])
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Per usable query, the ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the exact Euclidean distance, and ties go to the smaller id. A query never finds its
-        own id. An id with several rows, on either side, counts once, by its least distance.
+        own id. An id with several rows, on either side, counts once, by its least distance. A query with
+        fewer than ``k`` vectors within reach is held against all of them. Other columns are not read, so
+        they may have any name, and no queries or no vectors give no rows.
         """
-        n_pivots, share = len(self.pivots.points), self.rerank_share
-
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not (len(shard) and len(block)):
-                return _FOUND.empty_table()
-            shard = shard.sort_by("vec_id")
-            ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"]).astype(float)
-            inverted = InvertedFiles(as_matrix(shard["permutation"]), n_pivots)
-            found = []
-            asked = block["vec_id"].to_numpy(), as_matrix(block["embedding"]), as_matrix(block["permutation"])
-            for query_id, vector, permutation in zip(*asked):
-                rows = inverted.best(permutation, math.ceil(share * len(ids)) + 4 * k)
-                rows = rows[ids[rows] != query_id]
-                distances = _distances(vectors[rows], vector)
-                order = np.argsort(distances, kind="stable")
-                nearest = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-                found.append((np.full(len(nearest), query_id), ids[rows[nearest]], distances[nearest]))
-            return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
-
-        asking = store(self.pivots.describe(queries))
-        n_shards = self.entries.count() // SHARD_VECTORS + 1
-        n_blocks = asking.count() // BLOCK_QUERIES + 1
-        shards = self.entries.withColumn("shard", _dealt(n_shards)).withColumn("block", _each_of(n_blocks))
-        blocks = asking.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each_of(n_shards))
-        tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        found = tiles.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-        least = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return least.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        far_enough = replace(self.pivots, length=max(self.pivots.length, self.reach.n_files))
+        asking = store(far_enough.describe(queries))
+        postings, visits = _under_pivots(self.entries, FILES_PER_VECTOR), _under_pivots(asking, self.reach.n_files)
+        found = store(_search_files(postings, visits, k, len(self.pivots.points), self.reach))
+        served = found.where(F.col("rank") == k).select("query_id")
+        short = asking.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
+        if short.isEmpty():
+            return found
+        return found.join(served, "query_id", "left_semi").union(self._against_all(short, k))
+
+    def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """Like ``search``, but by brute force: every block of queries meets all vectors."""
+        return self._against_all(store(self.pivots.describe(queries)), k)
+
+    def _against_all(self, asking: DataFrame, k: int) -> DataFrame:
+        in_one_file = (rows.withColumn("pivot", F.lit(0)) for rows in (self.entries, asking))
+        return _search_files(*in_one_file, k, len(self.pivots.points), None)
 
     def measure_recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of these queries' brute-force neighbours that ``search`` finds; 1 if they have none."""
-        exact = replace(self, rerank_share=1.0).search(queries, k).select("query_id", "vec_id")
+        exact = self.search_exactly(queries, k).select("query_id", "vec_id")
         compared = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
+
+
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Index the embeddings and ``search`` them.
+
+    Vectors of different dimensions have no distance, so each dimension among the queries gets an index of its own.
+    """
+    dimension = F.size("embedding")
+    dimensions = [size for (size,) in usable_vectors(queries).select(dimension).distinct().collect()] or [0]
+    found = (PermutationIndex.build(embeddings.where(dimension == size), k=k).search(queries, k) for size in dimensions)
+    return reduce(lambda some, more: some.union(more), found)

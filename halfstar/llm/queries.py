@@ -8,7 +8,7 @@ from halfstar.llm.decontamination import Benchmark
 from halfstar.llm.license_templates import BASE_PHRASES
 from halfstar.llm.licenses import LicenseIndex
 from halfstar.llm.near_duplicates import NearDuplicates
-from halfstar.llm.neighbours import PermutationIndex
+from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.piece_codec import PieceCodec
 from halfstar.llm.repeats import PASSAGE, find_repeats
 from halfstar.llm.tables import BYTE_LEVEL_TOKENIZER, prefer_small_batches, read_corpus_table, tokenizer_file
@@ -98,7 +98,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each query, the queries being those whose id divides by 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

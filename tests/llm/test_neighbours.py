@@ -1,12 +1,13 @@
 """The permutation index against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from halfstar.llm import neighbours, queries
-from halfstar.llm.neighbours import InvertedFiles, PermutationIndex
+from halfstar.llm.neighbours import InvertedFiles, PermutationIndex, Reach, nearest_neighbours
 from halfstar.sources.tables import small_table
 from tests.llm.support import table_rows, with_clashing_columns
 from tests.support import rows_of
@@ -87,6 +88,24 @@ def test_an_empty_index_takes_its_pivots_from_the_first_vectors(spark):
     assert rows_of(index.search(table)) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
 
 
+def test_among_clusters_a_query_reads_few_files_and_one_out_of_reach_is_answered_exactly(spark):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(50, 16))[draw.integers(50, size=5000)] + 0.2 * draw.normal(size=(5000, 16))
+    rows = list(enumerate(vectors.astype(np.float32).tolist()))
+    table, asked = small_table(spark, rows, VECTORS), list(range(0, 5000, 100))
+    index, asking = PermutationIndex.build(table), table.where("vec_id % 100 = 0")
+    assert len(index.pivots.points) == 280 and index.reach.n_files <= 8 and index.rerank_share < 0.05
+    assert _recall(rows_of(index.search(asking)), rows, asked) >= 0.9
+    assert _recall(rows_of(replace(index, reach=Reach(1, 0)).search(asking)), rows, asked) == 1
+
+
+def test_each_dimension_is_searched_apart(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0, 5.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 3.0, 4.0])]
+    table = small_table(spark, rows, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 4)"))
+    assert rows_of(found) == [(1, 1, 2, 2.0), (1, 2, 3, 5.0), (4, 1, 5, 5.0)]
+
+
 def test_the_query_reaches_its_recall(spark, large_data):
     rows = table_rows(large_data, "embeddings", "vec_id", "embedding")
     result = queries.nearest_embeddings(spark, large_data)
