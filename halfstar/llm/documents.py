@@ -5,6 +5,8 @@ there are. Rows that miss it stay where they were scanned, and only the rest tak
 With very many notes the bitmap fills up, and the plan becomes an ordinary join.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def row_key() -> Column:
     )
 
 
+def constant_array(values: list, element_type: str) -> Column:
+    """An array of any length as one expression, which Spark evaluates once while it plans."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def unused_name(table: DataFrame, stem: str) -> str:
     """A name for a work column that clashes with none of the table's."""
     taken = {name.lower() for name in table.columns}

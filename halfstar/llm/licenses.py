@@ -9,7 +9,6 @@ The index reaches the tasks as a few constant arrays, the postings as a hash tab
 same expressions, and a word costs the same one look-up, however many templates there are.
 """
 
-import json
 import math
 import re
 import string
@@ -20,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.documents import constant_array
 from halfstar.llm.license_templates import TEMPLATES, Template
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -42,11 +42,6 @@ def _words(text: str | None) -> list[str]:
     return re.findall(WORD, (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def _constant(values: list, element_type: str) -> Column:
-    """An array of any length as one expression, which Spark evaluates once while it plans."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 class LicenseIndex:
     """Templates by the positions of their rarest words. Numbers abound in other text, so they are picked last."""
 
@@ -106,7 +101,7 @@ class LicenseIndex:
         buckets = [{} for _ in range(_BUCKETS_PER_WORD * len(self.postings))]
         for word, entries in self.postings.items():
             buckets[zlib.crc32(word.encode()) % len(buckets)][word] = [number - at * count for number, at in entries]
-        table = _constant([bucket or None for bucket in buckets], "map<string, array<bigint>>")
+        table = constant_array([bucket or None for bucket in buckets], "map<string, array<bigint>>")
 
         def votes_of(word: Column, at: Column) -> Column:
             shifts = F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int"))[word]
@@ -117,7 +112,7 @@ class LicenseIndex:
 
     def _candidates(self, votes: Column) -> Column:
         """The ``template`` and ``start`` of the votes that were cast often enough."""
-        count, quorums = F.lit(len(self.templates)), _constant(self._quorums, "int")
+        count, quorums = F.lit(len(self.templates)), constant_array(self._quorums, "int")
 
         def template(vote: Column) -> Column:
             return F.pmod(vote, count).cast("int")
@@ -133,12 +128,12 @@ class LicenseIndex:
 
     def _verified(self, words: Column, candidates: Column) -> Column:
         wordings = self._wordings
-        labels = _constant([template.label for template in self.templates], "string")
-        slacks = _constant([_SLACK if template.key_phrases else 0 for template in self.templates], "int")
-        phrases = _constant([_padded_phrases(template) for template in self.templates], "array<string>")
-        lengths = _constant([len(wording) for wording in wordings], "int")
-        totals = _constant([sum(self.idf[word] for word in wording) for wording in wordings], "double")
-        holders = _constant([[self._holders[word] for word in wording] for wording in wordings], "array<int>")
+        labels = constant_array([template.label for template in self.templates], "string")
+        slacks = constant_array([_SLACK if template.key_phrases else 0 for template in self.templates], "int")
+        phrases = constant_array([_padded_phrases(template) for template in self.templates], "array<string>")
+        lengths = constant_array([len(wording) for wording in wordings], "int")
+        totals = constant_array([sum(self.idf[word] for word in wording) for wording in wordings], "double")
+        holders = constant_array([[self._holders[word] for word in wording] for wording in wordings], "array<int>")
 
         def has_key_phrases(candidate: Column) -> Column:
             template, start = candidate["template"], candidate["start"]
@@ -154,7 +149,7 @@ class LicenseIndex:
                 idf = F.ln(1 + len(wordings) / holders[template][at])
                 return F.when(F.get(words, start + at) == word, 0.0).otherwise(idf)
 
-            missing = F.transform(_constant(wordings, "array<string>")[template], lost_weight)
+            missing = F.transform(constant_array(wordings, "array<string>")[template], lost_weight)
             lost = F.aggregate(missing, F.lit(0.0), lambda total, weight: total + weight)
             return F.struct(
                 template.alias("template"),

@@ -17,11 +17,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.arrow import as_matrix
 from halfstar.llm.buffers import as_lists, offsets_of, ranges
+from halfstar.llm.documents import constant_array
 from halfstar.runtime import ship_with_tasks
 from halfstar.sources import files
 from halfstar.sources.outputs import publishing
@@ -120,16 +121,17 @@ def _nearest_in_tile(shard: pa.Table, block: pa.Table, k: int, n_pivots: int, re
 def _search_files(postings: DataFrame, visits: DataFrame, k: int, n_pivots: int, reach: Reach | None) -> DataFrame:
     """Each query's ``k`` nearest among the vectors with which it shares a ``pivot``."""
 
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    def parts_of_file(rows: DataFrame, size: int) -> Column:
+        counts = dict(rows.groupBy("pivot").count().collect())
+        parts = [math.ceil(counts.get(pivot, 0) / size) for pivot in range(n_pivots)]
+        return constant_array(parts, "int")[F.col("pivot").cast("int")]
 
-    # One row per pivot at most.
-    layout = parts(postings, SHARD_VECTORS, "shard").join(parts(visits, BLOCK_QUERIES, "block"), "pivot")
-    layout = F.broadcast(postings.sparkSession.createDataFrame(layout.toArrow(), layout.schema))
+    n_parts = {"shard": parts_of_file(postings, SHARD_VECTORS), "block": parts_of_file(visits, BLOCK_QUERIES)}
 
     def tiled(rows: DataFrame, dealt: str, repeated: str) -> GroupedData:
-        placed = rows.join(layout, "pivot").withColumn(dealt, F.pmod(F.xxhash64("vec_id"), dealt).cast("int"))
-        placed = placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        own = F.pmod(F.xxhash64("vec_id"), n_parts[dealt]).cast("int")
+        each = F.explode(F.when(n_parts[repeated] > 0, F.sequence(F.lit(0), n_parts[repeated] - 1)))
+        placed = rows.withColumn(dealt, own).withColumn(repeated, each)
         return placed.toDF(*placed.columns).groupBy("pivot", "shard", "block")
 
     tiles = tiled(postings, "shard", "block").cogroup(tiled(visits, "block", "shard"))
