@@ -172,6 +172,15 @@ class _Examples:
         return squares / (squares + _HALF_TRUSTED**2)
 
 
+def _leading(examples: DataFrame, most_entries: int) -> pa.Table:
+    """The stored examples in order of their hashed ids, for as long as all their features number so many or fewer."""
+    sizes = examples.select("doc_id", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
+    fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy(), dtype=np.int64), most_entries, "right")
+    if fitting < len(sizes):
+        examples = examples.where(F.col("doc_id") < sizes["doc_id"][fitting].as_py())
+    return examples.orderBy("doc_id").toArrow()
+
+
 def _as_matrix(examples: pa.Table, width: int) -> SparseRows:
     """The ``terms`` and ``values`` of all rows, with indices as narrow as they can be. There are millions of them."""
     lengths = pc.list_value_length(examples["terms"]).to_numpy()
@@ -195,14 +204,20 @@ class ToxicityTrainer:
     """Fits a ``ToxicityModel`` with grades from 0, for clean, to ``n_grades - 1``.
 
     The fit sees a reproducible sample of at most ``max_documents`` labelled documents, whole, and keeps
-    at most ``max_words`` words and stems. Only their sparse features leave the executors. Unless a
-    ``penalty`` is given, it is chosen on labels that neither picked the terms nor fitted their weights.
+    at most ``max_words`` words and stems. Only their sparse features leave the executors, and at most
+    ``max_entries`` of those, at eight bytes each: where texts are long, fewer of them fit the weights.
+    Unless a ``penalty`` is given, it is chosen on labels that neither picked the terms nor fitted their weights.
     """
 
     n_grades: int = 4
     max_documents: int = 50_000
     max_words: int = 8192
     penalty: float | None = None
+    max_entries: int = 10_000_000
+
+    def __post_init__(self) -> None:
+        if self.max_entries < (longest := (_FOLDS + 1) * self.max_words):
+            raise ValueError(f"max_entries must leave room for one document, which may have {longest} features")
 
     def fit(self, docs: DataFrame, grades: DataFrame) -> ToxicityModel:
         """Learn from a table of ``doc_id`` and ``grade``.
@@ -274,7 +289,7 @@ class ToxicityTrainer:
 
             schema = "doc_id bigint, grade int, fold int, terms array<int>, values array<float>"
             featured = sample.withColumn("doc_id", F.xxhash64("doc_id")).mapInArrow(featurise, schema)
-            examples = featured.dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
+            examples = _leading(store(featured.dropDuplicates(["doc_id"])), self.max_entries)
 
         # Views would keep the collected batches alive during the fit.
         labels, folds = (examples[name].to_numpy().copy() for name in ("grade", "fold"))

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import queries
+from halfstar.llm import queries, toxicity
 from halfstar.llm.ordinal import SparseRows, fit_ordinal
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.toxicity import ToxicityModel, ToxicityTrainer
@@ -126,6 +126,24 @@ def test_the_query_scores_every_document(spark, small_data):
     assert all(0 <= row.p_toxic <= row.severity <= 3 for row in scores)
 
 
+def test_long_texts_shrink_the_sample_instead_of_growing_the_matrix(spark, monkeypatch):
+    matrices = []
+
+    def recording(features, *rest):
+        matrices.append(features)
+        return fit_ordinal(features, *rest)
+
+    monkeypatch.setattr(toxicity, "fit_ordinal", recording)
+    docs = documents(spark, [(n, _text(n, 2 * (n % 2))) for n in range(400)])
+    grades = small_table(spark, [(n, n % 2) for n in range(400)], GRADES)
+    fitted = ToxicityTrainer(n_grades=2, max_words=8, penalty=0.01, max_entries=200).fit(docs, grades)
+    [matrix] = matrices
+    assert 100 < len(matrix.values) <= 200 and matrix.shape[0] < 200
+    assert rows_of(fitted.score(docs).where("toxic").select("doc_id")) == [(n,) for n in range(1, 400, 2)]
+    with pytest.raises(ValueError, match="room for one document"):
+        ToxicityTrainer(max_entries=1000)
+
+
 def test_the_fit_needs_less_memory_than_its_features_take():
     random, n_rows, width = np.random.default_rng(0), 2000, 500
     rows, columns = np.indices((n_rows, width), np.uint16).reshape(2, -1)
