@@ -7,9 +7,11 @@ One weight vector gives a row its score, and rising thresholds turn that into gr
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from halfstar.llm.buffers import changes
 from halfstar.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,7 +32,7 @@ def _places_among(wanted: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of ``shape``, given by the row, column and value of its non-zero entries."""
+    """A matrix of ``shape``, given by the row, column and value of its non-zero entries, best row by row."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -39,11 +41,19 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        return self._sums(self.rows, self.shape[0], self.columns, weights)
+        sums = np.zeros(self.shape[0])
+        for block, owners, bounds in self._runs:
+            products = self.values[block] * weights.take(self.columns[block], mode="clip")
+            np.add.at(sums, owners, np.add.reduceat(products, bounds[:-1]))
+        return sums
 
     def transposed_times(self, factors: np.ndarray, squared: bool = False) -> np.ndarray:
         """Each column's weighted sum, of its values or of their squares."""
-        return self._sums(self.columns, self.shape[1], self.rows, factors, squared)
+        sums = np.zeros(self.shape[1])
+        for block, owners, bounds in self._runs:
+            values = self.values[block] ** 2 if squared else self.values[block]
+            sums += np.bincount(self.columns[block], values * factors[owners].repeat(np.diff(bounds)), len(sums))
+        return sums
 
     def part(self, wanted: np.ndarray, listed: np.ndarray, scales: np.ndarray) -> "SparseRows":
         """The rows marked as ``wanted`` and the ``listed`` columns, in that order and multiplied by ``scales``."""
@@ -55,15 +65,15 @@ class SparseRows:
         values *= self.values[kept]
         return SparseRows(rows, columns, values, (int(wanted.sum()), len(listed)))
 
-    def _sums(
-        self, targets: np.ndarray, size: int, sources: np.ndarray, factors: np.ndarray, squared: bool = False
-    ) -> np.ndarray:
-        sums = np.zeros(size)
+    @cached_property
+    def _runs(self) -> list[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per block, its runs of entries in one row: their rows and bounds. A product looks up a row once per run."""
+        runs = []
         for start in range(0, len(self.values), _BLOCK_ENTRIES):
-            block = slice(start, start + _BLOCK_ENTRIES)
-            values = self.values[block] ** 2 if squared else self.values[block]
-            np.add.at(sums, targets[block].astype(np.intp, copy=False), values * factors.take(sources[block]))
-        return sums
+            rows = self.rows[block := slice(start, start + _BLOCK_ENTRIES)]
+            firsts = np.flatnonzero(changes(rows))
+            runs.append((block, rows[firsts].astype(np.intp), np.append(firsts, len(rows))))
+        return runs
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -34,6 +34,19 @@ def model(spark) -> ToxicityModel:
     return ToxicityTrainer(max_documents=150).fit(*clashing)
 
 
+@pytest.mark.parametrize("in_order", [True, False], ids=["row by row", "shuffled"])
+def test_sparse_products_equal_dense_ones_across_blocks_and_empty_rows(in_order):
+    draw = np.random.default_rng(0)
+    dense = draw.normal(size=(900, 400)) * (draw.random((900, 400)) < draw.choice([0, 0.5, 1], (900, 1)))
+    places = np.argwhere(dense)
+    rows, columns = (places if in_order else draw.permutation(places)).T
+    sparse = SparseRows(rows, columns, dense[rows, columns], dense.shape)
+    weights, factors = draw.normal(size=400), draw.normal(size=900)
+    np.testing.assert_allclose(sparse.times(weights), dense @ weights, atol=1e-10)
+    np.testing.assert_allclose(sparse.transposed_times(factors), factors @ dense, atol=1e-10)
+    np.testing.assert_allclose(sparse.transposed_times(factors, squared=True), factors @ dense**2, atol=1e-10)
+
+
 def test_the_regression_recovers_its_weights_and_thresholds():
     draw = np.random.default_rng(0)
     matrix, weights, thresholds = draw.normal(size=(20_000, 3)), np.array([2.0, -1.0, 0.0]), np.array([-1.0, 0.5, 3.0])
