@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from halfstar import Penalties, TrainingSet
+from halfstar.learning import factors
 from halfstar.learning.challengers import leave_one_out_terms
 from halfstar.learning.cold_start import prior_movie_biases
 from halfstar.learning.factors import learn_factors
@@ -12,8 +13,9 @@ from halfstar.operators.cleaning import PAIR
 from halfstar.plans import common_sql as sql
 from halfstar.plans import recommendations
 from halfstar.plans.dataset import Dataset
+from halfstar.sources.scratch import store
 from halfstar.sources.tables import MOVIES, RATINGS, small_table
-from tests.support import assert_same_rows, connect, rows_of, write_data_folder
+from tests.support import assert_same_rows, connect, physical_plan, rows_of, write_data_folder
 
 
 def rmse_ratio(rows):
@@ -46,6 +48,34 @@ def test_factors_do_not_depend_on_the_size_of_the_pieces(spark, small_data):
     assert_same_rows(pieces.predict(data.holdout), whole.predict(data.holdout))
 
 
+def test_an_iteration_equals_solving_every_movie_and_then_every_user_directly(spark, awkward_data):
+    data = Dataset(spark, awkward_data)
+    start, learnt = (learn_factors(data.plain_training, rank=3, iterations=n, ratings_per_piece=20) for n in (0, 1))
+    rows = start.predict(data.clean).toArrow().to_pandas()
+    vectors = {"user": dict(start.users.select("user_id", "user_factors").collect())}
+    for kind, other, table in (("movie", "user", learnt.movies), ("user", "movie", learnt.users)):
+        vectors[kind] = {}
+        for key, own in rows.groupby(f"{kind}_id"):
+            known = np.array([vectors[other][rated] for rated in own[f"{other}_id"]])
+            gram = known.T @ known + 0.15 * len(own) * np.eye(3)
+            vectors[kind][key] = np.linalg.solve(gram, known.T @ (own.rating - own.base_pred))
+        expected = {key: pytest.approx(vector.tolist(), abs=1e-9) for key, vector in vectors[kind].items()}
+        assert dict(table.select(f"{kind}_id", f"{kind}_factors").collect()) == expected
+
+
+def test_a_vector_travels_once_per_tile_and_a_hot_movie_fills_none(spark, fixed_tasks):
+    # Half of the ratings are of one movie.
+    columns = ["id DIV 2 AS user_id", "IF(id % 2 = 0, 0, id % 40) AS movie_id", "2L AS user_n", "1.0D AS residual"]
+    cells = store(spark.range(8000).selectExpr(*columns, "IF(id % 2 = 0, 4000L, 200L) AS movie_n"))
+    users, movies = (factors._Side(cells, 8000, *kinds, 100) for kinds in (("user", "movie"), ("movie", "user")))
+    assert users.routes.count() <= 20 * 21
+    assert max(n for _, n in movies.tiles.groupBy("tile").count().collect()) < 1200
+    refitted = users.refit(spark.range(40).selectExpr("id", "array(1.0D) AS factors"), 1, 0.15)
+    steps = physical_plan(refitted).split("\n\n")[1:]
+    assert not [step for step in steps if ") Exchange" in step and "residual" in step]
+    assert [step for step in steps if "Bucketed: true" in step and "residual" in step]
+
+
 def test_interactions_do_no_worse_than_adding_up(spark, medium_data):
     predicted = recommendations.nonlinear_rating_model(spark, medium_data)
     assert_same_rows(predicted.drop("pred"), baseline(medium_data, "pred"))
