@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.cleaning import current_ratings, invalid_ratings, latest_catalogue
 from halfstar.operators.features import with_titles
+from halfstar.runtime import once
 from halfstar.sources.archives import UnpackedArchives
 from halfstar.sources.delimited import (
     LineReader,
@@ -56,9 +57,11 @@ def load_plain_files(spark: SparkSession, rating_source: str, movie_source: str,
 def load_archives(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write ``ratings``, with titles and genres, and ``rejects`` from a folder of zip files; return the ratings."""
     folder = OutputFolder(spark, output, [source])
-    unpacked = cache(lambda: UnpackedArchives.of_folder(spark, source))
-    folder.table("rejects", lambda: unpacked().rejects())
-    return folder.table("ratings", lambda: with_titles(unpacked().ratings(), store(unpacked().catalogue())))
+    unpacked = once(lambda: UnpackedArchives.of_folder(spark, source))
+    return folder.tables(
+        ratings=lambda: with_titles(unpacked().ratings(), store(unpacked().catalogue())),
+        rejects=lambda: unpacked().rejects(),
+    )["ratings"]
 
 
 def clean_rating_log(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import contextvars
 import sys
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -56,6 +58,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def once(action: Callable[[], Any]) -> Callable[[], Any]:
+    """The action, run only when it is first asked for. Threads that ask meanwhile wait for that result."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that use them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +63,15 @@ def test_damaged_archives_give_no_rows_and_are_quarantined(spark, tmp_path):
     assert rows_of(rejects) == [(1, 2), (1, 3), (3, None), (4, None), (5, None), (6, None)]
 
 
+def test_both_tables_share_one_unzipping_and_a_finished_load_needs_none(spark, tmp_path, monkeypatch):
+    (source := tmp_path / "in").mkdir()
+    (source / "1.zip").write_bytes(WHOLE)
+    monkeypatch.setattr(UnpackedArchives, "of_folder", unzip := Mock(wraps=UnpackedArchives.of_folder))
+    for _ in range(2):
+        assert ingest.load_archives(spark, str(source), str(tmp_path / "out")).count() == 2
+    assert unzip.call_count == 1
+
+
 def test_the_ledger_accounts_for_every_archive(spark):
     assert rows_of(UnpackedArchives.of_table(as_table(spark, DELIVERIES)).ledger()) == [
         (1, "ok", 2, 2, 2),

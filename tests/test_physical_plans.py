@@ -44,7 +44,9 @@ def test_scoring_with_large_tables_is_two_joins_and_never_splits_a_row(data, no_
     assert not [name for name in used if re.search("Aggregate|Python|Arrow|Cartesian|NestedLoop", name)]
 
 
-@pytest.mark.parametrize(("query", "most_jobs"), [(fitting.predict_holdout, 35), (tuning.tune_all, 67)])
+@pytest.mark.parametrize(
+    ("query", "most_jobs"), [(fitting.predict_holdout, 35), (tuning.tune_all, 67), (fitting.validate_from_archives, 75)]
+)
 def test_fitting_and_tuning_launch_a_bounded_number_of_jobs(spark, small_data, no_broadcast, query, most_jobs):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", query.__name__)
