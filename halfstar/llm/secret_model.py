@@ -12,13 +12,15 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.buffers import byte_view
 from halfstar.llm.char_network import CONTEXT_BYTES, PIECE_BYTES, Places, Weights, score, sigmoid, train
 from halfstar.llm.documents import text_bytes
 from halfstar.runtime import ship_with_tasks
+from halfstar.sources import files
+from halfstar.sources.outputs import publishing
 from halfstar.sources.scratch import scope, store
 
 ship_with_tasks(__name__)
@@ -96,6 +98,26 @@ class SecretModel:
     calibration: Calibration
 
 
+# These are not methods, because the model's class travels to executors that need not have the library.
+def save_model(spark: SparkSession, model: SecretModel, path: str) -> None:
+    """Write the model to a new JSON file. Its histogram is kept, so a later scan can ask for another recall."""
+    parts = {"weights": model.weights, "calibration": vars(model.calibration)}
+    listed = {
+        part: {name: values.tolist() for name, values in named.items() if isinstance(values, np.ndarray)}
+        for part, named in parts.items()
+    }
+    with publishing(spark, path) as draft:
+        files.write_json(spark, draft, listed)
+
+
+def load_model(spark: SparkSession, path: str) -> SecretModel:
+    """Read a model from ``save_model``."""
+    parts = files.read_json(spark, path)
+    weights = {name: np.array(values, np.float32) for name, values in parts["weights"].items()}
+    histogram = {name: np.array(values, float) for name, values in parts["calibration"].items()}
+    return SecretModel(weights, Calibration(**histogram))
+
+
 def _places(findings: pa.RecordBatch) -> tuple[np.ndarray, Places]:
     data, bounds = byte_view(findings["text"])
     starts, ends = (bounds[:-1] + findings[name].to_numpy() for name in ("start", "end"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from halfstar.llm.char_network import Pass, Places, initial_weights, score, sigmoid
-from halfstar.llm.secret_model import Calibration, SecretTrainer
+from halfstar.llm.secret_model import Calibration, SecretTrainer, load_model, save_model
 from halfstar.llm.secret_scan import SecretScanner, list_candidates, summarise
 from halfstar.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
@@ -146,6 +146,16 @@ def test_a_bounded_fit_ignores_partitioning_and_calibrates_on_all_held_out_rows(
     assert one.calibration.secrets.sum() == scanner.model.calibration.secrets.sum() > 300
 
 
+def test_a_saved_model_finds_the_same_and_is_never_overwritten(spark, scanner, tmp_path):
+    save_model(spark, scanner.model, path := str(tmp_path / "model.json"))
+    loaded = load_model(spark, path)
+    docs = documents(spark, [(seed, "".join(labelled(seed)[:3])) for seed in range(20_000, 20_100)])
+    assert rows_of(SecretScanner(loaded).scan(docs)) == rows_of(scanner.scan(docs))
+    assert loaded.calibration.threshold(0.999) == scanner.model.calibration.threshold(0.999)
+    with pytest.raises(FileExistsError):
+        save_model(spark, loaded, path)
+
+
 def test_without_labels_only_the_rules_report(spark):
     scanner = SecretScanner(SecretTrainer().fit(small_table(spark, [], LABELLED)))
     assert scanner.threshold == math.inf and scanner.scan(documents(spark, [])).count() == 0
