@@ -1,5 +1,7 @@
 """Learnt models, measured on held-out ratings or against a direct solution."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -76,6 +78,33 @@ def test_a_vector_travels_once_per_tile_and_a_hot_movie_fills_none(spark, fixed_
     assert [step for step in steps if "Bucketed: true" in step and "residual" in step]
 
 
+def test_the_busy_movies_of_a_user_share_one_copy_of_the_vector(spark):
+    columns = ["id DIV 10 AS user_id", "id % 10 AS movie_id", "1000L AS movie_n", "1.0D AS residual"]
+    movies = factors._Side(store(spark.range(10_000).selectExpr(*columns)), 10_000, "movie", "user", 100_000)
+    assert movies.tiles.select("tile", "other").distinct().count() == 1000
+
+
+def test_further_iterations_leave_no_further_tables_or_shuffles_on_disk(spark, tmp_path):
+    ratings = [(user, movie, 1.0 + user * movie % 4, 0) for user in range(30) for movie in range(10)]
+    training = Dataset(spark, write_data_folder(tmp_path, ratings=ratings)).plain_training
+    training.user_totals()
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def on_disk():
+        tables = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("halfstar-*/*"))
+        return tables | {file.name.split("_")[1] for folder in blocks for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def left_by(iterations):
+        before = on_disk()
+        learn_factors(training, rank=2, iterations=iterations)
+        return on_disk() - before
+
+    once, often = left_by(1), left_by(6)
+    assert sum(isinstance(left, Path) for left in often) == sum(isinstance(left, Path) for left in once)
+    # Dealing the ratings takes six shuffles, and every iteration as many again.
+    assert sum(isinstance(left, str) for left in often) <= 6
+
+
 def test_interactions_do_no_worse_than_adding_up(spark, medium_data):
     predicted = recommendations.nonlinear_rating_model(spark, medium_data)
     assert_same_rows(predicted.drop("pred"), baseline(medium_data, "pred"))
