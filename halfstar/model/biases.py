@@ -6,8 +6,8 @@ A user's genre biases travel as an array in the user's row. Scoring is thus one
 one by user, and no rating is ever split up by genre and put together again.
 """
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +106,9 @@ class BiasModel:
     - ``users``: user_id, user_n, user_bias, and the parallel arrays rated_genres, genre_counts and
       genre_biases.
     - ``ages``: years_since_release, age_n, recency_bias.
+
+    A model fresh from its training set borrows that set's way to ``attach`` the tables, which is cheaper
+    for the training ratings.
     """
 
     mu: float | None
@@ -115,6 +118,7 @@ class BiasModel:
     movies: DataFrame
     users: DataFrame
     ages: DataFrame
+    attach: Callable[[DataFrame], DataFrame] | None = field(default=None, repr=False, compare=False)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score rows that have ``user_id``, ``movie_id`` and ``ts``. No row is lost or repeated.
@@ -122,14 +126,15 @@ class BiasModel:
         Adds the four terms (0 if unknown) and the unclamped ``pred``, and for context ``genres``,
         ``years_since_release``, ``movie_n`` and ``user_n`` (null if unknown).
         """
-        return self.add_up(self._attach(rows), rows.columns)
+        return self.add_up(self.with_biases(rows), rows.columns)
 
     def predict_training(self, ratings: DataFrame) -> DataFrame:
         """Like ``predict``, with the genre term that the training rows were fitted with."""
-        return self.add_up(self._attach(ratings), ratings.columns, as_fitted=True)
+        return self.add_up(self.with_biases(ratings), ratings.columns, as_fitted=True)
 
-    def _attach(self, rows: DataFrame) -> DataFrame:
-        return attach_biases(rows, self.movies, self.users.drop("genre_counts"))
+    def with_biases(self, rows: DataFrame) -> DataFrame:
+        """The rows with all that ``attach_biases`` adds from this model's tables."""
+        return self.attach(rows) if self.attach else attach_biases(rows, self.movies, self.users)
 
     def add_up(self, attached: DataFrame, columns: Sequence[str], as_fitted: bool = False) -> DataFrame:
         """Finish the prediction of rows that have all that ``attach_biases`` adds, keeping their ``columns``."""

@@ -4,20 +4,26 @@ Only counts and sums are stored. A penalty is applied on top of them, so trying
 not touch the ratings again unless it changes what a later effect has to explain.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
-from halfstar.functions.genres import for_genre, genre_keys
+from halfstar.functions.genres import for_genre, genre_keys, genre_tokens
 from halfstar.functions.numbers import double, or_zero, shrink
 from halfstar.model.biases import BiasModel, GenreMode, Penalties, attach_biases
+from halfstar.model.user_tiles import UserTiles, biases_in_tiles, sum_in_tiles
 from halfstar.operators.cleaning import store_current_ratings
 from halfstar.operators.features import age_when_rated, movie_features
-from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user
+from halfstar.operators.joins import join_matching_nulls, lookup, lookup_movie_and_user, stack
+from halfstar.runtime import fits_broadcast
 from halfstar.sources.scratch import store
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def residual(mu: float | None, *terms: Column | str) -> Column:
     """The rating less the mean and the given terms, of which unknown ones count as 0."""
@@ -95,7 +101,8 @@ class TrainingSet:
     """Clean ratings together with the sums that every fit on them shares.
 
     ``ratings`` is scanned once per effect, so it should be a stored table. Without ``movies``,
-    only the movie and user effects can be fitted.
+    only the movie and user effects can be fitted. With them, ratings too many to broadcast are
+    dealt into ``UserTiles`` once, and no later pass over them shuffles them again.
     """
 
     def __init__(self, ratings: DataFrame, movies: DataFrame | None = None):
@@ -120,12 +127,30 @@ class TrainingSet:
         bias = movie_effect(double(self.mu), penalties.movie)
         return self.movie_totals.withColumn("movie_bias", bias).drop("movie_total")
 
+    def user_by_user(self, penalties: Penalties, on_tiles: Step, on_others: Step) -> DataFrame:
+        """The rows of a step that treats each user alone, for all users.
+
+        ``on_tiles`` gets the rows of ``UserTiles`` with their ``movie_bias`` and what that has ``left`` to explain.
+        ``on_others`` gets the plain ratings of the users who are in no tile.
+        """
+        if (tiles := self._tiles) is None:
+            return on_others(self.ratings)
+        rows = tiles.rows.withColumn("movie_bias", movie_effect(double(self.mu), penalties.movie))
+        parts = [on_tiles(rows.withColumn("left", residual(self.mu, "movie_bias")))]
+        if tiles.busy_users:
+            parts.append(on_others(self.ratings.where(F.col("user_id").isin(tiles.busy_users))))
+        return stack(*parts)
+
     def user_totals(self, penalties: Penalties = Penalties()) -> DataFrame:
         """What the movie effect leaves unexplained, summed per user. Stored once per movie penalty."""
         if penalties.movie not in self._user_totals:
             movies = self.movie_biases(penalties).drop("movie_n", "release_year")
-            rows = lookup(self.ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
-            self._user_totals[penalties.movie] = store(sum_by_user(rows, residual(self.mu, "movie_bias")))
+
+            def joined(ratings: DataFrame) -> DataFrame:
+                rows = lookup(ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
+                return sum_by_user(rows, residual(self.mu, "movie_bias"))
+
+            self._user_totals[penalties.movie] = store(self.user_by_user(penalties, sum_in_tiles, joined))
         return self._user_totals[penalties.movie]
 
     def user_biases(self, penalties: Penalties = Penalties()) -> DataFrame:
@@ -133,8 +158,11 @@ class TrainingSet:
         return user_effects(self.user_totals(penalties), penalties)
 
     def with_biases(self, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
-        """Attach every effect short of recency to some rows; see ``attach_biases``."""
-        return attach_biases(rows, self.movie_biases(penalties), self.user_biases(penalties).drop("genre_counts"))
+        """Attach every effect short of recency to some rows; see ``attach_biases``.
+
+        The set's own ``ratings`` need no join if they are in tiles. Their arrays then hold just the movie's genres.
+        """
+        return self._attach(rows, penalties).drop("genre_counts")
 
     def unexplained(self, mode: GenreMode = GenreMode.DOCUMENTED) -> Column:
         """What is left for the recency effect to explain in a row of ``with_biases``."""
@@ -158,7 +186,30 @@ class TrainingSet:
         bias = shrink(F.col(mode.value), F.col("age_n"), penalties.recency)
         ages = self.age_totals(penalties).select(AGE, "age_n", bias.alias("recency_bias"))
         movies, users = self.movie_biases(penalties), self.user_biases(penalties)
-        return BiasModel(self.mu, self.n, penalties, mode, movies, users, ages)
+        attach = partial(self._attach, penalties=penalties)
+        return BiasModel(self.mu, self.n, penalties, mode, movies, users, ages, attach)
+
+    @cached_property
+    def _tiles(self) -> UserTiles | None:
+        if "genres" not in self.movie_totals.columns or fits_broadcast(self.ratings):
+            return None
+        return UserTiles(self.ratings, self.n, self.movie_totals)
+
+    def _attach(self, rows: DataFrame, penalties: Penalties) -> DataFrame:
+        def joined(some: DataFrame) -> DataFrame:
+            return attach_biases(some, self.movie_biases(penalties), self.user_biases(penalties))
+
+        def tiled(some: DataFrame) -> DataFrame:
+            of_movie = ["movie_n", "genre_list", "release_year", "movie_bias"]
+            of_user = ["user_n", "user_bias", "genre_counts", "genre_biases", "genre_sum", "genre_k"]
+            return (
+                biases_in_tiles(some, penalties.user, penalties.genre, [*rows.columns, *of_movie, *of_user])
+                .withColumn("genres", genre_tokens("genre_list"))
+                .withColumns({"rated_genres": genre_keys("genres"), AGE: age_when_rated()})
+                .drop("genre_list")
+            )
+
+        return self.user_by_user(penalties, tiled, joined) if rows is self.ratings else joined(rows)
 
     def _sum_by_age(self, penalties: Penalties) -> DataFrame:
         if "genres" not in self.movie_totals.columns:
@@ -166,17 +217,31 @@ class TrainingSet:
         # Among ratings with the same number of genres, every mode's term is linear in the biases.
         # So the ratings are averaged first, which keeps the pass over them in generated code.
         genres, k = genre_keys("genres"), F.col("genre_k")
-        means = (
-            lookup_movie_and_user(self.ratings, self.movie_biases(penalties), self.user_biases(penalties))
-            .withColumns({AGE: age_when_rated(), "genre_k": F.size(genres)})
-            .withColumn("genre", F.explode(genres))
-            .groupBy(AGE, "genre_k")
-            .agg(
-                (F.count("*") / k).cast("long").alias("n"),
-                (F.avg(for_genre("genre_biases", F.col("genre"))) * k).alias("genre_sum"),
-                *(F.avg(name).alias(name) for name in ("rating", "movie_bias", "user_bias")),
+        terms = ["rating", "movie_bias", "user_bias"]
+        mean_terms = [F.avg(name).alias(name) for name in terms]
+
+        def joined(ratings: DataFrame) -> DataFrame:
+            return (
+                lookup_movie_and_user(ratings, self.movie_biases(penalties), self.user_biases(penalties))
+                .withColumns({AGE: age_when_rated(), "genre_k": F.size(genres)})
+                .withColumn("genre", F.explode(genres))
+                .groupBy(AGE, "genre_k")
+                .agg(
+                    (F.count("*") / k).cast("long").alias("n"),
+                    (F.avg(for_genre("genre_biases", F.col("genre"))) * k).alias("genre_sum"),
+                    *mean_terms,
+                )
             )
-        )
+
+        def tiled(rows: DataFrame) -> DataFrame:
+            aged = rows.withColumn(AGE, age_when_rated())
+            return (
+                biases_in_tiles(aged, penalties.user, penalties.genre, [AGE, "genre_k", "genre_sum", *terms])
+                .groupBy(AGE, "genre_k")
+                .agg(F.count("*").alias("n"), F.avg("genre_sum").alias("genre_sum"), *mean_terms)
+            )
+
+        means = self.user_by_user(penalties, tiled, joined)
         totals = [F.sum(F.col("n") * self.unexplained(mode)).alias(mode.value) for mode in GenreMode]
         return means.groupBy(AGE).agg(F.sum("n").alias("age_n"), *totals)
 

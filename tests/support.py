@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -48,6 +49,12 @@ def physical_plan(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(table: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the plan moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", physical_plan(table), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def largest_task_share(table: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = Counter(table.select(F.spark_partition_id()).toArrow()[0].to_pylist())
