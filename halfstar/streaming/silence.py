@@ -1,19 +1,22 @@
 """Noticing users who fall silent while the feed runs, and their return.
 
-Nothing arrives to say that a user has gone quiet, so each user has an event-time timer that Spark fires
-when the feed's clock passes it. Timers and state live in the checkpoint. A micro-batch costs its own users
-and the timers that are due, however many users are being watched.
+Nothing arrives to say that a user has gone quiet, so event-time timers do, which Spark fires when the
+feed's clock passes them. Timers and state live in the checkpoint. Every call from Python to the state store
+is a round trip, so users are hashed into cohorts that share one state value and one timer. A micro-batch
+makes a few calls for each cohort that it touches or that is due, however many users it holds.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from halfstar.functions.dates import LAST_SECOND, WEEK
 from halfstar.operators.cleaning import PAIR, valid_ratings
@@ -27,9 +30,13 @@ from halfstar.streaming.job import ROCKSDB, StreamJob
 
 ship_with_tasks(__name__)
 
+COHORTS = 512
+
 _SPELLS = "user_id bigint, first_ts bigint, last_ts bigint, n_events bigint"
 _SILENCES = "user_id bigint, last_active_ts bigint, n_events bigint, returned_ts bigint"
 _SILENCE_KEYS = ("user_id", "last_active_ts")
+# A user is watched until their present silence has been reported.
+_ACTIVITY = np.dtype([("user_id", "<i8"), ("last_ts", "<i8"), ("n_events", "<i8"), ("watched", "?")])
 
 
 def _spells(events: pa.RecordBatch, gap: int) -> pa.RecordBatch:
@@ -49,39 +56,72 @@ def active_spells(events: DataFrame, gap: int) -> DataFrame:
     return events.select("user_id", "delivered_ts").mapInArrow(summed, _SPELLS)
 
 
+def _reports(users: np.ndarray, returned_ts: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    if len(users):
+        silences = {"user_id": users["user_id"], "last_active_ts": users["last_ts"], "n_events": users["n_events"]}
+        yield pd.DataFrame(silences | {"returned_ts": returned_ts})
+
+
 class SilenceWatch(StatefulProcessor):
-    """Keeps a user's last active time and number of events, and one timer for the end of the allowed gap."""
+    """Keeps a cohort's last active times and numbers of events, and one timer for the allowed gap that ends first."""
 
     def __init__(self, gap: int):
         self.gap = gap
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._timers = handle
-        self._activity = handle.getValueState("activity", StructType().add("last_ts", LongType()).add("n", LongType()))
+        self._activity = handle.getValueState("activity", StructType().add("users", BinaryType()))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
         """Report the silences that these spells end, whether or not their timer has fired."""
-        spells, known = sorted(rows, key=lambda spell: spell.first_ts), self._activity.get()
-        last_ts, n_events = known or (spells[0].first_ts, 0)
-        if known:
-            self._timers.deleteTimer(self._alarm(last_ts))
-        for spell in spells:
-            if spell.first_ts - last_ts > self.gap:
-                yield Row(user_id=key[0], last_active_ts=last_ts, n_events=n_events, returned_ts=spell.first_ts)
-            last_ts, n_events = max(last_ts, spell.last_ts), n_events + spell.n_events
-        self._activity.update((last_ts, n_events))
-        self._timers.registerTimer(self._alarm(last_ts))
+        spells, known = pd.concat(rows).sort_values("first_ts"), self._users()
+        if known["watched"].any():
+            self._timers.deleteTimer(self._next_alarm(known))
+        new = np.ones(len(spells), _ACTIVITY)
+        for name in ("user_id", "last_ts", "n_events"):
+            new[name] = spells[name]
+        # Per user, what was known and then their spells in order of time, each made into the standing after it.
+        steps = np.concatenate([known, new])
+        order = np.argsort(steps["user_id"], kind="stable")
+        steps, starts = steps[order], np.concatenate([known["last_ts"], spells["first_ts"]])[order]
+        by_user = pd.DataFrame(steps).groupby("user_id", sort=False)
+        steps["last_ts"], steps["n_events"] = by_user["last_ts"].cummax(), by_user["n_events"].cumsum()
+
+        before, returned_ts = steps[:-1], starts[1:]
+        goes_on = before["user_id"] == steps["user_id"][1:]
+        # Without a sign, the distance between any two times fits.
+        pause = (np.maximum(returned_ts, before["last_ts"]) - before["last_ts"]).view(np.uint64)
+        ended = goes_on & (pause > self.gap)
+        self._keep(steps[np.append(~goes_on, True)])
+        return _reports(before[ended], returned_ts[ended])
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[Row]:
-        """Report the silence that has just begun to count."""
-        last_ts, n_events = self._activity.get()
-        yield Row(user_id=key[0], last_active_ts=last_ts, n_events=n_events, returned_ts=None)
+    ) -> Iterator[pd.DataFrame]:
+        """Report the silences that have begun to count."""
+        users = self._users()
+        due = users["watched"] & (self._alarms(users) <= timerValues.getCurrentWatermarkInMs())
+        users["watched"] &= ~due
+        self._keep(users)
+        return _reports(users[due], None)
+
+    def _users(self) -> np.ndarray:
+        (packed,) = self._activity.get() or (b"",)
+        return np.frombuffer(packed, _ACTIVITY).copy()
 
-    def _alarm(self, last_ts: int) -> int:
-        """The first millisecond after the gap."""
-        return 1000 * min(max(last_ts + self.gap, 0), LAST_SECOND) + 1
+    def _keep(self, users: np.ndarray) -> None:
+        self._activity.update((users.tobytes(),))
+        if users["watched"].any():
+            self._timers.registerTimer(self._next_alarm(users))
+
+    def _next_alarm(self, users: np.ndarray) -> int:
+        return int(self._alarms(users[users["watched"]]).min())
+
+    def _alarms(self, users: np.ndarray) -> np.ndarray:
+        """For each user, the first millisecond after the gap."""
+        return 1000 * (np.clip(users["last_ts"], -self.gap, LAST_SECOND - self.gap) + self.gap) + 1
 
 
 def _settle_silences(reports: DataFrame) -> DataFrame:
@@ -95,18 +135,21 @@ class SilentUsers(StreamJob):
     is null while it lasts. A user is active when a valid event of theirs is first delivered. The clock is
     the greatest ``delivered_ts`` of any row, within the years 1970 to 9999; real time does not move it.
     Files should land in order of delivery. A straggler is still counted, but takes back no stored silence.
+    ``cohorts`` changes only the layout. A cohort's state takes 25 bytes per user and is rewritten as a whole.
     """
 
     output_mode = "update"
     # Timers need RocksDB, and those that a batch makes due fire in the next, which may have no rows.
     required_settings = ROCKSDB | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
-    def __init__(self, spark: SparkSession, output: str, gap: int = WEEK):
+    def __init__(self, spark: SparkSession, output: str, gap: int = WEEK, cohorts: int = COHORTS):
         if gap < 0:
             raise ValueError("the gap must not be negative")
+        if cohorts < 1:
+            raise ValueError("there must be at least one cohort")
         super().__init__(spark, output)
-        self.insist_on(gap=gap)
-        self.gap = gap
+        self.insist_on(gap=gap, cohorts=cohorts)
+        self.gap, self.cohorts = gap, cohorts
         self.silences = UpsertTable(spark, self.path("silences"), _SILENCES, _SILENCE_KEYS, _settle_silences)
         self._wake_ups = Inbox(spark, self.path("_wake_ups/files"), FEED_DELIVERIES)
 
@@ -122,8 +165,9 @@ class SilentUsers(StreamJob):
         # The clock's column goes no further, so the watermark moves timers but makes no row late.
         timed = deliveries.withColumn("clock", clock).withWatermark("clock", "0 seconds")
         events = valid_ratings(stream_first_deliveries(timed.select("event_id", *DELIVERY_ORDER, *PAIR, "rating")))
-        users = active_spells(events, self.gap).groupBy("user_id")
-        return users.transformWithState(SilenceWatch(self.gap), _SILENCES, self.output_mode, "EventTime")
+        cohort = F.pmod(F.xxhash64("user_id"), F.lit(self.cohorts))
+        cohorts = active_spells(events, self.gap).withColumn("cohort", cohort).groupBy("cohort")
+        return cohorts.transformWithStateInPandas(SilenceWatch(self.gap), _SILENCES, self.output_mode, "EventTime")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.silences.upsert(batch, rows)

@@ -76,6 +76,20 @@ def test_timers_left_due_by_a_stop_fire_on_restart_without_a_new_delivery(spark,
     assert run(SilentUsers(spark, output), feed) == [(7, FEED_START, 1, None)]
 
 
+def test_the_timers_do_not_grow_with_the_users_and_each_user_falls_silent_alone(spark, feed, output):
+    job, users = SilentUsers(spark, output, gap=10_000), range(3000)
+    with running(job.start(feed.stream())) as (query,):
+        send(feed, *(delivery(user, user, user, user) for user in users))
+        catch_up([query])
+        states = [state for progress in query.recentProgress for state in progress.stateOperators]
+        assert 0 < sum(state.customMetrics.get("numRegisteredTimers", 0) for state in states) < 1000
+        for clock, silent in ((11_000, 1000), (12_500, 2500)):
+            send(feed, delivery(clock, clock, 5, clock))
+            catch_up([query])
+            expected = [(n, FEED_START + n, 1, FEED_START + 11_000 if n == 5 else None) for n in users[:silent]]
+            assert rows_of(job.result()) == expected
+
+
 def test_a_busy_user_is_summed_before_the_shuffle(spark):
     events = spark.range(30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, -1, id) AS user_id", "id AS delivered_ts")
     busy = active_spells(events, WEEK).where("user_id = -1").collect()
