@@ -56,3 +56,11 @@ def test_tiles_and_a_busy_user_outside_them_give_the_model_of_the_joins(spark):
         assert training._tiles.busy_users == [-1] and training._tiles.rows.count() == 6000
         assert_same_rows(tiled.estimates(), joined.estimates())
         assert_same_rows(*(model.predict_training(ratings).drop("genres") for model in (tiled, joined)))
+
+
+def test_another_movie_penalty_shuffles_no_rating_again(spark, data_dir, stored):
+    training = Dataset(spark, data_dir).training
+    training.fit()
+    stored.clear()
+    training.fit(Penalties(movie=7))
+    assert stored and not shuffles_of(["movie_id"], *stored)
