@@ -11,16 +11,15 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import AGE
 from halfstar.functions.genres import genre_keys
 from halfstar.functions.numbers import shrink
 from halfstar.model.biases import Penalties
-from halfstar.model.training import TrainingSet, residual
+from halfstar.model.training import Step, TrainingSet, residual
 from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
 
 _COLUMNS = "effect string, n bigint, n_groups bigint, effect_variance double, noise_variance double, penalty double"
@@ -107,20 +106,28 @@ def estimate_variances(training: TrainingSet) -> DataFrame:
     """A row per ``effect``: its ``n`` residuals in ``n_groups``, the two variances, and the ``penalty``.
 
     Each effect is judged on what the ones before it leave under their own new penalties. A null penalty
-    means that the effect is best left out. The ratings are passed over four times in all.
+    means that the effect is best left out. The ratings are passed over five times in all.
     """
     movie = likeliest_variances(group_moments(training.ratings, residual(training.mu), "movie_id"))
     penalties = Penalties(movie=movie.penalty)
 
-    # A user's bias shifts each of their genre groups as a whole, so one pass serves both effects.
-    rows = lookup(training.ratings, training.movie_biases(penalties), "movie_id")
-    rows = rows.withColumn("genre", F.explode(F.array_append(genre_keys("genres"), F.lit(None).cast("string"))))
-    moments = store(group_moments(rows, residual(training.mu, "movie_bias"), "user_id", "genre"))
-    users, tastes = moments.where(F.isnull("genre")), moments.where(F.isnotnull("genre"))
-    user = likeliest_variances(users)
-    bias = shrink(F.col("n") * F.col("mean"), F.col("n"), user.penalty)
-    shifted = tastes.join(users.select("user_id", bias.alias("user_bias")), "user_id")
-    genre = likeliest_variances(shifted.withColumn("mean", F.col("mean") - F.col("user_bias")))
+    left, is_user, of_user = residual(training.mu, "movie_bias"), F.isnull("genre"), ("tile", "user_id")
+
+    def variances_by_user(moments: Step) -> Variances:
+        def joined(ratings: DataFrame) -> DataFrame:
+            return moments(lookup(ratings, training.movie_biases(penalties), "movie_id").withColumn("tile", F.lit(0)))
+
+        return likeliest_variances(training.user_by_user(penalties, moments, joined))
+
+    def genre_moments(rows: DataFrame) -> DataFrame:
+        # A user's bias shifts each of their genre groups as a whole, so it is taken off after the sums.
+        rows = rows.withColumn("genre", F.explode(F.array_append(genre_keys("genres"), F.lit(None).cast("string"))))
+        own_bias = F.when(is_user, shrink(F.col("n") * F.col("mean"), F.col("n"), user.penalty))
+        shifted = F.col("mean") - F.max(own_bias).over(Window.partitionBy(*of_user))
+        return group_moments(rows, left, *of_user, "genre").withColumn("mean", shifted).where(~is_user)
+
+    user = variances_by_user(lambda rows: group_moments(rows, left, *of_user))
+    genre = variances_by_user(genre_moments)
 
     rows = training.with_biases(training.ratings, replace(penalties, user=user.penalty, genre=genre.penalty))
     recency = likeliest_variances(group_moments(rows, training.unexplained(), AGE))

@@ -64,3 +64,12 @@ def test_another_movie_penalty_shuffles_no_rating_again(spark, data_dir, stored)
     stored.clear()
     training.fit(Penalties(movie=7))
     assert stored and not shuffles_of(["movie_id"], *stored)
+
+
+def test_variances_are_summed_where_the_users_lie(spark, data_dir, monkeypatch):
+    expected = variances.estimate_variances(Dataset(spark, data_dir).training)
+    moments, solve = [], variances.likeliest_variances
+    monkeypatch.setattr(variances, "likeliest_variances", lambda table: moments.append(table) or solve(table))
+    with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(variances.estimate_variances(Dataset(spark, data_dir).training), expected)
+        assert len(moments) == 4 and not shuffles_of(["user_id"], *moments)
