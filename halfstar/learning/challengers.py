@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import AGE
 from halfstar.functions.genres import for_genre, genre_keys
 from halfstar.functions.numbers import array_sum, double, or_zero
-from halfstar.model.biases import TERMS, BiasModel, attach_biases
+from halfstar.model.biases import TERMS, BiasModel
 from halfstar.model.training import residual
 from halfstar.operators.cleaning import HIGHEST_RATING, LOWEST_RATING
 from halfstar.operators.joins import join_matching_nulls
@@ -35,7 +35,7 @@ def _without(bias: Column, n: Column, penalty: float, own: Column) -> Column:
 def leave_one_out_terms(model: BiasModel, ratings: DataFrame) -> DataFrame:
     """Per training rating: the four terms and the support counts, with that rating taken out of each sum."""
     penalties, user_bias = model.penalties, F.col("user_bias")
-    rows = join_matching_nulls(attach_biases(ratings, model.movies, model.users), F.broadcast(model.ages), [AGE])
+    rows = join_matching_nulls(model.with_biases(ratings), F.broadcast(model.ages), [AGE])
     rows = rows.withColumn("own", residual(model.mu, "movie_bias"))
     rows = rows.withColumn("rest_user", or_zero(_without(user_bias, F.col("user_n"), penalties.user, F.col("own"))))
 
@@ -66,6 +66,11 @@ def _with_features(terms: DataFrame) -> DataFrame:
     return terms.withColumn("features", array_to_vector(F.array(*TERMS, *scarcity, age)))
 
 
+def _examples(model: BiasModel, ratings: DataFrame) -> DataFrame:
+    """Each training ``rating`` with its ``features``. Only what these are made from is stored."""
+    return _with_features(store(leave_one_out_terms(model, ratings).select("rating", AGE, "movie_n", "user_n", *TERMS)))
+
+
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
@@ -80,7 +85,7 @@ def predict_with_interactions(model: BiasModel, ratings: DataFrame, rows: DataFr
         return scored.select(*rows.columns, "base_pred", double((LOWEST_RATING + HIGHEST_RATING) / 2).alias("pred"))
     products = PolynomialExpansion(degree=degree, inputCol="features", outputCol="products")
     ridge = LinearRegression(featuresCol="products", labelCol="rating", regParam=_REGULARISATION, solver="normal")
-    fitted = ridge.fit(products.transform(_with_features(store(leave_one_out_terms(model, ratings)))))
+    fitted = ridge.fit(products.transform(_examples(model, ratings)))
     predicted = fitted.transform(products.transform(_with_features(scored)))
     pred = _clamp(F.col("prediction"), LOWEST_RATING, HIGHEST_RATING)
     return predicted.select(*rows.columns, "base_pred", pred.alias("pred"))
@@ -95,7 +100,7 @@ def predict_liking(model: BiasModel, ratings: DataFrame, rows: DataFrame) -> Dat
     """Add the ``probability`` that the user likes the movie, by logistic regression on the training ``ratings``."""
     if not model.n:
         return rows.withColumn("probability", F.lit(0.5))
-    examples = _with_features(store(leave_one_out_terms(model, ratings))).withColumn("label", liked().cast("double"))
+    examples = _examples(model, ratings).withColumn("label", liked().cast("double"))
     fitted = LogisticRegression(regParam=_REGULARISATION, tol=1e-4, family="binomial").fit(examples)
     predicted = fitted.transform(_with_features(model.predict(rows)))
     probability = _clamp(vector_to_array(F.col("probability"))[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)

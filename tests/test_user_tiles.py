@@ -73,3 +73,13 @@ def test_variances_are_summed_where_the_users_lie(spark, data_dir, monkeypatch):
     with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(variances.estimate_variances(Dataset(spark, data_dir).training), expected)
         assert len(moments) == 4 and not shuffles_of(["user_id"], *moments)
+
+
+def test_leaving_one_out_takes_no_join_by_user(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    expected = challengers.leave_one_out_terms(data.model, data.clean).toArrow()
+    with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        data = Dataset(spark, data_dir)
+        terms = challengers.leave_one_out_terms(data.model, data.clean)
+        assert not shuffles_of(["user_id"], terms)
+        assert_same_rows(terms, expected)
