@@ -83,3 +83,9 @@ def test_leaving_one_out_takes_no_join_by_user(spark, data_dir):
         terms = challengers.leave_one_out_terms(data.model, data.clean)
         assert not shuffles_of(["user_id"], terms)
         assert_same_rows(terms, expected)
+
+
+def test_training_examples_are_stored_without_ids_and_times(spark, data_dir, stored):
+    recommendations.nonlinear_rating_model(spark, data_dir)
+    (examples,) = (table for table in stored if "user_genre_bias" in table.columns)
+    assert not {"user_id", "movie_id", "ts"} & set(examples.columns)
