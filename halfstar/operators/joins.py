@@ -122,7 +122,7 @@ class Lookup:
 
 def _asked_for(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """For few rows, such as a micro-batch, a large table is filtered in its scan instead of being shuffled."""
-    if fits_broadcast(table) or not fits_broadcast(rows):
+    if fits_broadcast(table) or not fits_broadcast(rows.select(key)):
         return table
     return table.join(rows.select(key).distinct(), key, "left_semi")
 

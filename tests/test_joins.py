@@ -54,6 +54,12 @@ def test_for_a_few_rows_a_large_table_is_filtered_before_its_shuffle(spark):
     assert rows_of(joined) == [(None, None), (-1, None), (5, 10), (5, 10)]
 
 
+def test_a_large_table_is_filtered_if_only_the_ids_of_wide_rows_can_be_broadcast(spark):
+    large = spark.range(3_000_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    wide = spark.range(300_000).selectExpr("id AS key", *(f"id + {n} AS value_{n}" for n in range(12)))
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(lookup(wide, large, "key"))
+
+
 def test_a_salted_join_spreads_copies_and_nulls(skewed, table, fixed_tasks):
     assert largest_task_share(skewed.join(table, "key", "left")) > 0.33
     assert largest_task_share(lookup(skewed, table, "key")) < 0.25
