@@ -89,3 +89,7 @@ def test_training_examples_are_stored_without_ids_and_times(spark, data_dir, sto
     recommendations.nonlinear_rating_model(spark, data_dir)
     (examples,) = (table for table in stored if "user_genre_bias" in table.columns)
     assert not {"user_id", "movie_id", "ts"} & set(examples.columns)
+
+
+def test_predicting_the_training_ratings_shuffles_nothing(spark, data_dir, no_broadcast):
+    assert not shuffled_columns(fitting.predict_training(spark, data_dir))
