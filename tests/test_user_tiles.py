@@ -93,3 +93,16 @@ def test_training_examples_are_stored_without_ids_and_times(spark, data_dir, sto
 
 def test_predicting_the_training_ratings_shuffles_nothing(spark, data_dir, no_broadcast):
     assert not shuffled_columns(fitting.predict_training(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        exploration.wide_genre_biases,
+    ],
+)
+def test_genre_biases_are_the_same_without_a_shuffle_by_user_and_genre(spark, data_dir, stored, query):
+    tiled = query(spark, data_dir)
+    assert not shuffles_of(["user_id", "genre"], tiled, *stored)
+    with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_same_rows(tiled, query(spark, data_dir))
