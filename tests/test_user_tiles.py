@@ -103,6 +103,7 @@ def test_predicting_the_training_ratings_shuffles_nothing(spark, data_dir, no_br
         fitting.genre_bias,
         reports.genre_profile,
         exploration.training_genre_biases,
+        fitting.user_genre_effect,
     ],
 )
 def test_genre_biases_are_the_same_without_a_shuffle_by_user_and_genre(spark, data_dir, stored, query):
