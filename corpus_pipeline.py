@@ -30,17 +30,20 @@ from halfstar.sources.tables import table_path
 # A repeated passage is cut once it reaches either length.
 PASSAGE_BYTES, PASSAGE_WORDS = PASSAGE
 
+# The stages run on the same executors, where what each leaves behind outside the heap adds up.
+_BATCH_SIZE = "900k"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the folder's labelled documents calls toxic. Null and empty texts stay."""
-    prefer_small_batches(spark)
+    prefer_small_batches(spark, _BATCH_SIZE)
     labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return ToxicityTrainer().fit_flags(*labelled).remove(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at a similarity of 0.8. Texts without words all stay."""
-    prefer_small_batches(spark)
+    prefer_small_batches(spark, _BATCH_SIZE)
     return NearDuplicates().remove(docs)
 
 
@@ -49,19 +52,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that had nothing else is dropped. Null and empty texts stay.
     """
-    prefer_small_batches(spark)
+    prefer_small_batches(spark, _BATCH_SIZE)
     return remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS, keep_first=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Texts without words stay."""
-    prefer_small_batches(spark)
+    prefer_small_batches(spark, _BATCH_SIZE)
     return Benchmark(read_corpus_table(spark, sf_dir, "benchmark")).remove(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``parity``, replacing any columns so named. A null text has no tokens."""
-    prefer_small_batches(spark)
+    prefer_small_batches(spark, _BATCH_SIZE)
     name = unused_name(docs, "encoded")
     encoded = docs.withColumn(name, PieceCodec(spark, tokenizer_file()).encode())
     ids, parity = F.col(name)["token_ids"], F.col(name)["parity"]

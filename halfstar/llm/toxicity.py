@@ -28,8 +28,8 @@ from halfstar.sources.scratch import scope, store
 
 ship_with_tasks(__name__)
 
+# Work arrays take some forty times a chunk's size.
 _CHUNK_BYTES = 2**20
-_COUNTED_BYTES = 4 * 2**20
 
 _STEM_BYTES = range(4, 9)
 
@@ -84,6 +84,7 @@ class ToxicityModel:
                     each = -np.diff(above, prepend=1, append=0)
                     p_grades = as_lists(each.ravel(), each.shape[1] * np.arange(len(each) + 1))
                     yield as_structs(severity=above.sum(axis=1), p_toxic=above[:, 0], p_grades=p_grades)
+            release_memory()
 
         return grade_texts(text_bytes(column))
 
@@ -117,7 +118,7 @@ class ToxicityModel:
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk and term, in how many clean and in how many toxic documents of each fold it occurs."""
-    for chunk in text_chunks(batches, _COUNTED_BYTES):
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         owners, terms = _terms(Words(chunk["text"], NOT_ALPHANUMERIC))
         coded = pa.array(terms).dictionary_encode()
         width = len(coded.dictionary)

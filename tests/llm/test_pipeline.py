@@ -3,6 +3,7 @@
 import string
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -86,3 +87,12 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     monkeypatch.setattr(corpus_pipeline, "PASSAGE_BYTES", 400)
     with pytest.raises(ValueError, match="other inputs or settings"):
         corpus_pipeline.run_to_folder(spark, data, output)
+
+
+def test_the_stages_hand_less_than_a_megabyte_at_a_time_to_python(spark, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    corpus_pipeline.encode_tokens(spark, documents(spark, [(1, "text")]), str(tmp_path))
+    texts = spark.range(4000, numPartitions=1).selectExpr("repeat('x', 1000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(rows)]}) for rows in batches), "n bigint")
+    assert max(row.n for row in sizes.collect()) < 1000

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,3 +169,17 @@ def test_the_fit_needs_less_memory_than_its_features_take():
     finally:
         tracemalloc.stop()
     assert peak < features.values.nbytes
+
+
+def test_counting_terms_takes_no_more_memory_for_a_larger_batch():
+    def peak(n_rows: int) -> int:
+        texts, numbers = pa.array([b"lengthy wording " * 64] * n_rows), np.arange(n_rows)
+        batch = pa.record_batch({"text": texts, "fold": numbers % 4, "grade": numbers % 2})
+        tracemalloc.start()
+        try:
+            assert all(map(len, toxicity._count_holders([batch])))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(4000) < 1.5 * peak(1000)
