@@ -40,16 +40,17 @@ class ModelRegistry:
         if version is None:
             version = self.versions.next_number()
         settings = {"mu": model.mu, "n": model.n, "penalties": asdict(model.penalties), "mode": model.mode}
-        tables = {
-            "movies": model.movies,
-            "users": model.users.select("user_id", "user_n", "user_bias"),
-            "user_genres": model.users,
-            "ages": model.ages,
-        }
+        tables = {"movies": model.movies, "ages": model.ages}
+
+        def write_users(draft: str) -> None:
+            model.users.write.parquet(whole := files.join(draft, "user_genres"))
+            written = self.spark.read.schema(model.users.schema).parquet(whole)
+            written.select("user_id", "user_n", "user_bias").write.parquet(files.join(draft, "users"))
+
         with publishing(self.spark, self.versions.folder(version)) as draft:
             files.write_json(self.spark, files.join(draft, _SETTINGS_FILE), settings)
             writes = (partial(table.write.parquet, files.join(draft, name)) for name, table in tables.items())
-            concurrently(self.spark, *writes)
+            concurrently(self.spark, partial(write_users, draft), *writes)
         return version
 
     def load(self, version: int | None = None) -> BiasModel:

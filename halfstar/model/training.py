@@ -103,11 +103,20 @@ class TrainingSet:
     ``ratings`` is scanned once per effect, so it should be a stored table. Without ``movies``,
     only the movie and user effects can be fitted. With them, ratings too many to broadcast are
     dealt into ``UserTiles`` once, and no later pass over them shuffles them again.
+
+    Sets that share their work hand in the ``totals`` of ``sum_by_movie``, and a way to ``lay_out`` the tiles.
     """
 
-    def __init__(self, ratings: DataFrame, movies: DataFrame | None = None):
-        self.ratings = ratings
-        totals = sum_by_movie(ratings)
+    def __init__(
+        self,
+        ratings: DataFrame,
+        movies: DataFrame | None = None,
+        *,
+        totals: DataFrame | None = None,
+        lay_out: Callable[[], UserTiles] | None = None,
+    ):
+        self.ratings, self._lay_out = ratings, lay_out
+        totals = sum_by_movie(ratings) if totals is None else totals
         if movies is not None:
             totals = totals.join(movie_features(movies), "movie_id", "full")
         self.movie_totals = store(totals)
@@ -144,18 +153,13 @@ class TrainingSet:
     def user_totals(self, penalties: Penalties = Penalties()) -> DataFrame:
         """What the movie effect leaves unexplained, summed per user. Stored once per movie penalty."""
         if penalties.movie not in self._user_totals:
-            movies = self.movie_biases(penalties).drop("movie_n", "release_year")
-
-            def joined(ratings: DataFrame) -> DataFrame:
-                rows = lookup(ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
-                return sum_by_user(rows, residual(self.mu, "movie_bias"))
-
-            self._user_totals[penalties.movie] = store(self.user_by_user(penalties, sum_in_tiles, joined))
+            self._user_totals[penalties.movie] = store(self._sum_by_user(penalties))
         return self._user_totals[penalties.movie]
 
-    def user_biases(self, penalties: Penalties = Penalties()) -> DataFrame:
-        """The model's user table."""
-        return user_effects(self.user_totals(penalties), penalties)
+    def user_biases(self, penalties: Penalties = Penalties(), *, read_once: bool = False) -> DataFrame:
+        """The model's user table. If it is to be ``read_once``, its sums are not stored first."""
+        in_passing = read_once and penalties.movie not in self._user_totals
+        return user_effects(self._sum_by_user(penalties) if in_passing else self.user_totals(penalties), penalties)
 
     def with_biases(self, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
         """Attach every effect short of recency to some rows; see ``attach_biases``.
@@ -181,11 +185,13 @@ class TrainingSet:
         ages = self.age_totals(penalties).select(AGE, *biases)
         return join_matching_nulls(self.with_biases(rows, penalties), F.broadcast(ages), [AGE], "left")
 
-    def fit(self, penalties: Penalties = Penalties(), mode: GenreMode = GenreMode.DOCUMENTED) -> BiasModel:
-        """Fit all four effects."""
+    def fit(
+        self, penalties: Penalties = Penalties(), mode: GenreMode = GenreMode.DOCUMENTED, *, read_once: bool = False
+    ) -> BiasModel:
+        """Fit all four effects. A model that is ``read_once``, as for saving, needs no stored user table."""
         bias = shrink(F.col(mode.value), F.col("age_n"), penalties.recency)
         ages = self.age_totals(penalties).select(AGE, "age_n", bias.alias("recency_bias"))
-        movies, users = self.movie_biases(penalties), self.user_biases(penalties)
+        movies, users = self.movie_biases(penalties), self.user_biases(penalties, read_once=read_once)
         attach = partial(self._attach, penalties=penalties)
         return BiasModel(self.mu, self.n, penalties, mode, movies, users, ages, attach)
 
@@ -193,7 +199,16 @@ class TrainingSet:
     def _tiles(self) -> UserTiles | None:
         if "genres" not in self.movie_totals.columns or fits_broadcast(self.ratings):
             return None
-        return UserTiles(self.ratings, self.n, self.movie_totals)
+        return self._lay_out() if self._lay_out else UserTiles.of(self.ratings, self.n, self.movie_totals)
+
+    def _sum_by_user(self, penalties: Penalties) -> DataFrame:
+        movies = self.movie_biases(penalties).drop("movie_n", "release_year")
+
+        def joined(ratings: DataFrame) -> DataFrame:
+            rows = lookup(ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
+            return sum_by_user(rows, residual(self.mu, "movie_bias"))
+
+        return self.user_by_user(penalties, sum_in_tiles, joined)
 
     def _attach(self, rows: DataFrame, penalties: Penalties) -> DataFrame:
         def joined(some: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ user's sums where their ratings are, one tile at a time, and no rating is ever s
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -79,23 +80,41 @@ class _Sums:
         }
 
 
+def bucket_count(ratings: DataFrame, n: int) -> int:
+    """Buckets enough for a task's share of ``n`` ratings to stay bounded, whatever the session's settings."""
+    return max(tasks_for(ratings), math.ceil(n / _BUCKET_RATINGS))
+
+
+@dataclass(frozen=True)
 class UserTiles:
-    """The ``n`` clean ratings as stored ``rows`` with a ``tile`` and their columns from ``movies``.
+    """Clean ratings, ``stored`` with a ``tile`` and their movie's facts.
 
     The ``busy_users``, who would overload a task, are in no tile.
     """
 
-    def __init__(self, ratings: DataFrame, n: int, movies: DataFrame):
-        spark, buckets = ratings.sparkSession, Buckets("tile", max(tasks_for(ratings), math.ceil(n / _BUCKET_RATINGS)))
-        self.busy_users = list(hot_keys(ratings, "user_id"))
+    stored: DataFrame
+    busy_users: list[int]
+
+    @classmethod
+    def of(cls, ratings: DataFrame, n: int, movies: DataFrame) -> "UserTiles":
+        """Lay out ``n`` ratings with their columns from ``movies``."""
+        count, busy_users = bucket_count(ratings, n), list(hot_keys(ratings, "user_id"))
         listed = movies.withColumn("genre_list", genre_list("genres")).drop("genres")
-        rows = (
-            lookup(ratings, listed, "movie_id")
-            .where(~F.col("user_id").isin(self.busy_users))
-            .withColumn("tile", F.pmod(F.xxhash64("user_id"), F.lit(buckets.count * _TILES_PER_BUCKET)))
-        )
+        return cls.dealing(lookup(ratings, listed, "movie_id"), count, busy_users)
+
+    @classmethod
+    def dealing(cls, described: DataFrame, count: int, busy_users: list[int]) -> "UserTiles":
+        """Lay out ratings that already have their movie's facts, in so many buckets."""
+        spark, buckets = described.sparkSession, Buckets("tile", count)
+        tile = F.pmod(F.xxhash64("user_id"), F.lit(count * _TILES_PER_BUCKET))
+        rows = described.where(~F.col("user_id").isin(busy_users)).withColumn("tile", tile)
         buckets.write(buckets.deal(rows), folder := new_folder(spark), compression="zstd")
-        self.rows = buckets.read(spark, folder, rows.schema).withColumn("genres", genre_tokens("genre_list"))
+        return cls(buckets.read(spark, folder, rows.schema), busy_users)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The stored rows, with their ``genre_list`` also as an array of ``genres``."""
+        return self.stored.withColumn("genres", genre_tokens("genre_list"))
 
 
 def sum_in_tiles(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import WEEK
 from halfstar.functions.numbers import double
-from halfstar.model.biases import BiasModel, Penalties
+from halfstar.model.biases import Penalties
 from halfstar.model.registry import ModelRegistry
-from halfstar.model.training import TrainingSet
+from halfstar.model.series import VERSIONS_PER_SERIES, TrainingSeries, arriving_in
 from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, valid_ratings
 from halfstar.operators.joins import stack
 from halfstar.sources.batches import AppendTable, ReplacedTable
@@ -90,16 +90,21 @@ class VersionedScoring(StreamJob):
 
     def _answer(self, step: int, asked: DataFrame, is_due: Column) -> None:
         rows = [asked.where(~is_due).withColumns({"train_rows": F.lit(None).cast("long"), "pred": double(None)})]
-        for (version,) in sorted(asked.where(is_due).select("version").distinct().collect()):
-            model = self._model(version)
+        versions = sorted(version for (version,) in asked.where(is_due).select("version").distinct().collect())
+        missing = [version for version in versions if not self.models.versions.has(version)]
+        for first in range(0, len(missing), VERSIONS_PER_SERIES):
+            self._fit(missing[first : first + VERSIONS_PER_SERIES])
+        for version in versions:
+            model = self.models.load(version)
             scored = model.predict(asked.where(F.col("version") == version))
             rows.append(scored.select(*_REQUEST_COLUMNS, F.lit(model.n).alias("train_rows"), "pred"))
         self.steps.append(step, stack(*rows))
 
-    def _model(self, version: int) -> BiasModel:
-        def fit() -> BiasModel:
-            earlier = self.feed.read().where(F.col("period") < version).drop("period")
-            return TrainingSet.from_log(self.history.union(earlier), self.movies).fit(self.penalties)
-
+    def _fit(self, versions: list[int]) -> None:
+        """Fit and store versions that are due together, from one layout of their ratings."""
+        earlier = self.feed.read().where(F.col("period") < max(versions))
+        log = arriving_in(0, self.history).union(arriving_in(F.col("period") + 1, earlier))
         with scope(self.spark):
-            return self.models.load_or_fit(fit, version)
+            series = TrainingSeries(log, dict.fromkeys(versions, self.movies))
+            for version in versions:
+                self.models.save(series[version].fit(self.penalties, read_once=True), version)
