@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from halfstar.jobs.merges import StoredCatalogue
 from halfstar.model.registry import ModelRegistry
-from halfstar.model.training import TrainingSet
-from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, store_current_ratings
+from halfstar.model.series import TrainingSeries, arriving_in
+from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import lookup
 from halfstar.recommend.top_movies import VIEWING_YEAR, best_unseen
+from halfstar.runtime import fits_broadcast
 from halfstar.sources import files
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.scratch import new_folder
+from halfstar.sources.scratch import new_folder, store
 from halfstar.sources.tables import read_table, table_path
 
 _INPUTS = ("ratings", "movies", "rating_feed", "movie_updates")
@@ -25,7 +26,11 @@ def explain_changes(old: DataFrame, new: DataFrame, catalogue: DataFrame, rating
     An entry is 'kept', 'moved' or 'added'. One that has gone was 'withdrawn' from the new ``catalogue``,
     or else 'rated' in the new clean ``ratings``, or else 'outranked'.
     """
-    listed = catalogue.selectExpr("movie_id", "true AS listed")
+    # Lists mostly name few different movies, and only these need to be looked up.
+    named = old.select("movie_id").distinct()
+    listed = store(named.join(catalogue.selectExpr("movie_id", "true AS listed"), "movie_id", "left"))
+    if fits_broadcast(listed):
+        ratings = lookup(ratings, listed, "movie_id", "left_semi")
     before = lookup(old.selectExpr(*PAIR, "place AS old_place"), listed, "movie_id")
     before = before.join(ratings.selectExpr(*PAIR, "true AS rated"), list(PAIR), "left")
     both = before.join(new.selectExpr(*PAIR, "place AS new_place", "pred"), list(PAIR), "full")
@@ -48,23 +53,26 @@ def update_recommendations(spark: SparkSession, data_dir: str, output: str, year
     """
     log, movies, feed, updates = (read_table(spark, data_dir, name) for name in _INPUTS)
     folder = OutputFolder(spark, output, [table_path(data_dir, name) for name in _INPUTS], year=year)
-    ratings = cache(lambda: store_current_ratings(log.union(feed.select(*RATING_COLUMNS))))
-
-    def old_lists() -> DataFrame:
-        training = TrainingSet.from_log(log, movies)
-        return best_unseen(training.fit(), training.ratings, movies, year)
 
+    @cache
     def updated_catalogue() -> DataFrame:
         stored = StoredCatalogue(spark, new_folder(spark))
         stored.begin_with(movies)
         stored.merge(1, updates)
         return stored.current()
 
+    @cache
+    def series() -> TrainingSeries:
+        return TrainingSeries(arriving_in(0, log).union(arriving_in(1, feed)), {0: movies, 1: updated_catalogue()})
+
+    def old_lists() -> DataFrame:
+        return best_unseen(series()[0].fit(read_once=True), series().ratings(0), movies, year)
+
     old, catalogue = folder.table("old_lists", old_lists), folder.table("catalogue", updated_catalogue)
     models = ModelRegistry(spark, files.join(output, "model"))
-    model = models.load_or_fit(lambda: TrainingSet(ratings(), catalogue).fit())
-    new = folder.table("new_lists", lambda: best_unseen(model, ratings(), catalogue.drop("update_id"), year))
-    return folder.table("changes", lambda: explain_changes(old, new, catalogue, ratings()))
+    model = models.load_or_fit(lambda: series()[1].fit(read_once=True))
+    new = folder.table("new_lists", lambda: best_unseen(model, series().ratings(1), catalogue.drop("update_id"), year))
+    return folder.table("changes", lambda: explain_changes(old, new, catalogue, series().ratings(1)))
 
 
 def current_lists(spark: SparkSession, output: str) -> DataFrame:

@@ -4,13 +4,14 @@ import pytest
 
 from halfstar import TrainingSet
 from halfstar.model.series import TrainingSeries
+from halfstar.plans import recommendations, recommendations_sql
 from halfstar.plans.dataset import Dataset
 from halfstar.sources.buckets import Buckets
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import FEED_DELIVERIES, MOVIES, REQUEST_DELIVERIES, small_table
 from halfstar.streaming.job import starting_with
 from halfstar.streaming.versions import VersionedScoring
-from tests.support import assert_same_rows, rows_of, write_data_folder
+from tests.support import assert_same_rows, connect, rows_of, write_data_folder
 
 CATALOGUE = [(movie, f"Title ({1950 + movie})", ["Spy", "Spy|Farce", "", None][movie % 4]) for movie in range(20)]
 
@@ -63,3 +64,9 @@ def test_versions_that_are_due_together_share_one_layout(spark, data_dir, tmp_pa
     job.apply(store(job.transform(requests, feed)), 0)
     assert rows_of(job.result().drop("pred")) == [(n, n, 60 + n) for n in range(3)]
     assert layouts.count("tile") == 1
+
+
+def test_old_and_new_lists_share_one_layout(spark, data_dir, layouts):
+    expected = connect(data_dir).sql(recommendations_sql.PUBLISH_RECOMMENDATION_CHANGES).to_arrow_table()
+    assert_same_rows(recommendations.publish_recommendation_changes(spark, data_dir), expected)
+    assert layouts.count("tile") == 1
