@@ -5,11 +5,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.numbers import RMSE_DECIMALS
-from halfstar.jobs.modelling import train_model
 from halfstar.model.evaluation import overall_error
 from halfstar.model.registry import ModelRegistry
-from halfstar.model.training import TrainingSet
-from halfstar.operators.cleaning import PAIR, RATING_COLUMNS, current_ratings, store_current_ratings
+from halfstar.model.series import TrainingSeries, arriving_in
+from halfstar.operators.cleaning import PAIR, current_ratings, require_clean
 from halfstar.sources import files
 from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.scratch import store
@@ -30,19 +29,20 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, model_folder: str, t
     folder = OutputFolder(spark, files.join(model_folder, trial), [table_path(data_dir, name) for name in _INPUTS])
     service = ModelRegistry(spark, model_folder)
     candidates = ModelRegistry(spark, files.join(folder.path, "challenger"))
+    series = cache(lambda: TrainingSeries(arriving_in(0, log).union(arriving_in(1, feed)), {0: movies, 1: movies}))
     if service.versions.latest() is None:
-        train_model(spark, data_dir, model_folder)
+        require_clean(series().ratings(0))
+        service.save(series()[0].fit(read_once=True))
     noted = folder.table("champion", lambda: small_table(spark, [(service.latest_version(),)], "version int"))
     version = noted.first().version
     champion = service.load(version)
 
-    all_ratings = cache(lambda: store_current_ratings(log.unionByName(feed.select(*RATING_COLUMNS))))
     if candidates.versions.latest() is None:
-        candidates.save(TrainingSet(all_ratings(), movies).fit(champion.penalties, champion.mode))
+        candidates.save(series()[1].fit(champion.penalties, champion.mode, read_once=True))
     challenger = candidates.load()
 
     def compare() -> DataFrame:
-        test = store(current_ratings(holdout).join(all_ratings(), list(PAIR), "left_anti"))
+        test = store(current_ratings(holdout).join(series().ratings(1), list(PAIR), "left_anti"))
         old, new = (overall_error(model.predict(test)).first() for model in (champion, challenger))
         better = None not in (old.rmse, new.rmse) and round(new.rmse, RMSE_DECIMALS) < round(old.rmse, RMSE_DECIMALS)
         rows = [("champion", champion.n, *old, not better), ("challenger", challenger.n, *new, better)]

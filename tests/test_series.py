@@ -4,7 +4,7 @@ import pytest
 
 from halfstar import TrainingSet
 from halfstar.model.series import TrainingSeries
-from halfstar.plans import recommendations, recommendations_sql
+from halfstar.plans import fitting, fitting_sql, recommendations, recommendations_sql
 from halfstar.plans.dataset import Dataset
 from halfstar.sources.buckets import Buckets
 from halfstar.sources.scratch import store
@@ -70,3 +70,9 @@ def test_old_and_new_lists_share_one_layout(spark, data_dir, layouts):
     expected = connect(data_dir).sql(recommendations_sql.PUBLISH_RECOMMENDATION_CHANGES).to_arrow_table()
     assert_same_rows(recommendations.publish_recommendation_changes(spark, data_dir), expected)
     assert layouts.count("tile") == 1
+
+
+def test_champion_and_challenger_share_one_layout(spark, data_dir, layouts):
+    expected = connect(data_dir).sql(fitting_sql.RETRAIN_AND_PROMOTE).to_arrow_table()
+    assert_same_rows(fitting.retrain_and_promote(spark, data_dir), expected)
+    assert layouts.count("tile") == 1
