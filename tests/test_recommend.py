@@ -9,7 +9,7 @@ from halfstar.plans.dataset import Dataset
 from halfstar.recommend import similar_movies, similar_users
 from halfstar.recommend.similar_movies import Strips, most_similar, residual_ratings
 from halfstar.recommend.similar_users import taste_neighbours
-from halfstar.recommend.tastes import segment_users
+from halfstar.recommend.tastes import segment_users, taste_vectors
 from halfstar.recommend.top_movies import best_unseen
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import small_table
@@ -160,3 +160,16 @@ def test_every_distinct_taste_gets_a_segment_while_there_are_enough(spark, disti
     members = segment_users(users_with(spark, [*tastes, *tastes[:1] * 200, (0.0, 0.0)])).members.collect()
     assert len({member.segment for member in members}) == distinct
     assert all(member.distance < 1e-9 for member in members)
+
+
+def test_a_taste_travels_once_per_shelf_however_many_cells_it_probes(spark, monkeypatch):
+    angles = np.random.default_rng(0).random(300) * 6
+    tastes = np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors = taste_vectors(users_with(spark, tastes.tolist()))
+    sent, lay_out = [], similar_users.in_tiles
+    monkeypatch.setattr(similar_users, "in_tiles", lambda left, *rest: sent.append(left) or lay_out(left, *rest))
+    monkeypatch.setattr(similar_users, "_TILE_SIDES", (16, 128))
+    index = similar_users._Level.filing(vectors, 4)
+    found = index.search(vectors, 5, 300).toPandas().sort_values(["user_id", "place"])
+    assert index.upper.members.count() > 50 and sent[0].count() <= 5 * 300
+    np.testing.assert_allclose(found.similarity, -np.sort(-tastes @ tastes.T)[:, :5].ravel(), atol=1e-12)
