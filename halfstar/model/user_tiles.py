@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.arrow import coded, genre_entries
 from halfstar.functions.genres import genre_list, genre_tokens
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import hot_keys, lookup_in_tasks
 from halfstar.runtime import ship_with_tasks, tasks_for
 from halfstar.sources.buckets import Buckets
 from halfstar.sources.scratch import new_folder
@@ -100,7 +100,7 @@ class UserTiles:
         """Lay out ``n`` ratings with their columns from ``movies``."""
         count, busy_users = bucket_count(ratings, n), list(hot_keys(ratings, "user_id"))
         listed = movies.withColumn("genre_list", genre_list("genres")).drop("genres")
-        return cls.dealing(lookup(ratings, listed, "movie_id"), count, busy_users)
+        return cls.dealing(lookup_in_tasks(ratings, listed, "movie_id", count), count, busy_users)
 
     @classmethod
     def dealing(cls, described: DataFrame, count: int, busy_users: list[int]) -> "UserTiles":

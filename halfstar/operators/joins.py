@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -85,12 +85,14 @@ def join_matching_nulls(
 class Lookup:
     """How to join many rows to a table keyed by an id: by broadcast, or with hot ids salted.
 
-    Iterative jobs choose once and apply the choice to every new version of the table.
+    Iterative jobs choose once and apply the choice to every new version of the table. Given a number of
+    ``tasks``, the join is spread over so many, whatever the session's settings.
     """
 
     key: str
     broadcast: bool = False
     pieces: Mapping[int | None, int] = field(default_factory=dict)
+    tasks: int | None = None
 
     @classmethod
     def choose(cls, rows: DataFrame, table: DataFrame, key: str) -> "Lookup":
@@ -104,10 +106,15 @@ class Lookup:
         if self.broadcast:
             table = F.broadcast(table)
         if not self.pieces:
-            return join_matching_nulls(rows, table, also_on, how, plain=[self.key])
+            return self._match(rows, table, how, also_on, [self.key])
         salted = rows.withColumn("_salt", self._salt(rows))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
-        return join_matching_nulls(salted, copies, also_on, how, plain=[self.key, "_salt"]).drop("_salt")
+        return self._match(salted, copies, how, also_on, [self.key, "_salt"]).drop("_salt")
+
+    def _match(self, rows: DataFrame, table: DataFrame, how: str, also_on: Sequence[str], keys: list[str]) -> DataFrame:
+        if self.tasks and not self.broadcast:
+            rows, table = rows.repartition(self.tasks, *keys), table.repartition(self.tasks, *keys)
+        return join_matching_nulls(rows, table, also_on, how, plain=keys)
 
     def _piece_count(self) -> Column:
         ids_by_count = defaultdict(list)
@@ -133,6 +140,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", also_
     return Lookup.choose(rows, table, key).join(rows, table, how, also_on)
 
 
+def lookup_in_tasks(rows: DataFrame, table: DataFrame, key: str, tasks: int) -> DataFrame:
+    """A left ``lookup`` over so many tasks. With tasks in proportion to the rows, each sorts a like amount."""
+    table = _asked_for(table, rows, key)
+    return replace(Lookup.choose(rows, table, key), tasks=tasks).join(rows, table)
+
+
 def lookup_movie_and_user(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Left-join a movie table and a user table, in the order that keeps shuffled rows narrowest."""
     movies, users = _asked_for(movies, rows, "movie_id"), _asked_for(users, rows, "user_id")

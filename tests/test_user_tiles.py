@@ -6,6 +6,7 @@ from halfstar import TrainingSet
 from halfstar.learning import challengers
 from halfstar.model import variances
 from halfstar.model.biases import GenreMode, Penalties
+from halfstar.model.user_tiles import UserTiles
 from halfstar.plans import exploration, fitting, recommendations, reports
 from halfstar.plans.dataset import Dataset
 from halfstar.sources import scratch
@@ -111,3 +112,10 @@ def test_genre_biases_are_the_same_without_a_shuffle_by_user_and_genre(spark, da
     assert not shuffles_of(["user_id", "genre"], tiled, *stored)
     with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert_same_rows(tiled, query(spark, data_dir))
+
+
+def test_ratings_meet_their_movies_in_tasks_that_grow_with_them(spark, data_dir, monkeypatch, no_broadcast):
+    training = Dataset(spark, data_dir).training
+    monkeypatch.setattr(UserTiles, "dealing", lambda described, *_: described)
+    described = UserTiles.of(training.ratings, 30_000_000, training.movie_totals)
+    assert described.rdd.getNumPartitions() == 30 and described.count() == training.n
