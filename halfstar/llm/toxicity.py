@@ -126,7 +126,9 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows, columns = np.divmod(cells[changes(cells)], max(width, 1))
         kinds = 2 * chunk["fold"].to_numpy().astype(np.int64) + (chunk["grade"].to_numpy() > 0)
         counts = np.bincount(kinds[rows] * width + columns, minlength=len(_COUNTS) * width).astype(np.int32)
-        yield pa.record_batch([coded.dictionary, *counts.reshape(len(_COUNTS), width)], ["term", *_COUNTS])
+        counted = pa.record_batch([coded.dictionary, *counts.reshape(len(_COUNTS), width)], ["term", *_COUNTS])
+        del owners, terms, coded, cells, rows, columns
+        yield counted
 
 
 def _telling_terms(sample: DataFrame, most: int) -> list[pa.Table]:
