@@ -1,13 +1,17 @@
 """Movies whose residual ratings agree, by exact cosine, and predictions that draw on them.
 
 The cosines are the sparse product of the user-by-movie matrix with itself, taken strip by strip.
-Movies are hashed into blocks, and every pair of movies is at home in one of its two blocks. A user
-sends one row to each block they have rated in, listing the ratings to multiply with there. So
-there are no more rows than ratings, however many blocks there are, and a pair travels one way only.
+Movies are dealt into blocks, and every pair of movies is at home in one of its two blocks. A user
+sends one list to each block they have rated in: the ratings to multiply with there. So there are no
+more lists than ratings, however many blocks there are, and a pair travels one way only.
 A task multiplies its strip in bounded steps and hands on just each movie's best few.
 
+All lists from one tile of users to one strip travel as one compressed parcel. They hold ratings, which
+take a few bits, and not residuals, which take eight bytes. A partner's bias and length are applied to
+the finished sums: in the strip for the most rated movies, and by a join for all others.
+
 Where very heavy users would overfill the strips, the partners are dealt into bands, and a user
-sends a row per block and band. Much rated movies are in no block. A pair of two is at home with the
+sends a list per block and band. Much rated movies are in no block. A pair of two is at home with the
 less rated one, whose raters are spread over tasks, and Spark adds up the partial sums.
 """
 
@@ -17,18 +21,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.arrow import list_entries
 from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_zero
 from halfstar.model.biases import Penalties
-from halfstar.model.training import TrainingSet, residual
+from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import lookup, lookup_movie_and_user, stack
+from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranks import top_per_group
-from halfstar.runtime import concurrently, ship_with_tasks, tasks_for
+from halfstar.recommend.rating_lists import PACKED, RatingLists, ranges
+from halfstar.recommend.residuals import Residuals, residual_ratings
+from halfstar.runtime import concurrently, ship_with_tasks
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -37,13 +42,20 @@ LEAST_COMMON_RATERS = 3
 POPULAR_RATERS = 4096
 
 # These sizes decide how the work is laid out, never what it returns.
-_STRIP_RATINGS = 1_000_000
+_STRIP_RATINGS = 8_000_000
 _LIGHT_USER_RATINGS = 4096
+_HEAVY_USERS_PER_TILE = 4
 _COPIES_PER_PIECE = 2**16
 _RATERS_PER_PIECE = 2**14
 _PRODUCTS_PER_STEP = 250_000
+_UNRANKED_PAIRS = 500_000
+_BROADCAST_MOVIES = 2**18
 
-_OVERLAPS = "movie_id bigint, other_movie_id bigint, n_common bigint, similarity double"
+_PARCELS = pa.schema({"strip": pa.int64(), "user_biases": pa.binary(), "own": PACKED, "partners": PACKED})
+_FOUND = pa.schema(
+    dict.fromkeys(["movie_id", "other_movie_id", "movie", "n_common"], pa.int64())
+    | dict.fromkeys(["similarity", "total", "weight"], pa.float64())
+)
 
 
 class _Overlaps(NamedTuple):
@@ -70,118 +82,186 @@ class _Overlaps(NamedTuple):
         return ranked.rows(np.arange(len(ranked.movie_id)) - np.searchsorted(ranked.movie_id, ranked.movie_id) < k)
 
 
-class _Side(NamedTuple):
-    """The ratings on one side of a strip, in order of user. Users and movies are numbered from 0."""
+class _Sums(NamedTuple):
+    """Pairs of an own movie and a partner, with sums over their common raters: of products, and of own values."""
+
+    one: np.ndarray
+    other: np.ndarray
+    n_common: np.ndarray
+    total: np.ndarray
+    weight: np.ndarray
+
+    def rows(self, chosen: np.ndarray) -> "_Sums":
+        positions = np.flatnonzero(chosen)
+        return _Sums(*(column[positions] for column in self))
+
+
+class _Movies(NamedTuple):
+    """Some movies in order of their number. ``scale`` brings their residuals to unit length, unless all are 0."""
 
-    user: np.ndarray
     movie: np.ndarray
-    value: np.ndarray
-    movie_ids: np.ndarray
+    movie_id: np.ndarray
+    movie_bias: np.ndarray
+    scale: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray) -> "_Side":
-        user, ratings = list_entries(lists)
-        rated, value = (field.to_numpy() for field in ratings.flatten())
-        movie_ids, movie = np.unique(rated, return_inverse=True)
-        return cls(user, movie, value, movie_ids)
-
-    def by_movie(self, user: int) -> tuple[np.ndarray, np.ndarray]:
-        """For every movie, whether the user has rated it, and with what value."""
-        rated, values = np.zeros(len(self.movie_ids), bool), np.zeros(len(self.movie_ids))
-        theirs = self.user == user
-        rated[self.movie[theirs]], values[self.movie[theirs]] = True, self.value[theirs]
-        return rated, values
-
-
-def _sum_products(own: _Side, partners: _Side, starters: np.ndarray) -> Iterator[_Overlaps]:
-    """The overlaps of the own ratings at ``starters`` with their users' partners, a few own movies at a time."""
-    width, lengths = len(partners.movie_ids), np.bincount(partners.user)
+    def of(cls, table: pa.Table) -> "_Movies":
+        return cls(*(column.to_numpy() for column in table.select(cls._fields).drop_null().sort_by("movie").columns))
+
+
+def _is_at_home(home: Column | int, other: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
+    # The lower and the higher block take turns, so that each is home to half of its pairs.
+    return (other >= blocks) | (((home + other) % 2 == 0) == (home <= other))
+
+
+def _parcel(strip: int, user_biases: np.ndarray, own: RatingLists, partners: RatingLists) -> pa.RecordBatch:
+    row = {"strip": strip, "user_biases": user_biases.tobytes(), "own": own.packed(), "partners": partners.packed()}
+    return pa.RecordBatch.from_pylist([row], _PARCELS)
+
+
+def _parcels_of_tile(tile: pa.Table, blocks: int, bands: int) -> Iterator[pa.RecordBatch]:
+    """For one strip after another, the lists of all users of a tile who have something to multiply there."""
+    tile = tile.sort_by([("user_id", "ascending"), ("movie", "ascending")])
+    bias, movie, value, block = (tile[name].to_numpy() for name in ("user_bias", "movie", "value", "block"))
+    _, user, lengths = np.unique(tile["user_id"].to_numpy(), return_inverse=True, return_counts=True)
+    ends, block, band_of = np.cumsum(lengths), np.minimum(block, blocks), movie // blocks % bands
+    by_block = np.argsort(block, kind="stable")
+    for home, own in enumerate(np.split(by_block, np.searchsorted(block[by_block], np.arange(blocks), "right"))[:-1]):
+        users, owner, own_lengths = np.unique(user[own], return_inverse=True, return_counts=True)
+        rated, starts = ranges(ends[users], lengths[users]), np.cumsum(lengths[users]) - lengths[users]
+        at_home = _is_at_home(home, np.arange(blocks + 1), blocks)[block[rated]]
+        # Within a block the higher number is home, so a user's last movie in it is nobody's partner.
+        at_home[starts + lengths[users] - ends[users] + own[np.cumsum(own_lengths) - 1]] = False
+        for band in range(bands):
+            kept = at_home & (band_of[rated] == band) if bands > 1 else at_home
+            if kept.any():
+                counts = np.add.reduceat(kept, starts, dtype=np.int64)
+                sent, partners = counts > 0, rated[np.flatnonzero(kept)]
+                yield _parcel(
+                    home * bands + band,
+                    bias[ends[users[sent]] - 1],
+                    RatingLists(own_lengths[sent], movie[own[sent[owner]]] // blocks, value[own[sent[owner]]]),
+                    RatingLists(counts[sent], movie[partners], value[partners]),
+                )
+
+
+def _parcels_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(ratings: pa.ListScalar) -> RatingLists:
+        return RatingLists(np.array([len(ratings)]), *(field.to_numpy() for field in ratings.values.flatten()))
+
+    for batch in batches:
+        for strip, user_bias, own, partners in zip(*batch.columns):
+            if len(partners):
+                yield _parcel(strip.as_py(), np.array([user_bias.as_py()]), listed(own), listed(partners))
+
+
+def _sum_products(own: RatingLists, partners: RatingLists, skipped: np.ndarray) -> Iterator[_Sums]:
+    """The sums over all users but the ``skipped`` ones, a few own movies at a time."""
+    width, user = int(partners.movie.max()) + 1, np.repeat(np.arange(len(own.lengths)), own.lengths)
+    starters = np.flatnonzero(~np.isin(user, skipped))
     starters = starters[np.argsort(own.movie[starters])]
-    user, movie, value = own.user[starters], own.movie[starters], own.value[starters]
-    counts, ends = lengths[user], np.cumsum(lengths)[user]
+    user, movie, value = user[starters], own.movie[starters], own.value[starters]
+    counts, ends = partners.lengths[user], np.cumsum(partners.lengths)[user]
     step_of_movie = np.cumsum(np.bincount(movie, counts)) // _PRODUCTS_PER_STEP
     for step in np.split(np.arange(len(movie)), np.flatnonzero(np.diff(step_of_movie[movie])) + 1):
         count = counts[step]
-        partner = np.arange(count.sum()) + np.repeat(ends[step] - np.cumsum(count), count)
+        partner = ranges(ends[step], count)
         cells = np.repeat(movie[step] * width, count) + partners.movie[partner]
         by_cell = np.argsort(cells)
-        cells, products = cells[by_cell], (np.repeat(value[step], count) * partners.value[partner])[by_cell]
+        cells, weights = cells[by_cell], np.repeat(value[step], count)[by_cell]
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-        n_common = np.diff(firsts, append=len(cells))
-        yield _Overlaps(*np.divmod(cells[firsts], width), n_common, np.add.reduceat(products, firsts))
+        sums = (np.add.reduceat(terms, firsts) for terms in (weights * partners.value[partner][by_cell], weights))
+        yield _Sums(*np.divmod(cells[firsts], width), np.diff(firsts, append=len(cells)), *sums)
 
 
-def _multiply(strip: pa.Table, least_common: int) -> Iterator[_Overlaps]:
-    """A strip's pairs with at least ``least_common`` raters in common, each once and complete.
+def _multiply(own: RatingLists, partners: RatingLists, least_common: int) -> Iterator[_Sums]:
+    """A strip's pairs with at least ``least_common`` raters in common, each complete.
 
     Such a pair has a common rater besides the ``least_common - 1`` busiest users. Those users
     therefore start no pairs and are only added to the pairs of others, which keeps an account that
     rates everything from making the work quadratic.
     """
-    strip = strip.filter(pc.greater(pc.list_value_length(strip["partners"]), 0))
-    own, partners = _Side.of(strip["own"]), _Side.of(strip["partners"])
-    busiest = np.argsort(-np.bincount(own.user) * np.bincount(partners.user))[: least_common - 1]
+    busiest = np.argsort(-own.lengths * partners.lengths)[: least_common - 1]
     busy = [(*own.by_movie(user), *partners.by_movie(user)) for user in busiest]
-    is_own = np.isin(partners.movie_ids, own.movie_ids)
-
-    for found in _sum_products(own, partners, np.flatnonzero(~np.isin(own.user, busiest))):
-        one, other, n_common, total = found
+    for found in _sum_products(own, partners, busiest):
+        one, other, n_common, total, weight = found
         for rated, values, partner_rated, partner_values in busy:
-            n_common += rated[one] & partner_rated[other]
-            total += values[one] * partner_values[other]
-        named = _Overlaps(own.movie_ids[one], partners.movie_ids[other], n_common, total)
-        # Two movies of the same block meet in both orders.
-        once = ~is_own[other] | (named.movie_id < named.other_movie_id)
-        yield named.rows(np.flatnonzero(once & (n_common >= least_common)))
+            shared = np.flatnonzero(rated[one] & partner_rated[other])
+            n_common[shared] += 1
+            total[shared] += values[one[shared]] * partner_values[other[shared]]
+            weight[shared] += values[one[shared]]
+        yield found.rows(n_common >= least_common)
+
+
+def _best_in_strip(
+    strip: pa.Table, known: _Movies, blocks: int, least_common: int, k: int
+) -> Iterator[dict[str, np.ndarray]]:
+    """Each movie's ``k`` best overlaps among the pairs with a ``known`` partner, and the sums of all other pairs."""
+    homes, parcels = _Movies.of(strip), strip.select(["user_biases", "own", "partners"]).drop_null()
+    if not len(parcels):
+        return
+    user_bias = np.frombuffer(b"".join(parcels["user_biases"].to_pylist()))
+    own, partners = RatingLists.unpacked(parcels["own"]), RatingLists.unpacked(parcels["partners"])
+    at = np.searchsorted(homes.movie // blocks, own.movie)
+    scaled = (own.value - homes.movie_bias[at] - np.repeat(user_bias, own.lengths)) * homes.scale[at]
+    partners.value[:] -= np.repeat(user_bias, partners.lengths)
+
+    found, backlog = [], 0
+    for sums in _multiply(RatingLists(own.lengths, at, scaled), partners, least_common):
+        # Two movies of the same block may meet in both orders.
+        sums = sums.rows((sums.other < homes.movie[sums.one]) | (sums.other % blocks != homes.movie[0] % blocks))
+        one, other, n_common, total, weight = sums.rows(sums.other >= len(known.movie))
+        if len(one):
+            yield dict(movie_id=homes.movie_id[one], n_common=n_common, movie=other, total=total, weight=weight)
+        one, other, n_common, total, weight = sums.rows(sums.other < len(known.movie))
+        similarity = (total - weight * known.movie_bias[other]) * known.scale[other]
+        alike = _Overlaps(homes.movie_id[one], known.movie_id[other], n_common, similarity).rows(similarity > 0)
+        found += [alike, alike.mirrored()]
+        backlog += len(alike.movie_id)
+        if backlog > _UNRANKED_PAIRS:
+            found, backlog = [_Overlaps.joined(found).best(k)], 0
+    yield _Overlaps.joined(found).best(k)._asdict()
 
 
 class Strips:
-    """The ratings of the movies that can have a neighbour, scaled to unit length and laid out for multiplying.
+    """The ``movies`` that can have a neighbour, and their ratings laid out for multiplying.
 
     Without a number of ``blocks``, there are enough for the pairs of all but very heavy users to fit in the strips.
     """
 
     def __init__(
         self,
-        residuals: DataFrame,
+        residuals: Residuals | DataFrame,
         least_common: int = LEAST_COMMON_RATERS,
         popular_raters: int = POPULAR_RATERS,
         blocks: int | None = None,
     ):
-        spark, n = residuals.sparkSession, F.col("n")
-        length = F.sqrt(F.sum(F.col("residual") * F.col("residual"))).alias("length")
-        by_movie = residuals.groupBy("movie_id").agg(F.count("*").alias("n"), length)
-        movies, users = concurrently(
-            spark,
-            lambda: store(by_movie.where((n >= least_common) & (F.col("length") > 0))),
-            lambda: store(residuals.groupBy("user_id").agg(F.count("*").cast("double").alias("n"))),
+        residuals = residuals if isinstance(residuals, Residuals) else Residuals.of(residuals)
+        n, raters = F.col("user_n").cast("double"), F.col("movie_n")
+        rows = residuals.rows.where(raters >= least_common)
+        scale = or_zero(F.try_divide(F.lit(1.0), F.sqrt(F.sum(F.col("residual") * F.col("residual")))))
+        movies, sizes = concurrently(
+            rows.sparkSession,
+            lambda: store(rows.groupBy("movie").agg(scale.alias("scale")).join(residuals.movies, "movie")),
+            lambda: store(residuals.rows.groupBy("user_n").agg((F.count("*") / n).alias("users"))),
         )
-        self.tasks = tasks_for(residuals)
+
+        def over_users(ratings: Column) -> float:
+            return sizes.agg(F.sum(ratings * F.col("users"))).first()[0] or 1
+
+        self.tasks = residuals.tiles
         light_pairs = F.when(n <= _LIGHT_USER_RATINGS, n * n / 2).otherwise(0)
-        self.blocks = blocks or max(self.tasks, self._strips_for(users, n + light_pairs))
+        self.blocks = blocks or self.tasks * math.ceil(over_users(n + light_pairs) / _STRIP_RATINGS / self.tasks)
         copies = n * F.least(n, F.lit(self.blocks))
-        self.bands = self._strips_for(users, copies / 2 / self.blocks)
+        all_copies = over_users(copies)
+        self.bands = math.ceil(all_copies / 2 / self.blocks / _STRIP_RATINGS)
+        most_copies = max(_COPIES_PER_PIECE, all_copies / self.tasks / _HEAVY_USERS_PER_TILE)
+        self._is_heavy = (copies > most_copies) | F.col("user_id").isin(residuals.busy_users)
 
-        heavy = users.where(copies > _COPIES_PER_PIECE).select("user_id", F.ceil(copies / _COPIES_PER_PIECE))
-        known = lookup_movie_and_user(residuals, movies, store(heavy.toDF("user_id", "pieces"))).where(n.isNotNull())
         # A popular movie is numbered after the blocks, by its count of raters.
-        block = F.when(n > popular_raters, self.blocks + n).otherwise(self._dealt(0, self.blocks))
-        self._entries = store(
-            known.select(
-                *PAIR,
-                (F.col("residual") / F.col("length")).alias("value"),
-                block.alias("block"),
-                F.coalesce("pieces", F.lit(1)).alias("pieces"),
-            )
-        )
-
-    @staticmethod
-    def _strips_for(users: DataFrame, ratings: Column) -> int:
-        return math.ceil((users.agg(F.sum(ratings)).first()[0] or 1) / _STRIP_RATINGS)
-
-    @staticmethod
-    def _dealt(seed: int, count: int) -> Column:
-        return F.pmod(F.xxhash64("movie_id", F.lit(seed)), F.lit(count))
+        block = F.when(raters > popular_raters, self.blocks + raters).otherwise(F.col("movie") % self.blocks)
+        self.movies = movies.withColumns({"block": block, "movie_id": F.col("movie_id").cast("long")}).drop("movie_n")
+        self._entries = rows.withColumns({"block": block, "pieces": F.ceil(copies / _COPIES_PER_PIECE)})
 
     def _with_partners(self, homes: DataFrame, entries: DataFrame) -> DataFrame:
         """Each row of ``homes`` once per ``band`` of its user's entries, with these as ``partners``.
@@ -194,10 +274,10 @@ class Strips:
             return F.explode(F.sequence(F.lit(0).cast("long"), most - 1))
 
         bands = (
-            entries.withColumn("band", self._dealt(1, self.bands))
+            entries.withColumn("band", F.expr(f"movie DIV {self.blocks} % {self.bands}"))
             .repartition("user_id", "band")
             .groupBy("user_id", "band", "pieces")
-            .agg(F.collect_list(F.struct("movie_id", "value", "block")).alias("partners"))
+            .agg(F.sort_array(F.collect_list(F.struct("movie", "value", "block"))).alias("partners"))
             .withColumns({"band_piece": F.col("band") % pieces, "home_piece": each_piece(self._home_pieces())})
             .drop("pieces")
         )
@@ -209,54 +289,61 @@ class Strips:
         return F.least("pieces", F.lit(self.blocks))
 
     def ordinary(self) -> DataFrame:
-        """Per ``strip`` and user, their ``own`` ratings in its block and the ``partners`` to multiply them with."""
-        home = F.col("block")
+        """Per ``strip`` and user too heavy for a tile's task: their ``own`` ratings there, and the ``partners``."""
+        home, entries = F.col("block"), self._entries.where(self._is_heavy)
         homes = (
-            self._entries.where(home < self.blocks)
+            entries.where(home < self.blocks)
             .repartition("user_id", "block")
-            .groupBy("user_id", "block", "pieces")
-            .agg(F.collect_list(F.struct("movie_id", "value")).alias("own"))
+            .groupBy("user_id", "block", "pieces", "user_bias")
+            .agg(F.collect_list(F.struct(F.expr(f"movie DIV {self.blocks}").alias("movie"), "value")).alias("own"))
             .withColumn("home_piece", home % self._home_pieces())
         )
-
-        def is_at_home(partner: Column) -> Column:
-            # The lower and the higher block take turns, so that each is home to half of its pairs.
-            other = partner["block"]
-            return (other >= self.blocks) | (((home + other) % 2 == 0) == (home <= other))
-
-        rows = self._with_partners(homes, self._entries).withColumn("kept", F.filter("partners", is_at_home))
-        partners = F.arrays_zip(*(F.col("kept")[name].alias(name) for name in ("movie_id", "value")))
-        return rows.select((home * self.bands + F.col("band")).alias("strip"), "own", partners.alias("partners"))
+        kept = F.filter("partners", lambda partner: _is_at_home(home, partner["block"], self.blocks))
+        rows = self._with_partners(homes, entries).withColumn("kept", kept)
+        partners = F.arrays_zip(*(F.col("kept")[name].alias(name) for name in ("movie", "value"))).alias("partners")
+        return rows.select((home * self.bands + F.col("band")).alias("strip"), "user_bias", "own", partners)
+
+    def contents(self) -> DataFrame:
+        """Per ``strip``, the parcels with all users' lists, and a row for each of the movies at home in it."""
+        blocks, bands = self.blocks, self.bands
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _parcels_of_tile(pa.Table.from_batches(batches), blocks, bands)
+
+        light = self._entries.where(~self._is_heavy).select("tile", "user_id", "user_bias", "movie", "value", "block")
+        first = F.col("block") * bands
+        each_strip = F.explode(F.sequence(first, first + bands - 1)).alias("strip")
+        return stack(
+            light.groupBy("tile").applyInArrow(pack, from_arrow_schema(_PARCELS)),
+            self.ordinary().mapInArrow(_parcels_of_rows, from_arrow_schema(_PARCELS)),
+            self.movies.where(F.col("block") < blocks).select(each_strip, *_Movies._fields),
+        )
 
     def among_popular(self) -> DataFrame:
         """The overlaps of two popular movies, each pair once."""
-        popular = self._entries.where(F.col("block") >= self.blocks)
-        homes = popular.withColumn("home_piece", F.pmod(F.xxhash64("movie_id"), self._home_pieces()))
-
-        def is_rated_more(partner: Column) -> Column:
-            as_often = partner["block"] == F.col("block")
-            return (partner["block"] > F.col("block")) | (as_often & (partner["movie_id"] > F.col("movie_id")))
+        is_popular = F.col("block") >= self.blocks
+        popular = self._entries.where(is_popular).withColumn("value", F.col("residual"))
+        homes = popular.withColumn("home_piece", F.col("movie") % self._home_pieces())
+        rated_more = F.filter("partners", lambda partner: partner["movie"] < F.col("movie"))
+        movies = self.movies.where(is_popular).select("movie", "movie_id", "scale")
 
         # A movie's rows are brought together first, so that its products are summed before they are shuffled.
         piece = F.pmod(F.xxhash64("user_id"), F.ceil((F.col("block") - self.blocks) / _RATERS_PER_PIECE))
         return (
-            self._with_partners(homes, popular)
-            .withColumns({"piece": piece, "kept": F.filter("partners", is_rated_more)})
-            .repartition(self.tasks, "movie_id", "band", "piece")
-            .select("movie_id", "value", F.explode("kept").alias("partner"))
-            .groupBy("movie_id", F.col("partner.movie_id").alias("other_movie_id"))
-            .agg(F.count("*").alias("n_common"), F.sum(F.col("value") * F.col("partner.value")).alias("similarity"))
+            self._with_partners(homes.where(F.col("movie") > 0), popular.where(F.col("user_n") > 1))
+            .withColumns({"piece": piece, "kept": rated_more})
+            .repartition(self.tasks, "movie", "band", "piece")
+            .select("movie", "value", F.explode("kept").alias("partner"))
+            .groupBy("movie", F.col("partner.movie").alias("other"))
+            .agg(F.count("*").alias("n_common"), F.sum(F.col("value") * F.col("partner.value")).alias("total"))
+            .join(movies, "movie")
+            .join(movies.toDF("other", "other_movie_id", "other_scale"), "other")
+            .selectExpr("movie_id", "other_movie_id", "n_common", "total * scale * other_scale AS similarity")
         )
 
 
-def residual_ratings(training: TrainingSet, penalties: Penalties = Penalties()) -> DataFrame:
-    """The training ratings less the mean and the movie and user effects, as a stored table."""
-    left = residual(training.mu, "movie_bias", "user_bias")
-    return store(training.with_biases(training.ratings, penalties).select(*PAIR, left.alias("residual")))
-
-
 def most_similar(
-    residuals: DataFrame,
+    residuals: Residuals | DataFrame,
     k: int = 10,
     least_common: int = LEAST_COMMON_RATERS,
     popular_raters: int = POPULAR_RATERS,
@@ -264,25 +351,28 @@ def most_similar(
 ) -> DataFrame:
     """Each movie's ``k`` others with the highest positive cosine among those that share enough raters.
 
+    The ``residuals`` are those of ``residual_ratings``, or a stored table with a ``residual`` per user and movie.
     ``popular_raters`` and ``blocks`` only change the layout; see ``Strips``.
     """
-
-    def best_in_strip(strip: pa.Table) -> pa.Table:
-        found, backlog = [], 0
-        for overlaps in _multiply(strip, least_common):
-            alike = overlaps.rows(overlaps.similarity > 0)
-            found += [alike, alike.mirrored()]
-            backlog += len(alike.movie_id)
-            if backlog > _STRIP_RATINGS:
-                found, backlog = [_Overlaps.joined(found).best(k)], 0
-        return pa.table(_Overlaps.joined(found).best(k)._asdict())
-
     strips = Strips(residuals, least_common, popular_raters, blocks)
-    dealt = strips.ordinary().withColumn("task", (F.col("strip") % strips.tasks).cast("int"))
+    known, blocks = _Movies.of(strips.movies.where(F.col("movie") < _BROADCAST_MOVIES).toArrow()), strips.blocks
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _best_in_strip(pa.Table.from_batches(batches), known, blocks, least_common, k):
+            columns = [found.get(field.name, pa.nulls(len(found["movie_id"]), field.type)) for field in _FOUND]
+            yield pa.record_batch(columns, schema=_FOUND)
+
+    dealt = strips.contents().withColumn("task", (F.col("strip") % strips.tasks).cast("int"))
+    by_strip = dealt.repartitionById(strips.tasks, "task").groupBy("task", "strip")
+    found = store(by_strip.applyInArrow(multiply, from_arrow_schema(_FOUND)))
+    partners = strips.movies.withColumnRenamed("movie_id", "other_movie_id")
+    similarity = (F.col("total") - F.col("weight") * F.col("movie_bias")) * F.col("scale")
+    sums = found.where(F.isnotnull("movie")).drop("other_movie_id")
+    completed = lookup(sums, partners, "movie").withColumn("similarity", similarity)
     both_ways = "stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, other_movie_id)"
     overlaps = stack(
-        dealt.repartitionById(strips.tasks, "task").groupBy("task", "strip").applyInArrow(best_in_strip, _OVERLAPS),
-        strips.among_popular().selectExpr(both_ways, "n_common", "similarity"),
+        found.where(F.isnull("movie")).select(*_Overlaps._fields),
+        stack(completed, strips.among_popular()).selectExpr(both_ways, "n_common", "similarity"),
     )
     candidates = overlaps.where((F.col("n_common") >= least_common) & (F.round("similarity", RANKING_DECIMALS) > 0))
     ranked = top_per_group(candidates, ["movie_id"], [best_first("similarity"), "other_movie_id"], k)
@@ -298,10 +388,11 @@ def predict_with_neighbours(
     """
     residuals = residual_ratings(training, penalties)
     similar = store(most_similar(residuals).select("movie_id", "other_movie_id", "similarity"))
+    ids = residuals.movies.select("movie", F.col("movie_id").alias("other_movie_id"))
     correction = F.sum(F.col("similarity") * F.col("residual")) / (F.sum("similarity") + damping)
     corrections = (
         lookup(rows.select(*PAIR), similar, "movie_id", "inner")
-        .join(residuals.withColumnRenamed("movie_id", "other_movie_id"), ["user_id", "other_movie_id"])
+        .join(lookup(residuals.rows.select("user_id", "movie", "residual"), ids, "movie"), ["user_id", "other_movie_id"])
         .groupBy(*PAIR)
         .agg(F.count("*").cast("int").alias("n_neighbours"), correction.alias("correction"))
     )
