@@ -15,7 +15,7 @@ from halfstar.model.biases import Penalties
 from halfstar.model.training import TrainingSet, movie_effect, residual
 from halfstar.model.user_tiles import bucket_count
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import hot_keys, lookup, lookup_in_tasks
+from halfstar.operators.joins import hot_keys, lookup, lookup_in_tasks, stack
 from halfstar.operators.ranks import sums_before
 from halfstar.sources.buckets import Buckets
 from halfstar.sources.scratch import new_folder, store
@@ -33,6 +33,7 @@ class Residuals:
     movies: DataFrame
     tiles: int
     busy_users: list[int]
+    tile: Column
 
     @classmethod
     def of(cls, table: DataFrame) -> "Residuals":
@@ -64,7 +65,19 @@ class Residuals:
 
         parts = {"value": value, "residual": value - movie_bias - F.col("user_bias")}
         rows = buckets.read(spark, folder, rows.schema).withColumns(parts).drop("rating", "movie_total")
-        return cls(rows, movies.withColumn("movie_bias", movie_bias).drop("movie_total"), buckets.count, busy_users)
+        movies = movies.withColumn("movie_bias", movie_bias).drop("movie_total")
+        return cls(rows, movies, buckets.count, busy_users, tile)
+
+    def attach(self, asked: DataFrame, hot_users: list[int]) -> DataFrame:
+        """The ``asked`` rows whose user has rated their ``movie``, with that ``residual``.
+
+        Under ``joining_in_buckets`` the rows go to the tiles, save those of ``hot_users``, who would overload theirs.
+        """
+        is_hot, keys = F.col("user_id").isin(hot_users), ["user_id", "movie"]
+        dealt = Buckets("tile", self.tiles).deal(asked.where(~is_hot).withColumn("tile", self.tile))
+        in_tiles = dealt.join(self.rows.select("tile", *keys, "residual").hint("merge"), ["tile", *keys])
+        apart = asked.where(is_hot).join(self.rows.where(is_hot).select(*keys, "residual"), keys)
+        return stack(in_tiles.drop("tile"), apart)
 
 
 def _numbered(totals: DataFrame) -> DataFrame:

@@ -29,11 +29,12 @@ from halfstar.functions.numbers import RANKING_DECIMALS, best_first, double, or_
 from halfstar.model.biases import Penalties
 from halfstar.model.training import TrainingSet
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import hot_keys, lookup, lookup_movie_and_user, stack
 from halfstar.operators.ranks import top_per_group
 from halfstar.recommend.rating_lists import PACKED, RatingLists, ranges
 from halfstar.recommend.residuals import Residuals, residual_ratings
 from halfstar.runtime import concurrently, ship_with_tasks
+from halfstar.sources.buckets import joining_in_buckets
 from halfstar.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -388,15 +389,19 @@ def predict_with_neighbours(
     """
     residuals = residual_ratings(training, penalties)
     similar = store(most_similar(residuals).select("movie_id", "other_movie_id", "similarity"))
-    ids = residuals.movies.select("movie", F.col("movie_id").alias("other_movie_id"))
+    numbers = residuals.movies.select("movie", F.col("movie_id").alias("other_movie_id"))
+    similar = store(lookup(similar, numbers, "other_movie_id").drop("other_movie_id"))
+    asked = lookup(rows.select(*PAIR), similar, "movie_id", "inner")
     correction = F.sum(F.col("similarity") * F.col("residual")) / (F.sum("similarity") + damping)
-    corrections = (
-        lookup(rows.select(*PAIR), similar, "movie_id", "inner")
-        .join(lookup(residuals.rows.select("user_id", "movie", "residual"), ids, "movie"), ["user_id", "other_movie_id"])
-        .groupBy(*PAIR)
-        .agg(F.count("*").cast("int").alias("n_neighbours"), correction.alias("correction"))
-    )
+    with joining_in_buckets(rows.sparkSession):
+        corrections = store(
+            residuals.attach(asked, list(hot_keys(rows, "user_id").keys() - {None}))
+            .groupBy(*PAIR)
+            .agg(F.count("*").cast("int").alias("n_neighbours"), correction.alias("correction"))
+        )
+    users = store(residuals.rows.select("user_id", "user_bias").distinct())
+    biased = lookup_movie_and_user(rows, residuals.movies.select("movie_id", "movie_bias"), users)
     pred = double(training.mu) + or_zero("movie_bias") + or_zero("user_bias") + or_zero("correction")
-    corrected = training.with_biases(rows, penalties).join(corrections, list(PAIR), "left")
+    corrected = biased.join(corrections, list(PAIR), "left")
     n_neighbours = F.coalesce("n_neighbours", F.lit(0))
     return corrected.select(*rows.columns, n_neighbours.alias("n_neighbours"), pred.alias("pred"))

@@ -16,6 +16,18 @@ from halfstar.sources import files
 from halfstar.sources.outputs import publishing
 
 _CANDIDATES_PER_KEY = 16
+_SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+@contextlib.contextmanager
+def joining_in_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let a join on a bucket's key and further columns leave the buckets where they are."""
+    before = spark.conf.get(_SHUFFLE_BY_ALL_KEYS)
+    spark.conf.set(_SHUFFLE_BY_ALL_KEYS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_BY_ALL_KEYS, before)
 
 
 @contextlib.contextmanager

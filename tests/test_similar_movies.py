@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar import TrainingSet
-from halfstar.plans import recommendations_sql
+from halfstar.plans import recommendations, recommendations_sql
 from halfstar.plans.dataset import Dataset
 from halfstar.recommend import similar_movies
 from halfstar.recommend.rating_lists import PACKED, RatingLists
 from halfstar.recommend.residuals import residual_ratings
 from halfstar.recommend.similar_movies import Strips, most_similar
+from halfstar.sources import scratch
 from halfstar.sources.scratch import store
-from tests.support import assert_same_rows, connect, write_data_folder
+from tests.support import assert_same_rows, connect, shuffled_columns, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,20 @@ def test_cosines_are_exact_with_a_busy_user_and_few_partners_broadcast(spark, da
     assert residuals.busy_users == [-(2**50)]
     similar = most_similar(residuals, popular_raters=60, blocks=5)
     assert_same_rows(similar, connect(data_dir).sql(recommendations_sql.SIMILAR_MOVIES).to_arrow_table())
+
+
+def test_neighbours_are_looked_up_where_the_residuals_lie(spark, small_data, monkeypatch, no_broadcast):
+    moved, write = [], scratch._written
+
+    def recorded(session, table, folder):
+        moved.extend(shuffled_columns(table) if "correction" in table.columns else [])
+        return write(session, table, folder)
+
+    monkeypatch.setattr(scratch, "_written", recorded)
+    predicted = recommendations.neighbour_predictions(spark, small_data)
+    assert moved and not any("residual" in columns for columns in [*moved, *shuffled_columns(predicted)])
+
+
+def test_neighbour_predictions_are_exact_with_a_busy_user(spark, data_dir, no_broadcast):
+    expected = connect(data_dir).sql(recommendations_sql.NEIGHBOUR_PREDICTIONS).to_arrow_table()
+    assert_same_rows(recommendations.neighbour_predictions(spark, data_dir), expected)
