@@ -47,8 +47,8 @@ def publish_report(spark: SparkSession, snapshot: str, output: str, titles: str
         holdout = current_ratings(data.holdout_ratings)
         builders = {
             "tune_all": lambda: Tuner.on_seen_rows(training(), holdout).tune().picks,
-            "genre_profile": lambda: sampled_genre_biases(training(), data.movies),
-            "half_star_predictions": lambda: showcase(training().fit(), holdout, data.movies),
+            "genre_profile": lambda: sampled_genre_biases(training(), data.movies, read_once=True),
+            "half_star_predictions": lambda: showcase(training().fit(read_once=True), holdout, data.movies),
         }
         return {name: folder.table(name, build) for name, build in builders.items()}
 

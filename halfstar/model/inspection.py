@@ -54,9 +54,12 @@ def scoring_genre_terms(training: TrainingSet, rows: DataFrame, penalties: Penal
     return training.with_every_recency(rows, penalties).select(*PAIR, *terms)
 
 
-def by_genre_with_bias(training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
+def by_genre_with_bias(
+    training: TrainingSet, rows: DataFrame, penalties: Penalties = Penalties(), *, read_once: bool = False
+) -> DataFrame:
     """Each row once per ``genre``, with the user's ``genre_bias`` and the mean ``user_genre_bias`` over all of them."""
-    exploded = training.with_biases(rows, penalties).withColumn("key", F.explode(genre_keys("genres")))
+    biased = training.with_biases(rows, penalties, read_once=read_once)
+    exploded = biased.withColumn("key", F.explode(genre_keys("genres")))
     return exploded.select(
         *rows.columns,
         genre_of_key("key").alias("genre"),
@@ -66,10 +69,16 @@ def by_genre_with_bias(training: TrainingSet, rows: DataFrame, penalties: Penalt
 
 
 def sampled_genre_biases(
-    training: TrainingSet, movies: DataFrame, n: int = 5, seed: int = SAMPLE_SEED, penalties: Penalties = Penalties()
+    training: TrainingSet,
+    movies: DataFrame,
+    n: int = 5,
+    seed: int = SAMPLE_SEED,
+    penalties: Penalties = Penalties(),
+    *,
+    read_once: bool = False,
 ) -> DataFrame:
     """``by_genre_with_bias`` for a few sampled training ratings, with their titles."""
-    rows = by_genre_with_bias(training, titled_sample(training.ratings, movies, n, seed), penalties)
+    rows = by_genre_with_bias(training, titled_sample(training.ratings, movies, n, seed), penalties, read_once=read_once)
     return rows.select(*PAIR, "genre", "title", "rating", "genre_bias", "user_genre_bias")
 
 

@@ -161,12 +161,12 @@ class TrainingSet:
         in_passing = read_once and penalties.movie not in self._user_totals
         return user_effects(self._sum_by_user(penalties) if in_passing else self.user_totals(penalties), penalties)
 
-    def with_biases(self, rows: DataFrame, penalties: Penalties = Penalties()) -> DataFrame:
-        """Attach every effect short of recency to some rows; see ``attach_biases``.
+    def with_biases(self, rows: DataFrame, penalties: Penalties = Penalties(), *, read_once: bool = False) -> DataFrame:
+        """Attach every effect short of recency to some rows; see ``attach_biases`` and ``user_biases``.
 
         The set's own ``ratings`` need no join if they are in tiles. Their arrays then hold just the movie's genres.
         """
-        return self._attach(rows, penalties).drop("genre_counts")
+        return self._attach(rows, penalties, read_once).drop("genre_counts")
 
     def unexplained(self, mode: GenreMode = GenreMode.DOCUMENTED) -> Column:
         """What is left for the recency effect to explain in a row of ``with_biases``."""
@@ -192,7 +192,7 @@ class TrainingSet:
         bias = shrink(F.col(mode.value), F.col("age_n"), penalties.recency)
         ages = self.age_totals(penalties).select(AGE, "age_n", bias.alias("recency_bias"))
         movies, users = self.movie_biases(penalties), self.user_biases(penalties, read_once=read_once)
-        attach = partial(self._attach, penalties=penalties)
+        attach = partial(self._attach, penalties=penalties, read_once=read_once)
         return BiasModel(self.mu, self.n, penalties, mode, movies, users, ages, attach)
 
     @cached_property
@@ -210,9 +210,11 @@ class TrainingSet:
 
         return self.user_by_user(penalties, sum_in_tiles, joined)
 
-    def _attach(self, rows: DataFrame, penalties: Penalties) -> DataFrame:
+    def _attach(self, rows: DataFrame, penalties: Penalties, read_once: bool) -> DataFrame:
         def joined(some: DataFrame) -> DataFrame:
-            return attach_biases(some, self.movie_biases(penalties), self.user_biases(penalties))
+            # Without tiles, summing the users again would take a shuffle.
+            users = self.user_biases(penalties, read_once=read_once and self._tiles is not None)
+            return attach_biases(some, self.movie_biases(penalties), users)
 
         def tiled(some: DataFrame) -> DataFrame:
             of_movie = ["movie_n", "genre_list", "release_year", "movie_bias"]

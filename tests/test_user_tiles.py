@@ -3,17 +3,20 @@
 import pytest
 
 from halfstar import TrainingSet
+from halfstar.jobs.report import publish_report
 from halfstar.learning import challengers
 from halfstar.model import variances
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.user_tiles import UserTiles
 from halfstar.plans import exploration, fitting, recommendations, reports
 from halfstar.plans.dataset import Dataset
+from halfstar.plans.evaluation_sql import HALF_STAR_PREDICTIONS
+from halfstar.plans.reports_sql import GENRE_PROFILE
 from halfstar.sources import scratch
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import MOVIES, small_table
 from halfstar.streaming.job import starting_with
-from tests.support import assert_same_rows, shuffled_columns, write_data_folder
+from tests.support import assert_same_rows, connect, shuffled_columns, write_data_folder
 
 GENRE_LISTS = ["Spy", "Spy|Farce", "Farce|Farce|Féerie", "", "|", None, " Spy|"]
 CATALOGUE = [(movie, f"Title ({1950 + movie})", GENRE_LISTS[movie % 7]) for movie in range(20)]
@@ -119,3 +122,10 @@ def test_ratings_meet_their_movies_in_tasks_that_grow_with_them(spark, data_dir,
     monkeypatch.setattr(UserTiles, "dealing", lambda described, *_: described)
     described = UserTiles.of(training.ratings, 30_000_000, training.movie_totals)
     assert described.rdd.getNumPartitions() == 30 and described.count() == training.n
+
+
+def test_the_report_stores_sums_per_user_only_for_tuning(spark, data_dir, stored, tmp_path):
+    publish_report(spark, data_dir, str(tmp_path))
+    assert sum("user_total" in table.columns and "movie_id" not in table.columns for table in stored) == 1
+    for name, sql in (("genre_profile", GENRE_PROFILE), ("half_star_predictions", HALF_STAR_PREDICTIONS)):
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), connect(data_dir).sql(sql).to_arrow_table())
