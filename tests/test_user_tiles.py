@@ -129,3 +129,10 @@ def test_the_report_stores_sums_per_user_only_for_tuning(spark, data_dir, stored
     assert sum("user_total" in table.columns and "movie_id" not in table.columns for table in stored) == 1
     for name, sql in (("genre_profile", GENRE_PROFILE), ("half_star_predictions", HALF_STAR_PREDICTIONS)):
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), connect(data_dir).sql(sql).to_arrow_table())
+
+
+def test_the_nonlinear_model_scores_the_same_without_a_stored_user_table(spark, data_dir, stored):
+    tiled = recommendations.nonlinear_rating_model(spark, data_dir).toArrow()
+    assert not any("user_total" in table.columns for table in stored)
+    with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_same_rows(tiled, recommendations.nonlinear_rating_model(spark, data_dir))
