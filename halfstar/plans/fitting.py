@@ -86,7 +86,7 @@ def predict_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted terms and in-sample prediction of every training rating."""
     data = Dataset(spark, data_dir)
-    return data.model.predict_training(data.clean).select(*PREDICTION_COLUMNS)
+    return data.training.fit(read_once=True).predict_training(data.clean).select(*PREDICTION_COLUMNS)
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from halfstar.model.user_tiles import UserTiles
 from halfstar.plans import exploration, fitting, recommendations, reports
 from halfstar.plans.dataset import Dataset
 from halfstar.plans.evaluation_sql import HALF_STAR_PREDICTIONS
+from halfstar.plans.fitting_sql import PREDICT_TRAINING
 from halfstar.plans.reports_sql import GENRE_PROFILE
 from halfstar.sources import scratch
 from halfstar.sources.scratch import store
@@ -136,3 +137,9 @@ def test_the_nonlinear_model_scores_the_same_without_a_stored_user_table(spark,
     assert not any("user_total" in table.columns for table in stored)
     with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert_same_rows(tiled, recommendations.nonlinear_rating_model(spark, data_dir))
+
+
+def test_predicting_the_training_ratings_stores_no_user_table(spark, data_dir, stored):
+    predicted = fitting.predict_training(spark, data_dir)
+    assert not any("user_total" in table.columns for table in stored)
+    assert_same_rows(predicted, connect(data_dir).sql(PREDICT_TRAINING).to_arrow_table())
