@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import hot_keys
+from halfstar.operators.joins import estimated_rows, hot_keys
 from halfstar.operators.ranks import top_per_group
+from halfstar.runtime import shuffle_partitions
 from halfstar.sources.scratch import store
 
 PAIR = ("user_id", "movie_id")
@@ -16,6 +17,9 @@ RATING_COLUMNS = (*PAIR, "rating", "ts")
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 
+# This size decides how the work is laid out, never what it returns.
+_RATINGS_PER_TASK = 1_000_000
+
 
 def on_scale() -> Column:
     """Whether the row's rating is on the scale. Values between half stars are allowed."""
@@ -60,11 +64,15 @@ def store_current_ratings(log: DataFrame) -> DataFrame:
 
     Cleaning needs a shuffle anyway. Making it one by user lets every later sum per user be all but
     finished before its own shuffle. Users too busy for one task are cleaned pair by pair instead.
+    A log too long for the session's number of tasks gets more, so that each sorts a bounded share.
     """
     valid = valid_ratings(log).select(*RATING_COLUMNS)
     is_busy = F.col("user_id").isin(list(hot_keys(valid, "user_id")))
+    tasks, regular = estimated_rows(valid, "user_id") // _RATINGS_PER_TASK, valid.where(~is_busy)
+    is_long = tasks > shuffle_partitions(log.sparkSession)
+    by_user = regular.repartition(tasks, "user_id") if is_long else regular.repartition("user_id")
     # Behind the shuffle a partial aggregate has nothing left to save, and ranking the sorted rows is cheaper.
-    together = top_per_group(valid.where(~is_busy).repartition("user_id"), PAIR, [F.desc("ts"), F.desc("rating")], 1)
+    together = top_per_group(by_user, PAIR, [F.desc("ts"), F.desc("rating")], 1)
     return store(together.drop("place").unionByName(latest_per_pair(valid.where(is_busy))))
 
 

@@ -24,8 +24,14 @@ _PIECES_PER_TASK = 8
 _COUNTED_TOGETHER = ("user_id", "movie_id")
 
 
+@dataclass(frozen=True)
+class _Census:
+    rows: int
+    pieces: dict[int | None, int]
+
+
 @lru_cache(maxsize=256)
-def _censuses(plan: int) -> dict[int, dict[int | None, int]]:
+def _censuses(plan: int) -> dict[int, _Census]:
     """The hot keys found so far for a plan, by number of tasks. A stale entry can only unbalance a join."""
     return {}
 
@@ -36,17 +42,26 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
     By their definition there are at most four such ids per task. One scan serves for users and movies,
     and asking again about the same rows costs none.
     """
+    return _census(rows, key).pieces
+
+
+def estimated_rows(rows: DataFrame, key: str) -> int:
+    """About how many rows there are. The scan that finds their ``hot_keys`` serves for this too."""
+    return _census(rows, key).rows
+
+
+def _census(rows: DataFrame, key: str) -> _Census:
     tasks, known = shuffle_partitions(rows.sparkSession), _censuses(plan_hash(rows.select(key)))
     if tasks not in known:
         keys = [name for name in _COUNTED_TOGETHER if rows.columns.count(name) == 1]
         found = _take_census(rows, keys if key in keys else [key], tasks)
         known[tasks] = found.pop(key)
-        for other, pieces in found.items():
-            _censuses(plan_hash(rows.select(other)))[tasks] = pieces
+        for other, census in found.items():
+            _censuses(plan_hash(rows.select(other)))[tasks] = census
     return known[tasks]
 
 
-def _take_census(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[str, dict[int | None, int]]:
+def _take_census(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[str, _Census]:
     sample = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0)
     counted = F.coalesce(*(F.when(F.grouping(key) == 0, F.lit(key)) for key in keys)).alias("counted")
     counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(counted, F.count("*").alias("n"))
@@ -57,7 +72,8 @@ def _take_census(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[str,
         filled = row.n * tasks / largest[0].n
         if row.n >= _LEAST_SAMPLED_ROWS and filled > 1 / _HOT_KEYS_PER_TASK:
             pieces[row.counted][row[row.counted]] = 2 ** math.ceil(math.log2(filled * _PIECES_PER_TASK))
-    return pieces
+    total = round(largest[0].n / _CENSUS_FRACTION) if largest else 0
+    return {key: _Census(total, pieces[key]) for key in keys}
 
 
 def scatter(rows: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from halfstar.learning import challengers
 from halfstar.model import variances
 from halfstar.model.biases import GenreMode, Penalties
 from halfstar.model.user_tiles import UserTiles
+from halfstar.operators import cleaning
 from halfstar.plans import exploration, fitting, recommendations, reports
 from halfstar.plans.dataset import Dataset
 from halfstar.plans.evaluation_sql import HALF_STAR_PREDICTIONS
@@ -17,7 +18,7 @@ from halfstar.sources import scratch
 from halfstar.sources.scratch import store
 from halfstar.sources.tables import MOVIES, small_table
 from halfstar.streaming.job import starting_with
-from tests.support import assert_same_rows, connect, shuffled_columns, write_data_folder
+from tests.support import assert_same_rows, connect, largest_task_share, shuffled_columns, write_data_folder
 
 GENRE_LISTS = ["Spy", "Spy|Farce", "Farce|Farce|Féerie", "", "|", None, " Spy|"]
 CATALOGUE = [(movie, f"Title ({1950 + movie})", GENRE_LISTS[movie % 7]) for movie in range(20)]
@@ -143,3 +144,11 @@ def test_predicting_the_training_ratings_stores_no_user_table(spark, data_dir, s
     predicted = fitting.predict_training(spark, data_dir)
     assert not any("user_total" in table.columns for table in stored)
     assert_same_rows(predicted, connect(data_dir).sql(PREDICT_TRAINING).to_arrow_table())
+
+
+@pytest.mark.parametrize("n", [60_000, 120_000])
+def test_a_task_cleans_a_bounded_share_of_a_long_log(spark, stored, monkeypatch, n):
+    monkeypatch.setattr(cleaning, "_RATINGS_PER_TASK", 4000)
+    log = spark.range(n).selectExpr("id DIV 10 user_id", "id % 5 movie_id", "3D rating", "id ts")
+    assert_same_rows(cleaning.store_current_ratings(log), log.where("ts % 10 >= 5"))
+    assert largest_task_share(stored[0]) * n < 1.5 * 4000
