@@ -136,8 +136,8 @@ def test_the_report_stores_sums_per_user_only_for_tuning(spark, data_dir, stored
 def test_the_nonlinear_model_scores_the_same_without_a_stored_user_table(spark, data_dir, stored):
     tiled = recommendations.nonlinear_rating_model(spark, data_dir).toArrow()
     assert not any("user_total" in table.columns for table in stored)
-    with starting_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        assert_same_rows(tiled, recommendations.nonlinear_rating_model(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    assert_same_rows(tiled, challengers.predict_with_interactions(data.model, data.clean, data.holdout).drop("ts"))
 
 
 def test_predicting_the_training_ratings_stores_no_user_table(spark, data_dir, stored):
