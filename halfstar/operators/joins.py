@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +36,14 @@ def _censuses(plan: int) -> dict[int, _Census]:
     return {}
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
+def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> dict[int | None, int]:
     """The ids, null included, that would overload a task, each with the number of pieces to cut it into.
 
     By their definition there are at most four such ids per task. One scan serves for users and movies,
-    and asking again about the same rows costs none.
+    and asking again about the same rows costs none. Work that is spread over more ``tasks`` than the
+    session's says so, since a smaller share of the rows then overloads one.
     """
-    return _census(rows, key).pieces
+    return _census(rows, key, tasks).pieces
 
 
 def estimated_rows(rows: DataFrame, key: str) -> int:
@@ -50,8 +51,8 @@ def estimated_rows(rows: DataFrame, key: str) -> int:
     return _census(rows, key).rows
 
 
-def _census(rows: DataFrame, key: str) -> _Census:
-    tasks, known = shuffle_partitions(rows.sparkSession), _censuses(plan_hash(rows.select(key)))
+def _census(rows: DataFrame, key: str, tasks: int | None = None) -> _Census:
+    tasks, known = max(tasks or 0, shuffle_partitions(rows.sparkSession)), _censuses(plan_hash(rows.select(key)))
     if tasks not in known:
         keys = [name for name in _COUNTED_TOGETHER if rows.columns.count(name) == 1]
         found = _take_census(rows, keys if key in keys else [key], tasks)
@@ -62,7 +63,7 @@ def _census(rows: DataFrame, key: str) -> _Census:
 
 
 def _take_census(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[str, _Census]:
-    sample = rows.select(*keys).sample(_CENSUS_FRACTION, seed=0)
+    sample = rows.select(*keys).sample(fraction=_CENSUS_FRACTION, seed=0)
     counted = F.coalesce(*(F.when(F.grouping(key) == 0, F.lit(key)) for key in keys)).alias("counted")
     counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(counted, F.count("*").alias("n"))
     # The total comes first.
@@ -111,11 +112,11 @@ class Lookup:
     tasks: int | None = None
 
     @classmethod
-    def choose(cls, rows: DataFrame, table: DataFrame, key: str) -> "Lookup":
+    def choose(cls, rows: DataFrame, table: DataFrame, key: str, tasks: int | None = None) -> "Lookup":
         """Broadcast the table if its size allows; otherwise find the hot ids among the rows."""
         if fits_broadcast(table):
             return cls(key, broadcast=True)
-        return cls(key, pieces=hot_keys(rows, key))
+        return cls(key, pieces=hot_keys(rows, key, tasks), tasks=tasks)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
         """Join on the key, and null-safely on ``also_on``. Right and full joins are not possible."""
@@ -159,7 +160,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", also_
 def lookup_in_tasks(rows: DataFrame, table: DataFrame, key: str, tasks: int) -> DataFrame:
     """A left ``lookup`` over so many tasks. With tasks in proportion to the rows, each sorts a like amount."""
     table = _asked_for(table, rows, key)
-    return replace(Lookup.choose(rows, table, key), tasks=tasks).join(rows, table)
+    return Lookup.choose(rows, table, key, tasks).join(rows, table)
 
 
 def lookup_movie_and_user(rows: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
