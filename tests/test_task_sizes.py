@@ -4,8 +4,9 @@ import pytest
 
 from halfstar.model import user_tiles
 from halfstar.model.user_tiles import UserTiles
-from halfstar.plans import fitting
+from halfstar.plans import fitting, reports
 from halfstar.plans.fitting_sql import GENRE_BIAS
+from halfstar.plans.reports_sql import GENRE_PROFILE
 from tests.support import assert_same_rows, connect, largest_task_share, write_data_folder
 
 GENRE_LISTS = ["Spy", "Spy|Farce", "Farce|Farce|Féerie", "", None]
@@ -19,7 +20,7 @@ def popular_movie(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("popular"), ratings=ratings, movies=CATALOGUE)
 
 
-@pytest.mark.parametrize(("query", "sql"), [(fitting.genre_bias, GENRE_BIAS)])
+@pytest.mark.parametrize(("query", "sql"), [(fitting.genre_bias, GENRE_BIAS), (reports.genre_profile, GENRE_PROFILE)])
 def test_a_popular_movie_is_spread_over_its_join(spark, popular_movie, monkeypatch, no_broadcast, query, sql):
     joined, deal = [], UserTiles.dealing
     monkeypatch.setattr(user_tiles, "_BUCKET_RATINGS", 2000)
