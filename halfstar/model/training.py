@@ -202,13 +202,12 @@ class TrainingSet:
         return self._lay_out() if self._lay_out else UserTiles.of(self.ratings, self.n, self.movie_totals)
 
     def _sum_by_user(self, penalties: Penalties) -> DataFrame:
-        movies = self.movie_biases(penalties).drop("movie_n", "release_year")
-
-        def joined(ratings: DataFrame) -> DataFrame:
-            rows = lookup(ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
-            return sum_by_user(rows, residual(self.mu, "movie_bias"))
+        return self.user_by_user(penalties, sum_in_tiles, partial(self._sum_by_joining, penalties=penalties))
 
-        return self.user_by_user(penalties, sum_in_tiles, joined)
+    def _sum_by_joining(self, ratings: DataFrame, penalties: Penalties) -> DataFrame:
+        movies = self.movie_biases(penalties).drop("movie_n", "release_year")
+        rows = lookup(ratings.select("user_id", "movie_id", "rating"), movies, "movie_id")
+        return sum_by_user(rows, residual(self.mu, "movie_bias"))
 
     def _attach(self, rows: DataFrame, penalties: Penalties, read_once: bool) -> DataFrame:
         def joined(some: DataFrame) -> DataFrame:
@@ -216,6 +215,11 @@ class TrainingSet:
             users = self.user_biases(penalties, read_once=read_once and self._tiles is not None)
             return attach_biases(some, self.movie_biases(penalties), users)
 
+        def busy(some: DataFrame) -> DataFrame:
+            # These are all the ratings of a few users, so nobody else's sums need to be stored or shuffled.
+            users = user_effects(store(self._sum_by_joining(some, penalties)), penalties)
+            return attach_biases(some, self.movie_biases(penalties), users)
+
         def tiled(some: DataFrame) -> DataFrame:
             of_movie = ["movie_n", "genre_list", "release_year", "movie_bias"]
             of_user = ["user_n", "user_bias", "genre_counts", "genre_biases", "genre_sum", "genre_k"]
@@ -226,7 +230,8 @@ class TrainingSet:
                 .drop("genre_list")
             )
 
-        return self.user_by_user(penalties, tiled, joined) if rows is self.ratings else joined(rows)
+        in_tiles = rows is self.ratings and self._tiles is not None
+        return self.user_by_user(penalties, tiled, busy) if in_tiles else joined(rows)
 
     def _sum_by_age(self, penalties: Penalties) -> DataFrame:
         if "genres" not in self.movie_totals.columns:

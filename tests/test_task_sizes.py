@@ -4,9 +4,11 @@ import pytest
 
 from halfstar.model import user_tiles
 from halfstar.model.user_tiles import UserTiles
-from halfstar.plans import fitting, reports
+from halfstar.plans import exploration, fitting, reports
+from halfstar.plans.exploration_sql import TRAINING_GENRE_BIASES
 from halfstar.plans.fitting_sql import GENRE_BIAS
 from halfstar.plans.reports_sql import GENRE_PROFILE
+from halfstar.sources import scratch
 from tests.support import assert_same_rows, connect, largest_task_share, write_data_folder
 
 GENRE_LISTS = ["Spy", "Spy|Farce", "Farce|Farce|Féerie", "", None]
@@ -27,3 +29,23 @@ def test_a_popular_movie_is_spread_over_its_join(spark, popular_movie, monkeypat
     monkeypatch.setattr(UserTiles, "dealing", lambda rows, *layout: joined.append(rows) or deal(rows, *layout))
     assert_same_rows(query(spark, popular_movie), connect(popular_movie).sql(sql).to_arrow_table())
     assert largest_task_share(joined[0]) < 1.5 / 40
+
+
+@pytest.fixture(scope="module")
+def busy_user(tmp_path_factory):
+    """User -1 has a third of the ratings, some of them of movies that the catalogue lacks."""
+    pairs = [(n // 9, n % 25) if n % 3 else (-1, n // 2) for n in range(9000)]
+    ratings = [(*pair, 0.5 + n % 19 / 4, n) for n, pair in enumerate(pairs)]
+    return write_data_folder(tmp_path_factory.mktemp("busy"), ratings=ratings, movies=CATALOGUE)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(exploration.training_genre_biases, TRAINING_GENRE_BIASES)],
+)
+def test_a_busy_user_is_joined_with_their_own_sums_alone(spark, busy_user, monkeypatch, no_broadcast, query, sql):
+    stored, write = [], scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda *what: stored.append(write(*what)) or stored[-1])
+    assert_same_rows(query(spark, busy_user), connect(busy_user).sql(sql).to_arrow_table())
+    (sums,) = (table for table in stored if "user_total" in table.columns)
+    assert [row.user_id for row in sums.collect()] == [-1]
