@@ -6,7 +6,7 @@ from halfstar.model import user_tiles
 from halfstar.model.user_tiles import UserTiles
 from halfstar.plans import exploration, fitting, reports
 from halfstar.plans.exploration_sql import TRAINING_GENRE_BIASES
-from halfstar.plans.fitting_sql import GENRE_BIAS
+from halfstar.plans.fitting_sql import GENRE_BIAS, USER_GENRE_EFFECT
 from halfstar.plans.reports_sql import GENRE_PROFILE
 from halfstar.sources import scratch
 from tests.support import assert_same_rows, connect, largest_task_share, write_data_folder
@@ -41,7 +41,7 @@ def busy_user(tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(exploration.training_genre_biases, TRAINING_GENRE_BIASES)],
+    [(exploration.training_genre_biases, TRAINING_GENRE_BIASES), (fitting.user_genre_effect, USER_GENRE_EFFECT)],
 )
 def test_a_busy_user_is_joined_with_their_own_sums_alone(spark, busy_user, monkeypatch, no_broadcast, query, sql):
     stored, write = [], scratch._written
